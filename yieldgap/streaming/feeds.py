@@ -1,0 +1,156 @@
+"""Streams of releases, quotes and arrivals. Order, repeats and batch boundaries never change their result.
+
+Each function takes streaming DataFrames and starts a query, as :func:`commit_batches` describes.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from yieldgap import schemas
+from yieldgap.functions.valuation import yield_and_premium
+from yieldgap.layout import NAMING, Naming
+from yieldgap.operators import ledger, merge, premium, rates, releases
+from yieldgap.operators.merge import FINAL_QUARTER, OPEN_QUARTER
+from yieldgap.operators.releases import NEWEST
+from yieldgap.operators.skew import best_per
+from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY
+from yieldgap.schemas import DATE, DOUBLE, FILE, LONG, QUARTER, STRING, TIMESTAMP, VINTAGE, doubles, record
+from yieldgap.sources.scratch import Materialize
+from yieldgap.sources.store import Draft, Store, Table
+from yieldgap.streaming.commit import commit_batches, years_in
+
+LIVE_ESTIMATES = Table("estimates", schemas.ESTIMATES, sliced_by="vintage").plus(release_id=LONG, file_date=DATE)
+LIVE_ACTUALS = Table("actuals", schemas.ACTUALS, sliced_by="yr_qtr").plus(
+    release_id=LONG, file_date=DATE, arrived_at=TIMESTAMP
+)
+NEWEST_HISTORY = Table("newest_history_release", record(index_id=STRING, file_date=DATE, release_id=LONG))
+
+OUTLOOK = dict(file_date=DATE, release_id=LONG, as_of=DATE, price=DOUBLE, fwd_op_eps=DOUBLE)
+QUOTE = dict(rate_date=DATE, quote_id=LONG, real_int_rate=DOUBLE)
+OPEN_QUARTER_RATES = Table("open_quarter_rates", record(index_id=STRING, yr_qtr=STRING, **QUOTE))
+CURRENT_PREMIUM = Table(
+    "current_premium", record(index_id=STRING, **OUTLOOK, **QUOTE, **doubles("earnings_yield", "equity_premium"))
+)
+UNDATED_QUOTES = Table("undated_quotes", schemas.RATES)
+
+FIRST_ARRIVALS = Table(
+    "first_arrivals",
+    record(index_id=STRING, file_name=STRING, file_date=DATE, yr_qtr=STRING, first_arrived_at=TIMESTAMP),
+    sliced_by="yr_qtr",
+)
+DELIVERY_LEDGER = Table(
+    "delivery_ledger",
+    record(index_id=STRING, yr_qtr=STRING, files=LONG, newest_file=STRING, file_date=DATE, late_files=LONG),
+    sliced_by="yr_qtr",
+)
+
+
+def follow_vintages(store: Store, forecast_releases: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep in ``estimates`` the newest valid release of every vintage, however late it comes."""
+    return commit_batches(forecast_releases, store, "vintages", [_replace_vintages, _quarantine_forecasts], every=every)
+
+
+def follow_history(store: Store, history_releases: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Freeze each quarter of ``actuals`` at the earnings that arrived first; open ones follow the newest release."""
+    return commit_batches(history_releases, store, "history", [_upsert_quarters, _quarantine_history], every=every)
+
+
+def follow_rates(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the latest quote of each open quarter in :data:`OPEN_QUARTER_RATES`. Final quarters never change."""
+    return commit_batches(quotes, store, "rates", [_update_open_rates, _quarantine_quotes], every=every)
+
+
+def follow_premium(
+    store: Store, forecast_releases: DataFrame, quotes: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep each index's newest release and latest quote, and the premium they give, in :data:`CURRENT_PREMIUM`.
+
+    Only the latest of each side matters, so the streams are stacked rather than joined and nothing piles up.
+    """
+    news = forecast_releases.unionByName(quotes, allowMissingColumns=True)
+    return commit_batches(news, store, "premium", [_update_premium], every=every)
+
+
+def follow_arrivals(
+    store: Store, arrivals: DataFrame, naming: Naming = NAMING, every: str | None = None
+) -> StreamingQuery:
+    """Keep each quarter's count of files, newest file and count of late files in :data:`DELIVERY_LEDGER`."""
+    dated = ledger.earnings_arrivals(arrivals, naming)
+    return commit_batches(dated, store, "arrivals", [_update_deliveries], every=every)
+
+
+def _replace_vintages(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    news = keep(releases.newest_vintages(batch))
+    years = years_in(news, "vintage")
+    stored = draft.read(LIVE_ESTIMATES, years)
+    newness = F.struct(*NEWEST)
+    holders = stored.groupBy(*VINTAGE).agg(F.max(newness).alias("holder"))
+    winners = news.join(holders, VINTAGE, "left").where(F.isnull("holder") | (newness > F.col("holder")))
+    draft.write(LIVE_ESTIMATES, merge.replace_vintages(stored, winners), years)
+
+
+def _upsert_quarters(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    valid = releases.valid_history(batch)
+    newest = draft.read(NEWEST_HISTORY).unionByName(valid.select("index_id", *NEWEST))
+    draft.write(NEWEST_HISTORY, releases.newest(newest))
+    newest = draft.read(NEWEST_HISTORY).selectExpr("index_id", "release_id AS newest_release")
+
+    news = keep(_first_published(releases.quarter_entries(valid)))
+    # A release also ends open quarters that it does not mention.
+    open_quarters = draft.read(LIVE_ACTUALS).where(OPEN_QUARTER).join(news, "index_id", "left_semi")
+    years = years_in(news.select("yr_qtr").union(open_quarters.select("yr_qtr")), "yr_qtr")
+    best = _first_published(draft.read(LIVE_ACTUALS, years).unionByName(news, allowMissingColumns=True))
+    standing = best.join(newest, "index_id", "left").where(f"{FINAL_QUARTER} OR release_id <=> newest_release")
+    draft.write(LIVE_ACTUALS, standing, years)
+
+
+def _first_published(quarters: DataFrame) -> DataFrame:
+    """Per quarter the final row that was there first (before any release, or by arrival), else the newest."""
+    by_arrival = "struct(release_id IS NULL, -unix_micros(arrived_at), ~release_id)"
+    return best_per(quarters, QUARTER, f"if({FINAL_QUARTER}, {by_arrival}, NULL)", *NEWEST)
+
+
+def _update_open_rates(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    quoted = draft.read(OPEN_QUARTER_RATES).unionByName(batch, allowMissingColumns=True)
+    open_quarters = draft.read(LIVE_ACTUALS).where(OPEN_QUARTER).selectExpr(*QUARTER, "real_int_rate AS stored_rate")
+    current = open_quarters.join(rates.quarter_end_quotes(quoted), QUARTER, "left")
+    draft.write(
+        OPEN_QUARTER_RATES, current.withColumn("real_int_rate", F.nvl2("quote_id", "real_int_rate", "stored_rate"))
+    )
+
+
+def _update_premium(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    valid = releases.valid_forecasts(batch.select(*schemas.FORECAST_RELEASES.names))
+    outlooks = premium.release_outlooks(releases.newest(valid))
+    quotes = batch.where("rate_date IS NOT NULL").select("index_id", *QUOTE)
+    # Both structs start with what makes one newer, and the nulls on the other side's rows sort first.
+    latest = (
+        draft.read(CURRENT_PREMIUM)
+        .unionByName(outlooks, allowMissingColumns=True)
+        .unionByName(quotes, allowMissingColumns=True)
+        .groupBy("index_id")
+        .agg(F.max(F.struct(*OUTLOOK)).alias("outlook"), F.max(F.struct(*QUOTE)).alias("quote"))
+        .select("index_id", "outlook.*", "quote.*")
+    )
+    draft.write(CURRENT_PREMIUM, latest.select("*", *yield_and_premium(F.col("fwd_op_eps"))))
+
+
+def _update_deliveries(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    years = years_in(batch, "yr_qtr")
+    news = batch.withColumnRenamed("arrived_at", "first_arrived_at").select(*FIRST_ARRIVALS.schema.names)
+    files = draft.read(FIRST_ARRIVALS, years).unionByName(news).groupBy(*FILE, "file_date", "yr_qtr")
+    draft.write(FIRST_ARRIVALS, files.agg(F.min("first_arrived_at").alias("first_arrived_at")), years)
+    draft.write(DELIVERY_LEDGER, ledger.quarterly_deliveries(draft.read(FIRST_ARRIVALS, years)), years)
+
+
+def _quarantine_forecasts(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    draft.append(INVALID_FORECASTS, releases.invalid(batch, releases.forecast_problem()))
+
+
+def _quarantine_history(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    draft.append(INVALID_HISTORY, releases.invalid(batch, releases.history_problem()))
+
+
+def _quarantine_quotes(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
+    draft.append(UNDATED_QUOTES, batch.where("rate_date IS NULL"))
