@@ -1,8 +1,9 @@
 """Learning from past forecasts of quarterly operating earnings how far to trust new ones.
 
 Analysts are too hopeful or too cautious by a habit that differs from index to index, and more so the further
-they look ahead. Both models rest on each index's track record as it stood when a forecast was made: only
-earnings of quarters before the vintage enter it. Where the record is short, the habit of all indices steps in.
+they look ahead. They also overreact: a forecast that departs from earlier ones tends to overshoot. Both models
+rest on these two effects, measured on what was known when a forecast was made: earlier forecasts, and the
+earnings of quarters before its vintage.
 """
 
 import json
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from yieldgap.functions.periods import quarter_number
 from yieldgap.operators import forecasts
-from yieldgap.schemas import VINTAGE
+from yieldgap.schemas import QUARTER, VINTAGE
 from yieldgap.sources import files
 from yieldgap.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ LAST_TRAINING_QUARTER = "2022-Q4"
 LARGEST_ERROR = 0.1
 # The habit of all indices weighs as much as this many of an index's own forecasts.
 PRIOR_FORECASTS = 4
+FEATURES = ("habit", "novelty", "pullback", "vintage_pullback")
 
 
 @dataclass(frozen=True)
@@ -40,39 +42,18 @@ class Scored:
     metrics: dict[str, float | None]
 
 
-def with_track_record(estimates: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Every forecast that looks ahead, with its outcome and with what was known about its index at the time.
+def forecast_cases(estimates: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Every forecast that looks ahead, with its outcome and its :data:`FEATURES`.
 
-    ``surprise`` is the outcome's relative excess over the forecast, per quarter looked ahead. ``habit`` is
-    the mean of earlier surprises and ``miss_habit`` the excess of earlier misses over a half; both shrink to
-    zero as ``novelty`` rises to one for an index without a record.
+    ``surprise`` is the outcome's relative excess over the forecast, per quarter looked ahead.
     """
-    surprise = "try_divide(actual - forecast, abs(forecast)) / (horizon + 1)"
-    cases = (
+    return (
         forecasts.with_outcomes(estimates.where("op_eps IS NOT NULL AND yr_qtr >= vintage"), actuals)
         .withColumn("horizon", forecasts.horizon())
         .selectExpr(*VINTAGE, "yr_qtr", "horizon", "op_eps AS forecast", "op_actual AS actual")
-        .selectExpr(
-            "*",
-            "actual < forecast AS missed",
-            f"sign({surprise}) * least(abs({surprise}), {LARGEST_ERROR}) AS surprise",
-        )
-    )
-    # A forecast appears twice on its index's timeline: when it is made, and when its target has passed.
-    moments = F.array(quarter_number("vintage"), quarter_number("yr_qtr") + 1)
-    known = Window.partitionBy("index_id").orderBy("moment")
-    weight = F.expr("count(if(passed = 1, surprise, NULL))").over(known) + PRIOR_FORECASTS
-
-    def habit(value: str) -> Column:
-        return F.zeroifnull(F.expr(f"sum(if(passed = 1 AND surprise IS NOT NULL, {value}, NULL))").over(known)) / weight
-
-    return (
-        cases.select("*", F.posexplode(moments).alias("passed", "moment"))
-        .withColumns(
-            {"habit": habit("surprise"), "miss_habit": habit("double(missed) - 0.5"), "novelty": PRIOR_FORECASTS / weight}
-        )
-        .where("passed = 0")
-        .drop("passed", "moment")
+        .withColumns({"missed": F.expr("actual < forecast"), "surprise": _per_quarter(F.expr("actual - forecast"))})
+        .transform(_with_habit)
+        .transform(_with_pullback)
     )
 
 
@@ -80,9 +61,9 @@ def correct_forecasts(
     estimates: DataFrame, actuals: DataFrame, model_folder: str, trained_until: str = LAST_TRAINING_QUARTER
 ) -> Scored:
     """Estimate the outcome of each later forecast as ``predicted``, by regressing surprises on the record."""
-    cases = materialize(with_track_record(estimates, actuals))
-    regression = LinearRegression(solver="normal", regParam=1e-6, fitIntercept=True)
-    scored = _fit_and_score(regression, cases, ["habit", "novelty"], "surprise", [0.0], model_folder, trained_until)
+    cases = materialize(forecast_cases(estimates, actuals))
+    regression = LinearRegression(solver="normal", regParam=1e-6)
+    scored = _fit_and_score(regression, cases, "surprise", [0.0], model_folder, trained_until)
     rows = scored.selectExpr(
         *VINTAGE,
         "yr_qtr",
@@ -103,10 +84,9 @@ def predict_misses(
     estimates: DataFrame, actuals: DataFrame, model_folder: str, trained_until: str = LAST_TRAINING_QUARTER
 ) -> Scored:
     """Give each later forecast of its own quarter the ``miss_probability`` that earnings fall short of it."""
-    cases = materialize(with_track_record(estimates, actuals).where("horizon = 0"))
+    cases = materialize(forecast_cases(estimates, actuals).where("horizon = 0"))
     classifier = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial")
-    features = ["habit", "miss_habit", "novelty"]
-    scored = _fit_and_score(classifier, cases, features, "missed", [0.0, 1.0], model_folder, trained_until)
+    scored = _fit_and_score(classifier, cases, "missed", [0.0, 1.0], model_folder, trained_until)
     rows = scored.select(
         "index_id", "yr_qtr", "forecast", "missed", vector_to_array("probability")[1].alias("miss_probability")
     )
@@ -117,10 +97,45 @@ def predict_misses(
     return _report(rows, metrics, model_folder)
 
 
+def _per_quarter(difference: Column) -> Column:
+    """A difference in earnings, relative to the forecast and per quarter looked ahead."""
+    relative = F.try_divide(difference, F.expr("abs(forecast) * (horizon + 1)"))
+    return F.signum(relative) * F.least(F.abs(relative), F.lit(LARGEST_ERROR))
+
+
+def _with_habit(cases: DataFrame) -> DataFrame:
+    """``habit`` is the mean of the index's earlier surprises. Without any it is 0, and ``novelty`` is 1."""
+    # A forecast appears twice on its index's timeline: when it is made, and when its target has passed.
+    moments = F.array(quarter_number("vintage"), quarter_number("yr_qtr") + 1)
+    so_far = Window.partitionBy("index_id").orderBy("moment")
+    known = F.expr("if(passed = 1, surprise, NULL)")
+    weight = F.count(known).over(so_far) + PRIOR_FORECASTS
+    return (
+        cases.select("*", F.posexplode(moments).alias("passed", "moment"))
+        .withColumns({"habit": F.zeroifnull(F.sum(known).over(so_far)) / weight, "novelty": PRIOR_FORECASTS / weight})
+        .where("passed = 0")
+        .drop("passed", "moment")
+    )
+
+
+def _with_pullback(cases: DataFrame) -> DataFrame:
+    """``pullback`` leads from a forecast to the mean of earlier ones for its target, all freed of the habit.
+
+    Targets of one vintage err together, so the mean over them is kept as ``vintage_pullback``.
+    """
+    earlier = Window.partitionBy(*QUARTER).orderBy("vintage").rowsBetween(Window.unboundedPreceding, -1)
+
+    def back_to_earlier(value: Column) -> Column:
+        return F.avg(value).over(earlier) - value
+
+    gap = back_to_earlier(F.col("forecast")) + F.col("habit") * back_to_earlier(F.expr("abs(forecast) * (horizon + 1)"))
+    pulled = cases.withColumn("pullback", F.zeroifnull(_per_quarter(gap)))
+    return pulled.withColumn("vintage_pullback", F.avg("pullback").over(Window.partitionBy(*VINTAGE)))
+
+
 def _fit_and_score(
     estimator: Estimator,
     cases: DataFrame,
-    features: list[str],
     label: str,
     neutral_labels: list[float],
     model_folder: str,
@@ -131,9 +146,9 @@ def _fit_and_score(
     ``neutral_labels`` are a prior of one observation each. Without any history they make the model say
     nothing, where it would otherwise fail or claim certainty.
     """
-    examples = cases.withColumns({"features": array_to_vector(F.array(*features)), "label": F.col(label).cast("double")})
+    examples = cases.withColumns({"features": array_to_vector(F.array(*FEATURES)), "label": F.col(label).cast("double")})
     prior = cases.sparkSession.range(0, 1, 1, 1).select(
-        array_to_vector(F.lit([0.0] * len(features))).alias("features"), F.explode(F.lit(neutral_labels)).alias("label")
+        array_to_vector(F.lit([0.0] * len(FEATURES))).alias("features"), F.explode(F.lit(neutral_labels)).alias("label")
     )
     training = examples.where(F.isnotnull("label") & (F.col("yr_qtr") <= trained_until))
     model = estimator.fit(training.select("features", "label").union(prior))

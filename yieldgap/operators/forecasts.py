@@ -30,6 +30,11 @@ def with_position(forecasts: DataFrame, keys: Sequence[str] = VINTAGE) -> DataFr
     return forecasts.withColumn("position", F.when(usable, (so_far - 1).cast("int")))
 
 
+def forward_targets(estimates: DataFrame, quarters: int = FORWARD_QUARTERS) -> DataFrame:
+    """The earliest usable targets of each vintage. They may include the vintage's own quarter."""
+    return with_position(estimates.where(is_usable())).where(f"position < {quarters}")
+
+
 def forward_eps(forecasts: DataFrame, keys: Sequence[str] = VINTAGE, quarters: int = FORWARD_QUARTERS) -> DataFrame:
     """Sum the earliest usable targets of each set of forecasts into ``fwd_op_eps`` and ``fwd_rep_eps``.
 

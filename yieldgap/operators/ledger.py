@@ -76,7 +76,8 @@ def unseen(files: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def newest_per_quarter(files: DataFrame) -> DataFrame:
     """The newest dated file of each index and quarter."""
-    return best_per(files.where("yr_qtr IS NOT NULL"), QUARTER, "file_date", "file_name")
+    dated = files.where("yr_qtr IS NOT NULL").select(*QUARTER, "file_name", "file_date")
+    return best_per(dated, QUARTER, "file_date", "file_name")
 
 
 def latest_quarters(files: DataFrame, count: int = 4) -> DataFrame:

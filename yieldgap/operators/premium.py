@@ -53,9 +53,8 @@ def by_day(quotes: DataFrame, forecast_releases: DataFrame) -> DataFrame:
 
 def realized(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each vintage's forward premium beside the one that the earnings later published would have given."""
-    targets = forecasts.with_position(estimates).where(f"position < {FORWARD_QUARTERS}")
     sums = (
-        forecasts.with_outcomes(targets, actuals)
+        forecasts.with_outcomes(forecasts.forward_targets(estimates), actuals)
         .select(*VINTAGE, per_basis(forecast="{}_eps", actual="{}_actual"))
         .groupBy(*VINTAGE, "basis")
         .agg(

@@ -80,14 +80,13 @@ def is_run_cell() -> Column:
 
 
 def mark_annual_run(columns: DataFrame) -> DataFrame:
-    """Flag as ``in_annual_run`` the run that follows the first blank among a file's filled ``col_no``.
+    """Flag as ``in_annual_run`` those of a file's filled ``col_no`` between its first and second blank.
 
-    The sector sheet shows quarters first and years after them.
+    The sector sheet shows quarters first, and years after one blank column.
     """
-    file = Window.partitionBy(*FILE)
-    position = F.col("col_no") - (layout.SECTOR_FIRST_COLUMN - 1)
-    counted = columns.withColumn("blanks", position - F.count("col_no").over(file.orderBy("col_no")))
-    return counted.withColumn("in_annual_run", F.col("blanks") == F.expr("min(nullif(blanks, 0))").over(file))
+    filled_so_far = F.count("col_no").over(Window.partitionBy(*FILE).orderBy("col_no"))
+    blanks_passed = F.col("col_no") - (layout.SECTOR_FIRST_COLUMN - 1) - filled_so_far
+    return columns.withColumn("in_annual_run", blanks_passed == 1)
 
 
 def outlines(cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:

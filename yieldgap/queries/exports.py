@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldgap.operators import wide_forms
 from yieldgap.plans import exchange
 from yieldgap.sources.dataset import Sandbox, read_table
-from yieldgap.sources.store import SECTORS
+from yieldgap.sources.store import ESTIMATES, SECTORS
 
 PACKED_VINTAGES = [f"{year}-Q{quarter}" for year in range(2018, 2026) for quarter in range(1, 5)]
 
@@ -41,3 +41,9 @@ def pack_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed forecasts with a row per vintage and target."""
     return wide_forms.unpack_vintages(read_table(spark, data_dir, "packed_estimates"))
+
+
+def import_packed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the packed forecasts into a new store's estimates table."""
+    sandbox = Sandbox(spark, data_dir)
+    return exchange.import_vintages(sandbox.read("packed_estimates"), sandbox.store).read(ESTIMATES)

@@ -39,6 +39,12 @@ def files_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.new_holders(ledger.unseen(_arrived(spark, data_dir), manifests), manifests).drop("is_newest")
 
 
+def latest_file_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest workbook that ever arrived for each index and quarter."""
+    arrivals = ledger.earnings_arrivals(read_table(spark, data_dir, "file_arrivals"))
+    return ledger.newest_per_quarter(arrivals)
+
+
 def latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's newest workbook in each of its four latest quarters."""
     latest = ledger.latest_quarters(ledger.earnings_arrivals(read_table(spark, data_dir, "file_arrivals")))

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldgap.operators import rates, releases, sheets, store_checks, workbook_checks
+from yieldgap.schemas import FILE
 from yieldgap.sources.dataset import earnings_cells, read_table, read_tables
 from yieldgap.sources.manifests import parse_manifests
 
 
+def unsound_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived workbook that a rebuild would reject, with the first reason."""
+    return sheets.outlines(earnings_cells(spark, data_dir)).where("problem IS NOT NULL").select(*FILE, "problem")
+
+
 def missing_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required label or run of columns that a workbook lacks."""
     return workbook_checks.missing_anchors(sheets.outlines(earnings_cells(spark, data_dir)))

@@ -1,14 +1,9 @@
--- The run of filled cells in row 8 of the sector sheet that starts after the first blank from column C on.
+-- The columns between the first two blanks in row 8 of the sector sheet, from column C on.
 -- uses: filled
-WITH columns AS (
-    SELECT index_id, file_name, list(col_no) AS cols
-    FROM filled WHERE sheet = 'SECTOR EPS' AND row_no = 8 GROUP BY ALL
-),
-starts AS (
-    SELECT *, list_min([c FOR c IN cols IF c > 3 AND NOT list_contains(cols, c - 1)]) AS annual_first_col
-    FROM columns
+SELECT index_id, file_name, blanks[1]::INT + 1 AS annual_first_col, blanks[2]::INT - 1 AS annual_last_col
+FROM (
+    SELECT *, [c FOR c IN range(3, list_max(cols) + 3) IF NOT list_contains(cols, c)] AS blanks
+    FROM (SELECT index_id, file_name, list(col_no) AS cols
+          FROM filled WHERE sheet = 'SECTOR EPS' AND row_no = 8 GROUP BY ALL)
 )
-SELECT index_id, file_name, annual_first_col,
-       list_min([c FOR c IN cols IF c >= annual_first_col AND NOT list_contains(cols, c + 1)]) AS annual_last_col
-FROM starts
-WHERE annual_first_col IS NOT NULL
+WHERE annual_first_col <= annual_last_col

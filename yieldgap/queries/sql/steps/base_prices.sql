@@ -1,5 +1,5 @@
 -- uses: shown
-SELECT index_id, basis, yr_qtr AS base_quarter, price AS base_price
+SELECT DISTINCT ON (index_id, basis) index_id, basis, price AS base_price
 FROM shown
 WHERE eps_12m IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY index_id, basis ORDER BY yr_qtr DESC) = 1
+ORDER BY yr_qtr DESC

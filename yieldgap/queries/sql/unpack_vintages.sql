@@ -1,13 +1,8 @@
-WITH fields AS (
-    SELECT index_id, name[2:5] || '-Q' || name[8] AS vintage, slot_no, entry.*
-    FROM packed_estimates UNPIVOT (entry FOR name IN (COLUMNS('^v\d{4}_q[1-4]$')))
-),
-counted AS (
+-- uses: packed_entries
+SELECT * EXCLUDE (known), known = 8 AND yr_qtr >= vintage AS usable
+FROM (
     SELECT *, (yr_qtr IS NOT NULL)::INT + (target_date IS NOT NULL)::INT
               + list_count([op_eps, rep_eps, op_pe, rep_pe, op_eps_12m, rep_eps_12m]) AS known
-    FROM fields
+    FROM packed_entries
 )
-SELECT index_id, vintage, slot_no, yr_qtr, target_date, COLUMNS('^(op|rep)_')::DOUBLE,
-       known = 8 AND yr_qtr >= vintage AS usable
-FROM counted
 WHERE known > 0

@@ -45,7 +45,7 @@ def write_manifests(draft: Draft, documents: DataFrame) -> None:
     """Save each index's ``body`` as its manifest. The executors write the files."""
     folder = draft.new_location(MANIFESTS)
     files.make_folder(folder)
-    target = F.concat(F.lit(f"{folder}/"), files.escape_name(F.concat("index_id", F.lit(SUFFIX))))
+    target = F.concat(F.lit(f"{folder}/"), files.escape_name("index_id"), F.lit(SUFFIX))
     # Spark does not see an empty file, and a manifest torn down to nothing must not pass for a missing one.
     files.write_files(documents, target, F.expr(r"binary(if(body = '', '\n', body))"))
     draft.point(MANIFESTS, folder)
