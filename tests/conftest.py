@@ -1,6 +1,7 @@
 """Fixtures shared by all tests. ``TEST_DATA_DIR`` names the folder that holds the sample datasets."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,17 @@ from yieldgap.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "3g",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC, so that a result which depends on the session's zone fails here.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster. Tasks get a retry.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*,2]", settings)
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session

@@ -67,7 +67,7 @@ class Book:
         self.annual_columns = self.run(SECTOR, 8, 4 + len(self.run(SECTOR, 8, 3)))
 
     def label(self, sheet: str, *labels: str) -> int | None:
-        return min((row for (s, row, column), v in self.cells.items() if (s, column) == (sheet, 1) and v in labels), default=None)
+        return min((row for _, row, _ in self.cells if self.cells.get((sheet, row, 1)) in labels), default=None)
 
     def block(self, sheet: str, label_row: int | None, *stops: str) -> list[int]:
         rows = count(label_row + 1) if label_row else []
@@ -110,7 +110,8 @@ class Book:
 
     def quarters(self, rates: dict[str, float | None]) -> dict[str, list]:
         second = self.actuals_row - 2
-        offers = [(True, row, self.day(MAIN, row, 1), self.numbers(MAIN, row, [2, *MEASURE_COLUMNS])) for row in self.history_rows]
+        columns = [2, *MEASURE_COLUMNS]
+        offers = [(True, row, self.day(MAIN, row, 1), self.numbers(MAIN, row, columns)) for row in self.history_rows]
         offers.append((False, self.as_of_row, self.as_of, self.numbers(MAIN, self.as_of_row + 1, [4]) + [None] * 6))
         offers.append((False, second, self.day(MAIN, second, 1), self.numbers(MAIN, second, [2]) + [None] * 6))
         offers.sort(key=lambda offer: (offer[0], offer[3][0] is not None, offer[2], -offer[1]))
@@ -128,12 +129,13 @@ class Book:
         for column in self.annual_columns:
             if header := re.fullmatch(r"(\d{4}).*(EPS|P/E)", self.text(SECTOR, 6, column), re.ASCII | re.DOTALL):
                 columns[int(header[1])].setdefault(header[2], column)
+
+        def measures(position: int, pair: dict[str, int]) -> list[float | None]:
+            both = [pair.get("EPS"), pair.get("P/E")]
+            return self.numbers(SECTOR, 8 + position, both) + self.numbers(SECTOR, 63 + position, both)
+
         return {
-            year: [
-                [name, n, n == 0, *(v for top in (8, 63) for v in self.numbers(SECTOR, top + n, map(pair.get, ("EPS", "P/E"))))]
-                for name, n in positions.items()
-                if name
-            ]
+            year: [[name, n, n == 0, *measures(n, pair)] for name, n in positions.items() if name]
             for year, pair in columns.items()
         }
 

@@ -21,7 +21,7 @@ from yieldgap.sources.dataset import SCHEMAS
 INDICES = ["_hidden", ".dot", "a/b", "x:y", "50%25", "Ünï cödé+😀", "[*]", *(f"index-{n}" for n in range(13))]
 START = date(2022, 1, 1)
 NUMBERS = [0.0, -2.5, 1.0, 2.0, 4.0, 4.0, 7.25, 12.5, 100.0]
-SECTORS = ["Index", "Banks", "Fuels", "Media", "Power_and_Water", "Real_Estate", "Real_Estate_Trusts", "real_estate", "Öl_😀"]
+SECTORS = ["Index", "Banks", "Fuels", "Media", "Raw_Ore", "Real_Estate", "Real_Estate_Trusts", "real_estate", "Öl_😀"]
 ODD_NAMES = [
     "index-eps.xlsx",
     "index-eps 2023 02 30.xlsx",
@@ -88,7 +88,7 @@ class OddRows(Random):
         past = [self.file_name(day) for day in self.days(self.randint(0, 3))]
 
         add("sheet_cells", [row for name, cells in named.items() for row in books.cell_records("", name, cells)])
-        add("workbooks", [dict(file_name=n, arrived_at=self.instant(), content=self.download(c)) for n, c in named.items()])
+        add("workbooks", [self.download(name, cells) for name, cells in named.items()])
         drops = [*named, *past, *self.some(list(named), 0.3)]
         add("file_arrivals", [dict(arrival_id=next(self.ids), file_name=n, arrived_at=self.instant()) for n in drops])
         add("manifests", [dict(saved_at=self.instant(), body=self.manifest([*past, *self.some(list(named), 0.2)]))])
@@ -123,7 +123,9 @@ class OddRows(Random):
         return {name: self.unless(nulls, self.choice(NUMBERS)) for name in names}
 
     def file_name(self, day: date) -> str:
-        return self.choice(ODD_NAMES) if self.chance(0.2) else books.earnings_name(day, self.choice(["est", "rev", "é"]))
+        if self.chance(0.2):
+            return self.choice(ODD_NAMES)
+        return books.earnings_name(day, self.choice(["est", "rev", "é"]))
 
     def earnings_book(self, day: date) -> books.Cells:
         as_of = day - timedelta(days=self.choice([0, 2, 60]))
@@ -133,7 +135,8 @@ class OddRows(Random):
             if isinstance(value, float) and value < 1500:
                 cells[sheet, row, column] = self.choice(ODD_VALUES if self.chance(0.03) else NUMBERS)
             elif isinstance(value, date) and self.chance(0.15):
-                cells[sheet, row, column] = self.choice([self.day(), as_of, f"{value.month}/{value.day}/{value.year} x"])
+                written = f"{value.month}/{value.day}/{value.year} x"
+                cells[sheet, row, column] = self.choice([self.day(), as_of, written])
             elif sheet == SECTOR and column == 1:
                 cells[sheet, row + 55, 1] = self.choice(ODD_VALUES) if self.chance(0.1) else value
         labels = [place for place, value in cells.items() if place[2] == 1 or isinstance(value, str) or value == 2022]
@@ -148,16 +151,21 @@ class OddRows(Random):
         rows = [(day, self.choice([*NUMBERS, None, "#N/A"])) for day in self.days(self.choice([0, *[25] * 15]))]
         return books.rate_book([*rows, (None, None), *self.some([(None, 1.0), ("3/31/2023", 1.0)], 0.06)])
 
-    def download(self, cells: books.Cells) -> bytes:
+    def download(self, name: str, cells: books.Cells) -> dict:
+        arrived_at = self.instant()
         content = books.to_xlsx(cells, from_1904=self.chance(0.5), shared_strings=self.chance(0.5))
-        return self.choice([b"", b"<html>sign in</html>", content[:-40]]) if self.chance(0.08) else content
+        if self.chance(0.08):
+            content = self.choice([b"", b"<html>sign in</html>", content[:-40]])
+        return dict(file_name=name, arrived_at=arrived_at, content=content)
 
     def manifest(self, names: list[str]) -> str:
         seen = [name for name in names if name.startswith("index-eps") and name.endswith(".xlsx")]
         dated = {name: date(*map(int, name[-15:-5].split())) for name in seen if name not in ODD_NAMES}
-        used = [dict(yr_qtr=quarter_of(day), file=name, date=str(day)) for name, day in self.some(list(dated.items()), 0.5)]
+        holders = self.some(list(dated.items()), 0.5)
+        used = [dict(yr_qtr=quarter_of(day), file=name, date=str(day)) for name, day in holders]
         latest = max(used, key=lambda entry: (entry["date"], entry["file"]))["file"] if used else ""
-        fields = dict(prev_files=seen, sources={"earnings": "é", "rates": ""}, prev_used_files=used, latest_used_file=latest)
+        sources = {"earnings": "é", "rates": ""}
+        fields = dict(prev_files=seen, sources=sources, prev_used_files=used, latest_used_file=latest)
         body = json.dumps(fields, indent=self.choice([None, 4]), ensure_ascii=self.chance(0.5))
         return self.choice(["", body[:-1], body[:30], body + body[-9:]]) if self.chance(0.15) else body
 
@@ -186,8 +194,8 @@ class OddRows(Random):
             return dict(price_date=self.unless(0.02, self.day())) | self.figures(QUARTER_FIGURES, 0.5)
 
         def sector() -> dict:
-            name = self.choice(SECTORS[:3])
-            key = dict(yr=self.randint(2020, 2024), sector=name, sector_pos=self.randint(0, 3), is_index=name == "Index")
+            name, year = self.choice(SECTORS[:3]), self.randint(2020, 2024)
+            key = dict(yr=year, sector=name, sector_pos=self.randint(0, 3), is_index=name == "Index")
             return {field: self.unless(0.1, value) for field, value in key.items()} | self.figures(SECTOR_MEASURES, 0.3)
 
         return self.release() | dict(quarter_rows=self.entries(quarter, 6), sector_rows=self.entries(sector, 8))

@@ -37,7 +37,12 @@ def earnings_name(day: date, kind: str = "est") -> str:
 
 
 def earnings_book(
-    as_of: date, eps: float = 10.0, history: int = 4, forecasts: int = 5, top: int = 2, sectors: Sequence[str] = ("Banks",)
+    as_of: date,
+    eps: float = 10.0,
+    history: int = 4,
+    forecasts: int = 5,
+    top: int = 2,
+    sectors: Sequence[str] = ("Banks",),
 ) -> Cells:
     """A sound workbook whose earnings all equal ``eps``. Its history ends two quarters before ``as_of``."""
     cells = {(MAIN, top, 1): "Date", (MAIN, top, 4): as_of, (MAIN, top + 1, 4): 1000.0, (MAIN, top + 3, 1): "ESTIMATES"}
@@ -69,14 +74,15 @@ def earnings_book(
 
 def rate_book(rates: Iterable[tuple[object, object]]) -> Cells:
     cells = {("Rates", 12 + n, 1 + k): value for n, pair in enumerate(rates) for k, value in enumerate(pair)}
-    return {("Rates", 11, 1): "observation date"} | {place: value for place, value in cells.items() if value is not None}
+    return {("Rates", 11, 1): "Date"} | {place: value for place, value in cells.items() if value is not None}
 
 
 def cell_records(index_id: str, file_name: str, cells: Cells) -> list[dict]:
     """Rows for the ``sheet_cells`` table. ``None`` gives a cell without a value."""
     fields = {str: "text_val", float: "num_val", date: "date_val", type(None): "num_val"}
     return [
-        dict(index_id=index_id, file_name=file_name, sheet=sheet, row_no=row, col_no=column) | {fields[type(value)]: value}
+        dict(index_id=index_id, file_name=file_name, sheet=sheet, row_no=row, col_no=column)
+        | {fields[type(value)]: value}
         for (sheet, row, column), value in cells.items()
     ]
 
@@ -130,7 +136,9 @@ def package(
     """An XLSX file from the XML of its rows and strings. Style ``n`` has the ``n``-th of ``formats``."""
 
     def relations(*links: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+        items = (
+            f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     listed = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheets))
@@ -148,7 +156,9 @@ def package(
             f'<workbook {SPREADSHEET} xmlns:r="{RELATION}"><workbookPr date1904="{int(from_1904)}"/>'
             f'<bookViews><workbookView activeTab="{active}"/></bookViews><sheets>{listed}</sheets></workbook>'
         ),
-        "xl/styles.xml": f"<styleSheet {SPREADSHEET}><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
+        "xl/styles.xml": (
+            f"<styleSheet {SPREADSHEET}><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+        ),
         "xl/strings.xml": f"<sst {SPREADSHEET}>{''.join(f'<si>{item}</si>' for item in strings)}</sst>",
     }
     for n, rows in enumerate(sheets.values()):

@@ -17,7 +17,8 @@ from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store
 def test_final_quarters_win_and_open_ones_missing_from_the_batch_go(spark):
     stored = [("a", "Q1", 50.0), ("a", "Q2", None), ("a", "Q3", None), ("b", "Q3", None)]
     batch = [("a", "Q1", 51.0), ("a", "Q2", 55.0), ("a", "Q4", None)]
-    merged = merge.merge_quarters(*(frame(spark, schemas.ACTUALS, "index_id yr_qtr op_eps", r) for r in (stored, batch)))
+    sides = (frame(spark, schemas.ACTUALS, "index_id yr_qtr op_eps", rows) for rows in (stored, batch))
+    merged = merge.merge_quarters(*sides)
     expected = [("a", "Q1", 50.0), ("a", "Q2", 55.0), ("a", "Q4", None), ("b", "Q3", None)]
     assert_same_rows(merged.select("index_id", "yr_qtr", "op_eps"), expected)
 

@@ -94,7 +94,8 @@ def test_shares_stack_from_the_largest_sector_and_count_losses_as_zero(spark):
 
 def test_a_missing_value_spoils_only_its_own_share(spark):
     page = sector_pages.sector_shares(panel(spark, "op_eps", {"B": [None, -1], "A": [4, -1]}))
-    expected = [("2023E", "A", 1.0, 0.0), ("2023E", "B", None, 1.0), ("2024E", "A", None, 0.0), ("2024E", "B", None, 0.0)]
+    expected = [("2023E", "A", 1.0, 0.0), ("2023E", "B", None, 1.0)]
+    expected += [("2024E", "A", None, 0.0), ("2024E", "B", None, 0.0)]
     assert_same_rows(page.select("year_label", "sector", "share", "share_below"), expected)
 
 

@@ -3,15 +3,19 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support.comparing import assert_same_rows
 from tests.support.site import Site
 from tests.support.workbooks import MAIN, earnings_book, earnings_name, rate_book
 from yieldgap import cli
 from yieldgap.operators import store_checks
+from yieldgap.parallel import expand_rows
+from yieldgap.plans import bookkeeping
 from yieldgap.plans import refresh as refresh_module
-from yieldgap.plans.rebuild import rebuild
+from yieldgap.plans.rebuild import inventory, rebuild
 from yieldgap.plans.reports import INDEX_HEADINGS, publish_index_reports
+from yieldgap.sources import files, inbox
 from yieldgap.sources.dataset import Sandbox
 from yieldgap.sources.manifests import read_manifests
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, StoreError
@@ -118,6 +122,38 @@ def test_a_run_can_fail_before_or_after_publishing_without_losing_a_file(site, m
     assert (site.store.current().number, site.files_in("archive")) == (1, {may})
 
 
+def test_tasks_that_die_halfway_are_made_good_by_their_retries(site, monkeypatch):
+    def dying_once(rows, expand, schema):
+        def expand_and_die(*values):
+            yield from expand(*values)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made to fail")
+
+        return expand_rows(rows, expand_and_die, schema)
+
+    for module in (files, inbox):
+        monkeypatch.setattr(module, "expand_rows", dying_once)
+    names = {site.drop_earnings(day, eps=float(day.month)) for day in (FEBRUARY, APRIL, MAY, AUGUST)}
+    assert site.refresh().counts == {"rates": 1, "read": 3, "stale": 1}
+    assert site.stored(ESTIMATES, "vintage", "op_eps") == {"2025-Q1": 2.0, "2025-Q2": 5.0, "2025-Q3": 8.0}
+    assert site.files_in("archive") == set(read_manifests(site.store.current()).first().prev_files) == names
+
+
+def test_names_that_do_not_fit_into_a_manifest_still_count_as_seen(site, monkeypatch):
+    monkeypatch.setattr(bookkeeping, "MOST_NAMES", 2)
+    february = site.drop_earnings(FEBRUARY)
+    site.refresh()
+    april, may = site.drop_earnings(APRIL), site.drop_earnings(MAY)
+    site.refresh()
+    assert not site.refresh().has_news
+
+    version = bookkeeping.tabulate_manifests(site.store)
+    assert read_manifests(version).first().prev_files == [february]
+    ledger = version.read(bookkeeping.LEDGER).select("file_name", "used", "is_latest")
+    assert_same_rows(ledger, [(february, True, False), (april, False, False), (may, True, True)])
+    assert inventory(version).first().seen_files == 3
+
+
 def test_a_rebuild_takes_revised_history_from_the_newest_archived_file(site, tmp_path):
     site.drop_earnings(FEBRUARY, eps=2.0)
     site.refresh()
@@ -144,13 +180,13 @@ def test_reports_say_why_an_index_was_skipped(spark, odd_dir):
 
 def test_from_workbooks_to_reports_on_the_command_line(site, capsys):
     site.drop("earnings 2025 05 15.xlsx", earnings_book(MAY, eps=12.5))
-    site.drop_rates(name="tips.xlsx")
+    site.drop_rates(name="linkers.xlsx")
     store, output = ["--store", site.store.root], ["--output", str(site.root / "output")]
     with pytest.raises(SystemExit):
         cli.main(["index-reports", *store, *output])
     assert "has no manifests, actuals, estimates" in capsys.readouterr().err
 
-    names = ["--earnings-prefix", "earnings", "--rate-workbook", "tips.xlsx"]
+    names = ["--earnings-prefix", "earnings", "--rate-workbook", "linkers.xlsx"]
     cli.main(["refresh", "--inbox", str(site.inbox), "--archive", str(site.archive), *store, *names])
     assert "1 read" in capsys.readouterr().out
     for command in ("index-reports", "sector-reports", "export"):

@@ -13,6 +13,7 @@ from tests.support.settings import AS_AT_SCALE, configured
 from yieldgap import queries
 from yieldgap.operators import releases
 from yieldgap.operators.skew import OrderedChunks, lookup
+from yieldgap.plans import bookkeeping
 from yieldgap.schemas import FORECAST_RELEASES
 
 QUERIES = queries.catalogue()
@@ -77,6 +78,12 @@ def test_ordered_scans_are_exact_across_chunks(spark, odd_dir, name):
         assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(queries.duckdb_sql()[name], odd_dir))
 
 
+def test_manifests_read_back_whole_when_they_overflow(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(bookkeeping, "MOST_NAMES", 5)
+    expected = run_sql(queries.duckdb_sql()["manifest_write"], odd_dir)
+    assert_same_rows(QUERIES["manifest_write"](spark, odd_dir), expected)
+
+
 def test_the_holders_of_a_vintage_that_spans_all_chunks(spark):
     random, day, start = Random(3), date(2025, 1, 1), datetime(2025, 1, 1, tzinfo=UTC)
     rows = [(start + timedelta(hours=n // 50), n, day + timedelta(n // 9 + random.randint(0, 40))) for n in range(500)]

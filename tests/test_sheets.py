@@ -92,7 +92,8 @@ def test_reported_sectors_pair_by_position_and_repeats_count_once(spark):
 
 def test_a_quarter_gets_one_price_row_and_its_last_rate_even_if_null_or_later(spark):
     book = earnings_book(DAY, history=1) | {(MAIN, 10, 1): date(2025, 4, 30)}
-    quotes = [(date(2025, 6, 30), 1.0), (date(2025, 6, 30), 2.0), (date(2024, 12, 31), "#N/A"), (date(2024, 12, 1), 9.0)]
+    quotes = [(date(2025, 6, 30), 1.0), (date(2025, 6, 30), 2.0)]
+    quotes += [(date(2024, 12, 31), "#N/A"), (date(2024, 12, 1), 9.0)]
     cells = cell_frame(spark, {NAME: book})
     quarterly = rates.trusted_rates(rates.rate_rows(cell_frame(spark, {"real-rate.xlsx": rate_book(quotes)})))
     table = blocks.quarter_table(cells, sheets.sheet_rows(cells), sheets.outlines(cells), quarterly)
@@ -104,7 +105,8 @@ def test_one_cell_can_miss_a_date_in_two_places_and_so_can_a_blank_row(spark):
     books = {"twice": column_a("ESTIMATES", "n/a", None, "ACTUALS"), "blank": column_a(None, None, None, "ACTUALS")}
     cells = cell_frame(spark, books)
     found = workbook_checks.missing_dates(cells, sheets.sheet_rows(cells), rates.rate_rows(cells))
-    expected = [("twice", "forecast", 2, "n/a"), ("twice", "second_price", 2, "n/a"), ("blank", "second_price", 2, None)]
+    expected = [("twice", "forecast", 2, "n/a"), ("twice", "second_price", 2, "n/a")]
+    expected += [("blank", "second_price", 2, None)]
     assert_same_rows(found.select("file_name", "place", "row_no", "found_text"), expected)
 
 

@@ -9,11 +9,11 @@ import pytest
 from tests.support.comparing import assert_same_rows
 from tests.support.frames import frame
 from yieldgap import schemas
-from yieldgap.plans.bookkeeping import record_arrivals
+from yieldgap.plans.bookkeeping import TORN_MANIFESTS, record_arrivals
 from yieldgap.schemas import STRING, record
 from yieldgap.sources import scratch
 from yieldgap.sources import store as store_module
-from yieldgap.sources.manifests import MANIFESTS, TORN_MANIFESTS, parse_manifests, read_manifests, write_manifests
+from yieldgap.sources.manifests import MANIFESTS, parse_manifests, read_manifests, write_manifests
 from yieldgap.sources.store import Store, StoreError, Table
 
 QUARTERS = Table("quarters", record(yr_qtr=STRING))

@@ -12,4 +12,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run inside tasks travel with the job, so executors need not install the package.
+# They must call each other by name, as going through a module would ship all of that module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

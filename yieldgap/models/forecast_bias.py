@@ -10,7 +10,7 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -60,18 +60,15 @@ def forecast_cases(estimates: DataFrame, actuals: DataFrame) -> DataFrame:
 def correct_forecasts(
     estimates: DataFrame, actuals: DataFrame, model_folder: str, trained_until: str = LAST_TRAINING_QUARTER
 ) -> Scored:
-    """Estimate the outcome of each later forecast as ``predicted``, by regressing surprises on the record."""
-    cases = materialize(forecast_cases(estimates, actuals))
-    regression = LinearRegression(solver="normal", regParam=1e-6)
-    scored = _fit_and_score(regression, cases, "surprise", [0.0], model_folder, trained_until)
-    rows = scored.selectExpr(
-        *VINTAGE,
-        "yr_qtr",
-        "horizon",
-        "forecast",
-        "actual",
-        "forecast + abs(forecast) * prediction * (horizon + 1) AS predicted",
-    )
+    """Estimate the outcome of each later forecast as ``predicted``, by regressing surprises on the features.
+
+    With nothing to learn from, forecasts stand as they are.
+    """
+    training, later = _split(forecast_cases(estimates, actuals), "surprise", trained_until)
+    model = _saved_model(LinearRegression(solver="normal", regParam=1e-6), training, model_folder)
+    scored = model.transform(later) if model else later.withColumn("prediction", F.lit(0.0))
+    predicted = "forecast + abs(forecast) * prediction * (horizon + 1) AS predicted"
+    rows = scored.selectExpr(*VINTAGE, "yr_qtr", "horizon", "forecast", "actual", predicted)
     errors = rows.selectExpr(
         "count(actual) AS outcomes",
         "avg(abs(forecast - actual)) AS forecast_mean_abs_error",
@@ -83,18 +80,20 @@ def correct_forecasts(
 def predict_misses(
     estimates: DataFrame, actuals: DataFrame, model_folder: str, trained_until: str = LAST_TRAINING_QUARTER
 ) -> Scored:
-    """Give each later forecast of its own quarter the ``miss_probability`` that earnings fall short of it."""
-    cases = materialize(forecast_cases(estimates, actuals).where("horizon = 0"))
-    classifier = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial")
-    scored = _fit_and_score(classifier, cases, "missed", [0.0, 1.0], model_folder, trained_until)
-    rows = scored.select(
-        "index_id", "yr_qtr", "forecast", "missed", vector_to_array("probability")[1].alias("miss_probability")
-    )
-    metrics = rows.selectExpr("count(missed) AS outcomes", "count_if(missed) AS misses").first().asDict()
-    has_both = 0 < metrics["misses"] < metrics["outcomes"]
-    known = scored.where("label IS NOT NULL")
-    metrics["area_under_roc"] = BinaryClassificationEvaluator().evaluate(known) if has_both else None
-    return _report(rows, metrics, model_folder)
+    """Give each later forecast of its own quarter the ``miss_probability`` that earnings fall short of it.
+
+    Unless the history has both misses and hits to learn from, the chances are even.
+    """
+    training, later = _split(forecast_cases(estimates, actuals).where("horizon = 0"), "missed", trained_until)
+    model = _saved_model(LogisticRegression(regParam=0.01, tol=1e-4), training, model_folder)
+    chance = vector_to_array("probability")[1] if model else F.lit(0.5)
+    scored = (model.transform(later) if model else later).withColumn("miss_probability", chance)
+
+    metrics = scored.selectExpr("count(missed) AS outcomes", "count_if(missed) AS misses").first().asDict()
+    if 0 < metrics["misses"] < metrics["outcomes"]:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="miss_probability")
+        metrics["area_under_roc"] = evaluator.evaluate(scored.where("label IS NOT NULL"))
+    return _report(scored.select(*QUARTER, "forecast", "missed", "miss_probability"), metrics, model_folder)
 
 
 def _per_quarter(difference: Column) -> Column:
@@ -133,27 +132,22 @@ def _with_pullback(cases: DataFrame) -> DataFrame:
     return pulled.withColumn("vintage_pullback", F.avg("pullback").over(Window.partitionBy(*VINTAGE)))
 
 
-def _fit_and_score(
-    estimator: Estimator,
-    cases: DataFrame,
-    label: str,
-    neutral_labels: list[float],
-    model_folder: str,
-    trained_until: str,
-) -> DataFrame:
-    """Fit on targets up to a quarter, save the model, and score all later vintages with the saved copy.
+def _split(cases: DataFrame, label: str, trained_until: str) -> tuple[DataFrame, DataFrame]:
+    """The cases whose outcome was known by the end of a quarter, and those made after it."""
+    features = array_to_vector(F.array(*FEATURES))
+    examples = materialize(cases).withColumns({"features": features, "label": F.col(label).cast("double")})
+    training = examples.where(F.isnotnull(label) & (F.col("yr_qtr") <= trained_until))
+    return training, examples.where(F.col("vintage") > trained_until)
 
-    ``neutral_labels`` are a prior of one observation each. Without any history they make the model say
-    nothing, where it would otherwise fail or claim certainty.
-    """
-    examples = cases.withColumns({"features": array_to_vector(F.array(*FEATURES)), "label": F.col(label).cast("double")})
-    prior = cases.sparkSession.range(0, 1, 1, 1).select(
-        array_to_vector(F.lit([0.0] * len(FEATURES))).alias("features"), F.explode(F.lit(neutral_labels)).alias("label")
-    )
-    training = examples.where(F.isnotnull("label") & (F.col("yr_qtr") <= trained_until))
-    model = estimator.fit(training.select("features", "label").union(prior))
+
+def _saved_model(estimator: Estimator, training: DataFrame, model_folder: str) -> Model | None:
+    """Fit and save a model, and return the saved copy. Labels that never differ teach nothing."""
+    if not training.selectExpr("min(label) < max(label)").first()[0]:
+        log.warning("there is too little history to fit a model")
+        return None
+    model = estimator.fit(training)
     model.save(f"{model_folder}/model")
-    return type(model).load(f"{model_folder}/model").transform(examples.where(F.col("vintage") > trained_until))
+    return type(model).load(f"{model_folder}/model")
 
 
 def _report(rows: DataFrame, metrics: dict[str, float | None], model_folder: str) -> Scored:

@@ -61,7 +61,8 @@ def _cut_cells(space: MixSpace, level: int) -> DataFrame:
     shares = [part / FAN_OUT for part in range(1, FAN_OUT)]
     cuts = placed.groupBy("cell").agg(F.percentile_approx("place", shares, 1000).alias("cuts"))
     part = " + ".join(f"int(place > cuts[{n}])" for n in range(FAN_OUT - 1))
-    return placed.join(_broadcast_if_few(cuts, level), "cell").selectExpr("index_id", "mix", "position", f"cell * {FAN_OUT} + {part} AS cell")
+    cut = placed.join(_broadcast_if_few(cuts, level), "cell")
+    return cut.selectExpr("index_id", "mix", "position", f"cell * {FAN_OUT} + {part} AS cell")
 
 
 def _visits(searches: DataFrame, space: MixSpace, depth: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yieldgap.functions.parsing import file_date
 from yieldgap.functions.periods import quarter_label, utc_date
 from yieldgap.layout import NAMING, Naming
-from yieldgap.operators.skew import best_per
+from yieldgap.operators.skew import best_per, lookup
 from yieldgap.schemas import FILE, QUARTER
 from yieldgap.sources.manifests import manifest_body
 
@@ -51,16 +51,19 @@ def used_files(manifests: DataFrame) -> DataFrame:
     return manifests.selectExpr("index_id", f"inline({USED})").withColumn("yr_qtr", quarter_label("file_date"))
 
 
-def manifest_ledger(manifests: DataFrame) -> DataFrame:
+def manifest_heads(manifests: DataFrame) -> DataFrame:
+    """Whether each manifest ``parses``, and the date and name of its ``newest_used`` file."""
+    return manifests.selectExpr("index_id", "parses", f"{NEWEST_USED} AS newest_used")
+
+
+def manifest_ledger(seen: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every seen file with its dates, whether it is ``used`` and whether it ``is_latest``."""
-    used = "coalesce(prev_used_files.file, array())"
-    split = f"true, array_intersect(prev_files, {used}), false, array_except(prev_files, {used})"
-    files = (
-        manifests.selectExpr("index_id", "latest_used_file", f"stack(2, {split}) AS (used, names)")
-        .selectExpr("index_id", "latest_used_file", "used", "explode(names) AS file_name")
-        .transform(with_file_date)
+    names = "array_union(coalesce(prev_used_files.file, array()), array(latest_used_file))"
+    flags = manifests.selectExpr("index_id", "prev_used_files", "latest_used_file", f"explode({names}) AS file_name")
+    flags = flags.selectExpr(
+        *FILE, "array_contains(prev_used_files.file, file_name) AS used", "file_name = latest_used_file AS is_latest"
     )
-    return files.selectExpr(*FILE, "file_date", "yr_qtr", "used", "file_name <=> latest_used_file AS is_latest")
+    return with_file_date(seen).join(flags, FILE, "left").fillna(False)
 
 
 def unseen(files: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -69,8 +72,7 @@ def unseen(files: DataFrame, manifests: DataFrame) -> DataFrame:
     An index without a manifest has seen nothing. One whose manifest is torn is left out, as there is no
     telling what it has seen.
     """
-    heads = manifests.selectExpr("index_id", "parses", f"{NEWEST_USED} AS newest_used")
-    new = files.join(seen_files(manifests), FILE, "left_anti").join(heads, "index_id", "left")
+    new = files.join(seen_files(manifests), FILE, "left_anti").join(manifest_heads(manifests), "index_id", "left")
     return new.where("parses IS NOT FALSE").drop("parses")
 
 
@@ -113,17 +115,27 @@ def new_holders(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
+def with_fits(new_files: DataFrame, manifests: DataFrame, most_names: int) -> DataFrame:
+    """Tell of each new file whether it ``fits``: with all its new ones, its index has at most so many names."""
+    listed = manifests.selectExpr("index_id", "array_size(prev_files) AS names")
+    names = new_files.selectExpr("index_id", "1 AS names").union(listed)
+    indices = names.groupBy("index_id").agg((F.sum("names") <= most_names).alias("fits"))
+    return lookup(new_files, indices, ["index_id"])
+
+
 def record_files(manifests: DataFrame, new_files: DataFrame, rewrite_all: bool = False) -> DataFrame:
     """The ``body`` of every manifest once ``new_files`` are seen and each quarter's newest one is used.
 
-    Only files flagged ``usable`` can become used. Torn manifests keep their text, and so do those without
-    new files unless ``rewrite_all`` is set. The format puts all names of an index in one document; nothing
-    but the new names and one file per quarter is gathered to build it.
+    A file is listed as seen if it ``fits``, and can become used if it is ``usable``. Torn manifests keep their
+    text, and so do those without new files unless ``rewrite_all`` is set.
     """
     entry = "struct(yr_qtr, string(file_date) AS date, file_name AS file)"
     additions = (
         new_files.groupBy(*QUARTER)
-        .agg(F.expr("collect_list(file_name) AS names"), F.expr(f"max(if(usable, {entry}, NULL)) AS entry"))
+        .agg(
+            F.expr("collect_list(if(fits, file_name, NULL)) AS names"),
+            F.expr(f"max(if(usable, {entry}, NULL)) AS entry"),
+        )
         .groupBy("index_id")
         .agg(
             F.expr("flatten(collect_list(names)) AS names"),

@@ -32,40 +32,34 @@ def has_status(*statuses: Status) -> Column:
     return F.col("status").isin([status.value for status in statuses])
 
 
-def mark_seen(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Flag the files that their index's manifest lists as ``seen``."""
-    seen = ledger.seen_files(manifests).withColumn("seen", F.lit(True))
-    return files.join(seen, FILE, "left").fillna({"seen": False})
+def mark_seen(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """Flag as ``seen`` the files that an earlier refresh has recorded."""
+    return files.join(seen.withColumn("seen", F.lit(True)), FILE, "left").fillna({"seen": False})
 
 
 def index_states(
-    rate_files: DataFrame, rate_rows: DataFrame, manifests: DataFrame, actuals: DataFrame
+    rate_files: DataFrame, quarter_rates: DataFrame, manifests: DataFrame, actuals: DataFrame
 ) -> DataFrame:
     """For each index with a rate workbook: any reason to ``halt``, and what new files are measured against."""
-    undated = rate_rows.groupBy("index_id").agg(F.expr("count_if(rate_date IS NULL) AS undated_rates"))
-    heads = manifests.selectExpr("index_id", "parses", f"{ledger.NEWEST_USED} AS newest_used")
+    dating = quarter_rates.groupBy("index_id").agg(F.expr("bool_and(yr_qtr IS NOT NULL) AS all_dated"))
     halt = """CASE WHEN NOT parses THEN 'the manifest does not parse'
                    WHEN open_error IS NOT NULL THEN 'the rate workbook does not open: ' || open_error
-                   WHEN undated_rates IS NULL THEN 'the rate workbook has no rates'
-                   WHEN undated_rates > 0 THEN 'the rate workbook has a row without a date' END AS halt"""
+                   WHEN all_dated IS NULL THEN 'the rate workbook has no rates'
+                   WHEN NOT all_dated THEN 'the rate workbook has a row without a date' END AS halt"""
     return (
-        rate_files.join(undated, "index_id", "left")
-        .join(heads, "index_id", "left")
+        rate_files.join(dating, "index_id", "left")
+        .join(ledger.manifest_heads(manifests), "index_id", "left")
         .join(final_quarter_counts(actuals), "index_id", "left")
         .selectExpr("index_id", "true AS has_rates", halt, "newest_used", "final_quarters")
     )
 
 
-def triage(
-    files: DataFrame, outlines: DataFrame, states: DataFrame, manifests: DataFrame, naming: Naming
-) -> DataFrame:
-    """Give every file its ``status``, any ``reason`` for it, and tell which one ``gives_history``.
+def screen(files: DataFrame, outlines: DataFrame, states: DataFrame, naming: Naming) -> DataFrame:
+    """Give each file the ``status`` that it earns on its own, and any ``reason``. Good files are stale so far.
 
-    ``files`` have the columns ``seen`` and ``open_error``. Bad files are rejected before the rest compete
-    for their quarters, so a bad file never displaces a good one.
+    ``files`` have the columns ``seen`` and ``open_error``.
     """
     contents = outlines.select(*FILE, "problem", "vintage", "history_rows", "margins_row")
-    known = lookup(ledger.with_file_date(files).join(contents, FILE, "left"), states, ["index_id"])
     halt = F.expr("if(has_rates, halt, 'there is no rate workbook')")
     rejection = F.expr(
         f"""CASE WHEN open_error IS NOT NULL THEN 'it does not open: ' || open_error
@@ -75,21 +69,26 @@ def triage(
                  THEN format_string('it has %d history rows for %d final quarters', history_rows, final_quarters)
             END"""
     )
+    status = (
+        F.when(naming.is_rates(), Status.RATES.value)
+        .when(~naming.is_earnings(), Status.IGNORED.value)
+        .when(halt.isNotNull(), Status.HALTED.value)
+        .when(F.col("seen"), Status.SEEN.value)
+        .when(rejection.isNotNull(), Status.REJECTED.value)
+        .otherwise(Status.STALE.value)
+    )
+    reason = F.when(has_status(Status.RATES, Status.HALTED), halt).when(has_status(Status.REJECTED), rejection)
+    known = lookup(ledger.with_file_date(files).join(contents, FILE, "left"), states, ["index_id"])
+    return known.withColumn("status", status).withColumn("reason", reason)
 
-    def verdict(status: Status, reason: Column | None = None) -> Column:
-        return F.struct(F.lit(status.value).alias("status"), F.lit(reason).cast("string").alias("reason"))
-
-    judged = known.withColumn(
-        "verdict",
-        F.when(naming.is_rates(), verdict(Status.RATES, halt))
-        .when(~naming.is_earnings(), verdict(Status.IGNORED))
-        .when(halt.isNotNull(), verdict(Status.HALTED, halt))
-        .when(F.col("seen"), verdict(Status.SEEN))
-        .when(rejection.isNotNull(), verdict(Status.REJECTED, rejection))
-        .otherwise(verdict(Status.STALE)),
-    ).select("*", "verdict.*")
-    winners = ledger.new_holders(judged.where(has_status(Status.STALE)), manifests).select(*FILE, "is_newest")
-    return judged.join(winners, FILE, "left").withColumns(
+
+def pick_winners(screened: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Mark each quarter's newest good file as read, and tell which one ``gives_history``.
+
+    Bad files are out before the rest compete, so a bad file never displaces a good one.
+    """
+    winners = ledger.new_holders(screened.where(has_status(Status.STALE)), manifests).select(*FILE, "is_newest")
+    return screened.join(winners, FILE, "left").withColumns(
         {
             "status": F.expr(f"if(is_newest IS NULL, status, '{Status.READ}')"),
             "gives_history": F.expr("is_newest IS TRUE"),

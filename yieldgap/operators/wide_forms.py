@@ -68,7 +68,8 @@ def widen_sectors(sectors: DataFrame, series: Sequence[str] = SERIES) -> DataFra
 
 def lengthen_sectors(panels: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Wide sector panels as rows of the ``sectors`` table, one for every series even if it is all null."""
-    values = (f"{place}, {', '.join(_panel_column(name, m) for m in SECTOR_MEASURES)}" for place, name in enumerate(series))
+    columns = ([_panel_column(name, measure) for measure in SECTOR_MEASURES] for name in series)
+    values = (", ".join([str(place), *names]) for place, names in enumerate(columns))
     stack = f"stack({len(series)}, {', '.join(values)}) AS (sector_pos, {', '.join(SECTOR_MEASURES)})"
     return (
         panels.selectExpr("index_id", "int(yr) AS yr", "real_int_rate", stack)

@@ -16,6 +16,7 @@ from yieldgap.operators.skew import OrderedChunks, best_per, lookup
 from yieldgap.schemas import FILE, QUARTER
 
 CELL = [*SHEET, "row_no", "col_no"]
+STRIP_WIDTH = 16
 
 
 def missing_anchors(outlines: DataFrame) -> DataFrame:
@@ -78,21 +79,32 @@ def mismatched_sectors(cells: DataFrame) -> DataFrame:
 def copies(cells: DataFrame) -> DataFrame:
     """The files that have the very same values as another of their index, and the group's least name.
 
-    A file is summed up by the number of its distinct cells and the XOR of their 192-bit hashes. Only these
-    fingerprints are compared, so no two files ever meet, however many copies there are.
+    Only :func:`fingerprints` are compared, so no two files ever meet, however many copies there are.
     """
-    content = "sheet, row_no, col_no, text_val IS NULL, text_val, num_val IS NULL, num_val, date_val"
-    parts = [f"hash_{seed}" for seed in range(3)]
-    files = (
+    files = fingerprints(cells)
+    content = [name for name in files.columns if name != "file_name"]
+    groups = files.groupBy(*content).agg(F.min("file_name").alias("original"), F.count("*").alias("group_size"))
+    return lookup(files, groups.where("group_size > 1"), content, "inner").select(*FILE, "original", "group_size")
+
+
+def fingerprints(cells: DataFrame) -> DataFrame:
+    """A 128-bit hash of all the values of each file that has any, whatever the order of its rows.
+
+    Value hashes are first gathered into strips of neighbouring cells. That makes a repeated cell count once
+    and shuffles a row per strip, not per cell. The hashes of the strips are then combined by XOR.
+    """
+    value = "xxhash64(text_val IS NULL, text_val, num_val IS NULL, num_val, date_val)"
+    strip = ", ".join(f"max(if(slot = {slot}, value, NULL))" for slot in range(STRIP_WIDTH))
+    # A hash passes over nulls, so the slots that are filled go into it as well.
+    content = "sheet, row_no, strip_no, filled, strip"
+    return (
         cells.where(has_value())
-        .selectExpr(*FILE, *(f"xxhash64('{part}', {content}) AS {part}" for part in parts))
-        .distinct()
+        .selectExpr(*SHEET, "row_no", f"pmod(col_no, {STRIP_WIDTH}) AS slot", "col_no", f"{value} AS value")
+        .groupBy(*SHEET, "row_no", F.expr("col_no - slot AS strip_no"))
+        .agg(F.expr(f"array({strip}) AS strip"), F.expr("bit_or(1 << slot) AS filled"))
         .groupBy(*FILE)
-        .agg(F.count("*").alias("cells"), *(F.bit_xor(part).alias(part) for part in parts))
+        .agg(*(F.expr(f"bit_xor(xxhash64('{half}', {content})) AS {half}") for half in ("hash_high", "hash_low")))
     )
-    fingerprint = ["index_id", "cells", *parts]
-    groups = files.groupBy(*fingerprint).agg(F.min("file_name").alias("original"), F.count("*").alias("group_size"))
-    return lookup(files, groups.where("group_size > 1"), fingerprint, "inner").select(*FILE, "original", "group_size")
 
 
 def restatements(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs on the manifests alone, which open no workbook. Both list torn manifests in a quarantine table."""
+"""Keeping a store's manifests, without opening any workbook.
+
+A manifest is one document, which one task must hold. So that no index can outgrow a task, the names that
+would take a document past :data:`MOST_NAMES` go to the table :data:`OVERFLOW`, and count as seen just the same.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,38 +11,65 @@ from yieldgap.layout import NAMING, Naming
 from yieldgap.operators import ledger
 from yieldgap.parallel import run_together
 from yieldgap.schemas import BOOLEAN, DATE, FILE, STRING, record
-from yieldgap.sources.manifests import quarantine_torn, read_manifests, write_manifests
+from yieldgap.sources.manifests import read_manifests, write_manifests
 from yieldgap.sources.scratch import workspace
-from yieldgap.sources.store import Store, Table, Version
+from yieldgap.sources.store import Draft, Store, Table, Version
+
+MOST_NAMES = 1_000_000
 
+OVERFLOW = Table("manifest_overflow", record(index_id=STRING, file_name=STRING))
+TORN_MANIFESTS = Table("torn_manifests", record(index_id=STRING, body=STRING))
 LEDGER = Table(
     "manifest_ledger",
     record(index_id=STRING, file_name=STRING, file_date=DATE, yr_qtr=STRING, used=BOOLEAN, is_latest=BOOLEAN),
 )
 
 
+def seen_in(version: Version, manifests: DataFrame) -> DataFrame:
+    """Every file that a version has seen, given its manifests."""
+    return ledger.seen_files(manifests).union(version.read(OVERFLOW))
+
+
+def unseen_in(version: Version, manifests: DataFrame, files: DataFrame) -> DataFrame:
+    """Those of ``files`` that are new to a version, leaving out indices whose manifest is torn."""
+    return ledger.unseen(files.join(version.read(OVERFLOW), FILE, "left_anti"), manifests)
+
+
+def save_manifests(draft: Draft, manifests: DataFrame, new_files: DataFrame, rewrite_all: bool = False) -> None:
+    """Write the manifests with ``new_files`` in them, as :func:`yieldgap.operators.ledger.record_files` does."""
+    new_files = ledger.with_fits(new_files, manifests, MOST_NAMES)
+
+    def save_overflow() -> None:
+        if not (surplus := new_files.where("NOT fits")).isEmpty():
+            draft.append(OVERFLOW, surplus)
+
+    documents = ledger.record_files(manifests, new_files, rewrite_all)
+    run_together(draft.store.spark, lambda: write_manifests(draft, documents), save_overflow)
+
+
 def tabulate_manifests(store: Store) -> Version:
-    """Publish all manifests as the table :data:`LEDGER`, with one row per seen file."""
+    """Publish the manifests as :data:`LEDGER`, with a row per seen file, and quarantine the torn ones."""
     draft = store.current().draft()
     with workspace(store.spark) as keep:
         manifests = keep(read_manifests(draft))
-        run_together(
-            store.spark,
-            lambda: draft.write(LEDGER, ledger.manifest_ledger(manifests)),
-            lambda: quarantine_torn(draft, manifests),
-        )
+        files = ledger.manifest_ledger(seen_in(draft, manifests), manifests)
+        draft.write_all({LEDGER: files, TORN_MANIFESTS: manifests.where("NOT parses")})
     return draft.publish()
 
 
 def record_arrivals(store: Store, arrivals: DataFrame, naming: Naming = NAMING) -> Version:
-    """Record the earnings files in a log of arrivals as seen, and the newest of each quarter as used."""
+    """Record the earnings files in a log of arrivals as seen, and the newest of each quarter as used.
+
+    Torn manifests stay as they are and are listed in :data:`TORN_MANIFESTS`.
+    """
     draft = store.current().draft()
     with workspace(store.spark) as keep:
         manifests = keep(read_manifests(draft))
         arrived = arrivals.where(naming.is_earnings()).select(*FILE).distinct()
-        new = ledger.with_file_date(arrived.join(ledger.seen_files(manifests), FILE, "left_anti"))
-        documents = ledger.record_files(manifests, new.withColumn("usable", F.lit(True)), rewrite_all=True)
+        new = keep(ledger.with_file_date(unseen_in(draft, manifests, arrived))).withColumn("usable", F.lit(True))
         run_together(
-            store.spark, lambda: write_manifests(draft, documents), lambda: quarantine_torn(draft, manifests)
+            store.spark,
+            lambda: save_manifests(draft, manifests, new, rewrite_all=True),
+            lambda: draft.write(TORN_MANIFESTS, manifests.where("NOT parses")),
         )
     return draft.publish()

@@ -4,6 +4,7 @@ It is a refresh that begins with empty tables and no manifests. What the store h
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from yieldgap.layout import NAMING, Naming
 from yieldgap.operators.ledger import NEWEST_USED
 from yieldgap.operators.triage import Status
+from yieldgap.plans.bookkeeping import OVERFLOW
 from yieldgap.plans.refresh import Intake, RefreshReport
 from yieldgap.sources.inbox import list_inbox
 from yieldgap.sources.manifests import read_manifests
@@ -34,25 +36,30 @@ def rebuild_from_cells(cells: DataFrame, store_root: str, naming: Naming = NAMIN
 
 def inventory(version: Version) -> DataFrame:
     """What a version holds for each index: its files, quarters, sector years and forecasts."""
-    files = read_manifests(version).selectExpr(
-        "index_id",
-        f"{NEWEST_USED}.file_name AS latest_used_file",
-        "bigint(array_size(array_distinct(prev_files))) AS seen_files",
-        "bigint(array_size(prev_used_files)) AS used_files",
+    parts = (
+        read_manifests(version).selectExpr(
+            "index_id",
+            f"{NEWEST_USED}.file_name AS latest",
+            "array_size(array_distinct(prev_files)) AS seen",
+            "array_size(prev_used_files) AS used",
+        ),
+        version.read(OVERFLOW).selectExpr("index_id", "1 AS seen"),
+        version.read(ACTUALS).select("index_id", "yr_qtr"),
+        version.read(SECTORS).select("index_id", "yr"),
+        version.read(ESTIMATES).select("index_id", "vintage", "op_eps"),
     )
-    quarters = version.read(ACTUALS).groupBy("index_id").agg(F.count("*").alias("quarters"))
-    years = version.read(SECTORS).groupBy("index_id").agg(F.expr("bigint(size(collect_set(yr))) AS sector_years"))
-    forecasts = (
-        version.read(ESTIMATES)
-        .groupBy("index_id")
-        .agg(
-            F.expr("bigint(size(collect_set(vintage))) AS vintages"),
-            F.expr("count(*) AS forecast_rows"),
-            F.expr("sum(op_eps) AS forecast_op_eps"),
-        )
+    figures = (
+        "max(latest) AS latest_used_file",
+        "coalesce(sum(seen), 0) AS seen_files",
+        "coalesce(sum(used), 0) AS used_files",
+        "count(yr_qtr) AS quarters",
+        "bigint(size(collect_set(yr))) AS sector_years",
+        "bigint(size(collect_set(vintage))) AS vintages",
+        "count(vintage) AS forecast_rows",
+        "sum(op_eps) AS forecast_op_eps",
     )
-    joined = files.join(quarters, "index_id", "full").join(years, "index_id", "full").join(forecasts, "index_id", "full")
-    return joined.fillna(0, ["seen_files", "used_files", "quarters", "sector_years", "vintages", "forecast_rows"])
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    return stacked.groupBy("index_id").agg(*map(F.expr, figures))
 
 
 def _start_afresh(store: Store, naming: Naming, take: Callable[[Intake], RefreshReport]) -> RefreshReport:

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldgap.layout import NAMING, Naming
-from yieldgap.operators import blocks, ledger, merge, rates, sheets, triage
+from yieldgap.operators import blocks, merge, rates, sheets, triage
 from yieldgap.operators.skew import best_per
 from yieldgap.operators.triage import RECORDED, Status, has_status
 from yieldgap.parallel import run_together
+from yieldgap.plans.bookkeeping import save_manifests, seen_in
 from yieldgap.schemas import BOOLEAN, DATE, FILE, INT, LONG, STRING, VINTAGE, record
 from yieldgap.sources import inbox
-from yieldgap.sources.manifests import read_manifests, write_manifests
+from yieldgap.sources.manifests import read_manifests
 from yieldgap.sources.scratch import Materialize, workspace
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Draft, Store, Table
 
@@ -55,10 +56,11 @@ Audit = Callable[[Draft], None]
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """What a refresh did: a row of :data:`OUTCOMES` per file, and the number of files by status."""
+    """What a refresh did: a row of :data:`OUTCOMES` per file, their number by status, and how many gave history."""
 
     outcomes: DataFrame
     counts: Counter[str]
+    history_files: int
 
     @property
     def has_news(self) -> bool:
@@ -114,7 +116,7 @@ class Intake:
     def take_files(self, listed: DataFrame) -> RefreshReport:
         """Take in raw files, as :func:`yieldgap.sources.inbox.list_inbox` lists them."""
         manifests = self.keep(read_manifests(self.draft))
-        files = self.keep(triage.mark_seen(listed, manifests))
+        files = self.keep(triage.mark_seen(listed, seen_in(self.draft, manifests)))
         wanted = files.where(self.naming.is_rates() | (self.naming.is_earnings() & ~F.col("seen")))
         decoded = self.keep(inbox.decode_workbooks(wanted, self.naming))
         files = files.join(inbox.unopened_files(decoded), FILE, "left")
@@ -124,45 +126,59 @@ class Intake:
         """Take in workbooks that are already decoded."""
         manifests = read_manifests(self.draft)
         unknown = ("bigint(NULL) AS size_bytes", "string(NULL) AS path", "string(NULL) AS open_error")
-        files = triage.mark_seen(cells.select(*FILE).distinct(), manifests).selectExpr("*", *unknown)
-        return self._take(files, cells, manifests)
-
-    def _take(self, files: DataFrame, cells: DataFrame, manifests: DataFrame) -> RefreshReport:
-        earnings_cells = cells.where(self.naming.is_earnings())
-        rows = self.keep(sheets.sheet_rows(earnings_cells))
-        rate_rows = rates.rate_rows(cells, self.naming)
-
-        states = triage.index_states(
-            files.where(self.naming.is_rates()), rate_rows, manifests, self.draft.read(ACTUALS)
+        files = triage.mark_seen(cells.select(*FILE).distinct(), seen_in(self.draft, manifests))
+        return self._take(files.selectExpr("*", *unknown), cells, manifests)
+
+    def _take(self, files: DataFrame, all_cells: DataFrame, manifests: DataFrame) -> RefreshReport:
+        spark, cells = all_cells.sparkSession, all_cells.where(self.naming.is_earnings())
+        rows, quarter_rates = run_together(
+            spark,
+            lambda: self.keep(sheets.sheet_rows(cells)),
+            lambda: self.keep(rates.quarter_end_rows(rates.rate_rows(all_cells, self.naming))),
         )
-        outlines = sheets.outlines(earnings_cells, rows)
-        self.draft.write(OUTCOMES, triage.triage(files, outlines, states, manifests, self.naming))
-        outcomes = self.draft.read(OUTCOMES)
-        tally = outcomes.groupBy("status").agg(F.count("*"), F.bool_or("gives_history")).collect()
-        report = RefreshReport(outcomes, Counter({status: files for status, files, _ in tally}))
-        log.info("files by status: %s", dict(report.counts))
+        report = self._decide(files, sheets.outlines(cells, rows), quarter_rates, manifests)
+        outcomes = report.outcomes
 
         merges = []
         if report.counts[Status.READ]:
             merges.append(lambda: self._merge_forecasts(rows, outcomes.where(has_status(Status.READ))))
-        if any(gives_history for _, _, gives_history in tally):
-            newest = outcomes.where("gives_history")
-            merges.append(lambda: self._merge_history(earnings_cells, rows, rate_rows, newest))
-        run_together(cells.sparkSession, *merges)
+        if report.history_files:
+            merges.append(lambda: self._merge_history(cells, rows, quarter_rates, outcomes.where("gives_history")))
+        run_together(spark, *merges)
 
         if self.audit:
             self.audit(self.draft)
         if report.has_news:
             recorded = outcomes.where(has_status(*RECORDED)).withColumn("usable", ~has_status(Status.REJECTED))
-            write_manifests(self.draft, ledger.record_files(manifests, recorded))
+            save_manifests(self.draft, manifests, recorded)
         return report
 
-    def _merge_history(self, cells: DataFrame, rows: DataFrame, rate_rows: DataFrame, files: DataFrame) -> None:
+    def _decide(
+        self, files: DataFrame, outlines: DataFrame, quarter_rates: DataFrame, manifests: DataFrame
+    ) -> RefreshReport:
+        rate_files = files.where(self.naming.is_rates())
+        states = triage.index_states(rate_files, quarter_rates, manifests, self.draft.read(ACTUALS))
+        screened = self.keep(triage.screen(files, outlines, states, self.naming))
+        self.draft.write(OUTCOMES, triage.pick_winners(screened, manifests))
+
+        outcomes = self.draft.read(OUTCOMES)
+        tally = outcomes.groupBy("status").agg(F.count("*"), F.count_if("gives_history")).collect()
+        counts = Counter({status: number for status, number, _ in tally})
+        log.info("files by status: %s", dict(counts))
+        return RefreshReport(outcomes, counts, history_files=sum(number for _, _, number in tally))
+
+    def _merge_history(self, cells: DataFrame, rows: DataFrame, quarter_rates: DataFrame, files: DataFrame) -> None:
         """Quarters first: sector years take their rate from the merged quarters."""
         draft = self.draft
-        quarters = blocks.quarter_table(cells, rows, files, rates.quarter_end_rows(rate_rows))
-        draft.write(ACTUALS, merge.merge_quarters(draft.read(ACTUALS), quarters))
-        years = blocks.sector_years(cells.join(files, FILE, "left_semi"))
+
+        def merge_quarters() -> None:
+            quarters = blocks.quarter_table(cells, rows, files, quarter_rates)
+            draft.write(ACTUALS, merge.merge_quarters(draft.read(ACTUALS), quarters))
+
+        def extract_years() -> DataFrame:
+            return self.keep(blocks.sector_years(cells.join(files, FILE, "left_semi")))
+
+        _, years = run_together(cells.sparkSession, merge_quarters, extract_years)
         years = merge.with_year_end_rate(years, draft.read(ACTUALS))
         draft.write(SECTORS, merge.merge_years(draft.read(SECTORS), years))
 

@@ -1,9 +1,10 @@
 """Which workbooks arrived, were seen and are used, going by their names alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldgap.operators import ledger
-from yieldgap.plans.bookkeeping import LEDGER, record_arrivals, tabulate_manifests
+from yieldgap.plans.bookkeeping import LEDGER, OVERFLOW, record_arrivals, tabulate_manifests
 from yieldgap.schemas import FILE
 from yieldgap.sources.dataset import Sandbox, read_table
 from yieldgap.sources.manifests import parse_manifests, read_manifests
@@ -22,8 +23,11 @@ def manifest_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record all arrived files in the JSON manifests, and read those back."""
     sandbox = Sandbox(spark, data_dir).stocked_with("manifests")
-    written = read_manifests(record_arrivals(sandbox.store, sandbox.read("file_arrivals")))
-    return written.where("parses").select("index_id", "latest_used_file", "prev_used_files", "prev_files")
+    written = record_arrivals(sandbox.store, sandbox.read("file_arrivals"))
+    overflow = written.read(OVERFLOW).groupBy("index_id").agg(F.collect_list("file_name").alias("more_files"))
+    all_files = "nvl2(more_files, sort_array(prev_files || more_files, false), prev_files) AS prev_files"
+    manifests = read_manifests(written).where("parses").join(overflow, "index_id", "left")
+    return manifests.selectExpr("index_id", "latest_used_file", "prev_used_files", all_files)
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,8 +41,7 @@ def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     path = os.fspath(path)
     if LOCATION.fullmatch(path):
         return path.rstrip("/")
-    scheme, authority, _ = LOCATION.fullmatch(spark.sql("SET fs.defaultFS").first().value).groups("")
-    return f"{scheme}://{authority}{os.path.abspath(path)}"
+    return _default_file_system(spark) + os.path.abspath(path)
 
 
 def escape_name(name: Column | str) -> Column:
@@ -128,6 +128,12 @@ def copy_files(rows: DataFrame, source: Column | str, target: Column) -> None:
     _for_each(rows.select(source, target), lambda old, new: exists(new) or write_new(new, read_bytes(old)))
 
 
+@lru_cache(maxsize=4)
+def _default_file_system(spark: SparkSession) -> str:
+    scheme, authority, _ = LOCATION.fullmatch(spark.sql("SET fs.defaultFS").first().value).groups("")
+    return f"{scheme}://{authority}"
+
+
 def _for_each(rows: DataFrame, action: Callable[..., bool]) -> None:
     done = expand_rows(rows, lambda *values: [(action(*values),)], record(done=BOOLEAN))
     done.write.format("noop").mode("append").save()

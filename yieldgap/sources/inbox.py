@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from yieldgap.layout import NAMING, Naming
 from yieldgap.parallel import expand_rows
 from yieldgap.schemas import FILE, SHEET_CELLS, STRING, record
-from yieldgap.sources import files, xlsx
+from yieldgap.sources import files
+from yieldgap.sources.files import read_bytes
+from yieldgap.sources.xlsx import read_cells
 
 DECODED = StructType([*SHEET_CELLS, *record(open_error=STRING)])
 BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
@@ -96,9 +98,9 @@ def _named(paths: DataFrame) -> DataFrame:
 
 def _decode(index_id: str, file_name: str, path: str, active_sheet_only: bool) -> Iterator[tuple]:
     # A storage failure is raised, so that Spark retries the task instead of condemning a good file.
-    content = files.read_bytes(path)
+    content = read_bytes(path)
     try:
-        cells = xlsx.read_cells(content, active_sheet_only)
+        cells = read_cells(content, active_sheet_only)
     except MemoryError:
         raise
     except Exception as error:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, STRING, record
+from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, record
 from yieldgap.sources import files
-from yieldgap.sources.store import Draft, Table, Version
+from yieldgap.sources.store import Draft, Version
 
 MANIFESTS = "manifests"
-TORN_MANIFESTS = Table("torn_manifests", record(index_id=STRING, body=STRING))
 SUFFIX = ".json"
 
 
@@ -32,13 +31,13 @@ def manifest_body() -> Column:
 
 def read_manifests(version: Version) -> DataFrame:
     """The manifests of a store, as :func:`parse_manifests` gives them. A new store has none."""
-    locations = version.locations(MANIFESTS)
-    found = version.store.spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(locations)
+    spark, locations = version.store.spark, version.locations(MANIFESTS)
+    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(locations)
+    # Left alone, Spark would start a task for every few dozen of these small files.
+    found = found.coalesce(spark.sparkContext.defaultParallelism) if locations else found.limit(0)
     name = files.name_in_path(-1)
-    documents = found.select(
-        F.left(name, F.length(name) - len(SUFFIX)).alias("index_id"), F.expr("string(content) AS body")
-    )
-    return parse_manifests(documents if locations else documents.limit(0))
+    index_id = F.left(name, F.length(name) - len(SUFFIX))
+    return parse_manifests(found.select(index_id.alias("index_id"), F.expr("string(content) AS body")))
 
 
 def write_manifests(draft: Draft, documents: DataFrame) -> None:
@@ -49,8 +48,3 @@ def write_manifests(draft: Draft, documents: DataFrame) -> None:
     # Spark does not see an empty file, and a manifest torn down to nothing must not pass for a missing one.
     files.write_files(documents, target, F.expr(r"binary(if(body = '', '\n', body))"))
     draft.point(MANIFESTS, folder)
-
-
-def quarantine_torn(draft: Draft, manifests: DataFrame) -> None:
-    """List the manifests that do not parse, with their text, for someone to repair."""
-    draft.write(TORN_MANIFESTS, manifests.where("NOT parses"))

@@ -8,6 +8,7 @@ from yieldgap.functions.periods import quarter_label
 from yieldgap.layout import AS_OF_ANCHOR, NAMING, Naming
 from yieldgap.operators import ledger, sheets
 from yieldgap.operators.triage import Status, has_status
+from yieldgap.plans.bookkeeping import unseen_in
 from yieldgap.plans.refresh import OUTCOMES, Intake, file_away
 from yieldgap.schemas import BOOLEAN, DATE, FILE, LONG, STRING, record
 from yieldgap.sources import inbox
@@ -43,15 +44,16 @@ def follow_inbox(
 ) -> StreamingQuery:
     """Run the whole refresh on each batch of arriving files.
 
-    A stream reports a file only once, but rate workbooks are needed every time, and the files of a halted
-    index as soon as it is ready. Both are taken along from the outcomes of the batch before.
+    A stream reports a file only once. So each batch also takes along the files that were halted in the batch
+    before, and the rate workbooks, as they are now, of all indices concerned.
     """
 
     def take(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
         listed = keep(inbox.list_inbox(store.spark, inbox_root))
-        waiting = draft.read(OUTCOMES).where(has_status(Status.RATES, Status.HALTED))
-        due = batch.select(*FILE).union(waiting.select(*FILE))
-        Intake(draft, keep, naming).take_files(inbox.arrived_among(listed, due))
+        halted = draft.read(OUTCOMES).where(has_status(Status.HALTED)).select(*FILE)
+        due = inbox.arrived_among(listed.where(~naming.is_rates()), batch.union(halted))
+        rate_files = listed.where(naming.is_rates()).join(due.select("index_id").distinct(), "index_id")
+        Intake(draft, keep, naming).take_files(due.unionByName(rate_files))
 
     def archive(version: Version) -> None:
         file_away(version.read(OUTCOMES), store, archive_root)
@@ -73,7 +75,7 @@ def record_new_workbooks(
     def record_batch(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
         arrived = inbox.arrived_among(inbox.list_inbox(store.spark, inbox_root), batch).where(naming.is_earnings())
         unrecorded = arrived.join(draft.read(NEW_WORKBOOKS), FILE, "left_anti")
-        new = keep(ledger.unseen(unrecorded, keep(read_manifests(draft))))
+        new = keep(unseen_in(draft, keep(read_manifests(draft)), unrecorded))
         on_dated_sheet = F.col("sheet") == AS_OF_ANCHOR.sheet
         decoded = keep(inbox.decode_workbooks(new, naming).where(on_dated_sheet | F.isnotnull("open_error")))
         dates = sheets.sheet_rows(inbox.opened_cells(decoded)).where("row_no = as_of_row").select(*FILE, "as_of")
