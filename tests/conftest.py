@@ -9,11 +9,15 @@ import pytest
 from tests.support.odd_dataset import write_odd_dataset
 from yieldgap.session import build_session
 
+JVM_OPTIONS = "-Xms3g -XX:+AlwaysPreTouch -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "3g",
+        # Tests run many short plans, which never repay the JVM's optimizing compiler or a growing heap.
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -42,6 +46,6 @@ def odd_dir(tmp_path_factory):
     return write_odd_dataset(tmp_path_factory.mktemp("odd"), seed=1)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -3,16 +3,15 @@
 import pytest
 
 from tests.support.odd_dataset import write_dataset
+from tests.support.running import run_ahead
 from yieldgap import queries
 
-QUERIES = queries.catalogue()
-
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+def results(request, spark, tmp_path_factory):
+    yield from run_ahead(request, spark, write_dataset(tmp_path_factory.mktemp("empty"), {}))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", queries.catalogue())
+def test_empty_tables_give_an_empty_result(results, name):
+    assert results[name].result().num_rows == 0

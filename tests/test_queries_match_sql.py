@@ -3,14 +3,19 @@
 import pytest
 
 from tests.support.comparing import assert_same_rows, run_sql
+from tests.support.running import run_ahead
 from yieldgap import queries
 
-QUERIES = queries.catalogue()
 SQL = queries.duckdb_sql()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    yield from run_ahead(request, spark, data_dir)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(SQL[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -8,14 +8,14 @@ from pyspark import TaskContext
 from tests.support.comparing import assert_same_rows
 from tests.support.site import Site
 from tests.support.workbooks import MAIN, earnings_book, earnings_name, rate_book
-from yieldgap import cli
+from yieldgap import cli, parallel
 from yieldgap.operators import store_checks
 from yieldgap.parallel import expand_rows
 from yieldgap.plans import bookkeeping
 from yieldgap.plans import refresh as refresh_module
 from yieldgap.plans.rebuild import inventory, rebuild
 from yieldgap.plans.reports import INDEX_HEADINGS, publish_index_reports
-from yieldgap.sources import files, inbox
+from yieldgap.sources import inbox
 from yieldgap.sources.dataset import Sandbox
 from yieldgap.sources.manifests import read_manifests
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, StoreError
@@ -131,7 +131,7 @@ def test_tasks_that_die_halfway_are_made_good_by_their_retries(site, monkeypatch
 
         return expand_rows(rows, expand_and_die, schema)
 
-    for module in (files, inbox):
+    for module in (parallel, inbox):
         monkeypatch.setattr(module, "expand_rows", dying_once)
     names = {site.drop_earnings(day, eps=float(day.month)) for day in (FEBRUARY, APRIL, MAY, AUGUST)}
     assert site.refresh().counts == {"rates": 1, "read": 3, "stale": 1}
@@ -196,3 +196,7 @@ def test_from_workbooks_to_reports_on_the_command_line(site, capsys):
     assert {f"page_{n}" for n in range(7)} | {"packed_estimates"} <= set(published.folders)
     page = site.spark.read.parquet(*published.locations("page_3")).select("basis", "equity_premium", "report_date")
     assert_same_rows(page, [("op", 3.5, MAY), ("rep", 3.5, MAY)])
+
+    copy = Store(site.spark, site.root / "copy")
+    cli.main(["import", "--store", copy.root, "actuals", *published.locations("compact_actuals")])
+    assert_same_rows(copy.current().read(ACTUALS), site.store.current().read(ACTUALS), tolerance=1e-7)

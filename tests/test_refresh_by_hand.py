@@ -5,51 +5,64 @@ from collections import Counter
 import pytest
 
 from tests.support import by_hand
+from tests.support.by_hand import refresh_by_hand
 from tests.support.comparing import assert_same_rows
+from tests.support.running import run_ahead
 from tests.support.workbooks import quarter_of
-from yieldgap.queries import extraction, refreshes, streams
+from yieldgap.queries import extraction
 
 
-@pytest.mark.parametrize(
-    ("query", "table"),
-    [
-        (refreshes.refresh_tables, "outcomes"),
-        (refreshes.refresh_actuals, "actuals"),
-        (refreshes.refresh_sectors, "sectors"),
-        (refreshes.refresh_estimates, "estimates"),
-    ],
-)
-def test_refresh(spark, data_dir, query, table):
-    assert_same_rows(query(spark, data_dir), getattr(by_hand.refresh_by_hand(data_dir), table))
-
-
-def test_the_odd_dataset_reaches_every_status(odd_dir):
-    statuses = {row[3] for row in by_hand.refresh_by_hand(odd_dir).outcomes}
-    assert statuses == {"rates", "ignored", "halted", "seen", "rejected", "read", "stale"}
-
-
-def test_recovery_drill(spark, data_dir):
-    before, after = by_hand.refresh_by_hand(data_dir, with_inboxes=False), by_hand.refresh_by_hand(data_dir)
-    expected = []
+def recovery_drill(data_dir):
+    before, after = refresh_by_hand(data_dir, with_inboxes=False), refresh_by_hand(data_dir)
     for phase, store in (("stopped", before), ("resumed", after), ("repeated", after)):
         seen = Counter(index_id for index_id, _ in store.seen)
         vintages = Counter(index_id for index_id, _ in {row[:2] for row in store.estimates})
         latest = dict(sorted(store.used, key=lambda row: by_hand.newness(row[1])))
-        expected += [(phase, i, seen[i], latest.get(i), vintages[i]) for i in by_hand.records(data_dir, "workbooks")]
-    assert_same_rows(refreshes.refresh_restart(spark, data_dir), expected)
+        for index_id in by_hand.records(data_dir, "workbooks"):
+            yield phase, index_id, seen[index_id], latest.get(index_id), vintages[index_id]
 
 
-def test_new_workbooks_are_each_recorded_once(spark, data_dir):
-    manifests, expected = by_hand.records(data_dir, "manifests"), []
+def new_workbooks(data_dir):
+    manifests = by_hand.records(data_dir, "manifests")
     for index_id, inbox in by_hand.records(data_dir, "workbooks").items():
         manifest = by_hand.parsed_manifest(manifests[index_id])
         for name, content in ((row["file_name"], row["content"]) for row in inbox):
             if manifest and by_hand.is_earnings(name) and name not in manifest["prev_files"]:
                 cells = by_hand.opened(content)
                 as_of = by_hand.Book(cells or {}).as_of
-                dates = (as_of, as_of and quarter_of(as_of))
-                expected.append((index_id, name, by_hand.name_date(name), len(content), cells is not None, *dates))
-    assert_same_rows(streams.stream_new_workbooks(spark, data_dir), expected)
+                vintage = as_of and quarter_of(as_of)
+                yield index_id, name, by_hand.name_date(name), len(content), cells is not None, as_of, vintage
+
+
+BY_HAND = {
+    "refresh_restart": recovery_drill,
+    "refresh_tables": lambda data_dir: refresh_by_hand(data_dir).outcomes,
+    "refresh_actuals": lambda data_dir: refresh_by_hand(data_dir).actuals,
+    "refresh_sectors": lambda data_dir: refresh_by_hand(data_dir).sectors,
+    "refresh_estimates": lambda data_dir: refresh_by_hand(data_dir).estimates,
+    "stream_new_workbooks": new_workbooks,
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    yield from run_ahead(request, spark, data_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_refresh"])
+def test_a_stream_sees_the_same_files_as_one_refresh(results, data_dir, name):
+    counts = results[name].result().select(["index_id", "seen_files"]).to_pydict()
+    assert Counter(dict(zip(*counts.values()))) == Counter(index_id for index_id, _ in refresh_by_hand(data_dir).seen)
+
+
+@pytest.mark.parametrize("name", BY_HAND)
+def test_query_matches_brute_force(results, data_dir, name):
+    assert_same_rows(results[name].result(), BY_HAND[name](data_dir))
+
+
+def test_the_odd_dataset_reaches_every_status(odd_dir):
+    statuses = {row[3] for row in refresh_by_hand(odd_dir).outcomes}
+    assert statuses == {"rates", "ignored", "halted", "seen", "rejected", "read", "stale"}
 
 
 def test_decoding_gives_back_the_cells_that_the_files_were_made_of(spark, odd_dir):

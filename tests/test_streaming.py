@@ -1,5 +1,6 @@
 """Streams under late, repeated and replayed batches."""
 
+import os
 from datetime import date
 
 import pytest
@@ -95,11 +96,16 @@ def test_a_streamed_refresh_equals_one_batch_refresh_although_rates_and_old_file
         assert_same_rows(streamed.read(table), site.store.current().read(table))
 
 
-def test_workbooks_are_recorded_then_archived_even_if_a_batch_holds_only_an_empty_one(spark, tmp_path):
+def test_workbooks_are_recorded_then_archived_even_if_empty_or_years_old(spark, tmp_path):
     site = Site(spark, tmp_path)
-    expected = []
-    for drop, opens in ((lambda: site.drop(earnings_name(APRIL), b""), False), (lambda: site.drop_earnings(MAY), True)):
-        expected.append((drop(), opens))
+
+    def assert_recorded(*expected):
         workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive)).awaitTermination()
         assert_same_rows(site.store.current().read(workbooks.NEW_WORKBOOKS).select("file_name", "opens"), expected)
         assert site.files_in("archive") == {name for name, _ in expected}
+
+    empty = site.drop(earnings_name(APRIL), b"")
+    assert_recorded((empty, False))
+    old = site.drop_earnings(MAY)
+    os.utime(site.inbox / "a" / old, (1e9, 1e9))
+    assert_recorded((empty, False), (old, True))

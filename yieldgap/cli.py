@@ -24,6 +24,11 @@ FOLDERS = {
     "output": "receives the published tables",
     "data": "holds a dataset of Parquet tables",
 }
+IMPORTS = {
+    "actuals": exchange.import_history,
+    "estimates": exchange.import_vintages,
+    "sectors": exchange.import_sectors,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -74,6 +79,11 @@ def _export(spark: SparkSession, options: Options) -> None:
     exchange.export_sectors(source.read(SECTORS), output)
 
 
+def _import(spark: SparkSession, options: Options) -> None:
+    """Merge a Parquet table in one of the older forms into the store."""
+    IMPORTS[options.table](spark.read.parquet(options.path, mergeSchema=True), Store(spark, options.store))
+
+
 def _restore(spark: SparkSession, options: Options) -> None:
     """Make the backup, or an earlier version, current again."""
     print(f"published version {Store(spark, options.store).restore(options.version).number}")
@@ -120,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     index_reports.add_argument("--growth", type=float, default=ANNUAL_PRICE_GROWTH, help="yearly growth of the price")
     command("sector-reports", _sector_reports, "store", "output")
     command("export", _export, "store", "output")
+    importing = command("import", _import, "store")
+    importing.add_argument("table", choices=IMPORTS)
+    importing.add_argument("path", help="Parquet file or folder")
     command("restore", _restore, "store").add_argument("--version", type=int, help="default: the one before")
     command("tables", _tables, "store")
     query = command("query", _query, "data")

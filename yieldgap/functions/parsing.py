@@ -18,11 +18,6 @@ def cell_date(date: Column | str = "date_val", text: Column | str = "text_val")
     return F.coalesce(date, F.regexp_replace(text, MONTH_DAY_YEAR, "$3-$1-$2").try_cast("date"))
 
 
-def has_value() -> Column:
-    """Whether a cell is not blank. A single space is a value."""
-    return F.expr("text_val IS NOT NULL OR num_val IS NOT NULL OR date_val IS NOT NULL")
-
-
 def margin_year(number: Column, text: Column | str) -> Column:
     """The year of a margin header: a whole number of four digits, or text such as ``2008*``."""
     whole = F.when(number.between(1000, 9999) & (number % 1 == 0), number.try_cast("int"))

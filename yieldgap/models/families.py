@@ -32,15 +32,17 @@ class Families:
 def mix_families(sectors: DataFrame, count: int = 8) -> Families:
     """Group all indices into ``count`` families, or into one per distinct mix if those are fewer."""
     assigned = _k_means(mix_space(sectors, own_axes=96, shared_axes=32), count)
-    while True:
-        means = materialize(_means(assigned))
-        measured = _with_distance(assigned, means)
-        taken = {row.family for row in means.select("family").distinct().collect()}
-        farthest = measured.orderBy(F.desc("distance"), "index_id").first() if len(taken) < count else None
+    means = materialize(_means(assigned))
+    taken = {row.family for row in means.select("family").distinct().collect()}
+    # K-means may leave families empty. The mix that is farthest from its mean founds each of them.
+    for family in sorted(set(range(count)) - taken):
+        farthest = _with_distance(assigned, means).orderBy(F.desc("distance"), "index_id").first()
         if farthest is None or farthest.distance < 10**-MIX_DECIMALS:
-            members = measured.select("index_id", "cluster_id", "distance")
-            return Families(members, means.select("cluster_id", "size", "sector", "mean_share"))
-        assigned = _found_family(assigned, farthest.mix, min(set(range(count)) - taken))
+            break
+        assigned = _move_mix(assigned, farthest.mix, family)
+        means = materialize(_means(assigned))
+    members = _with_distance(assigned, means).select("index_id", "cluster_id", "distance")
+    return Families(members, means.select("cluster_id", "size", "sector", "mean_share"))
 
 
 def _k_means(space: MixSpace, count: int) -> DataFrame:
@@ -84,8 +86,8 @@ def _with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def _found_family(assigned: DataFrame, mix: dict[str, float], family: int) -> DataFrame:
-    """Move all indices that have ``mix`` into a family which k-means left empty."""
+def _move_mix(assigned: DataFrame, mix: dict[str, float], family: int) -> DataFrame:
+    """Move all indices that have ``mix`` into a family."""
     same = F.size("mix") == len(mix)
     for sector, share in mix.items():
         same &= F.abs(F.col("mix")[sector] - share) < 10 ** -(MIX_DECIMALS + 2)

@@ -11,7 +11,7 @@ from yieldgap import layout
 from yieldgap.functions import parsing
 from yieldgap.functions.periods import label_of, quarter_label
 from yieldgap.layout import SECTOR_FIRST_ROWS, SECTOR_SERIES, Block
-from yieldgap.operators.sheets import SECOND_PRICE_ROW, is_run_cell, mark_annual_run
+from yieldgap.operators.sheets import HAS_VALUE, IS_RUN_CELL, SECOND_PRICE_ROW, mark_annual_run
 from yieldgap.operators.skew import best_per, lookup
 from yieldgap.schemas import ACTUALS, BASES, FILE, QUARTER
 
@@ -60,7 +60,7 @@ def margins(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     """
     offsets = range(1, layout.MARGIN_ROWS + 1)
     grid = (
-        cells.where((F.col("sheet") == layout.MARGINS_ANCHOR.sheet) & parsing.has_value())
+        cells.where((F.col("sheet") == layout.MARGINS_ANCHOR.sheet) & F.expr(HAS_VALUE))
         .join(anchors.select(*FILE, "margins_row"), FILE)
         .selectExpr("*", "row_no - margins_row AS below")
         .where(f"below BETWEEN 0 AND {layout.MARGIN_ROWS}")
@@ -122,7 +122,7 @@ def sector_years(cells: DataFrame) -> DataFrame:
         .where(f"col_no >= {layout.SECTOR_FIRST_COLUMN}")
         .groupBy(*FILE, "col_no")
         .agg(
-            F.bool_or(is_run_cell()).alias("filled"),
+            F.expr(f"bool_or({IS_RUN_CELL}) AS filled"),
             F.max(F.when(in_header, parsing.sector_header_year("text_val"))).alias("yr"),
             F.bool_or(in_header & F.col("text_val").endswith("EPS")).alias("is_eps"),
             *map(down_the_column, BASES),

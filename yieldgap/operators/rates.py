@@ -6,17 +6,17 @@ A quarter's rate is the one on its latest date, even if that is null: an earlier
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldgap.functions.parsing import has_value
 from yieldgap.functions.periods import quarter_label
 from yieldgap.layout import FIRST_RATE_ROW, NAMING, Naming
-from yieldgap.schemas import FILE
+from yieldgap.operators.sheets import HAS_VALUE, SHEET
 
 
 def rate_rows(cells: DataFrame, naming: Naming = NAMING) -> DataFrame:
     """Each row of a rate workbook that has a date or a rate. Only a true date cell gives a ``rate_date``."""
     return (
-        cells.where(naming.is_rates() & F.expr(f"row_no >= {FIRST_RATE_ROW} AND col_no <= 2") & has_value())
-        .groupBy(*FILE, "sheet", "row_no")
+        cells.where(naming.is_rates())
+        .where(f"row_no >= {FIRST_RATE_ROW} AND col_no <= 2 AND {HAS_VALUE}")
+        .groupBy(*SHEET, "row_no")
         .agg(
             F.expr("max(if(col_no = 1, date_val, NULL)) AS rate_date"),
             F.expr("max(if(col_no = 2, num_val, NULL)) AS real_int_rate"),

@@ -13,27 +13,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldgap import layout
-from yieldgap.functions.parsing import cell_date, file_date, has_value
+from yieldgap.functions.parsing import cell_date, file_date
 from yieldgap.functions.periods import quarter_label
 from yieldgap.layout import ANCHORS, BLOCKS, Anchor, Block
 from yieldgap.schemas import FILE
 
 SHEET = [*FILE, "sheet"]
+# A cell without any value is blank. A single space is a value.
+HAS_VALUE = "(text_val IS NOT NULL OR num_val IS NOT NULL OR date_val IS NOT NULL)"
+# The filled cells in the index's own row define the sector sheet's runs of columns.
+IS_RUN_CELL = (
+    f"sheet = {layout.SECTOR_SHEET!r} AND row_no = {layout.SECTOR_FIRST_ROWS['op']}"
+    f" AND col_no >= {layout.SECTOR_FIRST_COLUMN} AND {HAS_VALUE}"
+)
 SECOND_PRICE_ROW = f"actuals_row - {layout.SECOND_PRICE_ROWS_ABOVE}"
+# Column A dates the rows of a block, and column D the whole workbook.
+DATE_COLUMNS = (1, 4)
 NUMBER_COLUMNS = {
     letter: ascii_uppercase.index(letter) + 1
     for letter in sorted({letter for block in BLOCKS for letter in block.columns.values()})
 }
 
 
-def is_label(anchor: Anchor) -> Column:
-    """Whether a cell is one of an anchor's labels, exactly and in the right place."""
-    return (F.col("col_no") == 1) & (F.col("sheet") == anchor.sheet) & F.col("text_val").isin(*anchor.labels)
-
-
 def anchor_rows(cells: DataFrame, anchor: Anchor) -> DataFrame:
     """The row of one anchor in each file that has it."""
-    return cells.where(is_label(anchor)).groupBy(*FILE).agg(F.min("row_no").alias(anchor.row))
+    return cells.where(_is_label(anchor)).groupBy(*FILE).agg(F.min("row_no").alias(anchor.row))
 
 
 def sheet_rows(cells: DataFrame) -> DataFrame:
@@ -73,12 +77,6 @@ def sheet_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def is_run_cell() -> Column:
-    """Whether a cell is a filled one in the row that defines the sector sheet's runs of columns."""
-    place = f"row_no = {layout.SECTOR_FIRST_ROWS['op']} AND col_no >= {layout.SECTOR_FIRST_COLUMN}"
-    return (F.col("sheet") == layout.SECTOR_SHEET) & F.expr(place) & has_value()
-
-
 def mark_annual_run(columns: DataFrame) -> DataFrame:
     """Flag as ``in_annual_run`` those of a file's filled ``col_no`` between its first and second blank.
 
@@ -89,14 +87,10 @@ def mark_annual_run(columns: DataFrame) -> DataFrame:
     return columns.withColumn("in_annual_run", blanks_passed == 1)
 
 
-def outlines(cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """One row per file in ``cells``, however broken: its dates, anchors, block lengths and annual run.
-
-    ``problem`` says why the file is unsound, if it is. Pass the :func:`sheet_rows` if they are at hand.
-    """
-    rows = sheet_rows(cells) if rows is None else rows
-    columns = cells.select(*FILE, F.when(is_run_cell(), F.col("col_no")).alias("col_no")).distinct()
-    runs = (
+def annual_runs(cells: DataFrame) -> DataFrame:
+    """The first and last column of the annual run, or nulls, for every file in ``cells``."""
+    columns = cells.selectExpr(*FILE, f"if({IS_RUN_CELL}, col_no, NULL) AS col_no").distinct()
+    return (
         mark_annual_run(columns)
         .groupBy(*FILE)
         .agg(
@@ -104,6 +98,10 @@ def outlines(cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
             F.expr("max(if(in_annual_run, col_no, NULL)) AS annual_last_col"),
         )
     )
+
+
+def block_summaries(rows: DataFrame) -> DataFrame:
+    """For each file in :func:`sheet_rows`: its anchors, the length of each block, and its dates."""
     in_any_block = " OR ".join(block.member for block in BLOCKS)
     summaries = (
         *(f"max({anchor.row}) AS {anchor.row}" for anchor in ANCHORS),
@@ -112,27 +110,44 @@ def outlines(cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
         f"max(if(row_no = {SECOND_PRICE_ROW}, a_date, NULL)) AS second_price_date",
         f"count_if(({in_any_block}) AND a_date IS NULL) AS undated_rows",
     )
+    return rows.groupBy(*FILE).agg(*map(F.expr, summaries))
+
+
+def outlines(cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """One row per file in ``cells``, however broken: its dates, anchors, block lengths and annual run.
+
+    ``problem`` says why the file is unsound, if it is. Pass the :func:`sheet_rows` if they are at hand.
+    """
+    if rows is None:
+        rows = sheet_rows(cells.where(f"col_no IN {DATE_COLUMNS}"))
     return (
-        runs.join(rows.groupBy(*FILE).agg(*map(F.expr, summaries)), FILE, "left")
+        annual_runs(cells)
+        .join(block_summaries(rows), FILE, "left")
         .withColumns({"file_date": file_date(), "vintage": quarter_label("as_of")})
         .withColumn("problem", _problem())
     )
 
 
+def _is_label(anchor: Anchor) -> str:
+    """Whether a cell is one of an anchor's labels, exactly and in the right place."""
+    return f"col_no = 1 AND sheet = {anchor.sheet!r} AND text_val IN ({', '.join(map(repr, anchor.labels))})"
+
+
 def _fold_into_rows(cells: DataFrame) -> DataFrame:
+    """Only numbers, dates and flags are kept, which lets Spark fold by hashing and without a sort."""
     sheets = sorted({anchor.sheet for anchor in ANCHORS})
-    column = F.col("col_no")
-    date = cell_date()
+    fields = (
+        "bool_or(col_no = 1) AS a_filled",
+        *(f"bool_or({_is_label(anchor)}) AS is_{anchor.name}" for anchor in ANCHORS),
+        *(f"max(if(col_no = {n}, day, NULL)) AS {name}" for name, n in zip(("a_date", "d_date"), DATE_COLUMNS)),
+        *(f"max(if(col_no = {n}, num_val, NULL)) AS {letter}" for letter, n in NUMBER_COLUMNS.items()),
+    )
     return (
-        cells.where(F.col("sheet").isin(sheets) & (column <= max(NUMBER_COLUMNS.values())) & has_value())
+        cells.where(F.col("sheet").isin(sheets))
+        .where(f"col_no <= {max(NUMBER_COLUMNS.values())} AND {HAS_VALUE}")
+        .withColumn("day", cell_date())
         .groupBy(*SHEET, "row_no")
-        .agg(
-            F.bool_or(column == 1).alias("a_filled"),
-            *(F.bool_or(is_label(anchor)).alias(f"is_{anchor.name}") for anchor in ANCHORS),
-            F.max(F.when(column == 1, date)).alias("a_date"),
-            F.max(F.when(column == NUMBER_COLUMNS["D"], date)).alias("d_date"),
-            *(F.expr(f"max(if(col_no = {n}, num_val, NULL)) AS {name}") for name, n in NUMBER_COLUMNS.items()),
-        )
+        .agg(*map(F.expr, fields))
     )
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap import layout
-from yieldgap.functions.parsing import file_date, has_value
+from yieldgap.functions.parsing import file_date
 from yieldgap.functions.valuation import per_basis
 from yieldgap.operators import blocks
 from yieldgap.operators.merge import final_quarter_counts
-from yieldgap.operators.sheets import NUMBER_COLUMNS, SECOND_PRICE_ROW, SHEET
+from yieldgap.operators.sheets import DATE_COLUMNS, HAS_VALUE, SECOND_PRICE_ROW, SHEET, block_summaries, sheet_rows
 from yieldgap.operators.skew import OrderedChunks, best_per, lookup
 from yieldgap.schemas import FILE, QUARTER
 
@@ -33,7 +33,7 @@ def missing_dates(all_cells: DataFrame, rows: DataFrame, rate_rows: DataFrame) -
     # The row of the second price may be blank altogether, so it is checked from the row of its label.
     second_price = f"max(if(row_no = {SECOND_PRICE_ROW}, a_date, NULL)) OVER (PARTITION BY {', '.join(SHEET)})"
     places = [
-        f"'as_of', row_no, {NUMBER_COLUMNS['D']}, row_no = as_of_row AND d_date IS NULL",
+        f"'as_of', row_no, {DATE_COLUMNS[1]}, row_no = as_of_row AND d_date IS NULL",
         f"'second_price', {SECOND_PRICE_ROW}, 1, row_no = actuals_row AND second_price_date IS NULL",
         *(f"'{block.name}', row_no, 1, {block.member} AND a_date IS NULL" for block in layout.BLOCKS),
     ]
@@ -44,22 +44,20 @@ def missing_dates(all_cells: DataFrame, rows: DataFrame, rate_rows: DataFrame) -
         .drop("undated")
     )
     in_rates = rate_rows.where("rate_date IS NULL").selectExpr(*SHEET, "'rate' AS place", "row_no", "1 AS col_no")
-    found = (
-        all_cells.where(f"col_no IN (1, {NUMBER_COLUMNS['D']}) AND date_val IS NULL")
-        .selectExpr(*CELL, "text_val AS found_text", "num_val AS found_number")
-    )
+    not_dates = all_cells.where(f"col_no IN {DATE_COLUMNS} AND date_val IS NULL")
+    found = not_dates.selectExpr(*CELL, "text_val AS found_text", "num_val AS found_number").distinct()
     return (
         in_earnings.unionByName(in_rates)
-        .join(found.dropDuplicates(CELL), CELL, "left")
+        .join(found, CELL, "left")
         .select(*FILE, "place", "row_no", "found_text", "found_number")
     )
 
 
-def shrunken_histories(outlines: DataFrame, actuals: DataFrame) -> DataFrame:
+def shrunken_histories(cells: DataFrame, actuals: DataFrame) -> DataFrame:
     """The indices whose newest workbook with a history has fewer rows in it than the store has final."""
-    histories = outlines.where("file_date IS NOT NULL AND history_rows IS NOT NULL")
-    lengths = histories.selectExpr(*FILE, "file_date", "bigint(history_rows) AS history_rows")
-    newest = best_per(lengths, ["index_id"], "file_date", "file_name").drop("file_date")
+    lengths = block_summaries(sheet_rows(cells.where(F.col("sheet") == layout.MAIN_SHEET).where("col_no = 1")))
+    dated = lengths.select(*FILE, file_date().alias("file_date"), F.col("history_rows").cast("long")).dropna()
+    newest = best_per(dated, ["index_id"], "file_date", "file_name").drop("file_date")
     return newest.join(final_quarter_counts(actuals), "index_id").where("history_rows < final_quarters")
 
 
@@ -98,7 +96,7 @@ def fingerprints(cells: DataFrame) -> DataFrame:
     # A hash passes over nulls, so the slots that are filled go into it as well.
     content = "sheet, row_no, strip_no, filled, strip"
     return (
-        cells.where(has_value())
+        cells.where(HAS_VALUE)
         .selectExpr(*SHEET, "row_no", f"pmod(col_no, {STRIP_WIDTH}) AS slot", "col_no", f"{value} AS value")
         .groupBy(*SHEET, "row_no", F.expr("col_no - slot AS strip_no"))
         .agg(F.expr(f"array({strip}) AS strip"), F.expr("bit_or(1 << slot) AS filled"))

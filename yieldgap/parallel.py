@@ -29,6 +29,16 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema:
     return rows.toDF(*(f"value_{n}" for n in range(len(rows.columns)))).mapInArrow(run, schema)
 
 
+def for_each_row(rows: DataFrame, action: Callable[..., object]) -> None:
+    """Call ``action(*values)`` for each row on the executors. A retried task calls it again."""
+
+    def act(*values: object) -> Iterable[tuple]:
+        action(*values)
+        return ()
+
+    expand_rows(rows, act, rows.schema).write.format("noop").mode("append").save()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, so that the tail of one does not leave the cluster idle.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from yieldgap.operators import merge, wide_forms
 from yieldgap.operators.skew import best_per
 from yieldgap.schemas import VINTAGE
-from yieldgap.sources.store import ESTIMATES, SECTORS, Store, Table, Version
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table, Version
 
 
 def export_history(actuals: DataFrame, output: Store) -> DataFrame:
@@ -28,6 +28,13 @@ def export_sectors(sectors: DataFrame, output: Store, series: Sequence[str] = wi
     return _export(output, "sector_panels", wide_forms.widen_sectors(sectors, series))
 
 
+def import_history(compact: DataFrame, store: Store) -> Version:
+    """Merge a compact history into a store. Quarters that it already has as final are kept."""
+    draft = store.current().draft()
+    draft.write(ACTUALS, merge.merge_quarters(draft.read(ACTUALS), wide_forms.with_current_names(compact)))
+    return draft.publish()
+
+
 def import_sectors(panels: DataFrame, store: Store, series: Sequence[str] = wide_forms.SERIES) -> Version:
     """Merge wide sector panels into a store. Years that it already has as final are kept."""
     draft = store.current().draft()

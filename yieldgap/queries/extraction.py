@@ -6,20 +6,22 @@ from pyspark.sql import functions as F
 from yieldgap import layout
 from yieldgap.functions.periods import quarter_label
 from yieldgap.operators import blocks, premium, rates, sheets
+from yieldgap.plans.decode import DECODED, UNOPENED, decode_folders
 from yieldgap.schemas import FILE, QUARTER
 from yieldgap.sources import inbox
 from yieldgap.sources.dataset import Sandbox, earnings_cells, read_table
 from yieldgap.sources.scratch import materialize
+from yieldgap.sources.store import Version
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the earnings and rate workbooks that wait in the inboxes."""
-    return inbox.opened_cells(_decoded_inboxes(spark, data_dir))
+    return inbox.opened_cells(_decode_inboxes(spark, data_dir).read(DECODED))
 
 
 def unopened_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks in the inboxes that do not open, and why."""
-    return inbox.unopened_files(_decoded_inboxes(spark, data_dir))
+    return _decode_inboxes(spark, data_dir).read(UNOPENED)
 
 
 def sheet_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +101,7 @@ def _trusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.trusted_rates(rates.rate_rows(read_table(spark, data_dir, "sheet_cells")))
 
 
-def _decoded_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One written table with the cells of the files that open and the reason for each that does not."""
+def _decode_inboxes(spark: SparkSession, data_dir: str) -> Version:
     sandbox = Sandbox(spark, data_dir)
     inbox.deliver(sandbox.read("workbooks"), sandbox.inbox)
-    workbooks = inbox.list_inbox(spark, sandbox.inbox).where(layout.NAMING.is_earnings() | layout.NAMING.is_rates())
-    return materialize(inbox.decode_workbooks(materialize(workbooks, sandbox.root)), sandbox.root)
+    return decode_folders(sandbox.inbox, sandbox.output)

@@ -27,8 +27,7 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_shrank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indices whose newest workbook holds less history than the store."""
-    outlines = sheets.outlines(earnings_cells(spark, data_dir))
-    return workbook_checks.shrunken_histories(outlines, read_table(spark, data_dir, "actuals"))
+    return workbook_checks.shrunken_histories(earnings_cells(spark, data_dir), read_table(spark, data_dir, "actuals"))
 
 
 def sector_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

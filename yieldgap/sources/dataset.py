@@ -35,7 +35,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a dataset. Tables in the old wide forms bring their own columns; all others are declared."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read.option("mergeSchema", True)
     return reader.parquet(table_path(data_dir, name))
 
 

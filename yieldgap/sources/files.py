@@ -13,25 +13,18 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from yieldgap.parallel import expand_rows
-from yieldgap.schemas import BOOLEAN, LONG, STRING, record
-
 LOCATION = re.compile(r"([a-z][a-z0-9]*):(?://([^/]*))?(.*)", re.DOTALL)
 ARROW_SCHEMES = {"s3a": "s3"}
-ENTRIES = record(path=STRING, size_bytes=LONG, is_file=BOOLEAN)
-
-# Text that would lead a name out of its folder or hide it from Spark: (where it occurs, text, stand-in).
-ESCAPES = (
-    ("%", "%", "%25"),
-    ("/", "/", "%2F"),
-    (":", ":", "%3A"),
-    (r"\A\.", ".", "%2E"),
-    (r"\A_", "_", "%5F"),
-    (r"\A\z", "", "%00"),
-)
+# By default, a file stream ignores files whose time stamp is a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
+# Stand-ins for what would lead a name out of its folder or hide it from Spark: a slash, colon or percent
+# sign anywhere, a dot or underscore at the start, and the empty name. The percent sign is put back last.
+STAND_INS = {"/": "%2F", ":": "%3A", ".": "%2E", "_": "%5F", "": "%00", "%": "%25"}
+UNSAFE = re.compile(r"[/:%]|\A[._]|\A\Z")
 
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
@@ -44,19 +37,17 @@ def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     return _default_file_system(spark) + os.path.abspath(path)
 
 
-def escape_name(name: Column | str) -> Column:
-    """A name from the data, made safe as one segment of a path."""
-    for pattern, _, stand_in in ESCAPES:
-        name = F.regexp_replace(name, pattern, stand_in)
-    return name
+def safe_name(name: str) -> str:
+    """A name from the data as one segment of a path."""
+    return UNSAFE.sub(lambda match: STAND_INS[match[0]], name)
 
 
 def name_in_path(position: int) -> Column:
-    """The name behind a segment of ``path``: -1 for the file, -2 for its folder."""
-    name = F.expr(f"split_part(path, '/', {position})")
-    for _, text, stand_in in reversed(ESCAPES):
-        name = F.replace(name, F.lit(stand_in), F.lit(text))
-    return name
+    """Undo :func:`safe_name` on a segment of the column ``path``: -1 for the file, -2 for its folder."""
+    name = f"split_part(path, '/', {position})"
+    for text, stand_in in STAND_INS.items():
+        name = f"replace({name}, '{stand_in}', '{text}')"
+    return F.expr(name)
 
 
 def exists(location: str) -> bool:
@@ -70,7 +61,7 @@ def make_folder(location: str) -> None:
 
 
 def make_own_folder(parent: str, purpose: str) -> tuple[str, Callable[[], None]]:
-    """Create a folder under a new name. Returns it with the only means to remove a folder that there is."""
+    """Create a folder under a new name. Returns its location, and a function that removes it again."""
     location = unique_name(parent, purpose)
     system, path = _locate(location)
     system.create_dir(path)
@@ -113,19 +104,9 @@ def write_new(location: str, content: bytes) -> bool:
     return True
 
 
-def list_folders(folders: DataFrame) -> DataFrame:
-    """List each ``path`` of ``folders`` in the task that holds it."""
-    return expand_rows(folders.select("path"), entries, ENTRIES)
-
-
-def write_files(rows: DataFrame, target: Column, content: Column | str) -> None:
-    """Write each row's ``content`` to the location ``target``. Existing files are left as they are."""
-    _for_each(rows.select(target, content), write_new)
-
-
-def copy_files(rows: DataFrame, source: Column | str, target: Column) -> None:
-    """Copy each row's ``source`` to ``target``. Existing files are left as they are."""
-    _for_each(rows.select(source, target), lambda old, new: exists(new) or write_new(new, read_bytes(old)))
+def copy_new(source: str, target: str) -> bool:
+    """Copy a file unless the target exists, and tell whether it was copied."""
+    return not exists(target) and write_new(target, read_bytes(source))
 
 
 @lru_cache(maxsize=4)
@@ -134,11 +115,6 @@ def _default_file_system(spark: SparkSession) -> str:
     return f"{scheme}://{authority}"
 
 
-def _for_each(rows: DataFrame, action: Callable[..., bool]) -> None:
-    done = expand_rows(rows, lambda *values: [(action(*values),)], record(done=BOOLEAN))
-    done.write.format("noop").mode("append").save()
-
-
 def _locate(location: str) -> tuple[FileSystem, str]:
     scheme, authority, path = LOCATION.fullmatch(location).groups("")
     root = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"

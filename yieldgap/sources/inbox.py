@@ -7,17 +7,28 @@ crosses a shuffle, and a file that a job has no use for is never read.
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldgap.layout import NAMING, Naming
-from yieldgap.parallel import expand_rows
-from yieldgap.schemas import FILE, SHEET_CELLS, STRING, record
-from yieldgap.sources import files
-from yieldgap.sources.files import read_bytes
+from yieldgap.parallel import expand_rows, for_each_row
+from yieldgap.schemas import BOOLEAN, FILE, LONG, SHEET_CELLS, STRING, record
+from yieldgap.sources.files import (
+    ANY_AGE,
+    copy_new,
+    entries,
+    exists,
+    make_folder,
+    name_in_path,
+    qualified,
+    read_bytes,
+    safe_name,
+    write_new,
+)
 from yieldgap.sources.xlsx import read_cells
 
+ENTRIES = record(path=STRING, size_bytes=LONG, is_file=BOOLEAN)
 DECODED = StructType([*SHEET_CELLS, *record(open_error=STRING)])
 BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 BYTES_PER_TASK = 32 * 2**20
@@ -28,19 +39,19 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
 
     The index folders are listed on the executors. Materialize the result to hold on to one state of them.
     """
-    root = files.qualified(spark, root)
-    if not files.exists(root):
+    root = qualified(spark, root)
+    if not exists(root):
         raise FileNotFoundError(f"there is no folder {root}")
-    folders = files.list_folders(spark.range(0, 1, 1, 1).select(F.lit(root).alias("path")))
-    spread = folders.where("NOT is_file").repartition(spark.sparkContext.defaultParallelism, "path")
-    return _named(files.list_folders(spread).where("is_file")).select(*FILE, "size_bytes", "path")
+    top = expand_rows(spark.range(1, numPartitions=1).select(F.lit(root)), entries, ENTRIES)
+    folders = top.where("NOT is_file").select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    return _named(expand_rows(folders, entries, ENTRIES).where("is_file")).select(*FILE, "size_bytes", "path")
 
 
 def watch_inbox(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
     """A stream of the names of arriving files. Pass each batch through :func:`arrived_among`."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    arrivals = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _named(arrivals.load(files.qualified(spark, root))).select(*FILE)
+    arrivals = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return _named(arrivals.load(qualified(spark, root))).select(*FILE)
 
 
 def arrived_among(listed: DataFrame, batch: DataFrame) -> DataFrame:
@@ -77,23 +88,25 @@ def unopened_files(decoded: DataFrame) -> DataFrame:
 
 def copy_to(listed: DataFrame, root: str) -> None:
     """Copy listed files into the index folders under ``root``, unless they are there already."""
-    spread = listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, *FILE)
-    files.copy_files(spread, "path", _location_in(files.qualified(listed.sparkSession, root)))
+    spark = listed.sparkSession
+    root = qualified(spark, root)
+    spread = listed.select("path", *FILE).repartition(spark.sparkContext.defaultParallelism, *FILE)
+    for_each_row(spread, lambda path, *file: copy_new(path, _location(root, *file)))
 
 
 def deliver(workbooks: DataFrame, root: str) -> None:
     """Drop the ``content`` of a table of workbooks into the index folders under ``root``."""
-    root = files.qualified(workbooks.sparkSession, root)
-    files.make_folder(root)
-    files.write_files(workbooks, _location_in(root), "content")
+    root = qualified(workbooks.sparkSession, root)
+    make_folder(root)
+    for_each_row(workbooks.select("content", *FILE), lambda content, *file: write_new(_location(root, *file), content))
 
 
-def _location_in(root: str) -> Column:
-    return F.concat_ws("/", F.lit(root), *map(files.escape_name, FILE))
+def _location(root: str, index_id: str, file_name: str) -> str:
+    return f"{root}/{safe_name(index_id)}/{safe_name(file_name)}"
 
 
 def _named(paths: DataFrame) -> DataFrame:
-    return paths.withColumns({"index_id": files.name_in_path(-2), "file_name": files.name_in_path(-1)})
+    return paths.withColumns({"index_id": name_in_path(-2), "file_name": name_in_path(-1)})
 
 
 def _decode(index_id: str, file_name: str, path: str, active_sheet_only: bool) -> Iterator[tuple]:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldgap.parallel import for_each_row
 from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, record
-from yieldgap.sources import files
+from yieldgap.sources.files import make_folder, name_in_path, safe_name, write_new
 from yieldgap.sources.store import Draft, Version
 
 MANIFESTS = "manifests"
@@ -35,7 +36,7 @@ def read_manifests(version: Version) -> DataFrame:
     found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(locations)
     # Left alone, Spark would start a task for every few dozen of these small files.
     found = found.coalesce(spark.sparkContext.defaultParallelism) if locations else found.limit(0)
-    name = files.name_in_path(-1)
+    name = name_in_path(-1)
     index_id = F.left(name, F.length(name) - len(SUFFIX))
     return parse_manifests(found.select(index_id.alias("index_id"), F.expr("string(content) AS body")))
 
@@ -43,8 +44,11 @@ def read_manifests(version: Version) -> DataFrame:
 def write_manifests(draft: Draft, documents: DataFrame) -> None:
     """Save each index's ``body`` as its manifest. The executors write the files."""
     folder = draft.new_location(MANIFESTS)
-    files.make_folder(folder)
-    target = F.concat(F.lit(f"{folder}/"), files.escape_name("index_id"), F.lit(SUFFIX))
-    # Spark does not see an empty file, and a manifest torn down to nothing must not pass for a missing one.
-    files.write_files(documents, target, F.expr(r"binary(if(body = '', '\n', body))"))
+
+    def save(index_id: str, body: str) -> None:
+        # Spark does not see an empty file, and a manifest torn down to nothing must not pass for a missing one.
+        write_new(f"{folder}/{safe_name(index_id)}{SUFFIX}", body.encode() or b"\n")
+
+    make_folder(folder)
+    for_each_row(documents.select("index_id", "body"), save)
     draft.point(MANIFESTS, folder)

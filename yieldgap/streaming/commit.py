@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from yieldgap.functions.periods import label_year
 from yieldgap.parallel import run_together
+from yieldgap.sources.files import ANY_AGE
 from yieldgap.sources.scratch import Materialize, workspace
 from yieldgap.sources.store import Draft, Store, Version
 
@@ -20,7 +21,7 @@ BYTES_PER_BATCH = 64 * 2**30
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """The stream of rows in the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(folder)
 
 
 def commit_batches(
