@@ -9,14 +9,14 @@ import pytest
 from tests.support.odd_dataset import write_odd_dataset
 from yieldgap.session import build_session
 
-JVM_OPTIONS = "-Xms3g -XX:+AlwaysPreTouch -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-Xmn400m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "3g",
-        # Tests run many short plans, which never repay the JVM's optimizing compiler or a growing heap.
+        # Tests run many short plans, which never repay the JVM's optimizing compiler or a large nursery.
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.shuffle.partitions": "8",

@@ -22,9 +22,9 @@ from yieldgap.models.mixes import MixSpace, mix_space
 from yieldgap.sources.scratch import materialize
 
 FAN_OUT = 4
-CELL_SIZE = 2048
+CELL_SIZE = 1024
 SEARCHES_PER_TASK = 20_000
-SEARCHES_PER_BLOCK = 256
+SEARCHES_PER_BLOCK = 128
 BROADCAST_CELLS = 4**7
 # A box must be nearer than the radius by more than noise, or copies of a mix would all visit each other.
 NOISE = 1e-12
@@ -39,11 +39,11 @@ def nearest_peers(sectors: DataFrame, peers: int = 5, cell_size: int = CELL_SIZE
     for level in range(depth):
         members = materialize(_cut_cells(MixSpace(members, space.axes), level))
 
-    found = _search(members, members, ["cell"], peers)
+    found = _search(members.withColumn("radius", F.lit(math.inf)), members, ["cell"], peers)
     if depth:
         found = materialize(found)
         radius = F.when(F.count("*") == peers, F.max("distance")).alias("radius")
-        searches = members.join(found.groupBy("index_id").agg(radius), "index_id", "left")
+        searches = members.join(found.groupBy("index_id").agg(radius), "index_id", "left").fillna({"radius": math.inf})
         visits = _visits(searches, MixSpace(members, space.axes), depth)
         found = found.unionByName(_search(*_shard(visits, members), ["cell", "shard"], peers))
 
@@ -83,10 +83,10 @@ def _visits(searches: DataFrame, space: MixSpace, depth: int) -> DataFrame:
         visits = (
             visits.selectExpr("*", f"explode(sequence(parent * {FAN_OUT}, (parent + 1) * {FAN_OUT} - 1)) AS node")
             .join(_broadcast_if_few(boxes, level), "node")
-            .where(f"radius IS NULL OR sqrt({gaps}) < radius - {NOISE}")
+            .where(f"sqrt({gaps}) < radius - {NOISE}")
             .selectExpr(*searches.columns, "node AS parent")
         )
-    return visits.where("parent != cell").selectExpr("index_id", "mix", "parent AS cell")
+    return visits.where("parent != cell").selectExpr("index_id", "mix", "radius", "parent AS cell")
 
 
 def _shard(visits: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,34 +104,39 @@ def _broadcast_if_few(cells: DataFrame, level: int) -> DataFrame:
 
 
 def _search(searches: DataFrame, members: DataFrame, keys: list[str], peers: int) -> DataFrame:
-    """For each search, the nearest other members that have the same ``keys``."""
+    """For each search, the nearest other members that have the same ``keys`` and lie inside its ``radius``."""
 
     def in_cell(searching: pa.Table, candidates: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_nearest(searching, candidates.sort_by("index_id"), peers), FOUND)
 
     # Aliases give the two sides columns of their own, also where both come from one table.
     columns = [f"{name} AS {name}" for name in (*keys, "index_id", "mix")]
-    left, right = (rows.selectExpr(*columns).groupBy(*keys) for rows in (searches, members))
-    return left.cogroup(right).applyInArrow(in_cell, from_arrow_schema(FOUND))
+    left, right = searches.selectExpr(*columns, "radius"), members.selectExpr(*columns)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(in_cell, from_arrow_schema(FOUND))
 
 
 def _nearest(searching: pa.Table, candidates: pa.Table, peers: int) -> Iterator[pa.RecordBatch]:
     """Shortlist by one matrix product per block of searches, then measure the shortlisted directly."""
-    names = candidates["mix"].combine_chunks().keys.unique()
-    peer_ids = candidates["index_id"].combine_chunks()
-    theirs, _ = _shares(candidates["mix"].combine_chunks(), names)
-    listed = min(peers + 1, len(theirs))
+    peer_ids, mixes = candidates["index_id"].combine_chunks(), candidates["mix"].combine_chunks()
+    names = mixes.keys.unique()
+    theirs, _ = _shares(mixes, names)
+    their_squares, listed = (theirs**2).sum(axis=1), min(peers + 1, len(theirs))
     for block in searching.to_batches(SEARCHES_PER_BLOCK):
         ours, elsewhere = _shares(block["mix"], names)
-        closeness = (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
+        radius = block["radius"].to_numpy()
+        # Squared distances, less each search's own squared length.
+        apart = their_squares - (2 * ours) @ theirs.T
+        (near,) = np.nonzero(apart.min(axis=1) + (ours**2).sum(axis=1) + elsewhere <= radius**2 + NOISE)
+
         # As whole numbers with the candidate's place in their last digits, ties go to the least id.
-        order = np.rint(closeness / NOISE).astype(np.int64) * len(theirs) + np.arange(len(theirs))
+        order = np.rint(apart[near] / NOISE).astype(np.int64) * len(theirs) + np.arange(len(theirs))
         shortlist = np.sort(np.partition(order, listed - 1)[:, :listed]) % len(theirs)
-        distance = np.sqrt(((ours[:, None] - theirs[shortlist]) ** 2).sum(axis=2) + elsewhere[:, None])
+        distance = np.sqrt(((ours[near, None] - theirs[shortlist]) ** 2).sum(axis=2) + elsewhere[near, None])
 
-        is_other = shortlist != pc.index_in(block["index_id"], peer_ids).fill_null(-1).to_numpy()[:, None]
-        rows, places = np.nonzero(is_other & (is_other.cumsum(axis=1) <= peers))
-        found = [block["index_id"].take(rows), peer_ids.take(shortlist[rows, places]), distance[rows, places]]
+        own_ids = block["index_id"].take(near)
+        is_other = shortlist != pc.index_in(own_ids, peer_ids).fill_null(-1).to_numpy()[:, None]
+        rows, places = np.nonzero(is_other & (is_other.cumsum(axis=1) <= peers) & (distance <= radius[near, None]))
+        found = [own_ids.take(rows), peer_ids.take(shortlist[rows, places]), distance[rows, places]]
         yield pa.RecordBatch.from_arrays(found, schema=FOUND)
 
 
