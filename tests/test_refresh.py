@@ -114,7 +114,7 @@ def test_a_run_can_fail_before_or_after_publishing_without_losing_a_file(site, m
     assert (site.store.current().number, site.files_in("archive")) == (0, set())
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(refresh_module, "file_away", fail)
+        patch.setattr(refresh_module, "archive_recorded", fail)
         site.refresh()
     assert (site.store.current().number, site.files_in("archive")) == (1, set())
 

@@ -11,10 +11,10 @@ from tests.support.comparing import assert_same_rows, run_sql
 from tests.support.frames import frame
 from tests.support.settings import AS_AT_SCALE, configured
 from yieldgap import queries
-from yieldgap.operators import releases
+from yieldgap.operators import premium, releases
 from yieldgap.operators.skew import OrderedChunks, lookup
 from yieldgap.plans import bookkeeping
-from yieldgap.schemas import FORECAST_RELEASES
+from yieldgap.schemas import ACTUALS, ESTIMATES, FORECAST_RELEASES, MEASURES
 
 QUERIES = queries.catalogue()
 
@@ -78,6 +78,17 @@ def test_ordered_scans_are_exact_across_chunks(spark, odd_dir, name):
         assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(queries.duckdb_sql()[name], odd_dir))
 
 
+def test_a_third_of_all_indices_may_tie_in_a_ranking(spark):
+    targets = [f"2025-Q{quarter}" for quarter in range(1, 5)]
+    rates = [(f"i{n}", 150.0 if n % 3 == 0 else float(n)) for n in range(300)]
+    actuals = frame(spark, ACTUALS, "index_id real_int_rate", rates, yr_qtr=targets[0], price=100.0)
+    complete = dict.fromkeys(MEASURES, 1.0) | dict(vintage=targets[0], target_date=date(2025, 1, 1))
+    estimates = frame(spark, ESTIMATES, "index_id yr_qtr", [(i, t) for i, _ in rates for t in targets], **complete)
+    expected = [(index_id, 1 + sum(other < rate for _, other in rates), 300) for index_id, rate in rates]
+    with configured(spark, AS_AT_SCALE):
+        assert_same_rows(premium.ranking(actuals, estimates).select("index_id", "premium_rank", "ranked"), expected)
+
+
 def test_manifests_read_back_whole_when_they_overflow(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(bookkeeping, "MOST_NAMES", 5)
     expected = run_sql(queries.duckdb_sql()["manifest_write"], odd_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yieldgap.functions.parsing import file_date
 from yieldgap.functions.periods import quarter_label, utc_date
 from yieldgap.layout import NAMING, Naming
-from yieldgap.operators.skew import best_per, lookup
+from yieldgap.operators.skew import best_per
 from yieldgap.schemas import FILE, QUARTER
 from yieldgap.sources.manifests import manifest_body
 
@@ -115,12 +115,11 @@ def new_holders(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
-def with_fits(new_files: DataFrame, manifests: DataFrame, most_names: int) -> DataFrame:
-    """Tell of each new file whether it ``fits``: with all its new ones, its index has at most so many names."""
+def overfull_indices(manifests: DataFrame, new_files: DataFrame, most_names: int) -> DataFrame:
+    """The indices whose manifest would list more than so many names once it had all their new files."""
     listed = manifests.selectExpr("index_id", "array_size(prev_files) AS names")
     names = new_files.selectExpr("index_id", "1 AS names").union(listed)
-    indices = names.groupBy("index_id").agg((F.sum("names") <= most_names).alias("fits"))
-    return lookup(new_files, indices, ["index_id"])
+    return names.groupBy("index_id").agg(F.sum("names").alias("names")).where(f"names > {most_names}")
 
 
 def record_files(manifests: DataFrame, new_files: DataFrame, rewrite_all: bool = False) -> DataFrame:

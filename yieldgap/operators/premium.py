@@ -78,7 +78,8 @@ def realized(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
 def ranking(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
     """Rank all indices in each quarter by their forward operating premium, and show how far each moved.
 
-    A quarter holds every index, so it is ranked in chunks. Equal premiums share a chunk and a rank.
+    A quarter holds every index, so it is ranked in chunks. A tie that runs on from earlier chunks keeps
+    the place at which it began.
     """
     premiums = (
         with_forward_eps(actuals, estimates)
@@ -86,12 +87,15 @@ def ranking(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
         .where("equity_premium IS NOT NULL")
         .withColumn("level", comparable("equity_premium"))
     )
-    chunks = OrderedChunks(["yr_qtr"], [F.desc("level")])
-    ranked = chunks.carry(
+    chunks = OrderedChunks(["yr_qtr"], [F.desc("level"), "index_id"])
+    placed = chunks.carry(
         chunks.split(premiums),
         ahead=F.sum(F.count("*")).over(chunks.earlier),
         ranked=F.sum(F.count("*")).over(chunks.group),
-    ).withColumn("premium_rank", F.zeroifnull("ahead") + F.rank().over(chunks.within))
+    ).withColumn("place", F.zeroifnull("ahead") + F.rank().over(chunks.within.orderBy(F.desc("level"))))
+    ranked = chunks.carry(placed, lowest=F.min(F.min(F.struct("level", "place"))).over(chunks.earlier)).withColumn(
+        "premium_rank", F.expr("if(level = lowest.level, lowest.place, place)")
+    )
     rank_before = F.max("premium_rank").over(timeline().rangeBetween(-1, -1))
     return with_quarter_no(ranked).select(
         "yr_qtr",

@@ -35,16 +35,16 @@ class OrderedChunks:
     """Windows over ordered groups of any size.
 
     Groups are cut by range partitioning into chunks of about equal size. A window then runs inside each
-    chunk, and what it needs from the rest of its group comes from one summary row per chunk.
+    chunk (``within``), and what it needs from the rest of its group comes from one summary row per chunk:
+    those of the ``earlier`` chunks, the ``later`` ones or the whole ``group``.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[Column | str]):
         self.keys, self.order = list(keys), list(order)
-        chunks = Window.partitionBy(*keys).orderBy("chunk")
+        self.group: WindowSpec = Window.partitionBy(*keys)
         self.within: WindowSpec = Window.partitionBy(*keys, "chunk").orderBy(*order)
-        self.earlier: WindowSpec = chunks.rowsBetween(Window.unboundedPreceding, -1)
-        self.later: WindowSpec = chunks.rowsBetween(1, Window.unboundedFollowing)
-        self.group: WindowSpec = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        self.earlier: WindowSpec = self.group.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        self.later: WindowSpec = self.group.orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Number each row's ``chunk``. The cuts come from a sample, so they are fixed by materializing."""

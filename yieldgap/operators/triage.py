@@ -37,6 +37,12 @@ def mark_seen(files: DataFrame, seen: DataFrame) -> DataFrame:
     return files.join(seen.withColumn("seen", F.lit(True)), FILE, "left").fillna({"seen": False})
 
 
+def worth_opening(files: DataFrame, naming: Naming) -> DataFrame:
+    """The rate workbooks, and the earnings files not yet ``seen`` of the indices that have one."""
+    wanted = files.where(naming.is_rates() | (naming.is_earnings() & ~F.col("seen")))
+    return wanted.join(files.where(naming.is_rates()), "index_id", "left_semi")
+
+
 def index_states(
     rate_files: DataFrame, quarter_rates: DataFrame, manifests: DataFrame, actuals: DataFrame
 ) -> DataFrame:

@@ -13,6 +13,20 @@ from pyspark.sql.types import StructType
 ROWS_PER_BATCH = 20_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks to spread work on files.
+
+    A cluster may start with few executors and grow with the backlog, so its present cores are no limit.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
     """Turn each row into any number of rows by ``expand(*values)``, moving data in Arrow batches.
 

@@ -37,14 +37,12 @@ def unseen_in(version: Version, manifests: DataFrame, files: DataFrame) -> DataF
 
 def save_manifests(draft: Draft, manifests: DataFrame, new_files: DataFrame, rewrite_all: bool = False) -> None:
     """Write the manifests with ``new_files`` in them, as :func:`yieldgap.operators.ledger.record_files` does."""
-    new_files = ledger.with_fits(new_files, manifests, MOST_NAMES)
-
-    def save_overflow() -> None:
-        if not (surplus := new_files.where("NOT fits")).isEmpty():
-            draft.append(OVERFLOW, surplus)
-
-    documents = ledger.record_files(manifests, new_files, rewrite_all)
-    run_together(draft.store.spark, lambda: write_manifests(draft, documents), save_overflow)
+    # There is at most one such index for every million names, and usually none.
+    overfull = [row.index_id for row in ledger.overfull_indices(manifests, new_files, MOST_NAMES).collect()]
+    new_files = new_files.withColumn("fits", ~F.col("index_id").isin(overfull))
+    if overfull:
+        draft.append(OVERFLOW, new_files.where("NOT fits"))
+    write_manifests(draft, ledger.record_files(manifests, new_files, rewrite_all))
 
 
 def tabulate_manifests(store: Store) -> Version:

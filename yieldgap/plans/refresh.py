@@ -2,12 +2,12 @@
 
 1. List the inboxes, and decode only rate workbooks and earnings files that no manifest lists.
 2. Decide what becomes of each file, and write that down as the ``outcomes`` table.
-3. Merge the winners into ``actuals``, ``sectors`` and ``estimates``.
+3. Merge the winners into ``actuals``, ``sectors`` and ``estimates``, and copy rejected files to ``quarantine``.
 4. Save the manifests, then publish all of it as one new version.
-5. Copy the recorded files to the archive, and the rejected ones to the store's quarantine too.
+5. Copy the recorded files to the archive.
 
 A run that stops before step 4 has changed nothing for readers or for the next run. One that stops after it
-leaves the copying to the next. Files stay in the inbox until their owner clears them.
+leaves the archiving to the next. Files stay in the inbox until their owner clears them.
 """
 
 import logging
@@ -85,23 +85,18 @@ def refresh(
 
     ``audit`` sees the written tables before the manifests are saved, and may stop the run by raising.
     """
-    store = Store(spark, store_root)
+    draft = Store(spark, store_root).current().draft()
     with workspace(spark) as keep:
-        intake = Intake(store.current().draft(), keep, naming, audit)
-        report = intake.take_files(inbox.list_inbox(spark, inbox_root))
+        report = Intake(draft, keep, naming, audit).take_files(inbox.list_inbox(spark, inbox_root))
     if report.has_news:
-        intake.draft.publish()
-    file_away(report.outcomes, store, archive_root)
+        draft.publish()
+    archive_recorded(report.outcomes, archive_root)
     return report
 
 
-def file_away(outcomes: DataFrame, store: Store, archive_root: str) -> None:
-    """Archive the recorded files, also any that an earlier run failed to, and quarantine rejected ones."""
-    run_together(
-        store.spark,
-        lambda: inbox.copy_to(outcomes.where(has_status(*RECORDED, Status.SEEN)), archive_root),
-        lambda: inbox.copy_to(outcomes.where(has_status(Status.REJECTED)), f"{store.root}/quarantine"),
-    )
+def archive_recorded(outcomes: DataFrame, archive_root: str) -> None:
+    """Copy the recorded files to the archive, also any that an earlier run did not get to."""
+    inbox.copy_to(outcomes.where(has_status(*RECORDED, Status.SEEN)), archive_root)
 
 
 @dataclass
@@ -117,8 +112,7 @@ class Intake:
         """Take in raw files, as :func:`yieldgap.sources.inbox.list_inbox` lists them."""
         manifests = self.keep(read_manifests(self.draft))
         files = self.keep(triage.mark_seen(listed, seen_in(self.draft, manifests)))
-        wanted = files.where(self.naming.is_rates() | (self.naming.is_earnings() & ~F.col("seen")))
-        decoded = self.keep(inbox.decode_workbooks(wanted, self.naming))
+        decoded = self.keep(inbox.decode_workbooks(triage.worth_opening(files, self.naming), self.naming))
         files = files.join(inbox.unopened_files(decoded), FILE, "left")
         return self._take(files, inbox.opened_cells(decoded), manifests)
 
@@ -139,12 +133,13 @@ class Intake:
         report = self._decide(files, sheets.outlines(cells, rows), quarter_rates, manifests)
         outcomes = report.outcomes
 
-        merges = []
+        rejected = outcomes.where(has_status(Status.REJECTED) & F.isnotnull("path"))
+        jobs = [lambda: inbox.copy_to(rejected, f"{self.draft.store.root}/quarantine")]
         if report.counts[Status.READ]:
-            merges.append(lambda: self._merge_forecasts(rows, outcomes.where(has_status(Status.READ))))
+            jobs.append(lambda: self._merge_forecasts(rows, outcomes.where(has_status(Status.READ))))
         if report.history_files:
-            merges.append(lambda: self._merge_history(cells, rows, quarter_rates, outcomes.where("gives_history")))
-        run_together(spark, *merges)
+            jobs.append(lambda: self._merge_history(cells, rows, quarter_rates, outcomes.where("gives_history")))
+        run_together(spark, *jobs)
 
         if self.audit:
             self.audit(self.draft)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldgap.layout import NAMING, Naming
-from yieldgap.parallel import expand_rows, for_each_row
+from yieldgap.parallel import expand_rows, for_each_row, task_count
 from yieldgap.schemas import BOOLEAN, FILE, LONG, SHEET_CELLS, STRING, record
 from yieldgap.sources.files import (
     ANY_AGE,
@@ -43,7 +43,7 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     if not exists(root):
         raise FileNotFoundError(f"there is no folder {root}")
     top = expand_rows(spark.range(1, numPartitions=1).select(F.lit(root)), entries, ENTRIES)
-    folders = top.where("NOT is_file").select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    folders = top.where("NOT is_file").select("path").repartition(task_count(spark), "path")
     return _named(expand_rows(folders, entries, ENTRIES).where("is_file")).select(*FILE, "size_bytes", "path")
 
 
@@ -71,7 +71,7 @@ def decode_workbooks(listed: DataFrame, naming: Naming = NAMING) -> DataFrame:
     first to size the tasks by the bytes they will open.
     """
     total_bytes = listed.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(listed.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    tasks = max(task_count(listed.sparkSession), total_bytes // BYTES_PER_TASK)
     work = listed.select(*FILE, "path", naming.is_rates().alias("active_sheet_only"))
     return expand_rows(work.repartition(tasks, *FILE), _decode, DECODED)
 
@@ -90,7 +90,7 @@ def copy_to(listed: DataFrame, root: str) -> None:
     """Copy listed files into the index folders under ``root``, unless they are there already."""
     spark = listed.sparkSession
     root = qualified(spark, root)
-    spread = listed.select("path", *FILE).repartition(spark.sparkContext.defaultParallelism, *FILE)
+    spread = listed.select("path", *FILE).repartition(task_count(spark), *FILE)
     for_each_row(spread, lambda path, *file: copy_new(path, _location(root, *file)))
 
 

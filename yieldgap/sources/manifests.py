@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.parallel import for_each_row
+from yieldgap.parallel import for_each_row, task_count
 from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, record
 from yieldgap.sources.files import make_folder, name_in_path, safe_name, write_new
 from yieldgap.sources.store import Draft, Version
@@ -35,7 +35,7 @@ def read_manifests(version: Version) -> DataFrame:
     spark, locations = version.store.spark, version.locations(MANIFESTS)
     found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(locations)
     # Left alone, Spark would start a task for every few dozen of these small files.
-    found = found.coalesce(spark.sparkContext.defaultParallelism) if locations else found.limit(0)
+    found = found.coalesce(task_count(spark)) if locations else found.limit(0)
     name = name_in_path(-1)
     index_id = F.left(name, F.length(name) - len(SUFFIX))
     return parse_manifests(found.select(index_id.alias("index_id"), F.expr("string(content) AS body")))

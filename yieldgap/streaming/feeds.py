@@ -14,6 +14,7 @@ from yieldgap.operators import ledger, merge, premium, rates, releases
 from yieldgap.operators.merge import FINAL_QUARTER, OPEN_QUARTER
 from yieldgap.operators.releases import NEWEST
 from yieldgap.operators.skew import best_per
+from yieldgap.parallel import run_together
 from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY
 from yieldgap.schemas import DATE, DOUBLE, FILE, LONG, QUARTER, STRING, TIMESTAMP, VINTAGE, doubles, record
 from yieldgap.sources.scratch import Materialize
@@ -92,11 +93,14 @@ def _replace_vintages(batch: DataFrame, draft: Draft, keep: Materialize) -> None
 
 def _upsert_quarters(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
     valid = releases.valid_history(batch)
-    newest = draft.read(NEWEST_HISTORY).unionByName(valid.select("index_id", *NEWEST))
-    draft.write(NEWEST_HISTORY, releases.newest(newest))
+    contenders = draft.read(NEWEST_HISTORY).unionByName(valid.select("index_id", *NEWEST))
+    news, _ = run_together(
+        draft.store.spark,
+        lambda: keep(_first_published(releases.quarter_entries(valid))),
+        lambda: draft.write(NEWEST_HISTORY, releases.newest(contenders)),
+    )
     newest = draft.read(NEWEST_HISTORY).selectExpr("index_id", "release_id AS newest_release")
 
-    news = keep(_first_published(releases.quarter_entries(valid)))
     # A release also ends open quarters that it does not mention.
     open_quarters = draft.read(LIVE_ACTUALS).where(OPEN_QUARTER).join(news, "index_id", "left_semi")
     years = years_in(news.select("yr_qtr").union(open_quarters.select("yr_qtr")), "yr_qtr")

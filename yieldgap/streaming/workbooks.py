@@ -9,7 +9,7 @@ from yieldgap.layout import AS_OF_ANCHOR, NAMING, Naming
 from yieldgap.operators import ledger, sheets
 from yieldgap.operators.triage import Status, has_status
 from yieldgap.plans.bookkeeping import unseen_in
-from yieldgap.plans.refresh import OUTCOMES, Intake, file_away
+from yieldgap.plans.refresh import OUTCOMES, Intake, archive_recorded
 from yieldgap.schemas import BOOLEAN, DATE, FILE, LONG, STRING, record
 from yieldgap.sources import inbox
 from yieldgap.sources.manifests import read_manifests
@@ -56,7 +56,7 @@ def follow_inbox(
         Intake(draft, keep, naming).take_files(due.unionByName(rate_files))
 
     def archive(version: Version) -> None:
-        file_away(version.read(OUTCOMES), store, archive_root)
+        archive_recorded(version.read(OUTCOMES), archive_root)
 
     arrivals = inbox.watch_inbox(store.spark, inbox_root, files_per_batch)
     return commit_batches(arrivals, store, "refresh", [take], archive, every)
