@@ -6,6 +6,8 @@ from tests.support.comparing import assert_same_rows
 from tests.support.workbooks import MAIN, QUARTERLY, SECTOR, cell_frame, earnings_book, earnings_name, rate_book
 from yieldgap import layout
 from yieldgap.operators import blocks, rates, sheets, workbook_checks
+from yieldgap.operators.margin_grid import margins
+from yieldgap.operators.sector_sheet import sector_years
 
 DAY = date(2025, 5, 15)
 NAME = earnings_name(DAY)
@@ -74,7 +76,7 @@ def test_the_margin_grid_takes_the_topmost_then_leftmost_cell(spark):
     book |= {(MAIN, 1, column): header for column, header in headers.items()}
     book |= {(MAIN, row, column): row + column / 10 for row in range(2, 7) for column in range(2, 8)}
     cells = cell_frame(spark, {NAME: book | {(MAIN, 2, 5): None}})
-    grid = blocks.margins(cells, sheets.anchor_rows(cells, layout.MARGINS_ANCHOR))
+    grid = margins(cells, sheets.anchor_rows(cells, layout.MARGINS_ANCHOR))
     expected = [("2024-Q2", 2.2), ("2024-Q1", 5.2), ("2023-Q2", None), ("2023-Q1", 5.5)]
     assert_same_rows(grid.select("yr_qtr", "op_margin"), expected)
 
@@ -83,7 +85,7 @@ def test_reported_sectors_pair_by_position_and_repeats_count_once(spark):
     book = earnings_book(DAY, history=1, sectors=["Banks", "", "Banks", "Index", "Farm Products (new)"])
     book |= {(SECTOR, 64, 1): "Alpha 80 Fuels", (SECTOR, 64, 7): 3.0, (SECTOR, 6, 8): "2024 EPS"}
     cells = cell_frame(spark, {NAME: book})
-    found = blocks.sector_years(cells).where("yr = 2024").select("sector", "sector_pos", "op_eps", "op_pe", "rep_eps")
+    found = sector_years(cells).where("yr = 2024").select("sector", "sector_pos", "op_eps", "op_pe", "rep_eps")
     expected = [("Index", 0, 10.0, None, 10.0), ("Banks", 1, 10.0, None, 3.0), ("Farm_Products", 5, 10.0, None, 10.0)]
     assert_same_rows(found, expected)
     mixed_up = workbook_checks.mismatched_sectors(cells).where("rep_sector IS NOT NULL")

@@ -17,7 +17,7 @@ from yieldgap.sources.manifests import MANIFESTS, parse_manifests, read_manifest
 from yieldgap.sources.store import Store, StoreError, Table
 
 QUARTERS = Table("quarters", record(yr_qtr=STRING))
-SLICED = Table("quarters", record(yr_qtr=STRING), sliced_by="yr_qtr")
+SLICED = QUARTERS.by_year_of("yr_qtr")
 BODY = '{"sources": {"earnings": "e", "rates": "r"}, "latest_used_file": "", "prev_used_files": [], "prev_files": []}'
 
 

@@ -11,16 +11,19 @@ from tests.support.frames import frame
 from tests.support.site import Site
 from tests.support.workbooks import earnings_name
 from yieldgap import queries
-from yieldgap.operators import releases
 from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY
 from yieldgap.queries import streams
 from yieldgap.schemas import LONG, record
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table
-from yieldgap.streaming import feeds, workbooks
+from yieldgap.streaming import workbooks
 from yieldgap.streaming.commit import commit_batches, read_feed
+from yieldgap.streaming.quotes import UNDATED_QUOTES, follow_rates
+from yieldgap.streaming.releases import follow_history, follow_vintages
 
 NUMBERS = Table("numbers", record(n=LONG))
+ALL_TARGETS_DATED = "size(array_compact(forecasts.target_date)) = greatest(size(forecasts), 1)"
+ALL_PRICES_DATED = "size(array_compact(quarter_rows.price_date)) = greatest(size(quarter_rows), 1)"
 FEBRUARY, APRIL, MAY = (date(2025, month, 15) for month in (2, 4, 5))
 
 
@@ -35,18 +38,18 @@ def test_rows_may_come_backwards_and_twice(spark, odd_dir, monkeypatch, name):
 
 
 @pytest.mark.parametrize(
-    ("follow", "feed", "quarantine", "is_bad"),
+    ("follow", "feed", "quarantine", "is_good"),
     [
-        (feeds.follow_vintages, "forecast_releases", INVALID_FORECASTS, lambda: releases.forecast_problem() != ""),
-        (feeds.follow_history, "history_releases", INVALID_HISTORY, lambda: releases.history_problem() != ""),
-        (feeds.follow_rates, "rates", feeds.UNDATED_QUOTES, lambda: "rate_date IS NULL"),
+        (follow_vintages, "forecast_releases", INVALID_FORECASTS, f"as_of IS NOT NULL AND {ALL_TARGETS_DATED}"),
+        (follow_history, "history_releases", INVALID_HISTORY, ALL_PRICES_DATED),
+        (follow_rates, "rates", UNDATED_QUOTES, "rate_date IS NOT NULL"),
     ],
 )
-def test_bad_rows_are_quarantined_whole(spark, odd_dir, tmp_path, follow, feed, quarantine, is_bad):
+def test_bad_rows_are_quarantined_whole(spark, odd_dir, tmp_path, follow, feed, quarantine, is_good):
     sandbox = Sandbox(spark, odd_dir)
     sandbox.read(feed).write.parquet(str(tmp_path / "feed"))
     follow(sandbox.store, read_feed(spark, str(tmp_path / "feed"), SCHEMAS[feed])).awaitTermination()
-    bad = sandbox.read(feed).where(is_bad()).distinct()
+    bad = sandbox.read(feed).where(f"({is_good}) IS NOT TRUE").distinct()
     assert not bad.isEmpty()
     assert_same_rows(sandbox.store.current().read(quarantine).drop("reason").distinct(), bad)
 
@@ -59,8 +62,8 @@ def test_a_batch_counts_once_wherever_it_is_interrupted(spark, tmp_path, failing
         if moment in failures:
             raise OSError(failures.pop())
 
-    def step(batch, draft, keep):
-        draft.append(NUMBERS, batch)
+    def step(batch):
+        batch.draft.append(NUMBERS, batch.rows)
         fail_once("before publishing")
 
     def run(number):

@@ -1,19 +1,19 @@
-"""The tables inside earnings workbooks: blocks of dated rows, spot prices, and the two grids.
+"""The quarterly figures in earnings workbooks: blocks of dated rows, and spot prices.
 
 ``cells`` has a row per cell, and ``rows`` is what :func:`yieldgap.operators.sheets.sheet_rows` makes of it.
 A measure is its cell's number. Anything else in its place, numeric text too, gives null.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap import layout
-from yieldgap.functions import parsing
-from yieldgap.functions.periods import label_of, quarter_label
-from yieldgap.layout import SECTOR_FIRST_ROWS, SECTOR_SERIES, Block
-from yieldgap.operators.sheets import HAS_VALUE, IS_RUN_CELL, SECOND_PRICE_ROW, mark_annual_run
+from yieldgap.functions.periods import quarter_label
+from yieldgap.layout import Block
+from yieldgap.operators.margin_grid import margins
+from yieldgap.operators.sheets import SECOND_PRICE_ROW
 from yieldgap.operators.skew import best_per, lookup
-from yieldgap.schemas import ACTUALS, BASES, FILE, QUARTER
+from yieldgap.schemas import ACTUALS, FILE, QUARTER
 
 FILE_QUARTER = [*FILE, "yr_qtr"]
 
@@ -53,115 +53,6 @@ def spot_prices(rows: DataFrame) -> DataFrame:
     )
 
 
-def margins(cells: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The quarter-by-year grid of operating margins as one row per quarter, blank cells included.
-
-    ``anchors`` names the files to read and the ``margins_row`` of each.
-    """
-    offsets = range(1, layout.MARGIN_ROWS + 1)
-    grid = (
-        cells.where((F.col("sheet") == layout.MARGINS_ANCHOR.sheet) & F.expr(HAS_VALUE))
-        .join(anchors.select(*FILE, "margins_row"), FILE)
-        .selectExpr("*", "row_no - margins_row AS below")
-        .where(f"below BETWEEN 0 AND {layout.MARGIN_ROWS}")
-        .withColumns(
-            {
-                "yr": parsing.margin_year(F.col("num_val"), "text_val"),
-                "quarter": parsing.margin_quarter("text_val"),
-            }
-        )
-    )
-    columns = grid.groupBy(*FILE, "col_no").agg(
-        F.expr("bool_or(below = 0) AS has_header"),
-        F.expr("max(if(below = 0, yr, NULL)) AS yr"),
-        *(F.expr(f"max(if(below = {n}, quarter, NULL)) AS quarter_{n}") for n in offsets),
-        *(F.expr(f"max(if(below = {n}, num_val, NULL)) AS margin_{n}") for n in offsets),
-    )
-    # Column A comes first in each file and holds the labels of the rows.
-    rightwards = Window.partitionBy(*FILE).orderBy("col_no")
-    labelled = columns.withColumns(
-        {
-            "headers": F.count_if("has_header").over(rightwards),
-            "quarters": F.expr(f"first(array({', '.join(f'quarter_{n}' for n in offsets)}))").over(rightwards),
-        }
-    )
-    entries = ", ".join(f"{n}, quarters[{n - 1}], margin_{n}" for n in offsets)
-    return (
-        labelled.where("headers = col_no AND yr IS NOT NULL")
-        .selectExpr(*FILE, "col_no", "yr", f"stack({len(offsets)}, {entries}) AS (below, quarter, op_margin)")
-        .where("quarter IS NOT NULL")
-        .groupBy(*FILE, label_of("yr", "quarter").alias("yr_qtr"))
-        .agg(F.expr("min_by(op_margin, struct(below, col_no)) AS op_margin"))
-    )
-
-
-def sector_labels(cells: DataFrame) -> DataFrame:
-    """The name, where there is one, beside each sector's row in the operating and the reported table."""
-    return (
-        _sector_cells(cells)
-        .where("col_no = 1 AND sector_pos > 0")
-        .select(*FILE, "basis", "sector_pos", parsing.sector_name("text_val").alias("sector"))
-        .where("sector IS NOT NULL")
-    )
-
-
-def sector_years(cells: DataFrame) -> DataFrame:
-    """Annual EPS and P/E on both bases, with one row per file, year and named series.
-
-    The reported table is paired with the operating one by position, whatever its own labels say. Of
-    repeated names the topmost counts, and of repeated headers the leftmost.
-    """
-    in_header = F.col("row_no") == layout.SECTOR_HEADER_ROW
-
-    def down_the_column(basis: str) -> Column:
-        rows = range(SECTOR_FIRST_ROWS[basis], SECTOR_FIRST_ROWS[basis] + SECTOR_SERIES)
-        return F.expr(f"array({', '.join(f'max(if(row_no = {n}, num_val, NULL))' for n in rows)}) AS {basis}")
-
-    columns = (
-        _sector_cells(cells)
-        .where(f"col_no >= {layout.SECTOR_FIRST_COLUMN}")
-        .groupBy(*FILE, "col_no")
-        .agg(
-            F.expr(f"bool_or({IS_RUN_CELL}) AS filled"),
-            F.max(F.when(in_header, parsing.sector_header_year("text_val"))).alias("yr"),
-            F.bool_or(in_header & F.col("text_val").endswith("EPS")).alias("is_eps"),
-            *map(down_the_column, BASES),
-        )
-    )
-    picks = {
-        f"{basis}_{measure}": f"min_by({basis}, if({header}, col_no, NULL))"
-        for basis in BASES
-        for measure, header in (("eps", "is_eps"), ("pe", "NOT is_eps"))
-    }
-    years = (
-        mark_annual_run(columns.where("filled"))
-        .where("in_annual_run AND yr IS NOT NULL")
-        .groupBy(*FILE, "yr")
-        .agg(*(F.expr(f"{pick} AS {name}") for name, pick in picks.items()))
-    )
-    names = (
-        sector_labels(cells)
-        .where("basis = 'op'")
-        .groupBy(*FILE)
-        .agg(F.expr("sort_array(collect_set(struct(sector_pos, sector))) AS names"))
-    )
-    index = f"array(struct(0 AS sector_pos, '{layout.INDEX_SERIES}' AS sector))"
-    return (
-        years.join(names, FILE, "left")
-        .withColumn("names", F.expr(f"concat({index}, coalesce(names, array()))"))
-        .selectExpr("*", "posexplode(names) AS (place, series)")
-        .where("array_position(names.sector, series.sector) = place + 1")
-        .selectExpr(
-            *FILE,
-            "yr",
-            "series.sector",
-            "series.sector_pos",
-            "series.sector_pos = 0 AS is_index",
-            *(f"{name}[series.sector_pos] AS {name}" for name in picks),
-        )
-    )
-
-
 def quarter_table(cells: DataFrame, rows: DataFrame, files: DataFrame, rates: DataFrame) -> DataFrame:
     """All that each of ``files`` (with its ``margins_row``) says about each quarter, shaped like ``actuals``.
 
@@ -174,15 +65,3 @@ def quarter_table(cells: DataFrame, rows: DataFrame, files: DataFrame, rates: Da
     figures = priced.join(margins(cells, files), FILE_QUARTER, "left").join(fundamentals, FILE_QUARTER, "left")
     with_rates = lookup(figures, rates.select(*QUARTER, "real_int_rate"), QUARTER)
     return with_rates.select(*FILE, *ACTUALS.names[1:])
-
-
-def _sector_cells(cells: DataFrame) -> DataFrame:
-    """The header row and both tables of the sector sheet, with each cell's ``basis`` and ``sector_pos``."""
-    spans = {b: f"row_no BETWEEN {first} AND {first + SECTOR_SERIES - 1}" for b, first in SECTOR_FIRST_ROWS.items()}
-    basis = " ".join(f"WHEN {span} THEN '{b}'" for b, span in spans.items())
-    position = " ".join(f"WHEN {span} THEN row_no - {SECTOR_FIRST_ROWS[b]}" for b, span in spans.items())
-    return (
-        cells.where(F.col("sheet") == layout.SECTOR_SHEET)
-        .where(" OR ".join([f"row_no = {layout.SECTOR_HEADER_ROW}", *spans.values()]))
-        .selectExpr("*", f"CASE {basis} END AS basis", f"CASE {position} END AS sector_pos")
-    )

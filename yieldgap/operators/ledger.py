@@ -11,8 +11,7 @@ from yieldgap.functions.parsing import file_date
 from yieldgap.functions.periods import quarter_label, utc_date
 from yieldgap.layout import NAMING, Naming
 from yieldgap.operators.skew import best_per
-from yieldgap.schemas import FILE, QUARTER
-from yieldgap.sources.manifests import manifest_body
+from yieldgap.schemas import FILE, MANIFEST_BODY, QUARTER
 
 NEWNESS = "struct(file_date, file_name)"
 # A manifest's used files in the shape of NEWNESS.
@@ -128,38 +127,23 @@ def record_files(manifests: DataFrame, new_files: DataFrame, rewrite_all: bool =
     A file is listed as seen if it ``fits``, and can become used if it is ``usable``. Torn manifests keep their
     text, and so do those without new files unless ``rewrite_all`` is set.
     """
-    entry = "struct(yr_qtr, string(file_date) AS date, file_name AS file)"
-    additions = (
-        new_files.groupBy(*QUARTER)
-        .agg(
-            F.expr("collect_list(if(fits, file_name, NULL)) AS names"),
-            F.expr(f"max(if(usable, {entry}, NULL)) AS entry"),
-        )
-        .groupBy("index_id")
-        .agg(
-            F.expr("flatten(collect_list(names)) AS names"),
-            F.expr("collect_list(if(yr_qtr IS NOT NULL, entry, NULL)) AS entries"),
-        )
-    )
     old_entries = "transform(prev_used_files, used -> struct(used.yr_qtr, used.date, used.file))"
-    first_of_quarter = "filter(entries, (entry, i) -> entry.yr_qtr IS DISTINCT FROM get(entries, i - 1).yr_qtr)"
-    updated = (
-        manifests.join(additions, "index_id", "full")
-        .selectExpr(
-            "index_id",
-            "body",
-            f"parses IS NOT FALSE AND (names IS NOT NULL OR {rewrite_all}) AS changes",
-            "coalesce(sources, map('earnings', '', 'rates', '')) AS sources",
-            "sort_array(array_union(coalesce(prev_files, array()), coalesce(names, array())), false) AS prev_files",
-            f"sort_array(concat(coalesce({old_entries}, array()), coalesce(entries, array())), false) AS entries",
-        )
-        .selectExpr(
-            "*",
-            f"transform({first_of_quarter}, entry -> struct(entry.yr_qtr, entry.file, entry.date)) AS prev_used_files",
-            "coalesce(get(entries, 0).file, '') AS latest_used_file",
-        )
+    united = manifests.join(_additions(new_files), "index_id", "full").selectExpr(
+        "index_id",
+        "body",
+        f"parses IS NOT FALSE AND (names IS NOT NULL OR {rewrite_all}) AS changes",
+        "coalesce(sources, map('earnings', '', 'rates', '')) AS sources",
+        f"{_descending_union('prev_files', 'names')} AS prev_files",
+        f"{_descending_union(old_entries, 'entries')} AS entries",
+    )
+    holders = "filter(entries, (entry, i) -> entry.yr_qtr IS DISTINCT FROM get(entries, i - 1).yr_qtr)"
+    updated = united.selectExpr(
+        "*",
+        f"transform({holders}, entry -> struct(entry.yr_qtr, entry.file, entry.date)) AS prev_used_files",
+        "coalesce(get(entries, 0).file, '') AS latest_used_file",
     )
-    return updated.select("index_id", F.when(F.col("changes"), manifest_body()).otherwise(F.col("body")).alias("body"))
+    new_body = F.to_json(F.struct(*MANIFEST_BODY.names), {"pretty": "true"})
+    return updated.select("index_id", F.when(F.col("changes"), new_body).otherwise(F.col("body")).alias("body"))
 
 
 def quarterly_deliveries(files: DataFrame) -> DataFrame:
@@ -196,3 +180,21 @@ def distinct_deliveries(arrivals: DataFrame, naming: Naming = NAMING, precision:
             F.max("arrived_at").alias("last_arrived_at"),
         )
     )
+
+
+def _additions(new_files: DataFrame) -> DataFrame:
+    """Per index, the ``names`` to list and the ``entries`` of each quarter's newest usable file."""
+    entry = "struct(yr_qtr, string(file_date) AS date, file_name AS file)"
+    return (
+        new_files.groupBy(*QUARTER)
+        .agg(
+            F.expr("collect_list(if(fits, file_name, NULL)) AS names"),
+            F.expr(f"max(if(usable AND file_date IS NOT NULL, {entry}, NULL)) AS entry"),
+        )
+        .groupBy("index_id")
+        .agg(F.expr("flatten(collect_list(names)) AS names"), F.expr("collect_list(entry) AS entries"))
+    )
+
+
+def _descending_union(old: str, new: str) -> str:
+    return f"sort_array(array_union(coalesce({old}, array()), coalesce({new}, array())), false)"

@@ -16,29 +16,24 @@ from yieldgap.schemas import VINTAGE
 NEWEST = ("file_date", "release_id")
 
 
-def forecast_problem() -> Column:
-    """Why a forecast release cannot be used; null if it is valid."""
-    return F.when(F.isnull("as_of"), "it has no as-of date").otherwise(_list_problem("forecasts.target_date"))
-
+def valid_forecasts(releases: DataFrame) -> DataFrame:
+    """The forecast releases that have an as-of date and entries which are all dated, with their ``vintage``."""
+    return releases.where(_forecast_problem().isNull()).withColumn("vintage", quarter_label("as_of"))
 
-def history_problem() -> Column:
-    """Why the quarters of a history release cannot be used; null if it is valid."""
-    return _list_problem("quarter_rows.price_date")
 
+def invalid_forecasts(releases: DataFrame) -> DataFrame:
+    """All other forecast releases, once each and whole, with the ``reason``."""
+    return _having(releases, _forecast_problem())
 
-def invalid(releases: DataFrame, problem: Column) -> DataFrame:
-    """The releases that have a problem, once each and whole, with the ``reason``."""
-    return releases.withColumn("reason", problem).where("reason IS NOT NULL").dropDuplicates(["release_id"])
 
-
-def valid_forecasts(releases: DataFrame) -> DataFrame:
-    """The valid forecast releases, each with its ``vintage``."""
-    return releases.where(forecast_problem().isNull()).withColumn("vintage", quarter_label("as_of"))
+def valid_history(releases: DataFrame) -> DataFrame:
+    """The history releases that have quarters which are all dated, without their sector years."""
+    return releases.where(_list_problem("quarter_rows.price_date").isNull()).drop("sector_rows")
 
 
-def valid_history(releases: DataFrame) -> DataFrame:
-    """The history releases whose quarters are valid, without their sector years."""
-    return releases.where(history_problem().isNull()).drop("sector_rows")
+def invalid_history(releases: DataFrame) -> DataFrame:
+    """All other history releases, once each and whole, with the ``reason``."""
+    return _having(releases, _list_problem("quarter_rows.price_date"))
 
 
 def newest(releases: DataFrame, keys: Sequence[str] = ("index_id",)) -> DataFrame:
@@ -102,6 +97,14 @@ def holder_history(releases: DataFrame) -> DataFrame:
     )
 
 
+def _having(releases: DataFrame, problem: Column) -> DataFrame:
+    return releases.withColumn("reason", problem).where("reason IS NOT NULL").dropDuplicates(["release_id"])
+
+
+def _forecast_problem() -> Column:
+    return F.when(F.isnull("as_of"), "it has no as-of date").otherwise(_list_problem("forecasts.target_date"))
+
+
 def _list_problem(dates: str) -> Column:
     return F.expr(
         f"""CASE WHEN coalesce(array_size({dates}), 0) = 0 THEN 'it has no entries'

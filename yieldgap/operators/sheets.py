@@ -77,6 +77,11 @@ def sheet_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def down_the_column(value: str, rows: range) -> Column:
+    """For cells grouped by column, an array of their ``value`` in each of ``rows``, with null for a blank."""
+    return F.expr(f"array({', '.join(f'max(if(row_no = {row}, {value}, NULL))' for row in rows)})")
+
+
 def mark_annual_run(columns: DataFrame) -> DataFrame:
     """Flag as ``in_annual_run`` those of a file's filled ``col_no`` between its first and second blank.
 

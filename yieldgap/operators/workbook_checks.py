@@ -11,9 +11,10 @@ from yieldgap.functions.parsing import file_date
 from yieldgap.functions.valuation import per_basis
 from yieldgap.operators import blocks
 from yieldgap.operators.merge import final_quarter_counts
+from yieldgap.operators.sector_sheet import sector_labels
 from yieldgap.operators.sheets import DATE_COLUMNS, HAS_VALUE, SECOND_PRICE_ROW, SHEET, block_summaries, sheet_rows
 from yieldgap.operators.skew import OrderedChunks, best_per, lookup
-from yieldgap.schemas import FILE, QUARTER
+from yieldgap.schemas import BASES, FILE, QUARTER
 
 CELL = [*SHEET, "row_no", "col_no"]
 STRIP_WIDTH = 16
@@ -64,7 +65,7 @@ def shrunken_histories(cells: DataFrame, actuals: DataFrame) -> DataFrame:
 def mismatched_sectors(cells: DataFrame) -> DataFrame:
     """The positions at which the reported table names another sector than the operating one."""
     return (
-        blocks.sector_labels(cells)
+        sector_labels(cells, *BASES)
         .groupBy(*FILE, "sector_pos")
         .agg(
             F.expr("max(if(basis = 'op', sector, NULL)) AS op_sector"),

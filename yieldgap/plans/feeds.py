@@ -26,7 +26,7 @@ def load_quarters(store: Store, history_releases: DataFrame, quotes: DataFrame |
     draft.write_all(
         {
             RELEASED_ACTUALS: merge.merge_quarters(draft.read(ACTUALS), batch),
-            INVALID_HISTORY: releases.invalid(history_releases, releases.history_problem()),
+            INVALID_HISTORY: releases.invalid_history(history_releases),
         }
     )
     return draft.publish()
@@ -47,7 +47,7 @@ def load_vintages(store: Store, forecast_releases: DataFrame) -> Version:
     draft.write_all(
         {
             RELEASED_ESTIMATES: merge.replace_vintages(draft.read(ESTIMATES), batch),
-            INVALID_FORECASTS: releases.invalid(forecast_releases, releases.forecast_problem()),
+            INVALID_FORECASTS: releases.invalid_forecasts(forecast_releases),
         }
     )
     return draft.publish()

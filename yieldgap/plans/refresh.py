@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldgap.layout import NAMING, Naming
-from yieldgap.operators import blocks, merge, rates, sheets, triage
+from yieldgap.operators import blocks, merge, rates, sector_sheet, sheets, triage
 from yieldgap.operators.skew import best_per
 from yieldgap.operators.triage import RECORDED, Status, has_status
 from yieldgap.parallel import run_together
@@ -171,7 +171,7 @@ class Intake:
             draft.write(ACTUALS, merge.merge_quarters(draft.read(ACTUALS), quarters))
 
         def extract_years() -> DataFrame:
-            return self.keep(blocks.sector_years(cells.join(files, FILE, "left_semi")))
+            return self.keep(sector_sheet.sector_years(cells.join(files, FILE, "left_semi")))
 
         _, years = run_together(cells.sparkSession, merge_quarters, extract_years)
         years = merge.with_year_end_rate(years, draft.read(ACTUALS))

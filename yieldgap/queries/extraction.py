@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldgap import layout
 from yieldgap.functions.periods import quarter_label
-from yieldgap.operators import blocks, premium, rates, sheets
+from yieldgap.operators import blocks, margin_grid, premium, rates, sector_sheet, sheets
 from yieldgap.plans.decode import DECODED, UNOPENED, decode_folders
 from yieldgap.schemas import FILE, QUARTER
 from yieldgap.sources import inbox
@@ -68,12 +68,12 @@ def estimates_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operating margins in every workbook, one row per quarter."""
     cells = earnings_cells(spark, data_dir)
-    return blocks.margins(cells, sheets.anchor_rows(cells, layout.MARGINS_ANCHOR))
+    return margin_grid.margins(cells, sheets.anchor_rows(cells, layout.MARGINS_ANCHOR))
 
 
 def sector_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual EPS and P/E of the index and its sectors in every workbook."""
-    return blocks.sector_years(earnings_cells(spark, data_dir))
+    return sector_sheet.sector_years(earnings_cells(spark, data_dir))
 
 
 def rate_block(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from yieldgap.schemas import QUARTER
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
 from yieldgap.sources.inbox import deliver
 from yieldgap.sources.store import Version
-from yieldgap.streaming import feeds, workbooks
+from yieldgap.streaming import arrivals, quotes, releases, workbooks
 from yieldgap.streaming.commit import read_feed
 
 DELIVERIES = 3
@@ -34,33 +34,34 @@ def stream_new_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecasts of every quarter, kept current from a stream of releases."""
-    final = _replay_feeds(Sandbox(spark, data_dir), feeds.follow_vintages, "forecast_releases")
-    return final.read(feeds.LIVE_ESTIMATES).drop("file_date")
+    final = _replay_feeds(Sandbox(spark, data_dir), releases.follow_vintages, "forecast_releases")
+    return final.read(releases.LIVE_ESTIMATES).drop("file_date")
 
 
 def stream_actuals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarters under a stream of releases, each frozen at its first published earnings."""
     sandbox = Sandbox(spark, data_dir).stocked_with("actuals")
-    final = _replay_feeds(sandbox, feeds.follow_history, "history_releases")
-    return final.read(feeds.LIVE_ACTUALS).drop("real_int_rate", "file_date", "arrived_at")
+    final = _replay_feeds(sandbox, releases.follow_history, "history_releases")
+    return final.read(releases.LIVE_ACTUALS).drop("real_int_rate", "file_date", "arrived_at")
 
 
 def stream_quarter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real rate of every open quarter, kept current from a stream of quotes and corrections."""
-    final = _replay_feeds(Sandbox(spark, data_dir).stocked_with("actuals"), feeds.follow_rates, "rates")
-    return final.read(feeds.OPEN_QUARTER_RATES).select(*QUARTER, "quote_id", "rate_date", "real_int_rate")
+    final = _replay_feeds(Sandbox(spark, data_dir).stocked_with("actuals"), quotes.follow_rates, "rates")
+    return final.read(quotes.OPEN_QUARTER_RATES).select(*QUARTER, "quote_id", "rate_date", "real_int_rate")
 
 
 def stream_forward_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's current forward premium, kept up to date from releases and from quotes."""
-    final = _replay_feeds(Sandbox(spark, data_dir), feeds.follow_premium, "forecast_releases", "rates")
-    released = final.read(feeds.CURRENT_PREMIUM).where("release_id IS NOT NULL")
+    final = _replay_feeds(Sandbox(spark, data_dir), quotes.follow_premium, "forecast_releases", "rates")
+    released = final.read(quotes.CURRENT_PREMIUM).where("release_id IS NOT NULL")
     return released.drop("file_date", "price", "fwd_op_eps", "quote_id")
 
 
 def stream_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's deliveries, newest file and late files, kept current from the log of arrivals."""
-    return _replay_feeds(Sandbox(spark, data_dir), feeds.follow_arrivals, "file_arrivals").read(feeds.DELIVERY_LEDGER)
+    final = _replay_feeds(Sandbox(spark, data_dir), arrivals.follow_arrivals, "file_arrivals")
+    return final.read(arrivals.DELIVERY_LEDGER)
 
 
 def _replay_feeds(sandbox: Sandbox, start: Callable[..., StreamingQuery], *tables: str) -> Version:

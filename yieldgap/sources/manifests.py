@@ -1,12 +1,12 @@
 """Manifests: one JSON document per index that names the files seen and the file used for each quarter."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.parallel import for_each_row, task_count
-from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, record
+from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, STRING, record
 from yieldgap.sources.files import make_folder, name_in_path, safe_name, write_new
-from yieldgap.sources.store import Draft, Version
+from yieldgap.sources.store import Draft, Version, no_rows
 
 MANIFESTS = "manifests"
 SUFFIX = ".json"
@@ -25,20 +25,16 @@ def parse_manifests(documents: DataFrame) -> DataFrame:
     )
 
 
-def manifest_body() -> Column:
-    """The JSON document for a row that has the fields of a manifest."""
-    return F.to_json(F.struct(*MANIFEST_BODY.names), {"pretty": "true"})
-
-
 def read_manifests(version: Version) -> DataFrame:
     """The manifests of a store, as :func:`parse_manifests` gives them. A new store has none."""
     spark, locations = version.store.spark, version.locations(MANIFESTS)
+    if not locations:
+        return parse_manifests(no_rows(spark, record(index_id=STRING, body=STRING)))
     found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(locations)
-    # Left alone, Spark would start a task for every few dozen of these small files.
-    found = found.coalesce(task_count(spark)) if locations else found.limit(0)
     name = name_in_path(-1)
-    index_id = F.left(name, F.length(name) - len(SUFFIX))
-    return parse_manifests(found.select(index_id.alias("index_id"), F.expr("string(content) AS body")))
+    index_id = F.left(name, F.length(name) - len(SUFFIX)).alias("index_id")
+    # Left alone, Spark would start a task for every few dozen of these small files.
+    return parse_manifests(found.coalesce(task_count(spark)).select(index_id, F.expr("string(content) AS body")))
 
 
 def write_manifests(draft: Draft, documents: DataFrame) -> None:

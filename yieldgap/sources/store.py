@@ -35,7 +35,7 @@ class StoreError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With ``sliced_by``, a column of quarter labels, each year has a folder of its own."""
+    """The name and the declared schema of a stored table."""
 
     name: str
     schema: StructType
@@ -45,6 +45,10 @@ class Table:
         """The same table with further columns, which readers of the narrower schema do not notice."""
         return replace(self, schema=StructType([*self.schema, *schemas.record(**fields)]))
 
+    def by_year_of(self, quarters: str) -> "Table":
+        """The same table sliced by a column of quarter labels, so that single years can be rewritten."""
+        return replace(self, sliced_by=quarters)
+
 
 ACTUALS = Table("actuals", schemas.ACTUALS)
 ESTIMATES = Table("estimates", schemas.ESTIMATES)
@@ -83,8 +87,8 @@ class Version:
         return Draft(self.store, self.number + 1, dict(self.folders), dict(self.batches))
 
     def _scan(self, table: Table, locations: list[str]) -> DataFrame:
-        rows = self.store.spark.read.schema(table.schema).parquet(*locations)
-        return rows if locations else rows.limit(0)
+        spark = self.store.spark
+        return spark.read.schema(table.schema).parquet(*locations) if locations else no_rows(spark, table.schema)
 
 
 class Draft(Version):
@@ -168,6 +172,11 @@ class Store:
         return Draft(self, self.current().number + 1, earlier.folders, earlier.batches).publish()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops all joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _may_hold(folder: str, years: Collection[int] | None) -> bool:
     """A folder from before its table was sliced may hold any year."""
     sliced = YEAR_FOLDER.fullmatch(folder)

@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep a store current.
 
 Releases, quotes and files may be months late and must still count, so there are no watermarks. The state of
-each job is the stored table itself: a batch is first reduced to what could change it, then merged.
+each job is the stored table itself: a batch is first reduced to what could change it, then merged. For the
+feeds, order, repeats and batch boundaries never change the result.
+
+Every job starts a query as :func:`yieldgap.streaming.commit.commit_batches` describes.
 """

@@ -1,6 +1,7 @@
 """Applying each batch of a stream to a store exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,23 @@ from yieldgap.functions.periods import label_year
 from yieldgap.parallel import run_together
 from yieldgap.sources.files import ANY_AGE
 from yieldgap.sources.scratch import Materialize, workspace
-from yieldgap.sources.store import Draft, Store, Version
-
-# Merges a batch into a draft. It may keep intermediate tables for as long as the batch lasts.
-Step = Callable[[DataFrame, Draft, Materialize], None]
+from yieldgap.sources.store import Draft, Store, Table, Version
 
 BYTES_PER_BATCH = 64 * 2**30
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A batch's ``rows``, the ``draft`` they go into, and a way to ``keep`` intermediate tables meanwhile."""
+
+    rows: DataFrame
+    draft: Draft
+    keep: Materialize
+
+
+Step = Callable[[Batch], None]
+
+
 def read_feed(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """The stream of rows in the Parquet files that land in a folder."""
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(folder)
@@ -39,7 +49,7 @@ def commit_batches(
     without, it ends when it has caught up.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def commit(rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, and so does the id of the query.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = f"{query_id}/{batch_id}"
@@ -47,7 +57,7 @@ def commit_batches(
         if version.batches.get(name) != mark:
             draft = version.draft()
             with workspace(store.spark) as keep:
-                run_together(store.spark, *(partial(step, batch, draft, keep) for step in steps))
+                run_together(store.spark, *(partial(step, Batch(rows, draft, keep)) for step in steps))
             draft.batches[name] = mark
             version = draft.publish()
         if afterwards:
@@ -57,6 +67,11 @@ def commit_batches(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def quarantine(table: Table, pick: Callable[[DataFrame], DataFrame]) -> Step:
+    """A step that appends the rows it picks from each batch to a log."""
+    return lambda batch: batch.draft.append(table, pick(batch.rows))
+
+
 def years_in(rows: DataFrame, label: str) -> set[int]:
     """The years that a column of quarter labels touches, so that only their folders are rewritten."""
     return {year for (year,) in rows.select(label_year(label)).distinct().collect()}

@@ -14,8 +14,8 @@ from yieldgap.schemas import BOOLEAN, DATE, FILE, LONG, STRING, record
 from yieldgap.sources import inbox
 from yieldgap.sources.manifests import read_manifests
 from yieldgap.sources.scratch import Materialize
-from yieldgap.sources.store import Draft, Store, Table, Version
-from yieldgap.streaming.commit import commit_batches
+from yieldgap.sources.store import Store, Table, Version
+from yieldgap.streaming.commit import Batch, commit_batches
 
 FILES_PER_BATCH = 1_000_000
 
@@ -48,12 +48,12 @@ def follow_inbox(
     before, and the rate workbooks, as they are now, of all indices concerned.
     """
 
-    def take(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
-        listed = keep(inbox.list_inbox(store.spark, inbox_root))
-        halted = draft.read(OUTCOMES).where(has_status(Status.HALTED)).select(*FILE)
-        due = inbox.arrived_among(listed.where(~naming.is_rates()), batch.union(halted))
+    def take(batch: Batch) -> None:
+        listed = batch.keep(inbox.list_inbox(store.spark, inbox_root))
+        halted = batch.draft.read(OUTCOMES).where(has_status(Status.HALTED)).select(*FILE)
+        due = inbox.arrived_among(listed.where(~naming.is_rates()), batch.rows.union(halted))
         rate_files = listed.where(naming.is_rates()).join(due.select("index_id").distinct(), "index_id")
-        Intake(draft, keep, naming).take_files(due.unionByName(rate_files))
+        Intake(batch.draft, batch.keep, naming).take_files(due.unionByName(rate_files))
 
     def archive(version: Version) -> None:
         archive_recorded(version.read(OUTCOMES), archive_root)
@@ -72,23 +72,27 @@ def record_new_workbooks(
 ) -> StreamingQuery:
     """Enter each earnings file that no manifest lists in :data:`NEW_WORKBOOKS` once, then archive it."""
 
-    def record_batch(batch: DataFrame, draft: Draft, keep: Materialize) -> None:
-        arrived = inbox.arrived_among(inbox.list_inbox(store.spark, inbox_root), batch).where(naming.is_earnings())
-        unrecorded = arrived.join(draft.read(NEW_WORKBOOKS), FILE, "left_anti")
-        new = keep(unseen_in(draft, keep(read_manifests(draft)), unrecorded))
-        on_dated_sheet = F.col("sheet") == AS_OF_ANCHOR.sheet
-        decoded = keep(inbox.decode_workbooks(new, naming).where(on_dated_sheet | F.isnotnull("open_error")))
-        dates = sheets.sheet_rows(inbox.opened_cells(decoded)).where("row_no = as_of_row").select(*FILE, "as_of")
-        described = (
-            ledger.with_file_date(new)
-            .join(inbox.unopened_files(decoded), FILE, "left")
-            .join(dates, FILE, "left")
-            .withColumns({"opens": F.isnull("open_error"), "vintage": quarter_label("as_of")})
-        )
-        draft.append(NEW_WORKBOOKS, described)
+    def enter(batch: Batch) -> None:
+        draft, listed = batch.draft, inbox.list_inbox(store.spark, inbox_root).where(naming.is_earnings())
+        unrecorded = inbox.arrived_among(listed, batch.rows).join(draft.read(NEW_WORKBOOKS), FILE, "left_anti")
+        new = batch.keep(unseen_in(draft, batch.keep(read_manifests(draft)), unrecorded))
+        draft.append(NEW_WORKBOOKS, _described(new, batch.keep))
 
     def archive(version: Version) -> None:
         inbox.copy_to(version.last_appended(NEW_WORKBOOKS), archive_root)
 
     arrivals = inbox.watch_inbox(store.spark, inbox_root, files_per_batch)
-    return commit_batches(arrivals, store, "new_workbooks", [record_batch], archive, every)
+    return commit_batches(arrivals, store, "new_workbooks", [enter], archive, every)
+
+
+def _described(earnings_files: DataFrame, keep: Materialize) -> DataFrame:
+    """Add to listed files whether each opens, and its dates by name and by content."""
+    may_date = (F.col("sheet") == AS_OF_ANCHOR.sheet) & F.col("col_no").isin(*sheets.DATE_COLUMNS)
+    decoded = keep(inbox.decode_workbooks(earnings_files).where(may_date | F.isnotnull("open_error")))
+    dates = sheets.sheet_rows(inbox.opened_cells(decoded)).where("row_no = as_of_row").select(*FILE, "as_of")
+    return (
+        ledger.with_file_date(earnings_files)
+        .join(inbox.unopened_files(decoded), FILE, "left")
+        .join(dates, FILE, "left")
+        .withColumns({"opens": F.isnull("open_error"), "vintage": quarter_label("as_of")})
+    )
