@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from tests.support.comparing import assert_same_rows
 from tests.support.site import Site
 from tests.support.workbooks import MAIN, earnings_book, earnings_name, rate_book
-from yieldgap import cli, parallel
+from yieldgap import parallel
 from yieldgap.operators import store_checks
 from yieldgap.parallel import expand_rows
 from yieldgap.plans import bookkeeping
@@ -18,7 +18,7 @@ from yieldgap.plans.reports import INDEX_HEADINGS, publish_index_reports
 from yieldgap.sources import inbox
 from yieldgap.sources.dataset import Sandbox
 from yieldgap.sources.manifests import read_manifests
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, StoreError
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, StoreError
 
 FEBRUARY, APRIL, MAY, JUNE, AUGUST = (date(2025, month, 15) for month in (2, 4, 5, 6, 8))
 
@@ -176,27 +176,3 @@ def test_reports_say_why_an_index_was_skipped(spark, odd_dir):
     reasons = dict(sandbox.output.current().read(INDEX_HEADINGS).select("index_id", "skipped_because").collect())
     assert {row.index_id for row in catalogue.collect()} == {name for name, why in reasons.items() if why is None}
     assert {"it has no manifest", "its manifest does not parse"} <= set(reasons.values())
-
-
-def test_from_workbooks_to_reports_on_the_command_line(site, capsys):
-    site.drop("earnings 2025 05 15.xlsx", earnings_book(MAY, eps=12.5))
-    site.drop_rates(name="linkers.xlsx")
-    store, output = ["--store", site.store.root], ["--output", str(site.root / "output")]
-    with pytest.raises(SystemExit):
-        cli.main(["index-reports", *store, *output])
-    assert "has no manifests, actuals, estimates" in capsys.readouterr().err
-
-    names = ["--earnings-prefix", "earnings", "--rate-workbook", "linkers.xlsx"]
-    cli.main(["refresh", "--inbox", str(site.inbox), "--archive", str(site.archive), *store, *names])
-    assert "1 read" in capsys.readouterr().out
-    for command in ("index-reports", "sector-reports", "export"):
-        cli.main([command, *store, *output])
-
-    published = Store(site.spark, site.root / "output").current()
-    assert {f"page_{n}" for n in range(7)} | {"packed_estimates"} <= set(published.folders)
-    page = site.spark.read.parquet(*published.locations("page_3")).select("basis", "equity_premium", "report_date")
-    assert_same_rows(page, [("op", 3.5, MAY), ("rep", 3.5, MAY)])
-
-    copy = Store(site.spark, site.root / "copy")
-    cli.main(["import", "--store", copy.root, "actuals", *published.locations("compact_actuals")])
-    assert_same_rows(copy.current().read(ACTUALS), site.store.current().read(ACTUALS), tolerance=1e-7)

@@ -17,7 +17,7 @@ from yieldgap.schemas import LONG, record
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table
 from yieldgap.streaming import workbooks
-from yieldgap.streaming.commit import commit_batches, read_feed
+from yieldgap.streaming.commit import commit_batches, quarantine, read_feed
 from yieldgap.streaming.quotes import UNDATED_QUOTES, follow_rates
 from yieldgap.streaming.releases import follow_history, follow_vintages
 
@@ -38,20 +38,20 @@ def test_rows_may_come_backwards_and_twice(spark, odd_dir, monkeypatch, name):
 
 
 @pytest.mark.parametrize(
-    ("follow", "feed", "quarantine", "is_good"),
+    ("follow", "feed", "table", "is_good"),
     [
         (follow_vintages, "forecast_releases", INVALID_FORECASTS, f"as_of IS NOT NULL AND {ALL_TARGETS_DATED}"),
         (follow_history, "history_releases", INVALID_HISTORY, ALL_PRICES_DATED),
         (follow_rates, "rates", UNDATED_QUOTES, "rate_date IS NOT NULL"),
     ],
 )
-def test_bad_rows_are_quarantined_whole(spark, odd_dir, tmp_path, follow, feed, quarantine, is_good):
+def test_bad_rows_are_quarantined_whole(spark, odd_dir, tmp_path, follow, feed, table, is_good):
     sandbox = Sandbox(spark, odd_dir)
     sandbox.read(feed).write.parquet(str(tmp_path / "feed"))
     follow(sandbox.store, read_feed(spark, str(tmp_path / "feed"), SCHEMAS[feed])).awaitTermination()
     bad = sandbox.read(feed).where(f"({is_good}) IS NOT TRUE").distinct()
     assert not bad.isEmpty()
-    assert_same_rows(sandbox.store.current().read(quarantine).drop("reason").distinct(), bad)
+    assert_same_rows(sandbox.store.current().read(table).drop("reason").distinct(), bad)
 
 
 @pytest.mark.parametrize("failing", ["before publishing", "after publishing"])
@@ -78,6 +78,20 @@ def test_a_batch_counts_once_wherever_it_is_interrupted(spark, tmp_path, failing
     assert store.current().number == 2
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
+    store, folder = Store(spark, tmp_path / "store"), tmp_path / "feed"
+    folder.mkdir()
+    stream = read_feed(spark, str(folder), NUMBERS.schema)
+    query = commit_batches(stream, store, "numbers", [quarantine(NUMBERS, lambda rows: rows)], every="1 second")
+    try:
+        for count in (1, 2):
+            frame(spark, NUMBERS.schema, "n", [(count,)]).write.mode("append").parquet(str(folder))
+            query.processAllAvailable()
+            assert store.current().read(NUMBERS).count() == count
+    finally:
+        query.stop()
+
+
 def test_a_streamed_refresh_equals_one_batch_refresh_although_rates_and_old_files_come_late(spark, tmp_path):
     site = Site(spark, tmp_path)
 

@@ -26,9 +26,8 @@ def with_file_date(files: DataFrame) -> DataFrame:
 
 
 def earnings_arrivals(arrivals: DataFrame, naming: Naming = NAMING) -> DataFrame:
-    """Every arrival of a dated earnings file, repeats included. This also works on a stream."""
-    earnings = arrivals.where(naming.is_earnings()).select(*FILE, "arrived_at")
-    return with_file_date(earnings).where("file_date IS NOT NULL")
+    """Every arrival of an earnings file with its dates, repeats included. This also works on a stream."""
+    return with_file_date(arrivals.where(naming.is_earnings()).select(*FILE, "arrived_at"))
 
 
 def arrived_files(arrivals: DataFrame, naming: Naming = NAMING) -> DataFrame:
@@ -77,8 +76,9 @@ def unseen(files: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def newest_per_quarter(files: DataFrame) -> DataFrame:
     """The newest dated file of each index and quarter."""
-    dated = files.where("yr_qtr IS NOT NULL").select(*QUARTER, "file_name", "file_date")
-    return best_per(dated, QUARTER, "file_date", "file_name")
+    newest = best_per(files.select(*QUARTER, "file_name", "file_date"), QUARTER, "file_date", "file_name")
+    # Filtering first would have Spark parse every name twice.
+    return newest.where("file_date IS NOT NULL")
 
 
 def latest_quarters(files: DataFrame, count: int = 4) -> DataFrame:
@@ -88,14 +88,14 @@ def latest_quarters(files: DataFrame, count: int = 4) -> DataFrame:
 
 
 def new_holders(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The candidates that are newer than all other candidates and used files of their quarter.
+    """The dated candidates that are newer than all other candidates and used files of their quarter.
 
     Each comes with the used file that it ``replaces``, the number of ``candidates`` in its quarter, and
     whether it ``is_newest`` in its whole index.
     """
-    dated = candidates.where("yr_qtr IS NOT NULL").selectExpr(*FILE, "file_date", "yr_qtr", "true AS is_new")
     quarters = (
-        dated.unionByName(used_files(manifests).withColumn("is_new", F.lit(False)))
+        candidates.selectExpr(*FILE, "file_date", "yr_qtr", "true AS is_new")
+        .unionByName(used_files(manifests).withColumn("is_new", F.lit(False)))
         .groupBy(*QUARTER)
         .agg(
             F.expr(f"max(if(is_new, {NEWNESS}, NULL)) AS challenger"),
@@ -104,7 +104,7 @@ def new_holders(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "yr_qtr = max(yr_qtr) OVER (PARTITION BY index_id) AS is_newest")
     )
-    return quarters.where("holder IS NULL OR challenger > holder").selectExpr(
+    return quarters.where("challenger.file_date IS NOT NULL AND (holder IS NULL OR challenger > holder)").selectExpr(
         *QUARTER,
         "challenger.file_name",
         "challenger.file_date",

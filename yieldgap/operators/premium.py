@@ -15,7 +15,7 @@ from yieldgap.operators.forecasts import FORWARD_QUARTERS
 from yieldgap.operators.history import timeline, with_quarter_no
 from yieldgap.operators.index_pages import with_forward_eps
 from yieldgap.operators.skew import OrderedChunks, best_per, lookup
-from yieldgap.schemas import FILE, QUARTER, VINTAGE
+from yieldgap.schemas import BASES, FILE, QUARTER, VINTAGE
 
 # The guide lines on the premium charts, in percentage points.
 LOW_PREMIUM = 2
@@ -55,23 +55,25 @@ def realized(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each vintage's forward premium beside the one that the earnings later published would have given."""
     sums = (
         forecasts.with_outcomes(forecasts.forward_targets(estimates), actuals)
-        .select(*VINTAGE, per_basis(forecast="{}_eps", actual="{}_actual"))
-        .groupBy(*VINTAGE, "basis")
+        .groupBy(*VINTAGE)
         .agg(
-            F.sum("forecast").alias("forward_eps"),
-            F.sum("actual").alias("realized_eps"),
-            F.count("actual").alias("published"),
+            *(F.sum(f"{basis}_eps").alias(f"{basis}_forward") for basis in BASES),
+            *(F.sum(f"{basis}_actual").alias(f"{basis}_realized") for basis in BASES),
+            *(F.count(f"{basis}_actual").alias(f"{basis}_published") for basis in BASES),
         )
-        .where(f"published = {FORWARD_QUARTERS}")
     )
-    markets = actuals.selectExpr("index_id", "yr_qtr AS vintage", "price", "real_int_rate")
-    return sums.join(markets, VINTAGE).select(
-        *VINTAGE,
-        "basis",
-        "forward_eps",
-        "realized_eps",
-        equity_premium(F.col("forward_eps")).alias("forward_premium"),
-        equity_premium(F.col("realized_eps")).alias("realized_premium"),
+    return (
+        sums.join(actuals.selectExpr("index_id", "yr_qtr AS vintage", "price", "real_int_rate"), VINTAGE)
+        .select("*", per_basis(forward_eps="{}_forward", realized_eps="{}_realized", published="{}_published"))
+        .where(f"published = {FORWARD_QUARTERS}")
+        .select(
+            *VINTAGE,
+            "basis",
+            "forward_eps",
+            "realized_eps",
+            equity_premium(F.col("forward_eps")).alias("forward_premium"),
+            equity_premium(F.col("realized_eps")).alias("realized_premium"),
+        )
     )
 
 

@@ -39,10 +39,7 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
 
     The index folders are listed on the executors. Materialize the result to hold on to one state of them.
     """
-    root = qualified(spark, root)
-    if not exists(root):
-        raise FileNotFoundError(f"there is no folder {root}")
-    top = expand_rows(spark.range(1, numPartitions=1).select(F.lit(root)), entries, ENTRIES)
+    top = expand_rows(spark.range(1, numPartitions=1).select(F.lit(_existing(spark, root))), entries, ENTRIES)
     folders = top.where("NOT is_file").select("path").repartition(task_count(spark), "path")
     return _named(expand_rows(folders, entries, ENTRIES).where("is_file")).select(*FILE, "size_bytes", "path")
 
@@ -51,7 +48,7 @@ def watch_inbox(spark: SparkSession, root: str, files_per_batch: int) -> DataFra
     """A stream of the names of arriving files. Pass each batch through :func:`arrived_among`."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
     arrivals = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return _named(arrivals.load(qualified(spark, root))).select(*FILE)
+    return _named(arrivals.load(_existing(spark, root))).select(*FILE)
 
 
 def arrived_among(listed: DataFrame, batch: DataFrame) -> DataFrame:
@@ -101,6 +98,13 @@ def deliver(workbooks: DataFrame, root: str) -> None:
     for_each_row(workbooks.select("content", *FILE), lambda content, *file: write_new(_location(root, *file), content))
 
 
+def _existing(spark: SparkSession, root: str) -> str:
+    location = qualified(spark, root)
+    if not exists(location):
+        raise FileNotFoundError(f"there is no folder {location}")
+    return location
+
+
 def _location(root: str, index_id: str, file_name: str) -> str:
     return f"{root}/{safe_name(index_id)}/{safe_name(file_name)}"
 

@@ -25,12 +25,13 @@ def follow_arrivals(
     store: Store, arrivals: DataFrame, naming: Naming = NAMING, every: str | None = None
 ) -> StreamingQuery:
     """Keep each quarter's count of files, newest file and count of late files in :data:`DELIVERY_LEDGER`."""
-    dated = ledger.earnings_arrivals(arrivals, naming).withColumnRenamed("arrived_at", "first_arrived_at")
+    dated = ledger.earnings_arrivals(arrivals, naming).where("file_date IS NOT NULL")
     return commit_batches(dated, store, "arrivals", [_update_ledger], every=every)
 
 
 def _update_ledger(batch: Batch) -> None:
     draft, years = batch.draft, years_in(batch.rows, "yr_qtr")
-    files = draft.read(FIRST_ARRIVALS, years).unionByName(batch.rows).groupBy(*FILE, "file_date", "yr_qtr")
+    news = batch.rows.withColumnRenamed("arrived_at", "first_arrived_at")
+    files = draft.read(FIRST_ARRIVALS, years).unionByName(news).groupBy(*FILE, "file_date", "yr_qtr")
     draft.write(FIRST_ARRIVALS, files.agg(F.min("first_arrived_at").alias("first_arrived_at")), years)
     draft.write(DELIVERY_LEDGER, ledger.quarterly_deliveries(draft.read(FIRST_ARRIVALS, years)), years)
