@@ -99,7 +99,10 @@ def test_an_index_waits_for_a_sound_rate_workbook_without_holding_up_others(site
         site.drop_earnings(MAY, index_id)
     site.drop("real-rate.xlsx", rate_book([(MAY, 1.0), ("5/16/2025", 1.0)]), "undated")
     reasons = [("none", "there is no rate workbook"), ("undated", "the rate workbook has a row without a date")]
-    assert_same_rows(site.refresh().halted_indices(), reasons)
+    site.drop_rates("idle")
+    reasons.append(("idle", "there is no usable earnings workbook"))
+    site.refresh()
+    assert_same_rows(site.store.current().read(refresh_module.SKIPPED_INDICES), reasons)
     assert set(site.stored(ACTUALS, "index_id", "yr_qtr")) == {path.name for path in site.archive.iterdir()} == {"a"}
 
     site.drop_rates("undated")

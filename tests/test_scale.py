@@ -11,10 +11,13 @@ from tests.support.comparing import assert_same_rows, run_sql
 from tests.support.frames import frame
 from tests.support.settings import AS_AT_SCALE, configured
 from yieldgap import queries
+from yieldgap.models import peers
 from yieldgap.operators import premium, releases
 from yieldgap.operators.skew import OrderedChunks, lookup
 from yieldgap.plans import bookkeeping
 from yieldgap.schemas import ACTUALS, ESTIMATES, FORECAST_RELEASES, MEASURES
+from yieldgap.sources.dataset import read_table
+from yieldgap.sources.scratch import materialize
 
 QUERIES = queries.catalogue()
 
@@ -89,6 +92,18 @@ def test_a_third_of_all_indices_may_tie_in_a_ranking(spark):
         assert_same_rows(premium.ranking(actuals, estimates).select("index_id", "premium_rank", "ranked"), expected)
 
 
+def test_the_search_for_peers_has_no_cross_join(spark, odd_dir, capsys, monkeypatch):
+    plans = []
+
+    def explain_and_materialize(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(peers, "materialize", explain_and_materialize)
+    explain_and_materialize(peers.nearest_peers(read_table(spark, odd_dir, "sectors"), cell_size=8))
+    assert not re.search("NestedLoop|CartesianProduct", "".join(plans))
+
+
 def test_manifests_read_back_whole_when_they_overflow(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(bookkeeping, "MOST_NAMES", 5)
     expected = run_sql(queries.duckdb_sql()["manifest_write"], odd_dir)

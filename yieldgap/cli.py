@@ -10,6 +10,7 @@ from yieldgap import queries
 from yieldgap.layout import NAMING, Naming
 from yieldgap.operators.index_pages import ANNUAL_PRICE_GROWTH
 from yieldgap.operators.triage import Status
+from yieldgap.operators.wide_forms import SERIES
 from yieldgap.plans import exchange, rebuild, refresh, reports
 from yieldgap.session import build_session
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, StoreError
@@ -24,11 +25,6 @@ FOLDERS = {
     "output": "receives the published tables",
     "data": "holds a dataset of Parquet tables",
 }
-IMPORTS = {
-    "actuals": exchange.import_history,
-    "estimates": exchange.import_vintages,
-    "sectors": exchange.import_sectors,
-}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,12 +72,18 @@ def _export(spark: SparkSession, options: Options) -> None:
     vintages = sorted(row.vintage for row in estimates.select("vintage").distinct().collect())
     exchange.export_history(source.read(ACTUALS), output)
     exchange.export_vintages(estimates, output, vintages)
-    exchange.export_sectors(source.read(SECTORS), output)
+    exchange.export_sectors(source.read(SECTORS), output, options.series)
 
 
 def _import(spark: SparkSession, options: Options) -> None:
     """Merge a Parquet table in one of the older forms into the store."""
-    IMPORTS[options.table](spark.read.parquet(options.path, mergeSchema=True), Store(spark, options.store))
+    rows, store = spark.read.parquet(options.path, mergeSchema=True), Store(spark, options.store)
+    if options.table == ACTUALS.name:
+        exchange.import_history(rows, store)
+    elif options.table == ESTIMATES.name:
+        exchange.import_vintages(rows, store)
+    else:
+        exchange.import_sectors(rows, store, options.series)
 
 
 def _restore(spark: SparkSession, options: Options) -> None:
@@ -129,10 +131,12 @@ def _parser() -> argparse.ArgumentParser:
     index_reports = command("index-reports", _index_reports, "store", "output")
     index_reports.add_argument("--growth", type=float, default=ANNUAL_PRICE_GROWTH, help="yearly growth of the price")
     command("sector-reports", _sector_reports, "store", "output")
-    command("export", _export, "store", "output")
+    exporting = command("export", _export, "store", "output")
     importing = command("import", _import, "store")
-    importing.add_argument("table", choices=IMPORTS)
+    importing.add_argument("table", choices=[ACTUALS.name, ESTIMATES.name, SECTORS.name])
     importing.add_argument("path", help="Parquet file or folder")
+    for wide in (exporting, importing):
+        wide.add_argument("--series", nargs="+", default=SERIES, help="the index and sectors that have columns")
     command("restore", _restore, "store").add_argument("--version", type=int, help="default: the one before")
     command("tables", _tables, "store")
     query = command("query", _query, "data")
@@ -151,7 +155,7 @@ def _summarize(report: refresh.RefreshReport, options: Options) -> None:
     if report.counts[Status.REJECTED]:
         _print(report.rejected_files(), options)
     if report.counts[Status.HALTED]:
-        _print(report.halted_indices(), options)
+        _print(report.skipped_indices(), options)
 
 
 def _print(rows: DataFrame, options: Options) -> None:

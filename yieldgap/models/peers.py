@@ -35,7 +35,7 @@ def nearest_peers(sectors: DataFrame, peers: int = 5, cell_size: int = CELL_SIZE
     """Each index's nearest others by the Euclidean ``distance`` of their mixes, numbered by ``peer_rank``."""
     space = mix_space(sectors, own_axes=24, shared_axes=8)
     depth = math.ceil(math.log(max(space.points.count() / cell_size, 1), FAN_OUT))
-    members = space.points.withColumn("cell", F.lit(0).cast("long"))
+    members = materialize(space.points.withColumn("cell", F.lit(0).cast("long")))
     for level in range(depth):
         members = materialize(_cut_cells(MixSpace(members, space.axes), level))
 

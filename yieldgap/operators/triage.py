@@ -102,7 +102,11 @@ def pick_winners(screened: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
-def halted_indices(outcomes: DataFrame) -> DataFrame:
-    """The indices that a refresh left alone because they were not ready, with the reason."""
-    halted = outcomes.where(has_status(Status.RATES, Status.HALTED) & F.isnotnull("reason"))
-    return halted.select("index_id", "reason").distinct()
+def skipped_indices(outcomes: DataFrame) -> DataFrame:
+    """The indices that were halted or had no earnings file to go on, each with the ``reason``."""
+    halt = F.max(F.when(has_status(Status.RATES, Status.HALTED), F.col("reason")))
+    indices = outcomes.groupBy("index_id").agg(
+        F.coalesce(halt, F.lit("there is no usable earnings workbook")).alias("reason"),
+        F.bool_or(has_status(Status.SEEN, Status.READ, Status.STALE)).alias("served"),
+    )
+    return indices.where("NOT served").drop("served")

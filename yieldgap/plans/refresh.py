@@ -2,7 +2,8 @@
 
 1. List the inboxes, and decode only rate workbooks and earnings files that no manifest lists.
 2. Decide what becomes of each file, and write that down as the ``outcomes`` table.
-3. Merge the winners into ``actuals``, ``sectors`` and ``estimates``, and copy rejected files to ``quarantine``.
+3. Merge the winners into ``actuals``, ``sectors`` and ``estimates``; quarantine rejected files and list
+   the ``skipped_indices``.
 4. Save the manifests, then publish all of it as one new version.
 5. Copy the recorded files to the archive.
 
@@ -48,6 +49,7 @@ OUTCOMES = Table(
         path=STRING,
     ),
 )
+SKIPPED_INDICES = Table("skipped_indices", record(index_id=STRING, reason=STRING))
 # The workbook behind each forecast that the latest refresh brought in.
 TRACED_ESTIMATES = ESTIMATES.plus(source_file=STRING)
 
@@ -69,8 +71,8 @@ class RefreshReport:
     def rejected_files(self) -> DataFrame:
         return self.outcomes.where(has_status(Status.REJECTED)).select(*FILE, "reason")
 
-    def halted_indices(self) -> DataFrame:
-        return triage.halted_indices(self.outcomes)
+    def skipped_indices(self) -> DataFrame:
+        return triage.skipped_indices(self.outcomes)
 
 
 def refresh(
@@ -133,8 +135,7 @@ class Intake:
         report = self._decide(files, sheets.outlines(cells, rows), quarter_rates, manifests)
         outcomes = report.outcomes
 
-        rejected = outcomes.where(has_status(Status.REJECTED) & F.isnotnull("path"))
-        jobs = [lambda: inbox.copy_to(rejected, f"{self.draft.store.root}/quarantine")]
+        jobs = [lambda: self._set_aside(outcomes)]
         if report.counts[Status.READ]:
             jobs.append(lambda: self._merge_forecasts(rows, outcomes.where(has_status(Status.READ))))
         if report.history_files:
@@ -162,6 +163,12 @@ class Intake:
         log.info("files by status: %s", dict(counts))
         return RefreshReport(outcomes, counts, history_files=sum(number for _, _, number in tally))
 
+    def _set_aside(self, outcomes: DataFrame) -> None:
+        """Copy rejected files to the quarantine, and list the indices that someone should look at."""
+        rejected = outcomes.where(has_status(Status.REJECTED) & F.isnotnull("path"))
+        inbox.copy_to(rejected, f"{self.draft.store.root}/quarantine")
+        self.draft.write(SKIPPED_INDICES, triage.skipped_indices(outcomes))
+
     def _merge_history(self, cells: DataFrame, rows: DataFrame, quarter_rates: DataFrame, files: DataFrame) -> None:
         """Quarters first: sector years take their rate from the merged quarters."""
         draft = self.draft
