@@ -98,6 +98,13 @@ def test_there_are_eight_families_unless_mixes_are_fewer(spark, distinct, names,
     assert_same_rows(totals, [(*row, 1.0) for row in found.members.groupBy("cluster_id").count().collect()])
 
 
+@pytest.mark.parametrize(("distinct", "copies"), [(2, 1), (5, 1), (7, 3), (9, 1)])
+def test_a_handful_of_indices_with_all_ten_sectors(spark, distinct, copies):
+    random = Random(distinct)
+    sectors = sectors_of(spark, [{f"s{n}": random.random() for n in range(10)} for _ in range(distinct)] * copies)
+    assert_sound_families(families.mix_families(sectors).members, mixes_of(sectors), min(distinct, 8))
+
+
 def test_families_that_k_means_leaves_empty_are_founded(spark, monkeypatch):
     monkeypatch.setattr(families, "_k_means", lambda space, _: space.points.withColumn("family", F.lit(0)))
     sectors = sectors_of(spark, random_mixes(3, 5) * 2)

@@ -53,9 +53,11 @@ def _k_means(space: MixSpace, count: int) -> DataFrame:
     scatter = points.selectExpr(f"({variance}) * count(*)").first()[0]
     if not scatter or count < 2:
         return points.selectExpr("index_id", "mix", "0 AS family")
+    # The block solver, which Spark may pick by itself, fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=count, solver="row", maxIter=100, tol=1e-5, predictionCol="family")
     models = []
     for seed in range(STARTS):
-        models.append(KMeans(k=count, seed=seed, maxIter=100, tol=1e-5, predictionCol="family").fit(points))
+        models.append(k_means.setSeed(seed).fit(points))
         if models[-1].summary.trainingCost <= (1 - GOOD_FIT) * scatter:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)
