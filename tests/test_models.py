@@ -208,3 +208,13 @@ def test_without_any_history_the_models_say_nothing(spark, tmp_path):
     assert_same_rows(corrected.select("predicted"), [(5.0,), (0.0,)])
     misses = forecast_bias.predict_misses(estimates, actuals, str(tmp_path / "other")).rows
     assert_same_rows(misses.select("miss_probability"), [(0.5,), (0.5,)])
+
+
+def test_two_examples_with_equal_features_are_enough_to_fit(spark, tmp_path):
+    rows = [(index_id, quarter, quarter) for index_id in "ab" for quarter in ("2022-Q4", "2023-Q1")]
+    estimates = frame(spark, ESTIMATES, "index_id vintage yr_qtr", rows, op_eps=10.0)
+    actuals = frame(spark, ACTUALS, "index_id op_eps", [("a", 9.4), ("b", 10.2)], yr_qtr="2022-Q4")
+    corrected = forecast_bias.correct_forecasts(estimates, actuals, str(tmp_path / "one")).rows
+    assert_same_rows(corrected.select("predicted"), [(9.8,), (9.8,)], tolerance=1e-4)
+    misses = forecast_bias.predict_misses(estimates, actuals, str(tmp_path / "other")).rows
+    assert_same_rows(misses.select("miss_probability"), [(0.5,), (0.5,)], tolerance=1e-4)
