@@ -9,7 +9,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -86,6 +86,14 @@ def read_bytes(location: str) -> bytes:
         return stream.readall()
 
 
+def read_ranges(location: str, ranges: Iterable[tuple[int, int]]) -> Iterator[bytes]:
+    """The bytes at each ``(offset, length)`` of a file, without reading the rest of it."""
+    system, path = _locate(location)
+    with system.open_input_file(path) as file:
+        for offset, length in ranges:
+            yield file.read_at(length, offset)
+
+
 def write_new(location: str, content: bytes) -> bool:
     """Write a file unless it exists, and tell whether it was written.
 
