@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from yieldgap.llm import spans
 from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, merge_spans, offsets_of, spread
 from yieldgap.llm.fm_index import FMIndex
-from yieldgap.llm.frames import share, utf8
+from yieldgap.llm.frames import identified, match_identities, share, utf8
 from yieldgap.sources.scratch import materialize
 
 SHARD_BYTES = 4 << 20
@@ -91,6 +91,12 @@ def find_contamination(
     )
 
 
+def keep_clean(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
+    found = find_contamination(identified(documents), benchmark, window_words)
+    return match_identities(documents, materialize(found.where("n_hit > 0").select("doc_id")), "anti")
+
+
 def _search_shards(texts: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
     shared = share(texts.sparkSession, windows)
 

@@ -39,6 +39,17 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def identified(documents: DataFrame) -> DataFrame:
+    """The texts under a ``doc_id`` that tells documents apart even if ids are null or reused. Null ids sort last."""
+    return documents.select(_identity(documents).alias("doc_id"), "text")
+
+
+def match_identities(documents: DataFrame, identities: DataFrame, how: str) -> DataFrame:
+    """The ``semi`` or ``anti`` join of documents to a materialized table of ids that :func:`identified` gave."""
+    listed = broadcast_if_small(identities.select("doc_id"), 48)
+    return documents.join(listed, _identity(documents) == listed["doc_id"], how)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, which executors need not have installed."""
 
@@ -47,3 +58,8 @@ def share(spark: SparkSession, value: object) -> Broadcast:
             return pickle.loads, (cloudpickle.dumps(value),)
 
     return spark.sparkContext.broadcast(WithCode())
+
+
+def _identity(documents: DataFrame) -> Column:
+    doc_id = documents["doc_id"]
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(documents["text"]).alias("text"))

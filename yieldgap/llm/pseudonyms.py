@@ -187,9 +187,15 @@ FORMATS = (
         lambda value: value.rlike(r"\d") & value.rlike(r"\D"),
         lambda value, cipher: _permute_characters(value, cipher, "token", letters=6),
     ),
+    Format(
+        "token",
+        "A[KS]IA[0-9A-Z]{16}",
+        lambda _: F.lit(True),
+        lambda value, cipher: F.overlay(value, _permute_characters(F.substr(value, F.lit(5)), cipher, "key id"), 5),
+    ),
 )
 # Nearly every word fails this first look, which spares it the patterns.
-PROMISING = rf"(?=[\d(+]|[A-Za-z]{{0,128}}+(?:[\d_%+@-]|\.\S)|{MONTH_NAME} \d)"
+PROMISING = rf"(?=[\d(+]|[A-Za-z]{{0,128}}+(?:[\d_%+@-]|\.\S)|{MONTH_NAME} \d|A[KS]IA)"
 CANDIDATE = f"{BEFORE}{PROMISING}(?:{'|'.join(form.pattern for form in FORMATS)}){AFTER}"
 
 
@@ -197,8 +203,8 @@ def replace_values(text: Column, key: str, reverse: bool = False) -> Column:
     """A struct of the ``text`` with pseudonyms and the ``kinds`` of the values replaced, in order.
 
     Covers card numbers (Luhn), IBANs (modulo 97), US social security numbers, IPv4 addresses, phone numbers, real
-    dates from 1900 to 2099 (month first if written with slashes), ASCII e-mail addresses and long hexadecimal
-    tokens. Whatever fails its validation stays, and so does a null text. ``reverse`` restores the originals.
+    dates from 1900 to 2099 (month first if written with slashes), ASCII e-mail addresses, long hexadecimal tokens
+    and cloud access key ids. What fails its validation stays, as does a null text. ``reverse`` restores originals.
     """
     cipher = Feistel(key, inverse=reverse)
 

@@ -5,17 +5,33 @@ The dataset has the tables ``documents`` (doc_id, text, lang, source, n_chars),
 the query returns counts and digests of it. ``sql/<name>.sql`` states a query's result for DuckDB, where SQL can.
 """
 
+import os
+from datetime import UTC, datetime
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldgap.llm import decontamination, pseudonyms, quality, simhash
+from yieldgap.llm import (
+    decontamination,
+    packing,
+    pseudonyms,
+    quality,
+    repeats,
+    simhash,
+    spans,
+    templates,
+    toxicity,
+    warc,
+)
 from yieldgap.llm.frames import fields_of
+from yieldgap.llm.tokenizing import Encoder
 from yieldgap.sources.dataset import table_path
+from yieldgap.sources.scratch import new_folder
 
 # Spark hides settings with "secret" in their name from its logs. The trial key is public and protects nothing.
 KEY_SETTING, TRIAL_KEY = "spark.yieldgap.pseudonyms.secret", "trial key"
+VOCABULARY, END_ID = "word_bpe_49k.json", 2
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +46,50 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, TRIAL_KEY)
 
 
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the production vocabulary, from ``$TOKENIZER_DIR`` by default, and give each piece a checksum."""
+    encoder = Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), END_ID)
+    pieces = packing.pack_documents(documents, encoder).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that repeat, and a digest of the rest."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        spans.total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens."""
+    return packed_pieces(read(spark, data_dir, "documents")).drop("ids")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = templates.extract_main_text(read(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, then look up every URL in the index and read its records back."""
+    pages, folder = read(spark, data_dir, "pages"), new_folder(spark, "archive")
+    warc.write_archive(pages, folder, datetime.now(UTC))
+    return warc.fetch(pages, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity from 0 to 3. The labels only flag, so their grades are derived."""
+    documents = read(spark, data_dir, "documents")
+    flags = read(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    model = toxicity.fit_severity(toxicity.grade_flags(toxicity.draw_sample(documents, flags)))
+    return toxicity.score_severity(documents, model)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements and failed rules, and the verdicts of the base and the production policy."""
     verdicts = quality.apply_policy(quality.rule_ledger(read(spark, data_dir, "documents")))

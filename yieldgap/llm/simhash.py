@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.llm.components import connected_components
-from yieldgap.llm.frames import utf8
+from yieldgap.llm.frames import identified, match_identities, utf8
 from yieldgap.operators.skew import lookup
 from yieldgap.sources import scratch
 from yieldgap.sources.scratch import Materialize
@@ -70,6 +70,19 @@ def near_duplicates(
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_per_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """Of each group of :func:`near_duplicates`, the row with the least id, with all its columns.
+
+    Null ids come last. Of rows that are equal in id and text, any one stays. Only the rows that go are listed and
+    joined, so texts are not shuffled while that list is small.
+    """
+    groups = near_duplicates(identified(documents), shingle_words, max_distance)
+    rows = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
+    listed = scratch.materialize(rows.where("count > 1 OR NOT stays"))
+    repeated = match_identities(documents, listed.where("stays"), "semi").dropDuplicates(["doc_id", "text"])
+    return match_identities(documents, listed, "anti").union(repeated)
+
+
 def close_pairs(distinct: DataFrame, max_distance: int, bucket_size: int, materialize: Materialize) -> DataFrame:
     """Each pair ``low < high`` of a table's distinct ``fingerprint`` values within the distance, once."""
     # A bucket with no more free bits than the distance cannot be split, and cannot be larger than this.
