@@ -121,4 +121,6 @@ def _split_buckets(rows: DataFrame, masks: list[int], max_distance: int) -> Data
     """Put each row in the next finer buckets. A bucket's members differ only in its ``free_bits``."""
     cases = (f"{mask}L, array({'L, '.join(map(str, narrower_masks(mask, max_distance)))}L)" for mask in masks)
     finer = rows.selectExpr("fingerprint", f"explode(map({', '.join(cases)})[free_bits]) AS free_bits")
+    # Two buckets of one fingerprint overlap, and may have a finer bucket in common.
+    finer = finer.distinct() if len(masks) > 1 else finer
     return finer.withColumn("fixed_bits", F.expr("fingerprint & ~free_bits"))

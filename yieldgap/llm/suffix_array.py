@@ -1,4 +1,4 @@
-"""Distributed suffix sorting by the difference cover modulo 3 (Kärkkäinen and Sanders, 2003; Kulla and Sanders, 2007).
+"""Distributed suffix sorting by the difference cover modulo 3 (Kärkkäinen and Sanders, 2003).
 
 1. Sort the triples at the *sampled* positions, 1 and 2 modulo 3, and name each by its rank.
 2. Recurse on the string of names, two thirds as long, which ranks the sampled suffixes.
