@@ -5,8 +5,10 @@ sample of labelled documents, and then scores every document where it is read, w
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ from yieldgap.llm.frames import utf8
 from yieldgap.llm.ordinal import sigmoid
 from yieldgap.sources.scratch import workspace
 
-STEM_BYTES = 4
+STEM_BYTES = range(3, 10)
+CACHED_WORDS = 1 << 18
 CHUNK_BYTES = 4 << 20
 # A feature is kept if the mean grade of its documents is this many standard errors above the mean of all.
 LEAST_Z = 3.0
@@ -28,10 +31,14 @@ SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for b
 SCORES = "expected_severity double, toxic_probability double, grade long, toxic boolean"
 
 
-def text_features(text: bytes) -> set[int]:
+def word_features(word: bytes) -> list[int]:
+    """The word itself and its beginnings, through which rare forms learn from common ones."""
+    return [zlib.crc32(word), *(zlib.crc32(word[:size] + b"-") for size in STEM_BYTES if size < len(word))]
+
+
+def text_features(text: bytes, of_word: Callable[[bytes], Iterable[int]] = word_features) -> list[int]:
     words = set(text.decode(errors="replace").lower().encode().translate(SEPARATORS).split())
-    stems = {word[:STEM_BYTES] + b"-" for word in words if len(word) > STEM_BYTES}
-    return set(map(zlib.crc32, words | stems))
+    return sorted(set(chain.from_iterable(map(of_word, words))))
 
 
 @dataclass(frozen=True)
@@ -52,10 +59,14 @@ class SeverityModel:
     grades: np.ndarray
     thresholds: np.ndarray
 
-    def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """For each text, the probability of each grade."""
-        scores = [sum(map(self.weights.get, sorted(text_features(text) & self.weights.keys()))) for text in texts]
-        return np.diff(sigmoid(self.thresholds - np.array(scores)[:, None]), prepend=0, append=1)
+    def scorer(self) -> Callable[[bytes], float]:
+        """A function that sums the weights of a text's features, and remembers those of frequent words."""
+        weighted = lru_cache(CACHED_WORDS)(lambda word: tuple(filter(self.weights.get, word_features(word))))
+        return lambda text: sum(map(self.weights.get, text_features(text, weighted)))
+
+    def probabilities(self, scores: np.ndarray) -> np.ndarray:
+        """For each score, the probability of each grade."""
+        return np.diff(sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
 
 def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 2_000) -> Sample:
@@ -67,7 +78,7 @@ def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_by_size(batches, "text", CHUNK_BYTES):
-            features = pa.array((list(text_features(text.as_py())) for text in chunk["text"]), pa.list_(pa.int64()))
+            features = pa.array((text_features(text.as_py()) for text in chunk["text"]), pa.list_(pa.int64()))
             yield chunk.select(["ticket", "grade"]).append_column("features", features)
 
     graded = labels.select("doc_id", F.col("grade").cast("long")).dropna().groupBy("doc_id").max("grade")
@@ -114,16 +125,19 @@ def grade_flags(sample: Sample, n_grades: int = 3) -> Sample:
     return replace(sample, grades=flagged * (1 + np.searchsorted(cuts, evidence)))
 
 
-def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
+def score_severity(documents: DataFrame, model: SeverityModel, flag_from: float = 0.2) -> DataFrame:
     """For every row: ``doc_id``, the ``expected_severity``, the probability of a grade above 0, the median
-    ``grade``, and whether that is ``toxic``. A null text is scored as an empty one, by the thresholds alone.
+    ``grade``, and whether it is ``toxic``. A null text is scored as an empty one, by the thresholds alone.
+
+    A document is toxic from the probability ``flag_from`` on. The default weighs a miss as four false alarms.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = model.scorer()
         for chunk in chunks_by_size(batches, "text", CHUNK_BYTES):
-            chances = model.probabilities(chunk["text"].to_pylist())
-            median = model.grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
-            columns = [chunk["doc_id"], chances @ model.grades, chances @ (model.grades > 0), median, median > 0]
+            chances = model.probabilities(np.fromiter(map(scorer, chunk["text"].to_pylist()), float))
+            toxic, median = chances @ (model.grades > 0), model.grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
+            columns = [chunk["doc_id"], chances @ model.grades, toxic, median, toxic >= flag_from]
             yield pa.record_batch(columns, names=schema.names)
 
     texts = documents.select("doc_id", utf8())
