@@ -39,9 +39,9 @@ def sectors_of(spark, mixes: list[dict[str, float]]):
     return frame(spark, SECTORS, "index_id sector op_eps", rows, yr=2024, is_index=False)
 
 
-def random_mixes(count, names, copies=0):
+def random_mixes(count, names, copies=0, own=4):
     random = Random(names)
-    mixes = [{f"s{n}": random.random() for n in random.sample(range(names), 4)} for _ in range(count)]
+    mixes = [{f"s{n}": random.random() for n in random.sample(range(names), own)} for _ in range(count)]
     return mixes + mixes[:1] * copies
 
 
@@ -59,11 +59,19 @@ def test_peers_are_the_nearest(spark, data_dir):
     assert_true_peers(modelling.index_peers(spark, data_dir), mixes_of(read_table(spark, data_dir, "sectors")))
 
 
-@pytest.mark.parametrize(("names", "cell_size"), [(5, 40), (60, 40), (5, 6)], ids=["few", "many names", "tiny cells"])
-def test_peers_stay_exact_across_cells_and_among_copies(spark, monkeypatch, names, cell_size):
-    monkeypatch.setattr(peers, "SEARCHES_PER_TASK", 50)
-    sectors = sectors_of(spark, random_mixes(200, names, copies=100))
-    assert_true_peers(peers.nearest_peers(sectors, cell_size=cell_size), mixes_of(sectors))
+@pytest.mark.parametrize(
+    ("count", "names", "own", "cell_size"),
+    [(200, 5, 4, 40), (200, 60, 4, 40), (200, 5000, 4, 40), (3000, 10, 10, 200), (3000, 300, 10, 200)],
+)
+def test_nine_in_ten_peers_are_found_across_cells_and_among_copies(spark, count, names, own, cell_size):
+    sectors = sectors_of(spark, random_mixes(count, names, copies=100, own=own))
+    mixes, found = mixes_of(sectors), peers.nearest_peers(sectors, cell_size=cell_size).toPandas()
+    ours, theirs = (mixes.index.get_indexer(found[column]) for column in ("index_id", "peer_id"))
+    assert len(set(zip(ours, theirs))) == len(found) == 5 * len(mixes) and (ours != theirs).all()
+    assert np.allclose(found.distance, np.linalg.norm(mixes.values[ours] - mixes.values[theirs], axis=1), 0, 1e-12)
+    squares = (mixes.values**2).sum(axis=1)
+    fifth = np.sort(squares + squares[:, None] - 2 * mixes.values @ mixes.values.T)[:, 5]
+    assert (found.distance**2 <= fifth[ours] + 1e-9).mean() >= 0.9
 
 
 def test_a_lone_index_has_no_peers(spark):
@@ -98,6 +106,13 @@ def test_there_are_eight_families_unless_mixes_are_fewer(spark, distinct, names,
     assert_same_rows(totals, [(*row, 1.0) for row in found.members.groupBy("cluster_id").count().collect()])
 
 
+@pytest.mark.parametrize(("common", "rare", "own"), [(96, 64, 3), (0, 3000, 20)])
+def test_families_are_formed_on_true_mixes_however_many_names_there_are(spark, common, rare, own):
+    tiny = {f"common{n}": 0.001 for n in range(common)}
+    sectors = sectors_of(spark, [mix | tiny for mix in random_mixes(400, rare, own=own)])
+    assert_sound_families(families.mix_families(sectors).members, mixes_of(sectors), 8)
+
+
 @pytest.mark.parametrize(("distinct", "copies"), [(2, 1), (5, 1), (7, 3), (9, 1)])
 def test_a_handful_of_indices_with_all_ten_sectors(spark, distinct, copies):
     random = Random(distinct)
@@ -106,7 +121,7 @@ def test_a_handful_of_indices_with_all_ten_sectors(spark, distinct, copies):
 
 
 def test_families_that_k_means_leaves_empty_are_founded(spark, monkeypatch):
-    monkeypatch.setattr(families, "_k_means", lambda space, _: space.points.withColumn("family", F.lit(0)))
+    monkeypatch.setattr(families, "_k_means", lambda points, _: points.withColumn("family", F.lit(0)))
     sectors = sectors_of(spark, random_mixes(3, 5) * 2)
     assert_sound_families(families.mix_families(sectors).members, mixes_of(sectors), 3)
 

@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.models.mixes import MixSpace, mix_space
+from yieldgap.models.mixes import MIX_DECIMALS, sector_mixes, with_vectors
 from yieldgap.sources.scratch import materialize
 
-# Mixes that agree to this many decimals are the same mix.
-MIX_DECIMALS = 12
 # K-means can settle on a poor grouping. It starts again until one explains this much of the variance.
 GOOD_FIT = 0.5
 STARTS = 5
@@ -31,7 +28,7 @@ class Families:
 
 def mix_families(sectors: DataFrame, count: int = 8) -> Families:
     """Group all indices into ``count`` families, or into one per distinct mix if those are fewer."""
-    assigned = _k_means(mix_space(sectors, own_axes=96, shared_axes=32), count)
+    assigned = _k_means(with_vectors(materialize(sector_mixes(sectors))), count)
     means = materialize(_means(assigned))
     taken = {row.family for row in means.select("family").distinct().collect()}
     # K-means may leave families empty. The mix that is farthest from its mean founds each of them.
@@ -45,12 +42,11 @@ def mix_families(sectors: DataFrame, count: int = 8) -> Families:
     return Families(members, means.select("cluster_id", "size", "sector", "mean_share"))
 
 
-def _k_means(space: MixSpace, count: int) -> DataFrame:
+def _k_means(points: DataFrame, count: int) -> DataFrame:
     """Each index with its ``mix`` and the number of its ``family``."""
-    settled = F.transform("position", lambda share: F.round(share, MIX_DECIMALS))
-    points = space.points.withColumn("features", array_to_vector(settled))
-    variance = " + ".join(f"var_pop(position[{axis}])" for axis in range(space.axes))
-    scatter = points.selectExpr(f"({variance}) * count(*)").first()[0]
+    shares = points.selectExpr("explode(mix) AS (sector, share)").groupBy("sector")
+    sums = shares.agg(F.sum("share").alias("total"), F.expr("sum(share * share) AS squares"))
+    scatter = sums.selectExpr(f"round(sum(squares - total * total / {points.count()}), {MIX_DECIMALS})").first()[0]
     if not scatter or count < 2:
         return points.selectExpr("index_id", "mix", "0 AS family")
     # The block solver, which Spark may pick by itself, fails if there are fewer distinct points than clusters.

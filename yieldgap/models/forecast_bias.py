@@ -27,7 +27,7 @@ from yieldgap.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 LAST_TRAINING_QUARTER = "2022-Q4"
-# Near zero earnings, relative errors explode. Per quarter looked ahead, they count up to this much.
+# Near zero earnings, relative errors explode. Per quarter looked ahead, they count up to this much by default.
 LARGEST_ERROR = 0.1
 # The habit of all indices weighs as much as this many of an index's own forecasts.
 PRIOR_FORECASTS = 4
@@ -42,29 +42,35 @@ class Scored:
     metrics: dict[str, float | None]
 
 
-def forecast_cases(estimates: DataFrame, actuals: DataFrame) -> DataFrame:
+def forecast_cases(estimates: DataFrame, actuals: DataFrame, largest_error: float = LARGEST_ERROR) -> DataFrame:
     """Every forecast that looks ahead, with its outcome and its :data:`FEATURES`.
 
-    ``surprise`` is the outcome's relative excess over the forecast, per quarter looked ahead.
+    ``surprise`` is the outcome's relative excess over the forecast, per quarter looked ahead. It and the features
+    are winsorized at ``largest_error``, which keeps the fit robust; infinity turns that off.
     """
+    surprise = _per_quarter(F.expr("actual - forecast"), largest_error)
     return (
         forecasts.with_outcomes(estimates.where("op_eps IS NOT NULL AND yr_qtr >= vintage"), actuals)
         .withColumn("horizon", forecasts.horizon())
         .selectExpr(*VINTAGE, "yr_qtr", "horizon", "op_eps AS forecast", "op_actual AS actual")
-        .withColumns({"missed": F.expr("actual < forecast"), "surprise": _per_quarter(F.expr("actual - forecast"))})
+        .withColumns({"missed": F.expr("actual < forecast"), "surprise": surprise})
         .transform(_with_habit)
-        .transform(_with_pullback)
+        .transform(_with_pullback, largest_error)
     )
 
 
 def correct_forecasts(
-    estimates: DataFrame, actuals: DataFrame, model_folder: str, trained_until: str = LAST_TRAINING_QUARTER
+    estimates: DataFrame,
+    actuals: DataFrame,
+    model_folder: str,
+    trained_until: str = LAST_TRAINING_QUARTER,
+    largest_error: float = LARGEST_ERROR,
 ) -> Scored:
     """Estimate the outcome of each later forecast as ``predicted``, by regressing surprises on the features.
 
     With nothing to learn from, forecasts stand as they are.
     """
-    training, later = _split(forecast_cases(estimates, actuals), "surprise", trained_until)
+    training, later = _split(forecast_cases(estimates, actuals, largest_error), "surprise", trained_until)
     model = _saved_model(LinearRegression(solver="normal", regParam=1e-6), training, model_folder)
     scored = model.transform(later) if model else later.withColumn("prediction", F.lit(0.0))
     predicted = "forecast + abs(forecast) * prediction * (horizon + 1) AS predicted"
@@ -78,13 +84,18 @@ def correct_forecasts(
 
 
 def predict_misses(
-    estimates: DataFrame, actuals: DataFrame, model_folder: str, trained_until: str = LAST_TRAINING_QUARTER
+    estimates: DataFrame,
+    actuals: DataFrame,
+    model_folder: str,
+    trained_until: str = LAST_TRAINING_QUARTER,
+    largest_error: float = LARGEST_ERROR,
 ) -> Scored:
     """Give each later forecast of its own quarter the ``miss_probability`` that earnings fall short of it.
 
     Unless the history has both misses and hits to learn from, the chances are even.
     """
-    training, later = _split(forecast_cases(estimates, actuals).where("horizon = 0"), "missed", trained_until)
+    cases = forecast_cases(estimates, actuals, largest_error).where("horizon = 0")
+    training, later = _split(cases, "missed", trained_until)
     model = _saved_model(LogisticRegression(regParam=0.01, tol=1e-4), training, model_folder)
     chance = vector_to_array("probability")[1] if model else F.lit(0.5)
     scored = (model.transform(later) if model else later).withColumn("miss_probability", chance)
@@ -96,10 +107,10 @@ def predict_misses(
     return _report(scored.select(*QUARTER, "forecast", "missed", "miss_probability"), metrics, model_folder)
 
 
-def _per_quarter(difference: Column) -> Column:
+def _per_quarter(difference: Column, largest_error: float) -> Column:
     """A difference in earnings, relative to the forecast and per quarter looked ahead."""
     relative = F.try_divide(difference, F.expr("abs(forecast) * (horizon + 1)"))
-    return F.signum(relative) * F.least(F.abs(relative), F.lit(LARGEST_ERROR))
+    return F.signum(relative) * F.least(F.abs(relative), F.lit(largest_error))
 
 
 def _with_habit(cases: DataFrame) -> DataFrame:
@@ -117,7 +128,7 @@ def _with_habit(cases: DataFrame) -> DataFrame:
     )
 
 
-def _with_pullback(cases: DataFrame) -> DataFrame:
+def _with_pullback(cases: DataFrame, largest_error: float) -> DataFrame:
     """``pullback`` leads from a forecast to the mean of earlier ones for its target, all freed of the habit.
 
     Targets of one vintage err together, so the mean over them is kept as ``vintage_pullback``.
@@ -128,7 +139,7 @@ def _with_pullback(cases: DataFrame) -> DataFrame:
         return F.avg(value).over(earlier) - value
 
     gap = back_to_earlier(F.col("forecast")) + F.col("habit") * back_to_earlier(F.expr("abs(forecast) * (horizon + 1)"))
-    pulled = cases.withColumn("pullback", F.zeroifnull(_per_quarter(gap)))
+    pulled = cases.withColumn("pullback", F.zeroifnull(_per_quarter(gap, largest_error)))
     return pulled.withColumn("vintage_pullback", F.avg("pullback").over(Window.partitionBy(*VINTAGE)))
 
 

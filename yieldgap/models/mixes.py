@@ -1,20 +1,15 @@
 """An index's sector mix: the share of each sector in all the positive operating earnings it ever had."""
 
-from dataclasses import dataclass
-
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.operators.sector_pages import reported_sectors
-from yieldgap.sources.scratch import materialize
-
-
-@dataclass(frozen=True)
-class MixSpace:
-    """``points`` has each index's ``mix``, a map by sector name, and its ``position`` on ``axes`` axes."""
+from yieldgap.operators.skew import OrderedChunks
+from yieldgap.sources.scratch import materialize, new_folder
 
-    points: DataFrame
-    axes: int
+# Mixes that agree to this many decimals are the same mix.
+MIX_DECIMALS = 12
 
 
 def sector_mixes(sectors: DataFrame) -> DataFrame:
@@ -31,22 +26,24 @@ def sector_mixes(sectors: DataFrame) -> DataFrame:
     )
 
 
-def mix_space(sectors: DataFrame, own_axes: int, shared_axes: int) -> MixSpace:
-    """Place the mixes in a space of bounded dimension, however many sector names there are.
-
-    The most common names get an axis each. Any others are hashed to shared axes, which hold the length of
-    their part of the mix. So positions are never further apart than the mixes are, and exactly as far as
-    long as the own axes suffice.
-    """
-    mixes = materialize(sector_mixes(sectors))
-    usage = mixes.selectExpr("explode(map_keys(mix)) AS sector").groupBy("sector").count()
-    names = [row.sector for row in usage.orderBy(F.desc("count"), "sector").take(own_axes + 1)]
-    coordinates = [F.zeroifnull(F.col("mix")[name]) for name in names[:own_axes]]
-    if len(names) > own_axes:
-        rest = F.map_filter("mix", lambda name, _: ~name.isin(names[:own_axes]))
-        mixes = mixes.withColumn("rest", F.map_entries(rest))
-        for axis in range(shared_axes):
-            square = f"if(pmod(xxhash64(part.key), {shared_axes}) = {axis}, part.value * part.value, 0)"
-            coordinates.append(F.expr(f"sqrt(aggregate(rest, 0D, (sum, part) -> sum + {square}))"))
-    coordinates = coordinates or [F.lit(0.0)]
-    return MixSpace(mixes.select("index_id", "mix", F.array(*coordinates).alias("position")), len(coordinates))
+def with_vectors(mixes: DataFrame) -> DataFrame:
+    """Add to materialized mixes their sparse vectors, ``features``, with an axis for each sector name there is."""
+    parts = mixes.selectExpr("index_id", "explode(mix) AS (sector, share)")
+    chunks = OrderedChunks([], ["sector"])
+    names = chunks.carry(
+        chunks.split(parts.select("sector").distinct()),
+        earlier=F.sum(F.count("*")).over(chunks.earlier),
+        axes=F.sum(F.count("*")).over(chunks.group),
+    )
+    axis = F.zeroifnull("earlier") + F.row_number().over(chunks.within) - 1
+    numbered = parts.join(materialize(names.select("sector", "axes", axis.cast("int").alias("axis"))), "sector")
+    gathered = numbered.groupBy("index_id", "axes").agg(
+        F.sort_array(F.collect_list(F.struct("axis", "sector", "share"))).alias("parts")
+    )
+    shares = f"transform(parts.share, share -> round(share, {MIX_DECIMALS}))"
+    sparse = f"struct(0Y AS type, int(axes) AS size, parts.axis AS indices, {shares} AS values) AS features"
+    points = gathered.selectExpr("index_id", "map_from_arrays(parts.sector, parts.share) AS mix", sparse)
+    # Spark has no function that builds a sparse vector, but reads one from a struct of this shape.
+    location = new_folder(mixes.sparkSession, "vectors")
+    points.write.parquet(location)
+    return mixes.sparkSession.read.schema(points.drop("features").schema.add("features", VectorUDT())).parquet(location)

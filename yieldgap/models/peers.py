@@ -1,152 +1,105 @@
-"""The indices whose sector mix is nearest to each index's own, found exactly without comparing all pairs.
+"""The indices whose sector mix is nearest to each index's own, with a bounded number of comparisons for each.
 
-1. Cut the indices into cells of bounded size, level by level, at the quantiles of each cell's widest axis.
-2. Search each index's own cell. Its last peer there gives a radius that holds all its true peers.
-3. Send the index down the levels to just those other cells whose bounding box reaches into that radius.
-4. Search these too, and keep the nearest of all that were found.
-
-Among equally distant candidates for the last place, any one may be chosen.
+Near mixes share heavy sectors. So an index joins one list for each of its heaviest sectors, each list is cut into
+cells of bounded size along random projections of its own, and true distances are measured inside the cells. Mixes
+with no sector in common are the nearer the shorter they are, so the shortest of all are candidates in every cell.
+The search can miss a peer, but the distances that it gives are exact.
 """
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from yieldgap.models.mixes import MixSpace, mix_space
-from yieldgap.sources.scratch import materialize
+from yieldgap.models.mixes import sector_mixes
+from yieldgap.operators.skew import lookup
+from yieldgap.sources.scratch import Materialize, materialize, workspace
 
-FAN_OUT = 4
-CELL_SIZE = 1024
-SEARCHES_PER_TASK = 20_000
+LISTS = 10
+CELL_SIZE = 2048
+FAN_OUT = 3
 SEARCHES_PER_BLOCK = 128
-BROADCAST_CELLS = 4**7
-# A box must be nearer than the radius by more than noise, or copies of a mix would all visit each other.
+# Squared distances that differ by less are a tie.
 NOISE = 1e-12
 FOUND = pa.schema([("index_id", pa.string()), ("peer_id", pa.string()), ("distance", pa.float64())])
 
 
-def nearest_peers(sectors: DataFrame, peers: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Each index's nearest others by the Euclidean ``distance`` of their mixes, numbered by ``peer_rank``."""
-    space = mix_space(sectors, own_axes=24, shared_axes=8)
-    depth = math.ceil(math.log(max(space.points.count() / cell_size, 1), FAN_OUT))
-    members = materialize(space.points.withColumn("cell", F.lit(0).cast("long")))
-    for level in range(depth):
-        members = materialize(_cut_cells(MixSpace(members, space.axes), level))
-
-    found = _search(members.withColumn("radius", F.lit(math.inf)), members, ["cell"], peers)
-    if depth:
-        found = materialize(found)
-        radius = F.when(F.count("*") == peers, F.max("distance")).alias("radius")
-        searches = members.join(found.groupBy("index_id").agg(radius), "index_id", "left").fillna({"radius": math.inf})
-        visits = _visits(searches, MixSpace(members, space.axes), depth)
-        found = found.unionByName(_search(*_shard(visits, members), ["cell", "shard"], peers))
-
-    rank = F.row_number().over(Window.partitionBy("index_id").orderBy("distance", "peer_id"))
-    return found.select("index_id", rank.alias("peer_rank"), "peer_id", "distance").where(f"peer_rank <= {peers}")
-
-
-def _cut_cells(space: MixSpace, level: int) -> DataFrame:
-    """Cut each cell into equal parts. A tiny offset per index lets a cut pass through equal positions."""
-    spreads = f"array({', '.join(f'var_pop(position[{axis}])' for axis in range(space.axes))})"
-    widest = space.points.groupBy("cell").agg(F.expr(f"int(array_position({spreads}, array_max({spreads}))) AS axis"))
-    placed = space.points.join(_broadcast_if_few(widest, level), "cell").withColumn(
-        "place", F.expr("position[axis - 1] + xxhash64(index_id) * 1e-25")
-    )
-    shares = [part / FAN_OUT for part in range(1, FAN_OUT)]
-    cuts = placed.groupBy("cell").agg(F.percentile_approx("place", shares, 1000).alias("cuts"))
-    part = " + ".join(f"int(place > cuts[{n}])" for n in range(FAN_OUT - 1))
-    cut = placed.join(_broadcast_if_few(cuts, level), "cell")
-    return cut.selectExpr("index_id", "mix", "position", f"cell * {FAN_OUT} + {part} AS cell")
-
-
-def _visits(searches: DataFrame, space: MixSpace, depth: int) -> DataFrame:
-    """One row for each index and other ``cell`` that may hold something inside its ``radius``."""
-    axes = range(space.axes)
-
-    def enclose(rows: DataFrame, node: str, low: str, high: str) -> DataFrame:
-        return rows.groupBy(F.expr(f"{node} AS node")).agg(
-            F.expr(f"array({', '.join(f'min({low}[{n}])' for n in axes)}) AS low"),
-            F.expr(f"array({', '.join(f'max({high}[{n}])' for n in axes)}) AS high"),
-        )
-
-    cell_boxes = materialize(enclose(space.points, "cell", "position", "position"))
-    gaps = " + ".join(f"pow(greatest(low[{n}] - position[{n}], position[{n}] - high[{n}], 0), 2)" for n in axes)
-    visits = searches.withColumn("parent", F.lit(0).cast("long"))
-    for level in range(1, depth + 1):
-        boxes = enclose(cell_boxes, f"node DIV {FAN_OUT ** (depth - level)}", "low", "high")
-        visits = (
-            visits.selectExpr("*", f"explode(sequence(parent * {FAN_OUT}, (parent + 1) * {FAN_OUT} - 1)) AS node")
-            .join(_broadcast_if_few(boxes, level), "node")
-            .where(f"sqrt({gaps}) < radius - {NOISE}")
-            .selectExpr(*searches.columns, "node AS parent")
-        )
-    return visits.where("parent != cell").selectExpr("index_id", "mix", "radius", "parent AS cell")
-
-
-def _shard(visits: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Salt the visits of a much-visited cell over several tasks, each with a copy of the cell's members."""
-    shards = materialize(visits.groupBy("cell").agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("shards")))
-    return (
-        visits.join(shards, "cell").withColumn("shard", F.expr("pmod(xxhash64(index_id), shards)")),
-        members.join(shards, "cell").withColumn("shard", F.expr("explode(sequence(0, shards - 1))")),
-    )
-
-
-def _broadcast_if_few(cells: DataFrame, level: int) -> DataFrame:
-    """A level has a known number of cells. Once they are too many to broadcast, they shuffle evenly."""
-    return F.broadcast(cells) if FAN_OUT**level <= BROADCAST_CELLS else cells
-
-
-def _search(searches: DataFrame, members: DataFrame, keys: list[str], peers: int) -> DataFrame:
-    """For each search, the nearest other members that have the same ``keys`` and lie inside its ``radius``."""
-
-    def in_cell(searching: pa.Table, candidates: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_nearest(searching, candidates.sort_by("index_id"), peers), FOUND)
-
-    # Aliases give the two sides columns of their own, also where both come from one table.
-    columns = [f"{name} AS {name}" for name in (*keys, "index_id", "mix")]
-    left, right = searches.selectExpr(*columns, "radius"), members.selectExpr(*columns)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(in_cell, from_arrow_schema(FOUND))
-
-
-def _nearest(searching: pa.Table, candidates: pa.Table, peers: int) -> Iterator[pa.RecordBatch]:
-    """Shortlist by one matrix product per block of searches, then measure the shortlisted directly."""
-    peer_ids, mixes = candidates["index_id"].combine_chunks(), candidates["mix"].combine_chunks()
-    names = mixes.keys.unique()
-    theirs, _ = _shares(mixes, names)
-    their_squares, listed = (theirs**2).sum(axis=1), min(peers + 1, len(theirs))
-    for block in searching.to_batches(SEARCHES_PER_BLOCK):
-        ours, elsewhere = _shares(block["mix"], names)
-        radius = block["radius"].to_numpy()
-        # Squared distances, less each search's own squared length.
-        apart = their_squares - (2 * ours) @ theirs.T
-        (near,) = np.nonzero(apart.min(axis=1) + (ours**2).sum(axis=1) + elsewhere <= radius**2 + NOISE)
-
+def nearest_peers(sectors: DataFrame, peers: int = 5, lists: int = LISTS, cell_size: int = CELL_SIZE) -> DataFrame:
+    """Each index's nearest others by the Euclidean ``distance`` of their mixes, numbered by ``peer_rank``.
+
+    An index is compared with at most ``lists`` times ``cell_size`` others. More of either misses fewer peers.
+    """
+    with workspace(sectors.sparkSession) as keep:
+        mixes = keep(sector_mixes(sectors))
+        length = F.expr("aggregate(map_values(mix), 0D, (sum, share) -> sum + share * share)")
+        shortest = mixes.orderBy(length, "index_id").limit(peers + 1).toArrow()
+
+        def search(cell: pa.Table) -> pa.Table:
+            members = cell.select(shortest.column_names).cast(shortest.schema)
+            extra = shortest.filter(pc.invert(pc.is_in(shortest["index_id"], members["index_id"])))
+            return pa.Table.from_batches(_nearest(pa.concat_tables([members, extra]), len(members), peers), FOUND)
+
+        found = cells(mixes, lists, cell_size, keep).groupBy("cell").applyInArrow(search, from_arrow_schema(FOUND))
+        once = found.repartition("index_id").groupBy("index_id", "peer_id").agg(F.min("distance").alias("distance"))
+        rank = F.row_number().over(Window.partitionBy("index_id").orderBy("distance", "peer_id")).alias("peer_rank")
+        return materialize(once.select("index_id", rank, "peer_id", "distance").where(f"peer_rank <= {peers}"))
+
+
+def cells(mixes: DataFrame, lists: int, cell_size: int, keep: Materialize) -> DataFrame:
+    """Each mix once for every ``cell`` that it is in."""
+    by_share = "sort_array(transform(map_entries(mix), part -> struct(part.value, part.key)), false)"
+    listed = mixes.selectExpr("index_id", "mix", f"explode(slice({by_share}.key, 1, {lists})) AS sector")
+    crowded, settled = listed.select("index_id", "mix", F.xxhash64("sector").alias("cell")), []
+    while True:
+        placed = crowded.withColumn("place", _projection())
+        quantiles = F.percentile_approx("place", [n / (2 * FAN_OUT) for n in range(1, 2 * FAN_OUT)], 1000)
+        sizes = keep(placed.groupBy("cell").agg(F.count("*").alias("size"), quantiles.alias("quantiles")))
+        if sizes.where(f"size > {cell_size}").isEmpty():
+            return reduce(DataFrame.union, settled, crowded)
+        n_parts = f"least({FAN_OUT}, ceil(size / {cell_size}))"
+        part = f"size(filter(quantiles, quantile -> place > quantile)) * {n_parts} DIV {2 * FAN_OUT}"
+        sized = lookup(placed, sizes, ["cell"])
+        cut = keep(sized.selectExpr("index_id", "mix", "size", f"xxhash64(cell, {part}) AS cell"))
+        settled.append(cut.where(f"size <= {cell_size}").drop("size"))
+        crowded = cut.where(f"size > {cell_size}").drop("size")
+
+
+def _projection() -> Column:
+    """A mix's place along a direction drawn for its cell. A tiny offset lets a cut pass through equal mixes."""
+    along = "aggregate(map_entries(mix), 0D, (sum, part) -> sum + part.value * xxhash64(cell, part.key))"
+    return F.expr(f"{along} + xxhash64(cell, index_id) * 1e-6")
+
+
+def _nearest(cell: pa.Table, searching: int, peers: int) -> Iterator[pa.RecordBatch]:
+    """For a cell's first rows, shortlist by one matrix product per block, then measure the shortlisted directly."""
+    by_id = pc.sort_indices(cell["index_id"]).to_numpy()
+    ids, mixes = (column.combine_chunks() for column in cell.take(by_id).columns)
+    shared, unshared = _shares(mixes)
+    squares, listed = (shared**2).sum(axis=1) + unshared, min(peers, len(ids) - 1)
+    searches = np.flatnonzero(by_id < searching)
+    for start in range(0, searching if listed else 0, SEARCHES_PER_BLOCK):
+        ours = searches[start : start + SEARCHES_PER_BLOCK]
         # As whole numbers with the candidate's place in their last digits, ties go to the least id.
-        order = np.rint(apart[near] / NOISE).astype(np.int64) * len(theirs) + np.arange(len(theirs))
-        shortlist = np.sort(np.partition(order, listed - 1)[:, :listed]) % len(theirs)
-        distance = np.sqrt(((ours[near, None] - theirs[shortlist]) ** 2).sum(axis=2) + elsewhere[near, None])
-
-        own_ids = block["index_id"].take(near)
-        is_other = shortlist != pc.index_in(own_ids, peer_ids).fill_null(-1).to_numpy()[:, None]
-        rows, places = np.nonzero(is_other & (is_other.cumsum(axis=1) <= peers) & (distance <= radius[near, None]))
-        found = [own_ids.take(rows), peer_ids.take(shortlist[rows, places]), distance[rows, places]]
-        yield pa.RecordBatch.from_arrays(found, schema=FOUND)
+        apart = np.rint((squares - 2 * shared[ours] @ shared.T) / NOISE).astype(np.int64)
+        order = apart * len(ids) + np.arange(len(ids))
+        order[np.arange(len(ours)), ours] = np.iinfo(np.int64).max
+        ours, theirs = np.repeat(ours, listed), np.partition(order, listed - 1)[:, :listed].ravel() % len(ids)
+        distance = np.sqrt(((shared[ours] - shared[theirs]) ** 2).sum(axis=1) + unshared[ours] + unshared[theirs])
+        yield pa.RecordBatch.from_arrays([ids.take(ours), ids.take(theirs), distance], schema=FOUND)
 
 
-def _shares(mixes: pa.MapArray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Mixes as a matrix with a column per name, and each mix's sum of squares in all other sectors."""
+def _shares(mixes: pa.MapArray) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix with a column for each sector that two mixes have, and each mix's sum of squares in its others."""
     offsets = mixes.offsets.to_numpy()
     parts = slice(offsets[0], offsets[-1])
-    rows = np.repeat(np.arange(len(mixes)), np.diff(offsets))
-    columns = pc.index_in(mixes.keys[parts], names).fill_null(-1).to_numpy()
-    shares, named = mixes.items[parts].to_numpy(), columns >= 0
-    matrix = np.zeros((len(mixes), len(names)))
-    matrix[rows[named], columns[named]] = shares[named]
-    return matrix, np.bincount(rows[~named], shares[~named] ** 2, len(mixes))
+    rows, shares = np.repeat(np.arange(len(mixes)), np.diff(offsets)), mixes.items[parts].to_numpy()
+    names = mixes.keys[parts].dictionary_encode().indices.to_numpy()
+    in_two = np.bincount(names) > 1
+    common, matrix = in_two[names], np.zeros((len(mixes), in_two.sum()))
+    matrix[rows[common], np.cumsum(in_two)[names[common]] - 1] = shares[common]
+    return matrix, np.bincount(rows[~common], shares[~common] ** 2, len(mixes))
