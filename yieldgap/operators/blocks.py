@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from yieldgap import layout
 from yieldgap.functions.periods import quarter_label
 from yieldgap.layout import Block
-from yieldgap.operators.margin_grid import margins
-from yieldgap.operators.sheets import SECOND_PRICE_ROW
-from yieldgap.operators.skew import best_per, lookup
+from yieldgap.operators.margin_grid import FIRST_MARGIN, margin_cells
+from yieldgap.operators.sheets import NUMBER_COLUMNS, SECOND_PRICE_ROW
+from yieldgap.operators.skew import best_per
 from yieldgap.schemas import ACTUALS, FILE, QUARTER
 
 FILE_QUARTER = [*FILE, "yr_qtr"]
@@ -58,10 +58,48 @@ def quarter_table(cells: DataFrame, rows: DataFrame, files: DataFrame, rates: Da
 
     A quarter's price row is its history row, else a spot price. ``rates`` has a row per index and quarter.
     """
-    rows = rows.join(files.select(*FILE), FILE, "left_semi")
-    stacked = block_rows(rows, layout.HISTORY_BLOCK).unionByName(spot_prices(rows), allowMissingColumns=True)
-    priced = best_per(stacked, FILE_QUARTER, "spot_no IS NULL", "price IS NOT NULL", "price_date", "-row_no")
-    fundamentals = topmost_per_quarter(block_rows(rows, layout.FUNDAMENTALS_BLOCK))
-    figures = priced.join(margins(cells, files), FILE_QUARTER, "left").join(fundamentals, FILE_QUARTER, "left")
-    with_rates = lookup(figures, rates.select(*QUARTER, "real_int_rate"), QUARTER)
-    return with_rates.select(*FILE, *ACTUALS.names[1:])
+    offers = _offers(rows.join(files.select(*FILE), FILE, "left_semi"))
+    picked = offers.unionByName(margin_cells(cells, files), allowMissingColumns=True).groupBy(*FILE_QUARTER).agg(
+        F.max_by("figures", "price_merit").alias("priced"),
+        F.min_by("figures", "fundamentals_row").alias("fundamentals"),
+        F.expr(f"{FIRST_MARGIN} AS op_margin"),
+    )
+    figures = picked.where("priced IS NOT NULL").selectExpr(
+        *FILE_QUARTER,
+        "priced.day AS price_date",
+        *(f"priced.{letter} AS {name}" for name, letter in layout.HISTORY_BLOCK.columns.items()),
+        *(f"fundamentals.{letter} AS {name}" for name, letter in layout.FUNDAMENTALS_BLOCK.columns.items()),
+        "op_margin",
+    )
+    return figures.join(rates.select(*QUARTER, "real_int_rate"), QUARTER, "left").select(*FILE, *ACTUALS.names[1:])
+
+
+def _offers(rows: DataFrame) -> DataFrame:
+    """In one pass, the dated ``figures`` of history rows, spot prices and fundamentals, with what ranks each kind."""
+
+    def offer(kind: str, applies: str, day: str, numbers: dict[str, str]) -> str:
+        fields = ", ".join(f"double({numbers.get(letter, 'NULL')}) AS {letter}" for letter in NUMBER_COLUMNS)
+        return f"'{kind}', if({applies}, struct({day} AS day, {fields}), NULL)"
+
+    def within(block: Block) -> str:
+        return f"sheet = {block.anchor.sheet!r} AND {block.member}"
+
+    own, price = {letter: letter for letter in NUMBER_COLUMNS}, layout.HISTORY_BLOCK.columns["price"]
+    kinds = (
+        offer("history", within(layout.HISTORY_BLOCK), "a_date", own),
+        offer("spot", f"sheet = {layout.MAIN_SHEET!r} AND row_no = as_of_row", "d_date", {price: "d_below"}),
+        offer("spot", f"sheet = {layout.MAIN_SHEET!r} AND row_no = {SECOND_PRICE_ROW}", "a_date", {price: "B"}),
+        offer("fundamentals", within(layout.FUNDAMENTALS_BLOCK), "a_date", own),
+    )
+    merit = f"struct(kind = 'history', figures.{price} IS NOT NULL, figures.day, -row_no)"
+    return (
+        rows.selectExpr(*FILE, "row_no", f"stack({len(kinds)}, {', '.join(kinds)}) AS (kind, figures)")
+        .where("figures.day IS NOT NULL")
+        .select(
+            *FILE,
+            quarter_label("figures.day").alias("yr_qtr"),
+            "figures",
+            F.expr(f"if(kind = 'fundamentals', NULL, {merit}) AS price_merit"),
+            F.expr("if(kind = 'fundamentals', row_no, NULL) AS fundamentals_row"),
+        )
+    )

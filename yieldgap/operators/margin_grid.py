@@ -7,15 +7,21 @@ from yieldgap.functions.parsing import margin_quarter, margin_year
 from yieldgap.functions.periods import label_of
 from yieldgap.layout import MARGIN_ROWS, MARGINS_ANCHOR
 from yieldgap.operators.sheets import HAS_VALUE, down_the_column
-from yieldgap.operators.skew import lookup
 from yieldgap.schemas import FILE
 
+FIRST_MARGIN = "min(margin).value"
+
 
 def margins(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     """One ``op_margin`` per file and quarter, null for a blank cell. The topmost, then leftmost, counts.
 
     ``anchors`` names the files to read and the ``margins_row`` of each.
     """
+    return margin_cells(cells, anchors).groupBy(*FILE, "yr_qtr").agg(F.expr(f"{FIRST_MARGIN} AS op_margin"))
+
+
+def margin_cells(cells: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Every place in a file's grid with its ``yr_qtr``, as the struct ``margin`` of its line, column and value."""
     # Column A comes first in each file, and the years end at the first blank header after it.
     rightwards = Window.partitionBy(*FILE).orderBy("col_no")
     return (
@@ -25,20 +31,25 @@ def margins(cells: DataFrame, anchors: DataFrame) -> DataFrame:
         .where("headers = col_no AND yr IS NOT NULL")
         .selectExpr("*", "posexplode(quarters) AS (line, quarter)")
         .where("quarter IS NOT NULL")
-        .groupBy(*FILE, label_of("yr", "quarter").alias("yr_qtr"))
-        .agg(F.expr("min_by(margins[line], struct(line, col_no)) AS op_margin"))
+        .withColumn("margin", F.expr("struct(line, col_no, margins[line] AS value)"))
+        .select(*FILE, label_of("yr", "quarter").alias("yr_qtr"), "margin")
     )
 
 
 def _grid_columns(cells: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Each column of a grid with the year in its header, and the quarters and margins in the rows below."""
+    """Each column of a grid with the year in its header, and the quarters and margins in the rows below.
+
+    Years and quarters are read before the join, so that no text is shuffled.
+    """
     filled = cells.where(F.col("sheet") == MARGINS_ANCHOR.sheet).where(HAS_VALUE)
+    year = margin_year(F.col("num_val"), "text_val").alias("yr")
+    quarter = F.when(F.col("col_no") == 1, margin_quarter("text_val")).alias("quarter")
     lines = range(1, MARGIN_ROWS + 1)
     return (
-        lookup(filled, anchors.select(*FILE, MARGINS_ANCHOR.row), FILE, "inner")
+        filled.select(*FILE, "row_no", "col_no", "num_val", year, quarter)
+        .join(anchors.select(*FILE, MARGINS_ANCHOR.row), FILE)
         .withColumn("row_no", F.col("row_no") - F.col(MARGINS_ANCHOR.row))
         .where(f"row_no BETWEEN 0 AND {MARGIN_ROWS}")
-        .withColumns({"yr": margin_year(F.col("num_val"), "text_val"), "quarter": margin_quarter("text_val")})
         .groupBy(*FILE, "col_no")
         .agg(
             F.expr("bool_or(row_no = 0) AS has_header"),

@@ -39,7 +39,9 @@ def quarter_end_rows(rows: DataFrame) -> DataFrame:
 def trusted_rates(rows: DataFrame) -> DataFrame:
     """The quarterly rates of those indices whose :func:`rate_rows` all have a date."""
     all_dated = F.expr("bool_and(yr_qtr IS NOT NULL) OVER (PARTITION BY index_id)")
-    return quarter_end_rows(rows).withColumn("all_dated", all_dated).where("all_dated").drop("all_dated")
+    # An index has one rate workbook, so one shuffle by index serves both steps.
+    quarters = quarter_end_rows(rows.repartition("index_id"))
+    return quarters.withColumn("all_dated", all_dated).where("all_dated").drop("all_dated")
 
 
 def daily_quotes(quotes: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def _fold_into_rows(cells: DataFrame) -> DataFrame:
     return (
         cells.where(F.col("sheet").isin(sheets))
         .where(f"col_no <= {max(NUMBER_COLUMNS.values())} AND {HAS_VALUE}")
-        .withColumn("day", cell_date())
+        .withColumn("day", F.when(F.col("col_no").isin(*DATE_COLUMNS), cell_date()))
         .groupBy(*SHEET, "row_no")
         .agg(*map(F.expr, fields))
     )
