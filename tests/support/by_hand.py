@@ -157,6 +157,7 @@ class Refreshed:
     estimates: list[tuple] = field(default_factory=list)
     seen: list[tuple] = field(default_factory=list)
     used: list[tuple] = field(default_factory=list)
+    manifests: list[tuple] = field(default_factory=list)
 
 
 def refresh_by_hand(data_dir: str, with_inboxes: bool = True) -> Refreshed:
@@ -217,4 +218,5 @@ def _refresh_index(inbox: list[dict], manifests: list[dict], actuals, sectors, e
         [(vintage, *row) for vintage, rows in vintages.items() for row in rows],
         [(name,) for name in seen | recorded],
         [(name,) for name in (holders if recorded else used)],
+        [()] if manifests or recorded else [],
     )

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from tests.support import workbooks as books
 from tests.support.frames import arrow_table
 from tests.support.workbooks import MAIN, SECTOR, quarter_end, quarter_of
-from yieldgap.operators.wide_forms import SERIES
+from yieldgap.queries.exports import SERIES
 from yieldgap.schemas import DATE, FLOAT, INT, MEASURES, QUARTER_FIGURES, SECTOR_MEASURES, STRING, record
 from yieldgap.sources.dataset import SCHEMAS
 

@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 from yieldgap import queries
 
 
-def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+def run_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, catalogue: dict | None = None
+) -> Iterator[dict[str, Future]]:
     """The body of a fixture: the coming result for each ``name`` among the module's selected tests."""
-    catalogue = queries.catalogue()
+    catalogue = catalogue or queries.catalogue()
     selected = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
 
     def run(name: str) -> pa.Table:

@@ -45,7 +45,7 @@ def test_invalid_releases_are_quarantined_and_displace_nothing(spark, tmp_path):
     releases = frame(spark, schemas.FORECAST_RELEASES, "release_id as_of forecasts", rows, file_date=day)
     version = feeds.load_vintages(Store(spark, tmp_path / "new store"), releases)
 
-    assert_same_rows(version.read(feeds.RELEASED_ESTIMATES).select("vintage", "release_id"), [("2025-Q1", 1)])
+    assert_same_rows(version.read(feeds.TRACED_ESTIMATES).select("vintage", "release_id"), [("2025-Q1", 1)])
     reasons = {2: "it has no as-of date", 3: "it has no entries", 4: "it has no entries", 5: "an entry has no date"}
     assert_same_rows(version.read(feeds.INVALID_FORECASTS).select("release_id", "reason"), reasons.items())
 

@@ -6,15 +6,18 @@ import pytest
 from pyspark import TaskContext
 
 from tests.support.comparing import assert_same_rows
+from tests.support.frames import frame
 from tests.support.site import Site
 from tests.support.workbooks import MAIN, earnings_book, earnings_name, rate_book
 from yieldgap import parallel
 from yieldgap.operators import store_checks
+from yieldgap.operators.ledger import Sources
 from yieldgap.parallel import expand_rows
 from yieldgap.plans import bookkeeping
 from yieldgap.plans import refresh as refresh_module
-from yieldgap.plans.rebuild import inventory, rebuild
+from yieldgap.plans.rebuild import rebuild
 from yieldgap.plans.reports import INDEX_HEADINGS, publish_index_reports
+from yieldgap.schemas import WORKBOOKS
 from yieldgap.sources import inbox
 from yieldgap.sources.dataset import Sandbox
 from yieldgap.sources.manifests import read_manifests
@@ -117,7 +120,7 @@ def test_a_run_can_fail_before_or_after_publishing_without_losing_a_file(site, m
     assert (site.store.current().number, site.files_in("archive")) == (0, set())
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(refresh_module, "archive_recorded", fail)
+        patch.setattr(bookkeeping, "copy_to", fail)
         site.refresh()
     assert (site.store.current().number, site.files_in("archive")) == (1, set())
 
@@ -142,19 +145,46 @@ def test_tasks_that_die_halfway_are_made_good_by_their_retries(site, monkeypatch
     assert site.files_in("archive") == set(read_manifests(site.store.current()).first().prev_files) == names
 
 
-def test_names_that_do_not_fit_into_a_manifest_still_count_as_seen(site, monkeypatch):
-    monkeypatch.setattr(bookkeeping, "MOST_NAMES", 2)
-    february = site.drop_earnings(FEBRUARY)
+def test_an_idle_run_decodes_copies_and_stores_nothing(site, monkeypatch):
+    site.drop_earnings(MAY)
+    site.drop_earnings(MAY, "halted")
+    site.drop("real-rate.xlsx", b"cut off", "halted")
     site.refresh()
-    april, may = site.drop_earnings(APRIL), site.drop_earnings(MAY)
+    before = set(site.root.rglob("*"))
+    monkeypatch.setattr(inbox, "_decode", lambda *_: 1 / 0)
+    monkeypatch.setattr(bookkeeping, "copy_to", fail)
+
+    report = site.refresh()
+    assert report.counts == {"rates": 2, "seen": 1, "halted": 1}
+    assert "does not open" in report.skipped_indices().first().reason
+    assert set(site.root.rglob("*")) == before
+
+
+def test_one_new_file_rewrites_one_bucket_of_manifests_and_records_its_sources(site):
+    for index_id in "abc":
+        site.drop_rates(index_id)
+        site.drop_earnings(APRIL, index_id)
+    site.refresh()
+    site.drop_earnings(MAY, "b")
+    site.refresh(sources=Sources("publisher", "bank"))
+
+    before, after = (set(version.folders["manifests"]) for version in (site.store.backup(), site.store.current()))
+    assert (len(after), len(after - before)) == (3, 1)
+    sources = read_manifests(site.store.current()).selectExpr("index_id", "sources.earnings", "sources.rates")
+    assert_same_rows(sources, [("a", "", ""), ("b", "publisher", "bank"), ("c", "", "")])
+
+
+def test_the_store_lists_a_halted_index_even_if_no_file_is_recorded(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    site.drop_earnings(MAY)
     site.refresh()
-    assert not site.refresh().has_news
+    assert site.stored(refresh_module.SKIPPED_INDICES, "index_id", "reason") == {"a": "there is no rate workbook"}
+
 
-    version = bookkeeping.tabulate_manifests(site.store)
-    assert read_manifests(version).first().prev_files == [february]
-    ledger = version.read(bookkeeping.LEDGER).select("file_name", "used", "is_latest")
-    assert_same_rows(ledger, [(february, True, False), (april, False, False), (may, True, True)])
-    assert inventory(version).first().seen_files == 3
+def test_names_too_long_for_a_file_system_are_delivered_and_listed(spark, tmp_path):
+    files = [("é" * 200, "index-eps " + "x" * 300 + ending) for ending in (".xlsx", ".txt")] + [("%long", "%long-1")]
+    inbox.deliver(frame(spark, WORKBOOKS, "index_id file_name", files, content=b""), str(tmp_path))
+    assert_same_rows(inbox.list_inbox(spark, str(tmp_path)).select("index_id", "file_name"), files)
 
 
 def test_a_rebuild_takes_revised_history_from_the_newest_archived_file(site, tmp_path):

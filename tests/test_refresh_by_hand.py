@@ -9,7 +9,7 @@ from tests.support.by_hand import refresh_by_hand
 from tests.support.comparing import assert_same_rows
 from tests.support.running import run_ahead
 from tests.support.workbooks import quarter_of
-from yieldgap.queries import extraction
+from yieldgap.queries import extraction, streams
 
 
 def recovery_drill(data_dir):
@@ -34,6 +34,17 @@ def new_workbooks(data_dir):
                 yield index_id, name, by_hand.name_date(name), len(content), cells is not None, as_of, vintage
 
 
+def inventory_by_hand(store):
+    tables = [store.seen, store.used, store.actuals, store.sectors, store.estimates, store.manifests]
+    for index_id in {row[0] for rows in tables for row in rows}:
+        seen, used, quarters, years, forecasts, _ = ([row for row in rows if row[0] == index_id] for rows in tables)
+        latest = max((name for _, name in used), key=by_hand.newness, default=None)
+        periods = [len({row[1] for row in rows}) for rows in (years, forecasts)]
+        earnings = [row[4] for row in forecasts if row[4] is not None]
+        total = sum(earnings) if earnings else None
+        yield index_id, latest, len(seen), len(used), len(quarters), *periods, len(forecasts), total
+
+
 BY_HAND = {
     "refresh_restart": recovery_drill,
     "refresh_tables": lambda data_dir: refresh_by_hand(data_dir).outcomes,
@@ -55,6 +66,11 @@ def test_a_stream_sees_the_same_files_as_one_refresh(results, data_dir, name):
     assert Counter(dict(zip(*counts.values()))) == Counter(index_id for index_id, _ in refresh_by_hand(data_dir).seen)
 
 
+def test_a_streamed_backlog_gives_every_figure_of_one_refresh(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(streams, "by_arrival", lambda rows, _: [rows])
+    assert_same_rows(streams.stream_refresh(spark, odd_dir), inventory_by_hand(refresh_by_hand(odd_dir)))
+
+
 @pytest.mark.parametrize("name", BY_HAND)
 def test_query_matches_brute_force(results, data_dir, name):
     assert_same_rows(results[name].result(), BY_HAND[name](data_dir))

@@ -1,5 +1,6 @@
 """Properties of the plans that small data cannot show by their run time."""
 
+import json
 import re
 from datetime import UTC, date, datetime, timedelta
 from random import Random
@@ -16,8 +17,8 @@ from yieldgap.operators import premium, releases
 from yieldgap.operators.skew import OrderedChunks, lookup
 from yieldgap.plans import bookkeeping
 from yieldgap.schemas import ACTUALS, ESTIMATES, FORECAST_RELEASES, MEASURES
-from yieldgap.sources.dataset import read_table
 from yieldgap.sources.scratch import materialize
+from yieldgap.sources.store import Store
 
 QUERIES = queries.catalogue()
 
@@ -32,6 +33,8 @@ SHUFFLES = {
     "report_sector_shares": 1,
     "history_block": 2,
     "estimates_block": 2,
+    "margin_block": 2,
+    "enrich_quarters": 9,
     "last_rate_per_quarter": 1,
     "premium_regimes": 1,
     "fundamental_ratios": 1,
@@ -92,22 +95,25 @@ def test_a_third_of_all_indices_may_tie_in_a_ranking(spark):
         assert_same_rows(premium.ranking(actuals, estimates).select("index_id", "premium_rank", "ranked"), expected)
 
 
-def test_the_search_for_peers_has_no_cross_join(spark, odd_dir, capsys, monkeypatch):
-    plans = []
+def test_the_cells_in_which_peers_are_sought_stay_bounded_among_copies(spark):
+    mixes = spark.range(3000).selectExpr("string(id) AS index_id", "if(id % 3 = 0, 0.5D, id / 3000) AS share")
+    mixes = mixes.selectExpr("index_id", "map('a', share, 'b', 1 - share) AS mix")
+    sizes = peers.cells(mixes, 10, 200, materialize).groupBy("cell").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 200 and total == 6000
 
-    def explain_and_materialize(rows):
-        plans.append(plan_of(rows, capsys))
-        return materialize(rows)
 
-    monkeypatch.setattr(peers, "materialize", explain_and_materialize)
-    explain_and_materialize(peers.nearest_peers(read_table(spark, odd_dir, "sectors"), cell_size=8))
-    assert not re.search("NestedLoop|CartesianProduct", "".join(plans))
+def test_no_text_crosses_a_shuffle_on_the_way_to_the_margins(spark, odd_dir, capsys):
+    with configured(spark, AS_AT_SCALE):
+        shuffled = re.findall(r"\) Exchange\n(.*)", plan_of(QUERIES["margin_block"](spark, odd_dir), capsys))
+    assert shuffled and not any("text_val" in columns for columns in shuffled)
 
 
-def test_manifests_read_back_whole_when_they_overflow(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(bookkeeping, "MOST_NAMES", 5)
-    expected = run_sql(queries.duckdb_sql()["manifest_write"], odd_dir)
-    assert_same_rows(QUERIES["manifest_write"](spark, odd_dir), expected)
+def test_a_manifest_lists_more_than_a_million_names(spark, tmp_path):
+    arrivals = spark.range(1_000_001).selectExpr("'a' AS index_id", "'index-eps' || id || '.xlsx' AS file_name")
+    bookkeeping.record_arrivals(Store(spark, tmp_path), arrivals)
+    (document,) = tmp_path.rglob("a.json")
+    assert len(set(json.loads(document.read_text())["prev_files"])) == 1_000_001
 
 
 def test_the_holders_of_a_vintage_that_spans_all_chunks(spark):

@@ -44,6 +44,10 @@ def local(location):
     return Path(location.removeprefix("file:"))
 
 
+def manifest_files(version):
+    return {path.name: path.read_text() for folder in version.locations(MANIFESTS) for path in local(folder).iterdir()}
+
+
 def test_a_missing_table_is_empty_unless_required(store):
     assert store.current().read(QUARTERS).schema == QUARTERS.schema
     assert held(store.current().read(QUARTERS)) == []
@@ -102,27 +106,27 @@ def test_any_index_name_stays_inside_the_store_and_comes_back(store):
     names = ["../up", "_hidden", ".", "", "a:b", "%2F", "a b+c", "é.json"]
     draft = store.current().draft()
     write_manifests(draft, frame(store.spark, schemas.MANIFESTS, "index_id", [(name,) for name in names], body=""))
-    assert len(list(local(*draft.locations(MANIFESTS)).iterdir())) == len(names)
+    assert len(manifest_files(draft)) == len(names)
     assert_same_rows(read_manifests(draft).select("index_id", "parses"), [(name, False) for name in names])
 
 
 def test_recording_keeps_sources_backups_and_torn_manifests(store):
     draft = store.current().draft()
     write_manifests(draft, frame(store.spark, schemas.MANIFESTS, "index_id body", [("a", BODY), ("torn", BODY[:20])]))
-    before = local(*draft.publish().locations(MANIFESTS))
+    backup = draft.publish()
     name = "index-eps 2025 1 2.xlsx"
     arrivals = frame(store.spark, schemas.FILE_ARRIVALS, "index_id", [("a",), ("torn",), ("new",)], file_name=name)
 
-    once, twice = (local(*record_arrivals(store, arrivals).locations(MANIFESTS)) for _ in range(2))
-    assert json.loads((once / "a.json").read_text()) == {
+    once, twice = (manifest_files(record_arrivals(store, arrivals)) for _ in range(2))
+    assert json.loads(once["a.json"]) == {
         "sources": {"earnings": "e", "rates": "r"},
         "latest_used_file": name,
         "prev_used_files": [{"yr_qtr": "2025-Q1", "file": name, "date": "2025-01-02"}],
         "prev_files": [name],
     }
-    assert json.loads((once / "new.json").read_text())["sources"] == {"earnings": "", "rates": ""}
-    assert ((before / "a.json").read_text(), (once / "torn.json").read_text()) == (BODY, BODY[:20])
-    assert all(path.read_text() == (twice / path.name).read_text() for path in once.iterdir())
+    assert json.loads(once["new.json"])["sources"] == {"earnings": "", "rates": ""}
+    assert (manifest_files(backup)["a.json"], once["torn.json"]) == (BODY, BODY[:20])
+    assert once == twice
     assert_same_rows(store.current().read(TORN_MANIFESTS), [("torn", BODY[:20])])
 
 

@@ -15,6 +15,7 @@ from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY
 from yieldgap.queries import streams
 from yieldgap.schemas import LONG, record
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
+from yieldgap.sources.manifests import write_manifests
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table
 from yieldgap.streaming import workbooks
 from yieldgap.streaming.commit import commit_batches, quarantine, read_feed
@@ -126,3 +127,27 @@ def test_workbooks_are_recorded_then_archived_even_if_empty_or_years_old(spark,
     old = site.drop_earnings(MAY)
     os.utime(site.inbox / "a" / old, (1e9, 1e9))
     assert_recorded((empty, False), (old, True))
+
+
+def test_a_halted_index_is_taken_up_once_its_rate_workbook_is_repaired_in_place(spark, tmp_path):
+    site, quarters = Site(spark, tmp_path), []
+    site.drop_earnings(MAY, "_b")
+    site.drop("real-rate.xlsx", b"cut off", "_b")
+    for run in range(3):
+        if run == 1:
+            site.drop_rates("_b")
+        workbooks.follow_inbox(site.store, str(site.inbox), str(site.archive)).awaitTermination()
+        quarters.append(site.store.current().read(ACTUALS).count())
+    assert (quarters, site.store.current().number) == ([0, 6, 6], 2)
+
+
+def test_files_behind_a_torn_manifest_are_recorded_once_it_is_repaired(spark, tmp_path):
+    site, recorded = Site(spark, tmp_path), []
+    name = site.drop_earnings(MAY, "_b")
+    for body in ('{"prev_files": [', '{"prev_files": []}'):
+        draft = site.store.current().draft()
+        write_manifests(draft, frame(spark, SCHEMAS["manifests"], "index_id body", [("_b", body)]))
+        draft.publish()
+        workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive)).awaitTermination()
+        recorded.append(site.stored(workbooks.NEW_WORKBOOKS, "index_id", "file_name"))
+    assert recorded == [{}, {"_b": name}]

@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldgap import queries
-from yieldgap.layout import NAMING, Naming
+from yieldgap.layout import INDEX_SERIES, NAMING, Naming
 from yieldgap.operators.index_pages import ANNUAL_PRICE_GROWTH
+from yieldgap.operators.ledger import Sources
 from yieldgap.operators.triage import Status
-from yieldgap.operators.wide_forms import SERIES
-from yieldgap.plans import exchange, rebuild, refresh, reports
+from yieldgap.plans import exchange, index_stores, rebuild, refresh, reports, weekly
 from yieldgap.session import build_session
+from yieldgap.sources.index_folders import FileNames
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, StoreError
 from yieldgap.streaming.workbooks import follow_inbox
 
@@ -23,6 +24,7 @@ FOLDERS = {
     "store": "holds the tables and manifests",
     "archive": "holds a copy of every recorded workbook",
     "output": "receives the published tables",
+    "source": "holds a folder for each one-index store",
     "data": "holds a dataset of Parquet tables",
 }
 
@@ -40,7 +42,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Take new workbooks from the inboxes into the store."""
-    _summarize(refresh.refresh(spark, options.inbox, options.store, options.archive, _naming(options)), options)
+    folders = options.inbox, options.store, options.archive
+    _summarize(refresh.refresh(spark, *folders, _naming(options), sources=_sources(options)), options)
+
+
+def _weekly(spark: SparkSession, options: Options) -> None:
+    """Refresh the store, publish all seven pages and show each index's headline figures."""
+    folders = options.inbox, options.store, options.archive, options.output
+    _print(weekly.weekly_run(spark, *folders, _sources(options), _naming(options)), options)
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
@@ -72,7 +81,7 @@ def _export(spark: SparkSession, options: Options) -> None:
     vintages = sorted(row.vintage for row in estimates.select("vintage").distinct().collect())
     exchange.export_history(source.read(ACTUALS), output)
     exchange.export_vintages(estimates, output, vintages)
-    exchange.export_sectors(source.read(SECTORS), output, options.series)
+    exchange.export_sectors(source.read(SECTORS), output)
 
 
 def _import(spark: SparkSession, options: Options) -> None:
@@ -86,6 +95,18 @@ def _import(spark: SparkSession, options: Options) -> None:
         exchange.import_sectors(rows, store, options.series)
 
 
+def _export_stores(spark: SparkSession, options: Options) -> None:
+    """Write a folder for each index, in the form of a store for that index alone."""
+    index_stores.export_stores(Store(spark, options.store).current(), options.output, FileNames(*options.file_names))
+
+
+def _import_stores(spark: SparkSession, options: Options) -> None:
+    """Merge one-index stores into the store: a folder of them, or with --index-id a single one."""
+    store, names = Store(spark, options.store), FileNames(*options.file_names)
+    version = index_stores.import_stores(options.source, store, options.index_id, options.index_series, names)
+    print(f"published version {version.number}")
+
+
 def _restore(spark: SparkSession, options: Options) -> None:
     """Make the backup, or an earlier version, current again."""
     print(f"published version {Store(spark, options.store).restore(options.version).number}")
@@ -124,19 +145,25 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--rate-workbook", default=NAMING.rate_workbook, help="name of the rate workbooks")
         return sub
 
-    command("refresh", _refresh, "inbox", "store", "archive")
+    refreshing = command("refresh", _refresh, "inbox", "store", "archive")
+    for job in (refreshing, command("weekly", _weekly, "inbox", "store", "archive", "output")):
+        job.add_argument("--sources", nargs=2, metavar=("EARNINGS", "RATES"), help="where the data came from")
     watch = command("watch", _watch, "inbox", "store", "archive")
     watch.add_argument("--every", help="keep running and look this often, such as '1 hour'")
     command("rebuild", _rebuild, "archive", "inbox", "store")
     index_reports = command("index-reports", _index_reports, "store", "output")
     index_reports.add_argument("--growth", type=float, default=ANNUAL_PRICE_GROWTH, help="yearly growth of the price")
     command("sector-reports", _sector_reports, "store", "output")
-    exporting = command("export", _export, "store", "output")
+    command("export", _export, "store", "output")
     importing = command("import", _import, "store")
     importing.add_argument("table", choices=[ACTUALS.name, ESTIMATES.name, SECTORS.name])
     importing.add_argument("path", help="Parquet file or folder")
-    for wide in (exporting, importing):
-        wide.add_argument("--series", nargs="+", default=SERIES, help="the index and sectors that have columns")
+    importing.add_argument("--series", nargs="+", help="the index and its sectors, if not spelt as in the columns")
+    migrating = command("import-stores", _import_stores, "source", "store")
+    migrating.add_argument("--index-id", help="the source is the store of this one index")
+    migrating.add_argument("--index-series", default=INDEX_SERIES, help="what its panel calls the index itself")
+    for job in (migrating, command("export-stores", _export_stores, "store", "output")):
+        job.add_argument("--file-names", nargs=4, default=FileNames(), metavar=tuple(map(str.upper, FileNames._fields)))
     command("restore", _restore, "store").add_argument("--version", type=int, help="default: the one before")
     command("tables", _tables, "store")
     query = command("query", _query, "data")
@@ -150,6 +177,10 @@ def _naming(options: Options) -> Naming:
     return Naming(options.earnings_prefix, options.rate_workbook)
 
 
+def _sources(options: Options) -> Sources | None:
+    return options.sources and Sources(*options.sources)
+
+
 def _summarize(report: refresh.RefreshReport, options: Options) -> None:
     print(", ".join(f"{report.counts[status]} {status}" for status in Status))
     if report.counts[Status.REJECTED]:

@@ -98,3 +98,13 @@ def forward_premium(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
         .select(*QUARTER, "price", "real_int_rate", per_basis(eps="fwd_{}_eps"))
         .select(*QUARTER, "basis", *valuation.yield_and_premium(F.col("eps")), "real_int_rate")
     )
+
+
+def premiums(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The premiums of pages 2 and 3 side by side, in one row for each shown quarter."""
+    forward = {basis: valuation.equity_premium(F.col(f"fwd_{basis}_eps")) for basis in BASES}
+    return with_forward_eps(actuals, estimates).select(
+        *QUARTER,
+        valuation.trailing_premium().alias("trailing_premium"),
+        *(premium.alias(f"forward_{basis}_premium") for basis, premium in forward.items()),
+    )

@@ -4,6 +4,8 @@
 has the later date in its name, then the greater name. When a file arrived never matters.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ NEWEST_USED = f"array_max({USED})"
 DAYS_BETWEEN_REFRESHES = 7
 
 
+class Sources(NamedTuple):
+    """Where the earnings workbooks and the rates were obtained."""
+
+    earnings: str
+    rates: str
+
+
 def with_file_date(files: DataFrame) -> DataFrame:
     """Add the ``file_date`` in each name and its ``yr_qtr``; both are null for an undated name."""
     return files.withColumn("file_date", file_date()).withColumn("yr_qtr", quarter_label("file_date"))
@@ -114,24 +123,19 @@ def new_holders(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
-def overfull_indices(manifests: DataFrame, new_files: DataFrame, most_names: int) -> DataFrame:
-    """The indices whose manifest would list more than so many names once it had all their new files."""
-    listed = manifests.selectExpr("index_id", "array_size(prev_files) AS names")
-    names = new_files.selectExpr("index_id", "1 AS names").union(listed)
-    return names.groupBy("index_id").agg(F.sum("names").alias("names")).where(f"names > {most_names}")
-
-
-def record_files(manifests: DataFrame, new_files: DataFrame, rewrite_all: bool = False) -> DataFrame:
-    """The ``body`` of every manifest once ``new_files`` are seen and each quarter's newest one is used.
+def record_files(
+    manifests: DataFrame, new_files: DataFrame, rewrite_all: bool = False, sources: Sources | None = None
+) -> DataFrame:
+    """The new ``body`` of each manifest that has ``new_files``, or with ``rewrite_all`` of each that parses.
 
-    A file is listed as seen if it ``fits``, and can become used if it is ``usable``. Torn manifests keep their
-    text, and so do those without new files unless ``rewrite_all`` is set.
+    All new files become seen, and each quarter's newest ``usable`` one can become used. An index that uses a new
+    file records the ``sources``, if there are any. A document lists all names of its index, so one task holds them.
     """
     old_entries = "transform(prev_used_files, used -> struct(used.yr_qtr, used.date, used.file))"
-    united = manifests.join(_additions(new_files), "index_id", "full").selectExpr(
+    sound = manifests.join(_additions(new_files), "index_id", "full" if rewrite_all else "right")
+    united = sound.where("parses IS NOT FALSE").selectExpr(
         "index_id",
-        "body",
-        f"parses IS NOT FALSE AND (names IS NOT NULL OR {rewrite_all}) AS changes",
+        "entries.file AS offered",
         "coalesce(sources, map('earnings', '', 'rates', '')) AS sources",
         f"{_descending_union('prev_files', 'names')} AS prev_files",
         f"{_descending_union(old_entries, 'entries')} AS entries",
@@ -142,8 +146,11 @@ def record_files(manifests: DataFrame, new_files: DataFrame, rewrite_all: bool =
         f"transform({holders}, entry -> struct(entry.yr_qtr, entry.file, entry.date)) AS prev_used_files",
         "coalesce(get(entries, 0).file, '') AS latest_used_file",
     )
-    new_body = F.to_json(F.struct(*MANIFEST_BODY.names), {"pretty": "true"})
-    return updated.select("index_id", F.when(F.col("changes"), new_body).otherwise(F.col("body")).alias("body"))
+    if sources:
+        given = F.create_map(*(F.lit(part) for pair in sources._asdict().items() for part in pair))
+        uses_news = F.arrays_overlap("prev_used_files.file", "offered")
+        updated = updated.withColumn("sources", F.when(uses_news, given).otherwise(F.col("sources")))
+    return updated.select("index_id", F.to_json(F.struct(*MANIFEST_BODY.names), {"pretty": "true"}).alias("body"))
 
 
 def quarterly_deliveries(files: DataFrame) -> DataFrame:
@@ -188,7 +195,7 @@ def _additions(new_files: DataFrame) -> DataFrame:
     return (
         new_files.groupBy(*QUARTER)
         .agg(
-            F.expr("collect_list(if(fits, file_name, NULL)) AS names"),
+            F.expr("collect_list(file_name) AS names"),
             F.expr(f"max(if(usable AND file_date IS NOT NULL, {entry}, NULL)) AS entry"),
         )
         .groupBy("index_id")

@@ -26,6 +26,8 @@ class Status(StrEnum):
 
 # Files of these kinds enter the manifest.
 RECORDED = (Status.REJECTED, Status.READ, Status.STALE)
+# A rate workbook is edited in place, and these tell its versions apart.
+RATE_VERSION = ["index_id", "size_bytes", "modified"]
 
 
 def has_status(*statuses: Status) -> Column:
@@ -37,26 +39,39 @@ def mark_seen(files: DataFrame, seen: DataFrame) -> DataFrame:
     return files.join(seen.withColumn("seen", F.lit(True)), FILE, "left").fillna({"seen": False})
 
 
-def worth_opening(files: DataFrame, naming: Naming) -> DataFrame:
-    """The rate workbooks, and the earnings files not yet ``seen`` of the indices that have one."""
-    wanted = files.where(naming.is_rates() | (naming.is_earnings() & ~F.col("seen")))
-    return wanted.join(files.where(naming.is_rates()), "index_id", "left_semi")
+def recall_checks(files: DataFrame, earlier: DataFrame, manifests: DataFrame, naming: Naming) -> DataFrame:
+    """Each rate workbook with its manifest's head and, if it is ``unchanged`` since, its earlier ``rate_problem``."""
+    recalled = earlier.withColumn("unchanged", F.lit(True))
+    return (
+        files.where(naming.is_rates())
+        .select(*RATE_VERSION)
+        .join(recalled, RATE_VERSION, "left")
+        .join(ledger.manifest_heads(manifests), "index_id", "left")
+        .fillna({"unchanged": False})
+    )
 
 
-def index_states(
-    rate_files: DataFrame, quarter_rates: DataFrame, manifests: DataFrame, actuals: DataFrame
-) -> DataFrame:
+def worth_opening(files: DataFrame, rate_files: DataFrame, naming: Naming) -> DataFrame:
+    """The unseen earnings files of indices not known to be halted, their rate workbooks, and all changed ones."""
+    hopeful = rate_files.where("rate_problem IS NULL AND parses IS NOT FALSE")
+    new = files.where(naming.is_earnings() & ~F.col("seen")).join(hopeful, "index_id", "left_semi")
+    concerned = new.select("index_id").union(rate_files.where("NOT unchanged").select("index_id")).distinct()
+    return new.union(files.where(naming.is_rates()).join(concerned, "index_id", "left_semi"))
+
+
+def index_states(rate_files: DataFrame, unopened: DataFrame, quarter_rates: DataFrame, actuals: DataFrame) -> DataFrame:
     """For each index with a rate workbook: any reason to ``halt``, and what new files are measured against."""
     dating = quarter_rates.groupBy("index_id").agg(F.expr("bool_and(yr_qtr IS NOT NULL) AS all_dated"))
-    halt = """CASE WHEN NOT parses THEN 'the manifest does not parse'
-                   WHEN open_error IS NOT NULL THEN 'the rate workbook does not open: ' || open_error
-                   WHEN all_dated IS NULL THEN 'the rate workbook has no rates'
-                   WHEN NOT all_dated THEN 'the rate workbook has a row without a date' END AS halt"""
+    problem = """CASE WHEN unchanged THEN rate_problem
+                      WHEN open_error IS NOT NULL THEN 'the rate workbook does not open: ' || open_error
+                      WHEN all_dated IS NULL THEN 'the rate workbook has no rates'
+                      WHEN NOT all_dated THEN 'the rate workbook has a row without a date' END"""
     return (
-        rate_files.join(dating, "index_id", "left")
-        .join(ledger.manifest_heads(manifests), "index_id", "left")
+        rate_files.join(unopened, "index_id", "left")
+        .join(dating, "index_id", "left")
         .join(final_quarter_counts(actuals), "index_id", "left")
-        .selectExpr("index_id", "true AS has_rates", halt, "newest_used", "final_quarters")
+        .selectExpr(*RATE_VERSION, "unchanged", f"{problem} AS rate_problem", "parses", "newest_used", "final_quarters")
+        .withColumn("halt", F.expr("if(NOT parses, 'the manifest does not parse', rate_problem)"))
     )
 
 
@@ -84,6 +99,7 @@ def screen(files: DataFrame, outlines: DataFrame, states: DataFrame, naming: Nam
         .otherwise(Status.STALE.value)
     )
     reason = F.when(has_status(Status.RATES, Status.HALTED), halt).when(has_status(Status.REJECTED), rejection)
+    states = states.selectExpr("index_id", "true AS has_rates", "halt", "newest_used", "final_quarters")
     known = lookup(ledger.with_file_date(files).join(contents, FILE, "left"), states, ["index_id"])
     return known.withColumn("status", status).withColumn("reason", reason)
 

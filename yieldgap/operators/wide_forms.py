@@ -15,22 +15,6 @@ from yieldgap.operators.forecasts import is_usable
 from yieldgap.operators.sector_pages import EXCLUDED_SERIES
 from yieldgap.schemas import MEASURES, SECTOR_MEASURES, SECTORS, YEAR
 
-# The series of a sector sheet, in its order.
-SERIES = (
-    "Index",
-    "Retail_Trade",
-    "Farm_Products",
-    "Fuels",
-    "Banks",
-    "Medicine",
-    "Heavy_Industry",
-    "Software",
-    "Mining",
-    "Real_Estate",
-    "Media",
-    "Power_and_Water",
-)
-
 # The column names that older readers expect.
 OLD_NAMES = {
     "price_date": "date",
@@ -39,6 +23,7 @@ OLD_NAMES = {
     "op_eps_12m": "12m_op_eps",
     "rep_eps_12m": "12m_rep_eps",
 }
+SERIES_COLUMN = re.compile(rf"(.*)_({'|'.join(SECTOR_MEASURES)})", re.DOTALL)
 VINTAGE_COLUMN = re.compile(r"v(\d{4})_q([1-4])")
 
 
@@ -54,8 +39,13 @@ def with_current_names(compact: DataFrame) -> DataFrame:
     return compact.withColumnsRenamed({old: name for name, old in OLD_NAMES.items()})
 
 
-def widen_sectors(sectors: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """One row per index and year, with a column such as ``banks_op_pe`` for each series and measure."""
+def series_in(columns: Sequence[str]) -> list[str]:
+    """The series that a panel has columns for, in their order and spelt as they are there."""
+    return list(dict.fromkeys(match[1] for match in map(SERIES_COLUMN.fullmatch, columns) if match))
+
+
+def widen_sectors(sectors: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One row per index and year, with a column such as ``Banks_op_pe`` for each series and measure."""
     placed = sectors.withColumn("place", F.array_position(F.lit(list(series)), F.col("sector")))
     columns = [
         f"max(if(place = {place}, {measure}, NULL)) AS {_panel_column(name, measure)}"
@@ -66,7 +56,7 @@ def widen_sectors(sectors: DataFrame, series: Sequence[str] = SERIES) -> DataFra
     return placed.groupBy(*YEAR).agg(F.expr(f"struct({', '.join(columns)}) AS panel")).select(*YEAR, "panel.*")
 
 
-def lengthen_sectors(panels: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def lengthen_sectors(panels: DataFrame, series: Sequence[str]) -> DataFrame:
     """Wide sector panels as rows of the ``sectors`` table, one for every series even if it is all null."""
     columns = ([_panel_column(name, measure) for measure in SECTOR_MEASURES] for name in series)
     values = (", ".join([str(place), *names]) for place, names in enumerate(columns))
@@ -127,4 +117,4 @@ def unpack_vintages(packed: DataFrame) -> DataFrame:
 
 
 def _panel_column(series: str, measure: str) -> str:
-    return f"`{series.lower()}_{measure}`"
+    return f"`{series.replace('`', '``')}_{measure}`"

@@ -1,23 +1,18 @@
-"""Keeping a store's manifests, without opening any workbook.
+"""Keeping a store's manifests and archive, without opening any workbook."""
 
-A manifest is one document, which one task must hold. So that no index can outgrow a task, the names that
-would take a document past :data:`MOST_NAMES` go to the table :data:`OVERFLOW`, and count as seen just the same.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.layout import NAMING, Naming
 from yieldgap.operators import ledger
 from yieldgap.parallel import run_together
 from yieldgap.schemas import BOOLEAN, DATE, FILE, STRING, record
+from yieldgap.sources.files import exists, write_new
+from yieldgap.sources.inbox import copy_to
 from yieldgap.sources.manifests import read_manifests, write_manifests
 from yieldgap.sources.scratch import workspace
-from yieldgap.sources.store import Draft, Store, Table, Version
-
-MOST_NAMES = 1_000_000
+from yieldgap.sources.store import Store, Table, Version
 
-OVERFLOW = Table("manifest_overflow", record(index_id=STRING, file_name=STRING))
 TORN_MANIFESTS = Table("torn_manifests", record(index_id=STRING, body=STRING))
 LEDGER = Table(
     "manifest_ledger",
@@ -25,24 +20,16 @@ LEDGER = Table(
 )
 
 
-def seen_in(version: Version, manifests: DataFrame) -> DataFrame:
-    """Every file that a version has seen, given its manifests."""
-    return ledger.seen_files(manifests).union(version.read(OVERFLOW))
-
+def archive_once(version: Version, log: Table, archive_root: str, only: Column | str = "true") -> None:
+    """Copy the files that were last written to a log into the archive, unless a receipt says that this is done.
 
-def unseen_in(version: Version, manifests: DataFrame, files: DataFrame) -> DataFrame:
-    """Those of ``files`` that are new to a version, leaving out indices whose manifest is torn."""
-    return ledger.unseen(files.join(version.read(OVERFLOW), FILE, "left_anti"), manifests)
-
-
-def save_manifests(draft: Draft, manifests: DataFrame, new_files: DataFrame, rewrite_all: bool = False) -> None:
-    """Write the manifests with ``new_files`` in them, as :func:`yieldgap.operators.ledger.record_files` does."""
-    # There is at most one such index for every million names, and usually none.
-    overfull = [row.index_id for row in ledger.overfull_indices(manifests, new_files, MOST_NAMES).collect()]
-    new_files = new_files.withColumn("fits", ~F.col("index_id").isin(overfull))
-    if overfull:
-        draft.append(OVERFLOW, new_files.where("NOT fits"))
-    write_manifests(draft, ledger.record_files(manifests, new_files, rewrite_all))
+    Jobs call this after they publish, and before they write to the log, in case the run before stopped in between.
+    """
+    for folder in version.locations(log.name)[-1:]:
+        receipt = f"{version.store.root}/archived/{folder.rpartition('/')[2]}"
+        if not exists(receipt):
+            copy_to(version.last_appended(log).where(only), archive_root)
+            write_new(receipt, b"")
 
 
 def tabulate_manifests(store: Store) -> Version:
@@ -50,7 +37,7 @@ def tabulate_manifests(store: Store) -> Version:
     draft = store.current().draft()
     with workspace(store.spark) as keep:
         manifests = keep(read_manifests(draft))
-        files = ledger.manifest_ledger(seen_in(draft, manifests), manifests)
+        files = ledger.manifest_ledger(ledger.seen_files(manifests), manifests)
         draft.write_all({LEDGER: files, TORN_MANIFESTS: manifests.where("NOT parses")})
     return draft.publish()
 
@@ -64,10 +51,11 @@ def record_arrivals(store: Store, arrivals: DataFrame, naming: Naming = NAMING)
     with workspace(store.spark) as keep:
         manifests = keep(read_manifests(draft))
         arrived = arrivals.where(naming.is_earnings()).select(*FILE).distinct()
-        new = keep(ledger.with_file_date(unseen_in(draft, manifests, arrived))).withColumn("usable", F.lit(True))
+        new = keep(ledger.with_file_date(ledger.unseen(arrived, manifests))).withColumn("usable", F.lit(True))
+        torn = manifests.where("NOT parses").select("index_id", "body")
         run_together(
             store.spark,
-            lambda: save_manifests(draft, manifests, new, rewrite_all=True),
-            lambda: draft.write(TORN_MANIFESTS, manifests.where("NOT parses")),
+            lambda: write_manifests(draft, ledger.record_files(manifests, new, rewrite_all=True).union(torn)),
+            lambda: draft.write(TORN_MANIFESTS, torn),
         )
     return draft.publish()

@@ -6,11 +6,15 @@ An export folder is a store of its own, so the export before stays as a backup.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from yieldgap.layout import INDEX_SERIES
 from yieldgap.operators import merge, wide_forms
 from yieldgap.operators.skew import best_per
 from yieldgap.schemas import VINTAGE
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table, Version
+from yieldgap.sources.store import TRACED_ACTUALS, TRACED_ESTIMATES, TRACED_SECTORS, Store, StoreError, Table, Version
+
+MOST_SERIES = 500
 
 
 def export_history(actuals: DataFrame, output: Store) -> DataFrame:
@@ -23,22 +27,34 @@ def export_vintages(estimates: DataFrame, output: Store, vintages: Sequence[str]
     return _export(output, "packed_estimates", wide_forms.pack_vintages(estimates, vintages))
 
 
-def export_sectors(sectors: DataFrame, output: Store, series: Sequence[str] = wide_forms.SERIES) -> DataFrame:
-    """Export the sector table with four columns for each series, and return it as read back."""
-    return _export(output, "sector_panels", wide_forms.widen_sectors(sectors, series))
+def export_sectors(sectors: DataFrame, output: Store) -> DataFrame:
+    """Export the sector table with four columns for each series that it has, and return it as read back."""
+    names = sectors.groupBy("sector").agg(F.min("sector_pos").alias("place")).orderBy("place", "sector")
+    series = [row.sector for row in names.take(MOST_SERIES + 1)]
+    if len(series) > MOST_SERIES or len(set(map(str.lower, series))) < len(series):
+        raise StoreError("the sector names are too many or too alike for one table; export a folder per index instead")
+    return _export(output, "sector_panels", wide_forms.widen_sectors(sectors, series or [INDEX_SERIES]))
 
 
 def import_history(compact: DataFrame, store: Store) -> Version:
     """Merge a compact history into a store. Quarters that it already has as final are kept."""
     draft = store.current().draft()
-    draft.write(ACTUALS, merge.merge_quarters(draft.read(ACTUALS), wide_forms.with_current_names(compact)))
+    batch = wide_forms.with_current_names(compact)
+    draft.write(TRACED_ACTUALS, merge.merge_quarters(draft.read(TRACED_ACTUALS), batch))
     return draft.publish()
 
 
-def import_sectors(panels: DataFrame, store: Store, series: Sequence[str] = wide_forms.SERIES) -> Version:
-    """Merge wide sector panels into a store. Years that it already has as final are kept."""
+def import_sectors(panels: DataFrame, store: Store, series: Sequence[str] | None = None) -> Version:
+    """Merge wide sector panels into a store. Years that it already has as final are kept.
+
+    ``series`` gives the true spelling where the columns have lost their case, and must then name all of them.
+    """
+    found = wide_forms.series_in(panels.columns)
+    if series and (unlisted := set(map(str.lower, found)) - set(map(str.lower, series))):
+        raise StoreError(f"the panels also have the series {', '.join(sorted(unlisted))}")
     draft = store.current().draft()
-    draft.write(SECTORS, merge.merge_years(draft.read(SECTORS), wide_forms.lengthen_sectors(panels, series)))
+    batch = wide_forms.lengthen_sectors(panels, series or found)
+    draft.write(TRACED_SECTORS, merge.merge_years(draft.read(TRACED_SECTORS), batch))
     return draft.publish()
 
 
@@ -47,7 +63,7 @@ def import_vintages(packed: DataFrame, store: Store) -> Version:
     draft = store.current().draft()
     targets = wide_forms.unpack_vintages(packed).where("yr_qtr IS NOT NULL")
     batch = best_per(targets, [*VINTAGE, "yr_qtr"], "-slot_no")
-    draft.write(ESTIMATES, merge.replace_vintages(draft.read(ESTIMATES), batch))
+    draft.write(TRACED_ESTIMATES, merge.replace_vintages(draft.read(TRACED_ESTIMATES), batch))
     return draft.publish()
 
 

@@ -7,12 +7,9 @@ with a reason, and never displace anything. Running a job again changes no figur
 from pyspark.sql import DataFrame
 
 from yieldgap.operators import merge, rates, releases
-from yieldgap.schemas import FORECAST_RELEASES, HISTORY_RELEASES, LONG, QUARTER, STRING
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table, Version
+from yieldgap.schemas import FORECAST_RELEASES, HISTORY_RELEASES, QUARTER, STRING
+from yieldgap.sources.store import ACTUALS, TRACED_ACTUALS, TRACED_ESTIMATES, TRACED_SECTORS, Store, Table, Version
 
-RELEASED_ACTUALS = ACTUALS.plus(release_id=LONG)
-RELEASED_ESTIMATES = ESTIMATES.plus(release_id=LONG)
-RELEASED_SECTORS = SECTORS.plus(release_id=LONG)
 INVALID_HISTORY = Table("invalid_history_releases", HISTORY_RELEASES).plus(reason=STRING)
 INVALID_FORECASTS = Table("invalid_forecast_releases", FORECAST_RELEASES).plus(reason=STRING)
 
@@ -25,7 +22,7 @@ def load_quarters(store: Store, history_releases: DataFrame, quotes: DataFrame |
         batch = batch.join(rates.quarter_end_quotes(quotes).select(*QUARTER, "real_int_rate"), QUARTER, "left")
     draft.write_all(
         {
-            RELEASED_ACTUALS: merge.merge_quarters(draft.read(ACTUALS), batch),
+            TRACED_ACTUALS: merge.merge_quarters(draft.read(TRACED_ACTUALS), batch),
             INVALID_HISTORY: releases.invalid_history(history_releases),
         }
     )
@@ -36,17 +33,18 @@ def load_sector_years(store: Store, history_releases: DataFrame) -> Version:
     """Merge the sector years of each index's newest release, with year-end rates from the stored quarters."""
     draft = store.current().draft()
     batch = merge.with_year_end_rate(releases.newest_sector_years(history_releases), draft.read(ACTUALS))
-    draft.write(RELEASED_SECTORS, merge.merge_years(draft.read(SECTORS), batch))
+    draft.write(TRACED_SECTORS, merge.merge_years(draft.read(TRACED_SECTORS), batch))
     return draft.publish()
 
 
 def load_vintages(store: Store, forecast_releases: DataFrame) -> Version:
-    """Let the newest valid release of each index and quarter add or replace that vintage."""
+    """Let the newest valid release of each index and quarter add or replace that vintage, unless it is old news."""
     draft = store.current().draft()
-    batch = releases.newest_vintages(forecast_releases)
+    stored = draft.read(TRACED_ESTIMATES)
+    batch = merge.newer_vintages(stored, releases.newest_vintages(forecast_releases))
     draft.write_all(
         {
-            RELEASED_ESTIMATES: merge.replace_vintages(draft.read(ESTIMATES), batch),
+            TRACED_ESTIMATES: merge.replace_vintages(stored, batch),
             INVALID_FORECASTS: releases.invalid_forecasts(forecast_releases),
         }
     )

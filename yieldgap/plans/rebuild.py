@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from yieldgap.layout import NAMING, Naming
 from yieldgap.operators.ledger import NEWEST_USED
 from yieldgap.operators.triage import Status
-from yieldgap.plans.bookkeeping import OVERFLOW
 from yieldgap.plans.refresh import Intake, RefreshReport
 from yieldgap.sources.inbox import list_inbox
 from yieldgap.sources.manifests import read_manifests
@@ -43,7 +42,6 @@ def inventory(version: Version) -> DataFrame:
             "array_size(array_distinct(prev_files)) AS seen",
             "array_size(prev_used_files) AS used",
         ),
-        version.read(OVERFLOW).selectExpr("index_id", "1 AS seen"),
         version.read(ACTUALS).select("index_id", "yr_qtr"),
         version.read(SECTORS).select("index_id", "yr"),
         version.read(ESTIMATES).select("index_id", "vintage", "op_eps"),

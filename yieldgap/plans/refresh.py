@@ -1,9 +1,10 @@
 """The refresh: take new workbooks from the inboxes into the store.
 
-1. List the inboxes, and decode only rate workbooks and earnings files that no manifest lists.
-2. Decide what becomes of each file, and write that down as the ``outcomes`` table.
-3. Merge the winners into ``actuals``, ``sectors`` and ``estimates``; quarantine rejected files and list
-   the ``skipped_indices``.
+1. List the inboxes. Decode only the earnings files that no manifest lists, and the rate workbooks that these
+   need or that have changed.
+2. Decide what becomes of each file.
+3. Merge the winners into ``actuals``, ``sectors`` and ``estimates``; quarantine rejected files, and write down the
+   ``outcomes`` and the ``skipped_indices``.
 4. Save the manifests, then publish all of it as one new version.
 5. Copy the recorded files to the archive.
 
@@ -14,22 +15,33 @@ leaves the archiving to the next. Files stay in the inbox until their owner clea
 import logging
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldgap.functions.parsing import file_date
 from yieldgap.layout import NAMING, Naming
-from yieldgap.operators import blocks, merge, rates, sector_sheet, sheets, triage
+from yieldgap.operators import blocks, ledger, merge, rates, sector_sheet, sheets, triage
+from yieldgap.operators.ledger import Sources
 from yieldgap.operators.skew import best_per
 from yieldgap.operators.triage import RECORDED, Status, has_status
 from yieldgap.parallel import run_together
-from yieldgap.plans.bookkeeping import save_manifests, seen_in
+from yieldgap.plans.bookkeeping import archive_once
 from yieldgap.schemas import BOOLEAN, DATE, FILE, INT, LONG, STRING, VINTAGE, record
 from yieldgap.sources import inbox
-from yieldgap.sources.manifests import read_manifests
-from yieldgap.sources.scratch import Materialize, workspace
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Draft, Store, Table
+from yieldgap.sources.manifests import read_manifests, replace_manifests
+from yieldgap.sources.scratch import Materialize, materialize, workspace
+from yieldgap.sources.store import (
+    ACTUALS,
+    TRACED_ACTUALS,
+    TRACED_ESTIMATES,
+    TRACED_SECTORS,
+    Draft,
+    Store,
+    Table,
+    Version,
+)
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +62,9 @@ OUTCOMES = Table(
     ),
 )
 SKIPPED_INDICES = Table("skipped_indices", record(index_id=STRING, reason=STRING))
-# The workbook behind each forecast that the latest refresh brought in.
-TRACED_ESTIMATES = ESTIMATES.plus(source_file=STRING)
+# What was wrong with each rate workbook when it was last opened, if anything.
+RATE_CHECKS = Table("rate_checks", record(index_id=STRING, size_bytes=LONG, modified=LONG, rate_problem=STRING))
+BROADCAST_INDICES = 500_000
 
 Audit = Callable[[Draft], None]
 
@@ -82,111 +95,132 @@ def refresh(
     archive_root: str,
     naming: Naming = NAMING,
     audit: Audit | None = None,
+    sources: Sources | None = None,
 ) -> RefreshReport:
-    """Bring a store up to date from inboxes. Without new files, no table or manifest is written.
+    """Bring a store up to date from inboxes. If nothing in them has changed, nothing is decoded, copied or stored.
 
-    ``audit`` sees the written tables before the manifests are saved, and may stop the run by raising.
+    ``audit`` sees the written tables before the manifests are saved, and may stop the run by raising. The manifest
+    of each index that reads a file records the ``sources``.
     """
-    draft = Store(spark, store_root).current().draft()
+    version = Store(spark, store_root).current()
+    archive_recorded(version, archive_root)
+    draft = version.draft()
     with workspace(spark) as keep:
-        report = Intake(draft, keep, naming, audit).take_files(inbox.list_inbox(spark, inbox_root))
-    if report.has_news:
-        draft.publish()
-    archive_recorded(report.outcomes, archive_root)
+        report = Intake(draft, keep, naming, audit, sources).take_files(inbox.list_inbox(spark, inbox_root))
+        if draft.folders == version.folders:
+            return replace(report, outcomes=materialize(report.outcomes))
+    archive_recorded(draft.publish(), archive_root)
     return report
 
 
-def archive_recorded(outcomes: DataFrame, archive_root: str) -> None:
-    """Copy the recorded files to the archive, also any that an earlier run did not get to."""
-    inbox.copy_to(outcomes.where(has_status(*RECORDED, Status.SEEN)), archive_root)
+def archive_recorded(version: Version, archive_root: str) -> None:
+    """Copy the files that a version's last refresh recorded to the archive, unless that is done."""
+    archive_once(version, OUTCOMES, archive_root, has_status(*RECORDED))
 
 
 @dataclass
 class Intake:
-    """Takes workbooks into a draft, which the caller then publishes. ``keep`` holds intermediate tables."""
+    """Takes workbooks into a draft, which the caller then publishes. ``keep`` holds intermediate tables.
+
+    If there is nothing to tell, the draft stays as it is, and the report's outcomes last only as long as these tables.
+    """
 
     draft: Draft
     keep: Materialize
     naming: Naming = NAMING
     audit: Audit | None = None
+    sources: Sources | None = None
 
     def take_files(self, listed: DataFrame) -> RefreshReport:
         """Take in raw files, as :func:`yieldgap.sources.inbox.list_inbox` lists them."""
-        manifests = self.keep(read_manifests(self.draft))
-        files = self.keep(triage.mark_seen(listed, seen_in(self.draft, manifests)))
-        decoded = self.keep(inbox.decode_workbooks(triage.worth_opening(files, self.naming), self.naming))
+        manifests, files, rate_files = self._recall(listed)
+        wanted = self.keep(triage.worth_opening(files, rate_files, self.naming))
+        decoded = self.keep(inbox.decode_workbooks(wanted, self.naming))
         files = files.join(inbox.unopened_files(decoded), FILE, "left")
-        return self._take(files, inbox.opened_cells(decoded), manifests)
+        return self._take(files, rate_files, inbox.opened_cells(decoded), manifests)
 
     def take_cells(self, cells: DataFrame) -> RefreshReport:
         """Take in workbooks that are already decoded."""
-        manifests = read_manifests(self.draft)
-        unknown = ("bigint(NULL) AS size_bytes", "string(NULL) AS path", "string(NULL) AS open_error")
-        files = triage.mark_seen(cells.select(*FILE).distinct(), seen_in(self.draft, manifests))
-        return self._take(files.selectExpr("*", *unknown), cells, manifests)
-
-    def _take(self, files: DataFrame, all_cells: DataFrame, manifests: DataFrame) -> RefreshReport:
-        spark, cells = all_cells.sparkSession, all_cells.where(self.naming.is_earnings())
-        rows, quarter_rates = run_together(
-            spark,
-            lambda: self.keep(sheets.sheet_rows(cells)),
-            lambda: self.keep(rates.quarter_end_rows(rates.rate_rows(all_cells, self.naming))),
-        )
-        report = self._decide(files, sheets.outlines(cells, rows), quarter_rates, manifests)
-        outcomes = report.outcomes
+        manifests, files, rate_files = self._recall(cells.select(*FILE).distinct().to(inbox.LISTED))
+        return self._take(files.selectExpr("*", "string(NULL) AS open_error"), rate_files, cells, manifests)
+
+    def _recall(self, listed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The manifests, the listed files marked as seen or not, and what is known of the rate workbooks."""
+        manifests = self.keep(read_manifests(self.draft).drop("body"))
+        files = self.keep(triage.mark_seen(listed, ledger.seen_files(manifests)))
+        return manifests, files, triage.recall_checks(files, self.draft.read(RATE_CHECKS), manifests, self.naming)
+
+    def _take(
+        self, files: DataFrame, rate_files: DataFrame, all_cells: DataFrame, manifests: DataFrame
+    ) -> RefreshReport:
+        spark, draft, cells = all_cells.sparkSession, self.draft, all_cells.where(self.naming.is_earnings())
 
-        jobs = [lambda: self._set_aside(outcomes)]
+        def check_rates() -> tuple[DataFrame, DataFrame]:
+            quarterly = self.keep(rates.quarter_end_rows(rates.rate_rows(all_cells, self.naming)))
+            errors = files.where(self.naming.is_rates()).select("index_id", "open_error")
+            return quarterly, self.keep(triage.index_states(rate_files, errors, quarterly, draft.read(ACTUALS)))
+
+        rows, (quarter_rates, states) = run_together(spark, lambda: self.keep(sheets.sheet_rows(cells)), check_rates)
+        report = self._decide(files, sheets.outlines(cells, rows), states, manifests)
+        outcomes = report.outcomes
+        if not report.has_news and self._is_as_before(outcomes, states):
+            return report
+
+        notes = {OUTCOMES: outcomes, SKIPPED_INDICES: report.skipped_indices(), RATE_CHECKS: states}
+        recorded = outcomes.where(has_status(*RECORDED)).withColumn("usable", ~has_status(Status.REJECTED))
+        jobs = [lambda: self.keep(ledger.record_files(manifests, recorded, sources=self.sources))]
+        jobs.append(lambda: draft.write_all(notes))
+        if report.counts[Status.REJECTED]:
+            rejected = outcomes.where(has_status(Status.REJECTED) & F.isnotnull("path"))
+            jobs.append(lambda: inbox.copy_to(rejected, f"{draft.store.root}/quarantine"))
         if report.counts[Status.READ]:
             jobs.append(lambda: self._merge_forecasts(rows, outcomes.where(has_status(Status.READ))))
         if report.history_files:
-            jobs.append(lambda: self._merge_history(cells, rows, quarter_rates, outcomes.where("gives_history")))
-        run_together(spark, *jobs)
+            jobs.append(lambda: self._merge_history(cells, rows, quarter_rates, report))
+        documents, *_ = run_together(spark, *jobs)
 
         if self.audit:
-            self.audit(self.draft)
+            self.audit(draft)
         if report.has_news:
-            recorded = outcomes.where(has_status(*RECORDED)).withColumn("usable", ~has_status(Status.REJECTED))
-            save_manifests(self.draft, manifests, recorded)
-        return report
+            replace_manifests(draft, documents)
+        return replace(report, outcomes=draft.read(OUTCOMES))
 
-    def _decide(
-        self, files: DataFrame, outlines: DataFrame, quarter_rates: DataFrame, manifests: DataFrame
-    ) -> RefreshReport:
-        rate_files = files.where(self.naming.is_rates())
-        states = triage.index_states(rate_files, quarter_rates, manifests, self.draft.read(ACTUALS))
+    def _decide(self, files: DataFrame, outlines: DataFrame, states: DataFrame, manifests: DataFrame) -> RefreshReport:
         screened = self.keep(triage.screen(files, outlines, states, self.naming))
-        self.draft.write(OUTCOMES, triage.pick_winners(screened, manifests))
-
-        outcomes = self.draft.read(OUTCOMES)
+        outcomes = self.keep(triage.pick_winners(screened, manifests).to(OUTCOMES.schema))
         tally = outcomes.groupBy("status").agg(F.count("*"), F.count_if("gives_history")).collect()
         counts = Counter({status: number for status, number, _ in tally})
         log.info("files by status: %s", dict(counts))
         return RefreshReport(outcomes, counts, history_files=sum(number for _, _, number in tally))
 
-    def _set_aside(self, outcomes: DataFrame) -> None:
-        """Copy rejected files to the quarantine, and list the indices that someone should look at."""
-        rejected = outcomes.where(has_status(Status.REJECTED) & F.isnotnull("path"))
-        inbox.copy_to(rejected, f"{self.draft.store.root}/quarantine")
-        self.draft.write(SKIPPED_INDICES, triage.skipped_indices(outcomes))
+    def _is_as_before(self, outcomes: DataFrame, states: DataFrame) -> bool:
+        """Whether an earlier refresh has checked these very rate workbooks, and skipped the same indices."""
+        lists = triage.skipped_indices(outcomes).union(self.draft.read(SKIPPED_INDICES))
+        in_one_list = lists.groupBy("index_id", "reason").count().where("count = 1").select("index_id")
+        changed = in_one_list.union(states.where("NOT unchanged").select("index_id"))
+        return OUTCOMES.name in self.draft.folders and changed.isEmpty()
 
-    def _merge_history(self, cells: DataFrame, rows: DataFrame, quarter_rates: DataFrame, files: DataFrame) -> None:
+    def _merge_history(self, cells: DataFrame, rows: DataFrame, quarterly: DataFrame, report: RefreshReport) -> None:
         """Quarters first: sector years take their rate from the merged quarters."""
-        draft = self.draft
-
-        def merge_quarters() -> None:
-            quarters = blocks.quarter_table(cells, rows, files, quarter_rates)
-            draft.write(ACTUALS, merge.merge_quarters(draft.read(ACTUALS), quarters))
-
-        def extract_years() -> DataFrame:
-            return self.keep(sector_sheet.sector_years(cells.join(files, FILE, "left_semi")))
-
-        _, years = run_together(cells.sparkSession, merge_quarters, extract_years)
-        years = merge.with_year_end_rate(years, draft.read(ACTUALS))
-        draft.write(SECTORS, merge.merge_years(draft.read(SECTORS), years))
+        draft, files = self.draft, report.outcomes.where("gives_history")
+        indices = files.select("index_id")
+        if report.history_files <= BROADCAST_INDICES:
+            indices = F.broadcast(indices)
+
+        def merge_into(table: Table, rule: Callable[[DataFrame, DataFrame], DataFrame], batch: DataFrame) -> None:
+            draft.write(table, merge.merge_only(indices, rule, draft.read(table), batch))
+
+        quarters = blocks.quarter_table(cells, rows, files, quarterly).withColumn("file_date", file_date())
+        _, years = run_together(
+            cells.sparkSession,
+            lambda: merge_into(TRACED_ACTUALS, merge.merge_quarters, quarters),
+            lambda: self.keep(sector_sheet.sector_years(cells.join(files, FILE, "left_semi"))),
+        )
+        merge_into(TRACED_SECTORS, merge.merge_years, merge.with_year_end_rate(years, draft.read(ACTUALS)))
 
     def _merge_forecasts(self, rows: DataFrame, files: DataFrame) -> None:
         """Files of two quarters can claim one vintage by the dates inside them. The newer one wins it."""
         holders = best_per(files.select(*FILE, "vintage", "file_date"), VINTAGE, "file_date", "file_name")
         forecasts = blocks.topmost_per_quarter(blocks.forecast_rows(rows.join(holders, FILE, "left_semi")))
-        batch = forecasts.withColumnRenamed("file_name", "source_file")
-        self.draft.write(TRACED_ESTIMATES, merge.replace_vintages(self.draft.read(ESTIMATES), batch))
+        batch = forecasts.withColumn("file_date", file_date()).withColumnRenamed("file_name", "source_file")
+        self.draft.write(TRACED_ESTIMATES, merge.replace_vintages(self.draft.read(TRACED_ESTIMATES), batch))

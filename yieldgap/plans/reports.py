@@ -14,7 +14,7 @@ from yieldgap.operators.index_pages import ANNUAL_PRICE_GROWTH
 from yieldgap.operators.ledger import NEWEST_USED
 from yieldgap.schemas import DATE, STRING, record
 from yieldgap.sources.manifests import MANIFESTS, read_manifests
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Draft, Store, Table
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Draft, Store, Table, Version
 
 # Every index in the store, with the date in its pages' titles or the reason why it has no pages.
 INDEX_HEADINGS = Table("index_headings", record(index_id=STRING, report_date=DATE, skipped_because=STRING))
@@ -29,18 +29,9 @@ def publish_index_reports(
     """
     source = Store(spark, store_root).current()
     source.require(MANIFESTS, ACTUALS.name, ESTIMATES.name)
-    actuals, estimates = source.read(ACTUALS), source.read(ESTIMATES)
-
     edition = Store(spark, output_root).current().draft()
-    edition.write(INDEX_HEADINGS, _index_headings(read_manifests(source), actuals, estimates))
-    dates = edition.read(INDEX_HEADINGS).where("skipped_because IS NULL").drop("skipped_because")
-    pages = [
-        index_pages.forecast_vs_actual(actuals, estimates),
-        index_pages.pe_scenarios(actuals, estimates, annual_growth),
-        index_pages.margin_quality_premium(actuals, estimates),
-        index_pages.forward_premium(actuals, estimates),
-    ]
-    written = _publish(edition, {f"page_{n}": page.join(dates, "index_id") for n, page in enumerate(pages)})
+    written = write_index_pages(source, edition, annual_growth)
+    edition.publish()
 
     covered = (
         page.selectExpr("index_id", f"{n} AS page_no", "report_date", "yr_qtr") for n, page in enumerate(written)
@@ -60,6 +51,28 @@ def publish_sector_reports(spark: SparkSession, store_root: str, output_root: st
     """Write pages 4 to 6 and ``sector_headings``, and return the latter."""
     source = Store(spark, store_root).current()
     source.require(SECTORS.name)
+    edition = Store(spark, output_root).current().draft()
+    *_, headings = write_sector_pages(source, edition)
+    edition.publish()
+    return headings
+
+
+def write_index_pages(source: Version, edition: Draft, annual_growth: float = ANNUAL_PRICE_GROWTH) -> list[DataFrame]:
+    """Write :data:`INDEX_HEADINGS` and pages 0 to 3 into an edition, and return the pages as read back."""
+    actuals, estimates = source.read(ACTUALS), source.read(ESTIMATES)
+    edition.write(INDEX_HEADINGS, _index_headings(read_manifests(source), actuals, estimates))
+    dates = edition.read(INDEX_HEADINGS).where("skipped_because IS NULL").drop("skipped_because")
+    pages = [
+        index_pages.forecast_vs_actual(actuals, estimates),
+        index_pages.pe_scenarios(actuals, estimates, annual_growth),
+        index_pages.margin_quality_premium(actuals, estimates),
+        index_pages.forward_premium(actuals, estimates),
+    ]
+    return _write(edition, {f"page_{n}": page.join(dates, "index_id") for n, page in enumerate(pages)})
+
+
+def write_sector_pages(source: Version, edition: Draft) -> list[DataFrame]:
+    """Write pages 4 to 6 and ``sector_headings`` into an edition, and return them as read back."""
     sectors = source.read(SECTORS)
     tables = {
         "page_4": sector_pages.sector_pe(sectors),
@@ -67,7 +80,7 @@ def publish_sector_reports(spark: SparkSession, store_root: str, output_root: st
         "page_6": sector_pages.sector_shares(sectors),
         "sector_headings": sector_pages.headings(sectors),
     }
-    return _publish(Store(spark, output_root).current().draft(), tables)[-1]
+    return _write(edition, tables)
 
 
 def _index_headings(manifests: DataFrame, actuals: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -83,8 +96,7 @@ def _index_headings(manifests: DataFrame, actuals: DataFrame, estimates: DataFra
     return joined.withColumn("skipped_because", F.expr(reason))
 
 
-def _publish(edition: Draft, contents: dict[str, DataFrame]) -> list[DataFrame]:
-    """Write and publish tables, and return them as read back."""
+def _write(edition: Draft, contents: dict[str, DataFrame]) -> list[DataFrame]:
     tables = {Table(name, rows.schema): rows for name, rows in contents.items()}
     edition.write_all(tables)
-    return list(map(edition.publish().read, tables))
+    return list(map(edition.read, tables))

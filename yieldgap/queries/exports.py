@@ -7,6 +7,21 @@ from yieldgap.plans import exchange
 from yieldgap.sources.dataset import Sandbox, read_table
 from yieldgap.sources.store import ESTIMATES, SECTORS
 
+# The series of a dataset's sector panels, in their order.
+SERIES = (
+    "Index",
+    "Retail_Trade",
+    "Farm_Products",
+    "Fuels",
+    "Banks",
+    "Medicine",
+    "Heavy_Industry",
+    "Software",
+    "Mining",
+    "Real_Estate",
+    "Media",
+    "Power_and_Water",
+)
 PACKED_VINTAGES = [f"{year}-Q{quarter}" for year in range(2018, 2026) for quarter in range(1, 5)]
 
 
@@ -18,7 +33,8 @@ def export_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transpose_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector table with a row per year and a column per series, basis and measure."""
-    return wide_forms.widen_sectors(read_table(spark, data_dir, "sectors"))
+    panels = wide_forms.widen_sectors(read_table(spark, data_dir, "sectors"), SERIES)
+    return panels.toDF(*map(str.lower, panels.columns))
 
 
 def unpivot_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +45,7 @@ def unpivot_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_sector_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the wide sector panels into a new store's sector table."""
     sandbox = Sandbox(spark, data_dir)
-    return exchange.import_sectors(sandbox.read("sector_panels"), sandbox.store).read(SECTORS)
+    return exchange.import_sectors(sandbox.read("sector_panels"), sandbox.store, SERIES).read(SECTORS)
 
 
 def pack_vintages(spark: SparkSession, data_dir: str) -> DataFrame:

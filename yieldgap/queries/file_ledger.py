@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldgap.operators import ledger
-from yieldgap.plans.bookkeeping import LEDGER, OVERFLOW, record_arrivals, tabulate_manifests
+from yieldgap.plans.bookkeeping import LEDGER, record_arrivals, tabulate_manifests
 from yieldgap.schemas import FILE
 from yieldgap.sources.dataset import Sandbox, read_table
 from yieldgap.sources.manifests import parse_manifests, read_manifests
+from yieldgap.sources.scratch import materialize
 
 
 def workbook_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +25,8 @@ def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record all arrived files in the JSON manifests, and read those back."""
     sandbox = Sandbox(spark, data_dir).stocked_with("manifests")
     written = record_arrivals(sandbox.store, sandbox.read("file_arrivals"))
-    overflow = written.read(OVERFLOW).groupBy("index_id").agg(F.collect_list("file_name").alias("more_files"))
-    all_files = "nvl2(more_files, sort_array(prev_files || more_files, false), prev_files) AS prev_files"
-    manifests = read_manifests(written).where("parses").join(overflow, "index_id", "left")
-    return manifests.selectExpr("index_id", "latest_used_file", "prev_used_files", all_files)
+    manifests = read_manifests(written).where("parses")
+    return manifests.select("index_id", "latest_used_file", "prev_used_files", "prev_files")
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new workbooks that would win their quarter if they prove sound."""
-    manifests = _manifests(spark, data_dir)
+    manifests = materialize(_manifests(spark, data_dir).drop("body"))
     return ledger.new_holders(ledger.unseen(_arrived(spark, data_dir), manifests), manifests).drop("is_newest")
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldgap.operators import merge, rates, releases
 from yieldgap.plans import feeds
+from yieldgap.schemas import LONG
 from yieldgap.sources.dataset import Sandbox, read_table
-from yieldgap.sources.store import ACTUALS
+from yieldgap.sources.store import ACTUALS, ESTIMATES, TRACED_SECTORS
 
 
 def last_rate_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,19 +18,19 @@ def merge_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the newest releases: final quarters win, open ones are replaced or dropped."""
     sandbox = Sandbox(spark, data_dir).stocked_with("actuals")
     merged = feeds.load_quarters(sandbox.store, sandbox.read("history_releases"), sandbox.read("rates"))
-    return merged.read(feeds.RELEASED_ACTUALS)
+    return merged.read(ACTUALS.plus(release_id=LONG))
 
 
 def merge_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector table after the newest releases: final years win, open ones are replaced or kept."""
     sandbox = Sandbox(spark, data_dir).stocked_with("sectors", "actuals")
-    return feeds.load_sector_years(sandbox.store, sandbox.read("history_releases")).read(feeds.RELEASED_SECTORS)
+    return feeds.load_sector_years(sandbox.store, sandbox.read("history_releases")).read(TRACED_SECTORS)
 
 
 def merge_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts after each quarter's newest release has replaced its whole vintage."""
     sandbox = Sandbox(spark, data_dir).stocked_with("estimates")
-    return feeds.load_vintages(sandbox.store, sandbox.read("forecast_releases")).read(feeds.RELEASED_ESTIMATES)
+    return feeds.load_vintages(sandbox.store, sandbox.read("forecast_releases")).read(ESTIMATES.plus(release_id=LONG))
 
 
 def vintage_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:

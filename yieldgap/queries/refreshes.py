@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldgap.layout import NAMING
+from yieldgap.operators.ledger import Sources
 from yieldgap.parallel import run_together
 from yieldgap.plans.rebuild import inventory, rebuild_from_cells
-from yieldgap.plans.refresh import TRACED_ESTIMATES, Audit, RefreshReport, refresh
-from yieldgap.schemas import FILE
+from yieldgap.plans.refresh import Audit, RefreshReport, refresh
+from yieldgap.plans.weekly import weekly_run
+from yieldgap.schemas import FILE, STRING
 from yieldgap.sources.dataset import Sandbox
 from yieldgap.sources.inbox import deliver
-from yieldgap.sources.store import ACTUALS, SECTORS, Draft
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Draft
+
+SOURCES = Sources(earnings="https://earnings.example/weekly", rates="https://rates.example/daily")
 
 
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,13 @@ def refresh_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast vintages after a refresh, with the workbook behind each new row."""
     sandbox = _installation(spark, data_dir)
     _refresh(sandbox)
-    return sandbox.store.current().read(TRACED_ESTIMATES)
+    return sandbox.store.current().read(ESTIMATES.plus(source_file=STRING))
+
+
+def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole weekly run: refresh, publish all seven pages, and give each index's headline figures."""
+    sandbox = _installation(spark, data_dir)
+    return weekly_run(spark, sandbox.inbox, sandbox.store.root, sandbox.archive, sandbox.output.root, SOURCES)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from yieldgap.operators import index_pages
+from yieldgap.operators.merge import OPEN_QUARTER
 from yieldgap.plans.rebuild import inventory
-from yieldgap.schemas import QUARTER
+from yieldgap.schemas import LONG, QUARTER
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
 from yieldgap.sources.inbox import deliver
-from yieldgap.sources.store import Version
-from yieldgap.streaming import arrivals, quotes, releases, workbooks
+from yieldgap.sources.store import ACTUALS, ESTIMATES, TRACED_ACTUALS, Version
+from yieldgap.streaming import all_feeds, arrivals, quotes, releases, workbooks
 from yieldgap.streaming.commit import read_feed
 
 DELIVERIES = 3
@@ -35,20 +37,20 @@ def stream_new_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecasts of every quarter, kept current from a stream of releases."""
     final = _replay_feeds(Sandbox(spark, data_dir), releases.follow_vintages, "forecast_releases")
-    return final.read(releases.LIVE_ESTIMATES).drop("file_date")
+    return final.read(ESTIMATES.plus(release_id=LONG))
 
 
 def stream_actuals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarters under a stream of releases, each frozen at its first published earnings."""
     sandbox = Sandbox(spark, data_dir).stocked_with("actuals")
     final = _replay_feeds(sandbox, releases.follow_history, "history_releases")
-    return final.read(releases.LIVE_ACTUALS).drop("real_int_rate", "file_date", "arrived_at")
+    return final.read(ACTUALS.plus(release_id=LONG)).drop("real_int_rate")
 
 
 def stream_quarter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real rate of every open quarter, kept current from a stream of quotes and corrections."""
     final = _replay_feeds(Sandbox(spark, data_dir).stocked_with("actuals"), quotes.follow_rates, "rates")
-    return final.read(quotes.OPEN_QUARTER_RATES).select(*QUARTER, "quote_id", "rate_date", "real_int_rate")
+    return final.read(TRACED_ACTUALS).where(OPEN_QUARTER).select(*QUARTER, "quote_id", "rate_date", "real_int_rate")
 
 
 def stream_forward_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,14 @@ def stream_forward_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return released.drop("file_date", "price", "fwd_op_eps", "quote_id")
 
 
+def stream_shared_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarter's earnings, rate and premiums in one store that follows the history, forecast and rate feeds."""
+    sandbox = Sandbox(spark, data_dir).stocked_with("actuals", "estimates")
+    final = _replay_feeds(sandbox, all_feeds.follow_feeds, "history_releases", "forecast_releases", "rates")
+    quarters = final.read(TRACED_ACTUALS).select(*QUARTER, "release_id", "op_eps", "real_int_rate")
+    return quarters.join(index_pages.premiums(final.read(ACTUALS), final.read(ESTIMATES)), QUARTER, "left")
+
+
 def stream_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's deliveries, newest file and late files, kept current from the log of arrivals."""
     final = _replay_feeds(Sandbox(spark, data_dir), arrivals.follow_arrivals, "file_arrivals")

@@ -5,16 +5,17 @@ gap through Arrow's file systems (local and mounted disks, HDFS, S3, GCS, Azure)
 A *location* is a scheme, an optional authority and a plain, unencoded path, as Spark prints it.
 """
 
+import hashlib
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 LOCATION = re.compile(r"([a-z][a-z0-9]*):(?://([^/]*))?(.*)", re.DOTALL)
 ARROW_SCHEMES = {"s3a": "s3"}
@@ -25,10 +26,22 @@ ANY_AGE = "36500d"
 # sign anywhere, a dot or underscore at the start, and the empty name. The percent sign is put back last.
 STAND_INS = {"/": "%2F", ":": "%3A", ".": "%2E", "_": "%5F", "": "%00", "%": "%25"}
 UNSAFE = re.compile(r"[/:%]|\A[._]|\A\Z")
+# File systems allow 255 bytes. A longer name is replaced by its hash, under which a subfolder keeps the name itself.
+LONGEST_NAME, LONG_MARK, LONG_NAMES = 255, "%long-", "%long"
 
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
+class Entry(NamedTuple):
+    """A file or folder under the name that the data knows it by. ``modified`` counts nanoseconds."""
+
+    name: str
+    location: str
+    size: int | None
+    modified: int | None
+    is_file: bool
+
+
 def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     """The location of a path. Without a scheme it lies on the cluster's default file system."""
     path = os.fspath(path)
@@ -37,17 +50,13 @@ def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     return _default_file_system(spark) + os.path.abspath(path)
 
 
-def safe_name(name: str) -> str:
-    """A name from the data as one segment of a path."""
-    return UNSAFE.sub(lambda match: STAND_INS[match[0]], name)
-
-
-def name_in_path(position: int) -> Column:
-    """Undo :func:`safe_name` on a segment of the column ``path``: -1 for the file, -2 for its folder."""
-    name = f"split_part(path, '/', {position})"
-    for text, stand_in in STAND_INS.items():
-        name = f"replace({name}, '{stand_in}', '{text}')"
-    return F.expr(name)
+def location_for(folder: str, name: str) -> str:
+    """The place in a folder for any name from the data. :func:`entries` gives that name back."""
+    segment = UNSAFE.sub(lambda match: STAND_INS[match[0]], name)
+    if len(segment.encode()) > LONGEST_NAME:
+        segment = LONG_MARK + hashlib.sha256(name.encode()).hexdigest()
+        write_new(f"{folder}/{LONG_NAMES}/{segment}", name.encode())
+    return f"{folder}/{segment}"
 
 
 def exists(location: str) -> bool:
@@ -73,11 +82,12 @@ def unique_name(parent: str, prefix: str) -> str:
     return f"{parent}/{prefix}-{uuid.uuid4().hex}"
 
 
-def entries(folder: str) -> Iterator[tuple[str, int | None, bool]]:
-    """The location and size of everything directly in a folder, and whether it is a file."""
+def entries(folder: str) -> Iterator[Entry]:
+    """Everything directly in a folder."""
     system, path = _locate(folder)
     for info in system.get_file_info(FileSelector(path, allow_not_found=True)):
-        yield f"{folder}/{info.base_name}", info.size, info.is_file
+        if (segment := info.base_name) != LONG_NAMES:
+            yield Entry(_true_name(folder, segment), f"{folder}/{segment}", info.size, info.mtime_ns, info.is_file)
 
 
 def read_bytes(location: str) -> bytes:
@@ -117,6 +127,14 @@ def copy_new(source: str, target: str) -> bool:
     return not exists(target) and write_new(target, read_bytes(source))
 
 
+def _true_name(folder: str, segment: str) -> str:
+    if segment.startswith(LONG_MARK) and exists(kept := f"{folder}/{LONG_NAMES}/{segment}"):
+        return read_bytes(kept).decode()
+    for text, stand_in in STAND_INS.items():
+        segment = segment.replace(stand_in, text)
+    return segment
+
+
 @lru_cache(maxsize=4)
 def _default_file_system(spark: SparkSession) -> str:
     scheme, authority, _ = LOCATION.fullmatch(spark.sql("SET fs.defaultFS").first().value).groups("")

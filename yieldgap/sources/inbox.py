@@ -13,52 +13,45 @@ from pyspark.sql.types import StructType
 
 from yieldgap.layout import NAMING, Naming
 from yieldgap.parallel import expand_rows, for_each_row, task_count
-from yieldgap.schemas import BOOLEAN, FILE, LONG, SHEET_CELLS, STRING, record
+from yieldgap.schemas import FILE, LONG, SHEET_CELLS, STRING, record
 from yieldgap.sources.files import (
-    ANY_AGE,
     copy_new,
     entries,
     exists,
+    location_for,
     make_folder,
-    name_in_path,
     qualified,
     read_bytes,
-    safe_name,
     write_new,
 )
 from yieldgap.sources.xlsx import read_cells
 
-ENTRIES = record(path=STRING, size_bytes=LONG, is_file=BOOLEAN)
+FOLDERS = record(index_id=STRING, path=STRING)
+LISTED = record(index_id=STRING, file_name=STRING, size_bytes=LONG, modified=LONG, path=STRING)
 DECODED = StructType([*SHEET_CELLS, *record(open_error=STRING)])
-BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 BYTES_PER_TASK = 32 * 2**20
 
 
-def list_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """``index_id, file_name, size_bytes, path`` of every file, empty and hidden ones too.
-
-    The index folders are listed on the executors. Materialize the result to hold on to one state of them.
-    """
-    top = expand_rows(spark.range(1, numPartitions=1).select(F.lit(_existing(spark, root))), entries, ENTRIES)
-    folders = top.where("NOT is_file").select("path").repartition(task_count(spark), "path")
-    return _named(expand_rows(folders, entries, ENTRIES).where("is_file")).select(*FILE, "size_bytes", "path")
+def existing_folder(spark: SparkSession, root: str) -> str:
+    """The location of a folder. A mistyped one must not pass for an empty one."""
+    location = qualified(spark, root)
+    if not exists(location):
+        raise FileNotFoundError(f"there is no folder {location}")
+    return location
 
 
-def watch_inbox(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """A stream of the names of arriving files. Pass each batch through :func:`arrived_among`."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    arrivals = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return _named(arrivals.load(_existing(spark, root))).select(*FILE)
+def index_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``index_id`` and ``path`` of each folder under ``root``, dealt out over the tasks."""
+    top = spark.range(1, numPartitions=1).select(F.lit(existing_folder(spark, root)))
+    return expand_rows(top, _folders_in, FOLDERS).repartition(task_count(spark), "path")
 
 
-def arrived_among(listed: DataFrame, batch: DataFrame) -> DataFrame:
-    """The listed files that a batch names, and all empty ones.
+def list_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """A :data:`LISTED` row for every file, empty and hidden ones too.
 
-    An empty download makes Spark start a batch but is left out of it. Going by a fresh listing also passes
-    over a file that was withdrawn before its batch ran.
+    The index folders are listed on the executors. Materialize the result to hold on to one state of them.
     """
-    named = batch.select(*FILE).distinct().withColumn("in_batch", F.lit(True))
-    return listed.join(named, FILE, "left").where("in_batch OR size_bytes = 0").drop("in_batch")
+    return expand_rows(index_folders(spark, root), _files_in, LISTED)
 
 
 def decode_workbooks(listed: DataFrame, naming: Naming = NAMING) -> DataFrame:
@@ -84,11 +77,11 @@ def unopened_files(decoded: DataFrame) -> DataFrame:
 
 
 def copy_to(listed: DataFrame, root: str) -> None:
-    """Copy listed files into the index folders under ``root``, unless they are there already."""
+    """Copy listed files into the index folders under ``root``, unless they are there already or were withdrawn."""
     spark = listed.sparkSession
     root = qualified(spark, root)
     spread = listed.select("path", *FILE).repartition(task_count(spark), *FILE)
-    for_each_row(spread, lambda path, *file: copy_new(path, _location(root, *file)))
+    for_each_row(spread, lambda path, *file: exists(path) and copy_new(path, _location(root, *file)))
 
 
 def deliver(workbooks: DataFrame, root: str) -> None:
@@ -98,19 +91,16 @@ def deliver(workbooks: DataFrame, root: str) -> None:
     for_each_row(workbooks.select("content", *FILE), lambda content, *file: write_new(_location(root, *file), content))
 
 
-def _existing(spark: SparkSession, root: str) -> str:
-    location = qualified(spark, root)
-    if not exists(location):
-        raise FileNotFoundError(f"there is no folder {location}")
-    return location
+def _folders_in(root: str) -> Iterator[tuple]:
+    return ((entry.name, entry.location) for entry in entries(root) if not entry.is_file)
 
 
-def _location(root: str, index_id: str, file_name: str) -> str:
-    return f"{root}/{safe_name(index_id)}/{safe_name(file_name)}"
+def _files_in(index_id: str, folder: str) -> Iterator[tuple]:
+    return ((index_id, one.name, one.size, one.modified, one.location) for one in entries(folder) if one.is_file)
 
 
-def _named(paths: DataFrame) -> DataFrame:
-    return paths.withColumns({"index_id": name_in_path(-2), "file_name": name_in_path(-1)})
+def _location(root: str, index_id: str, file_name: str) -> str:
+    return location_for(location_for(root, index_id), file_name)
 
 
 def _decode(index_id: str, file_name: str, path: str, active_sheet_only: bool) -> Iterator[tuple]:

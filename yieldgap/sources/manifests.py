@@ -1,15 +1,22 @@
-"""Manifests: one JSON document per index that names the files seen and the file used for each quarter."""
+"""Manifests: one JSON document per index that names the files seen and the file used for each quarter.
+
+They lie in a fixed number of folders, by a hash of the index. Tasks list and read these, and a job writes anew only
+the folders in which something changes.
+"""
+
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.parallel import for_each_row, task_count
+from yieldgap.parallel import expand_rows, for_each_row, task_count
 from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, STRING, record
-from yieldgap.sources.files import make_folder, name_in_path, safe_name, write_new
-from yieldgap.sources.store import Draft, Version, no_rows
+from yieldgap.sources.files import entries, location_for, read_bytes, write_new
+from yieldgap.sources.store import Draft, Table, Version, no_rows
 
 MANIFESTS = "manifests"
 SUFFIX = ".json"
+DOCUMENTS = Table(MANIFESTS, record(index_id=STRING, body=STRING), sliced_by="pmod(xxhash64(index_id), 256)")
 
 
 def parse_manifests(documents: DataFrame) -> DataFrame:
@@ -25,26 +32,39 @@ def parse_manifests(documents: DataFrame) -> DataFrame:
     )
 
 
-def read_manifests(version: Version) -> DataFrame:
-    """The manifests of a store, as :func:`parse_manifests` gives them. A new store has none."""
-    spark, locations = version.store.spark, version.locations(MANIFESTS)
-    if not locations:
-        return parse_manifests(no_rows(spark, record(index_id=STRING, body=STRING)))
-    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(locations)
-    name = name_in_path(-1)
-    index_id = F.left(name, F.length(name) - len(SUFFIX)).alias("index_id")
-    # Left alone, Spark would start a task for every few dozen of these small files.
-    return parse_manifests(found.coalesce(task_count(spark)).select(index_id, F.expr("string(content) AS body")))
+def buckets_of(rows: DataFrame) -> set[int]:
+    """The folders that hold the manifests of the indices in a table."""
+    return DOCUMENTS.slices_of(rows)
+
+
+def read_manifests(version: Version, buckets: Collection[int] | None = None) -> DataFrame:
+    """The manifests of a store, or those of some buckets, as :func:`parse_manifests` gives them."""
+    spark, folders = version.store.spark, version.locations(MANIFESTS, buckets)
+    if not folders:
+        return parse_manifests(no_rows(spark, DOCUMENTS.schema))
 
+    def load(number: int) -> Iterator[tuple[str, str]]:
+        for entry in entries(folders[number]):
+            if entry.name.endswith(SUFFIX):
+                yield entry.name.removesuffix(SUFFIX), read_bytes(entry.location).decode(errors="replace")
 
-def write_manifests(draft: Draft, documents: DataFrame) -> None:
-    """Save each index's ``body`` as its manifest. The executors write the files."""
+    numbers = spark.range(len(folders), numPartitions=min(len(folders), task_count(spark)))
+    return parse_manifests(expand_rows(numbers, load, DOCUMENTS.schema))
+
+
+def write_manifests(draft: Draft, documents: DataFrame, buckets: Collection[int] | None = None) -> None:
+    """Replace what :func:`read_manifests` gives for the same ``buckets`` by each index's ``body``."""
     folder = draft.new_location(MANIFESTS)
 
-    def save(index_id: str, body: str) -> None:
-        # Spark does not see an empty file, and a manifest torn down to nothing must not pass for a missing one.
-        write_new(f"{folder}/{safe_name(index_id)}{SUFFIX}", body.encode() or b"\n")
+    def save(bucket: int, index_id: str, body: str) -> None:
+        write_new(location_for(f"{folder}/slice={bucket}", index_id + SUFFIX), body.encode())
+
+    for_each_row(documents.selectExpr(DOCUMENTS.sliced_by, "index_id", "body"), save)
+    draft.swap_slices(MANIFESTS, buckets, folder)
+
 
-    make_folder(folder)
-    for_each_row(documents.select("index_id", "body"), save)
-    draft.point(MANIFESTS, folder)
+def replace_manifests(draft: Draft, documents: DataFrame) -> None:
+    """Add or replace the manifests in a materialized table, and keep all others."""
+    buckets = buckets_of(documents)
+    others = read_manifests(draft, buckets).select("index_id", "body").join(documents, "index_id", "left_anti")
+    write_manifests(draft, others.union(documents.select("index_id", "body")), buckets)

@@ -6,7 +6,7 @@ version stays behind as a backup. A store takes one writer at a time::
 
     store/versions/00000007.json
     store/actuals/v7-<unique>/part-*.parquet
-    store/manifests/v7-<unique>/<index_id>.json
+    store/manifests/v7-<unique>/slice=<n>/<index_id>.json
 """
 
 import json
@@ -17,15 +17,16 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from yieldgap import schemas
-from yieldgap.functions.periods import label_year
 from yieldgap.parallel import run_together
+from yieldgap.schemas import DATE, LONG, STRING, TIMESTAMP
 from yieldgap.sources import files
 
 VERSION_FILE = re.compile(r".*/(\d+)\.json")
-YEAR_FOLDER = re.compile(r".*/year=(\d+)")
+SLICE_FOLDER = re.compile(r".*/slice=(\d+)")
 MAX_APPENDED_FOLDERS = 256
 
 
@@ -35,7 +36,7 @@ class StoreError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and the declared schema of a stored table."""
+    """The name and declared schema of a stored table, and any SQL expression that numbers its slices."""
 
     name: str
     schema: StructType
@@ -45,14 +46,24 @@ class Table:
         """The same table with further columns, which readers of the narrower schema do not notice."""
         return replace(self, schema=StructType([*self.schema, *schemas.record(**fields)]))
 
-    def by_year_of(self, quarters: str) -> "Table":
-        """The same table sliced by a column of quarter labels, so that single years can be rewritten."""
-        return replace(self, sliced_by=quarters)
+    def by_year_of(self, quarters: str, index_buckets: int = 1) -> "Table":
+        """The same table sliced by a column of quarter labels and a hash of the index, to be rewritten in parts."""
+        number = f"int(left({quarters}, 4)) * {index_buckets} + pmod(hash(index_id), {index_buckets})"
+        return replace(self, sliced_by=number if index_buckets > 1 else f"int(left({quarters}, 4))")
+
+    def slices_of(self, rows: DataFrame) -> set[int]:
+        """The slices that some rows belong in. The calendar bounds their number."""
+        return set(rows.agg(F.collect_set(F.expr(self.sliced_by))).first()[0])
 
 
 ACTUALS = Table("actuals", schemas.ACTUALS)
 ESTIMATES = Table("estimates", schemas.ESTIMATES)
 SECTORS = Table("sectors", schemas.SECTORS)
+# The same tables with where each row came from. Every job writes these, so that none erases what another needs in
+# order to tell news from old news. Only rows that a stream brought have ``arrived_at``.
+TRACED_ACTUALS = ACTUALS.plus(release_id=LONG, file_date=DATE, arrived_at=TIMESTAMP, quote_id=LONG, rate_date=DATE)
+TRACED_ESTIMATES = ESTIMATES.plus(release_id=LONG, file_date=DATE, source_file=STRING)
+TRACED_SECTORS = SECTORS.plus(release_id=LONG)
 
 
 @dataclass
@@ -64,9 +75,9 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
 
-    def locations(self, name: str) -> list[str]:
-        """Where the files of a table lie."""
-        folders = self.folders.get(name, [])
+    def locations(self, name: str, slices: Collection[int] | None = None) -> list[str]:
+        """Where the files of a table lie, or those that may hold ``slices``."""
+        folders = [folder for folder in self.folders.get(name, []) if _may_hold(folder, slices)]
         return [f if files.LOCATION.fullmatch(f) else f"{self.store.root}/{f}" for f in folders]
 
     def require(self, *names: str) -> None:
@@ -74,9 +85,9 @@ class Version:
         if missing := [name for name in names if name not in self.folders]:
             raise StoreError(f"the store at {self.store.root} has no {', '.join(missing)}; refresh it first")
 
-    def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
-        """A table, or just its folders that may hold ``years``. A table never written is empty."""
-        return self._scan(table, [f for f in self.locations(table.name) if _may_hold(f, years)])
+    def read(self, table: Table, slices: Collection[int] | None = None) -> DataFrame:
+        """A table, or just its folders that may hold ``slices``. A table never written is empty."""
+        return self._scan(table, self.locations(table.name, slices))
 
     def last_appended(self, table: Table) -> DataFrame:
         """The newest folder of a log, which holds at least the rows appended last."""
@@ -94,19 +105,22 @@ class Version:
 class Draft(Version):
     """A version in the making. It reads its own writes, which no one else sees before it is published."""
 
-    def write(self, table: Table, rows: DataFrame, years: Collection[int] | None = None) -> None:
-        """Replace by ``rows`` what :meth:`read` gives for the same ``years``; by default the whole table."""
+    def write(self, table: Table, rows: DataFrame, slices: Collection[int] | None = None) -> None:
+        """Replace by ``rows`` what :meth:`read` gives for the same ``slices``; by default the whole table."""
         location = self.new_location(table.name)
         rows = rows.to(table.schema)
         if table.sliced_by is None:
             rows.write.parquet(location)
             self.point(table.name, location)
             return
-        by_year = rows.withColumn("year", label_year(table.sliced_by)).hint("rebalance", "year")
-        by_year.write.partitionBy("year").parquet(location)
-        written = [path for path, _, is_file in files.entries(location) if not is_file]
-        kept = [f for f in self.locations(table.name) if not _may_hold(f, years)]
-        self.point(table.name, *kept, *written)
+        sliced = rows.withColumn("slice", F.expr(table.sliced_by)).hint("rebalance", "slice")
+        sliced.write.partitionBy("slice").parquet(location)
+        self.swap_slices(table.name, slices, location)
+
+    def swap_slices(self, name: str, slices: Collection[int] | None, location: str) -> None:
+        """Let the slice folders in a location take the place of a table's folders that may hold ``slices``."""
+        kept = [folder for folder in self.locations(name) if not _may_hold(folder, slices)]
+        self.point(name, *kept, *(entry.location for entry in files.entries(location) if not entry.is_file))
 
     def write_all(self, tables: dict[Table, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, at the same time."""
@@ -156,7 +170,7 @@ class Store:
 
     def current(self) -> Version:
         """The version published last."""
-        found = (VERSION_FILE.fullmatch(path) for path, _, _ in files.entries(f"{self.root}/versions"))
+        found = (VERSION_FILE.fullmatch(entry.location) for entry in files.entries(f"{self.root}/versions"))
         return self.version(max((int(match[1]) for match in found if match), default=0))
 
     def backup(self) -> Version:
@@ -177,7 +191,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _may_hold(folder: str, years: Collection[int] | None) -> bool:
-    """A folder from before its table was sliced may hold any year."""
-    sliced = YEAR_FOLDER.fullmatch(folder)
-    return years is None or sliced is None or int(sliced[1]) in years
+def _may_hold(folder: str, slices: Collection[int] | None) -> bool:
+    """A folder from before its table was sliced may hold any slice."""
+    sliced = SLICE_FOLDER.fullmatch(folder)
+    return slices is None or sliced is None or int(sliced[1]) in slices

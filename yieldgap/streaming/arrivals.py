@@ -8,7 +8,7 @@ from yieldgap.layout import NAMING, Naming
 from yieldgap.operators import ledger
 from yieldgap.schemas import DATE, FILE, LONG, STRING, TIMESTAMP, record
 from yieldgap.sources.store import Store, Table
-from yieldgap.streaming.commit import Batch, commit_batches, years_in
+from yieldgap.streaming.commit import Batch, commit_batches
 
 # Counting a name once takes a memory of all names.
 FIRST_ARRIVALS = Table(
@@ -30,7 +30,7 @@ def follow_arrivals(
 
 
 def _update_ledger(batch: Batch) -> None:
-    draft, years = batch.draft, years_in(batch.rows, "yr_qtr")
+    draft, years = batch.draft, FIRST_ARRIVALS.slices_of(batch.rows)
     news = batch.rows.withColumnRenamed("arrived_at", "first_arrived_at")
     files = draft.read(FIRST_ARRIVALS, years).unionByName(news).groupBy(*FILE, "file_date", "yr_qtr")
     draft.write(FIRST_ARRIVALS, files.agg(F.min("first_arrived_at").alias("first_arrived_at")), years)

@@ -1,6 +1,7 @@
 """Applying each batch of a stream to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from yieldgap.functions.periods import label_year
 from yieldgap.parallel import run_together
 from yieldgap.sources.files import ANY_AGE
 from yieldgap.sources.scratch import Materialize, workspace
@@ -34,6 +34,11 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, batch_bytes:
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(folder)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch for each start and trigger, for jobs that find their work by looking for it."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def commit_batches(
     stream: DataFrame,
     store: Store,
@@ -42,7 +47,7 @@ def commit_batches(
     afterwards: Callable[[Version], None] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that publishes one version per batch, written by ``steps`` side by side.
+    """Start a query that publishes a version for each batch in which ``steps``, run side by side, write anything.
 
     Each version names the batch that it holds. If Spark replays that batch after a stop, only ``afterwards``
     runs again, so it must be safe to repeat. With ``every``, such as ``"1 hour"``, the query keeps running;
@@ -56,10 +61,11 @@ def commit_batches(
         version = store.current()
         if version.batches.get(name) != mark:
             draft = version.draft()
-            with workspace(store.spark) as keep:
+            with workspace(store.spark) as keep, _cached(rows):
                 run_together(store.spark, *(partial(step, Batch(rows, draft, keep)) for step in steps))
-            draft.batches[name] = mark
-            version = draft.publish()
+            if draft.folders != version.folders:
+                draft.batches[name] = mark
+                version = draft.publish()
         if afterwards:
             afterwards(version)
 
@@ -72,6 +78,11 @@ def quarantine(table: Table, pick: Callable[[DataFrame], DataFrame]) -> Step:
     return lambda batch: batch.draft.append(table, pick(batch.rows))
 
 
-def years_in(rows: DataFrame, label: str) -> set[int]:
-    """The years that a column of quarter labels touches, so that only their folders are rewritten."""
-    return {year for (year,) in rows.select(label_year(label)).distinct().collect()}
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    """Let all steps share one read of a batch. What a lost executor held is read from the feed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yieldgap.functions.periods import quarter_label
 from yieldgap.functions.valuation import yield_and_premium
-from yieldgap.operators import premium, rates, releases
-from yieldgap.operators.merge import OPEN_QUARTER
+from yieldgap.operators import premium, releases
 from yieldgap.schemas import DATE, DOUBLE, FORECAST_RELEASES, LONG, QUARTER, RATES, STRING, doubles, record
-from yieldgap.sources.store import ACTUALS, Store, Table
+from yieldgap.sources.store import Store, Table
 from yieldgap.streaming.commit import Batch, commit_batches, quarantine
+from yieldgap.streaming.rated_quarters import LIVE_ACTUALS, QUOTE_LOG, TAKES_QUOTES, starting_rates, write_rated
 
 # Both begin with the fields that make one newer than another.
 OUTLOOK = dict(file_date=DATE, release_id=LONG, as_of=DATE, price=DOUBLE, fwd_op_eps=DOUBLE)
 QUOTE = dict(rate_date=DATE, quote_id=LONG, real_int_rate=DOUBLE)
 
-OPEN_QUARTER_RATES = Table("open_quarter_rates", record(index_id=STRING, yr_qtr=STRING, **QUOTE))
 UNDATED_QUOTES = Table("undated_quotes", RATES)
 CURRENT_PREMIUM = Table(
     "current_premium", record(index_id=STRING, **OUTLOOK, **QUOTE, **doubles("earnings_yield", "equity_premium"))
@@ -23,8 +23,8 @@ CURRENT_PREMIUM = Table(
 
 
 def follow_rates(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the latest quote of each open quarter in :data:`OPEN_QUARTER_RATES`. Final quarters never change."""
-    steps = [_update_open_rates, quarantine(UNDATED_QUOTES, lambda rows: rows.where("rate_date IS NULL"))]
+    """Give each open quarter of ``actuals`` its latest quote. A final one takes none that came after its earnings."""
+    steps = [apply_quotes, quarantine(UNDATED_QUOTES, lambda rows: rows.where("rate_date IS NULL"))]
     return commit_batches(quotes, store, "rates", steps, every=every)
 
 
@@ -39,13 +39,14 @@ def follow_premium(
     return commit_batches(news, store, "premium", [_update_premium], every=every)
 
 
-def _update_open_rates(batch: Batch) -> None:
+def apply_quotes(batch: Batch) -> None:
+    """Log a batch's quotes, and rewrite the years in which one is for a quarter that can still take it."""
     draft = batch.draft
-    quoted = draft.read(OPEN_QUARTER_RATES).unionByName(batch.rows, allowMissingColumns=True)
-    open_quarters = draft.read(ACTUALS).where(OPEN_QUARTER).selectExpr(*QUARTER, "real_int_rate AS stored_rate")
-    current = open_quarters.join(rates.quarter_end_quotes(quoted), QUARTER, "left")
-    rate = F.expr("if(quote_id IS NULL, stored_rate, real_int_rate)")
-    draft.write(OPEN_QUARTER_RATES, current.withColumn("real_int_rate", rate))
+    quotes = batch.rows.where("rate_date IS NOT NULL").withColumn("yr_qtr", quarter_label("rate_date"))
+    quoted = batch.keep(draft.read(LIVE_ACTUALS).where(TAKES_QUOTES).join(quotes.select(QUARTER).distinct(), QUARTER))
+    draft.append(QUOTE_LOG, quotes.unionByName(starting_rates(quoted, draft), allowMissingColumns=True))
+    if years := LIVE_ACTUALS.slices_of(quoted):
+        write_rated(draft, draft.read(LIVE_ACTUALS, years), years)
 
 
 def _update_premium(batch: Batch) -> None:

@@ -1,7 +1,6 @@
 """Streams of forecast and history releases. Invalid releases are quarantined and displace nothing."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldgap.operators import merge, releases
@@ -9,58 +8,62 @@ from yieldgap.operators.merge import FINAL_QUARTER, OPEN_QUARTER
 from yieldgap.operators.releases import NEWEST
 from yieldgap.operators.skew import best_per
 from yieldgap.parallel import run_together
-from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY, RELEASED_ACTUALS, RELEASED_ESTIMATES
-from yieldgap.schemas import DATE, LONG, QUARTER, STRING, TIMESTAMP, VINTAGE, record
-from yieldgap.sources.store import Store, Table
-from yieldgap.streaming.commit import Batch, commit_batches, quarantine, years_in
+from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY
+from yieldgap.schemas import DATE, LONG, QUARTER, STRING, record
+from yieldgap.sources.store import TRACED_ESTIMATES, Store, Table
+from yieldgap.streaming.commit import Batch, commit_batches, quarantine
+from yieldgap.streaming.rated_quarters import LIVE_ACTUALS, QUOTE_LOG, starting_rates, write_rated
 
-# Rows keep what is needed to compare them with later releases.
-LIVE_ESTIMATES = RELEASED_ESTIMATES.plus(file_date=DATE).by_year_of("vintage")
-LIVE_ACTUALS = RELEASED_ACTUALS.plus(file_date=DATE, arrived_at=TIMESTAMP).by_year_of("yr_qtr")
+LIVE_ESTIMATES = TRACED_ESTIMATES.by_year_of("vintage", index_buckets=4)
 NEWEST_HISTORY = Table("newest_history_release", record(index_id=STRING, file_date=DATE, release_id=LONG))
 
 
 def follow_vintages(store: Store, forecast_releases: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep in ``estimates`` the newest valid release of every vintage, however late it comes."""
-    steps = [_replace_vintages, quarantine(INVALID_FORECASTS, releases.invalid_forecasts)]
+    steps = [replace_vintages, quarantine(INVALID_FORECASTS, releases.invalid_forecasts)]
     return commit_batches(forecast_releases, store, "vintages", steps, every=every)
 
 
 def follow_history(store: Store, history_releases: DataFrame, every: str | None = None) -> StreamingQuery:
     """Freeze each quarter of ``actuals`` at the earnings that arrived first; open ones follow the newest release."""
-    steps = [_upsert_quarters, quarantine(INVALID_HISTORY, releases.invalid_history)]
+    steps = [upsert_quarters, quarantine(INVALID_HISTORY, releases.invalid_history)]
     return commit_batches(history_releases, store, "history", steps, every=every)
 
 
-def _replace_vintages(batch: Batch) -> None:
-    news = batch.keep(releases.newest_vintages(batch.rows))
-    years = years_in(news, "vintage")
-    stored = batch.draft.read(LIVE_ESTIMATES, years)
-    newness = F.struct(*NEWEST)
-    holders = stored.groupBy(*VINTAGE).agg(F.max(newness).alias("holder"))
-    winners = news.join(holders, VINTAGE, "left").where(F.isnull("holder") | (newness > F.col("holder")))
-    batch.draft.write(LIVE_ESTIMATES, merge.replace_vintages(stored, winners), years)
+def replace_vintages(batch: Batch) -> None:
+    """Rewrite only the slices in which a release of the batch wins a vintage."""
+    draft = batch.draft
+    winners = batch.keep(merge.newer_vintages(draft.read(LIVE_ESTIMATES), releases.newest_vintages(batch.rows)))
+    if slices := LIVE_ESTIMATES.slices_of(winners):
+        draft.write(LIVE_ESTIMATES, merge.replace_vintages(draft.read(LIVE_ESTIMATES, slices), winners), slices)
 
 
-def _upsert_quarters(batch: Batch) -> None:
+def upsert_quarters(batch: Batch) -> None:
+    """Merge a batch's quarters, each with its rate. A batch job's open rows yield only to a newer release."""
     draft, valid = batch.draft, releases.valid_history(batch.rows)
-    contenders = draft.read(NEWEST_HISTORY).unionByName(valid.select("index_id", *NEWEST))
-    news, _ = run_together(
+    # A release also ends open quarters that it does not mention.
+    at_stake = draft.read(LIVE_ACTUALS).where(OPEN_QUARTER).join(valid.select("index_id").distinct(), "index_id")
+    news, at_stake = run_together(
         draft.store.spark,
         lambda: batch.keep(_first_published(releases.quarter_entries(valid))),
+        lambda: batch.keep(at_stake),
+    )
+    columns = NEWEST_HISTORY.schema.names
+    contenders = draft.read(NEWEST_HISTORY).union(valid.select(columns)).union(at_stake.select(columns))
+    years, *_ = run_together(
+        draft.store.spark,
+        lambda: LIVE_ACTUALS.slices_of(news.select("yr_qtr").union(at_stake.select("yr_qtr"))),
         lambda: draft.write(NEWEST_HISTORY, releases.newest(contenders)),
+        lambda: draft.append(QUOTE_LOG, starting_rates(at_stake, draft)),
     )
-    newest = draft.read(NEWEST_HISTORY).selectExpr("index_id", "release_id AS newest_release")
-
-    # A release also ends open quarters that it does not mention.
-    open_quarters = draft.read(LIVE_ACTUALS).where(OPEN_QUARTER).join(news, "index_id", "left_semi")
-    years = years_in(news.select("yr_qtr").union(open_quarters.select("yr_qtr")), "yr_qtr")
-    best = _first_published(draft.read(LIVE_ACTUALS, years).unionByName(news, allowMissingColumns=True))
-    standing = best.join(newest, "index_id", "left").where(f"{FINAL_QUARTER} OR release_id <=> newest_release")
-    draft.write(LIVE_ACTUALS, standing, years)
+    if years:
+        newest = draft.read(NEWEST_HISTORY).selectExpr("index_id", "release_id AS newest_release")
+        best = _first_published(draft.read(LIVE_ACTUALS, years).unionByName(news, allowMissingColumns=True))
+        standing = best.join(newest, "index_id", "left").where(f"{FINAL_QUARTER} OR release_id <=> newest_release")
+        write_rated(draft, standing, years)
 
 
 def _first_published(quarters: DataFrame) -> DataFrame:
-    """Per quarter the final row that was there first (before any release, or by arrival), else the newest."""
-    earliness = "struct(release_id IS NULL, -unix_micros(arrived_at), ~release_id)"
+    """Per quarter the final row that was there first (from a batch job, or by arrival), else the newest."""
+    earliness = "struct(arrived_at IS NULL, -unix_micros(arrived_at), ~release_id)"
     return best_per(quarters, QUARTER, f"if({FINAL_QUARTER}, {earliness}, NULL)", *NEWEST)

@@ -1,4 +1,11 @@
-"""Streams of raw workbooks, watched in one inbox folder per index."""
+"""Streams of raw workbooks, watched in one inbox folder per index.
+
+At each trigger the executors list the inboxes, and the work is that listing less what the store has recorded. Spark's
+file source would not do: it reports a path once, though a rate workbook is repaired in place and a halted file must
+come up again; it hides some names; and it lists and remembers all paths in one process.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,17 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from yieldgap.functions.periods import quarter_label
 from yieldgap.layout import AS_OF_ANCHOR, NAMING, Naming
 from yieldgap.operators import ledger, sheets
-from yieldgap.operators.triage import Status, has_status
-from yieldgap.plans.bookkeeping import unseen_in
-from yieldgap.plans.refresh import OUTCOMES, Intake, archive_recorded
+from yieldgap.plans.bookkeeping import archive_once
+from yieldgap.plans.refresh import Intake, archive_recorded
 from yieldgap.schemas import BOOLEAN, DATE, FILE, LONG, STRING, record
 from yieldgap.sources import inbox
-from yieldgap.sources.manifests import read_manifests
+from yieldgap.sources.manifests import buckets_of, read_manifests
 from yieldgap.sources.scratch import Materialize
-from yieldgap.sources.store import Store, Table, Version
-from yieldgap.streaming.commit import Batch, commit_batches
-
-FILES_PER_BATCH = 1_000_000
+from yieldgap.sources.store import Store, Table
+from yieldgap.streaming.commit import Batch, commit_batches, ticks
 
 NEW_WORKBOOKS = Table(
     "new_workbooks",
@@ -35,54 +39,35 @@ NEW_WORKBOOKS = Table(
 
 
 def follow_inbox(
-    store: Store,
-    inbox_root: str,
-    archive_root: str,
-    naming: Naming = NAMING,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
+    store: Store, inbox_root: str, archive_root: str, naming: Naming = NAMING, every: str | None = None
 ) -> StreamingQuery:
-    """Run the whole refresh on each batch of arriving files.
-
-    A stream reports a file only once. So each batch also takes along the files that were halted in the batch
-    before, and the rate workbooks, as they are now, of all indices concerned.
-    """
+    """Run the whole refresh at each trigger. A backlog is one batch, so it gives what one refresh would."""
+    inbox_root = inbox.existing_folder(store.spark, inbox_root)
+    archive = partial(archive_recorded, archive_root=archive_root)
 
     def take(batch: Batch) -> None:
-        listed = batch.keep(inbox.list_inbox(store.spark, inbox_root))
-        halted = batch.draft.read(OUTCOMES).where(has_status(Status.HALTED)).select(*FILE)
-        due = inbox.arrived_among(listed.where(~naming.is_rates()), batch.rows.union(halted))
-        rate_files = listed.where(naming.is_rates()).join(due.select("index_id").distinct(), "index_id")
-        Intake(batch.draft, batch.keep, naming).take_files(due.unionByName(rate_files))
-
-    def archive(version: Version) -> None:
-        archive_recorded(version.read(OUTCOMES), archive_root)
+        archive(batch.draft)
+        Intake(batch.draft, batch.keep, naming).take_files(inbox.list_inbox(store.spark, inbox_root))
 
-    arrivals = inbox.watch_inbox(store.spark, inbox_root, files_per_batch)
-    return commit_batches(arrivals, store, "refresh", [take], archive, every)
+    return commit_batches(ticks(store.spark), store, "inbox_refresh", [take], archive, every)
 
 
 def record_new_workbooks(
-    store: Store,
-    inbox_root: str,
-    archive_root: str,
-    naming: Naming = NAMING,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
+    store: Store, inbox_root: str, archive_root: str, naming: Naming = NAMING, every: str | None = None
 ) -> StreamingQuery:
     """Enter each earnings file that no manifest lists in :data:`NEW_WORKBOOKS` once, then archive it."""
+    inbox_root = inbox.existing_folder(store.spark, inbox_root)
+    archive = partial(archive_once, log=NEW_WORKBOOKS, archive_root=archive_root)
 
     def enter(batch: Batch) -> None:
         draft, listed = batch.draft, inbox.list_inbox(store.spark, inbox_root).where(naming.is_earnings())
-        unrecorded = inbox.arrived_among(listed, batch.rows).join(draft.read(NEW_WORKBOOKS), FILE, "left_anti")
-        new = batch.keep(unseen_in(draft, batch.keep(read_manifests(draft)), unrecorded))
-        draft.append(NEW_WORKBOOKS, _described(new, batch.keep))
-
-    def archive(version: Version) -> None:
-        inbox.copy_to(version.last_appended(NEW_WORKBOOKS), archive_root)
+        archive(draft)
+        unrecorded = batch.keep(listed.join(draft.read(NEW_WORKBOOKS), FILE, "left_anti"))
+        new = batch.keep(ledger.unseen(unrecorded, batch.keep(read_manifests(draft, buckets_of(unrecorded)))))
+        if not new.isEmpty():
+            draft.append(NEW_WORKBOOKS, _described(new, batch.keep))
 
-    arrivals = inbox.watch_inbox(store.spark, inbox_root, files_per_batch)
-    return commit_batches(arrivals, store, "new_workbooks", [enter], archive, every)
+    return commit_batches(ticks(store.spark), store, "inbox_ledger", [enter], archive, every)
 
 
 def _described(earnings_files: DataFrame, keep: Materialize) -> DataFrame:
