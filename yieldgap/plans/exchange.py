@@ -49,7 +49,7 @@ def import_sectors(panels: DataFrame, store: Store, series: Sequence[str] | None
 
     ``series`` gives the true spelling where the columns have lost their case, and must then name all of them.
     """
-    found = wide_forms.series_in(panels.columns)
+    found = [INDEX_SERIES if name == INDEX_SERIES.lower() else name for name in wide_forms.series_in(panels.columns)]
     if series and (unlisted := set(map(str.lower, found)) - set(map(str.lower, series))):
         raise StoreError(f"the panels also have the series {', '.join(sorted(unlisted))}")
     draft = store.current().draft()
