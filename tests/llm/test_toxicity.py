@@ -26,7 +26,7 @@ def test_fitting_recovers_weights_and_thresholds():
     draw, weights, thresholds = np.random.default_rng(0), np.array([2.0, 1.0, 0.0, -1.0]), np.array([0.0, 1.0, 2.5])
     present = draw.random((8000, 4)) < 0.3
     grades = np.searchsorted(thresholds, present @ weights + draw.logistic(size=8000))
-    fitted = ordinal.fit(*np.nonzero(present), grades, 4, penalty=0.5)
+    fitted = ordinal.fit(*np.nonzero(present), grades, np.full(4, 0.5))
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.15)
 
 
@@ -50,7 +50,8 @@ def test_rated_grades_are_learned_from_a_bounded_sample_and_whole_texts_are_scor
     sample = toxicity.draw_sample(texts, table(spark, LABELS, [*enumerate(grades), (None, 5), (0, None)]), max_rows=700)
     assert len(sample.grades) == 700
     rows = [(0, None), (1, ""), (2, "Zorp"), (3, f"{prose(1, 100_000)} quuxy"), (None, "fine"), (None, "fine")]
-    scored = toxicity.score_severity(table(spark, DOCUMENTS, rows), toxicity.fit_severity(sample)).orderBy("doc_id").collect()
+    model = toxicity.fit_severity(sample)
+    scored = toxicity.score_severity(table(spark, DOCUMENTS, rows), model).orderBy("doc_id").collect()
     assert [row.grade for row in scored] == [0, 0, 0, 0, 2, 5]
     assert [row.expected_severity for row in scored] == pytest.approx([0, 0, 0, 0, 2, 5], abs=0.4)
 

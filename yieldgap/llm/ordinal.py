@@ -26,18 +26,20 @@ def loss_gradient(scores: np.ndarray, grades: np.ndarray, thresholds: np.ndarray
 
 
 def fit(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, penalty: float
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, penalties: np.ndarray, monotone: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds for ``grades`` 0, 1, ..., which must all occur, given ``(row, feature)`` pairs.
 
-    Uses proximal AdaGrad with an L1 ``penalty``, which leaves most weights at exactly 0. Thresholds are learned as
-    the first one and the logarithms of the gaps, which keeps them in order.
+    Uses proximal AdaGrad with an L1 penalty for each feature, which leaves most weights at exactly 0. A ``monotone``
+    model has no negative weight. Thresholds are learned as the first one and the logarithms of the gaps, which keeps
+    them in order.
     """
+    n_features = len(penalties)
     shares = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     thresholds = np.log(shares / (1 - shares))
     values = np.concatenate([np.zeros(n_features), thresholds[:1], np.log(np.diff(thresholds))])
     weights, first, log_gaps = np.split(values, [n_features, n_features + 1])
-    penalties = penalty * (np.arange(len(values)) < n_features)
+    penalties = np.pad(penalties, (0, len(thresholds)))
     squares = np.ones(len(values))
     for _ in range(STEPS):
         by_score, by_threshold = loss_gradient(np.bincount(rows, weights[features], len(grades)), grades, thresholds)
@@ -47,5 +49,7 @@ def fit(
         rates = LEARNING_RATE / np.sqrt(squares)
         moved = values - rates * gradient
         values[:] = np.sign(moved) * np.maximum(np.abs(moved) - rates * penalties, 0)
+        if monotone:
+            weights.clip(0, out=weights)
         thresholds = np.cumsum(np.concatenate([first, np.exp(log_gaps)]))
     return weights, thresholds

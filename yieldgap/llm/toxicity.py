@@ -99,12 +99,19 @@ def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     return Sample(features, np.searchsorted(tickets, matrix["ticket"].to_numpy()), columns, grades)
 
 
-def fit_severity(sample: Sample, penalty: float = 0.5) -> SeverityModel:
-    """Fit the model. A sample of one grade gives a model that always says so, and an empty one always says 0."""
+def fit_severity(sample: Sample, penalty: float = 1.0) -> SeverityModel:
+    """Fit the model. A sample of one grade gives a model that always says so, and an empty one always says 0.
+
+    The more surely a feature goes with high grades, the less it is penalized, so that a word which merely recurs in
+    copies of one toxic text explains little. No weight is negative, so padding cannot hide abuse.
+    """
     known, grades = np.unique(sample.grades, return_inverse=True)
     if len(known) < 2:
         return SeverityModel({}, np.array([known.max(initial=0)]), np.zeros(0))
-    weights, thresholds = ordinal.fit(sample.rows, sample.columns, grades, len(sample.features), penalty)
+    excess = ((grades - grades.mean()) / grades.std())[sample.rows]
+    z = np.bincount(sample.columns, excess) / np.sqrt(np.bincount(sample.columns))
+    penalties = penalty * (LEAST_Z / np.maximum(z, 1)) ** 2
+    weights, thresholds = ordinal.fit(sample.rows, sample.columns, grades, penalties, monotone=True)
     used = weights != 0
     return SeverityModel(dict(zip(sample.features[used].tolist(), weights[used].tolist())), known, thresholds)
 
