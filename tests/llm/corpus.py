@@ -15,8 +15,8 @@ DOCUMENTS = "doc_id long, text string"
 PAGES = "page_id long, url string, html string"
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "count", "size", "kept", "fingerprint", "component_id", "spans", "owner", "ids", "ticket", "host", "template", "key",
-    "content", "n_words", "failed_bits", "grade", "start", "end", "offset", "stays", "n_turns", "with.dot",
+    "count", "size", "kept", "fingerprint", "component_id", "spans", "owner", "ids", "ticket", "host", "template",
+    "key", "content", "n_words", "failed_bits", "grade", "start", "end", "offset", "stays", "n_turns", "with.dot",
 )
 
 

@@ -55,7 +55,8 @@ def test_odd_rows_match_brute_force_in_any_shards_and_blocks(spark, sizes):
     def babble(size):
         return "".join(draw.choices(["a ", "B,", "é-", "É\n", "c\x00", "7_"], k=size))
 
-    items = [(n, babble(n % 7 + 3)) for n in range(5, 20)] + [(None, "Solo"), (1, None), (2, "?!"), (5, "a a"), (5, "a a")]
+    items = [(n, babble(n % 7 + 3)) for n in range(5, 20)]
+    items += [(None, "Solo"), (1, None), (2, "?!"), (5, "a a"), (5, "a a")]
     rows = [*enumerate([None, "", "...", "solo", babble(30_000), *map(babble, range(40))]), (None, "a a")]
     found = find_contamination(table(spark, DOCUMENTS, rows + rows[-3:]), table(spark, ITEMS, items), 4, **sizes)
     assert_same_rows(found.drop("spans"), [(doc_id, *by_hand(text, items, 4)) for doc_id, text in rows])

@@ -18,8 +18,13 @@ from yieldgap.llm.tokenizing import Encoder
 
 WORDS, BYTES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (queries.VOCABULARY, "byte_bpe_50k.json"))
 TOKENIZERS = {path: (Tokenizer.from_file(path), Encoder(path, 2)) for path in (WORDS, BYTES)}
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", " ", "A", "s", "'", ".", "!,", "é", "́", "Σ", "İ", "7", "😀", "<|endoftext|>"]
-TOPICS = ["cat dog horse cow sheep goat pig duck", "red blue green pink black white grey brown", "one two six ten four five"]
+FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "A", "s", "'", ".", "!,", "é", "\u0301", "Σ", "İ"]
+FRAGMENTS += ["7", "😀", "<|endoftext|>"]
+TOPICS = [
+    "cat dog horse cow sheep goat pig duck",
+    "red blue green pink black white grey brown",
+    "one two six ten four five",
+]
 
 
 def ids_of(text, path=WORDS):
@@ -89,7 +94,8 @@ def test_windows_hold_documents_of_one_topic(spark):
 
 
 def test_odd_rows_and_a_large_group_of_copies_over_many_shards(spark):
-    rows = [(None, "no id"), (1, None), (2, ""), (2, ""), (3, prose(1, 2000)), *((n, prose(2, 9)) for n in range(4, 600))]
+    rows = [(None, "no id"), (1, None), (2, ""), (2, ""), (3, prose(1, 2000))]
+    rows += [(n, prose(2, 9)) for n in range(4, 600)]
     packed = packing.pack_documents(table(spark, DOCUMENTS, rows), Encoder(WORDS, 2), window=50, shard_tokens=2000)
     pieces, joined, expected = packed.collect(), defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):

@@ -39,7 +39,7 @@ def test_the_query_matches_its_sql_without_python(spark, sample_dir):
 
 def test_measurements_of_odd_texts(spark):
     draw = random.Random(5)
-    texts = [None, "", " \n\t", "a " * 8, "a " * 9, "x y 😀\x1c ", "a\r\na\r\n \n \na", prose(3, 50_000) * 2]
+    texts = [None, "", " \n\t", "a " * 8, "a " * 9, "x\u00a0y 😀\x1c\u2028", "a\r\na\r\n \n \na", prose(3, 50_000) * 2]
     texts += ["".join(draw.choices(["a ", "a ", "a\n", "#\x0b", " "], k=150)) for _ in range(30)]
     rows = [*enumerate(texts), (None, CLEAN), (None, CLEAN)]
     ledger = quality.rule_ledger(table(spark, DOCUMENTS, rows))

@@ -39,13 +39,15 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 
 def test_a_text_that_drifts_word_by_word_links_different_fingerprints(spark):
     words = prose(1, 700).split()
-    texts = [" ".join(words[start : start + 600]) for start in range(60)]
+    texts = [" ".join(words[start : start + 600]) for start in range(60)] + [prose(2, 600)]
     doc_ids, prints, roots = zip(*groups_by_hand(enumerate(texts)))
     assert 1 < len(set(roots)) < len(set(prints))
     assert_same_rows(simhash.near_duplicates(documents(spark, texts)).drop("fingerprint"), zip(doc_ids, roots))
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "É b TWO", "a b c d", "a\x0bb\x1cc d e", prose(1, 70_000)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "É\u00a0b TWO", "a b c d", "a\x0bb\x1cc d e", prose(1, 70_000)], ids=len
+)
 def test_fingerprints_of_odd_texts(text):
     assert simhash.fingerprint(text.encode()) % 2**64 == fingerprint_by_hand(text)
 

@@ -16,7 +16,8 @@ def unmarked_page(n, paragraphs):
     """A made-up page on which no tag or name tells the article from the rest."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
-        f'<div class="a"><a href="/">Home</a> <a href="/{n}">{prose(n, 2)}</a></div><div class="b">{prose(0, 300)}</div>'
+        f'<div class="a"><a href="/">Home</a> <a href="/{n}">{prose(n, 2)}</a></div>'
+        f'<div class="b">{prose(0, 300)}</div>'
         f'<div class="c item-{n}"><h1>Story {n}</h1>{body}<p>Liked this? Tell a friend.</p></div>'
         f'<div class="d"><p>{prose(-n, 12)}</p></div>'
     )
@@ -47,7 +48,8 @@ def test_only_the_template_tells_the_article_of_unmarked_pages(spark):
 
 def test_tokens_with_equal_occurrence_vectors_form_one_class(spark):
     def page(n):
-        return f"<div><h2>Price</h2><ul>{f'<li><p>Item</p>{n}</li>' * (n + 1)}</ul>{'<pre>x</pre>' * (n % 3 == 0)}</div>"
+        items = f"<li><p>Item</p>{n}</li>" * (n + 1)
+        return f"<div><h2>Price</h2><ul>{items}</ul>{'<pre>x</pre>' * (n % 3 == 0)}</div>"
 
     (row,) = deduce_templates(table(spark, PAGES, [(n, "http://shop.example/", page(n)) for n in range(6)])).collect()
     assert (row.host, sorted(map(len, json.loads(row.template)))) == ("shop.example", [2, 5, 7])
@@ -66,9 +68,9 @@ def test_classes_must_be_ordered_and_nested(roles, valid):
         ("plain &amp; simple\n\t&#x1F600; 1 < 2 &lt;p&gt;", "plain & simple 😀 1 < 2 <p>"),
         ("<P title='a>b'>Un<B>closed<p>one<br>two<!-- <p>no --><script>x='</p>'</script>", "Unclosed\none\ntwo"),
         ("<nav>Menu</nav><article></article><footer>A long footer</footer>", ""),
-        ("<article><p>A<span class=ad>B<span>C</span></span>.<form>Name</form><article>Reply</article></article>", "A."),
+        ("<article><p>A<span class=ad>B<span>C</span></span>.<form>Name</form><article>Reply</article>", "A."),
         ("<article><p>See <a href=x>this</a></p><div id=readerComments>Long comment</div><p hidden>x", "See this"),
-        ("<div class=with-sidebar><h1>T</h1><div><ul><li>First<li>Second</ul></div><aside>x</aside></div>", "T\nFirst\nSecond"),
+        ("<div class=with-sidebar><h1>T</h1><div><ul><li>One<li>Two</ul></div><aside>x</aside>", "T\nOne\nTwo"),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000 + "<a href='", "deep"),
     ],
     ids=range(7),
@@ -81,5 +83,6 @@ def test_odd_rows_and_a_host_of_copies(spark):
     copy, long = f"<nav>Menu</nav><article><p>{prose(1, 30)}</p></article>", prose(2, 100_000)
     rows = [(1, "http://copies.example/", copy)] * 6 + [(None, None, long), (2, "::", None), (3, "http://a.example", "")]
     texts = [prose(1, 30)] * 6 + [long, "", ""]
-    assert_same_rows(extract_main_text(table(spark, PAGES, rows)), [(*row[:2], text) for row, text in zip(rows, texts)])
+    expected = [(*row[:2], text) for row, text in zip(rows, texts)]
+    assert_same_rows(extract_main_text(table(spark, PAGES, rows)), expected)
     assert extract_main_text(table(spark, PAGES, [])).collect() == []

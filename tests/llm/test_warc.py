@@ -20,7 +20,7 @@ ROWS = [
     *((n, f"https://www.site{n % 9}.example/é/{n}", prose(n, 9)) for n in range(100, 300)),
     (300, None, None),
     (301, "", ""),
-    (302, "http://odd.example/a b\r\nWARC-Type: revisit ", "\r\n\r\nWARC/1.1\r\n\r\n"),
+    (302, "http://odd.example/a b\r\nWARC-Type: revisit\u2028", "\r\n\r\nWARC/1.1\r\n\r\n"),
     (303, "http://odd.example/long", prose(1, 200_000)),
     *[(304, "http://odd.example/twice", "same")] * 2,
     (None, "http://odd.example/unnamed", "same"),
@@ -58,7 +58,8 @@ def test_odd_pages_come_back_through_the_index(spark, archive):
 
 def test_lookups_by_url_and_by_prefix(spark, archive):
     def found(*wanted, **options):
-        return sorted(row.page_id for row in warc.fetch(table(spark, "url string", zip(wanted)), archive, **options).collect())
+        records = warc.fetch(table(spark, "url string", zip(wanted)), archive, **options)
+        return sorted(row.page_id for row in records.collect())
 
     assert found("HOT.example", "site1.example:80/é/100#top", "http://a.aaa/", "http://z.zzz/") == list(range(101))
     assert found("http://site2.example/", as_prefix=True) == list(range(101, 300, 9))
