@@ -74,7 +74,8 @@ def test_older_streamed_releases_change_nothing_that_a_refresh_stored(spark, sit
 @pytest.mark.parametrize("order", [list, reversed])
 def test_a_streamed_quarter_has_the_rate_known_at_its_earnings_and_its_premiums(spark, site, order):
     load_vintages(site.store, forecasts(spark, JUNE, 2.0))
-    quoted = [(1, JUNE, 1.0, on(JUNE)), (2, QUARTER_END, 1.5, on(QUARTER_END)), (3, QUARTER_END, 9.0, on(date(2026, 1, 1)))]
+    quoted = [(1, JUNE, 1.0, on(JUNE)), (2, QUARTER_END, 1.5, on(QUARTER_END))]
+    quoted.append((3, QUARTER_END, 9.0, on(date(2026, 1, 1))))
     feeds = [
         (follow_rates, frame(spark, RATES, "quote_id rate_date real_int_rate arrived_at", quoted)),
         (follow_history, history(spark, AUGUST, op_eps=1.0, rep_eps_12m=5.0)),

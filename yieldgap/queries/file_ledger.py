@@ -1,7 +1,6 @@
 """Which workbooks arrived, were seen and are used, going by their names alone."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yieldgap.operators import ledger
 from yieldgap.plans.bookkeeping import LEDGER, record_arrivals, tabulate_manifests
