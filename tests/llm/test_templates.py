@@ -71,9 +71,10 @@ def test_classes_must_be_ordered_and_nested(roles, valid):
         ("<article><p>A<span class=ad>B<span>C</span></span>.<form>Name</form><article>Reply</article>", "A."),
         ("<article><p>See <a href=x>this</a></p><div id=readerComments>Long comment</div><p hidden>x", "See this"),
         ("<div class=with-sidebar><h1>T</h1><div><ul><li>One<li>Two</ul></div><aside>x</aside>", "T\nOne\nTwo"),
+        ("<header><h1>Site</h1></header><article><header><h1>T</h1>By me</header><svg a=b /><p>Text", "T\nText"),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000 + "<a href='", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_a_page_without_a_template(source, text):
     assert alone(source) == text
@@ -81,7 +82,8 @@ def test_a_page_without_a_template(source, text):
 
 def test_odd_rows_and_a_host_of_copies(spark):
     copy, long = f"<nav>Menu</nav><article><p>{prose(1, 30)}</p></article>", prose(2, 100_000)
-    rows = [(1, "http://copies.example/", copy)] * 6 + [(None, None, long), (2, "::", None), (3, "http://a.example", "")]
+    rows = [(1, "http://copies.example/", copy)] * 6
+    rows += [(None, None, long), (2, "::", None), (3, "http://a.example", "")]
     texts = [prose(1, 30)] * 6 + [long, "", ""]
     expected = [(*row[:2], text) for row, text in zip(rows, texts)]
     assert_same_rows(extract_main_text(table(spark, PAGES, rows)), expected)

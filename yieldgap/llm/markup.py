@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>]).*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
     re.DOTALL | re.IGNORECASE,
 )

@@ -36,7 +36,10 @@ class Layout:
         return found
 
     def _clutter(self, blocks: list[Token]) -> set[Element]:
-        """A name such as ``with-sidebar`` does not count against what holds the headline and most of the prose."""
+        """A name such as ``with-sidebar`` does not count against what holds the headline and most of the prose.
+
+        Of an article's own header, only the headline stays.
+        """
         held, wrappers = Counter(), set()
         for block in blocks:
             held[block.element] += block.prose
@@ -51,7 +54,9 @@ class Layout:
             is_wrapper = element.tag == "body" or (element in wrappers and 2 * held[element] > held[None])
             return element.tag in CLUTTER_TAGS or is_comment or (element.suspect and not is_wrapper)
 
-        return self.inside(set(filter(is_clutter, self.page.elements)))
+        clutter = self.inside(set(filter(is_clutter, self.page.elements)))
+        headlines = (one for one in clutter if one.tag == "h1" and one.parent.tag == "header" and not one.suspect)
+        return clutter - {one for one in headlines if one in in_article and one.parent.parent not in clutter}
 
 
 class Template:
