@@ -151,3 +151,15 @@ def test_files_behind_a_torn_manifest_are_recorded_once_it_is_repaired(spark, tm
         workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive)).awaitTermination()
         recorded.append(site.stored(workbooks.NEW_WORKBOOKS, "index_id", "file_name"))
     assert recorded == [{}, {"_b": name}]
+
+
+def test_a_workbook_stream_that_stops_before_archiving_catches_up_at_its_next_start(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    names = {site.drop_earnings(APRIL)}
+    (tmp_path / "blocked").write_text("a file where the archive should be")
+    with pytest.raises(StreamingQueryException):
+        workbooks.record_new_workbooks(site.store, str(site.inbox), str(tmp_path / "blocked")).awaitTermination()
+    names.add(site.drop_earnings(MAY))
+    workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive)).awaitTermination()
+    assert_same_rows(site.store.current().read(workbooks.NEW_WORKBOOKS).select("file_name"), zip(names))
+    assert site.files_in("archive") == names
