@@ -41,10 +41,11 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 @pytest.mark.parametrize("width, alphabet", [(3, "abcdefghijklmnopqrstuvwxyzé"), (9, "ab\0"), (23, "aé")])
 def test_odd_rows_in_many_small_blocks_match_brute_force(spark, width, alphabet):
     draw, passage = random.Random(width), prose(1, 40)
-    texts = [None, "", "Q" * (width - 1), "R" * width, "S" * (width + 1), "\0" * 99, "xyz" * 700, prose(2, 900) + passage]
+    texts = [None, "", "Q" * (width - 1), "R" * width, "S" * (width + 1), "\0" * 99, "xyz" * 700]
+    texts += [prose(2, 900) + passage]
     texts += [f"{n}{passage[n : n + width + n % 3 - 1]}{n}" for n in range(60)]
     texts += ["".join(draw.choices(alphabet, k=draw.randrange(400))) for _ in range(60)]
-    rows = [*enumerate(texts), (None, prose(3, 9)), (999, prose(4, 9)), (999, prose(4, 9))]
+    rows = [*enumerate(texts), (None, prose(4, 19)), (999, prose(4, 9)), (999, prose(4, 9))]
     assert_same_rows(remove_repeats(table(spark, DOCUMENTS, rows), width, block_bytes=500), by_hand(rows, width))
 
 
@@ -57,7 +58,7 @@ def test_tables_without_repeats(spark, texts):
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300), st.just(0))))
 def test_packed_columns_come_back(rows):
     columns = np.array(rows, np.int64).reshape(-1, 3).T
-    assert np.array_equal(unpack(pack(*columns)), columns)
+    assert np.array_equal(unpack(pack(*columns[:, :2]), pack(*columns[:, 2:])), columns)
 
 
 @settings(deadline=None)

@@ -6,8 +6,9 @@ grouping and retrying; NumPy sorts inside a block or a range, both of bounded si
 """
 
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +28,37 @@ Questions = tuple[list[np.ndarray], np.ndarray, np.ndarray]
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of equal length. Bytes of equal significance are stored together, as they are alike."""
-    widths, planes = [], []
-    for column in columns:
-        values = np.ascontiguousarray(column, "<i8")
-        widths.append((int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8)
-        planes.append(values.view(np.uint8).reshape(-1, 8)[:, : widths[-1]].T.tobytes())
-    body = pa.Codec("zstd", 1).compress(b"".join(planes), asbytes=True)
-    return struct.pack(HEADER, len(columns[0]), len(columns)) + bytes(widths) + body
-
-
-def unpack(data: bytes) -> list[np.ndarray]:
-    size, n_columns = struct.unpack_from(HEADER, data)
-    widths, body = data[HEADER_BYTES : HEADER_BYTES + n_columns], data[HEADER_BYTES + n_columns :]
-    planes = iter(np.frombuffer(pa.decompress(body, size * sum(widths), "zstd"), np.uint8).reshape(sum(widths), size))
-    columns = np.zeros((n_columns, size, 8), np.uint8)
-    for column, width in zip(columns, widths):
-        for byte in range(width):
-            column[:, byte] = next(planes)
-    return list(columns.view("<i8")[:, :, 0])
+    """Compress integer columns of equal length."""
+    return next(pack_parts(columns, [0, len(columns[0])]))
+
+
+def pack_parts(columns: Sequence[np.ndarray], cuts: Sequence[int]) -> Iterator[bytes]:
+    """Compress the rows between each two cuts. Bytes of equal significance are stored together, as they are alike."""
+    wide = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
+    widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in wide)
+    rows, codec = [column.view(np.uint8).reshape(-1, 8) for column in wide], pa.Codec("zstd", 1)
+    for start, stop in pairwise(cuts):
+        planes = (column[start:stop, :width].T.copy() for column, width in zip(rows, widths))
+        body = codec.compress(b"".join(planes), asbytes=True)
+        yield struct.pack(HEADER, stop - start, len(widths)) + widths + body
+
+
+def unpack(*parts: bytes) -> list[np.ndarray]:
+    """The columns of one or more packed values, each after the one before."""
+    sizes, n_columns = offsets_of(list(map(packed_rows, parts))), parts[0][HEADER_BYTES - 1]
+    columns, codec = [np.zeros((sizes[-1], 8), np.uint8) for _ in range(n_columns)], pa.Codec("zstd")
+    for part, (start, stop) in zip(parts, pairwise(sizes.tolist())):
+        widths, body = part[HEADER_BYTES : HEADER_BYTES + n_columns], part[HEADER_BYTES + n_columns :]
+        shape = sum(widths), stop - start
+        planes = np.frombuffer(codec.decompress(body, shape[0] * shape[1]), np.uint8).reshape(shape)
+        targets = (column[start:stop, byte] for column, width in zip(columns, widths) for byte in range(width))
+        for target, plane in zip(targets, planes):
+            target[:] = plane
+    return [column.view("<i8").ravel() for column in columns]
+
+
+def packed_rows(part: bytes) -> int:
+    return struct.unpack_from(HEADER, part)[0]
 
 
 def map_blocks(blocks: DataFrame, expand: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
@@ -67,43 +80,47 @@ def consult(
     answer: Callable[[list[np.ndarray]], np.ndarray],
     materialize: Materialize,
     as_ranks: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Send the records of all blocks to their ranges, and bring back ``(block, answers)``, one for each position.
 
-    ``ask`` gets a block's columns after ``block``. It sends a repeated record once, which keeps a frequent key from
-    swamping its range. ``answer`` gives a number for each record of a range; ``as_ranks`` adds the count of records
-    in the ranges before it. No position travels: ``ask`` runs again to tell where the answers belong.
+    ``ask`` gets a block's binary columns, of which those in ``carry`` are also returned. It sends a repeated record
+    once, which keeps a frequent key from swamping its range. ``answer`` gives a number for each record of a range;
+    ``as_ranks`` adds the count of records in the ranges before it. No position travels: ``ask`` runs again to tell
+    where the answers belong.
     """
+    carried = [blocks.columns[1:].index(name) for name in carry]
 
     def send(block: int, *values: bytes) -> Iterator[tuple]:
         columns, ranges, _ = ask(*values)
         order = np.argsort(ranges, kind="stable")
-        for part in np.split(order, np.flatnonzero(run_starts(ranges[order])))[1:]:
-            yield block, int(ranges[part[0]]), pack(*(column[part] for column in columns))
+        firsts = np.flatnonzero(run_starts(ranges[order]))
+        parts = pack_parts([column[order] for column in columns], [*firsts, len(order)])
+        return zip(repeat(block), ranges[order[firsts]].tolist(), parts)
 
     def reply(messages: pa.Table) -> pa.Table:
-        parts = [unpack(data.as_py()) for data in messages["data"]]
-        sizes = [len(part[0]) for part in parts]
-        columns = [np.concatenate(pieces) for pieces in zip(*parts)]
-        parts.clear()
-        answers = np.split(answer(columns), offsets_of(sizes)[1:-1])
-        return messages.set_column(2, "data", pa.array(map(pack, answers))).append_column("size", pa.array(sizes))
+        parts = messages["data"].to_pylist()
+        sizes = list(map(packed_rows, parts))
+        answers = pa.array(pack_parts([answer(unpack(*parts))], offsets_of(sizes).tolist()))
+        return messages.set_column(2, "data", answers).append_column("size", pa.array(sizes))
 
     sent = map_blocks(blocks, send, "block long, range long, data binary")
     replies = materialize(sent.groupBy("range").applyInArrow(reply, "block long, range long, data binary, size long"))
-    sizes = dict(sorted(replies.groupBy("range").sum("size").collect())) if as_ranks else {}
-    earlier = dict(zip(sizes, offsets_of(list(sizes.values())).tolist()))
+    totals = dict(replies.groupBy("range").sum("size").collect()) if as_ranks else {}
+    earlier = offsets_of([totals.get(number, 0) for number in range(max(totals, default=0))])
 
-    def receive(received: list[dict], block: int, *values: bytes) -> Iterator[tuple]:
+    def receive(received: list[bytes], block: int, *values: bytes) -> Iterator[tuple]:
         _, ranges, record_at = ask(*values)
-        answers = np.empty(len(ranges), np.int64)
-        parts = (unpack(one["data"])[0] + earlier.get(one["range"], 0) for one in received)
-        answers[np.argsort(ranges, kind="stable")] = np.concatenate(list(parts))
-        yield block, pack(answers[record_at])
+        order, answers = np.argsort(ranges, kind="stable"), np.empty(len(ranges), np.int64)
+        answers[order] = unpack(*received)[0]
+        answers += earlier[ranges] if as_ranks else 0
+        yield block, pack(answers[record_at]), *(values[at] for at in carried)
 
-    gathered = replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "data"))).alias("received"))
+    by_range = F.sort_array(F.collect_list(F.struct("range", "data")))
+    gathered = replies.groupBy("block").agg(by_range.data.alias("received"))
     answered = blocks.join(gathered.hint("merge"), "block").select("received", *blocks.columns)
-    return map_blocks(answered, receive, "block long, answers binary")
+    columns = ["block long", "answers binary", *(f"{name} binary" for name in carry)]
+    return map_blocks(answered, receive, ", ".join(columns))
 
 
 @contextmanager

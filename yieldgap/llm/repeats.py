@@ -44,13 +44,14 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, block_bytes: int
             places = broadcast_if_small(_shared_places(pieces, min_bytes, 4 * block_bytes, briefly), PLACE_BYTES)
             content = F.substr("piece", F.col("start") + 1, F.col("length")).alias("content")
             passages = pieces.join(places, ["owner", "offset"]).select(
-                "owner", (F.col("offset") + F.col("start")).alias("place"), "anchor", "anchor_at", content
+                "owner", (F.col("offset") + F.col("start")).alias("place"), "anchor", "anchor_at", "most", content
             )
             passages = briefly(passages.withColumn("passage", F.unhex(F.sha2("content", 256))))
             owners = materialize(passages.select("passage", "owner", "place").distinct())
-            distinct = briefly(passages.groupBy("anchor", "passage", "anchor_at", "content").count())
+            distinct = briefly(passages.groupBy("anchor", "passage", "anchor_at", "most", "content").count())
             copied = materialize(distinct.where("count > 1").selectExpr("passage", "0L start", "length(content) end"))
-            blocks = materialize(_lay_out(distinct, min_bytes, block_bytes))
+            # A passage whose anchors occur only in its own exact copies has nothing else to match.
+            blocks = materialize(_lay_out(distinct.where("most > count"), min_bytes, block_bytes))
         found = _repeated_spans(blocks, shared_prefixes(blocks, min_bytes, materialize), min_bytes).union(copied)
         span = F.struct(*((F.col("place") + F.col(side)).alias(side) for side in ("start", "end")))
         gathered = owners.join(found, "passage").groupBy("owner").agg(F.collect_list(span).alias("spans"))
@@ -70,22 +71,26 @@ def _pieces(texts: DataFrame, min_bytes: int, step: int) -> DataFrame:
 
 
 def _shared_places(pieces: DataFrame, min_bytes: int, block_bytes: int, keep: Materialize) -> DataFrame:
-    """Where in each piece the passages lie, each with its least anchor and that anchor's place in it."""
+    """Where in each piece the passages lie, each with its least anchor, that anchor's place in it, and the
+    ``most`` occurrences that any of its anchors has.
+    """
     reach = max(min_bytes // 4, 1)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, chunk in _numbered(chunks_by_size(batches, "piece", block_bytes)):
             data, offsets = flat_bytes(chunk["piece"])
             hashes = window_hashes(data, min_bytes - reach + 1)
-            windows = spread(offsets[:-1], np.diff(offsets) - min_bytes + 1)
-            chosen = least_positions(hashes, reach)[windows]
-            firsts = np.flatnonzero(run_starts(chosen))
-            starts, anchors = windows[firsts], chosen[firsts]
+            chosen = least_positions(hashes, reach)
+            # Windows that reach from one piece into the next choose nothing.
+            chosen[offsets[1:-1, None] - np.arange(1, min_bytes)] = -1
+            starts = np.flatnonzero(run_starts(chosen))
+            runs = starts, np.diff(starts, append=len(chosen)), chosen[starts]
+            starts, counts, anchors = [column[chosen[starts] >= 0] for column in runs]
             row = {
                 "block": block,
                 "size": len(anchors),
                 "hashes": pack(hashes[anchors] >> 16 & (1 << 48) - 1),
-                "windows": pack(np.diff(starts, prepend=0), np.diff(firsts, append=len(windows)), anchors - starts),
+                "windows": pack(np.diff(starts, prepend=0), counts, anchors - starts),
                 "pieces": pack(offsets[:-1], chunk["offset"].to_numpy()),
                 "owners": chunk["owner"].to_pylist(),
             }
@@ -93,30 +98,32 @@ def _shared_places(pieces: DataFrame, min_bytes: int, block_bytes: int, keep: Ma
 
     def ask(hashes: bytes) -> Questions:
         distinct, record_at, counts = np.unique(unpack(hashes)[0], return_inverse=True, return_counts=True)
-        return [distinct, counts > 1], distinct % n_ranges, record_at
+        return [distinct, counts], distinct % n_ranges, record_at
 
-    def is_shared(columns: list[np.ndarray]) -> np.ndarray:
-        _, record_at, counts = np.unique(columns[0], return_inverse=True, return_counts=True)
-        return columns[1] | (counts > 1)[record_at]
+    def count(columns: list[np.ndarray]) -> np.ndarray:
+        _, record_at = np.unique(columns[0], return_inverse=True)
+        return np.bincount(record_at, columns[1])[record_at]
 
     def join_windows(answers: bytes, hashes: bytes, windows: bytes, cuts: bytes, owners: list) -> Iterator[tuple]:
-        shared, (steps, counts, leads), (piece_starts, offsets) = unpack(answers)[0] > 0, unpack(windows), unpack(cuts)
-        firsts, anchors, leads = np.cumsum(steps)[shared], unpack(hashes)[0][shared], leads[shared]
-        for start, end in zip(*merge_spans(firsts, firsts + counts[shared])):
+        (totals,), (steps, counts, leads), (piece_starts, offsets) = unpack(answers), unpack(windows), unpack(cuts)
+        runs = np.cumsum(steps), counts, leads, *unpack(hashes), totals
+        firsts, counts, leads, anchors, totals = [column[totals > 1] for column in runs]
+        for start, end in zip(*merge_spans(firsts, firsts + counts)):
             low, high = np.searchsorted(firsts, [start, end])
             least, piece = low + anchors[low:high].argmin(), np.searchsorted(piece_starts, start, "right") - 1
             place = owners[piece], offsets[piece], start - piece_starts[piece], end - start + min_bytes - 1
-            yield *place, anchors[least], firsts[least] + leads[least] - start
+            yield *place, anchors[least], firsts[least] + leads[least] - start, totals[low:high].max()
 
     with workspace(pieces.sparkSession) as materialize:
         columns = "block long, size long, hashes binary, windows binary, pieces binary, owners array<binary>"
         blocks = materialize(pieces.mapInArrow(find_anchors, columns))
         n_anchors = blocks.agg(F.sum("size")).first()[0] or 0
         n_ranges = max(n_anchors // RECORDS_PER_RANGE + 1, task_count(pieces.sparkSession))
-        answers = materialize(consult(blocks.select("block", "hashes"), ask, is_shared, materialize))
+        answers = materialize(consult(blocks.select("block", "hashes"), ask, count, materialize))
         answered = answers.join(blocks.hint("merge"), "block").drop("block", "size")
-        columns = "owner binary, offset long, start int, length int, anchor long, anchor_at long"
-        return keep(map_blocks(answered, join_windows, columns))
+        columns = "owner binary, offset long, start int, length int, anchor long, anchor_at long, most long"
+        # Copies of a text all report the same places, and would multiply in the join back to them.
+        return keep(map_blocks(answered, join_windows, columns).distinct())
 
 
 def _lay_out(passages: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:

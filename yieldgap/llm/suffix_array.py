@@ -15,9 +15,12 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldgap.llm.arrays import run_starts
 from yieldgap.llm.packed_blocks import Questions, consult, map_blocks, pack, unpack
 from yieldgap.llm.window_hashes import window_hashes
 from yieldgap.parallel import task_count
@@ -25,11 +28,14 @@ from yieldgap.sources.scratch import Materialize, workspace
 
 MARGIN = 3
 RECORDS_PER_RANGE = 1_000_000
-SAMPLES_PER_RANGE = 32
+SAMPLES_PER_RANGE = 96
+LARGEST = 2**63 - 1
 # The columns of a suffix: its position modulo 3, its first two symbols, and the ranks at its first three positions.
 RESIDUE, FIRST, SECOND, RANK, NEXT_RANK, THIRD_RANK = range(6)
 
 Columns = list[np.ndarray]
+# Draws random numbers below a count, as many as a sample needs of so many records.
+Pick = Callable[[int], np.ndarray]
 
 
 def period(prefix_bytes: int) -> int:
@@ -45,24 +51,20 @@ def shared_prefixes(blocks: DataFrame, prefix_bytes: int, keep: Materialize) ->
     Neighbours compare their prefixes by 64-bit hashes, which saves moving the bytes of every suffix.
     """
 
-    def suffixes(pick: Callable, symbols: bytes, ranks: bytes, wanted: bytes) -> Columns:
-        (string,), positions = unpack(symbols), np.flatnonzero(unpack(wanted)[0])
-        positions = positions[pick(len(positions))]
-        return [*_suffixes(string, ranks, positions), window_hashes(string, prefix_bytes)[positions]]
+    def suffixes(positions: np.ndarray, string: np.ndarray, ranks: np.ndarray) -> Columns:
+        return [*_suffixes(positions, string, ranks), window_hashes(string, prefix_bytes).take(positions, mode="clip")]
 
-    def ask(*values: bytes) -> Questions:
-        columns = suffixes(_all, *values)
-        columns, record_at = _distinct(columns, _suffix_identity(columns))
+    def ask(*block: bytes) -> Questions:
+        columns, record_at = _wanted_suffixes(*block, suffixes)
         ranges = _suffixes_below(splitters, columns)
         # Suffixes with the prefix of a splitter lie on both sides of it, and must not be parted.
-        prefixes, firsts = np.unique(splitters[-1], return_index=True)
-        at_splitter = np.flatnonzero(np.isin(columns[-1], prefixes))
-        ranges[at_splitter] = firsts[np.searchsorted(prefixes, columns[-1][at_splitter])]
+        own_splitter = pc.index_in(columns[-1], pa.array(splitters[-1]))
+        ranges = pc.coalesce(own_splitter, ranges).to_numpy()
         return [*columns, np.bincount(record_at) > 1], ranges, record_at
 
     def compare_neighbours(columns: Columns) -> np.ndarray:
         *_, prefixes, shared = columns
-        suffix_array = np.argsort(_suffixes_below(columns, columns))
+        suffix_array = _sort(_merged_ranks(columns))[0]
         equal = np.flatnonzero(np.diff(prefixes[suffix_array]) == 0)
         shared[suffix_array[equal]] = shared[suffix_array[equal + 1]] = 1
         return shared
@@ -72,8 +74,7 @@ def shared_prefixes(blocks: DataFrame, prefix_bytes: int, keep: Materialize) ->
         return blocks.select("block", F.col("wanted").alias("answers"))
     with workspace(blocks.sparkSession) as materialize:
         ranked = _rank_samples(blocks.select("block", "symbols", "wanted"), size, 1, period(prefix_bytes), materialize)
-        ranked = ranked.select("block", "symbols", "ranks", "wanted")
-        splitters = _splitters(ranked, size, suffixes, _suffixes_below)
+        splitters = _suffix_splitters(ranked, size, suffixes)
         return keep(consult(ranked, ask, compare_neighbours, materialize))
 
 
@@ -81,7 +82,7 @@ def _rank_samples(strings: DataFrame, size: int, symbol_bytes: int, depth: int,
     """Add to each block the ``ranks`` of its sampled suffixes, ordered by their first ``depth`` bytes."""
     with workspace(strings.sparkSession) as materialize:
         if 3 * symbol_bytes >= depth:
-            ranks = _name_triples(strings, size, symbol_bytes, materialize)
+            ranks = _name_triples(strings, size, symbol_bytes, materialize).drop("wanted")
         else:
             with workspace(strings.sparkSession) as briefly:
                 names = _name_triples(strings, size, symbol_bytes, briefly)
@@ -93,108 +94,142 @@ def _rank_samples(strings: DataFrame, size: int, symbol_bytes: int, depth: int,
 def _name_triples(strings: DataFrame, size: int, symbol_bytes: int, keep: Materialize) -> DataFrame:
     """The strings of the next level: the names of the triples at positions 1, 4, 7, ... and then 2, 5, 8, ..."""
 
-    def triples(pick: Callable, symbols: bytes) -> Columns:
+    def triples(symbols: bytes) -> Columns:
         (string,) = unpack(symbols)
-        positions = _sampled_positions(len(string))
-        positions = positions[pick(len(positions))]
-        return [string.take(positions + step, mode="wrap") for step in range(3)]
+        return [_sampled(np.roll(string, -step)) for step in range(3)]
 
-    def name_by_value(block: int, symbols: bytes) -> Iterator[tuple]:
-        first, second, third = triples(_all, symbols)
-        yield block, pack(first << 16 | second << 8 | third)
+    def name_by_value(block: int, symbols: bytes, wanted: bytes) -> Iterator[tuple]:
+        first, second, third = triples(symbols)
+        yield block, pack(first << 16 | second << 8 | third), wanted
 
-    def ask(symbols: bytes) -> Questions:
-        columns = triples(_all, symbols)
-        columns, record_at = _distinct(columns, columns)
-        return columns, _rows_below(splitters, columns), record_at
+    def draw(pick: Pick, symbols: bytes) -> Columns:
+        columns = triples(symbols)
+        return _take(columns, pick(len(columns[0])))
 
-    def name(columns: Columns) -> np.ndarray:
-        return np.unique(_row_keys(columns), return_inverse=True)[1]
+    def ask(symbols: bytes, _: bytes) -> Questions:
+        columns = triples(symbols)
+        firsts, record_at = _distinct(columns)
+        columns = _take(columns, firsts)
+        return columns, _rows_below(splitters, columns), record_at
 
-    strings = strings.select("block", "symbols")
     # Three bytes, read as a number, are already their place in a radix sort.
     if symbol_bytes == 1:
-        return keep(map_blocks(strings, name_by_value, "block long, symbols binary"))
-    splitters = _splitters(strings, size * 2 // 3, triples, _rows_below)
+        return keep(map_blocks(strings, name_by_value, "block long, symbols binary, wanted binary"))
+    splitters = _splitters(strings.drop("wanted"), size * 2 // 3, draw, _row_keys)
     with workspace(strings.sparkSession) as materialize:
-        return keep(consult(strings, ask, name, materialize, as_ranks=True).toDF("block", "symbols"))
+        names = consult(strings, ask, _names, materialize, as_ranks=True, carry=["wanted"])
+        return keep(names.withColumnRenamed("answers", "symbols"))
 
 
 def _merge_suffixes(ranked: DataFrame, size: int, materialize: Materialize) -> DataFrame:
-    """The ranks of all suffixes of each block, from those of the sampled ones."""
-
-    def suffixes(pick: Callable, symbols: bytes, ranks: bytes) -> Columns:
-        (string,) = unpack(symbols)
-        return _suffixes(string, ranks, np.arange(len(string))[pick(len(string))])
+    """The ranks of all wanted suffixes of each block, from those of the sampled ones."""
 
-    def ask(*values: bytes) -> Questions:
-        columns = suffixes(_all, *values)
-        columns, record_at = _distinct(columns, _suffix_identity(columns))
+    def ask(*block: bytes) -> Questions:
+        columns, record_at = _wanted_suffixes(*block, _suffixes)
         return columns, _suffixes_below(splitters, columns), record_at
 
-    splitters = _splitters(ranked, size, suffixes, _suffixes_below)
-    return consult(ranked, ask, lambda columns: _suffixes_below(columns, columns), materialize, as_ranks=True)
+    splitters = _suffix_splitters(ranked, size, _suffixes)
+    return consult(ranked, ask, _merged_ranks, materialize, as_ranks=True)
+
+
+def _suffix_splitters(ranked: DataFrame, size: int, suffixes: Callable[..., Columns]) -> Columns:
+    """Splitters that all start at 1 modulo 3, so that a suffix finds its range by a single search."""
 
+    def draw(pick: Pick, *block: bytes) -> Columns:
+        positions, string, ranks = _ranked_block(*block)
+        return suffixes(positions[pick(len(positions))] // 3 * 3 + 1, string, ranks)
 
-def _splitters(blocks: DataFrame, size: int, records: Callable[..., Columns], below: Callable) -> Columns:
+    return _splitters(ranked, size, draw, lambda sample: sample[RANK])
+
+
+def _splitters(blocks: DataFrame, size: int, draw: Callable[..., Columns], key: Callable) -> Columns:
     """Records that cut the sorted order into ranges of about equal size, from a few samples for each range."""
     n_ranges = max(math.ceil(size / RECORDS_PER_RANGE), task_count(blocks.sparkSession))
     rate = n_ranges * SAMPLES_PER_RANGE / size
 
-    def draw(block: int, *values: bytes) -> Iterator[tuple]:
+    def sample_block(block: int, *values: bytes) -> Iterator[tuple]:
         random = np.random.default_rng(block)
-        yield (pack(*records(lambda count: random.integers(count, size=math.ceil(count * rate)), *values)),)
+        yield (pack(*draw(lambda count: random.integers(count, size=math.ceil(count * rate)), *values)),)
+
+    sample = unpack(*(row.data for row in map_blocks(blocks, sample_block, "data binary").collect()))
+    order = np.argsort(key(sample))
+    return _take(sample, order[np.arange(1, n_ranges) * len(order) // n_ranges])
+
+
+def _sampled(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values[1::3], values[2::3]])
+
 
-    drawn = (unpack(row.data) for row in map_blocks(blocks, draw, "data binary").collect())
-    sample = [np.concatenate(pieces) for pieces in zip(*drawn)]
-    order = np.argsort(below(sample, sample))
-    chosen = order[np.arange(1, n_ranges) * len(order) // n_ranges]
-    return [column[chosen] for column in sample]
+def _ranks_needed(wanted: np.ndarray) -> np.ndarray:
+    """The sampled positions whose ranks the wanted suffixes compare by. These are the next level's wanted ones."""
+    in_triple = wanted[::3] | wanted[1::3] | wanted[2::3]
+    return np.concatenate([in_triple | np.roll(wanted[2::3], 1), in_triple])
 
 
-def _all(_: int) -> slice:
-    return slice(None)
+def _ranked_block(symbols: bytes, wanted_bytes: bytes, sample_ranks: bytes) -> Columns:
+    """The wanted positions of a block at any level, its string, and the rank at each sampled position."""
+    (string,), wanted = unpack(symbols), unpack(wanted_bytes)[0] > 0
+    while len(wanted) > len(string):
+        wanted = _ranks_needed(wanted)
+    (known,), ranks = unpack(sample_ranks), np.zeros(len(string), np.int64)
+    sampled = _sampled(np.arange(len(string)))
+    # The deepest level has a name for every sampled position, and the others only the ranks that they need.
+    ranks[sampled if len(known) == len(sampled) else sampled[_ranks_needed(wanted)]] = known
+    return [np.flatnonzero(wanted), string, ranks]
 
 
-def _sampled_positions(size: int) -> np.ndarray:
-    return np.concatenate([np.arange(1, size, 3), np.arange(2, size, 3)])
+def _suffixes(positions: np.ndarray, string: np.ndarray, ranks: np.ndarray) -> Columns:
+    return [positions - positions // 3 * 3, *_take([string, string[1:], ranks, ranks[1:], ranks[2:]], positions)]
 
 
-def _suffixes(string: np.ndarray, sample_ranks: bytes, positions: np.ndarray) -> Columns:
-    ranks = np.zeros(len(string), np.int64)
-    ranks[_sampled_positions(len(string))] = unpack(sample_ranks)[0]
-    symbols = (string.take(positions + step, mode="wrap") for step in range(2))
-    return [positions % 3, *symbols, *(ranks.take(positions + step, mode="wrap") for step in range(3))]
+def _wanted_suffixes(symbols: bytes, wanted: bytes, sample_ranks: bytes, build: Callable) -> tuple[Columns, np.ndarray]:
+    """A block's distinct wanted suffixes, the sampled ones first, and which of them starts at each wanted position."""
+    positions, string, ranks = _ranked_block(symbols, wanted, sample_ranks)
+    unsampled = positions // 3 * 3 == positions
+    firsts, record_at = _distinct([(string[positions] + 1) * unsampled, ranks[positions + unsampled]])
+    return build(positions[firsts], string, ranks), record_at
 
 
-def _suffix_identity(suffixes: Columns) -> Columns:
-    """Columns in which two suffixes can agree only if they are equal to the full depth."""
-    sampled = suffixes[RESIDUE] > 0
-    return [np.where(sampled, 0, suffixes[FIRST] + 1), np.where(sampled, suffixes[RANK], suffixes[NEXT_RANK])]
+def _comparison(residue: int, other: int) -> list[int]:
+    """The columns that order two suffixes. Both step ahead until they are at sampled positions."""
+    if residue and other:
+        return [RANK]
+    return [FIRST, SECOND, THIRD_RANK] if 2 in (residue, other) else [FIRST, NEXT_RANK]
 
 
-def _suffixes_below(table: Columns, probes: Columns) -> np.ndarray:
-    """For each probe, how many suffixes of the table are less. Both step ahead until they are at sampled positions."""
-    counts = np.zeros(len(probes[RESIDUE]), np.int64)
-    table_rows = [np.flatnonzero(table[RESIDUE] == residue) for residue in range(3)]
+def _merged_ranks(suffixes: Columns) -> np.ndarray:
+    """Sort the suffixes of each residue, and merge: a rank is the number of lesser suffixes in all three lists."""
+    lists = []
     for residue in range(3):
-        ours = np.flatnonzero(probes[RESIDUE] == residue)
-        for other, theirs in enumerate(table_rows):
-            if residue and other:
-                key = [RANK]
-            else:
-                key = [FIRST, SECOND, THIRD_RANK] if 2 in (residue, other) else [FIRST, NEXT_RANK]
-            counts[ours] += _rows_below([table[at][theirs] for at in key], [probes[at][ours] for at in key])
-    return counts
+        rows = np.flatnonzero(suffixes[RESIDUE] == residue)
+        rows = rows[_sort(_row_keys([suffixes[at][rows] for at in _comparison(residue, residue)]))[0]]
+        needed = {at for other in range(3) for at in _comparison(residue, other)}
+        lists.append((rows, {at: suffixes[at][rows] for at in needed}))
+    ranks = np.empty(len(suffixes[RESIDUE]), np.int64)
+    for residue, (rows, ours) in enumerate(lists):
+        lesser = np.arange(len(rows))
+        for other in {0, 1, 2} - {residue}:
+            key = _comparison(residue, other)
+            lesser += _rows_below([lists[other][1][at] for at in key], [ours[at] for at in key])
+        ranks[rows] = lesser
+    return ranks
+
+
+def _suffixes_below(splitters: Columns, suffixes: Columns) -> np.ndarray:
+    """How many splitters are less than each suffix, where the sampled suffixes come first."""
+    n_sampled = np.count_nonzero(suffixes[RESIDUE])
+    parts = (slice(n_sampled), _comparison(1, 1)), (slice(n_sampled, None), _comparison(0, 1))
+    counts = [_rows_below([splitters[at] for at in key], [suffixes[at][rows] for at in key]) for rows, key in parts]
+    return np.concatenate(counts)
 
 
 def _rows_below(table: Columns, probes: Columns) -> np.ndarray:
-    """For each probe, how many rows of the table are less, column by column."""
+    """For each probe, how many rows of the table are less, column by column. Probes in order are found fastest."""
     keys = table[0], probes[0]
     for columns in zip(table[1:], probes[1:]):
-        radix = _radix(*columns)
+        keys, radix = _from_zero(*keys), _radix(*columns)
         if _radix(*keys) * radix >= 1 << 63:
-            known = np.append(np.sort(keys[0]), np.iinfo(np.int64).max)
+            known = np.append(np.sort(keys[0]), LARGEST)
             places = [np.searchsorted(known, key) for key in keys]
             keys = [2 * place + (known[place] == key) for place, key in zip(places, keys)]
         keys = [key * radix + column for key, column in zip(keys, columns)]
@@ -203,21 +238,43 @@ def _rows_below(table: Columns, probes: Columns) -> np.ndarray:
 
 def _row_keys(columns: Columns) -> np.ndarray:
     """One number for each row that orders the rows. Where they would not fit in 64 bits, ranks stand in."""
-    keys = columns[0]
+    (keys,) = _from_zero(columns[0])
     for column in columns[1:]:
-        if _radix(keys) * _radix(column) >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * _radix(column) + column
+        radix = _radix(column)
+        keys = (keys if _radix(keys) * radix < 1 << 63 else _names([keys])) * radix + column
     return keys
 
 
-def _radix(*columns: np.ndarray) -> int:
-    return max(int(column.max(initial=0)) for column in columns) + 1
+def _names(columns: Columns) -> np.ndarray:
+    return _distinct(columns)[1]
+
+
+def _distinct(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """One row number for each distinct row, in sorted order, and the place in that list of every row."""
+    order, keys = _sort(_row_keys(columns))
+    opens, places = run_starts(keys), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(opens) - 1
+    return order.compress(opens), places
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of some keys, and the keys in it. Sorting values is several times faster, where positions fit in."""
+    bits = len(keys).bit_length()
+    if _radix(keys) << bits >= 1 << 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    tagged = np.sort(keys << bits | np.arange(len(keys)))
+    return tagged & (1 << bits) - 1, tagged >> bits
 
 
-def _distinct(columns: Columns, identity: Columns) -> tuple[Columns, np.ndarray]:
-    """The first record of each identity, in its order, and which of them stands for each record."""
-    keys, record_at = np.unique(_row_keys(identity), return_inverse=True)
-    firsts = np.full(len(keys), len(record_at))
-    np.minimum.at(firsts, record_at, np.arange(len(record_at)))
-    return [column[firsts] for column in columns], record_at
+def _take(columns: Columns, rows: np.ndarray) -> Columns:
+    return [column[rows] for column in columns]
+
+
+def _from_zero(*columns: np.ndarray) -> Columns:
+    least = min(column.min(initial=LARGEST) for column in columns)
+    return [column - least for column in columns]
+
+
+def _radix(*columns: np.ndarray) -> int:
+    return max(int(column.max(initial=0)) for column in columns) + 1
