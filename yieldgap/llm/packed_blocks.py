@@ -21,6 +21,8 @@ from yieldgap.llm.arrays import offsets_of, run_starts
 from yieldgap.sources.scratch import Materialize
 
 HEADER, HEADER_BYTES = "<IB", 5
+RECORDS_PER_RANGE = 1_000_000
+FEWEST_RANGES = 6
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A block's distinct records as columns, the range that each belongs to, and which of them stands at each position.
@@ -61,6 +63,11 @@ def packed_rows(part: bytes) -> int:
     return struct.unpack_from(HEADER, part)[0]
 
 
+def range_count(n_records: int) -> int:
+    """Ranges follow the size of the data and not that of the cluster, as each costs a message from every block."""
+    return max(n_records // RECORDS_PER_RANGE + 1, FEWEST_RANGES)
+
+
 def map_blocks(blocks: DataFrame, expand: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
     """Turn each block into rows by ``expand(*values)``, holding the output of only one block at a time."""
     schema = StructType.fromDDL(columns)

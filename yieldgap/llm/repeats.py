@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from yieldgap.llm import spans
 from yieldgap.llm.arrays import chunks_by_size, flat_bytes, merge_spans, run_starts, spread
 from yieldgap.llm.frames import broadcast_if_small, utf8
-from yieldgap.llm.packed_blocks import Questions, consult, map_blocks, pack, prompt_shuffle_cleanup, unpack
-from yieldgap.llm.suffix_array import MARGIN, RECORDS_PER_RANGE, period, shared_prefixes
+from yieldgap.llm.packed_blocks import Questions, consult, map_blocks, pack, prompt_shuffle_cleanup, range_count, unpack
+from yieldgap.llm.suffix_array import MARGIN, period, shared_prefixes
 from yieldgap.llm.window_hashes import least_positions, window_hashes
-from yieldgap.parallel import task_count
 from yieldgap.sources import scratch
 from yieldgap.sources.scratch import Materialize, workspace
 
@@ -117,8 +116,7 @@ def _shared_places(pieces: DataFrame, min_bytes: int, block_bytes: int, keep: Ma
     with workspace(pieces.sparkSession) as materialize:
         columns = "block long, size long, hashes binary, windows binary, pieces binary, owners array<binary>"
         blocks = materialize(pieces.mapInArrow(find_anchors, columns))
-        n_anchors = blocks.agg(F.sum("size")).first()[0] or 0
-        n_ranges = max(n_anchors // RECORDS_PER_RANGE + 1, task_count(pieces.sparkSession))
+        n_ranges = range_count(blocks.agg(F.sum("size")).first()[0] or 0)
         answers = materialize(consult(blocks.select("block", "hashes"), ask, count, materialize))
         answered = answers.join(blocks.hint("merge"), "block").drop("block", "size")
         columns = "owner binary, offset long, start int, length int, anchor long, anchor_at long, most long"

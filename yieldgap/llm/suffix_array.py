@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.llm.arrays import run_starts
-from yieldgap.llm.packed_blocks import Questions, consult, map_blocks, pack, unpack
+from yieldgap.llm.packed_blocks import Questions, consult, map_blocks, pack, range_count, unpack
 from yieldgap.llm.window_hashes import window_hashes
-from yieldgap.parallel import task_count
 from yieldgap.sources.scratch import Materialize, workspace
 
 MARGIN = 3
-RECORDS_PER_RANGE = 1_000_000
 SAMPLES_PER_RANGE = 96
 LARGEST = 2**63 - 1
 # The columns of a suffix: its position modulo 3, its first two symbols, and the ranks at its first three positions.
@@ -144,7 +142,7 @@ def _suffix_splitters(ranked: DataFrame, size: int, suffixes: Callable[..., Colu
 
 def _splitters(blocks: DataFrame, size: int, draw: Callable[..., Columns], key: Callable) -> Columns:
     """Records that cut the sorted order into ranges of about equal size, from a few samples for each range."""
-    n_ranges = max(math.ceil(size / RECORDS_PER_RANGE), task_count(blocks.sparkSession))
+    n_ranges = range_count(size)
     rate = n_ranges * SAMPLES_PER_RANGE / size
 
     def sample_block(block: int, *values: bytes) -> Iterator[tuple]:
