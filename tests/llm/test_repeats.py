@@ -67,3 +67,24 @@ def test_names_too_large_for_one_key_still_order_rows(rows, probes):
     columns, asked = (list(np.array(some, np.int64).reshape(-1, 3).T) for some in (rows, probes))
     assert suffix_array._rows_below(columns, asked).tolist() == [sum(row < probe for row in rows) for probe in probes]
     assert [rows[at] for at in np.argsort(suffix_array._row_keys(columns))] == sorted(rows)
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 2**62, 2**62 + 1, 2**62 + 2, 2**63 - 1]) | st.integers(0, 9)))
+def test_keys_that_differ_only_in_their_last_bits_are_sorted(keys):
+    order, in_order = suffix_array._sort(np.array(keys, np.int64))
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+    assert in_order.tolist() == sorted(keys)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 2), max_size=60), st.sampled_from([1, 3, 60]), st.randoms())
+def test_merged_suffixes_are_in_order_however_their_ties_were_ranked(symbols, depth, draw):
+    positions = draw.sample(range(len(symbols)), len(symbols))
+    prefixes = [symbols[at : at + depth] for at in range(len(symbols))]
+    sampled = sorted((at for at in positions if at % 3), key=prefixes.__getitem__)
+    string, ranks = np.array([*symbols, 0, 0]), np.zeros(len(symbols) + 2, np.int64)
+    ranks[sampled] = 1 + np.arange(len(sampled))
+    order = suffix_array._merged_order(suffix_array._suffixes(np.arange(len(symbols)), string, ranks))
+    assert sorted(order) == sorted(positions)
+    assert [prefixes[at] for at in order] == sorted(prefixes)

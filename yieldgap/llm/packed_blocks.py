@@ -8,7 +8,7 @@ grouping and retrying; NumPy sorts inside a block or a range, both of bounded si
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ RECORDS_PER_RANGE = 1_000_000
 FEWEST_RANGES = 6
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A block's distinct records as columns, the range that each belongs to, and which of them stands at each position.
-Questions = tuple[list[np.ndarray], np.ndarray, np.ndarray]
+# A block's distinct records as columns, and the range that each belongs to.
+Questions = tuple[list[np.ndarray], np.ndarray]
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -85,6 +85,7 @@ def consult(
     blocks: DataFrame,
     ask: Callable[..., Questions],
     answer: Callable[[list[np.ndarray]], np.ndarray],
+    locate: Callable[..., np.ndarray],
     materialize: Materialize,
     as_ranks: bool = False,
     carry: Sequence[str] = (),
@@ -93,17 +94,18 @@ def consult(
 
     ``ask`` gets a block's binary columns, of which those in ``carry`` are also returned. It sends a repeated record
     once, which keeps a frequent key from swamping its range. ``answer`` gives a number for each record of a range;
-    ``as_ranks`` adds the count of records in the ranges before it. No position travels: ``ask`` runs again to tell
-    where the answers belong.
+    ``as_ranks`` adds the count of records in the ranges before it. No position travels: ``locate`` gets the same
+    columns as ``ask``, and tells which of its records stands at each position. Their ranges, which compress well
+    where records are sorted, go along with the block's first message as its ``route``.
     """
     carried = [blocks.columns[1:].index(name) for name in carry]
 
     def send(block: int, *values: bytes) -> Iterator[tuple]:
-        columns, ranges, _ = ask(*values)
+        columns, ranges = ask(*values)
         order = np.argsort(ranges, kind="stable")
         firsts = np.flatnonzero(run_starts(ranges[order]))
         parts = pack_parts([column[order] for column in columns], [*firsts, len(order)])
-        return zip(repeat(block), ranges[order[firsts]].tolist(), parts)
+        return zip(repeat(block), ranges[order[firsts]].tolist(), parts, chain([pack(ranges)], repeat(None)))
 
     def reply(messages: pa.Table) -> pa.Table:
         parts = messages["data"].to_pylist()
@@ -111,21 +113,22 @@ def consult(
         answers = pa.array(pack_parts([answer(unpack(*parts))], offsets_of(sizes).tolist()))
         return messages.set_column(2, "data", answers).append_column("size", pa.array(sizes))
 
-    sent = map_blocks(blocks, send, "block long, range long, data binary")
-    replies = materialize(sent.groupBy("range").applyInArrow(reply, "block long, range long, data binary, size long"))
+    message = "block long, range long, data binary, route binary"
+    sent = map_blocks(blocks, send, message)
+    replies = materialize(sent.groupBy("range").applyInArrow(reply, f"{message}, size long"))
     totals = dict(replies.groupBy("range").sum("size").collect()) if as_ranks else {}
     earlier = offsets_of([totals.get(number, 0) for number in range(max(totals, default=0))])
 
-    def receive(received: list[bytes], block: int, *values: bytes) -> Iterator[tuple]:
-        _, ranges, record_at = ask(*values)
+    def receive(received: list[bytes], route: bytes, block: int, *values: bytes) -> Iterator[tuple]:
+        (ranges,) = unpack(route)
         order, answers = np.argsort(ranges, kind="stable"), np.empty(len(ranges), np.int64)
         answers[order] = unpack(*received)[0]
         answers += earlier[ranges] if as_ranks else 0
-        yield block, pack(answers[record_at]), *(values[at] for at in carried)
+        yield block, pack(answers[locate(*values)]), *(values[at] for at in carried)
 
     by_range = F.sort_array(F.collect_list(F.struct("range", "data")))
-    gathered = replies.groupBy("block").agg(by_range.data.alias("received"))
-    answered = blocks.join(gathered.hint("merge"), "block").select("received", *blocks.columns)
+    gathered = replies.groupBy("block").agg(by_range.data.alias("received"), F.max("route").alias("route"))
+    answered = blocks.join(gathered.hint("merge"), "block").select("received", "route", *blocks.columns)
     columns = ["block long", "answers binary", *(f"{name} binary" for name in carry)]
     return map_blocks(answered, receive, ", ".join(columns))
 

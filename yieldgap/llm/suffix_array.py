@@ -53,16 +53,17 @@ def shared_prefixes(blocks: DataFrame, prefix_bytes: int, keep: Materialize) ->
         return [*_suffixes(positions, string, ranks), window_hashes(string, prefix_bytes).take(positions, mode="clip")]
 
     def ask(*block: bytes) -> Questions:
-        columns, record_at = _wanted_suffixes(*block, suffixes)
+        starts, record_at = _wanted_suffixes(*block)
+        columns = suffixes(*starts)
         ranges = _suffixes_below(splitters, columns)
         # Suffixes with the prefix of a splitter lie on both sides of it, and must not be parted.
         own_splitter = pc.index_in(columns[-1], pa.array(splitters[-1]))
         ranges = pc.coalesce(own_splitter, ranges).to_numpy()
-        return [*columns, np.bincount(record_at) > 1], ranges, record_at
+        return [*columns, np.bincount(record_at) > 1], ranges
 
     def compare_neighbours(columns: Columns) -> np.ndarray:
         *_, prefixes, shared = columns
-        suffix_array = _sort(_merged_ranks(columns))[0]
+        suffix_array = _merged_order(columns)
         equal = np.flatnonzero(np.diff(prefixes[suffix_array]) == 0)
         shared[suffix_array[equal]] = shared[suffix_array[equal + 1]] = 1
         return shared
@@ -73,7 +74,7 @@ def shared_prefixes(blocks: DataFrame, prefix_bytes: int, keep: Materialize) ->
     with workspace(blocks.sparkSession) as materialize:
         ranked = _rank_samples(blocks.select("block", "symbols", "wanted"), size, 1, period(prefix_bytes), materialize)
         splitters = _suffix_splitters(ranked, size, suffixes)
-        return keep(consult(ranked, ask, compare_neighbours, materialize))
+        return keep(consult(ranked, ask, compare_neighbours, _locate_suffixes, materialize))
 
 
 def _rank_samples(strings: DataFrame, size: int, symbol_bytes: int, depth: int, keep: Materialize) -> DataFrame:
@@ -106,16 +107,18 @@ def _name_triples(strings: DataFrame, size: int, symbol_bytes: int, keep: Materi
 
     def ask(symbols: bytes, _: bytes) -> Questions:
         columns = triples(symbols)
-        firsts, record_at = _distinct(columns)
-        columns = _take(columns, firsts)
-        return columns, _rows_below(splitters, columns), record_at
+        columns = _take(columns, _distinct(columns)[0])
+        return columns, _rows_below(splitters, columns)
+
+    def locate(symbols: bytes, _: bytes) -> np.ndarray:
+        return _names(triples(symbols))
 
     # Three bytes, read as a number, are already their place in a radix sort.
     if symbol_bytes == 1:
         return keep(map_blocks(strings, name_by_value, "block long, symbols binary, wanted binary"))
     splitters = _splitters(strings.drop("wanted"), size * 2 // 3, draw, _row_keys)
     with workspace(strings.sparkSession) as materialize:
-        names = consult(strings, ask, _names, materialize, as_ranks=True, carry=["wanted"])
+        names = consult(strings, ask, _names, locate, materialize, as_ranks=True, carry=["wanted"])
         return keep(names.withColumnRenamed("answers", "symbols"))
 
 
@@ -123,11 +126,11 @@ def _merge_suffixes(ranked: DataFrame, size: int, materialize: Materialize) -> D
     """The ranks of all wanted suffixes of each block, from those of the sampled ones."""
 
     def ask(*block: bytes) -> Questions:
-        columns, record_at = _wanted_suffixes(*block, _suffixes)
-        return columns, _suffixes_below(splitters, columns), record_at
+        columns = _suffixes(*_wanted_suffixes(*block)[0])
+        return columns, _suffixes_below(splitters, columns)
 
     splitters = _suffix_splitters(ranked, size, _suffixes)
-    return consult(ranked, ask, _merged_ranks, materialize, as_ranks=True)
+    return consult(ranked, ask, _merged_ranks, _locate_suffixes, materialize, as_ranks=True)
 
 
 def _suffix_splitters(ranked: DataFrame, size: int, suffixes: Callable[..., Columns]) -> Columns:
@@ -180,12 +183,18 @@ def _suffixes(positions: np.ndarray, string: np.ndarray, ranks: np.ndarray) -> C
     return [positions - positions // 3 * 3, *_take([string, string[1:], ranks, ranks[1:], ranks[2:]], positions)]
 
 
-def _wanted_suffixes(symbols: bytes, wanted: bytes, sample_ranks: bytes, build: Callable) -> tuple[Columns, np.ndarray]:
-    """A block's distinct wanted suffixes, the sampled ones first, and which of them starts at each wanted position."""
+def _wanted_suffixes(symbols: bytes, wanted: bytes, sample_ranks: bytes) -> tuple[Columns, np.ndarray]:
+    """A ranked block with one position for each distinct wanted suffix, the sampled ones first, and which of these
+    suffixes starts at each wanted position.
+    """
     positions, string, ranks = _ranked_block(symbols, wanted, sample_ranks)
     unsampled = positions // 3 * 3 == positions
     firsts, record_at = _distinct([(string[positions] + 1) * unsampled, ranks[positions + unsampled]])
-    return build(positions[firsts], string, ranks), record_at
+    return [positions[firsts], string, ranks], record_at
+
+
+def _locate_suffixes(*block: bytes) -> np.ndarray:
+    return _wanted_suffixes(*block)[1]
 
 
 def _comparison(residue: int, other: int) -> list[int]:
@@ -195,21 +204,32 @@ def _comparison(residue: int, other: int) -> list[int]:
     return [FIRST, SECOND, THIRD_RANK] if 2 in (residue, other) else [FIRST, NEXT_RANK]
 
 
+def _merged_order(suffixes: Columns) -> np.ndarray:
+    """Sort the sampled suffixes and the others, and merge the two lists.
+
+    An unsampled suffix goes after the lesser ones of all three residues. The sampled ones fill the places left.
+    """
+
+    def in_order(rows: np.ndarray, residue: int) -> np.ndarray:
+        return rows[_sort(_row_keys([suffixes[at][rows] for at in _comparison(residue, residue)]))[0]]
+
+    is_sampled = suffixes[RESIDUE] > 0
+    sampled, unsampled = in_order(np.flatnonzero(is_sampled), 1), in_order(np.flatnonzero(~is_sampled), 0)
+    lesser, residues = np.zeros_like(unsampled), suffixes[RESIDUE][sampled]
+    for residue in (1, 2):
+        key = [suffixes[at] for at in _comparison(0, residue)]
+        lesser += _rows_below(_take(key, sampled.compress(residues == residue)), _take(key, unsampled))
+    order = np.full(len(is_sampled), -1)
+    # Suffixes that agree as far as they are sorted may compare either way, so among them the counts need not rise.
+    order[np.maximum.accumulate(lesser) + np.arange(len(unsampled))] = unsampled
+    order[np.flatnonzero(order < 0)] = sampled
+    return order
+
+
 def _merged_ranks(suffixes: Columns) -> np.ndarray:
-    """Sort the suffixes of each residue, and merge: a rank is the number of lesser suffixes in all three lists."""
-    lists = []
-    for residue in range(3):
-        rows = np.flatnonzero(suffixes[RESIDUE] == residue)
-        rows = rows[_sort(_row_keys([suffixes[at][rows] for at in _comparison(residue, residue)]))[0]]
-        needed = {at for other in range(3) for at in _comparison(residue, other)}
-        lists.append((rows, {at: suffixes[at][rows] for at in needed}))
-    ranks = np.empty(len(suffixes[RESIDUE]), np.int64)
-    for residue, (rows, ours) in enumerate(lists):
-        lesser = np.arange(len(rows))
-        for other in {0, 1, 2} - {residue}:
-            key = _comparison(residue, other)
-            lesser += _rows_below([lists[other][1][at] for at in key], [ours[at] for at in key])
-        ranks[rows] = lesser
+    order = _merged_order(suffixes)
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
     return ranks
 
 
@@ -222,16 +242,16 @@ def _suffixes_below(splitters: Columns, suffixes: Columns) -> np.ndarray:
 
 
 def _rows_below(table: Columns, probes: Columns) -> np.ndarray:
-    """For each probe, how many rows of the table are less, column by column. Probes in order are found fastest."""
+    """For each probe, how many rows of the table are less, column by column. Sorted input is searched fastest."""
     keys = table[0], probes[0]
     for columns in zip(table[1:], probes[1:]):
         keys, radix = _from_zero(*keys), _radix(*columns)
         if _radix(*keys) * radix >= 1 << 63:
-            known = np.append(np.sort(keys[0]), LARGEST)
+            known = np.append(np.sort(keys[0], kind="stable"), LARGEST)
             places = [np.searchsorted(known, key) for key in keys]
             keys = [2 * place + (known[place] == key) for place, key in zip(places, keys)]
         keys = [key * radix + column for key, column in zip(keys, columns)]
-    return np.searchsorted(np.sort(keys[0]), keys[1])
+    return np.searchsorted(np.sort(keys[0], kind="stable"), keys[1])
 
 
 def _row_keys(columns: Columns) -> np.ndarray:
@@ -256,17 +276,27 @@ def _distinct(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of some keys, and the keys in it. Sorting values is several times faster, where positions fit in."""
+    """The order of some keys, and the keys in it.
+
+    Sorting values with their positions appended is several times faster than sorting indirectly. Where both do not
+    fit in 64 bits, the leading bits are sorted that way, which leaves little for a merge sort to finish.
+    """
     bits = len(keys).bit_length()
-    if _radix(keys) << bits >= 1 << 63:
-        order = np.argsort(keys)
-        return order, keys[order]
-    tagged = np.sort(keys << bits | np.arange(len(keys)))
-    return tagged & (1 << bits) - 1, tagged >> bits
+    excess = max(_radix(keys).bit_length() + bits - 63, 0)
+    tagged = keys >> excess
+    tagged <<= bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    order = tagged & (1 << bits) - 1
+    if not excess:
+        return order, tagged >> bits
+    nearly_sorted = keys[order]
+    finish = np.argsort(nearly_sorted, kind="stable")
+    return order[finish], nearly_sorted[finish]
 
 
 def _take(columns: Columns, rows: np.ndarray) -> Columns:
-    return [column[rows] for column in columns]
+    return [column.take(rows) for column in columns]
 
 
 def _from_zero(*columns: np.ndarray) -> Columns:
