@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
 from tests.support.comparing import assert_same_rows
 from yieldgap.llm import queries, suffix_array
-from yieldgap.llm.packed_blocks import CLEANUP_SETTING, pack, unpack
+from yieldgap.llm.packed_blocks import CLEANUP_SETTING, Questions, consult, pack, unpack
 from yieldgap.llm.repeats import remove_repeats
+from yieldgap.sources.scratch import materialize
 
 
 def by_hand(rows, width):
@@ -54,6 +55,20 @@ def test_tables_without_repeats(spark, texts):
     assert_same_rows(remove_repeats(documents(spark, texts)), by_hand(list(enumerate(texts)), 200))
 
 
+def test_answers_reach_every_position_of_a_repeated_record(spark):
+    values = {0: [50, 7, 50, 50, 31], 1 << 32: [31, 900], 5: [7] * 4}
+
+    def ask(packed):
+        distinct, firsts, record_at, _ = np.unique_all(unpack(packed)[0])
+        return Questions([distinct], distinct % 3, firsts, record_at, [packed])
+
+    rows = [(block, pack(np.array(some))) for block, some in values.items()]
+    blocks = spark.createDataFrame(rows, "block long, asked binary")
+    answered = consult(blocks, ask, lambda columns: columns[0] + 1, materialize, carried=["asked"]).collect()
+    found = {block: [unpack(bytes(packed))[0].tolist() for packed in both] for block, *both in answered}
+    assert found == {block: [[value + 1 for value in some], some] for block, some in values.items()}
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300), st.just(0))))
 def test_packed_columns_come_back(rows):

@@ -8,7 +8,8 @@ grouping and retrying; NumPy sorts inside a block or a range, both of bounded si
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import chain, pairwise, repeat
+from itertools import pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from yieldgap.llm.arrays import offsets_of, run_starts
+from yieldgap.llm.arrays import offsets_of, run_starts, spread
 from yieldgap.sources.scratch import Materialize
 
 HEADER, HEADER_BYTES = "<IB", 5
@@ -25,8 +26,18 @@ RECORDS_PER_RANGE = 1_000_000
 FEWEST_RANGES = 6
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A block's distinct records as columns, and the range that each belongs to.
-Questions = tuple[list[np.ndarray], np.ndarray]
+
+class Questions(NamedTuple):
+    """A block's distinct records as ``columns``, with the range of each and the first position at which it stands.
+
+    ``record_at`` tells the record at every position. What is ``carried`` comes back unchanged with the answers.
+    """
+
+    columns: list[np.ndarray]
+    ranges: np.ndarray
+    firsts: np.ndarray
+    record_at: np.ndarray
+    carried: Sequence[bytes] = ()
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -38,25 +49,34 @@ def pack_parts(columns: Sequence[np.ndarray], cuts: Sequence[int]) -> Iterator[b
     """Compress the rows between each two cuts. Bytes of equal significance are stored together, as they are alike."""
     wide = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in wide)
-    rows, codec = [column.view(np.uint8).reshape(-1, 8) for column in wide], pa.Codec("zstd", 1)
+    planes, codec = np.empty((sum(widths), len(wide[0])), np.uint8), pa.Codec("zstd", 1)
+    for column, width, top in zip(wide, widths, offsets_of(list(widths))):
+        planes[top : top + width] = column.view(np.uint8).reshape(-1, 8)[:, :width].T
     for start, stop in pairwise(cuts):
-        planes = (column[start:stop, :width].T.copy() for column, width in zip(rows, widths))
-        body = codec.compress(b"".join(planes), asbytes=True)
+        body = codec.compress(np.ascontiguousarray(planes[:, start:stop]).ravel(), asbytes=True)
         yield struct.pack(HEADER, stop - start, len(widths)) + widths + body
 
 
 def unpack(*parts: bytes) -> list[np.ndarray]:
     """The columns of one or more packed values, each after the one before."""
-    sizes, n_columns = offsets_of(list(map(packed_rows, parts))), parts[0][HEADER_BYTES - 1]
-    columns, codec = [np.zeros((sizes[-1], 8), np.uint8) for _ in range(n_columns)], pa.Codec("zstd")
+    sizes, body_at = offsets_of(list(map(packed_rows, parts))), HEADER_BYTES + parts[0][HEADER_BYTES - 1]
+    layouts = {part[HEADER_BYTES:body_at] for part in parts}
+    tops = offsets_of([max(widths) for widths in zip(*layouts)])
+    places = {widths: spread(tops[:-1], np.array(list(widths))) for widths in layouts}
+    planes, codec = np.zeros((tops[-1], sizes[-1]), np.uint8), pa.Codec("zstd")
     for part, (start, stop) in zip(parts, pairwise(sizes.tolist())):
-        widths, body = part[HEADER_BYTES : HEADER_BYTES + n_columns], part[HEADER_BYTES + n_columns :]
-        shape = sum(widths), stop - start
-        planes = np.frombuffer(codec.decompress(body, shape[0] * shape[1]), np.uint8).reshape(shape)
-        targets = (column[start:stop, byte] for column, width in zip(columns, widths) for byte in range(width))
-        for target, plane in zip(targets, planes):
-            target[:] = plane
-    return [column.view("<i8").ravel() for column in columns]
+        filled = places[part[HEADER_BYTES:body_at]]
+        body = codec.decompress(part[body_at:], len(filled) * (stop - start))
+        planes[filled, start:stop] = np.frombuffer(body, np.uint8).reshape(len(filled), stop - start)
+    return [_from_planes(planes[top:bottom]) for top, bottom in pairwise(tops)]
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    """The numbers whose bytes are the rows of ``planes``, the least significant first."""
+    numbers = np.zeros(planes.shape[1], np.min_scalar_type(256 ** len(planes) - 1))
+    for byte, plane in enumerate(planes):
+        numbers.view(np.uint8)[byte :: numbers.itemsize] = plane
+    return numbers.astype(np.int64)
 
 
 def packed_rows(part: bytes) -> int:
@@ -85,51 +105,55 @@ def consult(
     blocks: DataFrame,
     ask: Callable[..., Questions],
     answer: Callable[[list[np.ndarray]], np.ndarray],
-    locate: Callable[..., np.ndarray],
     materialize: Materialize,
     as_ranks: bool = False,
-    carry: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Send the records of all blocks to their ranges, and bring back ``(block, answers)``, one for each position.
 
-    ``ask`` gets a block's binary columns, of which those in ``carry`` are also returned. It sends a repeated record
-    once, which keeps a frequent key from swamping its range. ``answer`` gives a number for each record of a range;
-    ``as_ranks`` adds the count of records in the ranges before it. No position travels: ``locate`` gets the same
-    columns as ``ask``, and tells which of its records stands at each position. Their ranges, which compress well
-    where records are sorted, go along with the block's first message as its ``route``.
+    ``ask`` gets a block's binary columns. It sends a repeated record once, which keeps a frequent key from swamping
+    its range. ``answer`` gives a number for each record of a range; ``as_ranks`` adds the count of records in the
+    ranges before it. No range sees a position: each block also sends itself a *note*, under a negative range of its
+    own, that tells where its answers belong and holds the further columns that ``carried`` names.
     """
-    carried = [blocks.columns[1:].index(name) for name in carry]
 
     def send(block: int, *values: bytes) -> Iterator[tuple]:
-        columns, ranges = ask(*values)
+        columns, ranges, firsts, record_at, extras = ask(*values)
         order = np.argsort(ranges, kind="stable")
-        firsts = np.flatnonzero(run_starts(ranges[order]))
-        parts = pack_parts([column[order] for column in columns], [*firsts, len(order)])
-        return zip(repeat(block), ranges[order[firsts]].tolist(), parts, chain([pack(ranges)], repeat(None)))
+        cuts = np.flatnonzero(run_starts(ranges[order]))
+        parts = pack_parts([column.take(order) for column in columns], [*cuts.tolist(), len(order)])
+        yield from zip(repeat(block), ranges[order[cuts]].tolist(), parts, repeat(None))
+        # Along a repeated stretch the distance to the first occurrence stays the same, so it compresses well.
+        distances = np.arange(len(record_at)) - firsts.take(record_at)
+        yield block, ~block, None, [pack(firsts.take(order)), pack(distances), *extras]
 
     def reply(messages: pa.Table) -> pa.Table:
+        if messages["range"][0].as_py() < 0:
+            return messages.append_column("size", pa.array([0]))
         parts = messages["data"].to_pylist()
         sizes = list(map(packed_rows, parts))
         answers = pa.array(pack_parts([answer(unpack(*parts))], offsets_of(sizes).tolist()))
         return messages.set_column(2, "data", answers).append_column("size", pa.array(sizes))
 
-    message = "block long, range long, data binary, route binary"
+    message = "block long, range long, data binary, note array<binary>"
     sent = map_blocks(blocks, send, message)
     replies = materialize(sent.groupBy("range").applyInArrow(reply, f"{message}, size long"))
-    totals = dict(replies.groupBy("range").sum("size").collect()) if as_ranks else {}
+    is_reply = F.col("range") >= 0
+    totals = dict(replies.where(is_reply).groupBy("range").sum("size").collect()) if as_ranks else {}
     earlier = offsets_of([totals.get(number, 0) for number in range(max(totals, default=0))])
 
-    def receive(received: list[bytes], route: bytes, block: int, *values: bytes) -> Iterator[tuple]:
-        (ranges,) = unpack(route)
-        order, answers = np.argsort(ranges, kind="stable"), np.empty(len(ranges), np.int64)
-        answers[order] = unpack(*received)[0]
-        answers += earlier[ranges] if as_ranks else 0
-        yield block, pack(answers[locate(*values)]), *(values[at] for at in carried)
-
-    by_range = F.sort_array(F.collect_list(F.struct("range", "data")))
-    gathered = replies.groupBy("block").agg(by_range.data.alias("received"), F.max("route").alias("route"))
-    answered = blocks.join(gathered.hint("merge"), "block").select("received", "route", *blocks.columns)
-    columns = ["block long", "answers binary", *(f"{name} binary" for name in carry)]
+    def receive(block: int, ranges: list[int], parts: list[bytes], note: list[bytes]) -> Iterator[tuple]:
+        (firsts,), (distances,), (received,) = unpack(note[0]), unpack(note[1]), unpack(*parts)
+        if as_ranks:
+            received += np.repeat(earlier[ranges], list(map(packed_rows, parts)))
+        answers = np.empty(len(distances), np.int64)
+        answers[firsts] = received
+        yield block, pack(answers.take(np.arange(len(distances)) - distances)), *note[2:]
+
+    by_range = F.sort_array(F.collect_list(F.when(is_reply, F.struct("range", "data"))))
+    gathered = replies.groupBy("block").agg(by_range.alias("received"), F.first("note", ignorenulls=True).alias("note"))
+    answered = gathered.select("block", "received.range", "received.data", "note")
+    columns = ["block long", "answers binary", *(f"{name} binary" for name in carried)]
     return map_blocks(answered, receive, ", ".join(columns))
 
 

@@ -96,11 +96,8 @@ def _shared_places(pieces: DataFrame, min_bytes: int, block_bytes: int, keep: Ma
             yield pa.RecordBatch.from_pylist([row])
 
     def ask(hashes: bytes) -> Questions:
-        distinct, counts = np.unique(unpack(hashes)[0], return_counts=True)
-        return [distinct, counts], distinct % n_ranges
-
-    def locate(hashes: bytes) -> np.ndarray:
-        return np.unique(unpack(hashes)[0], return_inverse=True)[1]
+        distinct, firsts, record_at, counts = np.unique_all(unpack(hashes)[0])
+        return Questions([distinct, counts], distinct % n_ranges, firsts, record_at)
 
     def count(columns: list[np.ndarray]) -> np.ndarray:
         _, record_at = np.unique(columns[0], return_inverse=True)
@@ -120,7 +117,7 @@ def _shared_places(pieces: DataFrame, min_bytes: int, block_bytes: int, keep: Ma
         columns = "block long, size long, hashes binary, windows binary, pieces binary, owners array<binary>"
         blocks = materialize(pieces.mapInArrow(find_anchors, columns))
         n_ranges = range_count(blocks.agg(F.sum("size")).first()[0] or 0)
-        answers = materialize(consult(blocks.select("block", "hashes"), ask, count, locate, materialize))
+        answers = materialize(consult(blocks.select("block", "hashes"), ask, count, materialize))
         answered = answers.join(blocks.hint("merge"), "block").drop("block", "size")
         columns = "owner binary, offset long, start int, length int, anchor long, anchor_at long, most long"
         # Copies of a text all report the same places, and would multiply in the join back to them.

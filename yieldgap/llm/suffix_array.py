@@ -5,7 +5,7 @@
 3. Merge in the remaining suffixes. Any two suffixes compare by at most two symbols and the rank of a sampled one.
 
 Every sort is a sample sort across the cluster. Each level triples the bytes that a symbol stands for, so the
-recursion ends once a name covers the prefix length asked for. Suffixes that agree so far may come in any order.
+recursion ends once a triple covers the prefix length asked for. Suffixes that agree so far may come in any order.
 
 A block is a string of its own, of a length divisible by :func:`period` and with ``MARGIN`` periods of zeros at both
 ends. So whatever a suffix runs into beyond a block, or beyond one half of a string of names, is again zeros.
@@ -53,13 +53,13 @@ def shared_prefixes(blocks: DataFrame, prefix_bytes: int, keep: Materialize) ->
         return [*_suffixes(positions, string, ranks), window_hashes(string, prefix_bytes).take(positions, mode="clip")]
 
     def ask(*block: bytes) -> Questions:
-        starts, record_at = _wanted_suffixes(*block)
+        starts, firsts, record_at = _wanted_suffixes(*block)
         columns = suffixes(*starts)
         ranges = _suffixes_below(splitters, columns)
         # Suffixes with the prefix of a splitter lie on both sides of it, and must not be parted.
         own_splitter = pc.index_in(columns[-1], pa.array(splitters[-1]))
         ranges = pc.coalesce(own_splitter, ranges).to_numpy()
-        return [*columns, np.bincount(record_at) > 1], ranges
+        return Questions([*columns, np.bincount(record_at) > 1], ranges, firsts, record_at)
 
     def compare_neighbours(columns: Columns) -> np.ndarray:
         *_, prefixes, shared = columns
@@ -74,63 +74,88 @@ def shared_prefixes(blocks: DataFrame, prefix_bytes: int, keep: Materialize) ->
     with workspace(blocks.sparkSession) as materialize:
         ranked = _rank_samples(blocks.select("block", "symbols", "wanted"), size, 1, period(prefix_bytes), materialize)
         splitters = _suffix_splitters(ranked, size, suffixes)
-        return keep(consult(ranked, ask, compare_neighbours, _locate_suffixes, materialize))
+        return keep(consult(ranked, ask, compare_neighbours, materialize))
 
 
 def _rank_samples(strings: DataFrame, size: int, symbol_bytes: int, depth: int, keep: Materialize) -> DataFrame:
-    """Add to each block the ``ranks`` of its sampled suffixes, ordered by their first ``depth`` bytes."""
+    """Add to each block the ``ranks`` of the sampled suffixes that it needs, ordered by their first ``depth`` bytes."""
+    n_names, name_bytes = size * 2 // 3, 3 * symbol_bytes
     with workspace(strings.sparkSession) as materialize:
-        if 3 * symbol_bytes >= depth:
-            ranks = _name_triples(strings, size, symbol_bytes, materialize).drop("wanted")
+        if 3 * name_bytes >= depth:
+            ranks = _rank_by_triples(_name_triples(strings, size, symbol_bytes, materialize), n_names, materialize)
         else:
             with workspace(strings.sparkSession) as briefly:
                 names = _name_triples(strings, size, symbol_bytes, briefly)
-                ranked = _rank_samples(names, size * 2 // 3, 3 * symbol_bytes, depth, materialize)
-            ranks = _merge_suffixes(ranked, size * 2 // 3, materialize)
+                ranked = _rank_samples(names, n_names, name_bytes, depth, materialize)
+            ranks = _merge_suffixes(ranked, n_names, materialize)
         return keep(strings.join(ranks.toDF("block", "ranks").hint("merge"), "block"))
 
 
 def _name_triples(strings: DataFrame, size: int, symbol_bytes: int, keep: Materialize) -> DataFrame:
     """The strings of the next level: the names of the triples at positions 1, 4, 7, ... and then 2, 5, 8, ..."""
 
-    def triples(symbols: bytes) -> Columns:
+    def triples(symbols: bytes, _: bytes) -> Columns:
         (string,) = unpack(symbols)
-        return [_sampled(np.roll(string, -step)) for step in range(3)]
+        extended = np.append(string, string[:2])
+        return [_sampled(extended[step : step + len(string)]) for step in range(3)]
 
-    def name_by_value(block: int, symbols: bytes, wanted: bytes) -> Iterator[tuple]:
-        first, second, third = triples(symbols)
-        yield block, pack(first << 16 | second << 8 | third), wanted
-
-    def draw(pick: Pick, symbols: bytes) -> Columns:
-        columns = triples(symbols)
-        return _take(columns, pick(len(columns[0])))
+    def next_wanted(wanted: bytes) -> bytes:
+        return pack(_ranks_needed(unpack(wanted)[0] > 0))
 
-    def ask(symbols: bytes, _: bytes) -> Questions:
-        columns = triples(symbols)
-        columns = _take(columns, _distinct(columns)[0])
-        return columns, _rows_below(splitters, columns)
+    def name_by_value(block: int, symbols: bytes, wanted: bytes) -> Iterator[tuple]:
+        first, second, third = triples(symbols, wanted)
+        yield block, pack(first << 16 | second << 8 | third), next_wanted(wanted)
 
-    def locate(symbols: bytes, _: bytes) -> np.ndarray:
-        return _names(triples(symbols))
+    def ask(symbols: bytes, wanted: bytes) -> Questions:
+        return _triple_questions(triples(symbols, wanted), splitters, next_wanted(wanted))
 
     # Three bytes, read as a number, are already their place in a radix sort.
     if symbol_bytes == 1:
         return keep(map_blocks(strings, name_by_value, "block long, symbols binary, wanted binary"))
-    splitters = _splitters(strings.drop("wanted"), size * 2 // 3, draw, _row_keys)
+    splitters = _triple_splitters(strings, size * 2 // 3, triples)
     with workspace(strings.sparkSession) as materialize:
-        names = consult(strings, ask, _names, locate, materialize, as_ranks=True, carry=["wanted"])
+        names = consult(strings, ask, _names, materialize, as_ranks=True, carried=["wanted"])
         return keep(names.withColumnRenamed("answers", "symbols"))
 
 
+def _rank_by_triples(strings: DataFrame, size: int, materialize: Materialize) -> DataFrame:
+    """The ranks of all wanted suffixes at the deepest level, where their first three symbols decide."""
+
+    def triples(symbols: bytes, wanted: bytes) -> Columns:
+        (string,), positions = unpack(symbols), np.flatnonzero(unpack(wanted)[0] > 0)
+        return [string.take(positions + step, mode="wrap") for step in range(3)]
+
+    def ask(*block: bytes) -> Questions:
+        return _triple_questions(triples(*block), splitters)
+
+    splitters = _triple_splitters(strings, size, triples)
+    return consult(strings, ask, _names, materialize, as_ranks=True)
+
+
 def _merge_suffixes(ranked: DataFrame, size: int, materialize: Materialize) -> DataFrame:
     """The ranks of all wanted suffixes of each block, from those of the sampled ones."""
 
     def ask(*block: bytes) -> Questions:
-        columns = _suffixes(*_wanted_suffixes(*block)[0])
-        return columns, _suffixes_below(splitters, columns)
+        starts, firsts, record_at = _wanted_suffixes(*block)
+        columns = _suffixes(*starts)
+        return Questions(columns, _suffixes_below(splitters, columns), firsts, record_at)
 
     splitters = _suffix_splitters(ranked, size, _suffixes)
-    return consult(ranked, ask, _merged_ranks, _locate_suffixes, materialize, as_ranks=True)
+    return consult(ranked, ask, _merged_ranks, materialize, as_ranks=True)
+
+
+def _triple_questions(triples: Columns, splitters: Columns, *carried: bytes) -> Questions:
+    firsts, record_at = _distinct(triples)
+    columns = _take(triples, firsts)
+    return Questions(columns, _rows_below(splitters, columns), firsts, record_at, carried)
+
+
+def _triple_splitters(strings: DataFrame, size: int, triples: Callable[..., Columns]) -> Columns:
+    def draw(pick: Pick, *block: bytes) -> Columns:
+        columns = triples(*block)
+        return _take(columns, pick(len(columns[0])))
+
+    return _splitters(strings, size, draw, _row_keys)
 
 
 def _suffix_splitters(ranked: DataFrame, size: int, suffixes: Callable[..., Columns]) -> Columns:
@@ -170,12 +195,9 @@ def _ranks_needed(wanted: np.ndarray) -> np.ndarray:
 def _ranked_block(symbols: bytes, wanted_bytes: bytes, sample_ranks: bytes) -> Columns:
     """The wanted positions of a block at any level, its string, and the rank at each sampled position."""
     (string,), wanted = unpack(symbols), unpack(wanted_bytes)[0] > 0
-    while len(wanted) > len(string):
-        wanted = _ranks_needed(wanted)
-    (known,), ranks = unpack(sample_ranks), np.zeros(len(string), np.int64)
-    sampled = _sampled(np.arange(len(string)))
-    # The deepest level has a name for every sampled position, and the others only the ranks that they need.
-    ranks[sampled if len(known) == len(sampled) else sampled[_ranks_needed(wanted)]] = known
+    sampled, ranks = np.zeros(len(string) // 3 * 2, np.int64), np.zeros(len(string), np.int64)
+    sampled[_ranks_needed(wanted)] = unpack(sample_ranks)[0]
+    ranks[1::3], ranks[2::3] = sampled.reshape(2, -1)
     return [np.flatnonzero(wanted), string, ranks]
 
 
@@ -183,18 +205,14 @@ def _suffixes(positions: np.ndarray, string: np.ndarray, ranks: np.ndarray) -> C
     return [positions - positions // 3 * 3, *_take([string, string[1:], ranks, ranks[1:], ranks[2:]], positions)]
 
 
-def _wanted_suffixes(symbols: bytes, wanted: bytes, sample_ranks: bytes) -> tuple[Columns, np.ndarray]:
-    """A ranked block with one position for each distinct wanted suffix, the sampled ones first, and which of these
-    suffixes starts at each wanted position.
+def _wanted_suffixes(symbols: bytes, wanted: bytes, sample_ranks: bytes) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """A ranked block with one position for each distinct wanted suffix, the sampled ones first; the places of these
+    among the wanted positions; and which of the suffixes starts at each wanted position.
     """
     positions, string, ranks = _ranked_block(symbols, wanted, sample_ranks)
     unsampled = positions // 3 * 3 == positions
     firsts, record_at = _distinct([(string[positions] + 1) * unsampled, ranks[positions + unsampled]])
-    return [positions[firsts], string, ranks], record_at
-
-
-def _locate_suffixes(*block: bytes) -> np.ndarray:
-    return _wanted_suffixes(*block)[1]
+    return [positions[firsts], string, ranks], firsts, record_at
 
 
 def _comparison(residue: int, other: int) -> list[int]:
