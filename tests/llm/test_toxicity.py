@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, documents, prose, table
+from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
 from yieldgap.llm import ordinal, queries, toxicity
 
 LABELS = "doc_id long, grade long"
@@ -42,6 +42,36 @@ def test_held_out_flags_are_predicted(spark, sample_dir):
     assert said[flagged].mean() > 0.9 and flagged[said].mean() > 0.95
 
 
+def test_copies_count_once_and_no_screened_feature_is_left_out(spark):
+    # Made-up texts, of which the long ones stand in for abuse.
+    long = prose(0, 2000)
+    texts = [prose(n, 5) for n in range(1, 51)] + [f"{long} {prose(51, 2000)}", f"{long} zorp"] + [long] * 200
+    labels = table(spark, LABELS, [(n, int(n >= 50)) for n in range(len(texts))])
+    sample = toxicity.draw_sample(documents(spark, texts), labels, max_rows=53)
+    assert np.bincount(sample.grades).tolist() == [50, 2]
+    harmless = set(toxicity.text_features(" ".join(texts[:50]).encode()))
+    telling = set(toxicity.text_features(long.encode())) - harmless
+    assert len(telling) > 4000 and telling <= set(sample.features.tolist())
+
+
+def test_copies_of_a_long_toxic_text_do_not_push_out_the_toxic_words(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    texts = dict(sample_rows(larger, "documents", "doc_id", "text"))
+    labels = queries.read(spark, larger, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    held_out = F.xxhash64("doc_id", F.lit(1)) % 4 == 0
+    known = labels.where(~held_out).collect()
+    long = sorted((texts[doc_id] for doc_id, grade in known if grade), key=len)[-5]
+    # Made-up copies: a hundred exact ones, and a hundred with a few more words.
+    copies = {-n: long if n % 2 else f"{long} {prose(n, 3)}" for n in range(1, 201)}
+    corpus = table(spark, DOCUMENTS, (texts | copies).items())
+    sample = toxicity.draw_sample(corpus, table(spark, LABELS, [*known, *((doc_id, 1) for doc_id in copies)]))
+    scored = toxicity.score_severity(corpus, toxicity.fit_severity(toxicity.grade_flags(sample)))
+    judged = scored.select("doc_id", "toxic").join(labels.where(held_out), "doc_id")
+    _, said, flagged = np.array(judged.collect(), bool).T
+    recall, precision = said[flagged].mean(), flagged[said].mean()
+    assert recall > 0.9 and precision > 0.9
+
+
 def test_rated_grades_are_learned_from_a_bounded_sample_and_whole_texts_are_scored(spark):
     # Made-up stand-ins for harmless, rude and abusive language.
     draw, markers = random.Random(0), {0: "", 2: "zorp", 5: "QUUXY!"}

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from yieldgap.llm import ordinal
 from yieldgap.llm.arrays import chunks_by_size
-from yieldgap.llm.frames import utf8
+from yieldgap.llm.frames import broadcast_if_small, utf8
 from yieldgap.llm.ordinal import sigmoid
 from yieldgap.sources.scratch import workspace
 
@@ -27,7 +27,12 @@ CACHED_WORDS = 1 << 18
 CHUNK_BYTES = 4 << 20
 # A feature is kept if the mean grade of its documents is this many standard errors above the mean of all.
 LEAST_Z = 3.0
+# Texts are near copies if this share of their sketches agrees. Only those with an equal band are compared.
+LEAST_AGREEMENT = 0.8
+SKETCH_SIZE, BANDS = 128, 16
+SHUFFLES = np.random.default_rng(0).integers(2**32, size=(SKETCH_SIZE, 1), dtype=np.uint32) | 1
 SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+FEATURIZED = "ticket long, grade long, features array<long>, sketch array<long>"
 SCORES = "expected_severity double, toxic_probability double, grade long, toxic boolean"
 
 
@@ -69,31 +74,37 @@ class SeverityModel:
         return np.diff(sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
 
-def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 2_000) -> Sample:
-    """At most ``max_rows`` documents with a ``grade`` in ``labels``, and the features most tied to high grades.
+def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Sample:
+    """At most ``max_rows`` distinct texts with a ``grade`` in ``labels``, and every feature tied to high grades.
 
-    Grade 0 is harmless. Documents are picked by a hash of their id. Labels with a null are passed over, and of
-    several for one id the highest counts. Spark screens the features, so only the bounded matrix is collected.
+    Grade 0 is harmless. Texts are picked by their hash. Copies count once, as do near copies of one grade. Labels
+    with a null are passed over, and of several for one text the highest counts. Spark screens the features, and all
+    that pass are collected.
     """
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_by_size(batches, "text", CHUNK_BYTES):
             features = pa.array((text_features(text.as_py()) for text in chunk["text"]), pa.list_(pa.int64()))
-            yield chunk.select(["ticket", "grade"]).append_column("features", features)
+            sketch = pa.array((_sketch(some.values.to_numpy()) for some in features), features.type)
+            yield chunk.select(["ticket", "grade"]).append_column("features", features).append_column("sketch", sketch)
 
-    graded = labels.select("doc_id", F.col("grade").cast("long")).dropna().groupBy("doc_id").max("grade")
-    picked = graded.toDF("doc_id", "grade").withColumn("ticket", F.xxhash64("doc_id")).orderBy("ticket").limit(max_rows)
-    labelled = documents.select("doc_id", utf8()).join(F.broadcast(picked), "doc_id")
-    texts = labelled.groupBy("ticket", "grade").agg(F.max("text").alias("text"))
+    graded = labels.select("doc_id", F.col("grade").cast("long")).dropna()
+    ticketed = documents.select("doc_id", utf8()).withColumn("ticket", F.xxhash64("text"))
+    copies = ticketed.drop("text").join(graded.distinct(), "doc_id").groupBy("ticket")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
     with workspace(documents.sparkSession) as materialize:
-        rows = materialize(texts.mapInArrow(featurize, "ticket long, grade long, features array<long>"))
-        tickets, grades = (column.to_numpy() for column in rows.select("ticket", "grade").toArrow().sort_by("ticket"))
+        picked = materialize(distinct.orderBy("ticket").limit(max_rows))
+        labelled = ticketed.join(F.broadcast(picked), ["doc_id", "ticket"])
+        texts = labelled.groupBy("ticket", "grade").agg(F.max("text").alias("text"))
+        rows = materialize(texts.mapInArrow(featurize, FEATURIZED))
+        tickets, grades = _without_near_copies(rows.drop("features").toArrow().sort_by("ticket"))
         mean, deviation = (float(grades.mean()), float(grades.std())) if len(grades) else (0.0, 0.0)
-        pairs = rows.select("ticket", "grade", F.explode("features").alias("feature"))
+        counted = documents.sparkSession.createDataFrame(pa.table({"ticket": tickets}))
+        pairs = rows.join(F.broadcast(counted), "ticket").selectExpr("ticket", "grade", "explode(features) AS feature")
         z = F.try_divide((F.avg("grade") - mean) * F.sqrt(F.count("*")), F.lit(deviation))
         screened = pairs.groupBy("feature").agg(F.when(F.count("*") > 1, z).alias("z")).where(F.col("z") >= LEAST_Z)
-        kept = screened.orderBy(F.desc("z"), "feature").limit(max_features)
-        matrix = pairs.join(F.broadcast(kept), "feature").select("ticket", "feature").toArrow()
+        kept = broadcast_if_small(materialize(screened.select("feature")), 16)
+        matrix = pairs.join(kept, "feature").select("ticket", "feature").toArrow()
     matrix = matrix.sort_by([("ticket", "ascending"), ("feature", "ascending")])
     features, columns = np.unique(matrix["feature"].to_numpy(), return_inverse=True)
     return Sample(features, np.searchsorted(tickets, matrix["ticket"].to_numpy()), columns, grades)
@@ -108,9 +119,7 @@ def fit_severity(sample: Sample, penalty: float = 1.0) -> SeverityModel:
     known, grades = np.unique(sample.grades, return_inverse=True)
     if len(known) < 2:
         return SeverityModel({}, np.array([known.max(initial=0)]), np.zeros(0))
-    excess = ((grades - grades.mean()) / grades.std())[sample.rows]
-    z = np.bincount(sample.columns, excess) / np.sqrt(np.bincount(sample.columns))
-    penalties = penalty * (LEAST_Z / np.maximum(z, 1)) ** 2
+    penalties = penalty * (LEAST_Z / np.maximum(_sureness(sample, grades), 1)) ** 2
     weights, thresholds = ordinal.fit(sample.rows, sample.columns, grades, penalties, monotone=True)
     used = weights != 0
     return SeverityModel(dict(zip(sample.features[used].tolist(), weights[used].tolist())), known, thresholds)
@@ -150,3 +159,35 @@ def score_severity(documents: DataFrame, model: SeverityModel, flag_from: float
     texts = documents.select("doc_id", utf8())
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(SCORES)])
     return texts.mapInArrow(score, schema)
+
+
+def _sketch(features: np.ndarray) -> np.ndarray:
+    """The least feature in each of many orders. Two texts agree on it as often as they share a feature (MinHash)."""
+    return (features.astype(np.uint32) * SHUFFLES).min(axis=1, initial=2**32 - 1).astype(np.int64)
+
+
+def _without_near_copies(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The tickets and grades of the texts that are no near copy of an earlier one with the same grade."""
+    tickets, grades = texts["ticket"].to_numpy(), texts["grade"].to_numpy()
+    sketches = texts["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_SIZE)
+    holders, kept = {}, []
+    for row, (grade, sketch) in enumerate(zip(grades.tolist(), sketches)):
+        bands = [hash((grade, *band)) for band in sketch.reshape(BANDS, -1).tolist()]
+        alike = list({other for band in bands for other in holders.get(band, ())})
+        if ((sketches[alike] == sketch).mean(axis=1) < LEAST_AGREEMENT).all():
+            kept.append(row)
+            for band in bands:
+                holders.setdefault(band, []).append(row)
+    return tickets[kept], grades[kept]
+
+
+def _sureness(sample: Sample, grades: np.ndarray) -> np.ndarray:
+    """How far the grades of each feature's documents are from those of all, as the root of the G statistic.
+
+    A count of standard errors would overrate the many rare features that are in two or three toxic texts by chance.
+    """
+    shares = np.bincount(grades) / len(grades)
+    counts = np.zeros((len(sample.features), len(shares)))
+    np.add.at(counts, (sample.columns, grades[sample.rows]), 1)
+    expected = counts.sum(axis=1, keepdims=True) * shares
+    return np.sqrt(2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1).clip(0))
