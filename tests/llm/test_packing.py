@@ -93,6 +93,33 @@ def test_windows_hold_documents_of_one_topic(spark):
     assert sum(len(found) == 1 for found in topics.values()) > 0.9 * len(topics)
 
 
+def test_windows_take_the_best_unused_neighbours_from_all_shards(spark):
+    draw, words = random.Random(0), prose(0, 400).split()
+    texts = [" ".join(draw.sample(words, draw.randint(2, 6))) for _ in range(600)]
+    ids = [ids_of(text) for text in texts]
+    terms = sorted({term for some in ids for term in some})
+    counts = np.array([[some.count(term) for term in terms] for some in ids])
+    frequency, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log1p((len(ids) - frequency + 0.5) / (frequency + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    scores = (counts > 0) @ weights.T
+    assert (counts > 0).sum(axis=1).max() <= 32 and lengths.sum() > 15 * 400
+
+    pieces = packing.pack_documents(documents(spark, texts), Encoder(WORDS, 2), window=100, shard_tokens=400).collect()
+    seeds = {piece.sequence_id: piece.doc_id for piece in pieces if piece.offset == 0}
+    last_window = np.zeros(len(ids), np.int64)
+    np.maximum.at(last_window, [piece.doc_id for piece in pieces], [piece.sequence_id for piece in pieces])
+
+    def is_best(piece):
+        own = scores[seeds[piece.sequence_id]]
+        return own[piece.doc_id] >= own[last_window > piece.sequence_id].max(initial=0) - 1e-4
+
+    recall = np.mean([is_best(piece) for piece in pieces if piece.offset])
+    assert recall >= 0.99
+    filled = filled_lengths(pieces)
+    assert filled.total() == lengths.sum() and sum(length < 100 for length in filled.values()) <= 1
+
+
 def test_odd_rows_and_a_large_group_of_copies_over_many_shards(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (2, ""), (3, prose(1, 2000))]
     rows += [(n, prose(2, 9)) for n in range(4, 600)]

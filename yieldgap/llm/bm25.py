@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yieldgap.llm.arrays import chunks_by_size, flat_bytes, offsets_of, run_starts, spread
+from yieldgap.llm.arrays import chunks_by_size, flat_bytes, offsets_of, run_starts
 
 K1, B = 1.2, 0.75
 CHUNK_BYTES = 1 << 19
@@ -60,28 +61,34 @@ class Corpus:
         damping = (K1 * (1 - B + B * counted.lengths * self.n_docs / self.n_tokens)).astype(np.float32)
         return rarity[counted.terms] * counted.counts * (K1 + 1) / (counted.counts + damping[counted.docs])
 
-    def leading_terms(self, counted: TermCounts) -> np.ndarray:
-        """The weightiest term of each document that another document has too. No document may be without ids."""
+    def queries(self, counted: TermCounts, query_terms: int) -> Iterator[np.ndarray]:
+        """Each document's weightiest terms, among those that others have too."""
         weights = self.weights(counted) * (self.doc_frequency > 1)[counted.terms]
-        heaviest = np.maximum.reduceat(weights, counted.firsts[:-1])
-        return np.maximum.reduceat(counted.terms * (weights == heaviest[counted.docs]), counted.firsts[:-1])
+        for first, last in pairwise(counted.firsts.tolist()):
+            yield counted.terms[first:last][np.argsort(weights[first:last], kind="stable")[-query_terms:]]
 
 
 class InvertedIndex:
     """For each term, the documents of a shard that have it and its weight in them."""
 
     def __init__(self, counted: TermCounts, corpus: Corpus):
-        self.counted, self.weights = counted, corpus.weights(counted)
+        self.counted, self.corpus = counted, corpus
         by_term = np.argsort(counted.terms, kind="stable")
-        self.posted_docs, self.posted_weights = counted.docs[by_term], self.weights[by_term]
-        self.n_postings = np.bincount(counted.terms)
-        self.first_postings = offsets_of(self.n_postings)
+        # Views of memory are joined far faster than small arrays are.
+        docs, weights = memoryview(counted.docs[by_term]), memoryview(corpus.weights(counted)[by_term])
+        n_postings = np.bincount(counted.terms, minlength=len(corpus.doc_frequency))
+        firsts = offsets_of(n_postings).tolist()
+        self.posted_docs, self.posted_weights = [b""] * len(n_postings), [b""] * len(n_postings)
+        for term in np.flatnonzero(n_postings).tolist():
+            postings = slice(firsts[term], firsts[term + 1])
+            self.posted_docs[term], self.posted_weights[term] = docs[postings], weights[postings]
+
+    def search(self, terms: list[int]) -> np.ndarray:
+        """Every document's score for a query, which may come from any shard."""
+        docs = np.frombuffer(b"".join([self.posted_docs[term] for term in terms]), np.int32)
+        weights = np.frombuffer(b"".join([self.posted_weights[term] for term in terms]), np.float32)
+        return np.bincount(docs, weights, len(self.counted.lengths)).astype(np.float32)
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query of the seed's weightiest terms, among those that others have too."""
-        own = slice(*self.counted.firsts[seed : seed + 2])
-        terms = self.counted.terms[own]
-        if len(terms) > query_terms:
-            terms = terms[np.argsort(self.weights[own] * (self.n_postings[terms] > 1), kind="stable")[-query_terms:]]
-        postings = spread(self.first_postings[terms], self.n_postings[terms])
-        return np.bincount(self.posted_docs[postings], self.posted_weights[postings], len(self.counted.lengths))
+        """Every document's score for the query of one of them."""
+        return self.search(next(islice(self.corpus.queries(self.counted, query_terms), seed, None)).tolist())

@@ -1,27 +1,31 @@
 """Packing related documents into training sequences by lexical retrieval (Staniszewski et al., 2023).
 
-The index is sharded by term: a document goes to the shard of its leading term, where it meets the documents from
-all over the corpus that share it. In a shard, a seed opens a window and its best unused BM25 neighbours fill it. The
-one that overflows is cut and seeds the next window, so only the last window of a shard has any padding.
+A seed opens a window and its best unused BM25 neighbours in the whole corpus fill it. The one that overflows is cut,
+and its rest is first in line to seed another window. Seeds search in blocks, and then fill their windows in turn. One
+whose neighbours were taken meanwhile asks for more with the next block, so only the last window has any padding.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from yieldgap.llm.arrays import binary_array, chunks_by_size, offsets_of, spread
-from yieldgap.llm.bm25 import CHUNK_BYTES, Corpus, InvertedIndex, TermCounts
+from yieldgap.llm.arrays import binary_array, flat_bytes
+from yieldgap.llm.bm25 import Corpus
+from yieldgap.llm.neighbours import Neighbours
 from yieldgap.llm.tokenizing import Encoder, tokenize
-from yieldgap.sources.scratch import materialize
+from yieldgap.sources.scratch import materialize, new_folder, workspace
 
-PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-# A prime, so that the shards of consecutive terms lie far apart.
-SCATTER = 2_147_483_647
+PLACE = np.dtype([(name, np.int64) for name in ("key", "start", "length", "doc_tokens", "number", "offset")])
+PLACES_PER_WRITE = 1 << 17
+HITS_PER_BLOCK = 1 << 20
+# A seed asks for neighbours enough for so many windows, and for so many times more whenever they run out.
+SURPLUS = 8
 
 
 def pack_documents(
@@ -31,27 +35,33 @@ def pack_documents(
     (little-endian, 32 bits each), and its ``offset`` in the sequence ``sequence_id``.
 
     Every id lies in exactly one piece. A null or empty text is just the end id, and repeated rows are packed as
-    often as they occur. Ties go to the earlier leading term and id, so a rerun gives the same sequences.
+    often as they occur. Ties go by a hash of id and text, so a rerun gives the same sequences. Those that share the
+    high 32 bits of their ``sequence_id`` hold at most about ``shard_tokens``.
     """
-    tokens = materialize(tokenize(documents, encoder))
-    corpus = Corpus.measure(tokens, encoder.dtype, encoder.n_ids)
-    n_shards = max(1, math.ceil(corpus.n_tokens / shard_tokens))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_id = None
-        for shard in chunks_by_size(batches, "ids", 2 * shard_tokens * corpus.dtype.itemsize):
-            sequence_id = shard["shard"][0].as_py() << 32 if sequence_id is None else sequence_id
-            counted = TermCounts(shard["ids"], corpus.dtype)
-            pieces = np.array(list(_fill_windows(InvertedIndex(counted, corpus), window, query_terms)))
-            docs, starts, lengths, windows, offsets = np.ascontiguousarray(pieces.T)
-            ids = counted.ids[spread(counted.offsets[docs] + starts, lengths)].astype("<u4")
-            cuts = [starts, lengths, binary_array(ids, offsets_of(lengths)), counted.lengths[docs]]
-            yield pa.record_batch([shard["doc_id"].take(docs), *cuts, sequence_id + windows, offsets], schema.names)
-            sequence_id += int(windows[-1]) + 1
-
-    schema = StructType([tokens.schema["doc_id"], *StructType.fromDDL(PIECES)])
-    dealt = _with_shards(tokens, corpus, n_shards).repartitionById(n_shards, "shard")
-    return dealt.sortWithinPartitions("term", "doc_id", "ticket").mapInArrow(pack, schema)
+    spark, dtype = documents.sparkSession, encoder.dtype
+    marks = {"key": F.monotonically_increasing_id(), "ticket": F.xxhash64("doc_id", "ids")}
+    tokens = materialize(tokenize(documents, encoder).withColumns(marks))
+    corpus, location = Corpus.measure(tokens, dtype, encoder.n_ids), new_folder(spark, "places")
+    with workspace(spark) as keep:
+        places = _fill_windows(Neighbours(tokens, corpus, query_terms, shard_tokens, keep), window)
+        while True:
+            some = np.fromiter(islice(places, PLACES_PER_WRITE), PLACE)
+            written = spark.createDataFrame(pa.table({name: some[name] for name in PLACE.names}))
+            written.write.mode("append").parquet(location)
+            if len(some) < PLACES_PER_WRITE:
+                break
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_bytes(batch["ids"])
+            yield batch.set_column(3, "ids", binary_array(data.view(dtype).astype("<u4"), offsets // dtype.itemsize))
+
+    per_shard = max(1, shard_tokens // window)
+    ids = f"substring(ids, int(start * {dtype.itemsize} + 1), int(length * {dtype.itemsize})) AS ids"
+    sequence_id = f"shiftleft(number DIV {per_shard}, 32) + number % {per_shard} AS sequence_id"
+    placed = tokens.join(spark.read.schema(written.schema).parquet(location).hint("shuffle_hash"), "key")
+    pieces = placed.selectExpr("doc_id", "start", "length", ids, "doc_tokens", sequence_id, "offset")
+    return pieces.mapInArrow(widen, pieces.schema)
 
 
 def sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -63,34 +73,54 @@ def sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFra
     return pieces.groupBy("sequence_id").agg(padded.alias("ids"), in_order.length.alias("piece_lengths"))
 
 
-def _with_shards(tokens: DataFrame, corpus: Corpus, n_shards: int) -> DataFrame:
-    """Give each document its leading ``term`` and ``shard``. A term in a third of the corpus gets a third of them."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
-            terms = corpus.leading_terms(TermCounts(chunk["ids"], corpus.dtype)).astype(np.int64)
-            n_salts = np.ceil(corpus.doc_frequency[terms] / corpus.n_docs * n_shards).astype(np.int64)
-            shards = (terms * SCATTER + chunk["ticket"].to_numpy() % n_salts) % n_shards
-            yield chunk.append_column("term", pa.array(terms)).append_column("shard", pa.array(shards, pa.int32()))
-
-    ticketed = tokens.withColumn("ticket", F.xxhash64("doc_id", "ids"))
-    return ticketed.mapInArrow(route, StructType([*ticketed.schema, *StructType.fromDDL("term long, shard int")]))
-
-
-def _fill_windows(index: InvertedIndex, window: int, query_terms: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """The document, start, length, window number and offset of each piece of a shard."""
-    lengths = index.counted.lengths.tolist()
-    used = np.zeros(len(lengths), bool)
-    scores, seed, number, offset = np.zeros(len(lengths)), None, 0, 0
-    for _ in lengths:
-        if scores is None:
-            scores = np.where(used, -1, index.scores(seed, query_terms))
-        doc, start = int(scores.argmax()), 0
-        used[doc], scores[doc] = True, -1
-        while start < lengths[doc]:
-            if offset == 0:
-                scores, seed = None, doc
-            length = min(lengths[doc] - start, window - offset)
-            yield doc, start, length, number, offset
-            start += length
-            number, offset = divmod(number * window + offset + length, window)
+@dataclass
+class _Window:
+    seed: int
+    wanted: int
+    number: int | None = None
+    filled: int = 0
+
+
+def _fill_windows(neighbours: Neighbours, size: int) -> Iterator[tuple]:
+    """The ``PLACE`` of every piece. Each piece after a window's first is its seed's best unused neighbour."""
+    lengths, numbers, waiting = neighbours.lengths, count(), []
+    left, pool = lengths.copy(), np.argsort(neighbours.tickets, kind="stable")
+    while len(pool := pool[left[pool] > 0]):
+        unused = left > 0
+        # A window's seed, filling and overflow each use up one window of this supply at most, so all can be filled.
+        supply = int(np.minimum(left[pool], size).sum())
+        at_once = 1 if neighbours.fit_one_shard(unused) else max(1, supply // (3 * size))
+        cut_first = pool[np.argsort(left[pool] == lengths[pool], kind="stable")]
+        wanted = SURPLUS * math.ceil(size * len(pool) / supply)
+        fresh = (_Window(seed, wanted) for seed in cut_first[: max(0, at_once - len(waiting))].tolist())
+        block = list(_one_block(chain(waiting, fresh)))
+        waiting = waiting[len(block) :]
+        for window, best in zip(block, neighbours.best({window.seed: window.wanted for window in block}, unused)):
+            if not window.filled and not left[window.seed]:
+                continue
+            for doc in chain([window.seed], best):
+                if not left[doc]:
+                    continue
+                if window.number is None:
+                    window.number = next(numbers)
+                key, total = neighbours.keys[doc], lengths[doc]
+                length = min(left[doc], size - window.filled)
+                yield key, total - left[doc], length, total, window.number, window.filled
+                left[doc] -= length
+                window.filled += length
+                while left[doc] >= size:
+                    yield key, total - left[doc], size, total, next(numbers), 0
+                    left[doc] -= size
+                if window.filled == size:
+                    break
+            else:
+                window.wanted = min(SURPLUS * window.wanted, len(pool))
+                waiting.append(window)
+
+
+def _one_block(windows: Iterator[_Window]) -> Iterator[_Window]:
+    """The first windows, whose hits are few enough to be collected together. The others get a later block."""
+    room = HITS_PER_BLOCK
+    while room > 0 and (window := next(windows, None)):
+        room -= window.wanted
+        yield window
