@@ -74,6 +74,17 @@ def test_nine_in_ten_peers_are_found_across_cells_and_among_copies(spark, count,
     assert (found.distance**2 <= fifth[ours] + 1e-9).mean() >= 0.9
 
 
+@pytest.mark.parametrize(("names", "own", "lists", "cell_size"), [(60, 10, 10, 40), (100, 30, 2, 2048)])
+def test_peers_are_found_beyond_deep_cuts_and_beyond_the_heaviest_sectors(spark, names, own, lists, cell_size):
+    sectors = sectors_of(spark, random_mixes(1500, names, own=own))
+    mixes, found = mixes_of(sectors), peers.nearest_peers(sectors, lists=lists, cell_size=cell_size).toPandas()
+    assert len(found.drop_duplicates(["index_id", "peer_id"])) == len(found) == 5 * len(mixes)
+    squares = (mixes.values**2).sum(axis=1)
+    fifth = np.sort(squares + squares[:, None] - 2 * mixes.values @ mixes.values.T)[:, 5]
+    recall = (found.distance**2 <= fifth[mixes.index.get_indexer(found.index_id)] + 1e-9).mean()
+    assert recall >= 0.9
+
+
 def test_a_lone_index_has_no_peers(spark):
     assert peers.nearest_peers(sectors_of(spark, [{"s": 1.0}, {"s": -1.0}])).isEmpty()
 

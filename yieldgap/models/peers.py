@@ -1,13 +1,15 @@
-"""The indices whose sector mix is nearest to each index's own, with a bounded number of comparisons for each.
+"""The indices whose sector mix is nearest to each index's own, found without comparing all pairs.
 
 Near mixes share heavy sectors. So an index joins one list for each of its heaviest sectors, each list is cut into
 cells of bounded size along random projections of its own, and true distances are measured inside the cells. Mixes
 with no sector in common are the nearer the shorter they are, so the shortest of all are candidates in every cell.
-The search can miss a peer, but the distances that it gives are exact.
+A cut can part two peers, so the search is repeated with new projections until it finds nearly all true peers of some
+random indices, which are compared with every other. The distances that it gives are exact.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,11 @@ LISTS = 10
 CELL_SIZE = 2048
 FAN_OUT = 3
 SEARCHES_PER_BLOCK = 128
+# So many indices measure the recall to within a hundredth, which leaves that of all indices safely above nine in ten.
+PROBES = 512
+MOST_MISSED = 0.05
+# A pass that finds less than this share of the peers still missed is followed by a wider one.
+LEAST_GAIN = 0.1
 # Squared distances that differ by less are a tie.
 NOISE = 1e-12
 FOUND = pa.schema([("index_id", pa.string()), ("peer_id", pa.string()), ("distance", pa.float64())])
@@ -32,29 +39,32 @@ FOUND = pa.schema([("index_id", pa.string()), ("peer_id", pa.string()), ("distan
 def nearest_peers(sectors: DataFrame, peers: int = 5, lists: int = LISTS, cell_size: int = CELL_SIZE) -> DataFrame:
     """Each index's nearest others by the Euclidean ``distance`` of their mixes, numbered by ``peer_rank``.
 
-    An index is compared with at most ``lists`` times ``cell_size`` others. More of either misses fewer peers.
+    The first pass compares an index with at most ``lists`` times ``cell_size`` others. Both double whenever a pass
+    gains little, so at worst the search ends as an exact one.
     """
     with workspace(sectors.sparkSession) as keep:
         mixes = keep(sector_mixes(sectors))
         length = F.expr("aggregate(map_values(mix), 0D, (sum, share) -> sum + share * share)")
         shortest = mixes.orderBy(length, "index_id").limit(peers + 1).toArrow()
-
-        def search(cell: pa.Table) -> pa.Table:
-            members = cell.select(shortest.column_names).cast(shortest.schema)
-            extra = shortest.filter(pc.invert(pc.is_in(shortest["index_id"], members["index_id"])))
-            return pa.Table.from_batches(_nearest(pa.concat_tables([members, extra]), len(members), peers), FOUND)
-
-        found = cells(mixes, lists, cell_size, keep).groupBy("cell").applyInArrow(search, from_arrow_schema(FOUND))
-        once = found.repartition("index_id").groupBy("index_id", "peer_id").agg(F.min("distance").alias("distance"))
-        rank = F.row_number().over(Window.partitionBy("index_id").orderBy("distance", "peer_id")).alias("peer_rank")
-        return materialize(once.select("index_id", rank, "peer_id", "distance").where(f"peer_rank <= {peers}"))
-
-
-def cells(mixes: DataFrame, lists: int, cell_size: int, keep: Materialize) -> DataFrame:
-    """Each mix once for every ``cell`` that it is in."""
+        probes = mixes.orderBy(F.xxhash64("index_id"), "index_id").limit(PROBES).toArrow()
+        true = keep(_search_all(mixes, probes, peers))
+        best, missed = true.limit(0), 1.0
+        for draw in count():
+            with workspace(sectors.sparkSession) as keep_cuts:
+                found = _search_cells(cells(mixes, lists, cell_size, keep_cuts, draw), shortest, peers)
+                best = keep(_ranked(found.unionByName(best.drop("peer_rank")), peers))
+            missed_before, missed = missed, _missed_share(best, true)
+            if missed <= MOST_MISSED:
+                return materialize(best)
+            if missed > (1 - LEAST_GAIN) * missed_before:
+                lists, cell_size = 2 * lists, 2 * cell_size
+
+
+def cells(mixes: DataFrame, lists: int, cell_size: int, keep: Materialize, draw: int = 0) -> DataFrame:
+    """Each mix once for every ``cell`` that it is in. Each ``draw`` cuts along projections of its own."""
     by_share = "sort_array(transform(map_entries(mix), part -> struct(part.value, part.key)), false)"
     listed = mixes.selectExpr("index_id", "mix", f"explode(slice({by_share}.key, 1, {lists})) AS sector")
-    crowded, settled = listed.select("index_id", "mix", F.xxhash64("sector").alias("cell")), []
+    crowded, settled = listed.select("index_id", "mix", F.xxhash64("sector").bitwiseXOR(draw).alias("cell")), []
     while True:
         placed = crowded.withColumn("place", _projection())
         quantiles = F.percentile_approx("place", [n / (2 * FAN_OUT) for n in range(1, 2 * FAN_OUT)], 1000)
@@ -69,12 +79,52 @@ def cells(mixes: DataFrame, lists: int, cell_size: int, keep: Materialize) -> Da
         crowded = cut.where(f"size > {cell_size}").drop("size")
 
 
+def _search_cells(members: DataFrame, shortest: pa.Table, peers: int) -> DataFrame:
+    """For each cell that an index is in, its nearest among the cell's members and the ``shortest`` mixes."""
+
+    def search(cell: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_nearest_with(cell.select(shortest.column_names), shortest, peers), FOUND)
+
+    return members.groupBy("cell").applyInArrow(search, from_arrow_schema(FOUND))
+
+
+def _search_all(mixes: DataFrame, probes: pa.Table, peers: int) -> DataFrame:
+    """The true peers of a few indices."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), CELL_SIZE):
+                yield from _nearest_with(probes, pa.table(batch.slice(start, CELL_SIZE)), peers)
+
+    return _ranked(mixes.mapInArrow(search, from_arrow_schema(FOUND)), peers)
+
+
+def _ranked(found: DataFrame, peers: int) -> DataFrame:
+    once = found.repartition("index_id").groupBy("index_id", "peer_id").agg(F.min("distance").alias("distance"))
+    rank = F.row_number().over(Window.partitionBy("index_id").orderBy("distance", "peer_id")).alias("peer_rank")
+    return once.select("index_id", rank, "peer_id", "distance").where(f"peer_rank <= {peers}")
+
+
+def _missed_share(found: DataFrame, true: DataFrame) -> float:
+    """The share of the ``true`` peers that were not found. One that ties with the farthest is as good as it."""
+    reach = true.groupBy("index_id").agg((F.max("distance") ** 2 + 4 * NOISE).alias("reach"))
+    hits = found.join(F.broadcast(reach), "index_id").where("distance * distance <= reach").count()
+    wanted = true.count()
+    return (wanted - hits) / max(wanted, 1)
+
+
 def _projection() -> Column:
     """A mix's place along a direction drawn for its cell. A tiny offset lets a cut pass through equal mixes."""
     along = "aggregate(map_entries(mix), 0D, (sum, part) -> sum + part.value * xxhash64(cell, part.key))"
     return F.expr(f"{along} + xxhash64(cell, index_id) * 1e-6")
 
 
+def _nearest_with(searching: pa.Table, others: pa.Table, peers: int) -> Iterator[pa.RecordBatch]:
+    """The nearest to each of the ``searching`` mixes, among themselves and the ``others``."""
+    extra = others.filter(pc.invert(pc.is_in(others["index_id"], searching["index_id"])))
+    return _nearest(pa.concat_tables([searching.cast(extra.schema), extra]), len(searching), peers)
+
+
 def _nearest(cell: pa.Table, searching: int, peers: int) -> Iterator[pa.RecordBatch]:
     """For a cell's first rows, shortlist by one matrix product per block, then measure the shortlisted directly."""
     by_id = pc.sort_indices(cell["index_id"]).to_numpy()
