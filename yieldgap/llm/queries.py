@@ -18,6 +18,7 @@ from yieldgap.llm import (
     pseudonyms,
     quality,
     repeats,
+    resampling,
     simhash,
     spans,
     templates,
@@ -25,6 +26,8 @@ from yieldgap.llm import (
     warc,
 )
 from yieldgap.llm.frames import fields_of
+from yieldgap.llm.pre_tokens import load_vocabulary
+from yieldgap.llm.token_counts import count_tokens
 from yieldgap.llm.tokenizing import Encoder
 from yieldgap.sources.dataset import table_path
 from yieldgap.sources.scratch import new_folder
@@ -32,6 +35,7 @@ from yieldgap.sources.scratch import new_folder
 # Spark hides settings with "secret" in their name from its logs. The trial key is public and protects nothing.
 KEY_SETTING, TRIAL_KEY = "spark.yieldgap.pseudonyms.secret", "trial key"
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
+COUNTED_VOCABULARY, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,3 +127,15 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("spans").cast("long").alias("n_spans"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's length in bytes and in byte-level tokens, and whether it has more than 512 of these."""
+    vocabulary = load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], COUNTED_VOCABULARY))
+    counts = count_tokens(read(spark, data_dir, "documents"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the rank of the tenth that is drawn by that weight."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
