@@ -1,5 +1,6 @@
 """The refresh done by brute force: one index at a time, one cell at a time, with plain dictionaries."""
 
+import io
 import json
 import re
 from collections import defaultdict
@@ -42,7 +43,7 @@ def newness(name: str) -> tuple:
 
 def opened(content: bytes, active_sheet_only: bool = False) -> Cells | None:
     try:
-        return xlsx.read_cells(content, active_sheet_only)
+        return dict(xlsx.read_cells(io.BytesIO(content), active_only=active_sheet_only))
     except Exception:
         return None
 

@@ -1,5 +1,7 @@
 """Decoding single XLSX files. The damaged ones are made up for the test."""
 
+import io
+import tracemalloc
 from datetime import date
 from zipfile import BadZipFile
 
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support.workbooks import package, to_xlsx
-from yieldgap.sources.xlsx import read_cells
+from yieldgap.sources import xlsx
 
 PLACES = st.tuples(st.sampled_from(["A&B", "Übersicht"]), st.integers(1, 2**20), st.integers(1, 2**14))
 VALUES = st.one_of(
@@ -19,6 +21,12 @@ VALUES = st.one_of(
 )
 
 
+def read_cells(content: bytes, **choice) -> dict:
+    cells = list(xlsx.read_cells(io.BytesIO(content), **choice))
+    assert len(cells) == len(dict(cells))
+    return dict(cells)
+
+
 def row_values(cells: str, **options) -> list:
     return list(read_cells(package({"S": f"<row>{cells}</row>"}, **options)).values())
 
@@ -67,7 +75,7 @@ def test_serials_around_the_leap_day_that_never_was_and_beyond_the_calendar():
 
 def test_the_active_sheet_need_not_be_the_first():
     content = package({"Notes": "<row><c><v>1</v></c></row>", "Rates": "<row><c><v>2</v></c></row>"}, active=1)
-    assert read_cells(content, active_sheet_only=True) == {("Rates", 1, 1): 2.0}
+    assert read_cells(content, active_only=True) == {("Rates", 1, 1): 2.0}
 
 
 @pytest.mark.parametrize("content", [b"", b"<html>sign in</html>", to_xlsx({})[:-30]], ids=["empty", "page", "cut"])
@@ -79,3 +87,39 @@ def test_failed_downloads_do_not_open(content):
 def test_an_address_beyond_the_sheet_is_refused():
     with pytest.raises(ValueError, match="outside the sheet"):
         read_cells(package({"S": '<row r="9999999999"><c><v>1</v></c></row>'}))
+
+
+def test_a_place_is_given_once_and_a_row_given_twice_is_refused():
+    assert row_values('<c r="A1"><v>1</v></c><c r="A1"><v>2</v></c>') == [2.0]
+    with pytest.raises(ValueError, match="given twice"):
+        read_cells(package({"S": '<row r="3"><c><v>1</v></c></row>' * 2}))
+
+
+def test_only_the_named_sheets_are_looked_at():
+    content = package({"Broken": "<row><c>", "Wanted": "<row><c><v>2</v></c></row>"})
+    assert read_cells(content, sheets=["Wanted", "Absent"]) == {("Wanted", 1, 1): 2.0}
+
+
+def test_a_huge_sheet_with_many_strings_is_read_whole_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(xlsx, "HELD_BYTES", 2_000_000)
+    cells = {("S", row, 1): f"{row} " * 200 for row in range(1, 12_001)} | {("S", 7, 2): 1.5, ("T", 1, 1): "7 " * 200}
+    file = io.BytesIO(to_xlsx(cells))
+    tracemalloc.start()
+    agreeing = [cells[place] == value for place, value in xlsx.read_cells(file)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert agreeing == [True] * len(cells) and peak < 8_000_000
+
+
+@pytest.mark.parametrize("damage", ["<c><v>no number</v></c>", '<c t="s"><v>1</v></c>'])
+def test_damage_at_the_end_of_a_huge_sheet_shows_before_any_cell_is_given(monkeypatch, damage):
+    monkeypatch.setattr(xlsx, "HELD_BYTES", 1000)
+    content = package({"S": "<row><c><v>1</v></c></row>" * 5000 + f"<row>{damage}</row>"}, strings=["<t>only</t>"])
+    with pytest.raises((ValueError, IndexError)):
+        xlsx.read_cells(io.BytesIO(content))
+
+
+def test_a_cell_that_unpacks_without_end_is_refused(monkeypatch):
+    monkeypatch.setattr(xlsx, "LONGEST_ELEMENT_BYTES", 200_000)
+    with pytest.raises(ValueError, match="too long"):
+        row_values(f'<c t="inlineStr"><is><t>{"x" * 1_000_000}</t></is></c>')

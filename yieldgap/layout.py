@@ -62,6 +62,7 @@ NAMING = Naming()
 MAIN_SHEET = "ESTIMATES&PEs"
 QUARTERLY_SHEET = "QUARTERLY DATA"
 SECTOR_SHEET = "SECTOR EPS"
+DATA_SHEETS = (MAIN_SHEET, QUARTERLY_SHEET, SECTOR_SHEET)
 
 AS_OF_ANCHOR = Anchor("as_of", MAIN_SHEET, ("Date", "Data as of the close of:"))
 ESTIMATES_ANCHOR = Anchor("estimates", MAIN_SHEET, ("ESTIMATES",))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROWS_PER_BATCH = 20_000
+ROWS_PER_BATCH, BYTES_PER_BATCH = 20_000, 16 * 2**20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -27,17 +27,26 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
+def expand_rows(
+    rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: StructType, long_text: str | None = None
+) -> DataFrame:
     """Turn each row into any number of rows by ``expand(*values)``, moving data in Arrow batches.
 
-    This is for work on a whole file or matrix that Spark has no function for.
+    This is for work on a whole file or matrix that Spark has no function for. Batches also end by the length of
+    the column ``long_text``, if one is named.
     """
     arrow_schema = to_arrow_schema(schema)
 
+    def until_full(outputs: Iterator[tuple]) -> Iterator[tuple]:
+        column, room = schema.names.index(long_text), BYTES_PER_BATCH
+        while room > 0 and (row := next(outputs, None)):
+            room -= len(row[column] or "")
+            yield row
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = (values for batch in batches for values in zip(*batch.to_pydict().values()))
         outputs = (row for values in inputs for row in expand(*values))
-        while chunk := list(islice(outputs, ROWS_PER_BATCH)):
+        while chunk := list(islice(until_full(outputs) if long_text else outputs, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_arrays(list(zip(*chunk)), schema=arrow_schema)
 
     return rows.toDF(*(f"value_{n}" for n in range(len(rows.columns)))).mapInArrow(run, schema)

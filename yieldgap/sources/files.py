@@ -6,15 +6,18 @@ A *location* is a scheme, an optional authority and a plain, unencoded path, as
 """
 
 import hashlib
+import io
 import os
 import posixpath
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 from typing import NamedTuple
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 LOCATION = re.compile(r"([a-z][a-z0-9]*):(?://([^/]*))?(.*)", re.DOTALL)
@@ -28,6 +31,7 @@ STAND_INS = {"/": "%2F", ":": "%3A", ".": "%2E", "_": "%5F", "": "%00", "%": "%2
 UNSAFE = re.compile(r"[/:%]|\A[._]|\A\Z")
 # File systems allow 255 bytes. A longer name is replaced by its hash, under which a subfolder keeps the name itself.
 LONGEST_NAME, LONG_MARK, LONG_NAMES = 255, "%long-", "%long"
+PAGE_BYTES, CACHED_PAGES = 4 * 2**20, 4
 
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
@@ -42,6 +46,35 @@ class Entry(NamedTuple):
     is_file: bool
 
 
+class StorageError(RuntimeError):
+    """Storage failed while a file was being parsed. It is no OSError, which parsers take for a damaged file."""
+
+
+class PagedFile(io.RawIOBase):
+    """Random access to a file of any size through a few cached pages. A small file costs a single request."""
+
+    def __init__(self, size: int, read_page: Callable[[int], bytes]):
+        self.size, self.position, self.page = size, 0, lru_cache(CACHED_PAGES)(read_page)
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = os.SEEK_SET) -> int:
+        position = offset + (0, self.position, self.size)[whence]
+        if position < 0:
+            raise OSError("there is nothing before the start of a file")
+        self.position = position
+        return position
+
+    def read(self, length: int = -1) -> bytes:
+        stop, parts = self.size if length < 0 else min(self.position + length, self.size), []
+        while self.position < stop:
+            number, start = divmod(self.position, PAGE_BYTES)
+            parts.append(self.page(number)[start : start + stop - self.position])
+            self.position = min((number + 1) * PAGE_BYTES, stop)
+        return b"".join(parts)
+
+
 def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     """The location of a path. Without a scheme it lies on the cluster's default file system."""
     path = os.fspath(path)
@@ -60,19 +93,19 @@ def location_for(folder: str, name: str) -> str:
 
 
 def exists(location: str) -> bool:
-    system, path = _locate(location)
+    system, path = locate(location)
     return system.get_file_info(path).type != FileType.NotFound
 
 
 def make_folder(location: str) -> None:
-    system, path = _locate(location)
+    system, path = locate(location)
     system.create_dir(path)
 
 
 def make_own_folder(parent: str, purpose: str) -> tuple[str, Callable[[], None]]:
     """Create a folder under a new name. Returns its location, and a function that removes it again."""
     location = unique_name(parent, purpose)
-    system, path = _locate(location)
+    system, path = locate(location)
     system.create_dir(path)
     return location, lambda: system.delete_dir(path)
 
@@ -83,22 +116,49 @@ def unique_name(parent: str, prefix: str) -> str:
 
 
 def entries(folder: str) -> Iterator[Entry]:
-    """Everything directly in a folder."""
-    system, path = _locate(folder)
-    for info in system.get_file_info(FileSelector(path, allow_not_found=True)):
-        if (segment := info.base_name) != LONG_NAMES:
-            yield Entry(_true_name(folder, segment), f"{folder}/{segment}", info.size, info.mtime_ns, info.is_file)
+    """Everything directly in a folder. Local and mounted disks hand it over page by page, other storage whole."""
+    system, path = locate(folder)
+    for segment, *facts in _scan_disk(path) if isinstance(system, LocalFileSystem) else _list_whole(system, path):
+        if segment != LONG_NAMES:
+            yield Entry(_true_name(folder, segment), f"{folder}/{segment}", *facts)
+
+
+def folder_sizes(parent: str) -> dict[str, int]:
+    """The bytes under each folder in ``parent`` that holds any file, from one listing."""
+    system, path = locate(parent)
+    sizes = Counter()
+    for info in system.get_file_info(FileSelector(path, recursive=True)):
+        segment, _, rest = info.path.rpartition(f"{posixpath.basename(path)}/")[2].partition("/")
+        if info.is_file and rest:
+            sizes[f"{parent}/{segment}"] += info.size
+    return sizes
+
+
+@contextmanager
+def open_paged(location: str) -> Iterator[PagedFile]:
+    """A file for a parser to jump about in. Reading it raises :class:`StorageError` if the storage fails."""
+    system, path = locate(location)
+    with system.open_input_file(path) as file:
+        size = file.size()
+
+        def read_page(number: int) -> bytes:
+            try:
+                return file.read_at(min(PAGE_BYTES, size - number * PAGE_BYTES), number * PAGE_BYTES)
+            except OSError as error:
+                raise StorageError(f"{location} cannot be read") from error
+
+        yield PagedFile(size, read_page)
 
 
 def read_bytes(location: str) -> bytes:
-    system, path = _locate(location)
+    system, path = locate(location)
     with system.open_input_stream(path, compression=None) as stream:
         return stream.readall()
 
 
 def read_ranges(location: str, ranges: Iterable[tuple[int, int]]) -> Iterator[bytes]:
     """The bytes at each ``(offset, length)`` of a file, without reading the rest of it."""
-    system, path = _locate(location)
+    system, path = locate(location)
     with system.open_input_file(path) as file:
         for offset, length in ranges:
             yield file.read_at(length, offset)
@@ -108,11 +168,11 @@ def write_new(location: str, content: bytes) -> bool:
     """Write a file unless it exists, and tell whether it was written.
 
     The file gets its name only when complete, so a lost task leaves nothing half-written under that name
-    and its retry skips what is already there.
+    and its retry skips what is already there. Two writers at once may both succeed, so they must write the same.
     """
     if exists(location):
         return False
-    system, path = _locate(location)
+    system, path = locate(location)
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     unfinished = unique_name(folder, ".writing")
@@ -127,6 +187,30 @@ def copy_new(source: str, target: str) -> bool:
     return not exists(target) and write_new(target, read_bytes(source))
 
 
+def locate(location: str) -> tuple[FileSystem, str]:
+    """The file system of a location, and the path within it."""
+    scheme, authority, path = LOCATION.fullmatch(location).groups("")
+    root = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if root not in _connections:
+        _connections[root] = FileSystem.from_uri(root)
+    system, base = _connections[root]
+    return system, base.rstrip("/") + path
+
+
+def _scan_disk(path: str) -> Iterator[tuple]:
+    """A missing folder is empty, and a file that is withdrawn during the listing is passed over."""
+    with suppress(FileNotFoundError), os.scandir(path) as listing:
+        for entry in listing:
+            with suppress(FileNotFoundError):
+                facts, is_file = entry.stat(), entry.is_file()
+                yield entry.name, facts.st_size if is_file else None, facts.st_mtime_ns, is_file
+
+
+def _list_whole(system: FileSystem, path: str) -> Iterator[tuple]:
+    listing = system.get_file_info(FileSelector(path, allow_not_found=True))
+    return ((info.base_name, info.size, info.mtime_ns, info.is_file) for info in listing)
+
+
 def _true_name(folder: str, segment: str) -> str:
     if segment.startswith(LONG_MARK) and exists(kept := f"{folder}/{LONG_NAMES}/{segment}"):
         return read_bytes(kept).decode()
@@ -139,12 +223,3 @@ def _true_name(folder: str, segment: str) -> str:
 def _default_file_system(spark: SparkSession) -> str:
     scheme, authority, _ = LOCATION.fullmatch(spark.sql("SET fs.defaultFS").first().value).groups("")
     return f"{scheme}://{authority}"
-
-
-def _locate(location: str) -> tuple[FileSystem, str]:
-    scheme, authority, path = LOCATION.fullmatch(location).groups("")
-    root = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-    if root not in _connections:
-        _connections[root] = FileSystem.from_uri(root)
-    system, base = _connections[root]
-    return system, base.rstrip("/") + path

@@ -4,9 +4,11 @@ Files are listed by name first and opened later, by the task that decodes them.
 crosses a shuffle, and a file that a job has no use for is never read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date
+from functools import partial
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,13 +17,14 @@ from yieldgap.layout import NAMING, Naming
 from yieldgap.parallel import expand_rows, for_each_row, task_count
 from yieldgap.schemas import FILE, LONG, SHEET_CELLS, STRING, record
 from yieldgap.sources.files import (
+    StorageError,
     copy_new,
     entries,
     exists,
     location_for,
     make_folder,
+    open_paged,
     qualified,
-    read_bytes,
     write_new,
 )
 from yieldgap.sources.xlsx import read_cells
@@ -54,16 +57,16 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     return expand_rows(index_folders(spark, root), _files_in, LISTED)
 
 
-def decode_workbooks(listed: DataFrame, naming: Naming = NAMING) -> DataFrame:
-    """The cells of the listed files: all sheets, but of a rate workbook only the active one.
+def decode_workbooks(listed: DataFrame, naming: Naming = NAMING, sheets: Collection[str] | None = None) -> DataFrame:
+    """The cells of the listed files: of all sheets or those named, but of a rate workbook only the active one.
 
-    A file that does not open gives a single row whose ``open_error`` says why. ``listed`` is read twice,
-    first to size the tasks by the bytes they will open.
+    A file that does not open gives a single row whose ``open_error`` says why. A file of any size is decoded in
+    bounded memory. ``listed`` is read twice, first to size the tasks by the bytes they will open.
     """
     total_bytes = listed.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(task_count(listed.sparkSession), total_bytes // BYTES_PER_TASK)
-    work = listed.select(*FILE, "path", naming.is_rates().alias("active_sheet_only"))
-    return expand_rows(work.repartition(tasks, *FILE), _decode, DECODED)
+    work = listed.select(*FILE, "path", naming.is_rates())
+    return expand_rows(work.repartition(tasks, *FILE), partial(_decode, sheets), DECODED, "text_val")
 
 
 def opened_cells(decoded: DataFrame) -> DataFrame:
@@ -103,18 +106,22 @@ def _location(root: str, index_id: str, file_name: str) -> str:
     return location_for(location_for(root, index_id), file_name)
 
 
-def _decode(index_id: str, file_name: str, path: str, active_sheet_only: bool) -> Iterator[tuple]:
-    # A storage failure is raised, so that Spark retries the task instead of condemning a good file.
-    content = read_bytes(path)
-    try:
-        cells = read_cells(content, active_sheet_only)
-    except MemoryError:
-        raise
-    except Exception as error:
-        yield index_id, file_name, None, None, None, None, None, None, f"{type(error).__name__}: {error}"
-        return
-    for (sheet, row_no, col_no), value in cells.items():
-        text = value if isinstance(value, str) else None
-        number = value if isinstance(value, float) else None
-        day = value if isinstance(value, date) else None
-        yield index_id, file_name, sheet, row_no, col_no, text, number, day, None
+def _decode(sheets: Collection[str] | None, index_id: str, file_name: str, path: str, is_rates: bool) -> Iterator[tuple]:
+    with open_paged(path) as file:
+        try:
+            cells = read_cells(file, sheets, active_only=is_rates)
+        except Exception as error:
+            if _deserves_retry(error):
+                raise
+            yield index_id, file_name, None, None, None, None, None, None, f"{type(error).__name__}: {error}"
+            return
+        for (sheet, row_no, col_no), value in cells:
+            text = value if isinstance(value, str) else None
+            number = value if isinstance(value, float) else None
+            day = value if isinstance(value, date) else None
+            yield index_id, file_name, sheet, row_no, col_no, text, number, day, None
+
+
+def _deserves_retry(error: Exception) -> bool:
+    """Failing storage must never condemn a good file. Running out of memory does, but only in a retried task."""
+    return isinstance(error, StorageError) or (isinstance(error, MemoryError) and not TaskContext.get().attemptNumber())

@@ -1,12 +1,16 @@
-"""The cell values of one XLSX file (ECMA-376). Everything that gives them meaning happens in Spark."""
+"""The cell values of one XLSX file (ECMA-376). Everything that gives them meaning happens in Spark.
+
+Memory does not grow with the file: its parts are streamed, and neither its cells nor its strings are all held at once.
+"""
 
-import io
 import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date, timedelta
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -14,40 +18,121 @@ from xml.etree.ElementTree import Element
 BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53, 54, 57, 58}
 FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hs]+\])[^\]]*\]')
 ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+MOST_ROWS, MOST_COLUMNS = 2**20, 2**14
 
-Value = str | float | date
-
-
-def read_cells(content: bytes, active_sheet_only: bool = False) -> dict[tuple[str, int, int], Value]:
-    """Every value by sheet, row and column. Raises if the bytes are not a complete workbook."""
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book_path = dict(_relations(package, "").values())["officeDocument"]
-        book = _part(package, book_path)
-        related = _relations(package, book_path)
-        parts = dict(related.values())
-        strings = [_text(item) for item in _part(package, parts.get("sharedStrings")).iterfind("{*}si")]
-        date_styles = _date_styles(_part(package, parts.get("styles")))
-        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-
-        sheets = book.findall("{*}sheets/{*}sheet")
-        if not sheets:
-            raise ValueError("the file holds no sheets")
-        if active_sheet_only:
-            view = book.find("{*}bookViews/{*}workbookView")
-            sheets = [sheets[0 if view is None else int(view.get("activeTab", 0))]]
+# About how much is held of a workbook's cells and of its shared strings, and what Python needs for each beside its text.
+HELD_BYTES, OBJECT_BYTES = 32 * 2**20, 200
+# No spreadsheet program writes this much XML for one row or string.
+LONGEST_ELEMENT_BYTES = 32 * 2**20
+BLOCK_BYTES = 2**16
 
-        cells = {}
-        for sheet in sheets:
-            name = sheet.attrib["name"]
-            _, path = related[next(value for key, value in sheet.items() if key.endswith("}id"))]
-            for row_no, col_no, cell in _placed_cells(package, path):
-                if (value := _value(cell, strings, date_styles, from_1904)) != "":
-                    cells[name, row_no, col_no] = value
-        return cells
-
-
-def _part(package: zipfile.ZipFile, path: str | None) -> Element:
-    return ElementTree.fromstring(package.read(path)) if path else Element("absent")
+Value = str | float | date
+Cell = tuple[tuple[str, int, int], Value]
+
+
+class Strings(NamedTuple):
+    """A stretch of a workbook's shared strings, from number ``first`` on."""
+
+    first: int
+    texts: list[str]
+    is_last: bool
+
+    def get(self, number: int) -> str:
+        """The string, or the empty one if it is in another stretch."""
+        at = number - self.first
+        return self.texts[at] if at >= 0 and (at < len(self.texts) or self.is_last) else ""
+
+
+def read_cells(file: BinaryIO, sheets: Collection[str] | None = None, active_only: bool = False) -> Iterable[Cell]:
+    """Every value with its sheet, row and column: of all sheets, of those named, or of the active one.
+
+    Raises before it gives any cell if these sheets are not complete; others are not looked at. To that end, a workbook
+    that is too large to hold is gone through once beforehand. The file must stay open until the cells are taken.
+    """
+    package = zipfile.ZipFile(file)
+    cells, held, room = _cells(package, sheets, active_only), [], HELD_BYTES
+    for cell in cells:
+        held.append(cell)
+        room -= OBJECT_BYTES + len(cell[1]) if isinstance(cell[1], str) else OBJECT_BYTES
+        if room < 0:
+            held.clear()
+            deque(cells, maxlen=0)
+            return _cells(package, sheets, active_only)
+    return held
+
+
+def _cells(package: zipfile.ZipFile, wanted: Collection[str] | None, active_only: bool) -> Iterator[Cell]:
+    """The sheets are gone through once for each stretch of shared strings, and nearly all workbooks have one."""
+    book_path = dict(_relations(package, "").values())["officeDocument"]
+    book, related = _part(package, book_path), _relations(package, book_path)
+    parts = dict(related.values())
+    date_styles = _date_styles(package, parts.get("styles"))
+    from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
+
+    sheets = book.findall("{*}sheets/{*}sheet")
+    if not sheets:
+        raise ValueError("the file holds no sheets")
+    if active_only:
+        view = book.find("{*}bookViews/{*}workbookView")
+        sheets = [sheets[0 if view is None else int(view.get("activeTab", 0))]]
+    elif wanted is not None:
+        sheets = [sheet for sheet in sheets if sheet.attrib["name"] in wanted]
+    links = {sheet.attrib["name"]: [value for key, value in sheet.items() if key.endswith("}id")][0] for sheet in sheets}
+
+    for strings in _shared_strings(package, parts.get("sharedStrings")):
+        for name, link in links.items():
+            for row_no, col_no, cell in _placed_cells(package, related[link][1]):
+                is_due = strings.first == 0 or cell.get("t") == "s"
+                if is_due and (value := _value(cell, strings, date_styles, from_1904)) != "":
+                    yield (name, row_no, col_no), value
+
+
+def _part(package: zipfile.ZipFile, path: str) -> Element:
+    """One of the small parts that only list others."""
+    if package.getinfo(path).file_size > LONGEST_ELEMENT_BYTES:
+        raise ValueError(f"{path} is too long")
+    return ElementTree.fromstring(package.read(path))
+
+
+def _elements(package: zipfile.ZipFile, path: str | None, depth: int) -> Iterator[tuple[Element, Element]]:
+    """Stream the elements so many levels under a part's root, each with its parent. An absent part has none."""
+    if path is None:
+        return
+    builder = ElementTree.TreeBuilder()
+    top, parser, unfinished = builder.start("part", {}), ElementTree.XMLParser(target=builder), 0
+    with package.open(path) as stream:
+        while block := stream.read(BLOCK_BYTES):
+            parser.feed(block)
+            finished = list(_detach(top, depth, is_open=True))
+            unfinished = 0 if finished else unfinished + len(block)
+            if unfinished > LONGEST_ELEMENT_BYTES:
+                raise ValueError(f"a row or string of {path} is too long")
+            yield from finished
+    parser.close()
+    yield from _detach(top, depth, is_open=False)
+
+
+def _detach(parent: Element, depth: int, is_open: bool) -> Iterator[tuple[Element, Element]]:
+    """Take the finished elements out of a growing tree. Only the last child of an open element can be unfinished."""
+    n_finished = len(parent) - is_open
+    for at, child in enumerate(parent):
+        if depth > 0:
+            yield from _detach(child, depth - 1, at == n_finished)
+        elif at < n_finished:
+            yield parent, child
+    del parent[:n_finished]
+
+
+def _shared_strings(package: zipfile.ZipFile, path: str | None) -> Iterator[Strings]:
+    first, texts, room = 0, [], HELD_BYTES
+    for _, item in _elements(package, path, 1):
+        if item.tag.endswith("}si"):
+            if room < 0:
+                yield Strings(first, texts, is_last=False)
+                first, texts, room = first + len(texts), [], HELD_BYTES
+            texts.append(_text(item))
+            room -= OBJECT_BYTES // 4 + len(texts[-1])
+    yield Strings(first, texts, is_last=True)
 
 
 def _relations(package: zipfile.ZipFile, path: str) -> dict[str, tuple[str, str]]:
@@ -62,9 +147,14 @@ def _relations(package: zipfile.ZipFile, path: str) -> dict[str, tuple[str, str]
     }
 
 
-def _date_styles(styles: Element) -> set[str]:
+def _date_styles(package: zipfile.ZipFile, path: str | None) -> set[str]:
     """The numbers of the cell styles that show a number as a date."""
-    custom = {int(f.get("numFmtId")): f.get("formatCode") for f in styles.iterfind("{*}numFmts/{*}numFmt")}
+    custom, formats = {}, []
+    for parent, item in _elements(package, path, 2):
+        if parent.tag.endswith("}numFmts"):
+            custom[int(item.get("numFmtId"))] = item.get("formatCode")
+        elif parent.tag.endswith("}cellXfs"):
+            formats.append(int(item.get("numFmtId", 0)))
 
     def shows_date(format_id: int) -> bool:
         if format_id not in custom:
@@ -73,30 +163,32 @@ def _date_styles(styles: Element) -> set[str]:
         # Beside hours or seconds, "m" stands for minutes.
         return bool(letters & {"d", "y"}) or ("m" in letters and not letters & {"h", "s"})
 
-    formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
     return {str(number) for number, format_id in enumerate(formats) if shows_date(format_id)}
 
 
 def _placed_cells(package: zipfile.ZipFile, path: str) -> Iterator[tuple[int, int, Element]]:
-    """Stream a sheet's cells. Rows and cells without an address follow the one before them."""
-    row_no = 0
-    with package.open(path) as stream:
-        for _, row in ElementTree.iterparse(stream):
-            if not row.tag.endswith("}row"):
-                continue
-            row_no, col_no = int(row.get("r", row_no + 1)), 0
-            for cell in row:
-                letters = cell.get("r", "").rstrip("0123456789")
-                col_no = 0 if letters else col_no + 1
-                for letter in letters:
-                    col_no = col_no * 26 + ord(letter) - ord("A") + 1
-                if not (0 < row_no <= 2**20 and 0 < col_no <= 2**14):
-                    raise ValueError("a cell lies outside the sheet")
-                yield row_no, col_no, cell
-            row.clear()
-
-
-def _value(cell: Element, strings: list[str], date_styles: set[str], from_1904: bool) -> Value:
+    """Stream a sheet's cells, each place once. Rows and cells without an address follow the one before them."""
+    row_no, filled_rows = 0, bytearray(MOST_ROWS + 1)
+    for _, row in _elements(package, path, 2):
+        if not row.tag.endswith("}row"):
+            continue
+        row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, {}
+        for cell in row:
+            letters = cell.get("r", "").rstrip("0123456789")
+            col_no = 0 if letters else col_no + 1
+            for letter in letters:
+                col_no = col_no * 26 + ord(letter) - ord("A") + 1
+            if not (0 < row_no <= MOST_ROWS and 0 < col_no <= MOST_COLUMNS):
+                raise ValueError("a cell lies outside the sheet")
+            cells[col_no] = row_no, col_no, cell
+        if cells:
+            if filled_rows[row_no]:
+                raise ValueError(f"row {row_no} is given twice")
+            filled_rows[row_no] = True
+            yield from cells.values()
+
+
+def _value(cell: Element, strings: Strings, date_styles: set[str], from_1904: bool) -> Value:
     """What a cell shows, or its formula last showed; the empty string for nothing."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
@@ -110,7 +202,7 @@ def _value(cell: Element, strings: list[str], date_styles: set[str], from_1904:
             return stored
         return _day(number, from_1904) if cell.get("s", "0") in date_styles else number
     if kind == "s":
-        return strings[int(stored)]
+        return strings.get(int(stored))
     if kind == "b":
         return "TRUE" if stored in ("1", "true") else "FALSE"
     return date.fromisoformat(stored.partition("T")[0]) if kind == "d" and "-" in stored else stored
