@@ -78,7 +78,9 @@ def test_one_huge_group_is_cut_into_even_chunks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 2_000
 
 
-@pytest.mark.parametrize("name", ["premium_ranking", "workbook_restatements", "vintage_holder_history"])
+@pytest.mark.parametrize(
+    "name", ["premium_ranking", "premium_backtest", "workbook_restatements", "vintage_holder_history"]
+)
 def test_ordered_scans_are_exact_across_chunks(spark, odd_dir, name):
     with configured(spark, AS_AT_SCALE):
         assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(queries.duckdb_sql()[name], odd_dir))

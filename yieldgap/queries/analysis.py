@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldgap.functions.periods import quarter_number
-from yieldgap.operators import forecasts, history, premium, sector_trends
+from yieldgap.operators import backtest, forecasts, history, premium, sector_trends
 from yieldgap.sources.dataset import read_table, read_tables
 
 
@@ -49,6 +49,11 @@ def realized_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return premium.realized(*read_tables(spark, data_dir, "actuals", "estimates"))
 
 
+def premium_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fifth of all indices, sorted by premium in a quarter, returned over the next year."""
+    return backtest.quintile_returns(*read_tables(spark, data_dir, "actuals", "estimates"))
+
+
 def return_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's change in price, split into earnings growth and change in P/E."""
     return history.return_decomposition(read_table(spark, data_dir, "actuals"))
