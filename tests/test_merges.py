@@ -8,10 +8,11 @@ from tests.support.comparing import assert_same_rows
 from tests.support.frames import frame
 from yieldgap import schemas
 from yieldgap.operators import merge
-from yieldgap.plans import exchange, feeds
+from yieldgap.plans import exchange, feeds, updates
 from yieldgap.queries.exports import PACKED_VINTAGES
 from yieldgap.sources.dataset import Sandbox, read_tables
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store
+from yieldgap.sources.slices import Touched
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, TRACED_ESTIMATES, Store
 
 
 def test_final_quarters_win_and_open_ones_missing_from_the_batch_go(spark):
@@ -31,10 +32,13 @@ def test_final_years_win_and_open_ones_missing_from_the_batch_stay(spark):
     assert_same_rows(merged.select("yr", "is_index", "rep_eps"), expected)
 
 
-def test_a_vintage_is_replaced_whole(spark):
+def test_a_vintage_is_replaced_whole(spark, tmp_path):
     stored = [("v1", "a", 1.0), ("v1", "b", 1.0), ("v2", "b", 1.0), ("v2", "c", 1.0)]
     sides = (frame(spark, schemas.ESTIMATES, "vintage yr_qtr op_eps", rows) for rows in (stored, [("v2", "c", 2.0)]))
-    merged = merge.replace_vintages(*sides).select("vintage", "yr_qtr", "op_eps")
+    draft = Store(spark, tmp_path).current().draft()
+    for forecasts in sides:
+        updates.replace_vintages(draft, forecasts, Touched.by(forecasts, "vintage"))
+    merged = draft.read(ESTIMATES).select("vintage", "yr_qtr", "op_eps")
     assert_same_rows(merged, [("v1", "a", 1.0), ("v1", "b", 1.0), ("v2", "c", 2.0)])
 
 
@@ -45,7 +49,7 @@ def test_invalid_releases_are_quarantined_and_displace_nothing(spark, tmp_path):
     releases = frame(spark, schemas.FORECAST_RELEASES, "release_id as_of forecasts", rows, file_date=day)
     version = feeds.load_vintages(Store(spark, tmp_path / "new store"), releases)
 
-    assert_same_rows(version.read(feeds.TRACED_ESTIMATES).select("vintage", "release_id"), [("2025-Q1", 1)])
+    assert_same_rows(version.read(TRACED_ESTIMATES).select("vintage", "release_id"), [("2025-Q1", 1)])
     reasons = {2: "it has no as-of date", 3: "it has no entries", 4: "it has no entries", 5: "an entry has no date"}
     assert_same_rows(version.read(feeds.INVALID_FORECASTS).select("release_id", "reason"), reasons.items())
 

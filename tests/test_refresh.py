@@ -4,11 +4,13 @@ from datetime import date
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from tests.support.comparing import assert_same_rows
+from tests.support.feeds import rewritten
 from tests.support.frames import frame
 from tests.support.site import Site
-from tests.support.workbooks import MAIN, earnings_book, earnings_name, rate_book
+from tests.support.workbooks import MAIN, earnings_book, earnings_name, rate_book, to_xlsx
 from yieldgap import parallel
 from yieldgap.operators import store_checks
 from yieldgap.operators.ledger import Sources
@@ -18,8 +20,9 @@ from yieldgap.plans import refresh as refresh_module
 from yieldgap.plans.rebuild import rebuild
 from yieldgap.plans.reports import INDEX_HEADINGS, publish_index_reports
 from yieldgap.schemas import WORKBOOKS
-from yieldgap.sources import inbox
+from yieldgap.sources import inbox, manifests
 from yieldgap.sources.dataset import Sandbox
+from yieldgap.sources.files import StorageError
 from yieldgap.sources.manifests import read_manifests
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, StoreError
 
@@ -145,13 +148,14 @@ def test_tasks_that_die_halfway_are_made_good_by_their_retries(site, monkeypatch
     assert site.files_in("archive") == set(read_manifests(site.store.current()).first().prev_files) == names
 
 
-def test_an_idle_run_decodes_copies_and_stores_nothing(site, monkeypatch):
+def test_an_idle_run_opens_copies_and_stores_nothing(site, monkeypatch):
     site.drop_earnings(MAY)
     site.drop_earnings(MAY, "halted")
     site.drop("real-rate.xlsx", b"cut off", "halted")
     site.refresh()
     before = set(site.root.rglob("*"))
     monkeypatch.setattr(inbox, "_decode", lambda *_: 1 / 0)
+    monkeypatch.setattr(manifests, "_body", lambda *_: 1 / 0)
     monkeypatch.setattr(bookkeeping, "copy_to", fail)
 
     report = site.refresh()
@@ -174,6 +178,57 @@ def test_one_new_file_rewrites_one_bucket_of_manifests_and_records_its_sources(s
     assert_same_rows(sources, [("a", "", ""), ("b", "publisher", "bank"), ("c", "", "")])
 
 
+def test_one_new_file_rewrites_one_bucket_of_each_table_and_no_other_figure(site):
+    for index_id in "abcdefghijkl":
+        site.drop_rates(index_id)
+        site.drop_earnings(APRIL, index_id, eps=4.0)
+    site.refresh()
+    august = site.drop_earnings(AUGUST, "b", eps=8.0, history=5)
+    assert site.refresh().counts == {"rates": 12, "seen": 12, "read": 1}
+
+    before, after = site.store.backup(), site.store.current()
+    for table in (ACTUALS, ESTIMATES, SECTORS):
+        assert len(rewritten(before, after, table.name)) == 1 and len(after.folders[table.name]) == 4
+        assert_same_rows(*(version.read(table).where("index_id != 'b'") for version in (after, before)))
+    assert_same_rows(after.read(ACTUALS).where("op_eps = 8").select("index_id", "yr_qtr"), [("b", "2025-Q1")])
+    assert_same_rows(after.read(refresh_module.LAST_RECORDED).select("file_name"), [(august,)])
+
+
+def test_a_folder_that_is_gone_leaves_the_report_but_not_the_store(site):
+    site.drop_earnings(MAY)
+    site.drop_earnings(MAY, "halted")
+    site.refresh()
+    site.inbox = site.root / "new inbox"
+    site.inbox.mkdir()
+    report = site.refresh()
+    assert not report.counts and report.skipped_indices().isEmpty()
+    assert site.store.current().read(ACTUALS).count() == 6
+
+
+def test_a_refresh_never_looks_at_sheets_that_it_does_not_need(site):
+    # A made-up sheet that cannot be read, as its cell lies beyond the last row.
+    may = site.drop(earnings_name(MAY), to_xlsx(earnings_book(MAY) | {("Scratch", 2**21, 1): 1.0}))
+    assert statuses(site.refresh()) == {may: "read"}
+
+
+def test_failing_storage_condemns_no_file_and_one_that_exhausts_memory_stops_no_other(site, monkeypatch):
+    may, read_cells = site.drop_earnings(MAY), inbox.read_cells
+
+    def decode_with(error):
+        def read_or_fail(file, sheets, active_only):
+            if not active_only:
+                raise error("made to fail")
+            return read_cells(file, sheets, active_only)
+
+        monkeypatch.setattr(inbox, "read_cells", read_or_fail)
+        decoded = inbox.decode_workbooks(inbox.list_inbox(site.spark, str(site.inbox)))
+        return dict(decoded.select("file_name", "open_error").collect())
+
+    assert decode_with(MemoryError) == {may: "MemoryError: made to fail", "real-rate.xlsx": None}
+    with pytest.raises(PythonException, match="StorageError"):
+        decode_with(StorageError)
+
+
 def test_the_store_lists_a_halted_index_even_if_no_file_is_recorded(spark, tmp_path):
     site = Site(spark, tmp_path)
     site.drop_earnings(MAY)

@@ -1,22 +1,22 @@
 """Batch jobs and streams that write to one store."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 import pytest
 
 from tests.support.comparing import assert_same_rows
-from tests.support.frames import frame
+from tests.support.feeds import QUARTER_END, fed, forecasts, history, on, quotes, rewritten, stream
 from tests.support.site import Site
-from tests.support.workbooks import quarter_end
 from yieldgap.operators import index_pages
-from yieldgap.plans.feeds import load_vintages
-from yieldgap.schemas import FORECAST_RELEASES, HISTORY_RELEASES, MEASURES, RATES
-from yieldgap.sources.store import ACTUALS, ESTIMATES
-from yieldgap.streaming.commit import read_feed
+from yieldgap.plans import updates
+from yieldgap.plans.feeds import load_quarters, load_vintages
+from yieldgap.sources.store import ACTUALS, ESTIMATES, TRACED_ACTUALS, TRACED_ESTIMATES
+from yieldgap.streaming.all_feeds import follow_feeds
 from yieldgap.streaming.quotes import follow_rates
 from yieldgap.streaming.releases import follow_history, follow_vintages
 
-APRIL, JUNE, QUARTER_END, AUGUST = date(2025, 4, 2), date(2025, 6, 20), date(2025, 6, 30), date(2025, 8, 15)
+APRIL, MAY, JUNE, AUGUST = date(2025, 4, 2), date(2025, 5, 9), date(2025, 6, 20), date(2025, 8, 15)
+EVERY_BUCKET = "abcdefghijkl"
 
 
 @pytest.fixture
@@ -24,27 +24,6 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
-def on(day):
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)
-
-
-def forecasts(spark, day, eps, indices="a"):
-    entries = [dict.fromkeys(MEASURES, eps) | {"target_date": quarter_end(day, n)} for n in range(4)]
-    dated = dict(release_id=day.toordinal(), file_date=day, as_of=day, arrived_at=on(day))
-    return frame(spark, FORECAST_RELEASES, "index_id", zip(indices), forecasts=entries, **dated)
-
-
-def history(spark, day, **figures):
-    entries = [dict(price_date=QUARTER_END, price=100.0) | figures]
-    return frame(spark, HISTORY_RELEASES, "quarter_rows", [(entries,)], release_id=1, file_date=day, arrived_at=on(day))
-
-
-def stream(site, follow, rows):
-    folder = str(site.root / follow.__name__)
-    rows.write.mode("append").parquet(folder)
-    follow(site.store, read_feed(site.spark, folder, rows.schema)).awaitTermination()
-
-
 def test_a_losing_release_rewrites_nothing_and_a_winning_one_a_single_slice(spark, site):
     load_vintages(site.store, forecasts(spark, JUNE, 6.0))
     stream(site, follow_vintages, forecasts(spark, APRIL, 4.0, "abcdefgh"))
@@ -77,7 +56,7 @@ def test_a_streamed_quarter_has_the_rate_known_at_its_earnings_and_its_premiums(
     quoted = [(1, JUNE, 1.0, on(JUNE)), (2, QUARTER_END, 1.5, on(QUARTER_END))]
     quoted.append((3, QUARTER_END, 9.0, on(date(2026, 1, 1))))
     feeds = [
-        (follow_rates, frame(spark, RATES, "quote_id rate_date real_int_rate arrived_at", quoted)),
+        (follow_rates, quotes(spark, *quoted)),
         (follow_history, history(spark, AUGUST, op_eps=1.0, rep_eps_12m=5.0)),
     ]
     for follow, rows in order(feeds):
@@ -85,3 +64,49 @@ def test_a_streamed_quarter_has_the_rate_known_at_its_earnings_and_its_premiums(
     tables = [site.store.current().read(table) for table in (ACTUALS, ESTIMATES)]
     assert_same_rows(index_pages.margin_quality_premium(*tables).select("premium"), [(3.5,)])
     assert_same_rows(index_pages.forward_premium(*tables).select("real_int_rate", "equity_premium"), [(1.5, 6.5)] * 2)
+
+
+@pytest.mark.parametrize("order", [list, reversed])
+def test_in_any_order_each_job_rewrites_one_slice_and_keeps_the_holders_true(spark, site, order):
+    load_vintages(site.store, forecasts(spark, APRIL, 1.0, EVERY_BUCKET))
+    load_quarters(site.store, history(spark, APRIL, EVERY_BUCKET, [date(1999, 12, 31), QUARTER_END]))
+    jobs = [
+        (ESTIMATES, 1, lambda: load_vintages(site.store, forecasts(spark, MAY, 2.0, "b"))),
+        (ESTIMATES, 1, lambda: stream(site, follow_vintages, forecasts(spark, JUNE, 3.0, "c"))),
+        (ACTUALS, 1, lambda: stream(site, follow_rates, quotes(spark, (1, JUNE, 1.0, on(JUNE))))),
+        # These two also end an open quarter of the nineties.
+        (ACTUALS, 2, lambda: load_quarters(site.store, history(spark, MAY, "d"))),
+        (ACTUALS, 2, lambda: stream(site, follow_history, history(spark, JUNE, "e"))),
+    ]
+    for table, n_slices, job in order(jobs):
+        job()
+        changed = rewritten(site.store.backup(), site.store.current(), table.name)
+        assert len(changed) == n_slices and len({one[:2] for one in changed}) == 1
+    version = site.store.current()
+    assert_same_rows(updates.holders(version), version.read(TRACED_ESTIMATES).to(updates.HOLDERS.schema).distinct())
+
+
+def test_a_quarter_keeps_its_quote_through_a_batch_job_and_quotes_for_other_years(spark, site):
+    ends = [date(2024, 12, 31), date(2025, 3, 31)]
+    load_quarters(site.store, history(spark, APRIL, "a", ends))
+    stream(site, follow_rates, quotes(spark, (1, ends[0], 1.0, on(APRIL))))
+    load_quarters(site.store, history(spark, MAY, EVERY_BUCKET[1:], ends))
+    stream(site, follow_rates, quotes(spark, (2, ends[1], 2.0, on(MAY))))
+    rated = site.store.current().read(TRACED_ACTUALS).where("index_id = 'a'")
+    assert_same_rows(rated.select("quote_id", "rate_date", "real_int_rate"), [(1, ends[0], 1.0), (2, ends[1], 2.0)])
+
+
+def test_streamed_releases_leave_the_open_quarters_of_other_indices_in_their_slices_alone(spark, site):
+    stream(site, follow_history, history(spark, APRIL, "a"))
+    load_quarters(site.store, history(spark, MAY, "a", price=120.0))
+    stream(site, follow_history, history(spark, JUNE, EVERY_BUCKET[1:]))
+    assert site.stored(ACTUALS, "index_id", "price") == dict.fromkeys(EVERY_BUCKET, 100.0) | {"a": 120.0}
+
+
+def test_three_feeds_together_give_the_premiums_worked_out_by_hand(spark, site):
+    quoted = quotes(spark, (1, QUARTER_END, 1.5, on(QUARTER_END)), (2, QUARTER_END, 9.0, on(date(2026, 1, 1))))
+    released = forecasts(spark, JUNE, 2.0).union(forecasts(spark, APRIL, 7.0))
+    feeds = {"history": history(spark, AUGUST, op_eps=1.0, rep_eps_12m=5.0), "forecasts": released, "quotes": quoted}
+    follow_feeds(site.store, *(fed(site, *feed) for feed in feeds.items())).awaitTermination()
+    premiums = index_pages.premiums(*(site.store.current().read(table) for table in (ACTUALS, ESTIMATES)))
+    assert_same_rows(premiums, [("a", "2025-Q2", 5 - 1.5, 4 * 2 - 1.5, 4 * 2 - 1.5)])

@@ -1,7 +1,9 @@
 """Versions, backups, manifests and scratch space. The torn manifests are made up for the test."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -11,13 +13,14 @@ from tests.support.frames import frame
 from yieldgap import schemas
 from yieldgap.plans.bookkeeping import TORN_MANIFESTS, record_arrivals
 from yieldgap.schemas import STRING, record
-from yieldgap.sources import scratch
+from yieldgap.sources import files, scratch
 from yieldgap.sources import store as store_module
 from yieldgap.sources.manifests import MANIFESTS, parse_manifests, read_manifests, write_manifests
+from yieldgap.sources.slices import Scope, Slicing
 from yieldgap.sources.store import Store, StoreError, Table
 
-QUARTERS = Table("quarters", record(yr_qtr=STRING))
-SLICED = QUARTERS.by_year_of("yr_qtr")
+QUARTERS = Table("quarters", record(index_id=STRING, yr_qtr=STRING))
+SLICED = Table(QUARTERS.name, QUARTERS.schema, Slicing(quarters="yr_qtr"))
 BODY = '{"sources": {"earnings": "e", "rates": "r"}, "latest_used_file": "", "prev_used_files": [], "prev_files": []}'
 
 
@@ -77,14 +80,32 @@ def test_the_slower_of_two_writers_is_refused(store):
         slower.publish()
 
 
+def test_of_two_writers_that_both_find_the_number_free_exactly_one_publishes(store, monkeypatch):
+    drafts, both_looked, exists = [store.current().draft() for _ in range(2)], Barrier(2), files.exists
+
+    def look_together(location):
+        if not (found := exists(location)):
+            both_looked.wait(timeout=10)
+        return found
+
+    for number, draft in enumerate(drafts):
+        draft.batches["writer"] = str(number)
+    monkeypatch.setattr(files, "exists", look_together)
+    with ThreadPoolExecutor(2) as pool:
+        attempts = [pool.submit(draft.publish) for draft in drafts]
+    errors = [attempt.exception() for attempt in attempts]
+    assert set(map(type, errors)) == {StoreError, type(None)}
+    assert store.current().batches == {"writer": str(errors.index(None))}
+
+
 def test_only_the_given_years_of_a_sliced_table_are_rewritten(store):
     draft = publish(store, "2023-Q1", "2024-Q1", "2025-Q1").draft()
-    draft.write(SLICED, draft.read(SLICED, {2025}), {2025})
-    untouched = draft.read(SLICED, {2023}).inputFiles()
+    draft.write(SLICED, draft.read(SLICED, Scope.of_years(2025)), Scope.of_years(2025))
+    untouched = draft.read(SLICED, Scope.of_years(2023)).inputFiles()
 
-    draft.write(SLICED, labels(store, "2025-Q2"), {2024, 2025})
+    draft.write(SLICED, labels(store, "2025-Q2"), Scope.of_years(2024, 2025))
     assert held(draft.read(SLICED)) == ["2023-Q1", "2025-Q2"]
-    assert draft.read(SLICED, {2023}).inputFiles() == untouched
+    assert draft.read(SLICED, Scope.of_years(2023)).inputFiles() == untouched
 
 
 def test_a_log_keeps_all_rows_in_a_bounded_number_of_folders(store, monkeypatch):

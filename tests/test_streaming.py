@@ -11,12 +11,14 @@ from tests.support.frames import frame
 from tests.support.site import Site
 from tests.support.workbooks import earnings_name
 from yieldgap import queries
+from yieldgap.layout import Naming
 from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY
 from yieldgap.queries import streams
 from yieldgap.schemas import LONG, record
+from yieldgap.sources import manifests
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
 from yieldgap.sources.manifests import write_manifests
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table, Version
 from yieldgap.streaming import workbooks
 from yieldgap.streaming.commit import commit_batches, quarantine, read_feed
 from yieldgap.streaming.quotes import UNDATED_QUOTES, follow_rates
@@ -153,6 +155,39 @@ def test_files_behind_a_torn_manifest_are_recorded_once_it_is_repaired(spark, tm
     assert recorded == [{}, {"_b": name}]
 
 
+@pytest.mark.parametrize("start", [workbooks.record_new_workbooks, workbooks.follow_inbox])
+def test_an_idle_tick_reads_nothing_but_the_digests(spark, tmp_path, monkeypatch, start):
+    site, read, scan = Site(spark, tmp_path), set(), Version._scan
+    draft = site.store.current().draft()
+    write_manifests(draft, frame(spark, SCHEMAS["manifests"], "index_id body", [("a", "{}"), ("torn", "{")]))
+    draft.publish()
+    for index_id in ("a", "torn"):
+        site.drop_earnings(MAY, index_id)
+    start(site.store, str(site.inbox), str(site.archive)).awaitTermination()
+
+    monkeypatch.setattr(manifests, "_body", lambda *_: 1 / 0)
+    monkeypatch.setattr(Version, "_scan", lambda self, table, where: read.add(table.name) or scan(self, table, where))
+    start(site.store, str(site.inbox), str(site.archive)).awaitTermination()
+    assert [name.endswith("_digests") for name in read] == [True] and site.store.current().number == 2
+
+
+def test_a_manifest_repaired_by_hand_and_another_naming_count_as_changes(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    draft = site.store.current().draft()
+    write_manifests(draft, frame(spark, SCHEMAS["manifests"], "body", [("{]",)]))
+    draft.publish()
+    usual, other = site.drop_earnings(MAY), site.drop("other.xlsx", b"")
+
+    def recorded(*naming):
+        workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive), *naming).awaitTermination()
+        return set(site.stored(workbooks.NEW_WORKBOOKS, "file_name", "opens"))
+
+    assert recorded() == set()
+    next(site.root.rglob("a.json")).write_text("{}")
+    assert recorded() == {usual}
+    assert recorded(Naming(earnings_prefix="other")) == {usual, other}
+
+
 def test_a_workbook_stream_that_stops_before_archiving_catches_up_at_its_next_start(spark, tmp_path):
     site = Site(spark, tmp_path)
     names = {site.drop_earnings(APRIL)}

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldgap import queries
 from yieldgap.layout import INDEX_SERIES, NAMING, Naming
 from yieldgap.operators.index_pages import ANNUAL_PRICE_GROWTH
-from yieldgap.operators.ledger import Sources
+from yieldgap.operators.ledger import SOURCE_KEYS, Sources
 from yieldgap.operators.triage import Status
-from yieldgap.plans import exchange, index_stores, rebuild, refresh, reports, weekly
+from yieldgap.plans import exchange, index_stores, rebuild, refresh, reports, updates, weekly
 from yieldgap.session import build_session
 from yieldgap.sources.index_folders import FileNames
 from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, StoreError
@@ -97,13 +97,14 @@ def _import(spark: SparkSession, options: Options) -> None:
 
 def _export_stores(spark: SparkSession, options: Options) -> None:
     """Write a folder for each index, in the form of a store for that index alone."""
-    index_stores.export_stores(Store(spark, options.store).current(), options.output, FileNames(*options.file_names))
+    names = FileNames(*options.file_names), Sources(*options.source_keys)
+    index_stores.export_stores(Store(spark, options.store).current(), options.output, *names)
 
 
 def _import_stores(spark: SparkSession, options: Options) -> None:
-    """Merge one-index stores into the store: a folder of them, or with --index-id a single one."""
-    store, names = Store(spark, options.store), FileNames(*options.file_names)
-    version = index_stores.import_stores(options.source, store, options.index_id, options.index_series, names)
+    """Unite one-index stores with the store: a folder of them, or with --index-id a single one."""
+    store, names = Store(spark, options.store), (FileNames(*options.file_names), Sources(*options.source_keys))
+    version = index_stores.import_stores(options.source, store, options.index_id, options.index_series, *names)
     print(f"published version {version.number}")
 
 
@@ -120,6 +121,11 @@ def _tables(spark: SparkSession, options: Options) -> None:
         print(name, *version.locations(name), sep="\t")
 
 
+def _vintage(spark: SparkSession, options: Options) -> None:
+    """Show the forecasts made in one quarter, with the workbook or release that each came from."""
+    _print(updates.read_vintage(Store(spark, options.store).current(), options.quarter), options)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a dataset."""
     result = queries.catalogue()[options.name](spark, options.data)
@@ -164,8 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     migrating.add_argument("--index-series", default=INDEX_SERIES, help="what its panel calls the index itself")
     for job in (migrating, command("export-stores", _export_stores, "store", "output")):
         job.add_argument("--file-names", nargs=4, default=FileNames(), metavar=tuple(map(str.upper, FileNames._fields)))
+        job.add_argument("--source-keys", nargs=2, default=SOURCE_KEYS, help="what their manifests call the sources")
     command("restore", _restore, "store").add_argument("--version", type=int, help="default: the one before")
     command("tables", _tables, "store")
+    command("vintage", _vintage, "store").add_argument("quarter", help="such as 2025-Q2")
     query = command("query", _query, "data")
     query.add_argument("name", choices=queries.catalogue(), metavar="NAME", help="one of the queries below")
     query.add_argument("--save", help="new folder for the whole result, as Parquet")

@@ -4,9 +4,10 @@
 has the later date in its name, then the greater name. When a file arrived never matters.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldgap.functions.parsing import file_date
@@ -19,6 +20,8 @@ NEWNESS = "struct(file_date, file_name)"
 # A manifest's used files in the shape of NEWNESS.
 USED = "transform(prev_used_files, used -> struct(try_cast(used.date AS DATE) AS file_date, used.file AS file_name))"
 NEWEST_USED = f"array_max({USED})"
+# The same in an order that also keeps each quarter together.
+ENTRIES = "transform(prev_used_files, used -> struct(used.yr_qtr, used.date, used.file))"
 DAYS_BETWEEN_REFRESHES = 7
 
 
@@ -29,6 +32,10 @@ class Sources(NamedTuple):
     rates: str
 
 
+# What a manifest calls the two.
+SOURCE_KEYS = Sources(*Sources._fields)
+
+
 def with_file_date(files: DataFrame) -> DataFrame:
     """Add the ``file_date`` in each name and its ``yr_qtr``; both are null for an undated name."""
     return files.withColumn("file_date", file_date()).withColumn("yr_qtr", quarter_label("file_date"))
@@ -131,26 +138,54 @@ def record_files(
     All new files become seen, and each quarter's newest ``usable`` one can become used. An index that uses a new
     file records the ``sources``, if there are any. A document lists all names of its index, so one task holds them.
     """
-    old_entries = "transform(prev_used_files, used -> struct(used.yr_qtr, used.date, used.file))"
     sound = manifests.join(_additions(new_files), "index_id", "full" if rewrite_all else "right")
     united = sound.where("parses IS NOT FALSE").selectExpr(
         "index_id",
         "entries.file AS offered",
         "coalesce(sources, map('earnings', '', 'rates', '')) AS sources",
         f"{_descending_union('prev_files', 'names')} AS prev_files",
-        f"{_descending_union(old_entries, 'entries')} AS entries",
-    )
-    holders = "filter(entries, (entry, i) -> entry.yr_qtr IS DISTINCT FROM get(entries, i - 1).yr_qtr)"
-    updated = united.selectExpr(
-        "*",
-        f"transform({holders}, entry -> struct(entry.yr_qtr, entry.file, entry.date)) AS prev_used_files",
-        "coalesce(get(entries, 0).file, '') AS latest_used_file",
+        f"{_descending_union(ENTRIES, 'entries')} AS entries",
     )
+    updated = _with_used_files(united)
     if sources:
-        given = F.create_map(*(F.lit(part) for pair in sources._asdict().items() for part in pair))
-        uses_news = F.arrays_overlap("prev_used_files.file", "offered")
-        updated = updated.withColumn("sources", F.when(uses_news, given).otherwise(F.col("sources")))
-    return updated.select("index_id", F.to_json(F.struct(*MANIFEST_BODY.names), {"pretty": "true"}).alias("body"))
+        given = F.when(F.arrays_overlap("prev_used_files.file", "offered"), _source_map(SOURCE_KEYS, sources))
+        updated = updated.withColumn("sources", given.otherwise(F.col("sources")))
+    return updated.select("index_id", _as_json().alias("body"))
+
+
+def rename_sources(manifests: DataFrame, given: Sources, wanted: Sources) -> DataFrame:
+    """The manifests with their two sources under other keys, in the ``body`` too. Torn ones stay as they are."""
+    if given == wanted:
+        return manifests
+    values = (F.coalesce(F.try_element_at("sources", F.lit(key)), F.lit("")) for key in given)
+    renamed = manifests.withColumn("sources", F.when(F.col("parses"), _source_map(wanted, values)))
+    return renamed.withColumn("body", F.when(F.col("parses"), _as_json()).otherwise(F.col("body")))
+
+
+def unite_manifests(live: DataFrame, old: DataFrame) -> DataFrame:
+    """The new ``body`` for each index whose old manifest adds anything to the live one.
+
+    Seen and used files are united, and old sources fill empty ones. Without a sound live manifest the old one is taken
+    as it is, but a torn one replaces none.
+    """
+    ours = live.selectExpr("index_id", f"struct(parses, sources, prev_files, {ENTRIES} AS entries) AS live")
+    pairs = old.join(ours, "index_id", "left")
+    taken_whole = pairs.where("live IS NULL OR parses AND NOT live.parses").select("index_id", "body")
+
+    filled = (F.expr(f"coalesce(nullif(live.sources['{key}'], ''), sources['{key}'], '')") for key in SOURCE_KEYS)
+    united = pairs.where("parses AND live.parses").select(
+        "index_id",
+        "live",
+        _source_map(SOURCE_KEYS, filled).alias("sources"),
+        F.expr(f"{_descending_union('live.prev_files', 'prev_files')} AS prev_files"),
+        F.expr(f"{_descending_union('live.entries', ENTRIES)} AS entries"),
+    )
+    gains = (
+        "size(array_except(prev_files, coalesce(live.prev_files, array()))) > 0",
+        "size(array_except(prev_used_files.file, coalesce(live.entries.file, array()))) > 0",
+        *(f"sources['{key}'] != coalesce(live.sources['{key}'], '')" for key in SOURCE_KEYS),
+    )
+    return taken_whole.union(_with_used_files(united).where(" OR ".join(gains)).select("index_id", _as_json()))
 
 
 def quarterly_deliveries(files: DataFrame) -> DataFrame:
@@ -203,5 +238,23 @@ def _additions(new_files: DataFrame) -> DataFrame:
     )
 
 
+def _with_used_files(manifests: DataFrame) -> DataFrame:
+    """Fill in the fields on used files from descending ``entries``, of which each quarter keeps its first."""
+    holders = "filter(entries, (entry, i) -> entry.yr_qtr IS DISTINCT FROM get(entries, i - 1).yr_qtr)"
+    return manifests.selectExpr(
+        "*",
+        f"transform({holders}, entry -> struct(entry.yr_qtr, entry.file, entry.date)) AS prev_used_files",
+        "coalesce(get(entries, 0).file, '') AS latest_used_file",
+    )
+
+
+def _as_json() -> Column:
+    return F.to_json(F.struct(*MANIFEST_BODY.names), {"pretty": "true"})
+
+
+def _source_map(keys: Sources, values: Iterable[Column | str]) -> Column:
+    return F.create_map(*(F.lit(part) for pair in zip(keys, values) for part in pair))
+
+
 def _descending_union(old: str, new: str) -> str:
     return f"sort_array(array_union(coalesce({old}, array()), coalesce({new}, array())), false)"

@@ -1,10 +1,8 @@
-"""The three rules by which new figures enter the stored tables. They look alike but are not.
+"""The rules by which new figures enter the stored tables. They look alike but are not.
 
 Columns that only the batch has, such as where a row came from, are null on the rows that were kept.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,28 +36,13 @@ def merge_years(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return both.where("from_batch = replaced").drop("from_batch", "replaced")
 
 
-def merge_only(
-    indices: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame], stored: DataFrame, batch: DataFrame
-) -> DataFrame:
-    """Merge by a rule within the batch's ``indices``. If these are broadcast, the others' rows are not shuffled."""
-    touched, others = (stored.join(indices, "index_id", how) for how in ("left_semi", "left_anti"))
-    return rule(touched, batch).unionByName(others, allowMissingColumns=True)
-
-
-def newer_vintages(stored: DataFrame, released: DataFrame) -> DataFrame:
-    """The released rows that are newer than the release or workbook that holds their vintage, if one is known to."""
+def newer_vintages(holders: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered releases that are newer than the release or workbook that holds their vintage, if one does."""
     newness = F.struct("file_date", "release_id")
-    holders = stored.where("file_date IS NOT NULL").groupBy(*VINTAGE).agg(F.max(newness).alias("holder"))
-    rivals = released.join(holders, VINTAGE, "left")
+    rivals = offered.join(holders.select(*VINTAGE, newness.alias("holder")), VINTAGE, "left")
     return rivals.where(F.isnull("holder") | (newness > F.col("holder"))).drop("holder")
 
 
-def replace_vintages(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each vintage in the batch replaces the stored one whole, so targets that it lacks disappear."""
-    kept = stored.join(batch.select(*VINTAGE).distinct(), VINTAGE, "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
-
-
 def with_year_end_rate(sector_years: DataFrame, actuals: DataFrame) -> DataFrame:
     """Give each sector year the ``real_int_rate`` of its fourth quarter; null without that quarter."""
     year_ends = actuals.where(is_year_end("yr_qtr"))

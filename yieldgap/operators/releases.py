@@ -52,11 +52,6 @@ def quarter_entries(releases: DataFrame) -> DataFrame:
     return _entry_per_quarter(releases, "quarter_rows", "price_date", *merit)
 
 
-def newest_vintages(releases: DataFrame) -> DataFrame:
-    """The forecasts of the newest valid release of each index and vintage."""
-    return forecast_entries(newest(valid_forecasts(releases.drop("arrived_at", "price")), VINTAGE))
-
-
 def newest_quarters(releases: DataFrame) -> DataFrame:
     """The quarters of each index's newest valid history release."""
     return quarter_entries(newest(valid_history(releases.drop("arrived_at"))))

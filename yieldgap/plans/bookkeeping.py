@@ -1,6 +1,6 @@
 """Keeping a store's manifests and archive, without opening any workbook."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.layout import NAMING, Naming
@@ -20,7 +20,7 @@ LEDGER = Table(
 )
 
 
-def archive_once(version: Version, log: Table, archive_root: str, only: Column | str = "true") -> None:
+def archive_once(version: Version, log: Table, archive_root: str) -> None:
     """Copy the files that were last written to a log into the archive, unless a receipt says that this is done.
 
     Jobs call this after they publish, and before they write to the log, in case the run before stopped in between.
@@ -28,7 +28,7 @@ def archive_once(version: Version, log: Table, archive_root: str, only: Column |
     for folder in version.locations(log.name)[-1:]:
         receipt = f"{version.store.root}/archived/{folder.rpartition('/')[2]}"
         if not exists(receipt):
-            copy_to(version.last_appended(log).where(only), archive_root)
+            copy_to(version.last_appended(log), archive_root)
             write_new(receipt, b"")
 
 

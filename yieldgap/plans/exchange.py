@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.layout import INDEX_SERIES
-from yieldgap.operators import merge, wide_forms
+from yieldgap.operators import wide_forms
 from yieldgap.operators.skew import best_per
+from yieldgap.plans import updates
 from yieldgap.schemas import VINTAGE
-from yieldgap.sources.store import TRACED_ACTUALS, TRACED_ESTIMATES, TRACED_SECTORS, Store, StoreError, Table, Version
+from yieldgap.sources.scratch import workspace
+from yieldgap.sources.slices import Touched
+from yieldgap.sources.store import Store, StoreError, Table, Version
 
 MOST_SERIES = 500
 
@@ -39,8 +42,7 @@ def export_sectors(sectors: DataFrame, output: Store) -> DataFrame:
 def import_history(compact: DataFrame, store: Store) -> Version:
     """Merge a compact history into a store. Quarters that it already has as final are kept."""
     draft = store.current().draft()
-    batch = wide_forms.with_current_names(compact)
-    draft.write(TRACED_ACTUALS, merge.merge_quarters(draft.read(TRACED_ACTUALS), batch))
+    updates.merge_quarters(draft, wide_forms.with_current_names(compact), Touched.by(compact))
     return draft.publish()
 
 
@@ -53,17 +55,21 @@ def import_sectors(panels: DataFrame, store: Store, series: Sequence[str] | None
     if series and (unlisted := set(map(str.lower, found)) - set(map(str.lower, series))):
         raise StoreError(f"the panels also have the series {', '.join(sorted(unlisted))}")
     draft = store.current().draft()
-    batch = wide_forms.lengthen_sectors(panels, series or found)
-    draft.write(TRACED_SECTORS, merge.merge_years(draft.read(TRACED_SECTORS), batch))
+    updates.merge_years(draft, wide_forms.lengthen_sectors(panels, series or found), Touched.by(panels))
     return draft.publish()
 
 
 def import_vintages(packed: DataFrame, store: Store) -> Version:
-    """Let packed vintages add to or replace those of a store. Of repeated targets the first counts."""
+    """Let packed vintages add to or replace those of a store. Of repeated targets the first counts.
+
+    Nothing tells how old they are, so they replace no vintage that is known to come from a release or workbook.
+    """
     draft = store.current().draft()
     targets = wide_forms.unpack_vintages(packed).where("yr_qtr IS NOT NULL")
-    batch = best_per(targets, [*VINTAGE, "yr_qtr"], "-slot_no")
-    draft.write(TRACED_ESTIMATES, merge.replace_vintages(draft.read(TRACED_ESTIMATES), batch))
+    unheld = targets.join(updates.holders(draft, Touched.by(packed)), VINTAGE, "left_anti")
+    with workspace(store.spark) as keep:
+        batch = keep(best_per(unheld, [*VINTAGE, "yr_qtr"], "-slot_no"))
+        updates.replace_vintages(draft, batch, Touched.by(batch, "vintage"))
     return draft.publish()
 
 

@@ -7,8 +7,12 @@ with a reason, and never displace anything. Running a job again changes no figur
 from pyspark.sql import DataFrame
 
 from yieldgap.operators import merge, rates, releases
+from yieldgap.parallel import run_together
+from yieldgap.plans import updates
 from yieldgap.schemas import FORECAST_RELEASES, HISTORY_RELEASES, QUARTER, STRING
-from yieldgap.sources.store import ACTUALS, TRACED_ACTUALS, TRACED_ESTIMATES, TRACED_SECTORS, Store, Table, Version
+from yieldgap.sources.scratch import workspace
+from yieldgap.sources.slices import Touched
+from yieldgap.sources.store import ACTUALS, Store, Table, Version
 
 INVALID_HISTORY = Table("invalid_history_releases", HISTORY_RELEASES).plus(reason=STRING)
 INVALID_FORECASTS = Table("invalid_forecast_releases", FORECAST_RELEASES).plus(reason=STRING)
@@ -20,32 +24,29 @@ def load_quarters(store: Store, history_releases: DataFrame, quotes: DataFrame |
     batch = releases.newest_quarters(history_releases)
     if quotes is not None:
         batch = batch.join(rates.quarter_end_quotes(quotes).select(*QUARTER, "real_int_rate"), QUARTER, "left")
-    draft.write_all(
-        {
-            TRACED_ACTUALS: merge.merge_quarters(draft.read(TRACED_ACTUALS), batch),
-            INVALID_HISTORY: releases.invalid_history(history_releases),
-        }
+    run_together(
+        store.spark,
+        lambda: updates.merge_quarters(draft, batch, Touched.by(history_releases)),
+        lambda: draft.write(INVALID_HISTORY, releases.invalid_history(history_releases)),
     )
     return draft.publish()
 
 
 def load_sector_years(store: Store, history_releases: DataFrame) -> Version:
     """Merge the sector years of each index's newest release, with year-end rates from the stored quarters."""
-    draft = store.current().draft()
-    batch = merge.with_year_end_rate(releases.newest_sector_years(history_releases), draft.read(ACTUALS))
-    draft.write(TRACED_SECTORS, merge.merge_years(draft.read(TRACED_SECTORS), batch))
+    draft, indices = store.current().draft(), Touched.by(history_releases)
+    batch = merge.with_year_end_rate(releases.newest_sector_years(history_releases), draft.read(ACTUALS, indices))
+    updates.merge_years(draft, batch, indices)
     return draft.publish()
 
 
 def load_vintages(store: Store, forecast_releases: DataFrame) -> Version:
     """Let the newest valid release of each index and quarter add or replace that vintage, unless it is old news."""
     draft = store.current().draft()
-    stored = draft.read(TRACED_ESTIMATES)
-    batch = merge.newer_vintages(stored, releases.newest_vintages(forecast_releases))
-    draft.write_all(
-        {
-            TRACED_ESTIMATES: merge.replace_vintages(stored, batch),
-            INVALID_FORECASTS: releases.invalid_forecasts(forecast_releases),
-        }
-    )
+    with workspace(store.spark) as keep:
+        run_together(
+            store.spark,
+            lambda: updates.offer_releases(draft, forecast_releases, keep),
+            lambda: draft.write(INVALID_FORECASTS, releases.invalid_forecasts(forecast_releases)),
+        )
     return draft.publish()

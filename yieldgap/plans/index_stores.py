@@ -1,13 +1,16 @@
-"""Migrating one-index stores into the store for all indices, and handing indices back in that form."""
+"""Uniting one-index stores with the store for all indices, and handing indices back in that form."""
 
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.layout import INDEX_SERIES
-from yieldgap.operators import merge
+from yieldgap.operators import ledger, merge, uniting
+from yieldgap.operators.ledger import SOURCE_KEYS, Sources
 from yieldgap.operators.skew import best_per
 from yieldgap.parallel import for_each_row, run_together
+from yieldgap.plans import updates
 from yieldgap.plans.bookkeeping import TORN_MANIFESTS
 from yieldgap.schemas import INT, QUARTER, VINTAGE
 from yieldgap.sources import inbox
@@ -15,17 +18,9 @@ from yieldgap.sources import index_folders as old
 from yieldgap.sources.files import location_for, make_folder, qualified, write_new
 from yieldgap.sources.index_folders import FileNames
 from yieldgap.sources.manifests import DOCUMENTS, parse_manifests, read_manifests, replace_manifests
-from yieldgap.sources.scratch import workspace
-from yieldgap.sources.store import (
-    ACTUALS,
-    ESTIMATES,
-    SECTORS,
-    TRACED_ACTUALS,
-    TRACED_ESTIMATES,
-    TRACED_SECTORS,
-    Store,
-    Version,
-)
+from yieldgap.sources.scratch import Materialize, workspace
+from yieldgap.sources.slices import Touched
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, TRACED_ACTUALS, Draft, Store, Version
 
 
 def import_stores(
@@ -34,42 +29,38 @@ def import_stores(
     index_id: str | None = None,
     index_series: str = INDEX_SERIES,
     names: FileNames = FileNames(),
+    source_keys: Sources = SOURCE_KEYS,
 ) -> Version:
-    """Merge the folders under ``source``, each named after its index, or with ``index_id`` that one folder.
+    """Take in the folders under ``source``, each named after its index, or with ``index_id`` that one folder.
 
-    Final figures in the store stay. The series ``index_series`` is the index itself, and gets the store's name for it.
-    Manifests are carried over last, and those that do not parse are also listed in ``torn_manifests``.
+    The store may be new or in use. It loses no final figure, newer vintage, seen file or recorded source
+    (:mod:`yieldgap.operators.uniting`), and only slices that gain something are rewritten. The series ``index_series``
+    is the index itself, and ``source_keys`` are what the old manifests call the two sources. Manifests are saved last.
+    Old ones that do not parse are listed in ``torn_manifests``, and carried over only where the store has none.
     """
     spark, draft = store.spark, store.current().draft()
     if index_id is None:
         folders = inbox.index_folders(spark, source)
     else:
-        folders = spark.range(1, numPartitions=1).select(F.lit(index_id), F.lit(inbox.existing_folder(spark, source)))
-    contents = [
-        old.read_each(folders, names.history, old.history_rows, ACTUALS.schema),
-        old.read_each(folders, names.forecasts, old.forecast_rows, ESTIMATES.plus(slot_no=INT).schema),
-        old.read_each(folders, names.sectors, partial(old.sector_rows, index_series=index_series), SECTORS.schema),
-        old.read_each(folders, names.manifest, lambda body: [[body.decode(errors="replace")]], DOCUMENTS.schema),
-    ]
+        folders = spark.createDataFrame([(index_id, inbox.existing_folder(spark, source))], inbox.FOLDERS)
+    quarters = old.read_each(folders, names.history, old.history_rows, ACTUALS.schema)
+    targets = old.read_each(folders, names.forecasts, old.forecast_rows, ESTIMATES.plus(slot_no=INT).schema)
+    years = old.read_each(folders, names.sectors, partial(old.sector_rows, index_series=index_series), SECTORS.schema)
+    documents = old.read_each(folders, names.manifest, lambda body: [[body.decode(errors="replace")]], DOCUMENTS.schema)
+
+    # An old history may have a quarter twice, once with only a price.
+    quarters = best_per(quarters.dropna(subset="yr_qtr"), QUARTER, merge.FINAL_QUARTER, "price_date")
+    targets = best_per(targets.dropna(subset="yr_qtr"), [*VINTAGE, "yr_qtr"], "-slot_no")
+    years = years.withColumn("sector", F.when(F.col("is_index"), INDEX_SERIES).otherwise(F.col("sector")))
     with workspace(spark) as keep:
-        quarters, targets, years, documents = run_together(spark, *(partial(keep, rows) for rows in contents))
-        # An old history may have a quarter twice, once with only a price.
-        quarters = best_per(quarters.dropna(subset="yr_qtr"), QUARTER, merge.FINAL_QUARTER, "price_date")
-        targets = best_per(targets.dropna(subset="yr_qtr"), [*VINTAGE, "yr_qtr"], "-slot_no")
-        years = years.withColumn("sector", F.when(F.col("is_index"), INDEX_SERIES).otherwise(F.col("sector")))
-        draft.write_all(
-            {
-                TRACED_ACTUALS: merge.merge_quarters(draft.read(TRACED_ACTUALS), quarters),
-                TRACED_ESTIMATES: merge.replace_vintages(draft.read(TRACED_ESTIMATES), targets),
-                TRACED_SECTORS: merge.merge_years(draft.read(TRACED_SECTORS), years),
-                TORN_MANIFESTS: parse_manifests(documents).where("NOT parses"),
-            }
-        )
-        replace_manifests(draft, documents)
+        manifests = keep(ledger.rename_sources(parse_manifests(documents), source_keys, SOURCE_KEYS))
+        _unite(draft, Touched.by(folders), quarters, years, targets, manifests, keep)
     return draft.publish()
 
 
-def export_stores(version: Version, target: str, names: FileNames = FileNames()) -> None:
+def export_stores(
+    version: Version, target: str, names: FileNames = FileNames(), source_keys: Sources = SOURCE_KEYS
+) -> None:
     """Write a folder for each index under ``target``, with figures as 32-bit floats. No file is ever overwritten."""
     spark = version.store.spark
     root, manifest = qualified(spark, target), names.manifest
@@ -84,4 +75,65 @@ def export_stores(version: Version, target: str, names: FileNames = FileNames())
         lambda: old.write_each(version.read(ESTIMATES), root, names.forecasts, old.forecasts_file),
         lambda: old.write_each(version.read(SECTORS), root, names.sectors, old.panel_file),
     )
-    for_each_row(read_manifests(version).select("index_id", "body"), save_manifest)
+    manifests = ledger.rename_sources(read_manifests(version), SOURCE_KEYS, source_keys)
+    for_each_row(manifests.select("index_id", "body"), save_manifest)
+
+
+def holdings(version: Version) -> DataFrame:
+    """Every ``item`` that a version holds for each index, so that stores can be compared before and after a merge.
+
+    Its ``kind`` is quarter, year or vintage, with the sum of its ``op_eps`` and a quarter's ``price``; a seen or used
+    file; or the source of the earnings or of the rates.
+    """
+
+    def summed(rows: DataFrame, kind: str, period: str) -> DataFrame:
+        sums = rows.groupBy("index_id", period).agg(F.sum("op_eps").alias("op_eps"))
+        return sums.selectExpr("index_id", f"'{kind}' AS kind", f"string({period}) AS item", "op_eps")
+
+    manifests = read_manifests(version)
+    files = {"seen": ledger.seen_files(manifests), "used": ledger.newest_per_quarter(ledger.used_files(manifests))}
+    sources = manifests.selectExpr("index_id", "explode(sources) AS (kind, item)")
+    parts = (
+        version.read(ACTUALS).selectExpr("index_id", "'quarter' AS kind", "yr_qtr AS item", "op_eps", "price"),
+        summed(version.read(SECTORS), "year", "yr"),
+        summed(version.read(ESTIMATES), "vintage", "vintage"),
+        *(rows.selectExpr("index_id", f"'{kind}' AS kind", "file_name AS item") for kind, rows in files.items()),
+        sources.where(F.col("kind").isin(*SOURCE_KEYS) & (F.col("item") != "")),
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _unite(
+    draft: Draft,
+    indices: Touched,
+    quarters: DataFrame,
+    years: DataFrame,
+    targets: DataFrame,
+    manifests: DataFrame,
+    keep: Materialize,
+) -> None:
+    live_manifests = keep(read_manifests(draft, indices).drop("body"))
+    fresher = uniting.fresher_indices(live_manifests, manifests)
+
+    def take_quarters() -> None:
+        taken = keep(uniting.better_quarters(draft.read(ACTUALS, indices), quarters, fresher))
+        updates.replace_rows(draft, TRACED_ACTUALS, taken, Touched.by(taken, "yr_qtr"))
+
+    def take_years() -> None:
+        taken = keep(uniting.better_years(draft.read(SECTORS, indices), years, fresher))
+        updates.merge_years(draft, taken, Touched.by(taken))
+
+    def take_vintages() -> None:
+        live = draft.read(ESTIMATES, indices), updates.holders(draft, indices), live_manifests
+        taken = keep(uniting.better_vintages(*live, targets, manifests))
+        updates.replace_vintages(draft, taken, Touched.by(taken, "vintage"))
+
+    united, *_ = run_together(
+        draft.store.spark,
+        lambda: keep(ledger.unite_manifests(live_manifests, manifests)),
+        lambda: draft.write(TORN_MANIFESTS, manifests.where("NOT parses")),
+        take_quarters,
+        take_years,
+        take_vintages,
+    )
+    replace_manifests(draft, united)

@@ -1,10 +1,10 @@
 """The refresh: take new workbooks from the inboxes into the store.
 
-1. List the inboxes. Decode only the earnings files that no manifest lists, and the rate workbooks that these
-   need or that have changed.
-2. Decide what becomes of each file.
-3. Merge the winners into ``actuals``, ``sectors`` and ``estimates``; quarantine rejected files, and write down the
-   ``outcomes`` and the ``skipped_indices``.
+1. List the inboxes, and go on only with the indices whose folder or manifest has changed since the last run.
+2. Decode the data sheets of their earnings files that no manifest lists, and the rate workbooks that these need or
+   that have changed. Decide what becomes of each file.
+3. Merge the winners into their slices of ``actuals``, ``sectors`` and ``estimates``; quarantine rejected files, and
+   write down the ``outcomes`` and the ``skipped_indices``.
 4. Save the manifests, then publish all of it as one new version.
 5. Copy the recorded files to the archive.
 
@@ -15,36 +15,32 @@ leaves the archiving to the next. Files stay in the inbox until their owner clea
 import logging
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldgap.functions.parsing import file_date
-from yieldgap.layout import NAMING, Naming
+from yieldgap.layout import DATA_SHEETS, NAMING, Naming
 from yieldgap.operators import blocks, ledger, merge, rates, sector_sheet, sheets, triage
 from yieldgap.operators.ledger import Sources
 from yieldgap.operators.skew import best_per
 from yieldgap.operators.triage import RECORDED, Status, has_status
 from yieldgap.parallel import run_together
+from yieldgap.plans import updates
 from yieldgap.plans.bookkeeping import archive_once
 from yieldgap.schemas import BOOLEAN, DATE, FILE, INT, LONG, STRING, VINTAGE, record
 from yieldgap.sources import inbox
 from yieldgap.sources.manifests import read_manifests, replace_manifests
-from yieldgap.sources.scratch import Materialize, materialize, workspace
-from yieldgap.sources.store import (
-    ACTUALS,
-    TRACED_ACTUALS,
-    TRACED_ESTIMATES,
-    TRACED_SECTORS,
-    Draft,
-    Store,
-    Table,
-    Version,
-)
+from yieldgap.sources.scratch import Materialize, workspace
+from yieldgap.sources.slices import EVERYTHING, Scope, Slicing, Touched
+from yieldgap.sources.store import ACTUALS, Draft, Store, Table, Version
+from yieldgap.sources.watch import Watch
 
 log = logging.getLogger(__name__)
 
+# What became of each file when its folder was last gone through, and in which version of the store that was.
 OUTCOMES = Table(
     "outcomes",
     record(
@@ -59,33 +55,44 @@ OUTCOMES = Table(
         margins_row=INT,
         size_bytes=LONG,
         path=STRING,
+        version_no=INT,
     ),
+    Slicing(),
 )
-SKIPPED_INDICES = Table("skipped_indices", record(index_id=STRING, reason=STRING))
+SKIPPED_INDICES = Table("skipped_indices", record(index_id=STRING, reason=STRING), Slicing())
 # What was wrong with each rate workbook when it was last opened, if anything.
-RATE_CHECKS = Table("rate_checks", record(index_id=STRING, size_bytes=LONG, modified=LONG, rate_problem=STRING))
-BROADCAST_INDICES = 500_000
+RATE_CHECKS = Table(
+    "rate_checks", record(index_id=STRING, size_bytes=LONG, modified=LONG, rate_problem=STRING), Slicing()
+)
+LAST_RECORDED = Table("last_recorded_files", record(index_id=STRING, file_name=STRING, path=STRING))
 
 Audit = Callable[[Draft], None]
 
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """What a refresh did: a row of :data:`OUTCOMES` per file, their number by status, and how many gave history."""
+    """What the refresh that worked on a draft did. Nothing is read before it is asked for."""
+
+    draft: Draft
 
-    outcomes: DataFrame
-    counts: Counter[str]
-    history_files: int
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """A row of :data:`OUTCOMES` for every file in the inboxes. What an earlier refresh recorded is now seen."""
+        is_old_news = has_status(*RECORDED) & (F.col("version_no") != self.draft.number)
+        as_seen = {"status": Status.SEEN.value, "reason": None, "gives_history": False}
+        settled = {name: F.when(is_old_news, value).otherwise(F.col(name)) for name, value in as_seen.items()}
+        return self.draft.read(OUTCOMES).withColumns(settled)
 
-    @property
-    def has_news(self) -> bool:
-        return any(self.counts[status] for status in RECORDED)
+    @cached_property
+    def counts(self) -> Counter[str]:
+        """The number of files by status."""
+        return Counter(dict(self.outcomes.groupBy("status").count().collect()))
 
     def rejected_files(self) -> DataFrame:
         return self.outcomes.where(has_status(Status.REJECTED)).select(*FILE, "reason")
 
     def skipped_indices(self) -> DataFrame:
-        return triage.skipped_indices(self.outcomes)
+        return self.draft.read(SKIPPED_INDICES)
 
 
 def refresh(
@@ -97,7 +104,7 @@ def refresh(
     audit: Audit | None = None,
     sources: Sources | None = None,
 ) -> RefreshReport:
-    """Bring a store up to date from inboxes. If nothing in them has changed, nothing is decoded, copied or stored.
+    """Bring a store up to date from inboxes. If nothing in them has changed, no file is opened and nothing stored.
 
     ``audit`` sees the written tables before the manifests are saved, and may stop the run by raising. The manifest
     of each index that reads a file records the ``sources``.
@@ -107,23 +114,19 @@ def refresh(
     draft = version.draft()
     with workspace(spark) as keep:
         report = Intake(draft, keep, naming, audit, sources).take_files(inbox.list_inbox(spark, inbox_root))
-        if draft.folders == version.folders:
-            return replace(report, outcomes=materialize(report.outcomes))
-    archive_recorded(draft.publish(), archive_root)
+    if draft.folders != version.folders:
+        archive_recorded(draft.publish(), archive_root)
     return report
 
 
 def archive_recorded(version: Version, archive_root: str) -> None:
     """Copy the files that a version's last refresh recorded to the archive, unless that is done."""
-    archive_once(version, OUTCOMES, archive_root, has_status(*RECORDED))
+    archive_once(version, LAST_RECORDED, archive_root)
 
 
 @dataclass
 class Intake:
-    """Takes workbooks into a draft, which the caller then publishes. ``keep`` holds intermediate tables.
-
-    If there is nothing to tell, the draft stays as it is, and the report's outcomes last only as long as these tables.
-    """
+    """Takes workbooks into a draft, which the caller then publishes. ``keep`` holds intermediate tables."""
 
     draft: Draft
     keep: Materialize
@@ -132,95 +135,96 @@ class Intake:
     sources: Sources | None = None
 
     def take_files(self, listed: DataFrame) -> RefreshReport:
-        """Take in raw files, as :func:`yieldgap.sources.inbox.list_inbox` lists them."""
-        manifests, files, rate_files = self._recall(listed)
-        wanted = self.keep(triage.worth_opening(files, rate_files, self.naming))
-        decoded = self.keep(inbox.decode_workbooks(wanted, self.naming))
-        files = files.join(inbox.unopened_files(decoded), FILE, "left")
-        return self._take(files, rate_files, inbox.opened_cells(decoded), manifests)
+        """Take in raw files, as :func:`yieldgap.sources.inbox.list_inbox` lists them, unless they are as last time."""
+        watch = Watch("refresh", self.draft, self.naming)
+        if watch.is_first_look:
+            watch.remember(self._open_and_take(listed, EVERYTHING))
+        elif changed := watch.changes(listed := self.keep(listed), self.keep):
+            self._open_and_take(changed.within(listed), changed)
+            watch.remember(listed)
+        return RefreshReport(self.draft)
 
     def take_cells(self, cells: DataFrame) -> RefreshReport:
         """Take in workbooks that are already decoded."""
-        manifests, files, rate_files = self._recall(cells.select(*FILE).distinct().to(inbox.LISTED))
-        return self._take(files.selectExpr("*", "string(NULL) AS open_error"), rate_files, cells, manifests)
+        manifests, files, rate_files = self._recall(cells.select(*FILE).distinct().to(inbox.LISTED), EVERYTHING)
+        self._take(files.selectExpr("*", "string(NULL) AS open_error"), rate_files, cells, manifests, EVERYTHING)
+        return RefreshReport(self.draft)
+
+    def _open_and_take(self, listed: DataFrame, scope: Scope) -> DataFrame:
+        """Take in all files of the indices in a scope, and return the listing as it was when it was read."""
+        manifests, files, rate_files = self._recall(listed, scope)
+        wanted = self.keep(triage.worth_opening(files, rate_files, self.naming))
+        decoded = self.keep(inbox.decode_workbooks(wanted, self.naming, DATA_SHEETS))
+        tried = files.join(inbox.unopened_files(decoded), FILE, "left")
+        self._take(tried, rate_files, inbox.opened_cells(decoded), manifests, scope)
+        return files
 
-    def _recall(self, listed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _recall(self, listed: DataFrame, scope: Scope) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The manifests, the listed files marked as seen or not, and what is known of the rate workbooks."""
-        manifests = self.keep(read_manifests(self.draft).drop("body"))
+        manifests = self.keep(read_manifests(self.draft, scope).drop("body"))
         files = self.keep(triage.mark_seen(listed, ledger.seen_files(manifests)))
-        return manifests, files, triage.recall_checks(files, self.draft.read(RATE_CHECKS), manifests, self.naming)
+        checks = self.draft.read(RATE_CHECKS, scope)
+        return manifests, files, triage.recall_checks(files, checks, manifests, self.naming)
 
     def _take(
-        self, files: DataFrame, rate_files: DataFrame, all_cells: DataFrame, manifests: DataFrame
-    ) -> RefreshReport:
+        self, files: DataFrame, rate_files: DataFrame, all_cells: DataFrame, manifests: DataFrame, scope: Scope
+    ) -> None:
         spark, draft, cells = all_cells.sparkSession, self.draft, all_cells.where(self.naming.is_earnings())
 
         def check_rates() -> tuple[DataFrame, DataFrame]:
             quarterly = self.keep(rates.quarter_end_rows(rates.rate_rows(all_cells, self.naming)))
             errors = files.where(self.naming.is_rates()).select("index_id", "open_error")
-            return quarterly, self.keep(triage.index_states(rate_files, errors, quarterly, draft.read(ACTUALS)))
+            return quarterly, self.keep(triage.index_states(rate_files, errors, quarterly, draft.read(ACTUALS, scope)))
 
         rows, (quarter_rates, states) = run_together(spark, lambda: self.keep(sheets.sheet_rows(cells)), check_rates)
-        report = self._decide(files, sheets.outlines(cells, rows), states, manifests)
-        outcomes = report.outcomes
-        if not report.has_news and self._is_as_before(outcomes, states):
-            return report
+        screened = self.keep(triage.screen(files, sheets.outlines(cells, rows), states, self.naming))
+        decided = triage.pick_winners(screened, manifests).withColumn("version_no", F.lit(draft.number))
+        outcomes = self.keep(decided.to(OUTCOMES.schema))
+        tally = outcomes.groupBy("status").agg(F.count("*"), F.bool_or("gives_history")).collect()
+        counts = {status: number for status, number, _ in tally}
+        log.info("files of the changed folders by status: %s", counts)
 
-        notes = {OUTCOMES: outcomes, SKIPPED_INDICES: report.skipped_indices(), RATE_CHECKS: states}
         recorded = outcomes.where(has_status(*RECORDED)).withColumn("usable", ~has_status(Status.REJECTED))
+        notes = {OUTCOMES: outcomes, SKIPPED_INDICES: triage.skipped_indices(outcomes), RATE_CHECKS: states}
         jobs = [lambda: self.keep(ledger.record_files(manifests, recorded, sources=self.sources))]
-        jobs.append(lambda: draft.write_all(notes))
-        if report.counts[Status.REJECTED]:
+        jobs += [partial(self._note, table, lines, scope) for table, lines in notes.items()]
+        if counts.keys() & RECORDED:
+            jobs.append(lambda: draft.write(LAST_RECORDED, recorded.where("path IS NOT NULL")))
+        if Status.REJECTED in counts:
             rejected = outcomes.where(has_status(Status.REJECTED) & F.isnotnull("path"))
             jobs.append(lambda: inbox.copy_to(rejected, f"{draft.store.root}/quarantine"))
-        if report.counts[Status.READ]:
+        if Status.READ in counts:
             jobs.append(lambda: self._merge_forecasts(rows, outcomes.where(has_status(Status.READ))))
-        if report.history_files:
-            jobs.append(lambda: self._merge_history(cells, rows, quarter_rates, report))
+        if any(gives_history for _, _, gives_history in tally):
+            jobs.append(lambda: self._merge_history(cells, rows, quarter_rates, outcomes.where("gives_history")))
         documents, *_ = run_together(spark, *jobs)
 
         if self.audit:
             self.audit(draft)
-        if report.has_news:
-            replace_manifests(draft, documents)
-        return replace(report, outcomes=draft.read(OUTCOMES))
-
-    def _decide(self, files: DataFrame, outlines: DataFrame, states: DataFrame, manifests: DataFrame) -> RefreshReport:
-        screened = self.keep(triage.screen(files, outlines, states, self.naming))
-        outcomes = self.keep(triage.pick_winners(screened, manifests).to(OUTCOMES.schema))
-        tally = outcomes.groupBy("status").agg(F.count("*"), F.count_if("gives_history")).collect()
-        counts = Counter({status: number for status, number, _ in tally})
-        log.info("files by status: %s", dict(counts))
-        return RefreshReport(outcomes, counts, history_files=sum(number for _, _, number in tally))
-
-    def _is_as_before(self, outcomes: DataFrame, states: DataFrame) -> bool:
-        """Whether an earlier refresh has checked these very rate workbooks, and skipped the same indices."""
-        lists = triage.skipped_indices(outcomes).union(self.draft.read(SKIPPED_INDICES))
-        in_one_list = lists.groupBy("index_id", "reason").count().where("count = 1").select("index_id")
-        changed = in_one_list.union(states.where("NOT unchanged").select("index_id"))
-        return OUTCOMES.name in self.draft.folders and changed.isEmpty()
-
-    def _merge_history(self, cells: DataFrame, rows: DataFrame, quarterly: DataFrame, report: RefreshReport) -> None:
-        """Quarters first: sector years take their rate from the merged quarters."""
-        draft, files = self.draft, report.outcomes.where("gives_history")
-        indices = files.select("index_id")
-        if report.history_files <= BROADCAST_INDICES:
-            indices = F.broadcast(indices)
+        replace_manifests(draft, documents)
 
-        def merge_into(table: Table, rule: Callable[[DataFrame, DataFrame], DataFrame], batch: DataFrame) -> None:
-            draft.write(table, merge.merge_only(indices, rule, draft.read(table), batch))
+    def _note(self, table: Table, rows: DataFrame, scope: Scope) -> None:
+        """Replace what a table says of the indices that were gone through."""
+        if isinstance(scope, Touched):
+            updates.replace_rows(self.draft, table, rows, scope)
+        else:
+            self.draft.write(table, rows)
 
+    def _merge_history(self, cells: DataFrame, rows: DataFrame, quarterly: DataFrame, files: DataFrame) -> None:
+        """Quarters first: sector years take their rate from the merged quarters."""
+        draft, indices = self.draft, Touched.by(files)
         quarters = blocks.quarter_table(cells, rows, files, quarterly).withColumn("file_date", file_date())
         _, years = run_together(
             cells.sparkSession,
-            lambda: merge_into(TRACED_ACTUALS, merge.merge_quarters, quarters),
+            lambda: updates.merge_quarters(draft, quarters, indices),
             lambda: self.keep(sector_sheet.sector_years(cells.join(files, FILE, "left_semi"))),
         )
-        merge_into(TRACED_SECTORS, merge.merge_years, merge.with_year_end_rate(years, draft.read(ACTUALS)))
+        updates.merge_years(draft, merge.with_year_end_rate(years, draft.read(ACTUALS, indices)), indices)
 
     def _merge_forecasts(self, rows: DataFrame, files: DataFrame) -> None:
         """Files of two quarters can claim one vintage by the dates inside them. The newer one wins it."""
         holders = best_per(files.select(*FILE, "vintage", "file_date"), VINTAGE, "file_date", "file_name")
         forecasts = blocks.topmost_per_quarter(blocks.forecast_rows(rows.join(holders, FILE, "left_semi")))
         batch = forecasts.withColumn("file_date", file_date()).withColumnRenamed("file_name", "source_file")
-        self.draft.write(TRACED_ESTIMATES, merge.replace_vintages(self.draft.read(TRACED_ESTIMATES), batch))
+        origins = holders.withColumnRenamed("file_name", "source_file")
+        updates.replace_vintages(self.draft, batch, Touched.by(files, "vintage"), origins)

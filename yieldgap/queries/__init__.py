@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SQL_FOLDER = resources.files(__name__) / "sql"
 USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
@@ -31,19 +32,20 @@ def catalogue() -> dict[str, Query]:
 
 
 def duckdb_sql() -> dict[str, str]:
-    """The SQL of each query that has any, complete with the shared steps that its ``-- uses:`` line names."""
-    folder = resources.files(__name__) / "sql"
-
-    def steps_of(text: str) -> dict[str, str]:
-        steps = {}
-        for name in " ".join(USES.findall(text)).replace(",", " ").split():
-            step = (folder / "steps" / f"{name}.sql").read_text(encoding="utf-8")
-            steps |= steps_of(step) | {name: step}
-        return steps
-
-    def complete(text: str) -> str:
-        steps = ",\n".join(f"{name} AS (\n{step})" for name, step in steps_of(text).items())
-        return f"WITH {steps}\nSELECT * FROM (\n{text})" if steps else text
-
-    texts = {path.name: path.read_text(encoding="utf-8") for path in folder.iterdir() if path.is_file()}
-    return {name.removesuffix(".sql"): complete(text) for name, text in sorted(texts.items())}
+    """The complete SQL of each query that has any."""
+    texts = {path.name: path.read_text(encoding="utf-8") for path in SQL_FOLDER.iterdir() if path.is_file()}
+    return {name.removesuffix(".sql"): with_steps(text) for name, text in sorted(texts.items())}
+
+
+def with_steps(sql: str) -> str:
+    """A query complete with the shared steps that its ``-- uses:`` line names."""
+    steps = ",\n".join(f"{name} AS (\n{step})" for name, step in _steps_of(sql).items())
+    return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
+
+
+def _steps_of(sql: str) -> dict[str, str]:
+    steps = {}
+    for name in " ".join(USES.findall(sql)).replace(",", " ").split():
+        step = (SQL_FOLDER / "steps" / f"{name}.sql").read_text(encoding="utf-8")
+        steps |= _steps_of(step) | {name: step}
+    return steps

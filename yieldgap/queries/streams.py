@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldgap.operators import index_pages
 from yieldgap.operators.merge import OPEN_QUARTER
+from yieldgap.plans import feeds, updates
 from yieldgap.plans.rebuild import inventory
 from yieldgap.schemas import LONG, QUARTER
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
@@ -40,6 +41,13 @@ def stream_latest_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.read(ESTIMATES.plus(release_id=LONG))
 
 
+def stream_vintage_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which release holds each vintage when a batch job loads the backlog and a stream then follows the whole feed."""
+    sandbox = Sandbox(spark, data_dir).stocked_with("estimates")
+    feeds.load_vintages(sandbox.store, by_arrival(sandbox.read("forecast_releases"), 2)[0])
+    return updates.holders(_replay_feeds(sandbox, releases.follow_vintages, "forecast_releases")).drop("source_file")
+
+
 def stream_actuals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarters under a stream of releases, each frozen at its first published earnings."""
     sandbox = Sandbox(spark, data_dir).stocked_with("actuals")

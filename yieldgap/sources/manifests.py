@@ -4,19 +4,22 @@ They lie in a fixed number of folders, by a hash of the index. Tasks list and re
 the folders in which something changes.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yieldgap.parallel import expand_rows, for_each_row, task_count
-from yieldgap.schemas import BOOLEAN, MANIFEST_BODY, STRING, record
-from yieldgap.sources.files import entries, location_for, read_bytes, write_new
+from yieldgap.schemas import BOOLEAN, LONG, MANIFEST_BODY, STRING, record
+from yieldgap.sources.files import Entry, entries, location_for, read_bytes, write_new
+from yieldgap.sources.slices import EVERYTHING, Scope, Slicing, Touched
 from yieldgap.sources.store import Draft, Table, Version, no_rows
 
 MANIFESTS = "manifests"
 SUFFIX = ".json"
-DOCUMENTS = Table(MANIFESTS, record(index_id=STRING, body=STRING), sliced_by="pmod(xxhash64(index_id), 256)")
+DOCUMENTS = Table(MANIFESTS, record(index_id=STRING, body=STRING), Slicing(buckets=256))
+STAMPS = record(index_id=STRING, path=STRING, size_bytes=LONG, modified=LONG)
 
 
 def parse_manifests(documents: DataFrame) -> DataFrame:
@@ -32,39 +35,46 @@ def parse_manifests(documents: DataFrame) -> DataFrame:
     )
 
 
-def buckets_of(rows: DataFrame) -> set[int]:
-    """The folders that hold the manifests of the indices in a table."""
-    return DOCUMENTS.slices_of(rows)
+def list_manifests(version: Version) -> DataFrame:
+    """The path, size and modification time of every manifest, none of which is opened."""
+    return _each_manifest(version, EVERYTHING, lambda entry: (entry.location, entry.size, entry.modified), STAMPS)
 
 
-def read_manifests(version: Version, buckets: Collection[int] | None = None) -> DataFrame:
-    """The manifests of a store, or those of some buckets, as :func:`parse_manifests` gives them."""
-    spark, folders = version.store.spark, version.locations(MANIFESTS, buckets)
-    if not folders:
-        return parse_manifests(no_rows(spark, DOCUMENTS.schema))
-
-    def load(number: int) -> Iterator[tuple[str, str]]:
-        for entry in entries(folders[number]):
-            if entry.name.endswith(SUFFIX):
-                yield entry.name.removesuffix(SUFFIX), read_bytes(entry.location).decode(errors="replace")
+def read_manifests(version: Version, scope: Scope = EVERYTHING) -> DataFrame:
+    """The manifests of a store, or of its folders that reach into a scope, as :func:`parse_manifests` gives them."""
+    return parse_manifests(_each_manifest(version, scope, _body, DOCUMENTS.schema))
 
-    numbers = spark.range(len(folders), numPartitions=min(len(folders), task_count(spark)))
-    return parse_manifests(expand_rows(numbers, load, DOCUMENTS.schema))
 
+def write_manifests(draft: Draft, documents: DataFrame, scope: Scope = EVERYTHING) -> None:
+    """Replace what :func:`read_manifests` gives for the same scope by each index's ``body``."""
+    folder, slicing = draft.new_location(MANIFESTS), DOCUMENTS.slicing
 
-def write_manifests(draft: Draft, documents: DataFrame, buckets: Collection[int] | None = None) -> None:
-    """Replace what :func:`read_manifests` gives for the same ``buckets`` by each index's ``body``."""
-    folder = draft.new_location(MANIFESTS)
+    def save(name: str, index_id: str, body: str) -> None:
+        write_new(location_for(f"{folder}/slice={name}", index_id + SUFFIX), body.encode())
 
-    def save(bucket: int, index_id: str, body: str) -> None:
-        write_new(location_for(f"{folder}/slice={bucket}", index_id + SUFFIX), body.encode())
-
-    for_each_row(documents.selectExpr(DOCUMENTS.sliced_by, "index_id", "body"), save)
-    draft.swap_slices(MANIFESTS, buckets, folder)
+    for_each_row(documents.select(slicing.folder_name(slicing.buckets), "index_id", "body"), save)
+    draft.swap_slices(MANIFESTS, scope, folder)
 
 
 def replace_manifests(draft: Draft, documents: DataFrame) -> None:
     """Add or replace the manifests in a materialized table, and keep all others."""
-    buckets = buckets_of(documents)
-    others = read_manifests(draft, buckets).select("index_id", "body").join(documents, "index_id", "left_anti")
-    write_manifests(draft, others.union(documents.select("index_id", "body")), buckets)
+    if indices := Touched.by(documents):
+        others = indices.outside(read_manifests(draft, indices).select("index_id", "body"))
+        write_manifests(draft, others.union(documents.select("index_id", "body")), indices)
+
+
+def _body(entry: Entry) -> tuple[str]:
+    return (read_bytes(entry.location).decode(errors="replace"),)
+
+
+def _each_manifest(version: Version, scope: Scope, describe: Callable[[Entry], tuple], schema: StructType) -> DataFrame:
+    spark, folders = version.store.spark, version.locations(MANIFESTS, scope)
+    if not folders:
+        return no_rows(spark, schema)
+
+    def visit(number: int) -> Iterator[tuple]:
+        for entry in entries(folders[number]):
+            if entry.name.endswith(SUFFIX):
+                yield entry.name.removesuffix(SUFFIX), *describe(entry)
+
+    return expand_rows(spark.range(len(folders), numPartitions=min(len(folders), task_count(spark))), visit, schema)

@@ -1,33 +1,35 @@
 """A store: Parquet tables that change together, and never in place.
 
-A job writes what it changes to new folders, then publishes a small numbered file that names the folders of
-every table. Readers follow the greatest number, so they see all of a run or none of it, and every earlier
-version stays behind as a backup. A store takes one writer at a time::
+A job writes the slices that it changes (:mod:`yieldgap.sources.slices`) to new folders, then publishes a small numbered
+file that names the folders of every table. Readers follow the greatest number, so they see all of a run or none of it,
+and every earlier version stays behind as a backup. Of two writers that overlap, only the first can publish::
 
     store/versions/00000007.json
-    store/actuals/v7-<unique>/part-*.parquet
-    store/manifests/v7-<unique>/slice=<n>/<index_id>.json
+    store/estimates/v7-<unique>/slice=3of4-2025to2025/part-*.parquet
+    store/manifests/v7-<unique>/slice=91of256/<index_id>.json
 """
 
 import json
 import os
 import re
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from yieldgap import schemas
 from yieldgap.parallel import run_together
 from yieldgap.schemas import DATE, LONG, STRING, TIMESTAMP
 from yieldgap.sources import files
+from yieldgap.sources.exclusive import create_exclusively
+from yieldgap.sources.slices import EVERYTHING, Scope, Slicing, any_overlap, buckets_needed
 
 VERSION_FILE = re.compile(r".*/(\d+)\.json")
-SLICE_FOLDER = re.compile(r".*/slice=(\d+)")
 MAX_APPENDED_FOLDERS = 256
+# Slices that come out larger than this are split, which bounds what a change to one index costs.
+SLICE_BYTES_SETTING, SLICE_BYTES = "spark.yieldgap.store.sliceBytes", 128 * 2**20
 
 
 class StoreError(RuntimeError):
@@ -36,29 +38,20 @@ class StoreError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and declared schema of a stored table, and any SQL expression that numbers its slices."""
+    """The name, declared schema and layout of a stored table. Without a ``slicing`` it is written whole."""
 
     name: str
     schema: StructType
-    sliced_by: str | None = None
+    slicing: Slicing | None = None
 
     def plus(self, **fields: DataType) -> "Table":
         """The same table with further columns, which readers of the narrower schema do not notice."""
         return replace(self, schema=StructType([*self.schema, *schemas.record(**fields)]))
 
-    def by_year_of(self, quarters: str, index_buckets: int = 1) -> "Table":
-        """The same table sliced by a column of quarter labels and a hash of the index, to be rewritten in parts."""
-        number = f"int(left({quarters}, 4)) * {index_buckets} + pmod(hash(index_id), {index_buckets})"
-        return replace(self, sliced_by=number if index_buckets > 1 else f"int(left({quarters}, 4))")
 
-    def slices_of(self, rows: DataFrame) -> set[int]:
-        """The slices that some rows belong in. The calendar bounds their number."""
-        return set(rows.agg(F.collect_set(F.expr(self.sliced_by))).first()[0])
-
-
-ACTUALS = Table("actuals", schemas.ACTUALS)
-ESTIMATES = Table("estimates", schemas.ESTIMATES)
-SECTORS = Table("sectors", schemas.SECTORS)
+ACTUALS = Table("actuals", schemas.ACTUALS, Slicing(buckets=4, quarters="yr_qtr", years=10))
+ESTIMATES = Table("estimates", schemas.ESTIMATES, Slicing(buckets=4, quarters="vintage"))
+SECTORS = Table("sectors", schemas.SECTORS, Slicing(buckets=4))
 # The same tables with where each row came from. Every job writes these, so that none erases what another needs in
 # order to tell news from old news. Only rows that a stream brought have ``arrived_at``.
 TRACED_ACTUALS = ACTUALS.plus(release_id=LONG, file_date=DATE, arrived_at=TIMESTAMP, quote_id=LONG, rate_date=DATE)
@@ -75,9 +68,9 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
 
-    def locations(self, name: str, slices: Collection[int] | None = None) -> list[str]:
-        """Where the files of a table lie, or those that may hold ``slices``."""
-        folders = [folder for folder in self.folders.get(name, []) if _may_hold(folder, slices)]
+    def locations(self, name: str, scope: Scope = EVERYTHING) -> list[str]:
+        """Where the files of a table lie, or those that may hold rows of a scope."""
+        folders = scope.among(self.folders.get(name, []))
         return [f if files.LOCATION.fullmatch(f) else f"{self.store.root}/{f}" for f in folders]
 
     def require(self, *names: str) -> None:
@@ -85,9 +78,9 @@ class Version:
         if missing := [name for name in names if name not in self.folders]:
             raise StoreError(f"the store at {self.store.root} has no {', '.join(missing)}; refresh it first")
 
-    def read(self, table: Table, slices: Collection[int] | None = None) -> DataFrame:
-        """A table, or just its folders that may hold ``slices``. A table never written is empty."""
-        return self._scan(table, self.locations(table.name, slices))
+    def read(self, table: Table, scope: Scope = EVERYTHING) -> DataFrame:
+        """A table, or all rows of its slices that reach into a scope. A table never written is empty."""
+        return self._scan(table, self.locations(table.name, scope))
 
     def last_appended(self, table: Table) -> DataFrame:
         """The newest folder of a log, which holds at least the rows appended last."""
@@ -105,26 +98,34 @@ class Version:
 class Draft(Version):
     """A version in the making. It reads its own writes, which no one else sees before it is published."""
 
-    def write(self, table: Table, rows: DataFrame, slices: Collection[int] | None = None) -> None:
-        """Replace by ``rows`` what :meth:`read` gives for the same ``slices``; by default the whole table."""
-        location = self.new_location(table.name)
+    def write(self, table: Table, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+        """Replace by ``rows`` what :meth:`read` gives for the same scope. Slices that have outgrown their size split."""
         rows = rows.to(table.schema)
-        if table.sliced_by is None:
+        if table.slicing is None:
+            location = self.new_location(table.name)
             rows.write.parquet(location)
             self.point(table.name, location)
             return
-        sliced = rows.withColumn("slice", F.expr(table.sliced_by)).hint("rebalance", "slice")
-        sliced.write.partitionBy("slice").parquet(location)
-        self.swap_slices(table.name, slices, location)
-
-    def swap_slices(self, name: str, slices: Collection[int] | None, location: str) -> None:
-        """Let the slice folders in a location take the place of a table's folders that may hold ``slices``."""
-        kept = [folder for folder in self.locations(name) if not _may_hold(folder, slices)]
-        self.point(name, *kept, *(entry.location for entry in files.entries(location) if not entry.is_file))
-
-    def write_all(self, tables: dict[Table, DataFrame]) -> None:
-        """Replace several tables that do not depend on each other, at the same time."""
-        run_together(self.store.spark, *(partial(self.write, table, rows) for table, rows in tables.items()))
+        buckets = table.slicing.buckets_in(self.folders.get(table.name, []))
+        location, discard = self._write_slices(table, rows, buckets)
+        sizes = files.folder_sizes(location)
+        slice_bytes = int(self.store.spark.conf.get(SLICE_BYTES_SETTING, str(SLICE_BYTES)))
+        if (needed := buckets_needed(buckets, list(sizes.values()), slice_bytes)) > buckets:
+            location, _ = self._write_slices(table, self._scan(table, list(sizes)), needed)
+            discard()
+        self.swap_slices(table.name, scope, location)
+
+    def swap_slices(self, name: str, scope: Scope, location: str) -> None:
+        """Let the slices in a location take the place of those of a table that reach into a scope."""
+        new = sorted(entry.location for entry in files.entries(location) if not entry.is_file)
+        kept = sorted(set(self.locations(name)) - set(self.locations(name, scope)))
+        if any_overlap(kept, new):
+            raise StoreError(f"new rows of {name} belong in slices that were not read")
+        self.point(name, *kept, *new)
+
+    def write_all(self, tables: dict[Table, DataFrame], scope: Scope = EVERYTHING) -> None:
+        """Write several tables that do not depend on each other, at the same time."""
+        run_together(self.store.spark, *(partial(self.write, table, rows, scope) for table, rows in tables.items()))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a log. Now and then its many small folders are written again as one."""
@@ -143,12 +144,18 @@ class Draft(Version):
         self.folders[name] = [location.removeprefix(f"{self.store.root}/") for location in locations]
 
     def publish(self) -> Version:
-        """Make this the current version, in one step."""
+        """Make this the current version, in one step, unless another writer has published since it was begun."""
         document = json.dumps({"folders": self.folders, "batches": self.batches}, indent=2)
-        if not files.write_new(self.store.version_file(self.number), document.encode()):
+        if not create_exclusively(self.store.version_file(self.number), document.encode()):
             raise StoreError(f"another run has published version {self.number} of {self.store.root}")
         return self.store.version(self.number)
 
+    def _write_slices(self, table: Table, rows: DataFrame, buckets: int) -> tuple[str, Callable[[], None]]:
+        location, discard = files.make_own_folder(f"{self.store.root}/{table.name}", f"v{self.number}")
+        sliced = rows.withColumn("slice", table.slicing.folder_name(buckets)).hint("rebalance", "slice")
+        sliced.sortWithinPartitions("slice", "index_id").write.mode("append").partitionBy("slice").parquet(location)
+        return location, discard
+
 
 class Store:
     """The versions kept under one folder. A folder that does not exist yet is an empty store."""
@@ -189,9 +196,3 @@ class Store:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops all joins with it."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _may_hold(folder: str, slices: Collection[int] | None) -> bool:
-    """A folder from before its table was sliced may hold any slice."""
-    sliced = SLICE_FOLDER.fullmatch(folder)
-    return slices is None or sliced is None or int(sliced[1]) in slices

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldgap.layout import NAMING, Naming
 from yieldgap.operators import ledger
+from yieldgap.plans.updates import replace_rows
 from yieldgap.schemas import DATE, FILE, LONG, STRING, TIMESTAMP, record
+from yieldgap.sources.slices import Slicing, Touched
 from yieldgap.sources.store import Store, Table
 from yieldgap.streaming.commit import Batch, commit_batches
 
@@ -14,11 +16,13 @@ from yieldgap.streaming.commit import Batch, commit_batches
 FIRST_ARRIVALS = Table(
     "first_arrivals",
     record(index_id=STRING, file_name=STRING, file_date=DATE, yr_qtr=STRING, first_arrived_at=TIMESTAMP),
-).by_year_of("yr_qtr")
+    Slicing(quarters="yr_qtr"),
+)
 DELIVERY_LEDGER = Table(
     "delivery_ledger",
     record(index_id=STRING, yr_qtr=STRING, files=LONG, newest_file=STRING, file_date=DATE, late_files=LONG),
-).by_year_of("yr_qtr")
+    Slicing(quarters="yr_qtr"),
+)
 
 
 def follow_arrivals(
@@ -30,8 +34,10 @@ def follow_arrivals(
 
 
 def _update_ledger(batch: Batch) -> None:
-    draft, years = batch.draft, FIRST_ARRIVALS.slices_of(batch.rows)
+    draft, quarters = batch.draft, Touched.by(batch.rows, "yr_qtr")
     news = batch.rows.withColumnRenamed("arrived_at", "first_arrived_at")
-    files = draft.read(FIRST_ARRIVALS, years).unionByName(news).groupBy(*FILE, "file_date", "yr_qtr")
-    draft.write(FIRST_ARRIVALS, files.agg(F.min("first_arrived_at").alias("first_arrived_at")), years)
-    draft.write(DELIVERY_LEDGER, ledger.quarterly_deliveries(draft.read(FIRST_ARRIVALS, years)), years)
+    known = quarters.within(draft.read(FIRST_ARRIVALS, quarters))
+    files = known.unionByName(news).groupBy(*FILE, "file_date", "yr_qtr")
+    replace_rows(draft, FIRST_ARRIVALS, files.agg(F.min("first_arrived_at").alias("first_arrived_at")), quarters)
+    deliveries = ledger.quarterly_deliveries(quarters.within(draft.read(FIRST_ARRIVALS, quarters)))
+    replace_rows(draft, DELIVERY_LEDGER, deliveries, quarters)

@@ -8,9 +8,10 @@ from yieldgap.functions.periods import quarter_label
 from yieldgap.functions.valuation import yield_and_premium
 from yieldgap.operators import premium, releases
 from yieldgap.schemas import DATE, DOUBLE, FORECAST_RELEASES, LONG, QUARTER, RATES, STRING, doubles, record
-from yieldgap.sources.store import Store, Table
+from yieldgap.sources.slices import Slicing, Touched
+from yieldgap.sources.store import TRACED_ACTUALS, Store, Table
 from yieldgap.streaming.commit import Batch, commit_batches, quarantine
-from yieldgap.streaming.rated_quarters import LIVE_ACTUALS, QUOTE_LOG, TAKES_QUOTES, starting_rates, write_rated
+from yieldgap.streaming.rated_quarters import QUOTE_LOG, TAKES_QUOTES, starting_rates, write_rated
 
 # Both begin with the fields that make one newer than another.
 OUTLOOK = dict(file_date=DATE, release_id=LONG, as_of=DATE, price=DOUBLE, fwd_op_eps=DOUBLE)
@@ -18,7 +19,9 @@ QUOTE = dict(rate_date=DATE, quote_id=LONG, real_int_rate=DOUBLE)
 
 UNDATED_QUOTES = Table("undated_quotes", RATES)
 CURRENT_PREMIUM = Table(
-    "current_premium", record(index_id=STRING, **OUTLOOK, **QUOTE, **doubles("earnings_yield", "equity_premium"))
+    "current_premium",
+    record(index_id=STRING, **OUTLOOK, **QUOTE, **doubles("earnings_yield", "equity_premium")),
+    Slicing(),
 )
 
 
@@ -40,25 +43,27 @@ def follow_premium(
 
 
 def apply_quotes(batch: Batch) -> None:
-    """Log a batch's quotes, and rewrite the years in which one is for a quarter that can still take it."""
+    """Log a batch's quotes, and rewrite the slices in which one is for a quarter that can still take it."""
     draft = batch.draft
     quotes = batch.rows.where("rate_date IS NOT NULL").withColumn("yr_qtr", quarter_label("rate_date"))
-    quoted = batch.keep(draft.read(LIVE_ACTUALS).where(TAKES_QUOTES).join(quotes.select(QUARTER).distinct(), QUARTER))
+    offered = Touched.by(quotes, "yr_qtr")
+    quoted = batch.keep(offered.within(draft.read(TRACED_ACTUALS, offered).where(TAKES_QUOTES)))
     draft.append(QUOTE_LOG, quotes.unionByName(starting_rates(quoted, draft), allowMissingColumns=True))
-    if years := LIVE_ACTUALS.slices_of(quoted):
-        write_rated(draft, draft.read(LIVE_ACTUALS, years), years)
+    if taken := Touched.by(quoted, "yr_qtr"):
+        write_rated(draft, draft.read(TRACED_ACTUALS, taken), quoted, taken)
 
 
 def _update_premium(batch: Batch) -> None:
     valid = releases.valid_forecasts(batch.rows.select(*FORECAST_RELEASES.names))
     outlooks = premium.release_outlooks(releases.newest(valid))
     quotes = batch.rows.where("rate_date IS NOT NULL").select("index_id", *QUOTE)
+    indices = Touched.by(batch.rows)
     latest = (
-        batch.draft.read(CURRENT_PREMIUM)
+        batch.draft.read(CURRENT_PREMIUM, indices)
         .unionByName(outlooks, allowMissingColumns=True)
         .unionByName(quotes, allowMissingColumns=True)
         .groupBy("index_id")
         .agg(F.max(F.struct(*OUTLOOK)).alias("outlook"), F.max(F.struct(*QUOTE)).alias("quote"))
         .select("index_id", "outlook.*", "quote.*")
     )
-    batch.draft.write(CURRENT_PREMIUM, latest.select("*", *yield_and_premium(F.col("fwd_op_eps"))))
+    batch.draft.write(CURRENT_PREMIUM, latest.select("*", *yield_and_premium(F.col("fwd_op_eps"))), indices)

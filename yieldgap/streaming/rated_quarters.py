@@ -5,16 +5,14 @@ whenever either changes: its latest quote among those that had arrived when its
 the rate that a batch job last gave it.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldgap.operators.merge import OPEN_QUARTER
 from yieldgap.schemas import QUARTER, RATES, STRING
+from yieldgap.sources.slices import Scope
 from yieldgap.sources.store import TRACED_ACTUALS, Draft, Table
 
-LIVE_ACTUALS = TRACED_ACTUALS.by_year_of("yr_qtr")
 QUOTE_LOG = Table("quote_log", RATES).plus(yr_qtr=STRING)
 # A quarter that a batch job made final keeps its rate for good.
 TAKES_QUOTES = f"({OPEN_QUARTER} OR arrived_at IS NOT NULL)"
@@ -26,15 +24,19 @@ def starting_rates(quarters: DataFrame, draft: Draft) -> DataFrame:
     return untouched.selectExpr(*QUARTER, "real_int_rate", f"bigint({draft.number}) AS quote_id")
 
 
-def write_rated(draft: Draft, quarters: DataFrame, years: Collection[int]) -> None:
-    """Replace some years of the history by ``quarters``, each with the rate that the log now gives it."""
+def write_rated(draft: Draft, quarters: DataFrame, due: DataFrame, scope: Scope) -> None:
+    """Replace some slices of the history by ``quarters``, and look up the rate of those among them that are ``due``.
+
+    All others, and those of which the log knows nothing, stay as they are, whichever quarters share their slice.
+    """
+    years = [year for _, year in scope.cells]
     logged = draft.read(QUOTE_LOG).where(F.col("yr_qtr").between(f"{min(years):04d}-Q1", f"{max(years):04d}-Q4"))
-    takers = quarters.where(TAKES_QUOTES).selectExpr(*QUARTER, f"if({OPEN_QUARTER}, NULL, arrived_at) AS closed_at")
+    takers = due.selectExpr(*QUARTER, f"if({OPEN_QUARTER}, NULL, arrived_at) AS closed_at")
     in_time = logged.join(takers, QUARTER).where("(arrived_at > closed_at) IS NOT TRUE")
     latest = in_time.groupBy(*QUARTER).agg(F.expr("max(struct(rate_date, quote_id, real_int_rate)) AS quote"))
     rated = {
         "real_int_rate": F.expr("nvl2(quote, quote.real_int_rate, real_int_rate)"),
-        "quote_id": F.expr("nvl2(quote.rate_date, quote.quote_id, NULL)"),
-        "rate_date": F.col("quote.rate_date"),
+        "quote_id": F.expr("nvl2(quote, nvl2(quote.rate_date, quote.quote_id, NULL), quote_id)"),
+        "rate_date": F.expr("nvl2(quote, quote.rate_date, rate_date)"),
     }
-    draft.write(LIVE_ACTUALS, quarters.join(latest, QUARTER, "left").withColumns(rated), years)
+    draft.write(TRACED_ACTUALS, quarters.join(latest, QUARTER, "left").withColumns(rated), scope)

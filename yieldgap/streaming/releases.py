@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldgap.operators import merge, releases
+from yieldgap.operators import releases
 from yieldgap.operators.merge import FINAL_QUARTER, OPEN_QUARTER
 from yieldgap.operators.releases import NEWEST
 from yieldgap.operators.skew import best_per
 from yieldgap.parallel import run_together
 from yieldgap.plans.feeds import INVALID_FORECASTS, INVALID_HISTORY
+from yieldgap.plans.updates import offer_releases
 from yieldgap.schemas import DATE, LONG, QUARTER, STRING, record
-from yieldgap.sources.store import TRACED_ESTIMATES, Store, Table
+from yieldgap.sources.slices import Slicing, Touched
+from yieldgap.sources.store import TRACED_ACTUALS, Store, Table
 from yieldgap.streaming.commit import Batch, commit_batches, quarantine
-from yieldgap.streaming.rated_quarters import LIVE_ACTUALS, QUOTE_LOG, starting_rates, write_rated
+from yieldgap.streaming.rated_quarters import QUOTE_LOG, starting_rates, write_rated
 
-LIVE_ESTIMATES = TRACED_ESTIMATES.by_year_of("vintage", index_buckets=4)
-NEWEST_HISTORY = Table("newest_history_release", record(index_id=STRING, file_date=DATE, release_id=LONG))
+NEWEST_HISTORY = Table("newest_history_release", record(index_id=STRING, file_date=DATE, release_id=LONG), Slicing())
 
 
 def follow_vintages(store: Store, forecast_releases: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -31,36 +32,35 @@ def follow_history(store: Store, history_releases: DataFrame, every: str | None
 
 
 def replace_vintages(batch: Batch) -> None:
-    """Rewrite only the slices in which a release of the batch wins a vintage."""
-    draft = batch.draft
-    winners = batch.keep(merge.newer_vintages(draft.read(LIVE_ESTIMATES), releases.newest_vintages(batch.rows)))
-    if slices := LIVE_ESTIMATES.slices_of(winners):
-        draft.write(LIVE_ESTIMATES, merge.replace_vintages(draft.read(LIVE_ESTIMATES, slices), winners), slices)
+    """Ask the stored holders which releases of a batch are news, and rewrite only the slices in which one wins."""
+    offer_releases(batch.draft, batch.rows, batch.keep)
 
 
 def upsert_quarters(batch: Batch) -> None:
     """Merge a batch's quarters, each with its rate. A batch job's open rows yield only to a newer release."""
     draft, valid = batch.draft, releases.valid_history(batch.rows)
+    if not (indices := Touched.by(valid)):
+        return
     # A release also ends open quarters that it does not mention.
-    at_stake = draft.read(LIVE_ACTUALS).where(OPEN_QUARTER).join(valid.select("index_id").distinct(), "index_id")
     news, at_stake = run_together(
         draft.store.spark,
         lambda: batch.keep(_first_published(releases.quarter_entries(valid))),
-        lambda: batch.keep(at_stake),
+        lambda: batch.keep(indices.within(draft.read(TRACED_ACTUALS, indices).where(OPEN_QUARTER))),
     )
     columns = NEWEST_HISTORY.schema.names
-    contenders = draft.read(NEWEST_HISTORY).union(valid.select(columns)).union(at_stake.select(columns))
-    years, *_ = run_together(
+    contenders = draft.read(NEWEST_HISTORY, indices).union(valid.select(columns)).union(at_stake.select(columns))
+    quarters, *_ = run_together(
         draft.store.spark,
-        lambda: LIVE_ACTUALS.slices_of(news.select("yr_qtr").union(at_stake.select("yr_qtr"))),
-        lambda: draft.write(NEWEST_HISTORY, releases.newest(contenders)),
+        lambda: Touched.by(news.select(QUARTER).union(at_stake.select(QUARTER)), "yr_qtr"),
+        lambda: draft.write(NEWEST_HISTORY, releases.newest(contenders), indices),
         lambda: draft.append(QUOTE_LOG, starting_rates(at_stake, draft)),
     )
-    if years:
-        newest = draft.read(NEWEST_HISTORY).selectExpr("index_id", "release_id AS newest_release")
-        best = _first_published(draft.read(LIVE_ACTUALS, years).unionByName(news, allowMissingColumns=True))
-        standing = best.join(newest, "index_id", "left").where(f"{FINAL_QUARTER} OR release_id <=> newest_release")
-        write_rated(draft, standing, years)
+    newest = indices.within(draft.read(NEWEST_HISTORY, indices))
+    newest = newest.selectExpr("index_id", "release_id AS newest_release", "true AS in_batch")
+    best = _first_published(draft.read(TRACED_ACTUALS, quarters).unionByName(news, allowMissingColumns=True))
+    stands = f"in_batch IS NULL OR {FINAL_QUARTER} OR release_id <=> newest_release"
+    standing = best.join(newest, "index_id", "left").where(stands)
+    write_rated(draft, standing, standing.where("in_batch AND arrived_at IS NOT NULL"), quarters)
 
 
 def _first_published(quarters: DataFrame) -> DataFrame:

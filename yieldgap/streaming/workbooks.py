@@ -1,8 +1,10 @@
 """Streams of raw workbooks, watched in one inbox folder per index.
 
-At each trigger the executors list the inboxes, and the work is that listing less what the store has recorded. Spark's
-file source would not do: it reports a path once, though a rate workbook is repaired in place and a halted file must
-come up again; it hides some names; and it lists and remembers all paths in one process.
+At each trigger the executors list the inboxes and compare each folder with its stored digest. Only where that differs
+is the listing held against what the store has recorded, so an idle trigger opens no manifest, ledger or workbook.
+
+Spark's file source would not do: it reports a path once, though a rate workbook is repaired in place and a halted file
+must come up again; it hides some names; and it lists and remembers all paths in one process.
 """
 
 from functools import partial
@@ -18,9 +20,10 @@ from yieldgap.plans.bookkeeping import archive_once
 from yieldgap.plans.refresh import Intake, archive_recorded
 from yieldgap.schemas import BOOLEAN, DATE, FILE, LONG, STRING, record
 from yieldgap.sources import inbox
-from yieldgap.sources.manifests import buckets_of, read_manifests
+from yieldgap.sources.manifests import read_manifests
 from yieldgap.sources.scratch import Materialize
 from yieldgap.sources.store import Store, Table
+from yieldgap.sources.watch import Watch
 from yieldgap.streaming.commit import Batch, commit_batches, ticks
 
 NEW_WORKBOOKS = Table(
@@ -60,20 +63,23 @@ def record_new_workbooks(
     archive = partial(archive_once, log=NEW_WORKBOOKS, archive_root=archive_root)
 
     def enter(batch: Batch) -> None:
-        draft, listed = batch.draft, inbox.list_inbox(store.spark, inbox_root).where(naming.is_earnings())
+        draft, keep, watch = batch.draft, batch.keep, Watch("ledger", batch.draft, naming)
         archive(draft)
-        unrecorded = batch.keep(listed.join(draft.read(NEW_WORKBOOKS), FILE, "left_anti"))
-        new = batch.keep(ledger.unseen(unrecorded, batch.keep(read_manifests(draft, buckets_of(unrecorded)))))
-        if not new.isEmpty():
-            draft.append(NEW_WORKBOOKS, _described(new, batch.keep))
+        listed = keep(inbox.list_inbox(store.spark, inbox_root).where(naming.is_earnings()))
+        if changed := watch.changes(listed, keep):
+            unrecorded = changed.within(listed).join(changed.within(draft.read(NEW_WORKBOOKS)), FILE, "left_anti")
+            new = keep(ledger.unseen(unrecorded, keep(read_manifests(draft, changed).drop("body"))))
+            if not new.isEmpty():
+                draft.append(NEW_WORKBOOKS, _described(new, keep))
+            watch.remember(listed)
 
     return commit_batches(ticks(store.spark), store, "inbox_ledger", [enter], archive, every)
 
 
 def _described(earnings_files: DataFrame, keep: Materialize) -> DataFrame:
     """Add to listed files whether each opens, and its dates by name and by content."""
-    may_date = (F.col("sheet") == AS_OF_ANCHOR.sheet) & F.col("col_no").isin(*sheets.DATE_COLUMNS)
-    decoded = keep(inbox.decode_workbooks(earnings_files).where(may_date | F.isnotnull("open_error")))
+    decoded = inbox.decode_workbooks(earnings_files, sheets=[AS_OF_ANCHOR.sheet])
+    decoded = keep(decoded.where(F.col("col_no").isin(*sheets.DATE_COLUMNS) | F.isnotnull("open_error")))
     dates = sheets.sheet_rows(inbox.opened_cells(decoded)).where("row_no = as_of_row").select(*FILE, "as_of")
     return (
         ledger.with_file_date(earnings_files)
