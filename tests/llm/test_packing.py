@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
 from yieldgap.llm import packing, queries, tokenizing
-from yieldgap.llm.bm25 import Corpus, InvertedIndex, TermCounts
-from yieldgap.llm.tokenizing import Encoder
+from yieldgap.llm.neighbours import search
+from yieldgap.llm.tokenizing import Encoder, tokenize
+from yieldgap.sources.scratch import materialize
 
 WORDS, BYTES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (queries.VOCABULARY, "byte_bpe_50k.json"))
 TOKENIZERS = {path: (Tokenizer.from_file(path), Encoder(path, 2)) for path in (WORDS, BYTES)}
@@ -58,17 +59,43 @@ def test_a_full_word_cache_changes_no_id(monkeypatch):
         assert len(encoder.words) < 100
 
 
-def test_scores_are_bm25():
-    docs = [[1, 1, 2, 3], [1, 4], [2, 2, 2, 5, 5, 1], [6]]
-    frequency = np.bincount([term for doc in docs for term in set(doc)])
-    counted = TermCounts(pa.array([np.array(doc, "<u2").tobytes() for doc in docs]), np.dtype("<u2"))
+def plain_bm25(texts):
+    """The score of every text for all words of every text, as a function of the two."""
+    docs = [Counter(text.split()) for text in texts]
+    frequency = Counter(word for doc in docs for word in doc)
+    # The end id counts as a word that every text has.
+    mean_length = sum(doc.total() + 1 for doc in docs) / len(docs)
 
-    def weight(term, doc):
-        rarity = math.log(1 + (4 - frequency[term] + 0.5) / (frequency[term] + 0.5))
-        return rarity * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / 3.25))
+    def score(seed, other):
+        damping = 1.2 * (0.25 + 0.75 * (docs[other].total() + 1) / mean_length)
+        shared = [(frequency[word], docs[other][word]) for word in docs[seed]] + [(len(docs), 1)]
+        return sum(math.log(1 + (len(docs) - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + damping) for df, tf in shared)
 
-    scores = InvertedIndex(counted, Corpus(np.dtype("<u2"), 4, 13, frequency)).scores(0, 32)
-    assert scores == pytest.approx([sum(weight(term, doc) for term in set(docs[0])) for doc in docs])
+    return score
+
+
+def searched(spark, texts, n_best, path=WORDS, **options):
+    """The hits of every twentieth text among all of them."""
+    encoder = TOKENIZERS[path][1]
+    tokens = materialize(tokenize(documents(spark, texts), encoder).withColumnRenamed("doc_id", "key"))
+    return search(tokens.where("key % 20 = 0"), tokens, encoder.word_edges(), n_best, materialize, **options).collect()
+
+
+def test_the_sharded_index_finds_the_best_documents_of_brute_force_bm25(spark):
+    draw, words = random.Random(0), sorted(set(prose(0, 500).replace(".", "").split()))
+    texts = [" ".join(draw.choices(words, k=draw.randint(2, 30))) for _ in range(1000)]
+    score, hits = plain_bm25(texts), searched(spark, texts, 8)
+    assert [hit.score for hit in hits] == pytest.approx([score(hit.seed, hit.key) for hit in hits], rel=0.02)
+    eighth = {seed: sorted(score(seed, other) for other in range(1000))[-8] for seed in range(0, 1000, 20)}
+    assert len(hits) == 8 * 50 and np.mean([score(hit.seed, hit.key) >= eighth[hit.seed] for hit in hits]) >= 0.97
+
+
+def test_a_seed_among_many_copies_meets_a_bounded_share_of_them_with_their_full_score(spark):
+    texts = ["the same few words"] * 2000
+    hits = searched(spark, texts, 2000, BYTES, shard_postings=32)
+    met = Counter(hit.seed for hit in hits)
+    assert len(met) == 100 and max(met.values()) < 64 and len({hit.key for hit in hits}) > 1000
+    assert len({hit.score for hit in hits}) == 1
 
 
 def test_the_query_packs_every_id_once_with_little_padding(spark, sample_dir):
@@ -82,6 +109,7 @@ def test_the_query_packs_every_id_once_with_little_padding(spark, sample_dir):
     assert done == {doc_id: len(some) for doc_id, some in ids.items()}
     filled = filled_lengths(pieces)
     assert max(filled.values()) == 4096 and filled.total() > 0.99 * 4096 * len(filled)
+    assert sum(number % packing.KINDS == packing.LOOSE for number in filled) < 0.1 * len(filled)
 
 
 def test_windows_hold_documents_of_one_topic(spark):
@@ -93,44 +121,25 @@ def test_windows_hold_documents_of_one_topic(spark):
     assert sum(len(found) == 1 for found in topics.values()) > 0.9 * len(topics)
 
 
-def test_windows_take_the_best_unused_neighbours_from_all_shards(spark):
-    draw, words = random.Random(0), prose(0, 400).split()
-    texts = [" ".join(draw.sample(words, draw.randint(2, 6))) for _ in range(600)]
-    ids = [ids_of(text) for text in texts]
-    terms = sorted({term for some in ids for term in some})
-    counts = np.array([[some.count(term) for term in terms] for some in ids])
-    frequency, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
-    rarity = np.log1p((len(ids) - frequency + 0.5) / (frequency + 0.5))
-    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
-    scores = (counts > 0) @ weights.T
-    assert (counts > 0).sum(axis=1).max() <= 32 and lengths.sum() > 15 * 400
-
-    pieces = packing.pack_documents(documents(spark, texts), Encoder(WORDS, 2), window=100, shard_tokens=400).collect()
-    seeds = {piece.sequence_id: piece.doc_id for piece in pieces if piece.offset == 0}
-    last_window = np.zeros(len(ids), np.int64)
-    np.maximum.at(last_window, [piece.doc_id for piece in pieces], [piece.sequence_id for piece in pieces])
-
-    def is_best(piece):
-        own = scores[seeds[piece.sequence_id]]
-        return own[piece.doc_id] >= own[last_window > piece.sequence_id].max(initial=0) - 1e-4
-
-    recall = np.mean([is_best(piece) for piece in pieces if piece.offset])
-    assert recall >= 0.99
-    filled = filled_lengths(pieces)
-    assert filled.total() == lengths.sum() and sum(length < 100 for length in filled.values()) <= 1
+def test_a_document_goes_to_its_best_bidder_and_a_seed_takes_its_best_first(spark):
+    seeds, unused = [(1, 4, 6, True), (2, 3, 7, True)], [(key, 9, 4, False) for key in (10, 11, 12, 13)]
+    pool = table(spark, "key long, doc_tokens long, left long, is_seed boolean", seeds + unused)
+    wishes = [(1, 10, 5.0, 1), (1, 11, 4.0, 2), (1, 12, 3.5, 3), (2, 11, 3.0, 1), (2, 12, 2.0, 2), (2, 13, 1.0, 3)]
+    hits = spark.createDataFrame(wishes, "seed long, key long, score double, place int")
+    assert sorted(packing._bid(hits, pool, 10).collect()) == [(10, 5, 4, 1, 4), (11, 5, 2, 1, 8), (13, 5, 4, 2, 3)]
 
 
 def test_odd_rows_and_a_large_group_of_copies_over_many_shards(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (2, ""), (3, prose(1, 2000))]
     rows += [(n, prose(2, 9)) for n in range(4, 600)]
-    packed = packing.pack_documents(table(spark, DOCUMENTS, rows), Encoder(WORDS, 2), window=50, shard_tokens=2000)
+    packed = packing.pack_documents(table(spark, DOCUMENTS, rows), Encoder(WORDS, 2), window=50)
     pieces, joined, expected = packed.collect(), defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         joined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     for doc_id, text in rows:
         expected[doc_id] += ids_of(text)
     assert joined == expected
-    assert max(Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0).values()) < 120
+    assert sum(length < 50 for length in filled_lengths(pieces).values()) <= 1
 
     filled, windows = filled_lengths(pieces), {row[0]: row for row in packing.sequences(packed, 50, pad_id=9).collect()}
     assert all(windows[one.sequence_id].ids[4 * one.offset :].startswith(one.ids) for one in pieces)

@@ -1,94 +1,125 @@
-"""BM25 retrieval with token ids as terms: statistics of the whole corpus, and the inverted index of one shard."""
+"""BM25 over the words of tokenized texts: the terms of some documents, and the statistics of a collection."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import chunks_by_size, flat_bytes, offsets_of, run_starts
+from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, run_starts
 
 K1, B = 1.2, 0.75
 CHUNK_BYTES = 1 << 19
+# Documents are counted by the leading bits of their terms, which bounds the statistics. Tasks add them up in ranges.
+BUCKET_BITS, RANGE_BITS = 24, 6
+# A count is kept in a byte, as its logarithm in so many steps for each doubling.
+STEPS = 7
+FREQUENCIES = np.append(0, np.exp2(np.arange(255) / STEPS).round())
+TALLY_BYTES, TASKS_PER_SUM = 8 << 20, 1000
+TALLIES = "range long, n_docs long, n_words long, buckets binary, counts binary"
+
+
+@dataclass(frozen=True)
+class Words:
+    """For each token id, whether it ``opens`` a word and whether it ``closes`` one."""
+
+    opens: np.ndarray
+    closes: np.ndarray
+    dtype: np.dtype
+
+    def terms(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A 32-bit hash of the ids of every word of some documents, and the number of words in each."""
+        data, offsets = flat_bytes(documents)
+        ids, offsets = data.view(self.dtype), offsets // self.dtype.itemsize
+        edges = np.append(self.opens.take(ids), True)
+        edges[1:] |= self.closes.take(ids)
+        edges[offsets] = True
+        starts = np.flatnonzero(edges)
+        # Each id is mixed with the one before it in its word, so that the sum over a word depends on their order.
+        mixed = ids + np.uint32(1)
+        mixed[1:] += mixed[:-1] * np.uint32(0x9E3779B1) * ~edges[1:-1]
+        for multiplier in (0x85EBCA6B, 0xC2B2AE35):
+            mixed *= np.uint32(multiplier)
+            mixed ^= mixed >> 15
+        sums = np.cumsum(mixed, dtype=np.uint32)[starts[1:] - 1]
+        return np.diff(sums, prepend=np.uint32(0)), np.diff(np.searchsorted(starts, offsets))
 
 
 class TermCounts:
     """The distinct terms of some documents, as ``docs``, ``terms`` and ``counts`` sorted by document."""
 
-    def __init__(self, documents: pa.Array, dtype: np.dtype):
-        data, offsets = flat_bytes(documents)
-        self.ids, self.offsets = data.view(dtype), offsets // dtype.itemsize
-        self.lengths = np.diff(self.offsets)
-        bits = 8 * dtype.itemsize
-        wide = np.uint32 if len(documents) << bits <= 1 << 32 else np.uint64
-        pairs = np.sort(np.repeat(np.arange(len(documents), dtype=wide) << bits, self.lengths) | self.ids)
+    def __init__(self, documents: pa.Array, words: Words):
+        terms, self.lengths = words.terms(documents)
+        pairs = np.sort(np.repeat(np.arange(len(documents)) << 32, self.lengths) | terms)
         firsts = np.flatnonzero(run_starts(pairs))
-        self.counts = np.diff(firsts, append=len(pairs)).astype(np.float32)
-        pairs = pairs[firsts]
-        self.docs, self.terms = (pairs >> bits).astype(np.int32), pairs.astype(dtype)
-        self.firsts = np.searchsorted(self.docs, np.arange(len(documents) + 1, dtype=np.int32))
+        self.counts, pairs = np.diff(firsts, append=len(pairs)), pairs[firsts]
+        self.docs, self.terms = pairs >> 32, pairs.astype(np.uint32)
+        self.buckets = self.terms >> (32 - BUCKET_BITS)
 
 
 @dataclass(frozen=True)
-class Corpus:
-    """What BM25 needs to know of all documents. Its size is that of the vocabulary."""
+class Collection:
+    """What BM25 needs to know of all indexed documents, in 16 MB: ``levels`` indexes :data:`FREQUENCIES` by bucket."""
 
-    dtype: np.dtype
     n_docs: int
-    n_tokens: int
-    doc_frequency: np.ndarray
+    n_words: int
+    levels: np.ndarray
 
     @classmethod
-    def measure(cls, tokens: DataFrame, dtype: np.dtype, n_ids: int) -> "Corpus":
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            docs, uses = np.zeros((2, n_ids), np.int64)
-            for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
-                counted = TermCounts(chunk["ids"], dtype)
-                docs += np.bincount(counted.terms, minlength=n_ids)
-                uses += np.bincount(counted.ids, minlength=n_ids)
-            terms = np.flatnonzero(docs)
-            yield pa.record_batch({"term": terms, "docs": docs[terms], "uses": uses[terms]})
-
-        counts = tokens.select("ids").mapInArrow(count, "term long, docs long, uses long")
-        terms, docs, uses = (column.to_numpy() for column in counts.groupBy("term").sum("docs", "uses").toArrow())
-        return cls(dtype, tokens.count(), int(uses.sum()), np.bincount(terms, docs, n_ids))
-
-    def weights(self, counted: TermCounts) -> np.ndarray:
-        """What each term of each document adds to the document's score when it is asked for."""
-        rarity = np.log1p((self.n_docs - self.doc_frequency + 0.5) / (self.doc_frequency + 0.5)).astype(np.float32)
-        damping = (K1 * (1 - B + B * counted.lengths * self.n_docs / self.n_tokens)).astype(np.float32)
-        return rarity[counted.terms] * counted.counts * (K1 + 1) / (counted.counts + damping[counted.docs])
-
-    def queries(self, counted: TermCounts, query_terms: int) -> Iterator[np.ndarray]:
-        """Each document's weightiest terms, among those that others have too."""
-        weights = self.weights(counted) * (self.doc_frequency > 1)[counted.terms]
-        for first, last in pairwise(counted.firsts.tolist()):
-            yield counted.terms[first:last][np.argsort(weights[first:last], kind="stable")[-query_terms:]]
-
-
-class InvertedIndex:
-    """For each term, the documents of a shard that have it and its weight in them."""
-
-    def __init__(self, counted: TermCounts, corpus: Corpus):
-        self.counted, self.corpus = counted, corpus
-        by_term = np.argsort(counted.terms, kind="stable")
-        # Views of memory are joined far faster than small arrays are.
-        docs, weights = memoryview(counted.docs[by_term]), memoryview(corpus.weights(counted)[by_term])
-        n_postings = np.bincount(counted.terms, minlength=len(corpus.doc_frequency))
-        firsts = offsets_of(n_postings).tolist()
-        self.posted_docs, self.posted_weights = [b""] * len(n_postings), [b""] * len(n_postings)
-        for term in np.flatnonzero(n_postings).tolist():
-            postings = slice(firsts[term], firsts[term + 1])
-            self.posted_docs[term], self.posted_weights[term] = docs[postings], weights[postings]
-
-    def search(self, terms: list[int]) -> np.ndarray:
-        """Every document's score for a query, which may come from any shard."""
-        docs = np.frombuffer(b"".join([self.posted_docs[term] for term in terms]), np.int32)
-        weights = np.frombuffer(b"".join([self.posted_weights[term] for term in terms]), np.float32)
-        return np.bincount(docs, weights, len(self.counted.lengths)).astype(np.float32)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the query of one of them."""
-        return self.search(next(islice(self.corpus.queries(self.counted, query_terms), seed, None)).tolist())
+    def measure(cls, documents: DataFrame, words: Words) -> "Collection":
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks_by_size(batches, "ids", TALLY_BYTES):
+                parts = (TermCounts(part["ids"], words) for part in chunks_by_size([chunk], "ids", CHUNK_BYTES))
+                buckets, lengths = map(np.concatenate, zip(*((part.buckets, part.lengths) for part in parts)))
+                found = np.unique(buckets, return_counts=True)
+                yield _tallies(np.arange(1 << RANGE_BITS), len(chunk), lengths.sum(), *found)
+
+        tallies = documents.select("ids").mapInArrow(tally, TALLIES)
+        for n_sums in dict.fromkeys((len(documents.inputFiles()) // TASKS_PER_SUM + 1, 1)):
+            spread = tallies.withColumn("sum", F.pmod(F.spark_partition_id(), n_sums))
+            tallies = spread.groupBy("range", "sum").applyInArrow(_add_up, TALLIES)
+        total = tallies.toArrow().combine_chunks()
+        levels = np.zeros(1 << BUCKET_BITS, np.uint8)
+        for batch in total.to_batches():
+            buckets, counts = _unpacked(batch)
+            levels[buckets] = (1 + STEPS * np.log2(counts)).round().clip(max=255)
+        return cls(*(max(total[name].to_pylist(), default=0) for name in ("n_docs", "n_words")), levels)
+
+    def weights(self, counted: TermCounts, chosen: np.ndarray) -> np.ndarray:
+        """What the chosen terms of some documents add to their scores when they are asked for."""
+        frequencies, counts = FREQUENCIES[self.levels[counted.buckets[chosen]]], counted.counts[chosen]
+        rarity = np.log((self.n_docs + 1) / (frequencies.clip(max=self.n_docs) + 0.5))
+        damping = K1 * (1 - B + B * counted.lengths[counted.docs[chosen]] * self.n_docs / self.n_words)
+        return rarity * counts * (K1 + 1) / (counts + damping)
+
+    def rarest(self, counted: TermCounts, n_terms: int) -> np.ndarray:
+        """Of each document, the terms that can add most to a score: the rarest that the collection has at all."""
+        levels = self.levels[counted.buckets]
+        present = np.flatnonzero(levels)
+        in_order = np.sort((counted.docs[present] << 8 | levels[present]) << 32 | present).astype(np.uint32)
+        docs = counted.docs[in_order]
+        return in_order[np.arange(len(docs)) - np.searchsorted(docs, np.arange(len(counted.lengths)))[docs] < n_terms]
+
+
+def _tallies(ranges: np.ndarray, n_docs: int, n_words: int, buckets: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """A row of packed counts for each range. Every row repeats the totals of the documents that it stands for."""
+    offsets = np.append(np.searchsorted(buckets, ranges << (BUCKET_BITS - RANGE_BITS)), len(buckets))
+    totals = {"range": ranges, "n_docs": np.full(len(ranges), n_docs), "n_words": np.full(len(ranges), n_words)}
+    packed = {"buckets": buckets.astype(np.uint32), "counts": counts.astype(np.float32)}
+    return pa.record_batch(totals | {name: binary_array(values, offsets) for name, values in packed.items()})
+
+
+def _unpacked(tallies: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return flat_bytes(tallies["buckets"])[0].view(np.uint32), flat_bytes(tallies["counts"])[0].view(np.float32)
+
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number, size = key[0].as_py(), 1 << (BUCKET_BITS - RANGE_BITS)
+    sums, n_docs, n_words = np.zeros(size), 0, 0
+    for batch in batches:
+        buckets, counts = _unpacked(batch)
+        sums += np.bincount(buckets % size, counts, size)
+        n_docs, n_words = n_docs + batch["n_docs"].sum().as_py(), n_words + batch["n_words"].sum().as_py()
+    yield _tallies(np.array([number]), n_docs, n_words, number * size + np.flatnonzero(sums), sums[sums > 0])

@@ -1,135 +1,88 @@
-"""The exact best BM25 neighbours of a block of seeds, among all the documents of a corpus that are still unused.
+"""The BM25 neighbours of many seed documents, from an inverted index that is sharded by term.
 
-Every query goes to every shard of the index. A task keeps the best hits of its shards, and Spark merges those of all
-tasks. Once the unused documents are no more than one shard, they are fetched and searched without further jobs.
+A query goes only to the shards of its own terms, and only the postings that some query asks for are made. A term with
+very many postings, as in a large group of copies, is salted: its documents are dealt out over several shards, and each
+seed reads one of them. All terms deal alike, so the documents that a seed meets there have their full score. The work
+for a seed is therefore bounded, and its scores are exact as long as none of its terms is salted.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from yieldgap.llm.arrays import chunks_by_size, offsets_of
-from yieldgap.llm.bm25 import CHUNK_BYTES, Corpus, InvertedIndex, TermCounts
-from yieldgap.parallel import task_count
+from yieldgap.llm.arrays import chunks_by_size
+from yieldgap.llm.bm25 import BUCKET_BITS, CHUNK_BYTES, FREQUENCIES, Collection, TermCounts, Words
+from yieldgap.llm.frames import share
 from yieldgap.sources.scratch import Materialize
 
-SHARDS_AT_ONCE = 4
-# A key from ``monotonically_increasing_id`` has the row in these low bits, and the partition above them.
-ROW_BITS = 33
-CATALOGUE = "key long, ticket long, length long, query binary"
-HITS = "query long, wanted long, ranks array<long>, docs array<long>"
-
-
-class Query(NamedTuple):
-    terms: np.ndarray
-    salt: int
-    wanted: int
-
-
-class Shard:
-    """The index of some documents, which have the numbers ``docs`` in the corpus."""
-
-    def __init__(self, rows: pa.RecordBatch, corpus: Corpus):
-        self.index = InvertedIndex(TermCounts(rows["ids"], corpus.dtype), corpus)
-        self.docs, self.tickets = rows["doc"].to_numpy(), rows["ticket"].to_numpy()
-
-    def improve(self, query: Query, best: np.ndarray, allowed: np.ndarray | bool = True) -> np.ndarray:
-        """Merge this shard's hits into the ``best`` so far: a row of falling ranks, and a row of their documents.
-
-        A rank is the bits of a score, followed by bits that break ties differently for each seed, so that copies of
-        one text do not all ask for the same few others.
-        """
-        scores = self.index.search(query.terms.tolist()).view(np.int32)
-        least = int(best[0, -1]) >> 32 if best.shape[1] == query.wanted else 0
-        hits = ((scores >= least) & allowed).nonzero()[0]
-        if not len(hits):
-            return best
-        if len(hits) > 4 * query.wanted:
-            hits = hits[scores[hits] >= np.partition(scores[hits], -query.wanted)[-query.wanted]]
-        ranks = scores[hits].astype(np.int64) << 32 | (self.tickets[hits] ^ query.salt) & 0xFFFFFFFF
-        merged = np.concatenate([best, [ranks, self.docs[hits]]], axis=1)
-        return merged[:, merged[0].argsort()[::-1][: query.wanted]]
-
-
-class Neighbours:
-    """Searches a materialized table of ``key``, ``ticket`` and ``ids``. Documents are numbered in the order of keys.
-
-    The ``keys``, ``tickets`` and ``lengths`` of all documents are held here; their ids and queries stay in tables.
+QUERY_TERMS = 32
+SHARD_POSTINGS = 64
+# Weights are whole multiples of one over this, so that a score does not depend on the order of its sum.
+SCALE = 1 << 16
+
+
+def search(
+    seeds: DataFrame,
+    documents: DataFrame,
+    words: Words,
+    n_best: int,
+    keep: Materialize,
+    query_terms: int = QUERY_TERMS,
+    shard_postings: int = SHARD_POSTINGS,
+) -> DataFrame:
+    """The ``n_best`` documents for each ``seed``, as their ``key``, ``score`` and ``place`` from 1.
+
+    Both tables have a unique ``key`` and binary ``ids``. A seed asks for those ``query_terms`` of its words that are
+    rarest among the documents. Each seed breaks ties in its own way, so that copies do not all want the same few.
     """
-
-    def __init__(self, tokens: DataFrame, corpus: Corpus, query_terms: int, shard_tokens: int, keep: Materialize):
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
-                counted = TermCounts(chunk["ids"], corpus.dtype)
-                queries = [terms.tobytes() for terms in corpus.queries(counted, query_terms)]
-                yield pa.record_batch([chunk["key"], chunk["ticket"], counted.lengths, queries], schema.names)
-
-        schema, self.spark = StructType.fromDDL(CATALOGUE), tokens.sparkSession
-        self.tokens, self.corpus, self.shard_tokens = tokens.select("key", "ticket", "ids"), corpus, shard_tokens
-        self.catalogue = keep(self.tokens.mapInArrow(describe, schema))
-        listed = self.catalogue.drop("query").toArrow().sort_by("key")
-        self.keys, self.tickets, self.lengths = (column.to_numpy() for column in listed)
-        self.last_shard, self.last_terms = None, {}
-
-    def fit_one_shard(self, unused: np.ndarray) -> bool:
-        return self.last_shard is not None or self.lengths[unused].sum() <= self.shard_tokens
-
-    def best(self, wanted: dict[int, int], unused: np.ndarray) -> list[np.ndarray]:
-        """For each seed, the ``wanted`` number of ``unused`` documents, best first. None may become unused again."""
-        if self.last_shard is None and self.fit_one_shard(unused):
-            self.last_shard, self.last_terms = self._fetch(unused), self._terms(np.flatnonzero(unused).tolist())
-        terms = self.last_terms if wanted.keys() <= self.last_terms.keys() else self._terms(list(wanted))
-        queries = [Query(terms[seed], int(self.tickets[seed]), count) for seed, count in wanted.items()]
-        if self.last_shard is None:
-            return self._search_all_shards(queries, unused)
-        return [self.last_shard.improve(query, _no_hits(), unused[self.last_shard.docs])[1] for query in queries]
-
-    def _terms(self, docs: list[int]) -> dict[int, np.ndarray]:
-        keys = self.spark.createDataFrame(pa.table({"key": self.keys[docs]}))
-        found = self.catalogue.join(F.broadcast(keys), "key").select("key", "query").toArrow().sort_by("key")
-        return dict(zip(sorted(docs), (np.frombuffer(query.as_py(), self.corpus.dtype) for query in found["query"])))
-
-    def _fetch(self, unused: np.ndarray) -> Shard:
-        rows = self.tokens.mapInArrow(Selection(self.keys, unused).rows, "ticket long, ids binary, doc long")
-        return Shard(pa.concat_batches(rows.toArrow().to_batches()), self.corpus)
-
-    def _search_all_shards(self, queries: list[Query], unused: np.ndarray) -> list[np.ndarray]:
-        corpus, selection = self.corpus, Selection(self.keys, unused)
-        most_bytes = SHARDS_AT_ONCE * self.shard_tokens * corpus.dtype.itemsize
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = [_no_hits()] * len(queries)
-            for rows in chunks_by_size(selection.rows(batches), "ids", most_bytes):
-                best = list(map(Shard(rows, corpus).improve, queries, best))
-            offsets = offsets_of([hits.shape[1] for hits in best])
-            ranks, docs = (pa.ListArray.from_arrays(offsets, row) for row in np.concatenate(best, axis=1))
-            wanted = [query.wanted for query in queries]
-            yield pa.record_batch({"query": np.arange(len(queries)), "wanted": wanted, "ranks": ranks, "docs": docs})
-
-        hits = self.tokens.coalesce(task_count(self.spark)).mapInArrow(search, HITS)
-        in_order = "sort_array(flatten(collect_list(arrays_zip(ranks, docs))), false)"
-        merged = hits.groupBy("query").agg(F.expr(f"slice({in_order}.docs, 1, int(max(wanted))) AS docs"))
-        return list(merged.toArrow().sort_by("query")["docs"].to_numpy())
-
-
-class Selection:
-    """Some of the documents, as one bit for each, which is all that tasks need to pick and number them."""
-
-    def __init__(self, keys: np.ndarray, selected: np.ndarray):
-        self.firsts, self.bits = offsets_of(np.bincount(keys >> ROW_BITS)), np.packbits(selected, bitorder="little")
-
-    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            partitions, rows = np.divmod(batch["key"].to_numpy(), 1 << ROW_BITS)
-            docs = self.firsts[partitions] + rows
-            selected = (self.bits[docs >> 3] >> (docs & 7) & 1).astype(bool)
-            yield batch.drop_columns("key").append_column("doc", pa.array(docs)).filter(selected)
-
-
-def _no_hits() -> np.ndarray:
-    return np.zeros((2, 0), np.int64)
+    spark = documents.sparkSession
+    collection = share(spark, Collection.measure(documents, words))
+
+    def shards(chunk: pa.RecordBatch, counted: TermCounts, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the chosen terms of some documents: the shard, as a salt above the term, and the document's key."""
+        n_shards = np.exp2(np.ceil(np.log2((FREQUENCIES / shard_postings).clip(1, 1 << 31)))).astype(np.int64)
+        docs, levels = counted.docs[chosen], collection.value.levels[counted.buckets[chosen]]
+        salts = chunk["salt"].to_numpy()[docs] % n_shards[levels]
+        return salts << 32 | counted.terms[chosen], chunk["key"].to_numpy()[docs]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
+            counted = TermCounts(chunk["ids"], words)
+            chosen = collection.value.rarest(counted, query_terms)
+            yield pa.record_batch([*shards(chunk, counted, chosen)], ["shard", "seed"])
+
+    queries = keep(_salted(seeds).mapInArrow(ask, "shard long, seed long"))
+    asked = share(spark, _asked_buckets(queries))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
+            counted = TermCounts(chunk["ids"], words)
+            chosen = np.flatnonzero(asked.value[counted.buckets >> 3] >> (counted.buckets & 7) & 1)
+            weights = (SCALE * collection.value.weights(counted, chosen)).astype(np.int32)
+            yield pa.record_batch([*shards(chunk, counted, chosen), weights], ["shard", "key", "weight"])
+
+    postings = _salted(documents).mapInArrow(post, "shard long, key long, weight int")
+    matches = postings.join(queries.hint("shuffle_hash"), "shard").drop("shard").repartition("seed")
+    scores = matches.groupBy("seed", "key").agg((F.sum("weight") / SCALE).alias("score"))
+    place = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), F.xxhash64("seed", "key")))
+    hits = keep(scores.withColumn("place", place).where(F.col("place") <= n_best))
+    for broadcast in (collection, asked):
+        broadcast.destroy()
+    return hits
+
+
+def _salted(documents: DataFrame) -> DataFrame:
+    return documents.select("key", F.xxhash64("key").alias("salt"), "ids")
+
+
+def _asked_buckets(queries: DataFrame) -> np.ndarray:
+    """One bit for each bucket of terms, which is set if any query has one of them."""
+    bucket = f"shiftright(shard & {2**32 - 1}, {32 - BUCKET_BITS})"
+    found = queries.groupBy(F.expr(f"{bucket} DIV 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bucket} % 64)))"))
+    places, bits = (column.to_numpy() for column in found.toArrow())
+    bitmap = np.zeros(1 << BUCKET_BITS >> 6, "<i8")
+    bitmap[places] = bits
+    return bitmap.view(np.uint8)

@@ -1,66 +1,68 @@
 """Packing related documents into training sequences by lexical retrieval (Staniszewski et al., 2023).
 
-A seed opens a window and its best unused BM25 neighbours in the whole corpus fill it. The one that overflows is cut,
-and its rest is first in line to seed another window. Seeds search in blocks, and then fill their windows in turn. One
-whose neighbours were taken meanwhile asks for more with the next block, so only the last window has any padding.
+Windows are filled in a few waves, all on the executors. The longest unused documents become seeds and open a window
+each. An index of all other unused documents gives every seed its BM25 neighbours. Each of these goes to the seed that
+scores it highest, and a seed takes what it has won, best first, until its window is full. The one that overflows is cut,
+and its rest stays unused. A window that is not full searches again in the next wave, in an index of what is left.
+
+The little that is still loose at the end, open windows included, is laid end to end. So only one sequence has padding.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, count, islice
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldgap.llm.arrays import binary_array, flat_bytes
-from yieldgap.llm.bm25 import Corpus
-from yieldgap.llm.neighbours import Neighbours
+from yieldgap.llm.bm25 import Words
+from yieldgap.llm.frames import BROADCAST_BYTES, broadcast_if_small
+from yieldgap.llm.neighbours import QUERY_TERMS, search
 from yieldgap.llm.tokenizing import Encoder, tokenize
-from yieldgap.sources.scratch import materialize, new_folder, workspace
+from yieldgap.operators.skew import OrderedChunks, best_per
+from yieldgap.sources.scratch import Materialize, materialize, workspace
+
+log = logging.getLogger(__name__)
 
-PLACE = np.dtype([(name, np.int64) for name in ("key", "start", "length", "doc_tokens", "number", "offset")])
-PLACES_PER_WRITE = 1 << 17
-HITS_PER_BLOCK = 1 << 20
-# A seed asks for neighbours enough for so many windows, and for so many times more whenever they run out.
-SURPLUS = 8
+# A wave opens windows with room for this share of the unused tokens, so that seeds have a choice.
+DEMAND = 0.6
+# A seed asks for so many times the neighbours that fill an average room, and bids so many times among them.
+SURPLUS, BIDDING_ROUNDS = 8, 3
+# The waves end when this share of all tokens is loose, or when one has settled less than that share of what was.
+LOOSE_SHARE, LEAST_PROGRESS = 0.08, 0.25
+PLACE = ["key", "start", "length", "sequence_id", "offset"]
+# The low bits of a sequence's id tell whether a seed opened it, one long document fills it, or it holds loose ends.
+SEEDED, WHOLE, LOOSE, KINDS = 0, 1, 2, 4
 
 
 def pack_documents(
-    documents: DataFrame, encoder: Encoder, window: int = 4096, query_terms: int = 32, shard_tokens: int = 2_000_000
+    documents: DataFrame, encoder: Encoder, window: int = 4096, query_terms: int = QUERY_TERMS
 ) -> DataFrame:
     """One row per piece of a document: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``, its ``ids``
     (little-endian, 32 bits each), and its ``offset`` in the sequence ``sequence_id``.
 
-    Every id lies in exactly one piece. A null or empty text is just the end id, and repeated rows are packed as
-    often as they occur. Ties go by a hash of id and text, so a rerun gives the same sequences. Those that share the
-    high 32 bits of their ``sequence_id`` hold at most about ``shard_tokens``.
+    Every id lies in exactly one piece. A long text fills whole windows before its rest joins the others. A null or
+    empty text is just the end id, and repeated rows are packed as often as they occur. Ties go by a row's place in its
+    partition, so the same partitions give the same sequences.
     """
-    spark, dtype = documents.sparkSession, encoder.dtype
-    marks = {"key": F.monotonically_increasing_id(), "ticket": F.xxhash64("doc_id", "ids")}
+    dtype = encoder.dtype
+    marks = {"key": F.monotonically_increasing_id(), "doc_tokens": F.expr(f"octet_length(ids) DIV {dtype.itemsize}")}
     tokens = materialize(tokenize(documents, encoder).withColumns(marks))
-    corpus, location = Corpus.measure(tokens, dtype, encoder.n_ids), new_folder(spark, "places")
-    with workspace(spark) as keep:
-        places = _fill_windows(Neighbours(tokens, corpus, query_terms, shard_tokens, keep), window)
-        while True:
-            some = np.fromiter(islice(places, PLACES_PER_WRITE), PLACE)
-            written = spark.createDataFrame(pa.table({name: some[name] for name in PLACE.names}))
-            written.write.mode("append").parquet(location)
-            if len(some) < PLACES_PER_WRITE:
-                break
+    with workspace(documents.sparkSession) as keep:
+        seeded, loose = _fill_windows(tokens.drop("doc_id"), encoder.word_edges(), window, query_terms, keep)
+        places = materialize(seeded.union(_end_to_end(loose, window)).union(keep(_whole_windows(tokens, window))))
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["ids"])
             yield batch.set_column(3, "ids", binary_array(data.view(dtype).astype("<u4"), offsets // dtype.itemsize))
 
-    per_shard = max(1, shard_tokens // window)
     ids = f"substring(ids, int(start * {dtype.itemsize} + 1), int(length * {dtype.itemsize})) AS ids"
-    sequence_id = f"shiftleft(number DIV {per_shard}, 32) + number % {per_shard} AS sequence_id"
-    placed = tokens.join(spark.read.schema(written.schema).parquet(location).hint("shuffle_hash"), "key")
-    pieces = placed.selectExpr("doc_id", "start", "length", ids, "doc_tokens", sequence_id, "offset")
+    placed = tokens.join(broadcast_if_small(places, 48), "key")
+    pieces = placed.selectExpr("doc_id", "start", "length", ids, "doc_tokens", "sequence_id", "offset")
     return pieces.mapInArrow(widen, pieces.schema)
 
 
@@ -73,54 +75,111 @@ def sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFra
     return pieces.groupBy("sequence_id").agg(padded.alias("ids"), in_order.length.alias("piece_lengths"))
 
 
-@dataclass
-class _Window:
-    seed: int
-    wanted: int
-    number: int | None = None
-    filled: int = 0
-
-
-def _fill_windows(neighbours: Neighbours, size: int) -> Iterator[tuple]:
-    """The ``PLACE`` of every piece. Each piece after a window's first is its seed's best unused neighbour."""
-    lengths, numbers, waiting = neighbours.lengths, count(), []
-    left, pool = lengths.copy(), np.argsort(neighbours.tickets, kind="stable")
-    while len(pool := pool[left[pool] > 0]):
-        unused = left > 0
-        # A window's seed, filling and overflow each use up one window of this supply at most, so all can be filled.
-        supply = int(np.minimum(left[pool], size).sum())
-        at_once = 1 if neighbours.fit_one_shard(unused) else max(1, supply // (3 * size))
-        cut_first = pool[np.argsort(left[pool] == lengths[pool], kind="stable")]
-        wanted = SURPLUS * math.ceil(size * len(pool) / supply)
-        fresh = (_Window(seed, wanted) for seed in cut_first[: max(0, at_once - len(waiting))].tolist())
-        block = list(_one_block(chain(waiting, fresh)))
-        waiting = waiting[len(block) :]
-        for window, best in zip(block, neighbours.best({window.seed: window.wanted for window in block}, unused)):
-            if not window.filled and not left[window.seed]:
-                continue
-            for doc in chain([window.seed], best):
-                if not left[doc]:
-                    continue
-                if window.number is None:
-                    window.number = next(numbers)
-                key, total = neighbours.keys[doc], lengths[doc]
-                length = min(left[doc], size - window.filled)
-                yield key, total - left[doc], length, total, window.number, window.filled
-                left[doc] -= length
-                window.filled += length
-                while left[doc] >= size:
-                    yield key, total - left[doc], size, total, next(numbers), 0
-                    left[doc] -= size
-                if window.filled == size:
-                    break
-            else:
-                window.wanted = min(SURPLUS * window.wanted, len(pool))
-                waiting.append(window)
-
-
-def _one_block(windows: Iterator[_Window]) -> Iterator[_Window]:
-    """The first windows, whose hits are few enough to be collected together. The others get a later block."""
-    room = HITS_PER_BLOCK
-    while room > 0 and (window := next(windows, None)):
-        room -= window.wanted
-        yield window
+class _Stock:
+    """The totals of a pool, by document length. Lengths from a window on count as one, which bounds their number."""
+
+    def __init__(self, pool: DataFrame, window: int):
+        self.window, self.size = window, F.least("doc_tokens", F.lit(window))
+        totals = pool.groupBy("is_seed", self.size).agg(F.count("*"), F.sum("left")).collect()
+        self.classes = sorted((row[1:] for row in totals if not row.is_seed), reverse=True)
+        self.n_unused, self.unused = (sum(row[at] for row in self.classes) for at in (1, 2))
+        self.n_open, self.room = (sum(row[at] for row in totals if row.is_seed) for at in (2, 3))
+        self.loose = self.unused + self.n_open * window - self.room
+
+    def open_windows(self) -> Column:
+        """Tell which documents become seeds, longest first until their rooms meet the demand, and count them as such."""
+        chosen = F.lit(False)
+        for size, count, tokens in self.classes:
+            room = count * self.window - tokens
+            share = min(max((DEMAND * self.unused - self.room) / (room + DEMAND * tokens), 0), 1)
+            self.n_unused, self.unused = self.n_unused - share * count, self.unused - share * tokens
+            self.n_open, self.room = self.n_open + share * count, self.room + share * room
+            if share < 1:
+                drawn = F.pmod(F.xxhash64("key", F.lit(self.loose)), 1 << 32) < share * (1 << 32)
+                chosen = (self.size > size) | (self.size == size) & drawn
+                break
+        return chosen & ~F.col("is_seed")
+
+    def documents_per_room(self) -> int:
+        return math.ceil(self.room / self.n_open * self.n_unused / self.unused)
+
+
+def _fill_windows(
+    tokens: DataFrame, words: Words, window: int, query_terms: int, keep: Materialize
+) -> tuple[DataFrame, DataFrame]:
+    """The places of the pieces in full windows, and the pieces that are still loose.
+
+    The *pool* has the unused documents, with the tokens that are ``left`` of each, and the seeds of open windows,
+    with the room that is ``left`` in each.
+    """
+    pool = tokens.withColumns({"left": F.col("doc_tokens") % window, "is_seed": F.lit(False)}).where("left > 0")
+    placed, stock, loose_before = [_rests(pool).limit(0)], _Stock(pool, window), math.inf
+    negligible = max(LOOSE_SHARE * stock.loose, window)
+    while stock.unused and negligible < stock.loose < (1 - LEAST_PROGRESS) * loose_before:
+        is_small, opens = (stock.n_open + stock.n_unused) * 24 <= BROADCAST_BYTES, stock.open_windows()
+        placed.append(_rests(pool.where(opens)))
+        left = F.when(opens, window - F.col("left")).otherwise(F.col("left"))
+        pool = pool.withColumns({"left": left, "is_seed": opens | F.col("is_seed")})
+        n_best = SURPLUS * stock.documents_per_room()
+        hits = search(pool.where("is_seed"), pool.where("NOT is_seed"), words, n_best, keep, query_terms)
+
+        taken = keep(_bid(hits, pool, window))
+        for _ in range(BIDDING_ROUNDS - 1):
+            taken = taken.union(keep(_bid(hits, _after(pool, taken, is_small), window)))
+        placed.append(taken)
+        pool = keep(_after(pool, taken, is_small))
+        stock, loose_before = _Stock(pool, window), stock.loose
+        log.info("%d unused documents have %d tokens for %d open windows", stock.n_unused, stock.unused, stock.n_open)
+
+    pieces, still_open = reduce(DataFrame.union, placed), pool.where("is_seed").selectExpr("key AS seed")
+    full = pieces.join(still_open, "seed", "left_anti").withColumn("sequence_id", F.col("seed") * KINDS + SEEDED)
+    return full.select(PLACE), pieces.join(still_open, "seed", "left_semi").unionByName(_rests(pool.where("NOT is_seed")))
+
+
+def _rests(unused: DataFrame) -> DataFrame:
+    """What is left of each document, as the first piece of a window of its own."""
+    return unused.selectExpr("key", "doc_tokens - left AS start", "left AS length", "key AS seed", "0L AS offset")
+
+
+def _bid(hits: DataFrame, pool: DataFrame, window: int) -> DataFrame:
+    """The pieces that seeds take in one round. What a seed wins but has no room for is free again in the next."""
+    rooms = pool.where("is_seed").selectExpr("key AS seed", "left AS room")
+    unused = pool.where("NOT is_seed").select("key", "doc_tokens", "left")
+    ahead = F.sum("left").over(Window.partitionBy("seed").orderBy("place")) - F.col("left")
+    won = best_per(hits.join(rooms, "seed"), ["key"], "score", "-place", "xxhash64(seed, key)").join(unused, "key")
+    fitting = won.withColumn("ahead", ahead).where("ahead < room")
+    length, offset = "least(left, room - ahead) AS length", f"{window} - room + ahead AS offset"
+    return fitting.selectExpr("key", "doc_tokens - left AS start", length, "seed", offset)
+
+
+def _after(pool: DataFrame, taken: DataFrame, is_small: bool) -> DataFrame:
+    """The pool once these pieces have left their documents and entered their windows."""
+    moved = taken.selectExpr("explode(array(key, seed)) AS key", "length").groupBy("key").agg(F.sum("length").alias("n"))
+    changed = pool.join(F.broadcast(moved) if is_small else moved, "key", "left")
+    return changed.withColumn("left", F.col("left") - F.zeroifnull("n")).drop("n").where("left > 0")
+
+
+def _whole_windows(tokens: DataFrame, window: int) -> DataFrame:
+    starts = tokens.where(F.col("doc_tokens") >= window).selectExpr(
+        "key", f"explode(sequence(0L, doc_tokens - {window}, {window}L)) AS start", f"{window}L AS length"
+    )
+    return starts.selectExpr("*", f"monotonically_increasing_id() * {KINDS} + {WHOLE} AS sequence_id", "0L AS offset")
+
+
+def _end_to_end(pieces: DataFrame, window: int) -> DataFrame:
+    """Lay pieces in one line by a running sum, those of one window together, and cut that line into windows."""
+    chunks = OrderedChunks(["line"], ["seed", "offset"])
+    line = chunks.split(pieces.withColumn("line", F.lit(0)))
+    line = chunks.carry(line, ahead=F.sum(F.sum("length")).over(chunks.earlier))
+    return (
+        line.withColumn("first", F.zeroifnull("ahead") + F.sum("length").over(chunks.within) - F.col("length"))
+        .selectExpr("*", f"explode(sequence(first DIV {window}, (first + length - 1) DIV {window})) AS number")
+        .selectExpr("*", f"greatest(first, number * {window}) AS cut")
+        .selectExpr(
+            "key",
+            "start + cut - first AS start",
+            f"least(first + length, (number + 1) * {window}) - cut AS length",
+            f"number * {KINDS} + {LOOSE} AS sequence_id",
+            f"cut % {window} AS offset",
+        )
+    )

@@ -1,16 +1,19 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, offsets_of, spread
+from yieldgap.llm.bm25 import Words
 from yieldgap.llm.frames import share, whole_text
 
 CHUNK_BYTES = 4 << 20
@@ -22,6 +25,9 @@ BYTE_CLASSES = bytes(
     for byte in (bytes([value]) for value in range(256))
 )
 PROBE = " Two  words,\tdon't\r\n\nstop... at 3.14;\x0bé\x0c(x.y)!? or:z "
+PLAIN_PROBE = ["Two", "words", "THE", ascii_letters, *ascii_letters]
+# How vocabularies mark the token that ends a word, or one that follows a blank or a line break.
+WORD_END, WORD_STARTS = "</w>", ("Ġ", "Ċ", "▁")
 
 
 class Encoder:
@@ -39,6 +45,11 @@ class Encoder:
         self.n_ids = max(*self.tokenizer.get_vocab().values(), end_id) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self.words, self.ids, self.offsets = pa.array([], pa.binary()), np.zeros(0, self.dtype), np.zeros(1, np.int64)
+        self.closes_word = self._ids_that(lambda token: token.endswith(WORD_END))
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = WhitespaceSplit()
+        plain = pa.array(PLAIN_PROBE, pa.binary())
+        self.has_shortcut = all(map(np.array_equal, self._encode_plain(plain), self._encode_whole(plain)))
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([PROBE + " ".join(added)], pa.binary())
         self.by_words = np.array_equal(self._encode_by_words(probe)[0], self._encode_whole(probe)[0])
@@ -48,6 +59,25 @@ class Encoder:
         ids, offsets = self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
         return binary_array(np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
 
+    def word_edges(self) -> Words:
+        """Where words begin and end among the ids. In a vocabulary that marks neither, every token is a word."""
+        if self.closes_word.any():
+            return Words(np.zeros(self.n_ids, bool), self.closes_word, self.dtype)
+        marked = self._ids_that(lambda token: token.startswith(WORD_STARTS))
+        continues = self._ids_that(str.isalpha) & ~marked if marked.any() else marked
+        return Words(~continues, self.closes_word, self.dtype)
+
+    def _ids_that(self, holds: Callable[[str], bool]) -> np.ndarray:
+        flags = np.zeros(self.n_ids, bool)
+        flags[[number for token, number in self.tokenizer.get_vocab().items() if holds(token)]] = True
+        return flags
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of ASCII letters need no normalizer and no pattern, so the bare model takes many of them at once."""
+        lines = [b" ".join(some).lower().decode() for some in batched(words.to_numpy(False), WORDS_PER_CALL)]
+        ids = np.fromiter(chain.from_iterable(line.ids for line in self.bare.encode_batch_fast(lines)), self.dtype)
+        return ids, np.append(0, np.flatnonzero(self.closes_word[ids]) + 1)
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = batched((text.decode(errors="replace") for text in texts.to_pylist()), WORDS_PER_CALL)
         ids = [one.ids for some in calls for one in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
@@ -70,11 +100,14 @@ class Encoder:
         places = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self.words) + np.arange(len(new))
-        ids, offsets = self._encode_whole(new)
-        self.offsets = np.concatenate([self.offsets, len(self.ids) + offsets[1:]])
-        self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, ids])
+        is_plain = pc.ascii_is_alpha(words.view(pa.string())).to_numpy(False) & self.has_shortcut
+        for is_kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_whole)):
+            is_new = (entries < 0) & is_kind
+            new = words.filter(is_new)
+            entries[is_new] = len(self.words) + np.arange(len(new))
+            ids, offsets = encode(new)
+            self.offsets = np.concatenate([self.offsets, len(self.ids) + offsets[1:]])
+            self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, ids])
         return entries
 
 
