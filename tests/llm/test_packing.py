@@ -63,12 +63,11 @@ def plain_bm25(texts):
     """The score of every text for all words of every text, as a function of the two."""
     docs = [Counter(text.split()) for text in texts]
     frequency = Counter(word for doc in docs for word in doc)
-    # The end id counts as a word that every text has.
-    mean_length = sum(doc.total() + 1 for doc in docs) / len(docs)
+    mean_length = sum(doc.total() for doc in docs) / len(docs)
 
     def score(seed, other):
-        damping = 1.2 * (0.25 + 0.75 * (docs[other].total() + 1) / mean_length)
-        shared = [(frequency[word], docs[other][word]) for word in docs[seed]] + [(len(docs), 1)]
+        damping = 1.2 * (0.25 + 0.75 * docs[other].total() / mean_length)
+        shared = [(frequency[word], docs[other][word]) for word in docs[seed]]
         return sum(math.log(1 + (len(docs) - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + damping) for df, tf in shared)
 
     return score

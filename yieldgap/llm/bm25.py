@@ -30,12 +30,12 @@ class Words:
     dtype: np.dtype
 
     def terms(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A 32-bit hash of the ids of every word of some documents, and the number of words in each."""
+        """A 32-bit hash of the ids of every word, and the number of words in each document. Its end id is none."""
         data, offsets = flat_bytes(documents)
         ids, offsets = data.view(self.dtype), offsets // self.dtype.itemsize
         edges = np.append(self.opens.take(ids), True)
         edges[1:] |= self.closes.take(ids)
-        edges[offsets] = True
+        edges[offsets] = edges[offsets[1:] - 1] = True
         starts = np.flatnonzero(edges)
         # Each id is mixed with the one before it in its word, so that the sum over a word depends on their order.
         mixed = ids + np.uint32(1)
@@ -44,7 +44,8 @@ class Words:
             mixed *= np.uint32(multiplier)
             mixed ^= mixed >> 15
         sums = np.cumsum(mixed, dtype=np.uint32)[starts[1:] - 1]
-        return np.diff(sums, prepend=np.uint32(0)), np.diff(np.searchsorted(starts, offsets))
+        firsts = np.searchsorted(starts, offsets)
+        return np.delete(np.diff(sums, prepend=np.uint32(0)), firsts[1:] - 1), np.diff(firsts) - 1
 
 
 class TermCounts:
@@ -91,7 +92,7 @@ class Collection:
         """What the chosen terms of some documents add to their scores when they are asked for."""
         frequencies, counts = FREQUENCIES[self.levels[counted.buckets[chosen]]], counted.counts[chosen]
         rarity = np.log((self.n_docs + 1) / (frequencies.clip(max=self.n_docs) + 0.5))
-        damping = K1 * (1 - B + B * counted.lengths[counted.docs[chosen]] * self.n_docs / self.n_words)
+        damping = K1 * (1 - B + B * counted.lengths[counted.docs[chosen]] * self.n_docs / max(self.n_words, 1))
         return rarity * counts * (K1 + 1) / (counts + damping)
 
     def rarest(self, counted: TermCounts, n_terms: int) -> np.ndarray:

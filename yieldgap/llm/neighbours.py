@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldgap.llm.arrays import chunks_by_size
-from yieldgap.llm.bm25 import BUCKET_BITS, CHUNK_BYTES, FREQUENCIES, Collection, TermCounts, Words
+from yieldgap.llm.bm25 import CHUNK_BYTES, FREQUENCIES, Collection, TermCounts, Words
 from yieldgap.llm.frames import share
 from yieldgap.sources.scratch import Materialize
 
@@ -22,6 +22,8 @@ QUERY_TERMS = 32
 SHARD_POSTINGS = 64
 # Weights are whole multiples of one over this, so that a score does not depend on the order of its sum.
 SCALE = 1 << 16
+# A prime number of bits, about 4 MB, in which each shard that a query asks for sets one.
+FILTER_BITS = 33_554_393
 
 
 def search(
@@ -41,7 +43,7 @@ def search(
     spark = documents.sparkSession
     collection = share(spark, Collection.measure(documents, words))
 
-    def shards(chunk: pa.RecordBatch, counted: TermCounts, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def shards(chunk: pa.RecordBatch, counted: TermCounts, chosen: np.ndarray | slice) -> tuple[np.ndarray, ...]:
         """For the chosen terms of some documents: the shard, as a salt above the term, and the document's key."""
         n_shards = np.exp2(np.ceil(np.log2((FREQUENCIES / shard_postings).clip(1, 1 << 31)))).astype(np.int64)
         docs, levels = counted.docs[chosen], collection.value.levels[counted.buckets[chosen]]
@@ -55,14 +57,16 @@ def search(
             yield pa.record_batch([*shards(chunk, counted, chosen)], ["shard", "seed"])
 
     queries = keep(_salted(seeds).mapInArrow(ask, "shard long, seed long"))
-    asked = share(spark, _asked_buckets(queries))
+    asked = share(spark, _asked_shards(queries))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
             counted = TermCounts(chunk["ids"], words)
-            chosen = np.flatnonzero(asked.value[counted.buckets >> 3] >> (counted.buckets & 7) & 1)
+            shard, key = shards(chunk, counted, slice(None))
+            bits = shard % FILTER_BITS
+            chosen = np.flatnonzero(asked.value[bits >> 3] >> (bits & 7) & 1)
             weights = (SCALE * collection.value.weights(counted, chosen)).astype(np.int32)
-            yield pa.record_batch([*shards(chunk, counted, chosen), weights], ["shard", "key", "weight"])
+            yield pa.record_batch([shard[chosen], key[chosen], weights], ["shard", "key", "weight"])
 
     postings = _salted(documents).mapInArrow(post, "shard long, key long, weight int")
     matches = postings.join(queries.hint("shuffle_hash"), "shard").drop("shard").repartition("seed")
@@ -78,11 +82,10 @@ def _salted(documents: DataFrame) -> DataFrame:
     return documents.select("key", F.xxhash64("key").alias("salt"), "ids")
 
 
-def _asked_buckets(queries: DataFrame) -> np.ndarray:
-    """One bit for each bucket of terms, which is set if any query has one of them."""
-    bucket = f"shiftright(shard & {2**32 - 1}, {32 - BUCKET_BITS})"
-    found = queries.groupBy(F.expr(f"{bucket} DIV 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bucket} % 64)))"))
+def _asked_shards(queries: DataFrame) -> np.ndarray:
+    bit = f"(shard % {FILTER_BITS})"
+    found = queries.groupBy(F.expr(f"{bit} DIV 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64)))"))
     places, bits = (column.to_numpy() for column in found.toArrow())
-    bitmap = np.zeros(1 << BUCKET_BITS >> 6, "<i8")
+    bitmap = np.zeros(FILTER_BITS // 64 + 1, "<i8")
     bitmap[places] = bits
     return bitmap.view(np.uint8)

@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 DEMAND = 0.6
 # A seed asks for so many times the neighbours that fill an average room, and bids so many times among them.
 SURPLUS, BIDDING_ROUNDS = 8, 3
-# The waves end when this share of all tokens is loose, or when one has settled less than that share of what was.
-LOOSE_SHARE, LEAST_PROGRESS = 0.08, 0.25
+# The waves end when only this share of the tokens is unused, or when one has placed less than that share of them.
+UNUSED_SHARE, LEAST_PROGRESS = 0.05, 0.25
 PLACE = ["key", "start", "length", "sequence_id", "offset"]
 # The low bits of a sequence's id tell whether a seed opened it, one long document fills it, or it holds loose ends.
 SEEDED, WHOLE, LOOSE, KINDS = 0, 1, 2, 4
@@ -84,7 +84,6 @@ class _Stock:
         self.classes = sorted((row[1:] for row in totals if not row.is_seed), reverse=True)
         self.n_unused, self.unused = (sum(row[at] for row in self.classes) for at in (1, 2))
         self.n_open, self.room = (sum(row[at] for row in totals if row.is_seed) for at in (2, 3))
-        self.loose = self.unused + self.n_open * window - self.room
 
     def open_windows(self) -> Column:
         """Tell which documents become seeds, longest first until their rooms meet the demand, and count them as such."""
@@ -95,7 +94,7 @@ class _Stock:
             self.n_unused, self.unused = self.n_unused - share * count, self.unused - share * tokens
             self.n_open, self.room = self.n_open + share * count, self.room + share * room
             if share < 1:
-                drawn = F.pmod(F.xxhash64("key", F.lit(self.loose)), 1 << 32) < share * (1 << 32)
+                drawn = F.pmod(F.xxhash64("key", F.lit(count)), 1 << 32) < share * (1 << 32)
                 chosen = (self.size > size) | (self.size == size) & drawn
                 break
         return chosen & ~F.col("is_seed")
@@ -113,10 +112,11 @@ def _fill_windows(
     with the room that is ``left`` in each.
     """
     pool = tokens.withColumns({"left": F.col("doc_tokens") % window, "is_seed": F.lit(False)}).where("left > 0")
-    placed, stock, loose_before = [_rests(pool).limit(0)], _Stock(pool, window), math.inf
-    negligible = max(LOOSE_SHARE * stock.loose, window)
-    while stock.unused and negligible < stock.loose < (1 - LEAST_PROGRESS) * loose_before:
-        is_small, opens = (stock.n_open + stock.n_unused) * 24 <= BROADCAST_BYTES, stock.open_windows()
+    placed, stock, unused_before = [_rests(pool).limit(0)], _Stock(pool, window), math.inf
+    negligible = max(UNUSED_SHARE * stock.unused, window)
+    while negligible < stock.unused < (1 - LEAST_PROGRESS) * unused_before:
+        unused_before, is_small = stock.unused, (stock.n_open + stock.n_unused) * 24 <= BROADCAST_BYTES
+        opens = stock.open_windows()
         placed.append(_rests(pool.where(opens)))
         left = F.when(opens, window - F.col("left")).otherwise(F.col("left"))
         pool = pool.withColumns({"left": left, "is_seed": opens | F.col("is_seed")})
@@ -128,12 +128,13 @@ def _fill_windows(
             taken = taken.union(keep(_bid(hits, _after(pool, taken, is_small), window)))
         placed.append(taken)
         pool = keep(_after(pool, taken, is_small))
-        stock, loose_before = _Stock(pool, window), stock.loose
+        stock = _Stock(pool, window)
         log.info("%d unused documents have %d tokens for %d open windows", stock.n_unused, stock.unused, stock.n_open)
 
-    pieces, still_open = reduce(DataFrame.union, placed), pool.where("is_seed").selectExpr("key AS seed")
-    full = pieces.join(still_open, "seed", "left_anti").withColumn("sequence_id", F.col("seed") * KINDS + SEEDED)
-    return full.select(PLACE), pieces.join(still_open, "seed", "left_semi").unionByName(_rests(pool.where("NOT is_seed")))
+    still_open = pool.where("is_seed").selectExpr("key AS seed", "is_seed AS is_open")
+    pieces = keep(reduce(DataFrame.union, placed).join(still_open.hint("shuffle_hash"), "seed", "left"))
+    full = pieces.where("is_open IS NULL").withColumn("sequence_id", F.col("seed") * KINDS + SEEDED)
+    return full.select(PLACE), pieces.where("is_open").drop("is_open").unionByName(_rests(pool.where("NOT is_seed")))
 
 
 def _rests(unused: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ BYTE_CLASSES = bytes(
     for byte in (bytes([value]) for value in range(256))
 )
 PROBE = " Two  words,\tdon't\r\n\nstop... at 3.14;\x0bé\x0c(x.y)!? or:z "
-PLAIN_PROBE = ["Two", "words", "THE", ascii_letters, *ascii_letters]
+# The letters of Latin-1. Normalizers treat each of them alike wherever it stands in a word.
+PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_PROBE = ["Two", "wörds", "THE", PLAIN_LETTERS, *PLAIN_LETTERS]
 # How vocabularies mark the token that ends a word, or one that follows a blank or a line break.
 WORD_END, WORD_STARTS = "</w>", ("Ġ", "Ċ", "▁")
 
@@ -48,6 +50,7 @@ class Encoder:
         self.closes_word = self._ids_that(lambda token: token.endswith(WORD_END))
         self.bare = Tokenizer(self.tokenizer.model)
         self.bare.pre_tokenizer = WhitespaceSplit()
+        self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in PLAIN_LETTERS}
         plain = pa.array(PLAIN_PROBE, pa.binary())
         self.has_shortcut = all(map(np.array_equal, self._encode_plain(plain), self._encode_whole(plain)))
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
@@ -72,9 +75,15 @@ class Encoder:
         flags[[number for token, number in self.tokenizer.get_vocab().items() if holds(token)]] = True
         return flags
 
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in cutter.pre_tokenize_str(text)) if cutter else text
+
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words of ASCII letters need no normalizer and no pattern, so the bare model takes many of them at once."""
-        lines = [b" ".join(some).lower().decode() for some in batched(words.to_numpy(False), WORDS_PER_CALL)]
+        """Words of plain letters need only be respelt, and the bare model then takes many of them at once."""
+        calls = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        lines = [b" ".join(some).decode().translate(self.spelling) for some in calls]
         ids = np.fromiter(chain.from_iterable(line.ids for line in self.bare.encode_batch_fast(lines)), self.dtype)
         return ids, np.append(0, np.flatnonzero(self.closes_word[ids]) + 1)
 
@@ -100,11 +109,11 @@ class Encoder:
         places = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        is_plain = pc.ascii_is_alpha(words.view(pa.string())).to_numpy(False) & self.has_shortcut
-        for is_kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_whole)):
-            is_new = (entries < 0) & is_kind
-            new = words.filter(is_new)
-            entries[is_new] = len(self.words) + np.arange(len(new))
+        missing = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(words.take(missing).view(pa.string()), f"^[{PLAIN_LETTERS}]+$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self.has_shortcut
+        for kind, encode in ((missing[is_plain], self._encode_plain), (missing[~is_plain], self._encode_whole)):
+            new, entries[kind] = words.take(kind), len(self.words) + np.arange(len(kind))
             ids, offsets = encode(new)
             self.offsets = np.concatenate([self.offsets, len(self.ids) + offsets[1:]])
             self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, ids])
