@@ -7,7 +7,8 @@ is no table of them to build, join or protect. Whoever has the key can reverse i
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,32 @@ from pyspark.sql import functions as F
 from yieldgap.llm.feistel import Feistel
 from yieldgap.llm.frames import bind
 
-# Days are permuted as numbers of two digits, which reach from the first day into May 2100.
-FIRST_DAY = date(1900, 1, 1)
-DAY_RADICES = (271, 270)
+FIRST_YEAR, YEARS, LEAP_DAY = 1900, 200, 229
+# The characters that are permuted, each within its range: digits, and Latin, Greek and Cyrillic letters.
+ALPHABETS = ("0-9", "A-Z", "a-z", "À-Ö", "Ø-Þ", "ß-ö", "ø-ÿ", "Ā-ſ", "Α-Ρ", "Σ-Ϋ", "ά-ώ", "Ѐ-Я", "а-џ")
+HEXADECIMAL = ("0-9", "A-F", "a-f")
+LETTERS = "".join(ALPHABETS[1:])
+# The countries whose IBANs have each length, by the public registry of ISO 13616.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 MONTHS = "January February March April May June July August September October November December".split()
 MONTH_NAME = f"(?:{'|'.join(MONTHS)})"
 # A value stands alone: no letter or digit touches it, but for the time of day after a date.
@@ -42,20 +66,25 @@ def _numbers(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d+"), 0).cast("array<int>")
 
 
-def _permute_characters(value: Column, cipher: Feistel, domain: str, letters: int = 26) -> Column:
-    """Permute a value's digits and ASCII letters. Separators and case stay, and do not affect the result."""
+def _permute_characters(value: Column, cipher: Feistel, domain: str, ranges: tuple[str, ...] = ALPHABETS[:3]) -> Column:
+    """Permute a value's digits and letters. Separators and case stay, and do not affect the result."""
+    spelt = F.lit(["".join(map(chr, range(ord(first), ord(last) + 1))) for first, _, last in ranges])
+    inside, outside = f"[{''.join(ranges)}]", f"[^{''.join(ranges)}]*"
 
-    def zero_of(piece: Column) -> Column:
-        return F.when(piece < "A", ord("0")).when(piece < "a", ord("A")).otherwise(ord("a"))
+    def describe(piece: Column) -> Column:
+        alphabet = F.filter(spelt, lambda characters: characters.contains(F.left(piece, F.lit(1))))[0]
+        return F.struct(piece.alias("piece"), alphabet.alias("alphabet"))
 
-    def rewrite(piece: Column, digit: Column) -> Column:
-        return F.overlay(piece, F.char(zero_of(piece) + digit), 1)
+    def respell(place: Column, digit: Column) -> Column:
+        return F.overlay(place.piece, place.alphabet.substr(digit + 1, F.lit(1)), 1)
 
-    pieces = F.regexp_extract_all(value, F.lit(r"\p{Alnum}\P{Alnum}*"), 0)
-    digits = F.transform(pieces, lambda piece: F.ascii(piece) - zero_of(piece))
-    radices = F.transform(pieces, lambda piece: F.when(piece < "A", 10).otherwise(letters))
-    rewritten = F.zip_with(pieces, cipher.permute(digits, radices, domain), rewrite)
-    return F.concat_ws("", F.regexp_extract(value, r"^\P{Alnum}*", 0), rewritten)
+    def rewrite(places: Column) -> Column:
+        digits = F.transform(places, lambda place: F.position(F.left(place.piece, F.lit(1)), place.alphabet) - 1)
+        permuted = cipher.permute(digits, F.transform(places.alphabet, lambda alphabet: F.length(alphabet)), domain)
+        return F.zip_with(places, permuted, respell)
+
+    pieces = F.regexp_extract_all(value, F.lit(inside + outside), 0)
+    return F.concat_ws("", F.regexp_extract(value, f"^{outside}", 0), bind(F.transform(pieces, describe), rewrite))
 
 
 def _luhn_remainder(value: Column) -> Column:
@@ -120,45 +149,96 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 def _email(value: Column, cipher: Feistel) -> Column:
     """Only the top-level domain stays."""
     ending = F.substring_index(value, ".", -1)
-    return F.concat(_permute_characters(F.left(value, F.length(value) - F.length(ending)), cipher, "email"), ending)
+    rest = F.left(value, F.length(value) - F.length(ending))
+    return F.concat(_permute_characters(rest, cipher, "email", ALPHABETS), ending)
+
+
+def _days_by_shape() -> list[list[int]]:
+    """The days of the year, as ``100 * month + day``, in classes that no way of writing a date tells apart.
+
+    They agree in the digits of month and day and in whether the day could be a month. The leap day stands alone.
+    """
+
+    def shape(number: int) -> tuple[bool, ...]:
+        return number == LEAP_DAY, number >= 1000, number % 100 > 9, number % 100 > 12
+
+    days = (date(2000, 1, 1) + timedelta(number) for number in range(366))
+    return [list(alike) for _, alike in groupby(sorted((100 * day.month + day.day for day in days), key=shape), shape)]
 
 
-def _date_format(pattern: str, order: str, layout: str) -> Format:
-    """Dates whose year, month and day come in this ``order``. A day has one pseudonym in all layouts."""
-    high, low = DAY_RADICES
+def _date_format(pattern: str, order: str) -> Format:
+    """Dates whose year, month and day come in this ``order``.
 
-    def day_number(value: Column) -> Column:
+    A day has one pseudonym in all layouts. That has the same shape, so it is read back in the layout it was written in.
+    """
+    is_named = MONTH_NAME in pattern
+
+    def parsed(value: Column) -> Column:
         year, month, day = (F.split(value, r"\W+")[order.index(part)] for part in "ymd")
-        if MONTH_NAME in pattern:
+        if is_named:
             month = F.find_in_set(month, F.lit(",".join(MONTHS))).cast("string")
-        return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
+        return F.concat_ws("-", year, month, day).try_cast("date")
 
     def replace(value: Column, cipher: Feistel) -> Column:
-        digits = bind(day_number(value), lambda day: F.array(F.floor(day / low), day % low))
-        day = bind(cipher.permute(digits, F.lit([high, low]), "date"), lambda new: new[0] * low + new[1])
-        return F.date_format(F.date_add(F.lit(FIRST_DAY), day.cast("int")).cast("timestamp_ntz"), layout)
+        def write(new: Column) -> Column:
+            old, gaps = F.split(value, r"\W+"), F.regexp_extract_all(value, F.lit(r"\W+"), 0)
+            parts = [F.lpad(new[part].cast("string"), F.length(old[at]), "0") for at, part in enumerate(order)]
+            if is_named:
+                parts[order.index("m")] = F.lit(MONTHS)[new["m"] - 1]
+            return F.concat(parts[0], gaps[0], parts[1], gaps[1], parts[2])
+
+        return bind(bind(parsed(value), lambda day: _permute_day(day, cipher)), write)
+
+    return Format("date", pattern, lambda value: (F.year(parsed(value)) - FIRST_YEAR).between(0, YEARS - 1), replace)
+
+
+def _permute_day(day: Column, cipher: Feistel) -> Column:
+    """Another day of the same shape, as its ``y``, ``m`` and ``d``. A leap day goes to another leap year."""
+    number = 100 * F.month(day) + F.day(day)
+    shapes = F.from_json(F.lit(str(_days_by_shape())), "array<array<int>>")
+    alike = F.filter(shapes, lambda numbers: F.array_contains(numbers, number))[0]
+    step = F.when(number == LEAP_DAY, 4).otherwise(1)
+    first = FIRST_YEAR + F.when(number == LEAP_DAY, 4).otherwise(0)
+    digits = F.array(F.floor((F.year(day) - first) / step), F.array_position(alike, number) - 1)
+    radices = F.array(F.floor((FIRST_YEAR + YEARS - first) / step), F.size(alike))
 
-    return Format("date", pattern, lambda value: day_number(value).between(0, high * low - 1), replace)
+    def parts(new: Column) -> Column:
+        year, other = first + step * new[0], alike[new[1].cast("int")]
+        return F.struct(year.alias("y"), (other / 100).cast("int").alias("m"), (other % 100).alias("d"))
+
+    return bind(cipher.permute(digits, radices, "date"), parts)
+
+
+def _is_iban(value: Column) -> Column:
+    return _iban_remainder(value) == 1
 
 
 OCTET = r"(?:[1-9]\d{0,2}|0)"
 FORMATS = (
     Format(
         "email",
-        r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        rf"[0-9{LETTERS}_.%+-]{{1,64}}+@(?:[0-9{LETTERS}-]{{1,63}}\.){{1,8}}[{LETTERS}]{{2,24}}",
         lambda value: F.length(value) <= 254,
         _email,
     ),
     Format(
         "card",
-        r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
+        # A year before four groups is not the first of them.
+        r"(?<!\d\.)(?:\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
         lambda value: _luhn_remainder(value) == 0,
         _card,
     ),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
-        lambda value: _iban_remainder(value) == 1,
+        "|".join(rf"(?:{'|'.join(codes.split())})\d\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items()),
+        _is_iban,
+        _iban,
+    ),
+    Format(
+        "iban",
+        # Any other country and length, unless the second group is itself the start of an IBAN.
+        r"[A-Z]{2}\d\d(?! [A-Z]{2}\d\d )(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
+        _is_iban,
         _iban,
     ),
     Format("ssn", r"\d{3}-\d\d-\d{4}", lambda value: ~value.rlike("^(000|666|9)|-00-|-0000"), _social_security),
@@ -170,22 +250,20 @@ FORMATS = (
     ),
     Format(
         "phone",
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}",
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}",
         lambda value: F.size(_digits(value)).between(8, 15),
         _phone,
     ),
-    _date_format(r"\d{4}-\d\d-\d\d", "ymd", "yyyy-MM-dd"),
-    _date_format(r"\d{4}/\d\d/\d\d", "ymd", "yyyy/MM/dd"),
-    _date_format(r"\d\d/\d\d/\d{4}", "mdy", "MM/dd/yyyy"),
-    _date_format(r"\d\d?/\d\d?/\d{4}", "mdy", "M/d/yyyy"),
-    _date_format(r"\d\d\.\d\d\.\d{4}", "dmy", "dd.MM.yyyy"),
-    _date_format(rf"{MONTH_NAME} [1-9]\d?, \d{{4}}", "mdy", "MMMM d, yyyy"),
-    _date_format(rf"[1-9]\d? {MONTH_NAME} \d{{4}}", "dmy", "d MMMM yyyy"),
+    _date_format(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "ymd"),
+    _date_format(r"\d\d?/\d\d?/\d{4}", "mdy"),
+    _date_format(r"\d\d/\d\d?/\d{4}|\d\d\.\d\d\.\d{4}", "dmy"),
+    _date_format(rf"{MONTH_NAME} [1-9]\d?, \d{{4}}", "mdy"),
+    _date_format(rf"[1-9]\d? {MONTH_NAME} \d{{4}}", "dmy"),
     Format(
         "token",
         r"\p{XDigit}{32,128}+",
         lambda value: value.rlike(r"\d") & value.rlike(r"\D"),
-        lambda value, cipher: _permute_characters(value, cipher, "token", letters=6),
+        lambda value, cipher: _permute_characters(value, cipher, "token", HEXADECIMAL),
     ),
     Format(
         "token",
@@ -195,36 +273,61 @@ FORMATS = (
     ),
 )
 # Nearly every word fails this first look, which spares it the patterns.
-PROMISING = rf"(?=[\d(+]|[A-Za-z]{{0,128}}+(?:[\d_%+@-]|\.\S)|{MONTH_NAME} \d|A[KS]IA)"
-CANDIDATE = f"{BEFORE}{PROMISING}(?:{'|'.join(form.pattern for form in FORMATS)}){AFTER}"
+PROMISING = rf"(?=[\d(+]|[{LETTERS}]{{0,128}}+(?:[\d_%+@-]|\.\S)|{MONTH_NAME} \d|A[KS]IA)"
+# Where a value may start. It takes no text, so a candidate that proves invalid hides no value inside it.
+START = f"{BEFORE}{PROMISING}(?=(?:{'|'.join(form.pattern for form in FORMATS)}){AFTER})"
+LONGEST_CANDIDATE = 640
+# Texts are rewritten in stretches that end where no value can go on, so the work does not grow with their square.
+STRETCH = r"(?s).{1,4000}+.*?(?:[\n\t;!?|\"]|, (?!\d{4})|[a-z] (?=[a-z])|\z)"
 
 
 def replace_values(text: Column, key: str, reverse: bool = False) -> Column:
     """A struct of the ``text`` with pseudonyms and the ``kinds`` of the values replaced, in order.
 
     Covers card numbers (Luhn), IBANs (modulo 97), US social security numbers, IPv4 addresses, phone numbers, real
-    dates from 1900 to 2099 (month first if written with slashes), ASCII e-mail addresses, long hexadecimal tokens
-    and cloud access key ids. What fails its validation stays, as does a null text. ``reverse`` restores originals.
+    dates from 1900 to 2099 (with slashes, month first wherever that is a date), e-mail addresses, long hexadecimal
+    tokens and cloud access key ids. What fails its validation stays, as does a null text. Of valid values that overlap,
+    the first counts. ``reverse`` restores originals, unless a pseudonym and its neighbour happen to form such a value.
     """
-    cipher = Feistel(key, inverse=reverse)
+    cipher, no_kinds = Feistel(key, inverse=reverse), F.array().cast("array<string>")
+
+    def progress(written: Column, kinds: Column, covered: Column) -> Column:
+        """``covered`` counts the characters ahead that belong to the value replaced last."""
+        return F.struct(written.alias("text"), kinds.alias("kinds"), covered.alias("covered"))
+
+    def attempt(form: Format, ahead: Column) -> Column:
+        def judge(value: Column) -> Column:
+            found = progress(form.replace(value, cipher), F.lit([form.kind]), F.length(value))
+            return F.when(value != "", F.when(form.is_valid(value), found))
+
+        return bind(F.regexp_extract(ahead, f"^(?:{form.pattern}){AFTER}", 0), judge)
+
+    def advance(state: Column, start: Column) -> Column:
+        def append(found: Column) -> Column:
+            written = F.concat(state.text, found.text, F.substr(start.piece, found.covered + 1))
+            covered = F.greatest(found.covered - F.length(start.piece), F.lit(0))
+            return progress(written, F.concat(state.kinds, found.kinds), covered)
+
+        replaced = F.when(state.covered == 0, F.coalesce(*(attempt(form, start.ahead) for form in FORMATS)))
+        return bind(F.coalesce(replaced, progress(F.lit(""), no_kinds, state.covered)), append)
 
-    def outcome(value: Column) -> Column:
-        def attempt(form: Format) -> Column:
-            replaced = F.struct(F.lit(form.kind).alias("kind"), form.replace(value, cipher).alias("value"))
-            return F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), replaced))
+    def rewrite(stretch: Column) -> Column:
+        def scan(aheads: Column) -> Column:
+            # The added blank gives the text before the first start a piece even if there is none.
+            pieces = F.split(F.concat(F.lit(" "), stretch), START).alias("piece")
+            starts = F.arrays_zip(pieces, F.array_prepend(aheads, "").alias("ahead"))
+            scanned = F.aggregate(starts, progress(F.lit(""), no_kinds, F.lit(1)), advance)
+            return F.when(F.size(aheads) > 0, scanned).otherwise(progress(stretch, no_kinds, F.lit(0)))
 
-        unchanged = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value"))
-        return F.coalesce(*map(attempt, FORMATS), unchanged)
+        return bind(F.regexp_extract_all(stretch, F.lit(f"{START}(?=(.{{1,{LONGEST_CANDIDATE}}}))"), 1), scan)
 
-    def rewrite(outcomes: Column) -> Column:
-        pieces = F.zip_with(F.split(text, CANDIDATE), outcomes.value, lambda gap, value: F.concat_ws("", gap, value))
-        rewritten = F.when(F.size(outcomes) > 0, F.array_join(pieces, "")).otherwise(text)
-        return F.struct(rewritten.alias("text"), F.array_compact(outcomes.kind).alias("kinds"))
+    def join(stretches: Column) -> Column:
+        joined = F.when(text.isNotNull(), F.array_join(stretches.text, ""))
+        return F.struct(joined.alias("text"), F.flatten(stretches.kinds).alias("kinds"))
 
-    candidates = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0)
-    return bind(F.transform(candidates, outcome), rewrite)
+    return bind(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(STRETCH), 0), rewrite), join)
 
 
 def pseudonymize(documents: DataFrame, key: str, reverse: bool = False) -> DataFrame:
-    """Every row with :func:`replace_values` applied to its whole ``text``, and all other columns as they were."""
+    """Every row, repeated or not, with :func:`replace_values` applied to its whole ``text`` and nothing else."""
     return documents.withColumn("text", replace_values(F.col("text"), key, reverse).text)

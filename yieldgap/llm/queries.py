@@ -6,6 +6,7 @@ the query returns counts and digests of it. ``sql/<name>.sql`` states a query's
 """
 
 import os
+import warnings
 from datetime import UTC, datetime
 from importlib import resources
 
@@ -47,7 +48,11 @@ def duckdb_sql(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    """The key that the session sets, or else the trial key and a warning."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    warnings.warn(f"{KEY_SETTING} is not set: ANYONE CAN REVERSE pseudonyms made with the trial key", stacklevel=2)
+    return TRIAL_KEY
 
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
