@@ -23,6 +23,39 @@ def unmarked_page(n, paragraphs):
     )
 
 
+# Made-up layouts, each with the blocks that its article has. Capital letters stand for text that differs by page.
+LAYOUTS = {
+    "tagged": ('<article class="post tag-cookies"><h2>{T}</h2><p>{A}</p></article>', "{T}|{A}"),
+    "price": ('<div><h1>{T}</h1><p>At <span class="share-price">{N}</span> {A}</p></div>', "{T}|At {N} {A}"),
+    "sections": (
+        '<article><h1>{T}</h1><section id="related-work"><p>{A}</p></section><h2 id="social-security">{N}</h2><p>{B}',
+        "{T}|{A}|{N}|{B}",
+    ),
+    "recipe": (
+        "<div><h1>{T}</h1><p>{A}</p><h2>Ingredients</h2><p>{B}</p><h2>More</h2></div>",
+        "{T}|{A}|Ingredients|{B}",
+    ),
+    "linked": ("<article><h1>{T}</h1><p>{A}</p><ul><li>{B}<li><a href=x>{N}</a></ul></article>", "{T}|{A}|{B}|{N}"),
+    "notice": (f"<div><h1>{{T}}</h1><p>{prose(0, 200)}</p><p>{{A}}</p></div>", "{T}|{A}"),
+    "flat": ('<div class="story"><h1>{T}</h1><p>{A}</p></div><div class="comments"><p>{C}</p><p>{C}</div>', "{T}|{A}"),
+    "nested": (
+        '<div class="story"><h1>{T}</h1><p>{A}</p><p>{B}</p><div class="comments">'
+        '<div class="comment"><p>{N}</p><p>{C}</p></div><div class="comment"><p>{N}</p><p>{C}</p></div></div></div>',
+        "{T}|{A}|{B}",
+    ),
+    "split": (
+        '<div class="masthead"><h1>The Site</h1><p>News for all.</p></div>'
+        '<div class="head"><h1>{T}</h1><p class="lead">{A}</p></div><div class="body"><p>{C}</p><p>{B}</p></div>',
+        "{T}|{A}|{C}|{B}",
+    ),
+    "table": (
+        '<table><tr><td class="sidebar"><p>{B}</p><td class="text"><h2>{T}</h2><p>{A}</p></table>',
+        "{T}|{A}",
+    ),
+}
+FRAME = '<div class="menu"><a href=/>Home</a> <a href=x>{N}</a></div>%s</article><div class="footer">All ours.</div>'
+
+
 def alone(source):
     return Template([]).main_text(Layout(source.encode()))
 
@@ -43,7 +76,23 @@ def test_only_the_template_tells_the_article_of_unmarked_pages(spark):
     rows = [(n, f"https://News.example.org/{n}", unmarked_page(n, article)) for n, article in articles.items()]
     found = extract_main_text(table(spark, PAGES, rows)).select("page_id", "text")
     assert_same_rows(found, [(n, "\n".join([f"Story {n}", *article])) for n, article in articles.items()])
-    assert alone(rows[0][2]) == prose(0, 300)
+    assert alone(rows[0][2]).endswith("Tell a friend.")
+
+
+@pytest.mark.parametrize("scrambled", [False, True])
+def test_hosts_of_many_layouts_come_out_right_whatever_their_names(spark, scrambled):
+    rows, expected = [], []
+    for host, (layout, blocks) in LAYOUTS.items():
+        source = re.sub(r'(?<==")[^"]*', lambda name: name[0][:: -1 if scrambled else 1], FRAME % layout)
+        for n in range(1, 13):
+            texts = dict(T=f"Story {n}", N=f"Name {n}", A=prose(n, 15), B=prose(20 + n, 25), C=prose(40 + n, 150))
+            rows.append((len(rows), f"https://{host}.example/{n}", source.format(**texts)))
+            expected.append((rows[-1][1], blocks.format(**texts).replace("|", "\n")))
+    assert_same_rows(extract_main_text(table(spark, PAGES, rows)).select("url", "text"), expected)
+
+
+def test_of_equal_containers_the_one_that_starts_first_is_the_article():
+    assert alone("<div><div class=a>First.</div></div><div><div class=b>Other.</div></div>") == "First."
 
 
 def test_tokens_with_equal_occurrence_vectors_form_one_class(spark):

@@ -8,6 +8,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 from xxhash import xxh3_64_intdigest
 
@@ -31,6 +32,12 @@ CLUTTER_WORDS = frozenset(
     pagination header masthead footer contentinfo sidebar aside complementary widget related share social newsletter
     subscribe cookie cookies consent notice alert popup modal dialog comment comments reply replies""".split()
 )
+# Words that may stand beside these in a name without changing what it announces.
+NEUTRAL_WORDS = frozenset(
+    """site page global main primary secondary top bottom left right inline box bar block area section container
+    wrapper slot unit list item link links button buttons icons tools form signup post posts articles stories reader
+    user""".split()
+)
 # Open elements that a start tag ends without an end tag, besides paragraphs and headings.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
 ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th"})
@@ -43,6 +50,7 @@ class Element:
     path: int
     parent: "Element | None"
     suspect: bool = False
+    hidden: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -81,7 +89,7 @@ class Page:
     def _add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
             self.in_link = "href" in attributes.lower()
-        elif tag == "span" and (self.muted_spans or _describe(attributes)[1]):
+        elif tag == "span" and (self.muted_spans or any(_describe(attributes)[1:])):
             self.muted_spans = max(self.muted_spans + (-1 if is_end else 1), 0)
         elif tag in ("br", "hr"):
             self._end_block()
@@ -89,8 +97,9 @@ class Page:
             self._end_block()
             while self.open.tag == "p" or self.open.tag in HEADINGS or self.open.tag in ENDED_BY.get(tag, ()):
                 self._close()
-            label, suspect = _describe(attributes)
-            self.open = Element(tag, label, _role(f"<{tag} {label}", self.open), self.open, suspect or tag == "form")
+            label, suspect, hidden = _describe(attributes)
+            path = _role(f"<{tag} {label}", self.open)
+            self.open = Element(tag, label, path, self.open, suspect or tag == "form", hidden)
             self.open_tags[tag] += 1
             self.elements.append(self.open)
             self.tokens.append(Token(self.open.path, self.open))
@@ -115,12 +124,16 @@ def _role(name: str, parent: Element) -> int:
     return xxh3_64_intdigest(name.encode(), parent.path) >> 2
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """The words that name an element, without the numbers that vary by page, and whether it looks like clutter."""
+def _describe(attributes: str) -> tuple[str, bool, bool]:
+    """The words that name an element, without numbers, whether they announce clutter, and whether it is hidden.
+
+    Only a whole name can announce it: ``share-buttons`` does, and ``share-price`` does not.
+    """
     if not attributes:
-        return "", False
+        return "", False, False
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = [word.lower() for word in NAME_PART.findall(names)]
+    parted = [[word.lower() for word in NAME_PART.findall(name)] for name in names.split()]
+    announces = any(set() < set(words) - NEUTRAL_WORDS <= CLUTTER_WORDS for words in parted)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(words), hidden or not CLUTTER_WORDS.isdisjoint(words)
+    return " ".join(chain.from_iterable(parted)), announces, hidden

@@ -1,9 +1,15 @@
 """Matching one page against its host's template, and choosing the slots that hold the article."""
 
 from collections import Counter, defaultdict
+from itertools import filterfalse
 
 from yieldgap.llm.markup import CLUTTER_TAGS, CONTAINERS, HEADINGS, Element, Page, Token
 
+# Fixed text in these tags captions the slots after it, and belongs to the article if they do.
+CAPTION_TAGS = HEADINGS | {"th", "dt", "caption"}
+# A block is running text, and no byline or label, if it ends like a sentence or is this long.
+SENTENCE_ENDS, SENTENCE_LENGTH = tuple(".!?…。\"”"), 60
+
 
 class Layout:
     """A page with its announced clutter set aside: the other ``blocks``, and the ``prose`` in each container."""
@@ -15,20 +21,25 @@ class Layout:
             self.container[element] = element if element.tag in CONTAINERS else self.container[element.parent]
         blocks = [token for token in self.page.tokens if token.text]
         clutter = self._clutter(blocks)
-        self.blocks = [block for block in blocks if block.element not in clutter and not _is_link_list(block)]
+        self.blocks = [block for block in blocks if block.element not in clutter]
         self.candidates = [one for one in self.page.elements if one.tag in CONTAINERS and one not in clutter]
         self.prose = self.weigh(self.blocks)
 
     def weigh(self, blocks: list[Token]) -> dict[Element, float]:
         """Credit unlinked text to the container that holds it, and half of it to the container around that."""
         weights = defaultdict(float)
-        for block in blocks:
+        for block in filterfalse(_is_link_list, blocks):
             holder = self.container[block.element]
             weights[holder] += block.prose
             if holder.parent:
                 weights[self.container[holder.parent]] += block.prose / 2
         return weights
 
+    def openers(self, blocks: list[Token]) -> set[Element]:
+        """The containers in which an article could begin: those with a heading and plain paragraphs of their own."""
+        headed = {self.container[block.element] for block in blocks if block.element.tag in HEADINGS}
+        return headed & {self.container[block.element] for block in blocks if _is_body_text(block)}
+
     def inside(self, tops: set[Element]) -> set[Element]:
         """These elements and all that they contain."""
         found = set(tops)
@@ -36,7 +47,7 @@ class Layout:
         return found
 
     def _clutter(self, blocks: list[Token]) -> set[Element]:
-        """A name such as ``with-sidebar`` does not count against what holds the headline and most of the prose.
+        """No name counts against a heading, or against what holds the headline and most of the prose.
 
         Of an article's own header, only the headline stays.
         """
@@ -52,20 +63,27 @@ class Layout:
         def is_clutter(element: Element) -> bool:
             is_comment = element.tag == "article" and element.parent in in_article
             is_wrapper = element.tag == "body" or (element in wrappers and 2 * held[element] > held[None])
-            return element.tag in CLUTTER_TAGS or is_comment or (element.suspect and not is_wrapper)
+            is_named = element.suspect and not is_wrapper and element.tag not in HEADINGS
+            return element.tag in CLUTTER_TAGS or is_comment or element.hidden or is_named
 
         clutter = self.inside(set(filter(is_clutter, self.page.elements)))
-        headlines = (one for one in clutter if one.tag == "h1" and one.parent.tag == "header" and not one.suspect)
+        headlines = (one for one in clutter if one.tag == "h1" and one.parent.tag == "header" and not one.hidden)
         return clutter - {one for one in headlines if one in in_article and one.parent.parent not in clutter}
 
 
 class Template:
-    """A host's equivalence classes. Each lists its tokens in order, with the mean prose of those that open one."""
+    """A host's equivalence classes. Each lists its tokens in order.
+
+    A token that starts an element tells that element's mean prose, on what share of the pages an article could begin
+    in it, and whether it repeats within a page.
+    """
 
     def __init__(self, classes: list[list[dict]]):
         self.sizes = [len(tokens) for tokens in classes]
         self.places = {one["role"]: (n, at) for n, tokens in enumerate(classes) for at, one in enumerate(tokens)}
         self.prose = {one["role"]: one["prose"] for tokens in classes for one in tokens}
+        self.openers = {one["role"] for tokens in classes for one in tokens if one.get("opens", 0) >= 0.5}
+        self.repeating = {one["role"] for tokens in classes for one in tokens if one.get("repeats")}
 
     def fixed_tokens(self, tokens: list[Token]) -> set[Token]:
         """The tokens of the classes that are valid on a page. All other text lies in the slots between them.
@@ -88,29 +106,86 @@ class Template:
         return {token for token, number, _ in known if number not in invalid and number not in nest}
 
     def main_text(self, layout: Layout) -> str:
-        """The text in the slots of the container whose slots hold the most prose across the host."""
+        """The text in the article's slots, and the fixed captions between them."""
         fixed = self.fixed_tokens(layout.page.tokens)
+        slots = [block for block in layout.blocks if block not in fixed]
+        headlines = (block for tag in ("h1", "h2") for block in slots if block.element.tag == tag and block.prose)
+        home = next((layout.container[block.element] for block in headlines), None)
+        comments = layout.inside(self._comments(layout, slots, home))
+        article = layout.inside(_article_parts(self._container(layout, fixed, home, comments), layout)) - comments
+        if _is_copied([block for block in layout.blocks if block.element in article], fixed):
+            fixed, slots = set(), layout.blocks
+        blocks = _with_headline(layout.blocks, slots, article)
+        prose = [at for at, block in enumerate(blocks) if block not in fixed and not _is_link_list(block)]
+        is_fenced = layout.page.elements[0] not in article
+
+        def belongs(at: int, block: Token) -> bool:
+            is_between = prose[0] <= at <= prose[-1]
+            if block in fixed:
+                return is_between and block.element.tag in CAPTION_TAGS
+            return is_between or (is_fenced and at > prose[-1] and block.element.tag not in CONTAINERS)
+
+        return "\n".join(block.text for at, block in enumerate(blocks) if prose and belongs(at, block))
+
+    def _container(self, layout: Layout, fixed: set[Token], home: Element | None, comments: set[Element]) -> Element:
+        """The container whose slots hold the most prose across the host, and of equals the one that starts first.
+
+        If the host's articles begin right under their headline, nothing outside its container, the ``home``, competes.
+        """
         framed = {token.element for token in fixed if not token.text}
         wording = layout.weigh([block for block in layout.blocks if block in fixed])
 
-        def all_prose(element: Element) -> float:
-            return self.prose[element.path] if element in framed else layout.prose[element]
-
-        def slot_prose(element: Element) -> float:
-            return all_prose(element) - wording[element]
-
-        best = max(layout.candidates, key=lambda element: (slot_prose(element), layout.prose[element]))
-        # A host that repeats one article on all its pages has that article in its template.
-        repeats_article = wording[best] > slot_prose(best)
-        blocks = [block for block in layout.blocks if repeats_article or block not in fixed]
-        article = layout.inside(_article_parts(best, layout))
-        return "\n".join(block.text for block in _with_headline(blocks, article))
+        def merit(element: Element) -> tuple[float, float]:
+            usual = self.prose[element.path] if element in framed else layout.prose[element]
+            return usual - wording[element], layout.prose[element]
+
+        wrappers = {layout.container[element.parent] for element in comments} - {home, layout.page.elements[0]}
+        candidates = [element for element in layout.candidates if element not in comments and element not in wrappers]
+        opens = home in layout.openers([block for block in layout.blocks if block not in fixed])
+        if home in framed:
+            # The host's habit decides, unless it comes from a fixed paragraph under the headline.
+            opens = home.path in self.openers and (opens or home not in layout.openers(layout.blocks))
+        if opens or (home and home.tag == "article"):
+            within = layout.inside({home})
+            candidates = [element for element in candidates if element in within] or candidates
+        return max(candidates, key=merit)
+
+    def _comments(self, layout: Layout, blocks: list[Token], home: Element | None) -> set[Element]:
+        """Records that the template repeats after the article's own paragraphs, each with a label beside its text."""
+        own = [at for at, one in enumerate(blocks) if _is_body_text(one) and layout.container[one.element] is home]
+        records = {None: None}
+        for element in layout.page.elements:
+            repeats = element.tag == "div" and element.path in self.repeating
+            records[element] = records[element.parent] or (element if repeats else None)
+        later = blocks[own[-1] + 1 :] if own else []
+        worded = {records[block.element] for block in later if _is_running_text(block)}
+        labels = (block for block in filterfalse(_is_running_text, later) if block.element.tag in ("div", "p"))
+        return worded & {records[block.element] for block in labels} - {None, records[home]}
 
 
 def _is_link_list(block: Token) -> bool:
     return 3 * block.prose < len(block.text) and block.element.tag != "p" and block.element.tag not in HEADINGS
 
 
+def _is_running_text(block: Token) -> bool:
+    return block.prose >= SENTENCE_LENGTH or (block.prose > 0 and block.text.endswith(SENTENCE_ENDS))
+
+
+def _is_body_text(block: Token) -> bool:
+    """Templates give a lead or a byline a name of its own, whichever that is, and the paragraphs of the body none."""
+    return block.element.tag == "p" and not block.element.label and _is_running_text(block)
+
+
+def _is_copied(article: list[Token], fixed: set[Token]) -> bool:
+    """A host that repeats one article on all its pages has it in its template, headline and all."""
+    own = [block for block in article if block not in fixed and block.prose]
+    if not own:
+        return any(map(_is_running_text, article))
+    is_headed = any(block.element.tag == "h1" for block in article)
+    is_mostly_fixed = 2 * sum(block.prose for block in own) < sum(block.prose for block in article)
+    return is_headed and is_mostly_fixed and not any(block.element.tag in HEADINGS for block in own)
+
+
 def _article_parts(best: Element, layout: Layout) -> set[Element]:
     """The marked article around a container, or else the container and the sections that continue it."""
     around = best
@@ -122,12 +197,13 @@ def _article_parts(best: Element, layout: Layout) -> set[Element]:
     return {one for one in layout.candidates if one is best or (continues and one.path == best.path)}
 
 
-def _with_headline(blocks: list[Token], article: set[Element]) -> list[Token]:
-    """The blocks of the article. If none is a headline, the last one before it and its lead paragraphs come first."""
+def _with_headline(blocks: list[Token], slots: list[Token], article: set[Element]) -> list[Token]:
+    """The blocks of the article. If none is a headline, the last such slot before it and its leads come first."""
     body = [block for block in blocks if block.element in article]
     if not body or any(block.element.tag == "h1" for block in body):
         return body
-    before = blocks[: blocks.index(body[0])]
+    earlier = set(blocks[: blocks.index(body[0])])
+    before = [block for block in slots if block in earlier]
     headlines = [at for at, block in enumerate(before) if block.element.tag == "h1" and block.prose]
     lead = before[headlines[-1] :] if headlines else []
     return [block for block in lead if block.element.tag == "p" or block.element.tag in HEADINGS] + body

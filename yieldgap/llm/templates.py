@@ -24,7 +24,7 @@ from yieldgap.parallel import expand_rows
 from yieldgap.sources.scratch import materialize
 
 CHUNK_BYTES = 4 << 20
-OCCURRENCES = "host string, page long, role long, is_text boolean, times int, first int, prose double"
+OCCURRENCES = "host string, page long, role long, is_text boolean, times int, first int, prose double, opens int"
 
 
 def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_text_pages: int = 4) -> DataFrame:
@@ -42,11 +42,13 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_text_pages: i
         F.xxhash64(F.sum("times"), F.bit_xor(F.xxhash64("page", "times"))).alias("signature"),
         F.sum("first").alias("order"),
         F.avg("prose").alias("prose"),
+        F.avg("opens").alias("opens"),
+        (F.max("times") > 1).alias("repeats"),
     )
     shared = vectors.where(F.col("support") >= F.when(F.col("is_text"), min_text_pages).otherwise(2))
     sizes = sited.groupBy("host").agg(F.count("*").alias("n_pages"))
     frequent = lookup(shared, sizes, ["host"], "inner").where(F.col("support") >= min_share * F.col("n_pages"))
-    in_order = F.sort_array(F.collect_list(F.struct("order", "role", "prose")))
+    in_order = F.sort_array(F.collect_list(F.struct("order", "role", "prose", "opens", "repeats")))
     classes = frequent.groupBy("host", "support", "signature").agg(
         F.transform(in_order, lambda token: token.dropFields("order")).alias("tokens"),
         F.bool_and("is_text").alias("only_text"),
@@ -60,7 +62,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     breaks. A null page, or one without an article, gives the empty text. A page without a template is judged by
-    its own markup, and repeated rows give repeated results.
+    its own markup. Pages of any length are read whole, and repeated rows give repeated results.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +83,7 @@ def _occurrences(host: str, page: int, html: bytes) -> Iterator[tuple]:
     layout = Layout(html)
     times = Counter(token.role for token in layout.page.tokens)
     prose = {element.path: weight for element, weight in sorted(layout.prose.items(), key=lambda pair: pair[1])}
-    for first, token in enumerate(layout.page.tokens):
-        if token.role in times:
-            yield host, page, token.role, bool(token.text), times.pop(token.role), first, prose.get(token.role, 0.0)
+    openers = {element.path for element in layout.openers(layout.blocks)}
+    for first, (role, text) in enumerate((token.role, token.text) for token in layout.page.tokens):
+        if role in times:
+            yield host, page, role, bool(text), times.pop(role), first, prose.get(role, 0.0), int(role in openers)
