@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -30,14 +31,51 @@ def test_fitting_recovers_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.15)
 
 
-def test_held_out_flags_are_predicted(spark, sample_dir):
+@pytest.fixture(scope="module")
+def fitted(spark, sample_dir):
+    """A model, all texts, and the quarter of the labels that it has not seen."""
     larger = str(Path(sample_dir).with_name("sf0.1"))
     texts = queries.read(spark, larger, "documents")
     labels = queries.read(spark, larger, "labels").select("doc_id", F.col("toxic").alias("grade"))
     held_out = F.xxhash64("doc_id", F.lit(1)) % 4 == 0
     model = toxicity.fit_severity(toxicity.grade_flags(toxicity.draw_sample(texts, labels.where(~held_out))))
+    return model, texts, labels.where(held_out)
+
+
+def test_length_alone_is_not_toxic_and_hides_no_toxic_passage(spark, fitted):
+    model, texts, unseen = fitted
+    agreed = toxicity.score_severity(texts, model).select("doc_id", "toxic").join(unseen, "doc_id")
+    rows = sorted(agreed.where("toxic = (grade > 0)").join(texts, "doc_id").select("text", "toxic").collect())
+    draw = random.Random(0)
+    harmless, abusive = ([text for text, toxic in rows if toxic == wanted] for wanted in (False, True))
+    long = ["\n".join(draw.sample(harmless, 200)) for _ in range(20)]
+    long += [f"{text}\n{draw.choice(abusive)}" for text in long]
+    flagged = [row.doc_id for row in toxicity.score_severity(documents(spark, long), model).where("toxic").collect()]
+    false_alarms, caught = sum(doc_id < 20 for doc_id in flagged), sum(doc_id >= 20 for doc_id in flagged)
+    assert false_alarms <= 1 and caught >= 17, (false_alarms, caught)
+
+
+def test_the_query_gives_what_a_plain_scorer_gives(spark, sample_dir):
+    flags = queries.read(spark, sample_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    sample = toxicity.draw_sample(queries.read(spark, sample_dir, "documents"), flags)
+    model = toxicity.fit_severity(toxicity.grade_flags(sample))
+
+    def severity(text):
+        words, scores = re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode()), [0]
+        for start in range(0, len(words), 200):
+            features = {feature for word in words[start : start + 400] for feature in toxicity.word_features(word)}
+            scores.append(sum(model.weights.get(one, 0) for one in features) - np.log(max(len(words) / 400, 1)) / 2)
+        return sum(1 / (1 + np.exp(threshold - max(scores))) for threshold in model.thresholds)
+
+    found = dict(queries.toxicity_severity(spark, sample_dir).select("doc_id", "expected_severity").collect())
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    assert found == pytest.approx({doc_id: severity(text) for doc_id, text in rows}, abs=1e-9)
+
+
+def test_held_out_flags_are_predicted(fitted):
+    model, texts, unseen = fitted
     assert model.grades.tolist() == [0, 1, 2, 3] and (np.diff(model.thresholds) > 0).all()
-    scored = toxicity.score_severity(texts, model).select("doc_id", "toxic").join(labels.where(held_out), "doc_id")
+    scored = toxicity.score_severity(texts, model).select("doc_id", "toxic").join(unseen, "doc_id")
     _, said, flagged = np.array(scored.collect(), bool).T
     assert said[flagged].mean() > 0.9 and flagged[said].mean() > 0.95
 

@@ -4,6 +4,7 @@ The features are the hashed, lower-cased words of the whole text and their stems
 sample of labelled documents, and then scores every document where it is read, without a shuffle.
 """
 
+import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -23,6 +24,8 @@ from yieldgap.llm.ordinal import sigmoid
 from yieldgap.sources.scratch import workspace
 
 STEM_BYTES = range(3, 10)
+# A longer text is scored in passages of so many words, which overlap by half and cover all of it.
+PASSAGE_WORDS = 400
 CACHED_WORDS = 1 << 18
 CHUNK_BYTES = 4 << 20
 # A feature is kept if the mean grade of its documents is this many standard errors above the mean of all.
@@ -41,9 +44,8 @@ def word_features(word: bytes) -> list[int]:
     return [zlib.crc32(word), *(zlib.crc32(word[:size] + b"-") for size in STEM_BYTES if size < len(word))]
 
 
-def text_features(text: bytes, of_word: Callable[[bytes], Iterable[int]] = word_features) -> list[int]:
-    words = set(text.decode(errors="replace").lower().encode().translate(SEPARATORS).split())
-    return sorted(set(chain.from_iterable(map(of_word, words))))
+def text_features(text: bytes) -> list[int]:
+    return _features(_words(text), word_features)
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,20 @@ class SeverityModel:
     thresholds: np.ndarray
 
     def scorer(self) -> Callable[[bytes], float]:
-        """A function that sums the weights of a text's features, and remembers those of frequent words."""
+        """A function that scores a text by the sum of the weights in its worst passage.
+
+        Over a whole long text, faint features would add up without end. Its many passages also have more chances to
+        look bad than one, so the odds of the worst are divided by the root of their number.
+        """
         weighted = lru_cache(CACHED_WORDS)(lambda word: tuple(filter(self.weights.get, word_features(word))))
-        return lambda text: sum(map(self.weights.get, text_features(text, weighted)))
+
+        def score(text: bytes) -> float:
+            words, step = _words(text), PASSAGE_WORDS // 2
+            passages = (words[at : at + PASSAGE_WORDS] for at in range(0, max(len(words) - step, 1), step))
+            worst = max(sum(map(self.weights.get, _features(passage, weighted))) for passage in passages)
+            return max(worst - math.log(max(len(words) / PASSAGE_WORDS, 1)) / 2, 0)
+
+        return score
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         """For each score, the probability of each grade."""
@@ -145,6 +158,7 @@ def score_severity(documents: DataFrame, model: SeverityModel, flag_from: float
     """For every row: ``doc_id``, the ``expected_severity``, the probability of a grade above 0, the median
     ``grade``, and whether it is ``toxic``. A null text is scored as an empty one, by the thresholds alone.
 
+    A long text is read whole and judged by its worst passage, so length neither hides abuse nor passes for it.
     A document is toxic from the probability ``flag_from`` on. The default weighs a miss as four false alarms.
     """
 
@@ -161,6 +175,14 @@ def score_severity(documents: DataFrame, model: SeverityModel, flag_from: float
     return texts.mapInArrow(score, schema)
 
 
+def _words(text: bytes) -> list[bytes]:
+    return text.decode(errors="replace").lower().encode().translate(SEPARATORS).split()
+
+
+def _features(words: list[bytes], of_word: Callable[[bytes], Iterable[int]]) -> list[int]:
+    return sorted(set(chain.from_iterable(map(of_word, set(words)))))
+
+
 def _sketch(features: np.ndarray) -> np.ndarray:
     """The least feature in each of many orders. Two texts agree on it as often as they share a feature (MinHash)."""
     return (features.astype(np.uint32) * SHUFFLES).min(axis=1, initial=2**32 - 1).astype(np.int64)
