@@ -2,8 +2,8 @@
 
 Windows are filled in a few waves, all on the executors. The longest unused documents become seeds and open a window
 each. An index of all other unused documents gives every seed its BM25 neighbours. Each of these goes to the seed that
-scores it highest, and a seed takes what it has won, best first, until its window is full. The one that overflows is cut,
-and its rest stays unused. A window that is not full searches again in the next wave, in an index of what is left.
+scores it highest, and a seed takes what it has won, best first, until its window is full. The one that overflows is
+cut, and its rest stays unused. A window that is not full searches again in the next wave, in an index of what is left.
 
 The little that is still loose at the end, open windows included, is laid end to end. So only one sequence has padding.
 """
@@ -86,7 +86,7 @@ class _Stock:
         self.n_open, self.room = (sum(row[at] for row in totals if row.is_seed) for at in (2, 3))
 
     def open_windows(self) -> Column:
-        """Tell which documents become seeds, longest first until their rooms meet the demand, and count them as such."""
+        """Tell which documents become seeds, longest first until their rooms meet the demand, and count them so."""
         chosen = F.lit(False)
         for size, count, tokens in self.classes:
             room = count * self.window - tokens
@@ -155,7 +155,8 @@ def _bid(hits: DataFrame, pool: DataFrame, window: int) -> DataFrame:
 
 def _after(pool: DataFrame, taken: DataFrame, is_small: bool) -> DataFrame:
     """The pool once these pieces have left their documents and entered their windows."""
-    moved = taken.selectExpr("explode(array(key, seed)) AS key", "length").groupBy("key").agg(F.sum("length").alias("n"))
+    moved = taken.selectExpr("explode(array(key, seed)) AS key", "length")
+    moved = moved.groupBy("key").agg(F.sum("length").alias("n"))
     changed = pool.join(F.broadcast(moved) if is_small else moved, "key", "left")
     return changed.withColumn("left", F.col("left") - F.zeroifnull("n")).drop("n").where("left > 0")
 
