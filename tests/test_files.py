@@ -16,7 +16,8 @@ from yieldgap.sources.exclusive import create_exclusively
 @pytest.fixture
 def remote(tmp_path, monkeypatch):
     """The test's folder as storage that offers only what Arrow offers everywhere."""
-    monkeypatch.setitem(files._connections, "remote://bucket/", (SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "x"))
+    system = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setitem(files._connections, "remote://bucket/", (system, "x"))
     return "remote://bucket"
 
 

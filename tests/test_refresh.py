@@ -132,13 +132,13 @@ def test_a_run_can_fail_before_or_after_publishing_without_losing_a_file(site, m
 
 
 def test_tasks_that_die_halfway_are_made_good_by_their_retries(site, monkeypatch):
-    def dying_once(rows, expand, schema):
+    def dying_once(rows, expand, *options):
         def expand_and_die(*values):
             yield from expand(*values)
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("made to fail")
 
-        return expand_rows(rows, expand_and_die, schema)
+        return expand_rows(rows, expand_and_die, *options)
 
     for module in (parallel, inbox):
         monkeypatch.setattr(module, "expand_rows", dying_once)

@@ -112,8 +112,9 @@ def test_the_rows_read_for_one_release_do_not_grow_with_the_store(spark, tmp_pat
     for n_indices in (4_000, 64_000):
         site = Site(spark, tmp_path_factory.mktemp("site"))
         backlog = forecasts(spark, APRIL, 1.0).withColumn("index_id", F.expr(f"explode(sequence(1, {n_indices}))"))
+        backlog = backlog.withColumn("index_id", F.expr("left(md5(string(index_id)), 10)"))
         with configured(spark, {SLICE_BYTES_SETTING: "16000"}):
-            before = load_vintages(site.store, backlog.withColumn("index_id", F.expr("left(md5(string(index_id)), 10)")))
+            before = load_vintages(site.store, backlog)
             scanned.clear()
             stream(site, follow_vintages, forecasts(spark, JUNE, 2.0))
         read.append(rows_in(spark, scanned & {*before.locations("estimates"), *before.locations("vintage_holders")}))

@@ -43,9 +43,10 @@ def quintile_returns(actuals: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
     chunks = OrderedChunks(CROSS_SECTION, ["level"])
-    in_chunks = F.sum(F.sum("indices"))
-    placed = chunks.carry(chunks.split(levels), before=in_chunks.over(chunks.earlier), total=in_chunks.over(chunks.group))
-    placed = placed.withColumn("lower", F.zeroifnull("before") + F.sum("indices").over(chunks.within) - F.col("indices"))
+    count = F.sum(F.sum("indices"))
+    lower = F.zeroifnull("before") + F.sum("indices").over(chunks.within) - F.col("indices")
+    placed = chunks.carry(chunks.split(levels), before=count.over(chunks.earlier), total=count.over(chunks.group))
+    placed = placed.withColumn("lower", lower)
     fifths = placed.groupBy(*CROSS_SECTION, F.expr(f"int(1 + {QUINTILES} * lower DIV total) AS quintile")).agg(
         *(F.sum(name).alias(name) for name in ("indices", "premiums", "with_return", "returns"))
     )

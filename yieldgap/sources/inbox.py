@@ -106,7 +106,9 @@ def _location(root: str, index_id: str, file_name: str) -> str:
     return location_for(location_for(root, index_id), file_name)
 
 
-def _decode(sheets: Collection[str] | None, index_id: str, file_name: str, path: str, is_rates: bool) -> Iterator[tuple]:
+def _decode(
+    sheets: Collection[str] | None, index_id: str, file_name: str, path: str, is_rates: bool
+) -> Iterator[tuple]:
     with open_paged(path) as file:
         try:
             cells = read_cells(file, sheets, active_only=is_rates)

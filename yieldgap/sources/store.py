@@ -99,7 +99,7 @@ class Draft(Version):
     """A version in the making. It reads its own writes, which no one else sees before it is published."""
 
     def write(self, table: Table, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
-        """Replace by ``rows`` what :meth:`read` gives for the same scope. Slices that have outgrown their size split."""
+        """Replace by ``rows`` what :meth:`read` gives for the same scope. Slices that come out too large split."""
         rows = rows.to(table.schema)
         if table.slicing is None:
             location = self.new_location(table.name)

@@ -20,7 +20,7 @@ FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hs]+\])[^\]]*\]')
 ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 MOST_ROWS, MOST_COLUMNS = 2**20, 2**14
 
-# About how much is held of a workbook's cells and of its shared strings, and what Python needs for each beside its text.
+# About how much is held of a workbook's cells and of its shared strings, and what each takes beside its text.
 HELD_BYTES, OBJECT_BYTES = 32 * 2**20, 200
 # No spreadsheet program writes this much XML for one row or string.
 LONGEST_ELEMENT_BYTES = 32 * 2**20
@@ -77,7 +77,7 @@ def _cells(package: zipfile.ZipFile, wanted: Collection[str] | None, active_only
         sheets = [sheets[0 if view is None else int(view.get("activeTab", 0))]]
     elif wanted is not None:
         sheets = [sheet for sheet in sheets if sheet.attrib["name"] in wanted]
-    links = {sheet.attrib["name"]: [value for key, value in sheet.items() if key.endswith("}id")][0] for sheet in sheets}
+    links = {sheet.attrib["name"]: [link for key, link in sheet.items() if key.endswith("}id")][0] for sheet in sheets}
 
     for strings in _shared_strings(package, parts.get("sharedStrings")):
         for name, link in links.items():
