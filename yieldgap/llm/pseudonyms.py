@@ -273,7 +273,7 @@ FORMATS = (
     ),
 )
 # Nearly every word fails this first look, which spares it the patterns.
-PROMISING = rf"(?=[\d(+]|[{LETTERS}]{{0,128}}+(?:[\d_%+@-]|\.\S)|{MONTH_NAME} \d|A[KS]IA)"
+PROMISING = rf"(?=[\d(+]|[a-zA-ZÀ-џ]{{0,128}}+(?:[\d_%+@-]|\.\S)|{MONTH_NAME} \d|A[KS]IA)"
 # Where a value may start. It takes no text, so a candidate that proves invalid hides no value inside it.
 START = f"{BEFORE}{PROMISING}(?=(?:{'|'.join(form.pattern for form in FORMATS)}){AFTER})"
 LONGEST_CANDIDATE = 640
