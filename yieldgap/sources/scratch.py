@@ -30,22 +30,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.unique_name(shared_folder(spark), purpose)
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, parent: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read that from then on.
 
     Besides cutting the lineage, this lets later steps prune columns and plan joins on the true size.
     """
     spark = rows.sparkSession
     location = files.unique_name(parent or shared_folder(spark), "table")
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Materialize]:
+def workspace(spark: SparkSession, compression: str | None = None) -> Iterator[Materialize]:
     """Lend a job a :func:`materialize` whose tables are removed when the job ends."""
     folder, remove = files.make_own_folder(shared_folder(spark), "work")
     try:
-        yield lambda rows: materialize(rows, folder)
+        yield lambda rows: materialize(rows, folder, compression)
     finally:
         remove()
