@@ -33,6 +33,8 @@ DEMAND = 0.6
 SURPLUS, BIDDING_ROUNDS = 8, 3
 # The waves end when only this share of the tokens is unused, or when one has placed less than that share of them.
 UNUSED_SHARE, LEAST_PROGRESS = 0.05, 0.25
+# Token ids seldom repeat in runs, so only a codec that also codes by frequency makes them smaller.
+CODEC = "zstd"
 PLACE = ["key", "start", "length", "sequence_id", "offset"]
 # The low bits of a sequence's id tell whether a seed opened it, one long document fills it, or it holds loose ends.
 SEEDED, WHOLE, LOOSE, KINDS = 0, 1, 2, 4
@@ -50,8 +52,8 @@ def pack_documents(
     """
     dtype = encoder.dtype
     marks = {"key": F.monotonically_increasing_id(), "doc_tokens": F.expr(f"octet_length(ids) DIV {dtype.itemsize}")}
-    tokens = materialize(tokenize(documents, encoder).withColumns(marks))
-    with workspace(documents.sparkSession) as keep:
+    tokens = materialize(tokenize(documents, encoder).withColumns(marks), compression=CODEC)
+    with workspace(documents.sparkSession, CODEC) as keep:
         seeded, loose = _fill_windows(tokens.drop("doc_id"), encoder.word_edges(), window, query_terms, keep)
         places = materialize(seeded.union(_end_to_end(loose, window)).union(keep(_whole_windows(tokens, window))))
 
