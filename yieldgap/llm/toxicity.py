@@ -76,7 +76,9 @@ class SeverityModel:
 
         def score(text: bytes) -> float:
             words, step = _words(text), PASSAGE_WORDS // 2
-            passages = (words[at : at + PASSAGE_WORDS] for at in range(0, max(len(words) - step, 1), step))
+            telling = set(filter(weighted, set(words)))
+            starts = range(0, len(words) - step, step) if telling and len(words) > PASSAGE_WORDS else ()
+            passages = [telling.intersection(words[at : at + PASSAGE_WORDS]) for at in starts] or [telling]
             worst = max(sum(map(self.weights.get, _features(passage, weighted))) for passage in passages)
             return max(worst - math.log(max(len(words) / PASSAGE_WORDS, 1)) / 2, 0)
 
@@ -179,7 +181,7 @@ def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(SEPARATORS).split()
 
 
-def _features(words: list[bytes], of_word: Callable[[bytes], Iterable[int]]) -> list[int]:
+def _features(words: Iterable[bytes], of_word: Callable[[bytes], Iterable[int]]) -> list[int]:
     return sorted(set(chain.from_iterable(map(of_word, set(words)))))
 
 
