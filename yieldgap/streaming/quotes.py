@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yieldgap.functions.periods import quarter_label
 from yieldgap.functions.valuation import yield_and_premium
 from yieldgap.operators import premium, releases
-from yieldgap.schemas import DATE, DOUBLE, FORECAST_RELEASES, LONG, QUARTER, RATES, STRING, doubles, record
+from yieldgap.schemas import DATE, DOUBLE, FORECAST_RELEASES, LONG, RATES, STRING, doubles, record
 from yieldgap.sources.slices import Slicing, Touched
 from yieldgap.sources.store import TRACED_ACTUALS, Store, Table
 from yieldgap.streaming.commit import Batch, commit_batches, quarantine
