@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +49,18 @@ def workspace(spark: SparkSession, compression: str | None = None) -> Iterator[M
         yield lambda rows: materialize(rows, folder, compression)
     finally:
         remove()
+
+
+@contextmanager
+def succession(spark: SparkSession, compression: str | None = None) -> Iterator[Materialize]:
+    """Lend a loop a :func:`materialize` that removes each of its tables as soon as the next one is complete."""
+
+    def renew(rows: DataFrame) -> DataFrame:
+        with ExitStack() as newer:
+            table = newer.enter_context(workspace(spark, compression))(rows)
+            latest.close()
+            latest.enter_context(newer.pop_all())
+        return table
+
+    with ExitStack() as latest:
+        yield renew
