@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.comparing import assert_same_rows, run_sql
 from tests.support.frames import frame
+from tests.support.settings import configured
 from tests.support.site import Site
 from tests.support.workbooks import earnings_name
 from yieldgap import queries
@@ -18,7 +19,7 @@ from yieldgap.schemas import LONG, record
 from yieldgap.sources import manifests
 from yieldgap.sources.dataset import SCHEMAS, Sandbox, by_arrival
 from yieldgap.sources.manifests import write_manifests
-from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, Store, Table, Version
+from yieldgap.sources.store import ACTUALS, ESTIMATES, SECTORS, SLICE_BYTES_SETTING, Store, Table, Version
 from yieldgap.streaming import workbooks
 from yieldgap.streaming.commit import commit_batches, quarantine, read_feed
 from yieldgap.streaming.quotes import UNDATED_QUOTES, follow_rates
@@ -198,3 +199,18 @@ def test_a_workbook_stream_that_stops_before_archiving_catches_up_at_its_next_st
     workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive)).awaitTermination()
     assert_same_rows(site.store.current().read(workbooks.NEW_WORKBOOKS).select("file_name"), zip(names))
     assert site.files_in("archive") == names
+
+
+def test_one_new_workbook_reads_and_rewrites_one_slice_of_the_ledger(spark, tmp_path, monkeypatch):
+    site, read, scan, ledger = Site(spark, tmp_path), set(), Version._scan, workbooks.NEW_WORKBOOKS
+    files = [(f"index-{n}", site.drop(earnings_name(APRIL), b"", f"index-{n}")) for n in range(20)]
+    with configured(spark, {SLICE_BYTES_SETTING: "600"}):
+        workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive)).awaitTermination()
+    before = set(site.store.current().locations(ledger.name))
+
+    files.append(("index-3", site.drop_earnings(MAY, "index-3")))
+    monkeypatch.setattr(Version, "_scan", lambda self, table, where: read.update(where) or scan(self, table, where))
+    workbooks.record_new_workbooks(site.store, str(site.inbox), str(site.archive)).awaitTermination()
+    replaced = before - set(site.store.current().locations(ledger.name))
+    assert len(before) > 2 and len(replaced) == 1 and read & before == replaced
+    assert_same_rows(site.store.current().read(ledger).select("index_id", "file_name"), files)

@@ -2,6 +2,7 @@
 
 At each trigger the executors list the inboxes and compare each folder with its stored digest. Only where that differs
 is the listing held against what the store has recorded, so an idle trigger opens no manifest, ledger or workbook.
+One with news reads and rewrites only the slices of the changed indices.
 
 Spark's file source would not do: it reports a path once, though a rate workbook is repaired in place and a halted file
 must come up again; it hides some names; and it lists and remembers all paths in one process.
@@ -17,11 +18,12 @@ from yieldgap.functions.periods import quarter_label
 from yieldgap.layout import AS_OF_ANCHOR, NAMING, Naming
 from yieldgap.operators import ledger, sheets
 from yieldgap.plans.bookkeeping import archive_once
-from yieldgap.plans.refresh import Intake, archive_recorded
+from yieldgap.plans.refresh import LAST_RECORDED, Intake, archive_recorded
 from yieldgap.schemas import BOOLEAN, DATE, FILE, LONG, STRING, record
 from yieldgap.sources import inbox
 from yieldgap.sources.manifests import read_manifests
 from yieldgap.sources.scratch import Materialize
+from yieldgap.sources.slices import Slicing
 from yieldgap.sources.store import Store, Table
 from yieldgap.sources.watch import Watch
 from yieldgap.streaming.commit import Batch, commit_batches, ticks
@@ -38,7 +40,9 @@ NEW_WORKBOOKS = Table(
         vintage=STRING,
         path=STRING,
     ),
+    Slicing(),
 )
+LAST_ENTERED = Table("last_entered_workbooks", LAST_RECORDED.schema)
 
 
 def follow_inbox(
@@ -60,17 +64,19 @@ def record_new_workbooks(
 ) -> StreamingQuery:
     """Enter each earnings file that no manifest lists in :data:`NEW_WORKBOOKS` once, then archive it."""
     inbox_root = inbox.existing_folder(store.spark, inbox_root)
-    archive = partial(archive_once, log=NEW_WORKBOOKS, archive_root=archive_root)
+    archive = partial(archive_once, log=LAST_ENTERED, archive_root=archive_root)
 
     def enter(batch: Batch) -> None:
         draft, keep, watch = batch.draft, batch.keep, Watch("ledger", batch.draft, naming)
         archive(draft)
         listed = keep(inbox.list_inbox(store.spark, inbox_root).where(naming.is_earnings()))
         if changed := watch.changes(listed, keep):
-            unrecorded = changed.within(listed).join(changed.within(draft.read(NEW_WORKBOOKS)), FILE, "left_anti")
+            entered = draft.read(NEW_WORKBOOKS, changed)
+            unrecorded = changed.within(listed).join(changed.within(entered), FILE, "left_anti")
             new = keep(ledger.unseen(unrecorded, keep(read_manifests(draft, changed).drop("body"))))
             if not new.isEmpty():
-                draft.append(NEW_WORKBOOKS, _described(new, keep))
+                entries = entered.unionByName(_described(new, keep).to(NEW_WORKBOOKS.schema))
+                draft.write_all({NEW_WORKBOOKS: entries, LAST_ENTERED: new}, changed)
             watch.remember(listed)
 
     return commit_batches(ticks(store.spark), store, "inbox_ledger", [enter], archive, every)
