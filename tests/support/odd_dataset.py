@@ -67,7 +67,7 @@ def write_odd_dataset(folder: Path, seed: int) -> str:
         maker.tables[name] += maker.some(maker.tables[name], 0.15)
     for rows in maker.tables.values():
         maker.shuffle(rows)
-    return write_dataset(folder, maker.tables)
+    return write_dataset(folder, maker.tables | {"rate_versions": maker.rate_versions()})
 
 
 class OddRows(Random):
@@ -158,6 +158,13 @@ class OddRows(Random):
             content = self.choice([b"", b"<html>sign in</html>", content[:-40]])
         return dict(file_name=name, arrived_at=arrived_at, content=content)
 
+    def rate_versions(self) -> list[dict]:
+        current = [row for row in self.tables["workbooks"] if row["file_name"] == "real-rate.xlsx"]
+        slots = [dict(index_id=index_id) for index_id in self.choices(INDICES, k=40) + [INDICES[7]] * 40]
+        slots += [dict(index_id=row["index_id"], arrived_at=row["arrived_at"]) for row in self.some(current * 2, 0.3)]
+        saves = [self.download("", self.rate_book()) | slot | dict(version_id=next(self.ids)) for slot in slots]
+        return saves + self.some(saves, 0.15)
+
     def manifest(self, names: list[str]) -> str:
         seen = [name for name in names if name.startswith("index-eps") and name.endswith(".xlsx")]
         dated = {name: date(*map(int, name[-15:-5].split())) for name in seen if name not in ODD_NAMES}

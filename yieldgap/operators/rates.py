@@ -10,17 +10,18 @@ from yieldgap.functions.periods import quarter_label
 from yieldgap.layout import FIRST_RATE_ROW, NAMING, Naming
 from yieldgap.operators.sheets import HAS_VALUE, SHEET
 
+IN_RATE_BLOCK = f"row_no >= {FIRST_RATE_ROW} AND col_no <= 2"
+RATE_ROW = ("max(if(col_no = 1, date_val, NULL)) AS rate_date", "max(if(col_no = 2, num_val, NULL)) AS real_int_rate")
+QUARTER_END_RATE = "max_by(real_int_rate, struct(rate_date, row_no)) AS real_int_rate"
+
 
 def rate_rows(cells: DataFrame, naming: Naming = NAMING) -> DataFrame:
     """Each row of a rate workbook that has a date or a rate. Only a true date cell gives a ``rate_date``."""
     return (
         cells.where(naming.is_rates())
-        .where(f"row_no >= {FIRST_RATE_ROW} AND col_no <= 2 AND {HAS_VALUE}")
+        .where(f"{IN_RATE_BLOCK} AND {HAS_VALUE}")
         .groupBy(*SHEET, "row_no")
-        .agg(
-            F.expr("max(if(col_no = 1, date_val, NULL)) AS rate_date"),
-            F.expr("max(if(col_no = 2, num_val, NULL)) AS real_int_rate"),
-        )
+        .agg(*map(F.expr, RATE_ROW))
     )
 
 
@@ -32,7 +33,7 @@ def quarter_end_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("index_id", quarter_label("rate_date").alias("yr_qtr")).agg(
         F.expr("count(*) AS observations"),
         F.expr("max(rate_date) AS rate_date"),
-        F.expr("max_by(real_int_rate, struct(rate_date, row_no)) AS real_int_rate"),
+        F.expr(QUARTER_END_RATE),
     )
 
 

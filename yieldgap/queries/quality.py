@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldgap.operators import rates, releases, sheets, store_checks, workbook_checks
-from yieldgap.schemas import FILE
+from yieldgap.operators import rate_saves, rates, releases, sheets, store_checks, workbook_checks
+from yieldgap.schemas import FILE, SAVE
 from yieldgap.sources.dataset import earnings_cells, read_table, read_tables
 from yieldgap.sources.manifests import parse_manifests
+from yieldgap.sources.saves import all_saves, decode_saves
 
 
 def unsound_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,19 @@ def trailing_eps_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_on_price_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate in force on each stored price's date, and how far the stored rate is from it."""
     return store_checks.rate_gaps(*read_tables(spark, data_dir, "actuals", "rates"))
+
+
+def rate_workbook_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every save of each rate workbook: how long it was in force, and the problem with which it halted its index."""
+    return _rate_timeline(spark, data_dir).selectExpr(
+        *SAVE, "replaced_at", "problem", "array_size(map_keys(rates)) AS quarters"
+    )
+
+
+def rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarterly rate that a save of a rate workbook revised or dropped, and whether the store ignores that."""
+    return rate_saves.revisions(_rate_timeline(spark, data_dir), read_table(spark, data_dir, "actuals"))
+
+
+def _rate_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rate_saves.timeline(decode_saves(all_saves(*read_tables(spark, data_dir, "rate_versions", "workbooks"))))

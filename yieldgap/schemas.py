@@ -21,6 +21,7 @@ SECTOR_MEASURES = ("op_eps", "op_pe", "rep_eps", "rep_pe")
 # Keys that many joins and groupings share.
 FILE = ["index_id", "file_name"]
 QUARTER = ["index_id", "yr_qtr"]
+SAVE = ["index_id", "arrived_at", "version_id"]
 VINTAGE = ["index_id", "vintage"]
 YEAR = ["index_id", "yr"]
 
@@ -37,6 +38,8 @@ def doubles(*names: str) -> dict[str, T.DataType]:
 
 WORKBOOKS = record(index_id=STRING, file_name=STRING, arrived_at=TIMESTAMP, content=T.BinaryType())
 
+RATE_VERSIONS = record(version_id=LONG, index_id=STRING, arrived_at=TIMESTAMP, content=T.BinaryType())
+
 SHEET_CELLS = record(
     index_id=STRING,
     file_name=STRING,

@@ -17,6 +17,7 @@ from yieldgap.sources.store import Store
 
 SCHEMAS = {
     "workbooks": schemas.WORKBOOKS,
+    "rate_versions": schemas.RATE_VERSIONS,
     "sheet_cells": schemas.SHEET_CELLS,
     "file_arrivals": schemas.FILE_ARRIVALS,
     "rates": schemas.RATES,

@@ -113,7 +113,7 @@ def _decode(
         try:
             cells = read_cells(file, sheets, active_only=is_rates)
         except Exception as error:
-            if _deserves_retry(error):
+            if deserves_retry(error):
                 raise
             yield index_id, file_name, None, None, None, None, None, None, f"{type(error).__name__}: {error}"
             return
@@ -124,6 +124,6 @@ def _decode(
             yield index_id, file_name, sheet, row_no, col_no, text, number, day, None
 
 
-def _deserves_retry(error: Exception) -> bool:
+def deserves_retry(error: Exception) -> bool:
     """Failing storage must never condemn a good file. Running out of memory does, but only in a retried task."""
     return isinstance(error, StorageError) or (isinstance(error, MemoryError) and not TaskContext.get().attemptNumber())
