@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import DOCUMENTS, documents, prose, runs_python, table
 from tests.support.comparing import assert_same_rows, run_sql
 from yieldgap.llm import quality, queries
@@ -71,3 +73,16 @@ def test_the_production_policy_agrees_with_the_labels(spark, sample_dir):
 
 def test_an_empty_table(spark):
     assert quality.ablations(quality.rule_ledger(documents(spark, []))).collect() == []
+
+
+def test_the_ablations_of_a_stored_ledger_match_their_sql(spark, sample_dir):
+    expected = run_sql(queries.duckdb_sql("quality_ablations"), sample_dir)
+    assert_same_rows(queries.quality_ablations(spark, sample_dir), expected)
+
+
+def test_a_stored_ledger_is_refused_for_a_rule_that_it_never_evaluated(spark, tmp_path, monkeypatch):
+    quality.write_ledger(documents(spark, []), str(tmp_path))
+    monkeypatch.setitem(BITS, "later_rule", 1 << len(BITS))
+    assert quality.read_ledger(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(ValueError, match="later_rule"):
+        quality.read_ledger(spark, str(tmp_path), [quality.Policy(4, ("few_words", "later_rule"))])

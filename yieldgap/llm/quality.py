@@ -4,14 +4,16 @@ Keep the ledger. Deciding by another policy, or asking what each rule costs, the
 it and never reads a text again.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldgap.llm.frames import bind, fields_of, whole_text
+from yieldgap.sources.files import qualified, read_bytes, write_new
 
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
@@ -78,6 +80,22 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     return entries.select("doc_id", "measured.*", "failed_bits")
 
 
+def write_ledger(documents: DataFrame, folder: str) -> None:
+    """Store the :func:`rule_ledger` in a new folder. The names of its bits are written last, and mark it complete."""
+    folder = qualified(documents.sparkSession, folder)
+    rule_ledger(documents).write.parquet(f"{folder}/entries")
+    write_new(f"{folder}/bits.json", json.dumps(BITS, indent=2).encode())
+
+
+def read_ledger(spark: SparkSession, folder: str, policies: Sequence[Policy] = POLICIES) -> DataFrame:
+    """A stored ledger, for use with these policies. It is refused if it is older than one of their rules."""
+    folder = qualified(spark, folder)
+    stored = json.loads(read_bytes(f"{folder}/bits.json"))
+    if unknown := sorted({name for policy in policies for name in policy.rules if stored.get(name) != BITS[name]}):
+        raise ValueError(f"the ledger at {folder} has no bit for {', '.join(unknown)}; write a new one")
+    return spark.read.parquet(f"{folder}/entries")
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
     """The ledger with the ``policy_version`` and whether that policy has ``kept`` each document."""
     return ledger.withColumns({"kept": policy.keeps(F.col("failed_bits")), "policy_version": F.lit(policy.version)})

@@ -6,6 +6,7 @@ the query returns counts and digests of it. ``sql/<name>.sql`` states a query's
 """
 
 import os
+import re
 import warnings
 from datetime import UTC, datetime
 from importlib import resources
@@ -44,7 +45,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def duckdb_sql(name: str) -> str:
-    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    """A query's SQL, complete with that of the query which its ``-- uses:`` line names."""
+    sql = (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    if used := re.search(r"^-- uses: (\w+)$", sql, re.MULTILINE):
+        return f"WITH {used[1]} AS (\n{duckdb_sql(used[1])})\nSELECT * FROM (\n{sql})"
+    return sql
 
 
 def pseudonym_key(spark: SparkSession) -> str:
@@ -107,6 +112,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*leading, *(name for name in verdicts.columns if name not in leading))
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger of all documents, and tell from it alone what each rule of each policy costs."""
+    folder = new_folder(spark, "ledger")
+    quality.write_ledger(read(spark, data_dir, "documents"), folder)
+    return quality.ablations(quality.read_ledger(spark, folder))
+
+
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms, and the kinds of the values that they replace."""
     replaced = pseudonyms.replace_values(F.col("text"), pseudonym_key(spark))
