@@ -1,3 +1,8 @@
+import random
+import re
+from hashlib import sha256
+from itertools import accumulate
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import runs_python, table
@@ -55,3 +60,24 @@ def test_a_long_conversation_is_expanded_by_several_tasks_without_python(spark):
     assert (audited.n_turns, audited.n_examples) == (400, 200)
     assert audited.loss_chars == sum(len(text) for *_, text in rows[1::2])
     assert not runs_python(examples)
+
+
+def audit_by_hand(turns):
+    def escaped(text):
+        return re.sub(r"<(?=\\*/?(turn|role)>)", r"<\\", text)
+
+    ends = accumulate(len(f"<turn><role>{escaped(role)}</role>{escaped(text)}</turn>\n") for role, text in turns)
+    lengths = [end for n, end in enumerate(ends) if turns[n][0] == "assistant" or n == len(turns) - 1]
+    lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+    replies = "".join(text for role, text in turns if role == "assistant")
+    lines_digest, replies_digest = (sha256(text.encode()).hexdigest() for text in (lines, replies))
+    return len(turns), lines_digest, len(replies), replies_digest, sum(lengths), len(lengths)
+
+
+def test_digests_equal_those_of_hashlib_on_both_sides_of_a_full_slice(spark):
+    draw, roles = random.Random(0), ["assistant", "assistant", "user", "</role>"]
+    talks = [list(zip(draw.choices(roles, k=n), draw.choices(HOSTILE, k=n))) for n in range(1, 80, 3)]
+    talks += [[("assistant", text) for text in draw.choices(HOSTILE, k=n)] for n in (15, 16, 17, 32, 33)]
+    rows = [(n, at, role, text or None) for n, turns in enumerate(talks) for at, (role, text) in enumerate(turns)]
+    audited = chat.audit(chat.expand_replies(table(spark, TURNS, rows), keep_tail=True))
+    assert_same_rows(audited, [(n, *audit_by_hand(turns)) for n, turns in enumerate(talks)])

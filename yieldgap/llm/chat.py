@@ -36,10 +36,8 @@ def expand_replies(conversations: DataFrame, trained_role: str = "assistant", ke
     so one conversation must fit in a row; its examples, which grow with its square, are spread over tasks.
     """
     transcripts = _transcripts(conversations, trained_role, keep_tail).where(F.size("targets") > 0)
-    firsts = F.sequence(F.lit(1), F.size("targets"), F.lit(EXAMPLES_PER_SLICE))
-    slices = F.transform(firsts, lambda first: F.slice("targets", first, EXAMPLES_PER_SLICE))
-    dealt = transcripts.select("conv_id", "transcript", F.posexplode(slices).alias("slice_no", "targets"))
-    examples = dealt.repartition("conv_id", "slice_no").select("conv_id", "transcript", F.inline("targets"))
+    leading = transcripts.withColumn("targets", F.slice("targets", 1, EXAMPLES_PER_SLICE))
+    examples = leading.unionByName(_later_slices(transcripts)).select("conv_id", "transcript", F.inline("targets"))
     text = F.left("transcript", F.col("end").cast("int")).alias("text")
     return examples.select("conv_id", "n_turns", "is_whole", text, "loss_start", "loss_length")
 
@@ -81,6 +79,16 @@ def audit(examples: DataFrame) -> DataFrame:
     )
 
 
+def _later_slices(transcripts: DataFrame) -> DataFrame:
+    """The targets after a conversation's first slice, dealt out in slices with just the prefix that each needs."""
+    firsts = F.sequence(F.lit(EXAMPLES_PER_SLICE + 1), F.size("targets"), F.lit(EXAMPLES_PER_SLICE))
+    slices = F.transform(firsts, lambda first: F.slice("targets", first, EXAMPLES_PER_SLICE))
+    long = transcripts.where(F.size("targets") > EXAMPLES_PER_SLICE)
+    dealt = long.select("conv_id", "transcript", F.posexplode(slices).alias("slice_no", "targets"))
+    prefix = F.left("transcript", F.element_at("targets", -1)["end"].cast("int"))
+    return dealt.withColumn("transcript", prefix).repartition("conv_id", "slice_no").drop("slice_no")
+
+
 def _transcripts(conversations: DataFrame, trained_role: str, keep_tail: bool) -> DataFrame:
     """Each conversation formatted once, with the places at which its examples end."""
     turns = conversations.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
