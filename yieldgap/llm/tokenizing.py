@@ -2,8 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import batched, chain
-from string import ascii_letters
+from itertools import batched, chain, product
+from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,18 @@ from yieldgap.llm.frames import share, whole_text
 CHUNK_BYTES = 4 << 20
 CACHED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
-SPACE, LETTER, STOP, OTHER = range(4)
-BYTE_CLASSES = bytes(
-    SPACE if byte.isspace() else LETTER if byte.isalpha() else STOP if byte in b".,;:!?" else OTHER
-    for byte in (bytes([value]) for value in range(256))
-)
-PROBE = " Two  words,\tdon't\r\n\nstop... at 3.14;\x0bé\x0c(x.y)!? or:z "
+PROBE = " Two  words,\tdon't\r\n\nstop... at 3.14;\x0bé\x0c(x.y)!? or:z ß, a1-b## "
 # The letters of Latin-1. Normalizers treat each of them alike wherever it stands in a word.
 PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 PLAIN_PROBE = ["Two", "wörds", "THE", PLAIN_LETTERS, *PLAIN_LETTERS]
+# In UTF-8, those beyond ASCII share their first byte.
+LETTER_LEAD, LETTER_TAILS = 0xC3, [letter.encode()[1] for letter in PLAIN_LETTERS if not letter.isascii()]
+# Apostrophes begin contractions, and brackets and bars enclose added tokens, so no word is cut at one of those.
+MARKS = "".join(mark for mark in punctuation if mark not in "'<|>[]")
+SPACE, LETTER, DIGIT, MARK, OTHER = CLASSES = range(5)
+MEMBERS = {SPACE: whitespace, LETTER: PLAIN_LETTERS, DIGIT: digits, MARK: MARKS}
+CLASS_OF = {ord(member): kind for kind, members in MEMBERS.items() for member in members if member.isascii()}
+BYTE_CLASSES = bytes(CLASS_OF.get(byte, OTHER) for byte in range(256))
 # How vocabularies mark the token that ends a word, or one that follows a blank or a line break.
 WORD_END, WORD_STARTS = "</w>", ("Ġ", "Ċ", "▁")
 
@@ -35,7 +38,7 @@ WORD_END, WORD_STARTS = "</w>", ("Ġ", "Ċ", "▁")
 class Encoder:
     """Gives the ids that a tokenizer gives, without its special tokens, each text followed by ``end_id``.
 
-    Many vocabularies drop white space and never join a word to the stop after it. For those, which a probe tells,
+    Many vocabularies drop white space and never join letters to digits or marks. For those, which a probe tells,
     each distinct word is encoded once per worker and looked up from then on. Others encode every text whole.
     """
 
@@ -50,7 +53,9 @@ class Encoder:
         self.closes_word = self._ids_that(lambda token: token.endswith(WORD_END))
         self.bare = Tokenizer(self.tokenizer.model)
         self.bare.pre_tokenizer = WhitespaceSplit()
-        self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in PLAIN_LETTERS}
+        spelt = (self._as_the_model_sees(one) if one in PLAIN_LETTERS else " " for one in map(chr, range(256)))
+        self.spelling = np.array([one.encode() for one in spelt])
+        self.cuts = bytes(self._always_parts(*pair) for pair in product(CLASSES, CLASSES)).ljust(256)
         plain = pa.array(PLAIN_PROBE, pa.binary())
         self.has_shortcut = all(map(np.array_equal, self._encode_plain(plain), self._encode_whole(plain)))
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
@@ -80,10 +85,24 @@ class Encoder:
         text = normalizer.normalize_str(text) if normalizer else text
         return "".join(part for part, _ in cutter.pre_tokenize_str(text)) if cutter else text
 
+    def _always_parts(self, before: int, after: int) -> bool:
+        """Whether the pre-tokenizer cuts between any two characters of these classes."""
+        cutter = self.tokenizer.pre_tokenizer
+        if SPACE in (before, after):
+            return before != after
+        if OTHER in (before, after) or cutter is None:
+            return False
+        pairs = map("".join, product(MEMBERS[before], MEMBERS[after]))
+        return all(len(cutter.pre_tokenize_str(pair)) == 2 for pair in pairs)
+
+    def _respelt(self, line: bytes) -> str:
+        letters = np.frombuffer(line.decode().encode("latin-1"), np.uint8)
+        return self.spelling.take(letters).tobytes().translate(None, b"\0").decode()
+
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words of plain letters need only be respelt, and the bare model then takes many of them at once."""
         calls = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-        lines = [b" ".join(some).decode().translate(self.spelling) for some in calls]
+        lines = [self._respelt(b" ".join(some)) for some in calls]
         ids = np.fromiter(chain.from_iterable(line.ids for line in self.bare.encode_batch_fast(lines)), self.dtype)
         return ids, np.append(0, np.flatnonzero(self.closes_word[ids]) + 1)
 
@@ -93,7 +112,7 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), self.dtype), offsets_of(list(map(len, ids)))
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, firsts = _split_words(texts)
+        words, firsts = _split_words(texts, self.cuts)
         entries = self._entries(words.dictionary)
         starts, lengths = self.offsets[entries], self.offsets[entries + 1] - self.offsets[entries]
         used = words.indices.to_numpy()
@@ -134,14 +153,16 @@ def tokenize(documents: DataFrame, encoder: Encoder) -> DataFrame:
     return texts.mapInArrow(encode, texts.schema)
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, with stops parted from the letter before them, and each text's first word."""
+def _split_words(texts: pa.Array, cuts: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and each text's first word. ``cuts`` tells which pairs of byte classes part words."""
     data, offsets = flat_bytes(texts)
-    classes = np.frombuffer(data.tobytes().translate(BYTE_CLASSES), np.uint8)
-    before = np.insert(classes, 0, SPACE)
-    before[offsets] = SPACE
-    inside = classes != SPACE
-    opens = inside & (before[:-1] == SPACE) | (classes == STOP) & (before[:-1] == LETTER)
-    letters = data[inside]
-    words = binary_array(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
-    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(opens), offsets)
+    classes = np.frombuffer(bytearray(memoryview(data)).translate(BYTE_CLASSES), np.uint8)
+    leads = np.flatnonzero(data[:-1] == LETTER_LEAD)
+    leads = leads[np.isin(data[leads + 1], LETTER_TAILS)]
+    classes[leads] = classes[leads + 1] = LETTER
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = np.frombuffer((classes[:-1] * len(CLASSES) + classes[1:]).tobytes().translate(cuts), bool)
+    opens[offsets] = True
+    starts = np.flatnonzero(opens)
+    chosen = np.flatnonzero(classes.take(starts[:-1]) != SPACE)
+    return binary_array(data, starts).take(chosen).dictionary_encode(), np.searchsorted(starts[chosen], offsets)
