@@ -3,6 +3,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
-from yieldgap.llm import packing, queries, tokenizing
+from yieldgap.llm import neighbours, packing, queries, tokenizing
+from yieldgap.llm.bundles import bundle, unbundle
 from yieldgap.llm.neighbours import search
 from yieldgap.llm.tokenizing import Encoder, tokenize
 from yieldgap.sources.scratch import materialize
@@ -20,7 +22,7 @@ from yieldgap.sources.scratch import materialize
 WORDS, BYTES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (queries.VOCABULARY, "byte_bpe_50k.json"))
 TOKENIZERS = {path: (Tokenizer.from_file(path), Encoder(path, 2)) for path in (WORDS, BYTES)}
 FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "A", "s", "'", ".", "!,", "é", "\u0301", "Σ", "İ"]
-FRAGMENTS += ["7", "😀", "<|endoftext|>"]
+FRAGMENTS += ["7", "😀", "<|endoftext|>", "ß", "×", "=", "\u0338", "##", "re", "½"]
 TOPICS = [
     "cat dog horse cow sheep goat pig duck",
     "red blue green pink black white grey brown",
@@ -51,6 +53,12 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(path, texts):
     assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoded] == [ids_of(text, path) for text in texts]
 
 
+def test_the_encoder_cuts_between_any_three_fragments_as_the_tokenizer_does():
+    texts = list(map("".join, product(FRAGMENTS, repeat=3)))
+    encoded = TOKENIZERS[WORDS][1].encode(pa.array(texts, pa.binary())).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == list(map(ids_of, texts))
+
+
 def test_a_full_word_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
     encoder = Encoder(WORDS, 2)
@@ -97,6 +105,27 @@ def test_a_seed_among_many_copies_meets_a_bounded_share_of_them_with_their_full_
     assert len({hit.score for hit in hits}) == 1
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**31 - 1))))
+def test_bundles_give_back_their_records_by_range(rows):
+    records = np.array(rows, neighbours.POSTING)
+    bundles = pa.table(bundle(records, records["shard"]))
+    assert bundles["range"].to_pylist() == sorted({row[0] for row in rows})
+    assert unbundle(bundles, neighbours.POSTING).tolist() == sorted(rows, key=lambda row: row[0])
+
+
+def test_many_ranges_and_crowded_ones_change_no_hit(spark, monkeypatch):
+    texts = ["copy" if n % 3 else f"copy {prose(n % 50, 3)}" for n in range(900)]
+    in_one_range = searched(spark, texts, 5, shard_postings=1000)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_RANGE", 4)
+    assert len(in_one_range) == 5 * 45
+    assert sorted(searched(spark, texts, 5, shard_postings=1000)) == sorted(in_one_range)
+
+
+def test_seeds_whose_shard_has_no_postings_get_no_matches(spark):
+    asking, posted = table(spark, "shard long, seed long", [(5, 1)]), spark.createDataFrame([], neighbours.BUNDLES)
+    assert neighbours._matches(asking, posted, 3, materialize).collect() == []
+
+
 def test_the_query_packs_every_id_once_with_little_padding(spark, sample_dir):
     pieces = queries.retrieval_packing(spark, sample_dir).collect()
     ids = {doc_id: ids_of(text) for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text")}

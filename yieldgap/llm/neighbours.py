@@ -4,17 +4,21 @@ A query goes only to the shards of its own terms, and only the postings that som
 very many postings, as in a large group of copies, is salted: its documents are dealt out over several shards, and each
 seed reads one of them. All terms deal alike, so the documents that a seed meets there have their full score. The work
 for a seed is therefore bounded, and its scores are exact as long as none of its terms is salted.
+
+Postings meet their queries in ranges of shards, and the matches are then summed in ranges of seeds. Both kinds of range
+are bounded by their number of queries, and what goes to one of them is shuffled as a bundle.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import chunks_by_size
+from yieldgap.llm.arrays import chunks_by_size, run_starts, spread
 from yieldgap.llm.bm25 import CHUNK_BYTES, FREQUENCIES, Collection, TermCounts, Words
+from yieldgap.llm.bundles import BUNDLES, bundle, unbundle
 from yieldgap.llm.frames import share
 from yieldgap.sources.scratch import Materialize
 
@@ -24,6 +28,11 @@ SHARD_POSTINGS = 64
 SCALE = 1 << 16
 # A prime number of bits, about 4 MB, in which each shard that a query asks for sets one.
 FILTER_BITS = 33_554_393
+QUERIES_PER_RANGE = 1 << 14
+POSTED_BYTES = 16 << 20
+POSTING = np.dtype([("shard", "<i8"), ("key", "<i8"), ("weight", "<i4")])
+MATCH = np.dtype([("seed", "<i8"), ("key", "<i8"), ("weight", "<i4")])
+HITS = "seed long, key long, score double, place int"
 
 
 def search(
@@ -58,26 +67,74 @@ def search(
 
     queries = keep(_salted(seeds).mapInArrow(ask, "shard long, seed long"))
     asked = share(spark, _asked_shards(queries))
+    # An odd number spreads the salted shards of one term over all ranges.
+    n_ranges = queries.count() // QUERIES_PER_RANGE | 1
+
+    def postings_of(chunk: pa.RecordBatch) -> np.ndarray:
+        counted = TermCounts(chunk["ids"], words)
+        shard, key = shards(chunk, counted, slice(None))
+        bits = shard % FILTER_BITS
+        chosen = np.flatnonzero(asked.value[bits >> 3] >> (bits & 7) & 1)
+        weights = SCALE * collection.value.weights(counted, chosen)
+        return np.rec.fromarrays([shard[chosen], key[chosen], weights], POSTING)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
-            counted = TermCounts(chunk["ids"], words)
-            shard, key = shards(chunk, counted, slice(None))
-            bits = shard % FILTER_BITS
-            chosen = np.flatnonzero(asked.value[bits >> 3] >> (bits & 7) & 1)
-            weights = (SCALE * collection.value.weights(counted, chosen)).astype(np.int32)
-            yield pa.record_batch([shard[chosen], key[chosen], weights], ["shard", "key", "weight"])
-
-    postings = _salted(documents).mapInArrow(post, "shard long, key long, weight int")
-    matches = postings.join(queries.hint("shuffle_hash"), "shard").drop("shard").repartition("seed")
-    scores = matches.groupBy("seed", "key").agg((F.sum("weight") / SCALE).alias("score"))
-    place = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), F.xxhash64("seed", "key")))
-    hits = keep(scores.withColumn("place", place).where(F.col("place") <= n_best))
+        for chunk in chunks_by_size(batches, "ids", POSTED_BYTES):
+            postings = np.concatenate([postings_of(part) for part in chunks_by_size([chunk], "ids", CHUNK_BYTES)])
+            yield bundle(postings, postings["shard"] % n_ranges)
+
+    def rank(matches: pa.Table) -> pa.Table:
+        return _best(unbundle(matches, MATCH), n_best)
+
+    matches = _matches(queries, _salted(documents).mapInArrow(post, BUNDLES), n_ranges, keep)
+    hits = keep(matches.groupBy("range").applyInArrow(rank, HITS))
     for broadcast in (collection, asked):
         broadcast.destroy()
     return hits
 
 
+def _matches(queries: DataFrame, postings: DataFrame, n_ranges: int, keep: Materialize) -> DataFrame:
+    """A :data:`MATCH` for each posting of each query's shard, in bundles by ranges of seeds.
+
+    Where very many seeds ask for the same shards, they are dealt into parts that each get a copy of the range.
+    """
+
+    def match(asking: pa.Table, posted: pa.Table) -> pa.Table:
+        shards, seeds = (column.to_numpy() for column in asking.select(["shard", "seed"]).sort_by("seed"))
+        index = unbundle(posted, POSTING)
+        index = index.take(np.argsort(index["shard"]))
+        firsts, stops = (np.searchsorted(index["shard"], shards, side) for side in ("left", "right"))
+        matches = index.take(spread(firsts, stops - firsts)).view(MATCH)
+        matches["seed"] = seeds.repeat(stops - firsts)
+        return pa.table(bundle(matches, (_scrambled(seeds) % n_ranges).repeat(stops - firsts)))
+
+    ranged = queries.withColumn("range", F.col("shard") % n_ranges)
+    sizes = keep(ranged.groupBy("range").agg(F.ceil(F.count("*") / (2 * QUERIES_PER_RANGE)).alias("n_parts")))
+    asking = ranged.join(sizes, "range").selectExpr("range", "pmod(xxhash64(seed), n_parts) AS part", "shard", "seed")
+    posted = postings.join(sizes, "range").selectExpr("range", "explode(sequence(0L, n_parts - 1)) AS part", "records")
+    return asking.groupBy("range", "part").cogroup(posted.groupBy("range", "part")).applyInArrow(match, BUNDLES)
+
+
+def _best(matches: np.ndarray, n_best: int) -> pa.Table:
+    """Sum all matches of some seeds by document, and keep the best of each seed."""
+    matches = matches.take(np.lexsort((matches["key"], matches["seed"])))
+    firsts = np.flatnonzero(run_starts(matches["seed"]) | run_starts(matches["key"]))
+    seeds, keys = matches["seed"][firsts], matches["key"][firsts]
+    scores = np.add.reduceat(matches["weight"], firsts, dtype=np.int64)
+    merits = scores << 24 | _scrambled(_scrambled(seeds) ^ keys) >> 8
+    places = np.arange(1, len(seeds) + 1) - np.searchsorted(seeds, seeds)
+    best, places = np.lexsort((-merits, seeds))[places <= n_best], places[places <= n_best].astype(np.int32)
+    return pa.table({"seed": seeds[best], "key": keys[best], "score": scores[best] / SCALE, "place": places})
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A hash of 32 bits."""
+    mixed = numbers.astype(np.uint64)
+    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> 31) * np.uint64(multiplier)
+    return (mixed >> 32).astype(np.int64)
+
+
 def _salted(documents: DataFrame) -> DataFrame:
     return documents.select("key", F.xxhash64("key").alias("salt"), "ids")
 
