@@ -21,9 +21,10 @@ from yieldgap.llm.arrays import binary_array, flat_bytes
 from yieldgap.llm.bm25 import Words
 from yieldgap.llm.frames import BROADCAST_BYTES, broadcast_if_small
 from yieldgap.llm.neighbours import QUERY_TERMS, search
+from yieldgap.llm.packed_blocks import prompt_shuffle_cleanup
 from yieldgap.llm.tokenizing import Encoder, tokenize
 from yieldgap.operators.skew import OrderedChunks, best_per
-from yieldgap.sources.scratch import Materialize, materialize, workspace
+from yieldgap.sources.scratch import Materialize, materialize, succession, workspace
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +51,11 @@ def pack_documents(
     empty text is just the end id, and repeated rows are packed as often as they occur. Ties go by a row's place in its
     partition, so the same partitions give the same sequences.
     """
-    dtype = encoder.dtype
+    spark, dtype = documents.sparkSession, encoder.dtype
     marks = {"key": F.monotonically_increasing_id(), "doc_tokens": F.expr(f"octet_length(ids) DIV {dtype.itemsize}")}
     tokens = materialize(tokenize(documents, encoder).withColumns(marks), compression=CODEC)
-    with workspace(documents.sparkSession, CODEC) as keep:
-        seeded, loose = _fill_windows(tokens.drop("doc_id"), encoder.word_edges(), window, query_terms, keep)
+    with workspace(spark, CODEC) as keep, succession(spark, CODEC) as renew, prompt_shuffle_cleanup(spark):
+        seeded, loose = _fill_windows(tokens.drop("doc_id"), encoder.word_edges(), window, query_terms, keep, renew)
         places = materialize(seeded.union(_end_to_end(loose, window)).union(keep(_whole_windows(tokens, window))))
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +107,12 @@ class _Stock:
 
 
 def _fill_windows(
-    tokens: DataFrame, words: Words, window: int, query_terms: int, keep: Materialize
+    tokens: DataFrame, words: Words, window: int, query_terms: int, keep: Materialize, renew: Materialize
 ) -> tuple[DataFrame, DataFrame]:
     """The places of the pieces in full windows, and the pieces that are still loose.
 
     The *pool* has the unused documents, with the tokens that are ``left`` of each, and the seeds of open windows,
-    with the room that is ``left`` in each.
+    with the room that is ``left`` in each. ``renew`` holds only the latest pool.
     """
     pool = tokens.withColumns({"left": F.col("doc_tokens") % window, "is_seed": F.lit(False)}).where("left > 0")
     placed, stock, unused_before = [_rests(pool).limit(0)], _Stock(pool, window), math.inf
@@ -119,7 +120,7 @@ def _fill_windows(
     while negligible < stock.unused < (1 - LEAST_PROGRESS) * unused_before:
         unused_before, is_small = stock.unused, (stock.n_open + stock.n_unused) * 24 <= BROADCAST_BYTES
         opens = stock.open_windows()
-        placed.append(_rests(pool.where(opens)))
+        placed.append(keep(_rests(pool.where(opens)).hint("rebalance")))
         left = F.when(opens, window - F.col("left")).otherwise(F.col("left"))
         pool = pool.withColumns({"left": left, "is_seed": opens | F.col("is_seed")})
         n_best = SURPLUS * stock.documents_per_room()
@@ -129,7 +130,7 @@ def _fill_windows(
         for _ in range(BIDDING_ROUNDS - 1):
             taken = taken.union(keep(_bid(hits, _after(pool, taken, is_small), window)))
         placed.append(taken)
-        pool = keep(_after(pool, taken, is_small))
+        pool = renew(_after(pool, taken, is_small))
         stock = _Stock(pool, window)
         log.info("%d unused documents have %d tokens for %d open windows", stock.n_unused, stock.unused, stock.n_open)
 
