@@ -13,7 +13,7 @@ def walked(data_dir):
     found = {"rate_workbook_saves": [], "rate_revisions": []}
     for index_id in {*versions, *inboxes}:
         rows = versions[index_id] + [row for row in inboxes[index_id] if row["file_name"] == "real-rate.xlsx"]
-        saves = sorted({(row["arrived_at"], "version_id" in row, row.get("version_id"), row["content"]) for row in rows})
+        saves = sorted({(r["arrived_at"], "version_id" in r, r.get("version_id"), r["content"]) for r in rows})
         frozen = {row["yr_qtr"]: row["real_int_rate"] for row in actuals[index_id] if row["op_eps"] is not None}
         earlier = {}
         for (arrived_at, _, version_id, content), (replaced_at, *_) in zip(saves, [*saves[1:], [None]]):
