@@ -11,7 +11,7 @@ from yieldgap.schemas import DATE, DOUBLE, FORECAST_RELEASES, LONG, RATES, STRIN
 from yieldgap.sources.slices import Slicing, Touched
 from yieldgap.sources.store import TRACED_ACTUALS, Store, Table
 from yieldgap.streaming.commit import Batch, commit_batches, quarantine
-from yieldgap.streaming.rated_quarters import QUOTE_LOG, TAKES_QUOTES, starting_rates, write_rated
+from yieldgap.streaming.rated_quarters import TAKES_QUOTES, log_quotes, starting_rates, write_rated
 
 # Both begin with the fields that make one newer than another.
 OUTLOOK = dict(file_date=DATE, release_id=LONG, as_of=DATE, price=DOUBLE, fwd_op_eps=DOUBLE)
@@ -48,7 +48,7 @@ def apply_quotes(batch: Batch) -> None:
     quotes = batch.rows.where("rate_date IS NOT NULL").withColumn("yr_qtr", quarter_label("rate_date"))
     offered = Touched.by(quotes, "yr_qtr")
     quoted = batch.keep(offered.within(draft.read(TRACED_ACTUALS, offered).where(TAKES_QUOTES)))
-    draft.append(QUOTE_LOG, quotes.unionByName(starting_rates(quoted, draft), allowMissingColumns=True))
+    log_quotes(draft, quotes.unionByName(starting_rates(quoted, draft), allowMissingColumns=True), offered)
     if taken := Touched.by(quoted, "yr_qtr"):
         write_rated(draft, draft.read(TRACED_ACTUALS, taken), quoted, taken)
 

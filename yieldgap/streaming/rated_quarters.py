@@ -3,17 +3,21 @@
 Quotes and earnings come on different feeds, in any order. So quotes are logged, and a quarter's rate is looked up
 whenever either changes: its latest quote among those that had arrived when its earnings did. Without a quote it has
 the rate that a batch job last gave it.
+
+The log is sliced like the history, so a batch reads and rewrites only the part that it concerns. Repeated quotes, and
+those that were out of date when they came, do not stay in it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldgap.operators.merge import OPEN_QUARTER
+from yieldgap.operators.skew import lookup
 from yieldgap.schemas import QUARTER, RATES, STRING
-from yieldgap.sources.slices import Scope
+from yieldgap.sources.slices import Scope, Slicing
 from yieldgap.sources.store import TRACED_ACTUALS, Draft, Table
 
-QUOTE_LOG = Table("quote_log", RATES).plus(yr_qtr=STRING)
+QUOTE_LOG = Table("quote_log", RATES, Slicing(quarters="yr_qtr", years=10)).plus(yr_qtr=STRING)
 # A quarter that a batch job made final keeps its rate for good.
 TAKES_QUOTES = f"({OPEN_QUARTER} OR arrived_at IS NOT NULL)"
 
@@ -24,15 +28,36 @@ def starting_rates(quarters: DataFrame, draft: Draft) -> DataFrame:
     return untouched.selectExpr(*QUARTER, "real_int_rate", f"bigint({draft.number}) AS quote_id")
 
 
+def log_quotes(draft: Draft, entries: DataFrame, scope: Scope) -> None:
+    """Add entries to the slices of the log that hold their ``scope``."""
+    if scope:
+        logged = draft.read(QUOTE_LOG, scope).unionByName(entries.to(QUOTE_LOG.schema))
+        draft.write(QUOTE_LOG, without_outdated(logged), scope)
+
+
+def without_outdated(entries: DataFrame) -> DataFrame:
+    """Each entry once, unless a later day of its quarter or the last correction of its own day was known as early.
+
+    The latest entry of every moment is among those left. Only one summary for each day goes through a window, so a
+    day may have any number of quotes.
+    """
+    # In a struct, a null joins like any other value and sorts first.
+    timed = entries.selectExpr("*", "struct(rate_date) AS day", "struct(arrived_at) AS known")
+    later_days = Window.partitionBy(*QUARTER).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = timed.groupBy(*QUARTER, "day").agg(
+        F.min(F.min("known")).over(later_days).alias("overtaken"), F.expr("max(struct(quote_id, known)) AS correction")
+    )
+    outdated = "known >= overtaken OR (quote_id < correction.quote_id AND known >= correction.known)"
+    return lookup(timed, days, [*QUARTER, "day"]).where(f"({outdated}) IS NOT TRUE").select(entries.columns).distinct()
+
+
 def write_rated(draft: Draft, quarters: DataFrame, due: DataFrame, scope: Scope) -> None:
     """Replace some slices of the history by ``quarters``, and look up the rate of those among them that are ``due``.
 
     All others, and those of which the log knows nothing, stay as they are, whichever quarters share their slice.
     """
-    years = [year for _, year in scope.cells]
-    logged = draft.read(QUOTE_LOG).where(F.col("yr_qtr").between(f"{min(years):04d}-Q1", f"{max(years):04d}-Q4"))
     takers = due.selectExpr(*QUARTER, f"if({OPEN_QUARTER}, NULL, arrived_at) AS closed_at")
-    in_time = logged.join(takers, QUARTER).where("(arrived_at > closed_at) IS NOT TRUE")
+    in_time = draft.read(QUOTE_LOG, scope).join(takers, QUARTER).where("(arrived_at > closed_at) IS NOT TRUE")
     latest = in_time.groupBy(*QUARTER).agg(F.expr("max(struct(rate_date, quote_id, real_int_rate)) AS quote"))
     rated = {
         "real_int_rate": F.expr("nvl2(quote, quote.real_int_rate, real_int_rate)"),

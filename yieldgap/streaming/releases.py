@@ -14,7 +14,7 @@ from yieldgap.schemas import DATE, LONG, QUARTER, STRING, record
 from yieldgap.sources.slices import Slicing, Touched
 from yieldgap.sources.store import TRACED_ACTUALS, Store, Table
 from yieldgap.streaming.commit import Batch, commit_batches, quarantine
-from yieldgap.streaming.rated_quarters import QUOTE_LOG, starting_rates, write_rated
+from yieldgap.streaming.rated_quarters import log_quotes, starting_rates, write_rated
 
 NEWEST_HISTORY = Table("newest_history_release", record(index_id=STRING, file_date=DATE, release_id=LONG), Slicing())
 
@@ -47,13 +47,13 @@ def upsert_quarters(batch: Batch) -> None:
         lambda: batch.keep(_first_published(releases.quarter_entries(valid))),
         lambda: batch.keep(indices.within(draft.read(TRACED_ACTUALS, indices).where(OPEN_QUARTER))),
     )
-    columns = NEWEST_HISTORY.schema.names
+    columns, starting = NEWEST_HISTORY.schema.names, starting_rates(at_stake, draft)
     contenders = draft.read(NEWEST_HISTORY, indices).union(valid.select(columns)).union(at_stake.select(columns))
     quarters, *_ = run_together(
         draft.store.spark,
         lambda: Touched.by(news.select(QUARTER).union(at_stake.select(QUARTER)), "yr_qtr"),
         lambda: draft.write(NEWEST_HISTORY, releases.newest(contenders), indices),
-        lambda: draft.append(QUOTE_LOG, starting_rates(at_stake, draft)),
+        lambda: log_quotes(draft, starting, Touched.by(starting, "yr_qtr")),
     )
     newest = indices.within(draft.read(NEWEST_HISTORY, indices))
     newest = newest.selectExpr("index_id", "release_id AS newest_release", "true AS in_batch")
