@@ -15,6 +15,7 @@ from tests.support.comparing import assert_same_rows
 from tests.support.frames import frame
 from tests.support.workbooks import quarter_end, quarter_of
 from yieldgap.models import families, forecast_bias, peers
+from yieldgap.models.mixes import sector_mixes
 from yieldgap.queries import analysis, file_ledger, modelling
 from yieldgap.schemas import ACTUALS, ESTIMATES, SECTORS
 from yieldgap.sources.dataset import read_table, read_tables
@@ -85,6 +86,31 @@ def test_peers_are_found_beyond_deep_cuts_and_beyond_the_heaviest_sectors(spark,
     assert recall >= 0.9
 
 
+def test_cells_keep_their_size_and_a_search_that_runs_out_of_passes_says_so(spark, monkeypatch):
+    largest, cut = [], peers.cells
+
+    def measured(*arguments):
+        members = cut(*arguments)
+        largest.append(members.groupBy("cell").count().agg(F.max("count")).first()[0])
+        return members
+
+    monkeypatch.setattr(peers, "cells", measured)
+    with pytest.warns(UserWarning, match=r"recall of 0\.\d\d"):
+        found = peers.nearest_peers(sectors_of(spark, random_mixes(600, 60, own=20)), 5, 1, 12, most_passes=2)
+    assert len(largest) == 2 and max(largest) <= 12 and found.count() == 5 * 600
+
+
+def test_the_peers_of_peers_are_measured_once_and_a_hub_gets_no_more_than_others(spark):
+    sectors, random = sectors_of(spark, random_mixes(40, 8)), Random(1)
+    mixes = mixes_of(sectors)
+    ids = list(mixes.index)
+    known = {one: {ids[0], *random.sample(ids, 3)} - {one} for one in ids}
+    links = [(one, peer) for one in ids for peer in known[one]]
+    further = {(one, far) for one, peer in links for far in known[peer] - known[one] - {one}}
+    found = peers.peers_of_peers(spark.createDataFrame(links, "index_id string, peer_id string"), sector_mixes(sectors))
+    assert_same_rows(found, [(one, far, math.dist(mixes.loc[one], mixes.loc[far])) for one, far in further])
+
+
 def test_a_lone_index_has_no_peers(spark):
     assert peers.nearest_peers(sectors_of(spark, [{"s": 1.0}, {"s": -1.0}])).isEmpty()
 

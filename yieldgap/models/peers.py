@@ -3,13 +3,15 @@
 Near mixes share heavy sectors. So an index joins one list for each of its heaviest sectors, each list is cut into
 cells of bounded size along random projections of its own, and true distances are measured inside the cells. Mixes
 with no sector in common are the nearer the shorter they are, so the shortest of all are candidates in every cell.
-A cut can part two peers, so the search is repeated with new projections until it finds nearly all true peers of some
-random indices, which are compared with every other. The distances that it gives are exact.
+A cut can part two peers, so each index then tries the peers of its peers, and the search is repeated with new
+projections until it finds nearly all true peers of some random indices, which are compared with every other. Cells
+never grow, and the distances that the search gives are exact.
 """
 
+import logging
+import warnings
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,44 +22,76 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from yieldgap.models.mixes import sector_mixes
 from yieldgap.operators.skew import lookup
-from yieldgap.sources.scratch import Materialize, materialize, workspace
+from yieldgap.sources.scratch import Materialize, materialize, succession, workspace
 
-LISTS = 10
+log = logging.getLogger(__name__)
+
+LISTS, MOST_LISTS = 10, 160
+MOST_PASSES = 24
 CELL_SIZE = 2048
 FAN_OUT = 3
 SEARCHES_PER_BLOCK = 128
 # So many indices measure the recall to within a hundredth, which leaves that of all indices safely above nine in ten.
 PROBES = 512
 MOST_MISSED = 0.05
-# A pass that finds less than this share of the peers still missed is followed by a wider one.
-LEAST_GAIN = 0.1
+# A pass that finds less than this share of the peers still missed is followed by one with twice the lists.
+LEAST_GAIN = 0.5
 # Squared distances that differ by less are a tie.
 NOISE = 1e-12
 FOUND = pa.schema([("index_id", pa.string()), ("peer_id", pa.string()), ("distance", pa.float64())])
 
 
-def nearest_peers(sectors: DataFrame, peers: int = 5, lists: int = LISTS, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_peers(
+    sectors: DataFrame, peers: int = 5, lists: int = LISTS, cell_size: int = CELL_SIZE, most_passes: int = MOST_PASSES
+) -> DataFrame:
     """Each index's nearest others by the Euclidean ``distance`` of their mixes, numbered by ``peer_rank``.
 
-    The first pass compares an index with at most ``lists`` times ``cell_size`` others. Both double whenever a pass
-    gains little, so at worst the search ends as an exact one.
+    A pass compares an index with the members of at most ``lists`` cells of ``cell_size``, and with the peers of its
+    peers. If ``most_passes`` do not reach the recall, the best peers found are returned, with a warning that states it.
     """
-    with workspace(sectors.sparkSession) as keep:
+    spark = sectors.sparkSession
+    with workspace(spark) as keep, succession(spark) as renew:
         mixes = keep(sector_mixes(sectors))
         length = F.expr("aggregate(map_values(mix), 0D, (sum, share) -> sum + share * share)")
         shortest = mixes.orderBy(length, "index_id").limit(peers + 1).toArrow()
         probes = mixes.orderBy(F.xxhash64("index_id"), "index_id").limit(PROBES).toArrow()
         true = keep(_search_all(mixes, probes, peers))
+
+        def improved(known: DataFrame, found: DataFrame) -> tuple[DataFrame, float]:
+            better = renew(_ranked(found.unionByName(known.drop("peer_rank")), peers))
+            return better, _missed_share(better, true)
+
         best, missed = true.limit(0), 1.0
-        for draw in count():
-            with workspace(sectors.sparkSession) as keep_cuts:
-                found = _search_cells(cells(mixes, lists, cell_size, keep_cuts, draw), shortest, peers)
-                best = keep(_ranked(found.unionByName(best.drop("peer_rank")), peers))
-            missed_before, missed = missed, _missed_share(best, true)
+        for draw in range(most_passes):
+            missed_before = missed
+            with workspace(spark) as keep_cuts:
+                members = cells(mixes, lists, cell_size, keep_cuts, draw)
+                best, missed = improved(best, _search_cells(members, shortest, peers))
+            if missed > MOST_MISSED:
+                best, missed = improved(best, peers_of_peers(best, mixes))
+            log.info("recall is %.3f after pass %d, with %d lists", 1 - missed, draw + 1, lists)
             if missed <= MOST_MISSED:
-                return materialize(best)
-            if missed > (1 - LEAST_GAIN) * missed_before:
-                lists, cell_size = 2 * lists, 2 * cell_size
+                break
+            if missed > (1 - LEAST_GAIN) * missed_before and 2 * lists <= MOST_LISTS:
+                lists *= 2
+        else:
+            warnings.warn(f"the search for peers ended with a recall of {1 - missed:.2f}", stacklevel=2)
+        return materialize(best)
+
+
+def peers_of_peers(best: DataFrame, mixes: DataFrame) -> DataFrame:
+    """Each index's ``distance`` to those peers of its peers that are not its own yet.
+
+    Links are only followed forwards, so an index that is the peer of very many gets no more candidates than any other.
+    """
+    onward = best.groupBy(F.col("index_id").alias("peer_id")).agg(F.collect_list("peer_id").alias("further"))
+    new = "array_except(flatten(collect_list(further)), array_append(collect_list(peer_id), index_id)) AS new"
+    reached = lookup(best, onward, ["peer_id"]).groupBy("index_id").agg(F.expr(new)).join(mixes, "index_id")
+    pairs = reached.selectExpr("index_id", "mix", "explode(new) AS peer_id")
+    gaps = "map_values(map_zip_with(mix, other, (sector, ours, theirs) -> zeroifnull(ours) - zeroifnull(theirs)))"
+    distance = f"sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap)) AS distance"
+    others = mixes.selectExpr("index_id AS peer_id", "mix AS other")
+    return pairs.join(others, "peer_id").selectExpr("index_id", "peer_id", distance)
 
 
 def cells(mixes: DataFrame, lists: int, cell_size: int, keep: Materialize, draw: int = 0) -> DataFrame:
