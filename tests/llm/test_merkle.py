@@ -116,3 +116,16 @@ def test_no_row_gives_no_root_and_a_lone_row_is_its_own(spark, tmp_path, rows):
     assert manifest.root == next(map(leaf_of, rows), None)
     found = merkle.verify(table(spark, COLUMNS, rows), manifest).select("subroot", "path", "verified")
     assert_same_rows(found, [(manifest.root, [], True)] * len(rows))
+
+
+def test_a_copy_shows_the_rows_that_it_lost_gained_repeated_or_altered(spark, tmp_path):
+    rows = [(n, "web", "en", n, prose(n, 20_000 if n == 5 else 3)) for n in range(6)]
+    rows += [(None, None, None, None, None)] * 2 + [(6, "web", "de", 0, "")]
+    manifest = merkle.write_manifest(table(spark, COLUMNS, rows), str(tmp_path / "manifest"))
+    assert merkle.discrepancies(table(spark, COLUMNS, rows[::-1]), manifest).isEmpty()
+
+    # Made-up damage: two rows are lost, one is repeated, one is new, and an empty text has become null.
+    damaged = [*rows[1:7], rows[1], (9, "web", "en", 3, "new"), (6, "web", "de", 0, None)]
+    expected = [(0, 1, 0, "lost"), (None, 1, 0, "lost"), (1, 0, 1, "added"), (9, 0, 1, "added"), (6, 1, 1, "altered")]
+    assert_same_rows(merkle.discrepancies(table(spark, COLUMNS, damaged), manifest), expected)
+    assert sum(row.missing for row in merkle.discrepancies(table(spark, COLUMNS, []), manifest).collect()) == len(rows)

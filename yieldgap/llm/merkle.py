@@ -122,6 +122,22 @@ def verify(rows: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def discrepancies(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    """The keys under which a whole copy differs from the recorded leaves. Proofs alone cannot show a lost row.
+
+    Gives each such key, the number of recorded rows that are ``missing``, the number of ``surplus`` rows that were not
+    recorded, and the ``change``: ``lost``, ``added``, or ``altered`` if there are both. Repeated rows count as often as
+    they occur, null is a key like any other, and a faithful copy gives no row. Only digests are shuffled.
+    """
+    recipe = manifest.recipe
+    found = rows.select(F.col(recipe.key).alias("key"), recipe.leaf().alias("digest"), F.lit(1).alias("sign"))
+    both = found.union(manifest.table("rows", "leaves").select("key", "digest", F.lit(-1)))
+    unmatched = both.groupBy("key", "digest").agg(F.sum("sign").alias("excess")).where("excess != 0")
+    totals = F.expr("sum(greatest(-excess, 0)) AS missing"), F.expr("sum(greatest(excess, 0)) AS surplus")
+    change = F.expr("CASE WHEN surplus = 0 THEN 'lost' WHEN missing = 0 THEN 'added' ELSE 'altered' END AS change")
+    return unmatched.groupBy("key").agg(*totals).select(F.col("key").alias(recipe.key), "missing", "surplus", change)
+
+
 def fold_path(leaf: Column, path: Column) -> Column:
     """The root that a leaf and its siblings give. Where a node has no sibling, its step has an empty one."""
 
