@@ -1,4 +1,5 @@
 import os
+from base64 import b64decode
 from functools import cache
 
 import numpy as np
@@ -8,15 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import AddedToken, Tokenizer
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
 from tests.support.comparing import assert_same_rows
 from yieldgap.llm import queries
-from yieldgap.llm.pre_tokens import ByteLevelVocabulary, JsonVocabulary, load_vocabulary
+from yieldgap.llm.pre_tokens import BYTE_LEVEL_PATTERN, ByteLevelVocabulary, JsonVocabulary, load_vocabulary
 from yieldgap.llm.token_counts import count_tokens, piece_counts
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
+RANKS = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 FRAGMENTS = [" ", "  ", "\n", "\r", "\x00", "\x1c", "\x85", "\u00a0", "\u3000", "▁", "'", "'", "s", "re", "l", "T"]
 FRAGMENTS += ["word", "!", "7", "²", "é", "\u0301", "語", "😀", "<|endoftext|>", "<|endof", "text|>", "<s>"]
 
@@ -34,6 +37,10 @@ def vocabulary(name):
 def library(name):
     if name == PIECES:
         return SentencePieceProcessor(model_file=path_of(name)).encode
+    if name in RANKS:
+        with open(path_of(name)) as lines:
+            ranks = {b64decode(piece): int(rank) for piece, rank in map(str.split, lines)}
+        return Encoding(name, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     tokenizer = Tokenizer.from_file(path_of(name))
     return lambda text: tokenizer.encode(text, add_special_tokens=False)
 
@@ -42,7 +49,7 @@ def counted_whole(rows, name=BYTES):
     return [(doc_id, len((text or "").encode()), len(library(name)(text or ""))) for doc_id, text in rows]
 
 
-@pytest.mark.parametrize("name", [BYTES, WORDS, PIECES])
+@pytest.mark.parametrize("name", [BYTES, WORDS, PIECES, *RANKS])
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
 def test_the_pieces_of_the_pre_tokens_add_up_to_the_count_of_the_library(name, texts):
@@ -70,7 +77,9 @@ def test_each_distinct_pre_token_is_counted_once(spark):
     assert_same_rows(counts, [("the", 1, 1), (" the", 2, 1), (" cat", 1, 1), (" dog", 1, 1), (" zorpish", 1, 3)])
 
 
-@pytest.mark.parametrize("name, n_common", [(BYTES, 0), (BYTES, 50), (BYTES, 10**6), (WORDS, 50), (PIECES, 50)])
+@pytest.mark.parametrize(
+    "name, n_common", [(BYTES, 0), (BYTES, 50), (BYTES, 10**6), (WORDS, 50), (PIECES, 50), (RANKS[1], 50)]
+)
 def test_odd_rows_count_alike_however_much_is_broadcast(spark, name, n_common):
     rows = [(None, "no id"), (None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "it's <|endoftext|>  twice \n")]
     rows += [(4, prose(1, 30_000)), (5, "ab" * 20_000), *((n, "a group of copies") for n in range(6, 200))]

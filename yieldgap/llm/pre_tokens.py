@@ -7,12 +7,16 @@ A text's token count is the sum over its pre-tokens, and a corpus has few distin
 import json
 import os
 import re
+from base64 import b64decode
 from collections.abc import Callable
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from yieldgap.llm.arrays import binary_array, flat_bytes, offsets_of, spread
@@ -21,6 +25,8 @@ UNKNOWN, LETTER, NUMBER, OTHER, SPACE = range(5)
 CODE_POINTS = 0x110000
 # What follows an apostrophe in the contractions that the byte-level pattern keeps together.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+# The pre-tokens of the common byte-level vocabularies.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_MARK = "▁"
 
 Split = tuple[pa.Array, np.ndarray]
@@ -130,11 +136,31 @@ class PieceVocabulary:
         return [len(pieces) or 1 for pieces in self.model.encode([one[1:] for one in pre_tokens], num_threads=1)]
 
 
-Vocabulary = JsonVocabulary | PieceVocabulary
+class RankVocabulary:
+    """Byte strings by their rank of merging, and the pattern of their pre-tokens. Special strings are plain text."""
 
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self.pattern = regex.compile(pattern)
+        self.uncut = Encoding("uncut", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
-def load_vocabulary(path: str) -> Vocabulary:
-    """The vocabulary in a ``.model`` file of SentencePiece or a ``.json`` file of the ``tokenizers`` library."""
+    def split(self, texts: pa.Array) -> Split:
+        return _split_each(texts, lambda text: [match[0] for match in self.pattern.finditer(text)])
+
+    def count(self, pre_tokens: list[str]) -> list[int]:
+        return [len(self.uncut.encode_ordinary(one)) for one in pre_tokens]
+
+
+Vocabulary = JsonVocabulary | PieceVocabulary | RankVocabulary
+
+
+def load_vocabulary(path: str, pattern: str = BYTE_LEVEL_PATTERN) -> Vocabulary:
+    """The vocabulary in a ``.tiktoken`` file, a ``.model`` file of SentencePiece or a ``.json`` file of ``tokenizers``.
+
+    Only the first kind does not say how its texts are cut, and takes that from ``pattern``.
+    """
+    if path.endswith(".tiktoken"):
+        lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
+        return RankVocabulary({b64decode(piece): int(rank) for piece, rank in lines}, pattern)
     if path.endswith(".model"):
         return PieceVocabulary(SentencePieceProcessor(model_file=path))
     tokenizer = Tokenizer.from_file(path)
