@@ -37,7 +37,8 @@ def test_dropping_outdated_entries_changes_the_latest_of_no_moment(spark):
     for quote_id in range(600):
         month = random.choice([3, 6])
         dated = date(2025, month, random.randint(1, 6)), random.choice(moments[1:])
-        rows.append((random.choice("abcdef"), f"2025-Q{month // 3}", quote_id, *(dated if quote_id % 9 else [None] * 2)))
+        times = dated if quote_id % 9 else (None, None)
+        rows.append((random.choice("abcdef"), f"2025-Q{month // 3}", quote_id, *times))
     entries = frame(spark, QUOTE_LOG.schema, "index_id yr_qtr quote_id rate_date arrived_at", rows * 2)
     given, kept = (table.toArrow().to_pylist() for table in (entries, without_outdated(entries)))
     assert len({one["quote_id"] for one in kept}) == len(kept) < len(rows) / 3

@@ -47,7 +47,7 @@ def nearest_peers(
     """Each index's nearest others by the Euclidean ``distance`` of their mixes, numbered by ``peer_rank``.
 
     A pass compares an index with the members of at most ``lists`` cells of ``cell_size``, and with the peers of its
-    peers. If ``most_passes`` do not reach the recall, the best peers found are returned, with a warning that states it.
+    peers. If ``most_passes`` do not reach the recall, it returns the best peers found, and a warning states it.
     """
     spark = sectors.sparkSession
     with workspace(spark) as keep, succession(spark) as renew:
