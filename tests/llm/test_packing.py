@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
-from yieldgap.llm import neighbours, packing, queries, tokenizing
+from yieldgap.llm import index_scan, neighbours, packing, queries, tokenizing
 from yieldgap.llm.bundles import bundle, unbundle
 from yieldgap.llm.neighbours import search
 from yieldgap.llm.tokenizing import Encoder, tokenize
@@ -101,10 +101,36 @@ def test_a_seed_among_many_copies_meets_a_bounded_share_of_them_with_their_full_
     texts = ["the same few words"] * 2000
     hits = searched(spark, texts, 2000, BYTES, shard_postings=32)
     met = Counter(hit.seed for hit in hits)
-    assert len(met) == 100 and max(met.values()) < 64 and len({hit.key for hit in hits}) > 1000
+    assert len(met) == 100 and set(met.values()) == {2000} and len({hit.key for hit in hits}) == 2000
     assert len({hit.score for hit in hits}) == 1
 
 
+def test_frequent_words_lose_none_of_the_best_documents(spark):
+    draw, words = random.Random(0), " ".join(TOPICS).split()
+    texts = [" ".join(draw.choices(words, k=draw.randint(2, 12))) for _ in range(1000)]
+    score, hits = plain_bm25(texts), searched(spark, texts, 8)
+    assert [hit.score for hit in hits] == pytest.approx([score(hit.seed, hit.key) for hit in hits], rel=0.05)
+    assert len(hits) == 8 * 50 and sorted(hits) == sorted(searched(spark, texts, 8, shard_postings=2000))
+
+
+def test_many_blocks_segments_and_ranges_of_a_scan_change_no_hit(spark, monkeypatch):
+    texts = [("copy", f"copy {prose(n % 50, 3)}", prose(n, 5))[n % 3] for n in range(900)]
+    from_shards = searched(spark, texts, 5, shard_postings=1000)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 2000)
+    for name, value in {"SEGMENT_BYTES": 8000, "RANGE_ENTRIES": 30, "CELLS": 100, "DENSE_SHARE": 0.2}.items():
+        monkeypatch.setattr(index_scan, name, value)
+    for shard_postings in (0, 64):
+        assert sorted(searched(spark, texts, 5, shard_postings=shard_postings)) == sorted(from_shards)
+
+
+def test_a_word_that_every_one_of_very_many_documents_has_still_matches(spark):
+    encoder = TOKENIZERS[WORDS][1]
+    texts = spark.range(100_000).selectExpr("id AS doc_id", "'same' AS text")
+    tokens = materialize(tokenize(texts, encoder).withColumnRenamed("doc_id", "key"))
+    hits = search(tokens.where("key < 3"), tokens, encoder.word_edges(), 4, materialize).collect()
+    assert len({hit.key for hit in hits}) == 3 * 4
+
+
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**31 - 1))))
 def test_bundles_give_back_their_records_by_range(rows):
     records = np.array(rows, neighbours.POSTING)

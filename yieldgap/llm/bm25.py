@@ -88,6 +88,10 @@ class Collection:
             levels[buckets] = (1 + STEPS * np.log2(counts)).round().clip(max=255)
         return cls(*(max(total[name].to_pylist(), default=0) for name in ("n_docs", "n_words")), levels)
 
+    def frequencies(self, terms: np.ndarray) -> np.ndarray:
+        """About how many documents have each of these terms."""
+        return FREQUENCIES[self.levels[terms >> (32 - BUCKET_BITS)]]
+
     def weights(self, counted: TermCounts, chosen: np.ndarray) -> np.ndarray:
         """What the chosen terms of some documents add to their scores when they are asked for."""
         frequencies, counts = FREQUENCIES[self.levels[counted.buckets[chosen]]], counted.counts[chosen]

@@ -1,12 +1,11 @@
-"""The BM25 neighbours of many seed documents, from an inverted index that is sharded by term.
+"""The BM25 neighbours of many seed documents, from an inverted index. Every posting of a query's terms counts.
 
-A query goes only to the shards of its own terms, and only the postings that some query asks for are made. A term with
-very many postings, as in a large group of copies, is salted: its documents are dealt out over several shards, and each
-seed reads one of them. All terms deal alike, so the documents that a seed meets there have their full score. The work
-for a seed is therefore bounded, and its scores are exact as long as none of its terms is salted.
+Only the postings that some query asks for are made. A seed whose terms are all rare goes to the *shards* of just these
+terms. Postings meet their queries in ranges of shards, and the matches are then summed in ranges of seeds. Both kinds
+of range are bounded by their number of queries, and what goes to one of them is shuffled as a bundle.
 
-Postings meet their queries in ranges of shards, and the matches are then summed in ranges of seeds. Both kinds of range
-are bounded by their number of queries, and what goes to one of them is shuffled as a bundle.
+A seed that asks for a frequent term, as in a large group of copies, has too many matches to shuffle. It is taken to
+the postings instead, by :mod:`yieldgap.llm.index_scan`. Both ways give the same hits.
 """
 
 from collections.abc import Iterator
@@ -16,23 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import chunks_by_size, run_starts, spread
-from yieldgap.llm.bm25 import CHUNK_BYTES, FREQUENCIES, Collection, TermCounts, Words
+from yieldgap.llm.arrays import chunks_by_size, offsets_of, run_starts, spread
+from yieldgap.llm.bm25 import CHUNK_BYTES, Collection, TermCounts, Words
 from yieldgap.llm.bundles import BUNDLES, bundle, unbundle
 from yieldgap.llm.frames import share
-from yieldgap.sources.scratch import Materialize
+from yieldgap.llm.hits import HITS, SCALE, ranked, scrambled
+from yieldgap.llm.index_scan import BLOCK_BYTES, BLOCKS, Block, scan, store_blocks
+from yieldgap.sources.scratch import Materialize, succession, workspace
 
 QUERY_TERMS = 32
 SHARD_POSTINGS = 64
-# Weights are whole multiples of one over this, so that a score does not depend on the order of its sum.
-SCALE = 1 << 16
 # A prime number of bits, about 4 MB, in which each shard that a query asks for sets one.
 FILTER_BITS = 33_554_393
 QUERIES_PER_RANGE = 1 << 14
 POSTED_BYTES = 16 << 20
 POSTING = np.dtype([("shard", "<i8"), ("key", "<i8"), ("weight", "<i4")])
 MATCH = np.dtype([("seed", "<i8"), ("key", "<i8"), ("weight", "<i4")])
-HITS = "seed long, key long, score double, place int"
 
 
 def search(
@@ -48,46 +46,58 @@ def search(
 
     Both tables have a unique ``key`` and binary ``ids``. A seed asks for those ``query_terms`` of its words that are
     rarest among the documents. Each seed breaks ties in its own way, so that copies do not all want the same few.
+    A term with more than ``shard_postings`` postings counts as frequent, which changes the cost but no hit.
     """
     spark = documents.sparkSession
     collection = share(spark, Collection.measure(documents, words))
 
-    def shards(chunk: pa.RecordBatch, counted: TermCounts, chosen: np.ndarray | slice) -> tuple[np.ndarray, ...]:
-        """For the chosen terms of some documents: the shard, as a salt above the term, and the document's key."""
-        n_shards = np.exp2(np.ceil(np.log2((FREQUENCIES / shard_postings).clip(1, 1 << 31)))).astype(np.int64)
-        docs, levels = counted.docs[chosen], collection.value.levels[counted.buckets[chosen]]
-        salts = chunk["salt"].to_numpy()[docs] % n_shards[levels]
-        return salts << 32 | counted.terms[chosen], chunk["key"].to_numpy()[docs]
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_by_size(batches, "ids", CHUNK_BYTES):
             counted = TermCounts(chunk["ids"], words)
             chosen = collection.value.rarest(counted, query_terms)
-            yield pa.record_batch([*shards(chunk, counted, chosen)], ["shard", "seed"])
+            docs, terms = counted.docs[chosen], counted.terms[chosen].astype(np.int64)
+            scans = np.isin(docs, docs[collection.value.frequencies(terms) > shard_postings])
+            yield pa.record_batch({"shard": terms, "seed": chunk["key"].to_numpy()[docs], "scans": scans})
 
-    queries = keep(_salted(seeds).mapInArrow(ask, "shard long, seed long"))
+    queries = keep(seeds.select("key", "ids").mapInArrow(ask, "shard long, seed long, scans boolean"))
     asked = share(spark, _asked_shards(queries))
-    # An odd number spreads the salted shards of one term over all ranges.
-    n_ranges = queries.count() // QUERIES_PER_RANGE | 1
+    sharded, scanning = queries.where("NOT scans"), queries.where("scans").selectExpr("seed", "shard AS term")
+    n_ranges = sharded.count() // QUERIES_PER_RANGE + 1
 
-    def postings_of(chunk: pa.RecordBatch) -> np.ndarray:
+    def postings_of(chunk: pa.RecordBatch, first_doc: int) -> tuple[np.ndarray, ...]:
         counted = TermCounts(chunk["ids"], words)
-        shard, key = shards(chunk, counted, slice(None))
-        bits = shard % FILTER_BITS
+        bits = counted.terms % FILTER_BITS
         chosen = np.flatnonzero(asked.value[bits >> 3] >> (bits & 7) & 1)
-        weights = SCALE * collection.value.weights(counted, chosen)
-        return np.rec.fromarrays([shard[chosen], key[chosen], weights], POSTING)
+        # Even a word that all documents have must not be rounded away, or it would match none of them.
+        weights = (SCALE * collection.value.weights(counted, chosen)).astype(np.int32).clip(min=1)
+        return counted.terms[chosen], (counted.docs[chosen] + first_doc).astype(np.int32), weights
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks_by_size(batches, "ids", BLOCK_BYTES):
+            parts = list(chunks_by_size([chunk], "ids", CHUNK_BYTES))
+            postings = map(postings_of, parts, offsets_of([len(part) for part in parts]))
+            block = Block.of(chunk["key"].to_numpy(), *map(np.concatenate, zip(*postings)))
+            if len(block.terms):
+                yield block.as_row()
+
+    def rare_postings(block: Block) -> np.ndarray:
+        sizes = block.sizes * (collection.value.frequencies(block.terms) <= shard_postings)
+        rare = spread(offsets_of(block.sizes)[:-1], sizes)
+        fields = block.terms.repeat(sizes), block.keys[block.docs[rare]], block.weights[rare]
+        return np.rec.fromarrays(fields, POSTING)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_by_size(batches, "ids", POSTED_BYTES):
-            postings = np.concatenate([postings_of(part) for part in chunks_by_size([chunk], "ids", CHUNK_BYTES)])
+        for chunk in chunks_by_size(batches, "docs", POSTED_BYTES):
+            postings = np.concatenate([rare_postings(block) for block in Block.all_in(chunk)])
             yield bundle(postings, postings["shard"] % n_ranges)
 
     def rank(matches: pa.Table) -> pa.Table:
         return _best(unbundle(matches, MATCH), n_best)
 
-    matches = _matches(queries, _salted(documents).mapInArrow(post, BUNDLES), n_ranges, keep)
-    hits = keep(matches.groupBy("range").applyInArrow(rank, HITS))
+    with workspace(spark, "zstd") as hold, succession(spark) as renew:
+        index = store_blocks(documents.select("key", "ids").mapInArrow(invert, BLOCKS), hold)
+        matches = _matches(sharded, index.mapInArrow(post, BUNDLES), n_ranges, hold)
+        hits = keep(matches.groupBy("range").applyInArrow(rank, HITS).union(scan(scanning, index, n_best, renew)))
     for broadcast in (collection, asked):
         broadcast.destroy()
     return hits
@@ -106,7 +116,7 @@ def _matches(queries: DataFrame, postings: DataFrame, n_ranges: int, keep: Mater
         firsts, stops = (np.searchsorted(index["shard"], shards, side) for side in ("left", "right"))
         matches = index.take(spread(firsts, stops - firsts)).view(MATCH)
         matches["seed"] = seeds.repeat(stops - firsts)
-        return pa.table(bundle(matches, (_scrambled(seeds) % n_ranges).repeat(stops - firsts)))
+        return pa.table(bundle(matches, (scrambled(seeds) % n_ranges).repeat(stops - firsts)))
 
     ranged = queries.withColumn("range", F.col("shard") % n_ranges)
     sizes = keep(ranged.groupBy("range").agg(F.ceil(F.count("*") / (2 * QUERIES_PER_RANGE)).alias("n_parts")))
@@ -119,24 +129,8 @@ def _best(matches: np.ndarray, n_best: int) -> pa.Table:
     """Sum all matches of some seeds by document, and keep the best of each seed."""
     matches = matches.take(np.lexsort((matches["key"], matches["seed"])))
     firsts = np.flatnonzero(run_starts(matches["seed"]) | run_starts(matches["key"]))
-    seeds, keys = matches["seed"][firsts], matches["key"][firsts]
     scores = np.add.reduceat(matches["weight"], firsts, dtype=np.int64)
-    merits = scores << 24 | _scrambled(_scrambled(seeds) ^ keys) >> 8
-    places = np.arange(1, len(seeds) + 1) - np.searchsorted(seeds, seeds)
-    best, places = np.lexsort((-merits, seeds))[places <= n_best], places[places <= n_best].astype(np.int32)
-    return pa.table({"seed": seeds[best], "key": keys[best], "score": scores[best] / SCALE, "place": places})
-
-
-def _scrambled(numbers: np.ndarray) -> np.ndarray:
-    """A hash of 32 bits."""
-    mixed = numbers.astype(np.uint64)
-    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        mixed = (mixed ^ mixed >> 31) * np.uint64(multiplier)
-    return (mixed >> 32).astype(np.int64)
-
-
-def _salted(documents: DataFrame) -> DataFrame:
-    return documents.select("key", F.xxhash64("key").alias("salt"), "ids")
+    return ranked(matches["seed"][firsts], matches["key"][firsts], scores, n_best)
 
 
 def _asked_shards(queries: DataFrame) -> np.ndarray:
