@@ -5,6 +5,7 @@ import corpus_pipeline
 from tests.llm.corpus import prose, table
 from tests.llm.test_packing import ids_of
 from tests.support.comparing import assert_same_rows
+from yieldgap.llm import packing
 from yieldgap.sources.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -58,3 +59,17 @@ def test_each_filtering_stage_takes_the_odd_rows_that_the_first_would_have_dropp
 def test_an_empty_table_runs_through(spark, dataset):
     table(spark, COLUMNS, []).write.parquet(f"{dataset}/documents.parquet")
     assert corpus_pipeline.run(spark, dataset).collect() == []
+
+
+def test_packing_offers_a_seed_every_document_that_shares_its_frequent_words(spark, dataset, monkeypatch):
+    search, waves = packing.search, []
+
+    def counting(seeds, unused, *options):
+        hits = search(seeds, unused, *options)
+        waves.append((hits.count(), seeds.count() * unused.count()))
+        return hits
+
+    monkeypatch.setattr(packing, "search", counting)
+    rows = [(n, "cat dog horse cow sheep " * 8, "en", "web", 192) for n in range(300)]
+    corpus_pipeline.pack(spark, table(spark, COLUMNS, rows).coalesce(1), dataset)
+    assert waves[0][0] == waves[0][1] > 0
