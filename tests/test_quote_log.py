@@ -10,7 +10,9 @@ from tests.support.frames import frame
 from tests.support.settings import configured
 from tests.support.site import Site
 from yieldgap.schemas import RATES
+from yieldgap.sources.scratch import materialize
 from yieldgap.sources.store import SLICE_BYTES_SETTING, Table, Version
+from yieldgap.streaming import rated_quarters
 from yieldgap.streaming.quotes import follow_rates
 from yieldgap.streaming.rated_quarters import QUOTE_LOG, without_outdated
 
@@ -74,3 +76,22 @@ def test_a_log_that_was_only_appended_to_is_sliced_at_its_first_change(spark, si
     stream(site, follow_rates, quotes(spark, (3, JUNE, 2.0, on(JUNE))))
     assert logged_ids(site) == [1, 2, 3]
     assert [folder[-10:] for folder in site.store.current().folders[QUOTE_LOG.name]] == ["1990to1999", "2020to2029"]
+
+
+def corrections(spark, count):
+    """Quotes of one day, each twice. Those with an even id arrive only after their correction."""
+    arrival = "timestamp_seconds(quote_id + 2 * (1 - quote_id % 2)) AS arrived_at"
+    ids = spark.range(2 * count).selectExpr("'a' AS index_id", "'2025-Q2' AS yr_qtr", "id DIV 2 AS quote_id")
+    return ids.selectExpr("*", f"DATE '{MAY}' AS rate_date", arrival).to(QUOTE_LOG.schema)
+
+
+def test_pruning_shuffles_the_entries_once_beside_their_counts(spark, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        without_outdated(materialize(corrections(spark, 10))).explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 2
+
+
+def test_a_crowded_quarter_is_pruned_in_parts_and_keeps_all_that_count(spark, monkeypatch):
+    monkeypatch.setattr(rated_quarters, "ENTRIES_PER_PART", 100)
+    kept = [row.quote_id for row in without_outdated(corrections(spark, 200)).collect()]
+    assert len(set(kept)) == len(kept) < 200 and set(kept) >= set(range(1, 200, 2))

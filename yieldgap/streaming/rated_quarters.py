@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldgap.operators.merge import OPEN_QUARTER
-from yieldgap.operators.skew import lookup
 from yieldgap.schemas import QUARTER, RATES, STRING
-from yieldgap.sources.slices import Scope, Slicing
+from yieldgap.sources.slices import Scope, Slicing, Touched
 from yieldgap.sources.store import TRACED_ACTUALS, Draft, Table
 
 QUOTE_LOG = Table("quote_log", RATES, Slicing(quarters="yr_qtr", years=10)).plus(yr_qtr=STRING)
 # A quarter that a batch job made final keeps its rate for good.
 TAKES_QUOTES = f"({OPEN_QUARTER} OR arrived_at IS NOT NULL)"
+LATENESS = ("rate_date", "quote_id", "real_int_rate")
+QUARTER_GROUPS, ENTRIES_PER_PART = 4096, 1_000_000
 
 
 def starting_rates(quarters: DataFrame, draft: Draft) -> DataFrame:
@@ -36,29 +37,33 @@ def log_quotes(draft: Draft, entries: DataFrame, scope: Scope) -> None:
 
 
 def without_outdated(entries: DataFrame) -> DataFrame:
-    """Each entry once, unless a later day of its quarter or the last correction of its own day was known as early.
+    """Each entry once, unless a later one of its quarter was known as early. The entries are shuffled only once.
 
-    The latest entry of every moment is among those left. Only one summary for each day goes through a window, so a
-    day may have any number of quotes.
+    The latest entry of every moment is among those left. A quarter with very many entries is dealt into parts that are
+    gone through each on its own, so it may have any number of them and keep a few that are out of date.
     """
-    # In a struct, a null joins like any other value and sorts first.
-    timed = entries.selectExpr("*", "struct(rate_date) AS day", "struct(arrived_at) AS known")
-    later_days = Window.partitionBy(*QUARTER).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = timed.groupBy(*QUARTER, "day").agg(
-        F.min(F.min("known")).over(later_days).alias("overtaken"), F.expr("max(struct(quote_id, known)) AS correction")
-    )
-    outdated = "known >= overtaken OR (quote_id < correction.quote_id AND known >= correction.known)"
-    return lookup(timed, days, [*QUARTER, "day"]).where(f"({outdated}) IS NOT TRUE").select(entries.columns).distinct()
+    # Quarters are counted in a fixed number of groups, which bounds what is broadcast.
+    grouped = entries.withColumn("group", F.pmod(F.xxhash64(*QUARTER), QUARTER_GROUPS))
+    sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / ENTRIES_PER_PART).alias("n_parts"))
+    sized = grouped.join(F.broadcast(sizes.where("n_parts > 1")), "group", "left")
+    dealt = sized.select(*entries.columns, F.pmod(F.xxhash64("quote_id"), "n_parts").alias("part"))
+    latest_first = Window.partitionBy(*QUARTER, "part").orderBy(*map(F.desc, LATENESS), "arrived_at")
+    known = F.coalesce(F.unix_micros("arrived_at"), F.lit(-(2**63)))
+    outdated = known >= F.min(known).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return dealt.withColumn("outdated", outdated).where("outdated IS NOT TRUE").select(entries.columns)
 
 
 def write_rated(draft: Draft, quarters: DataFrame, due: DataFrame, scope: Scope) -> None:
     """Replace some slices of the history by ``quarters``, and look up the rate of those among them that are ``due``.
 
     All others, and those of which the log knows nothing, stay as they are, whichever quarters share their slice.
+    ``due`` is read more than once, first to find the part of the log that concerns it.
     """
+    concerned = Touched.by(due, "yr_qtr")
+    logged = concerned.within(draft.read(QUOTE_LOG, concerned))
     takers = due.selectExpr(*QUARTER, f"if({OPEN_QUARTER}, NULL, arrived_at) AS closed_at")
-    in_time = draft.read(QUOTE_LOG, scope).join(takers, QUARTER).where("(arrived_at > closed_at) IS NOT TRUE")
-    latest = in_time.groupBy(*QUARTER).agg(F.expr("max(struct(rate_date, quote_id, real_int_rate)) AS quote"))
+    in_time = logged.join(takers, QUARTER).where("(arrived_at > closed_at) IS NOT TRUE")
+    latest = in_time.groupBy(*QUARTER).agg(F.max(F.struct(*LATENESS)).alias("quote"))
     rated = {
         "real_int_rate": F.expr("nvl2(quote, quote.real_int_rate, real_int_rate)"),
         "quote_id": F.expr("nvl2(quote, nvl2(quote.rate_date, quote.quote_id, NULL), quote_id)"),

@@ -59,7 +59,7 @@ def upsert_quarters(batch: Batch) -> None:
     newest = newest.selectExpr("index_id", "release_id AS newest_release", "true AS in_batch")
     best = _first_published(draft.read(TRACED_ACTUALS, quarters).unionByName(news, allowMissingColumns=True))
     stands = f"in_batch IS NULL OR {FINAL_QUARTER} OR release_id <=> newest_release"
-    standing = best.join(newest, "index_id", "left").where(stands)
+    standing = batch.keep(best.join(newest, "index_id", "left").where(stands))
     write_rated(draft, standing, standing.where("in_batch AND arrived_at IS NOT NULL"), quarters)
 
 
