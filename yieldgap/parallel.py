@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH, BYTES_PER_BATCH = 20_000, 16 * 2**20
+ARROW_BYTES_SETTING, FILE_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -62,6 +64,17 @@ def for_each_row(rows: DataFrame, action: Callable[..., object]) -> None:
     expand_rows(rows, act, rows.schema).write.format("noop").mode("append").save()
 
 
+@contextmanager
+def few_files_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand rows to Python in small batches. Its usual ones would hold thousands of whole files."""
+    before = spark.conf.get(ARROW_BYTES_SETTING)
+    spark.conf.set(ARROW_BYTES_SETTING, FILE_BYTES_PER_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BYTES_SETTING, before)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, so that the tail of one does not leave the cluster idle.
 

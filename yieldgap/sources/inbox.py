@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldgap.layout import NAMING, Naming
-from yieldgap.parallel import expand_rows, for_each_row, task_count
+from yieldgap.parallel import expand_rows, few_files_at_a_time, for_each_row, task_count
 from yieldgap.schemas import FILE, LONG, SHEET_CELLS, STRING, record
 from yieldgap.sources.files import (
     StorageError,
@@ -89,9 +89,11 @@ def copy_to(listed: DataFrame, root: str) -> None:
 
 def deliver(workbooks: DataFrame, root: str) -> None:
     """Drop the ``content`` of a table of workbooks into the index folders under ``root``."""
-    root = qualified(workbooks.sparkSession, root)
+    spark, contents = workbooks.sparkSession, workbooks.select("content", *FILE)
+    root = qualified(spark, root)
     make_folder(root)
-    for_each_row(workbooks.select("content", *FILE), lambda content, *file: write_new(_location(root, *file), content))
+    with few_files_at_a_time(spark):
+        for_each_row(contents, lambda content, *file: write_new(_location(root, *file), content))
 
 
 def _folders_in(root: str) -> Iterator[tuple]:
