@@ -1,23 +1,42 @@
 """Python workers hold only a few files at a time, however many a task delivers. The contents are made up."""
 
 import pyarrow as pa
+import pytest
 
 from yieldgap.parallel import ARROW_BYTES_SETTING
+from yieldgap.queries.refreshes import refresh_sectors
 from yieldgap.sources import inbox
 
 
-def test_a_task_holds_a_small_part_of_the_files_that_it_delivers(spark, tmp_path, monkeypatch):
-    held, before = [], spark.conf.get(ARROW_BYTES_SETTING)
+@pytest.fixture
+def workbooks(spark):
+    columns = "'a' AS index_id", "string(id) AS file_name", "binary(repeat('x', 100000)) AS content"
+    return spark.range(200, numPartitions=1).selectExpr(*columns)
+
+
+@pytest.fixture
+def held(monkeypatch):
+    """The bytes of each batch in which files reach Python."""
+    found, act = [], inbox.for_each_row
 
     def sizes(batches):
         return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
 
-    def measuring(rows, action, act=inbox.for_each_row):
-        held.extend(row.n_bytes for row in rows.mapInArrow(sizes, "n_bytes long").collect())
+    def measuring(rows, action):
+        found.extend(row.n_bytes for row in rows.mapInArrow(sizes, "n_bytes long").collect())
         act(rows, action)
 
     monkeypatch.setattr(inbox, "for_each_row", measuring)
-    columns = "'a' AS index_id", "string(id) AS file_name", "binary(repeat('x', 100000)) AS content"
-    inbox.deliver(spark.range(200, numPartitions=1).selectExpr(*columns), str(tmp_path))
+    return found
+
+
+def test_a_task_holds_a_small_part_of_the_files_that_it_delivers(spark, tmp_path, workbooks, held):
+    before = spark.conf.get(ARROW_BYTES_SETTING)
+    inbox.deliver(workbooks, str(tmp_path))
     assert max(held) < 2 * 2**20 and spark.conf.get(ARROW_BYTES_SETTING) == before
     assert [path.stat().st_size for path in (tmp_path / "a").iterdir()] == [100_000] * 200
+
+
+def test_refreshing_sectors_takes_its_files_in_small_batches(spark, tmp_path, workbooks, held):
+    workbooks.write.parquet(str(tmp_path / "workbooks.parquet"))
+    assert refresh_sectors(spark, str(tmp_path)).isEmpty() and max(held) < 2 * 2**20
