@@ -8,8 +8,9 @@
 4. Save the manifests, then publish all of it as one new version.
 5. Copy the recorded files to the archive.
 
-A run that stops before step 4 has changed nothing for readers or for the next run. One that stops after it
-leaves the archiving to the next. Files stay in the inbox until their owner clears them.
+A run that stops before it publishes has changed nothing for readers. If it got through step 3, and files and manifests
+are as they were, the next run goes on from there. One that stops after step 4 leaves the archiving to the next. Files
+stay in the inbox until their owner clears them.
 """
 
 import logging
@@ -36,6 +37,7 @@ from yieldgap.sources.manifests import read_manifests, replace_manifests
 from yieldgap.sources.scratch import Materialize, workspace
 from yieldgap.sources.slices import EVERYTHING, Scope, Slicing, Touched
 from yieldgap.sources.store import ACTUALS, Draft, Store, Table, Version
+from yieldgap.sources.unfinished import resumable
 from yieldgap.sources.watch import Watch
 
 log = logging.getLogger(__name__)
@@ -147,16 +149,23 @@ class Intake:
     def take_cells(self, cells: DataFrame) -> RefreshReport:
         """Take in workbooks that are already decoded."""
         manifests, files, rate_files = self._recall(cells.select(*FILE).distinct().to(inbox.LISTED), EVERYTHING)
-        self._take(files.selectExpr("*", "string(NULL) AS open_error"), rate_files, cells, manifests, EVERYTHING)
+        opened = files.selectExpr("*", "string(NULL) AS open_error")
+        self._save(self._take(opened, rate_files, cells, manifests, EVERYTHING))
         return RefreshReport(self.draft)
 
     def _open_and_take(self, listed: DataFrame, scope: Scope) -> DataFrame:
         """Take in all files of the indices in a scope, and return the listing as it was when it was read."""
         manifests, files, rate_files = self._recall(listed, scope)
-        wanted = self.keep(triage.worth_opening(files, rate_files, self.naming))
-        decoded = self.keep(inbox.decode_workbooks(wanted, self.naming, DATA_SHEETS))
-        tried = files.join(inbox.unopened_files(decoded), FILE, "left")
-        self._take(tried, rate_files, inbox.opened_cells(decoded), manifests, scope)
+
+        def write_tables() -> DataFrame:
+            wanted = self.keep(triage.worth_opening(files, rate_files, self.naming))
+            decoded = self.keep(inbox.decode_workbooks(wanted, self.naming, DATA_SHEETS))
+            tried = files.join(inbox.unopened_files(decoded), FILE, "left")
+            return self._take(tried, rate_files, inbox.opened_cells(decoded), manifests, scope)
+
+        inputs = [files, manifests, scope.keys] if isinstance(scope, Touched) else [files, manifests]
+        with resumable(self.draft, write_tables, inputs, (self.naming, self.sources)) as documents:
+            self._save(documents)
         return files
 
     def _recall(self, listed: DataFrame, scope: Scope) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -168,7 +177,8 @@ class Intake:
 
     def _take(
         self, files: DataFrame, rate_files: DataFrame, all_cells: DataFrame, manifests: DataFrame, scope: Scope
-    ) -> None:
+    ) -> DataFrame:
+        """Write all tables, and return the manifests that have to change with them."""
         spark, draft, cells = all_cells.sparkSession, self.draft, all_cells.where(self.naming.is_earnings())
 
         def check_rates() -> tuple[DataFrame, DataFrame]:
@@ -197,11 +207,12 @@ class Intake:
             jobs.append(lambda: self._merge_forecasts(rows, outcomes.where(has_status(Status.READ))))
         if any(gives_history for _, _, gives_history in tally):
             jobs.append(lambda: self._merge_history(cells, rows, quarter_rates, outcomes.where("gives_history")))
-        documents, *_ = run_together(spark, *jobs)
+        return run_together(spark, *jobs)[0]
 
+    def _save(self, documents: DataFrame) -> None:
         if self.audit:
-            self.audit(draft)
-        replace_manifests(draft, documents)
+            self.audit(self.draft)
+        replace_manifests(self.draft, documents)
 
     def _note(self, table: Table, rows: DataFrame, scope: Scope) -> None:
         """Replace what a table says of the indices that were gone through."""
