@@ -97,6 +97,15 @@ def test_the_sharded_index_finds_the_best_documents_of_brute_force_bm25(spark):
     assert len(hits) == 8 * 50 and np.mean([score(hit.seed, hit.key) >= eighth[hit.seed] for hit in hits]) >= 0.97
 
 
+def test_all_words_of_long_texts_find_the_best_documents_of_brute_force_bm25(spark):
+    draw, words = random.Random(0), list(map("".join, product("bdklmnst", "aeiou", "bdklmnst")))
+    texts = [" ".join(draw.choices(words, k=draw.randint(60, 200))) for _ in range(400)]
+    score, hits = plain_bm25(texts), searched(spark, texts, 8, query_terms=None)
+    assert [hit.score for hit in hits] == pytest.approx([score(hit.seed, hit.key) for hit in hits], rel=0.02)
+    eighth = {seed: sorted(score(seed, other) for other in range(400))[-8] for seed in range(0, 400, 20)}
+    assert len(hits) == 8 * 20 and np.mean([score(hit.seed, hit.key) >= eighth[hit.seed] for hit in hits]) >= 0.95
+
+
 def test_a_seed_among_many_copies_meets_a_bounded_share_of_them_with_their_full_score(spark):
     texts = ["the same few words"] * 2000
     hits = searched(spark, texts, 2000, BYTES, shard_postings=32)

@@ -73,3 +73,16 @@ def test_packing_offers_a_seed_every_document_that_shares_its_frequent_words(spa
     rows = [(n, "cat dog horse cow sheep " * 8, "en", "web", 192) for n in range(300)]
     corpus_pipeline.pack(spark, table(spark, COLUMNS, rows).coalesce(1), dataset)
     assert waves[0][0] == waves[0][1] > 0
+
+
+def test_packing_finds_the_documents_that_share_none_of_a_seeds_rarest_words(spark, dataset):
+    # Each long text shares its 40 rarest words, which are made up, with one stub, and only its topic with the others.
+    topics = ["cat dog horse cow ", "red blue green pink ", "one two six ten "]
+    stubs = [" ".join(f"q{own}{a}{b}" for a in "abcde" for b in "stuvwxyz") for own in "xyz"]
+    texts = [topic * 20 + stub for topic, stub in zip(topics, stubs)] + stubs + [topic * 10 for topic in topics] * 156
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    pieces = corpus_pipeline.pack(spark, table(spark, COLUMNS, rows).coalesce(1), dataset).collect()
+    for seed in (piece for piece in pieces if piece.doc_id < 3):
+        window = [piece for piece in pieces if piece.sequence_id == seed.sequence_id]
+        assert {piece.doc_id % 3 for piece in window} == {seed.doc_id}
+        assert sum(piece.length for piece in window) == 4096

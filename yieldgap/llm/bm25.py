@@ -99,10 +99,12 @@ class Collection:
         damping = K1 * (1 - B + B * counted.lengths[counted.docs[chosen]] * self.n_docs / max(self.n_words, 1))
         return rarity * counts * (K1 + 1) / (counts + damping)
 
-    def rarest(self, counted: TermCounts, n_terms: int) -> np.ndarray:
-        """Of each document, the terms that can add most to a score: the rarest that the collection has at all."""
+    def rarest(self, counted: TermCounts, n_terms: int | None) -> np.ndarray:
+        """Of each document's terms that the collection has, all or the rarest, which can add most to a score."""
         levels = self.levels[counted.buckets]
         present = np.flatnonzero(levels)
+        if n_terms is None:
+            return present
         in_order = np.sort((counted.docs[present] << 8 | levels[present]) << 32 | present).astype(np.uint32)
         docs = counted.docs[in_order]
         return in_order[np.arange(len(docs)) - np.searchsorted(docs, np.arange(len(counted.lengths)))[docs] < n_terms]

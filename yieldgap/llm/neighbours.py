@@ -39,14 +39,15 @@ def search(
     words: Words,
     n_best: int,
     keep: Materialize,
-    query_terms: int = QUERY_TERMS,
+    query_terms: int | None = QUERY_TERMS,
     shard_postings: int = SHARD_POSTINGS,
 ) -> DataFrame:
     """The ``n_best`` documents for each ``seed``, as their ``key``, ``score`` and ``place`` from 1.
 
     Both tables have a unique ``key`` and binary ``ids``. A seed asks for those ``query_terms`` of its words that are
-    rarest among the documents. Each seed breaks ties in its own way, so that copies do not all want the same few.
-    A term with more than ``shard_postings`` postings counts as frequent, which changes the cost but no hit.
+    rarest among the documents, or with ``None`` for all of them, which takes time for every seed and document. Each
+    seed breaks ties in its own way, so that copies do not all want the same few. A term with more than
+    ``shard_postings`` postings counts as frequent, which changes the cost but no hit.
     """
     spark = documents.sparkSession
     collection = share(spark, Collection.measure(documents, words))

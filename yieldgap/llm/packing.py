@@ -5,6 +5,9 @@ each. An index of all other unused documents gives every seed its BM25 neighbour
 scores it highest, and a seed takes what it has won, best first, until its window is full. The one that overflows is
 cut, and its rest stays unused. A window that is not full searches again in the next wave, in an index of what is left.
 
+Seeds first ask for their rarest words. Once these lead to too few documents, the waves go on with all words, so that
+every unused document that shares any word with a seed is scored for it.
+
 The little that is still loose at the end, open windows included, is laid end to end. So only one sequence has padding.
 """
 
@@ -32,7 +35,7 @@ log = logging.getLogger(__name__)
 DEMAND = 0.6
 # A seed asks for so many times the neighbours that fill an average room, and bids so many times among them.
 SURPLUS, BIDDING_ROUNDS = 8, 3
-# The waves end when only this share of the tokens is unused, or when one has placed less than that share of them.
+# The waves end when only this share of the tokens is unused, or when one with all words places less than that share.
 UNUSED_SHARE, LEAST_PROGRESS = 0.05, 0.25
 # Token ids seldom repeat in runs, so only a codec that also codes by frequency makes them smaller.
 CODEC = "zstd"
@@ -42,7 +45,7 @@ SEEDED, WHOLE, LOOSE, KINDS = 0, 1, 2, 4
 
 
 def pack_documents(
-    documents: DataFrame, encoder: Encoder, window: int = 4096, query_terms: int = QUERY_TERMS
+    documents: DataFrame, encoder: Encoder, window: int = 4096, query_terms: int | None = QUERY_TERMS
 ) -> DataFrame:
     """One row per piece of a document: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``, its ``ids``
     (little-endian, 32 bits each), and its ``offset`` in the sequence ``sequence_id``.
@@ -107,7 +110,7 @@ class _Stock:
 
 
 def _fill_windows(
-    tokens: DataFrame, words: Words, window: int, query_terms: int, keep: Materialize, renew: Materialize
+    tokens: DataFrame, words: Words, window: int, query_terms: int | None, keep: Materialize, renew: Materialize
 ) -> tuple[DataFrame, DataFrame]:
     """The places of the pieces in full windows, and the pieces that are still loose.
 
@@ -115,9 +118,9 @@ def _fill_windows(
     with the room that is ``left`` in each. ``renew`` holds only the latest pool.
     """
     pool = tokens.withColumns({"left": F.col("doc_tokens") % window, "is_seed": F.lit(False)}).where("left > 0")
-    placed, stock, unused_before = [_rests(pool).limit(0)], _Stock(pool, window), math.inf
+    placed, stock = [_rests(pool).limit(0)], _Stock(pool, window)
     negligible = max(UNUSED_SHARE * stock.unused, window)
-    while negligible < stock.unused < (1 - LEAST_PROGRESS) * unused_before:
+    while stock.unused > negligible:
         unused_before, is_small = stock.unused, (stock.n_open + stock.n_unused) * 24 <= BROADCAST_BYTES
         opens = stock.open_windows()
         placed.append(keep(_rests(pool.where(opens)).hint("rebalance")))
@@ -133,6 +136,10 @@ def _fill_windows(
         pool = renew(_after(pool, taken, is_small))
         stock = _Stock(pool, window)
         log.info("%d unused documents have %d tokens for %d open windows", stock.n_unused, stock.unused, stock.n_open)
+        if stock.unused >= (1 - LEAST_PROGRESS) * unused_before:
+            if query_terms is None:
+                break
+            query_terms = None
 
     still_open = pool.where("is_seed").selectExpr("key AS seed", "is_seed AS is_open")
     pieces = keep(reduce(DataFrame.union, placed).join(still_open.hint("shuffle_hash"), "seed", "left"))
