@@ -1,11 +1,14 @@
 """Python workers hold only a few files at a time, however many a task delivers. The contents are made up."""
 
+from contextlib import ExitStack
+
 import pyarrow as pa
 import pytest
 
-from yieldgap.parallel import ARROW_BYTES_SETTING
+from yieldgap.parallel import ARROW_BYTES_SETTING, few_files_at_a_time
 from yieldgap.queries.refreshes import refresh_sectors
-from yieldgap.sources import inbox
+from yieldgap.sources import inbox, manifests
+from yieldgap.sources.store import Store
 
 
 @pytest.fixture
@@ -14,6 +17,12 @@ def workbooks(spark):
     return spark.range(200, numPartitions=1).selectExpr(*columns)
 
 
+@pytest.fixture
+def documents(spark):
+    body = "concat('{', repeat(' ', 100000), '}') AS body"
+    return spark.range(200, numPartitions=1).selectExpr("string(id) AS index_id", body)
+
+
 @pytest.fixture
 def held(monkeypatch):
     """The bytes of each batch in which files reach Python."""
@@ -27,6 +36,7 @@ def held(monkeypatch):
         act(rows, action)
 
     monkeypatch.setattr(inbox, "for_each_row", measuring)
+    monkeypatch.setattr(manifests, "for_each_row", measuring)
     return found
 
 
@@ -40,3 +50,30 @@ def test_a_task_holds_a_small_part_of_the_files_that_it_delivers(spark, tmp_path
 def test_refreshing_sectors_takes_its_files_in_small_batches(spark, tmp_path, workbooks, held):
     workbooks.write.parquet(str(tmp_path / "workbooks.parquet"))
     assert refresh_sectors(spark, str(tmp_path)).isEmpty() and max(held) < 2 * 2**20
+
+
+def test_a_task_holds_a_small_part_of_the_manifests_that_it_writes(spark, tmp_path, documents, held):
+    draft = Store(spark, str(tmp_path)).current().draft()
+    manifests.write_manifests(draft, documents)
+    assert max(held) < 2 * 2**20 and manifests.list_manifests(draft).count() == 200
+
+
+def test_a_task_holds_a_small_part_of_the_manifests_that_it_reads(spark, tmp_path, documents, monkeypatch):
+    draft, map_in_arrow = Store(spark, str(tmp_path)).current().draft(), type(documents).mapInArrow
+    manifests.write_manifests(draft, documents)
+
+    def without_large_batches(rows, run, schema):
+        return map_in_arrow(rows, lambda batches: (one for one in run(batches) if one.nbytes < 2 * 2**20), schema)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", without_large_batches)
+    monkeypatch.setattr(manifests, "task_count", lambda spark: 1)
+    assert manifests.read_manifests(draft).where("parses").count() == 200
+
+
+def test_batches_stay_small_until_the_last_of_two_overlapping_jobs_ends(spark):
+    before, first = spark.conf.get(ARROW_BYTES_SETTING), ExitStack()
+    first.enter_context(few_files_at_a_time(spark))
+    with few_files_at_a_time(spark):
+        first.close()
+        assert spark.conf.get(ARROW_BYTES_SETTING) == str(2**20)
+    assert spark.conf.get(ARROW_BYTES_SETTING) == before

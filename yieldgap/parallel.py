@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import islice
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROWS_PER_BATCH, BYTES_PER_BATCH = 20_000, 16 * 2**20
-ARROW_BYTES_SETTING, FILE_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
+ROWS_PER_BATCH, BYTES_PER_BATCH = 20_000, 2**20
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A session's own size of batches, once for each running job that has asked it for small ones.
+_usual_sizes: dict[SparkSession, list[str]] = {}
+_usual_sizes_lock = Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -66,13 +71,22 @@ def for_each_row(rows: DataFrame, action: Callable[..., object]) -> None:
 
 @contextmanager
 def few_files_at_a_time(spark: SparkSession) -> Iterator[None]:
-    """Have Spark hand rows to Python in small batches. Its usual ones would hold thousands of whole files."""
-    before = spark.conf.get(ARROW_BYTES_SETTING)
-    spark.conf.set(ARROW_BYTES_SETTING, FILE_BYTES_PER_BATCH)
+    """Have Spark hand rows to Python in small batches. Its usual ones would hold thousands of whole files.
+
+    Jobs that run side by side share the session's setting, so only the last of them to end puts it back.
+    """
+    with _usual_sizes_lock:
+        sizes = _usual_sizes.setdefault(spark, [])
+        sizes.append(sizes[0] if sizes else spark.conf.get(ARROW_BYTES_SETTING))
+        spark.conf.set(ARROW_BYTES_SETTING, BYTES_PER_BATCH)
     try:
         yield
     finally:
-        spark.conf.set(ARROW_BYTES_SETTING, before)
+        with _usual_sizes_lock:
+            usual = sizes.pop()
+            if not sizes:
+                del _usual_sizes[spark]
+                spark.conf.set(ARROW_BYTES_SETTING, usual)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldgap.parallel import expand_rows, for_each_row, task_count
+from yieldgap.parallel import expand_rows, few_files_at_a_time, for_each_row, task_count
 from yieldgap.schemas import BOOLEAN, LONG, MANIFEST_BODY, STRING, record
 from yieldgap.sources.files import Entry, entries, location_for, read_bytes, write_new
 from yieldgap.sources.slices import EVERYTHING, Scope, Slicing, Touched
@@ -42,7 +42,7 @@ def list_manifests(version: Version) -> DataFrame:
 
 def read_manifests(version: Version, scope: Scope = EVERYTHING) -> DataFrame:
     """The manifests of a store, or of its folders that reach into a scope, as :func:`parse_manifests` gives them."""
-    return parse_manifests(_each_manifest(version, scope, _body, DOCUMENTS.schema))
+    return parse_manifests(_each_manifest(version, scope, _body, DOCUMENTS.schema, "body"))
 
 
 def write_manifests(draft: Draft, documents: DataFrame, scope: Scope = EVERYTHING) -> None:
@@ -52,7 +52,8 @@ def write_manifests(draft: Draft, documents: DataFrame, scope: Scope = EVERYTHIN
     def save(name: str, index_id: str, body: str) -> None:
         write_new(location_for(f"{folder}/slice={name}", index_id + SUFFIX), body.encode())
 
-    for_each_row(documents.select(slicing.folder_name(slicing.buckets), "index_id", "body"), save)
+    with few_files_at_a_time(documents.sparkSession):
+        for_each_row(documents.select(slicing.folder_name(slicing.buckets), "index_id", "body"), save)
     draft.swap_slices(MANIFESTS, scope, folder)
 
 
@@ -67,7 +68,9 @@ def _body(entry: Entry) -> tuple[str]:
     return (read_bytes(entry.location).decode(errors="replace"),)
 
 
-def _each_manifest(version: Version, scope: Scope, describe: Callable[[Entry], tuple], schema: StructType) -> DataFrame:
+def _each_manifest(
+    version: Version, scope: Scope, describe: Callable[[Entry], tuple], schema: StructType, long_text: str | None = None
+) -> DataFrame:
     spark, folders = version.store.spark, version.locations(MANIFESTS, scope)
     if not folders:
         return no_rows(spark, schema)
@@ -77,4 +80,5 @@ def _each_manifest(version: Version, scope: Scope, describe: Callable[[Entry], t
             if entry.name.endswith(SUFFIX):
                 yield entry.name.removesuffix(SUFFIX), *describe(entry)
 
-    return expand_rows(spark.range(len(folders), numPartitions=min(len(folders), task_count(spark))), visit, schema)
+    numbers = spark.range(len(folders), numPartitions=min(len(folders), task_count(spark)))
+    return expand_rows(numbers, visit, schema, long_text)
