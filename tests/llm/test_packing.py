@@ -67,6 +67,14 @@ def test_a_full_word_cache_changes_no_id(monkeypatch):
         assert len(encoder.words) < 100
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "HASH_FACTORS", np.zeros(64, np.uint32))
+    encoder = Encoder(WORDS, 2)
+    assert encoder.by_words
+    for text in [prose(seed % 3, 40) for seed in range(8)]:
+        assert np.frombuffer(encoder.encode(pa.array([text.encode()]))[0].as_py(), "<u2").tolist() == ids_of(text)
+
+
 def plain_bm25(texts):
     """The score of every text for all words of every text, as a function of the two."""
     docs = [Counter(text.split()) for text in texts]
@@ -192,6 +200,18 @@ def test_a_document_goes_to_its_best_bidder_and_a_seed_takes_its_best_first(spar
     assert sorted(packing._bid(hits, pool, 10).collect()) == [(10, 5, 4, 1, 4), (11, 5, 2, 1, 8), (13, 5, 4, 2, 3)]
 
 
+def test_bidding_reads_one_small_file_however_many_hold_the_tokens(spark, monkeypatch):
+    n_files, bid = [], packing._bid
+
+    def counting(hits, pool, *options):
+        n_files.append(len(pool.inputFiles()))
+        return bid(hits, pool, *options)
+
+    monkeypatch.setattr(packing, "_bid", counting)
+    packing.pack_documents(documents(spark, ["cat dog horse cow"] * 12).repartition(6), Encoder(WORDS, 2), window=24)
+    assert n_files[0] == 1
+
+
 def test_odd_rows_and_a_large_group_of_copies_over_many_shards(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (2, ""), (3, prose(1, 2000))]
     rows += [(n, prose(2, 9)) for n in range(4, 600)]

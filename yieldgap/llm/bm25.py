@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, run_starts
+from yieldgap.llm.arrays import chunks_by_size, flat_bytes, run_starts
+from yieldgap.llm.bundles import BUNDLES, bundle, unbundle
 
 K1, B = 1.2, 0.75
 CHUNK_BYTES = 1 << 19
@@ -18,7 +19,8 @@ BUCKET_BITS, RANGE_BITS = 24, 6
 STEPS = 7
 FREQUENCIES = np.append(0, np.exp2(np.arange(255) / STEPS).round())
 TALLY_BYTES, TASKS_PER_SUM = 8 << 20, 1000
-TALLIES = "range long, n_docs long, n_words long, buckets binary, counts binary"
+TALLY = np.dtype([("bucket", "<u4"), ("count", "<f4")])
+TALLIES = f"{BUNDLES}, n_docs long, n_words long"
 
 
 @dataclass(frozen=True)
@@ -74,19 +76,18 @@ class Collection:
             for chunk in chunks_by_size(batches, "ids", TALLY_BYTES):
                 parts = (TermCounts(part["ids"], words) for part in chunks_by_size([chunk], "ids", CHUNK_BYTES))
                 buckets, lengths = map(np.concatenate, zip(*((part.buckets, part.lengths) for part in parts)))
-                found = np.unique(buckets, return_counts=True)
-                yield _tallies(np.arange(1 << RANGE_BITS), len(chunk), lengths.sum(), *found)
+                yield _tallies(len(chunk), lengths.sum(), *np.unique(buckets, return_counts=True))
 
         tallies = documents.select("ids").mapInArrow(tally, TALLIES)
         for n_sums in dict.fromkeys((len(documents.inputFiles()) // TASKS_PER_SUM + 1, 1)):
             spread = tallies.withColumn("sum", F.pmod(F.spark_partition_id(), n_sums))
             tallies = spread.groupBy("range", "sum").applyInArrow(_add_up, TALLIES)
-        total = tallies.toArrow().combine_chunks()
+        total = tallies.toArrow()
         levels = np.zeros(1 << BUCKET_BITS, np.uint8)
-        for batch in total.to_batches():
-            buckets, counts = _unpacked(batch)
-            levels[buckets] = (1 + STEPS * np.log2(counts)).round().clip(max=255)
-        return cls(*(max(total[name].to_pylist(), default=0) for name in ("n_docs", "n_words")), levels)
+        for row in range(len(total)):
+            found = unbundle(total.slice(row, 1), TALLY)
+            levels[found["bucket"]] = (1 + STEPS * np.log2(found["count"])).round().clip(max=255)
+        return cls(*(sum(total[name].to_pylist()) for name in ("n_docs", "n_words")), levels)
 
     def frequencies(self, terms: np.ndarray) -> np.ndarray:
         """About how many documents have each of these terms."""
@@ -110,23 +111,19 @@ class Collection:
         return in_order[np.arange(len(docs)) - np.searchsorted(docs, np.arange(len(counted.lengths)))[docs] < n_terms]
 
 
-def _tallies(ranges: np.ndarray, n_docs: int, n_words: int, buckets: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """A row of packed counts for each range. Every row repeats the totals of the documents that it stands for."""
-    offsets = np.append(np.searchsorted(buckets, ranges << (BUCKET_BITS - RANGE_BITS)), len(buckets))
-    totals = {"range": ranges, "n_docs": np.full(len(ranges), n_docs), "n_words": np.full(len(ranges), n_words)}
-    packed = {"buckets": buckets.astype(np.uint32), "counts": counts.astype(np.float32)}
-    return pa.record_batch(totals | {name: binary_array(values, offsets) for name, values in packed.items()})
-
-
-def _unpacked(tallies: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return flat_bytes(tallies["buckets"])[0].view(np.uint32), flat_bytes(tallies["counts"])[0].view(np.float32)
+def _tallies(n_docs: int, n_words: int, buckets: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """A bundle of counts for each range, after an empty one with the totals of the documents that they stand for."""
+    bundles = bundle(np.rec.fromarrays([buckets, counts], TALLY), buckets.astype(np.int64) >> BUCKET_BITS - RANGE_BITS)
+    rows = pa.concat_batches([pa.record_batch({"range": [0], "records": [b""]}), bundles])
+    is_first = np.arange(len(rows)) == 0
+    return rows.append_column("n_docs", is_first * n_docs).append_column("n_words", is_first * n_words)
 
 
 def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number, size = key[0].as_py(), 1 << (BUCKET_BITS - RANGE_BITS)
     sums, n_docs, n_words = np.zeros(size), 0, 0
     for batch in batches:
-        buckets, counts = _unpacked(batch)
-        sums += np.bincount(buckets % size, counts, size)
+        found = unbundle(pa.table(batch), TALLY)
+        sums += np.bincount(found["bucket"] % size, found["count"], size)
         n_docs, n_words = n_docs + batch["n_docs"].sum().as_py(), n_words + batch["n_words"].sum().as_py()
-    yield _tallies(np.array([number]), n_docs, n_words, number * size + np.flatnonzero(sums), sums[sums > 0])
+    yield _tallies(n_docs, n_words, number * size + np.flatnonzero(sums), sums[sums > 0])

@@ -85,7 +85,11 @@ def scan(queries: DataFrame, index: DataFrame, n_best: int, renew: Materialize)
     ranges = queries.withColumn("range", of_seed).repartitionById(n_ranges, "range").groupBy("range")
     ranges = ranges.agg(F.collect_list("seed").alias("seeds"), F.collect_list("term").alias("asked"))
     # With this hint there is a task for each partition of the ranges, and the blocks stream through it.
-    best, *others = (part.crossJoin(ranges.hint("shuffle_replicate_nl")).mapInArrow(score, HITS) for part in segments)
+    pairs = (part.crossJoin(ranges.hint("shuffle_replicate_nl")) for part in segments)
+    # A range can be as large as a block, so only the first row of a task takes it to Python.
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    once = {name: F.when(is_first, F.col(name)) for name in ("seeds", "asked")}
+    best, *others = (rows.withColumns(once).mapInArrow(score, HITS) for rows in pairs)
     for found in others:
         best = renew(best).union(found).withColumn("range", of_seed).groupBy("range").applyInArrow(merge, HITS)
     return best

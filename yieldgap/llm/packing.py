@@ -27,6 +27,7 @@ from yieldgap.llm.neighbours import QUERY_TERMS, search
 from yieldgap.llm.packed_blocks import prompt_shuffle_cleanup
 from yieldgap.llm.tokenizing import Encoder, tokenize
 from yieldgap.operators.skew import OrderedChunks, best_per
+from yieldgap.parallel import few_files_at_a_time
 from yieldgap.sources.scratch import Materialize, materialize, succession, workspace
 
 log = logging.getLogger(__name__)
@@ -56,8 +57,13 @@ def pack_documents(
     """
     spark, dtype = documents.sparkSession, encoder.dtype
     marks = {"key": F.monotonically_increasing_id(), "doc_tokens": F.expr(f"octet_length(ids) DIV {dtype.itemsize}")}
-    tokens = materialize(tokenize(documents, encoder).withColumns(marks), compression=CODEC)
-    with workspace(spark, CODEC) as keep, succession(spark, CODEC) as renew, prompt_shuffle_cleanup(spark):
+    with (
+        few_files_at_a_time(spark),
+        prompt_shuffle_cleanup(spark),
+        workspace(spark, CODEC) as keep,
+        succession(spark, CODEC) as renew,
+    ):
+        tokens = materialize(tokenize(documents, encoder).withColumns(marks), compression=CODEC)
         seeded, loose = _fill_windows(tokens.drop("doc_id"), encoder.word_edges(), window, query_terms, keep, renew)
         places = materialize(seeded.union(_end_to_end(loose, window)).union(keep(_whole_windows(tokens, window))))
 
@@ -115,36 +121,40 @@ def _fill_windows(
     """The places of the pieces in full windows, and the pieces that are still loose.
 
     The *pool* has the unused documents, with the tokens that are ``left`` of each, and the seeds of open windows,
-    with the room that is ``left`` in each. ``renew`` holds only the latest pool.
+    with the room that is ``left`` in each. ``renew`` holds only the latest pool. All but the search read its
+    ``ledger``, which lacks the ids and so takes far fewer tasks.
     """
     pool = tokens.withColumns({"left": F.col("doc_tokens") % window, "is_seed": F.lit(False)}).where("left > 0")
-    placed, stock = [_rests(pool).limit(0)], _Stock(pool, window)
+    ledger = keep(pool.drop("ids").hint("rebalance"))
+    placed, stock = [_rests(ledger).limit(0)], _Stock(ledger, window)
     negligible = max(UNUSED_SHARE * stock.unused, window)
     while stock.unused > negligible:
         unused_before, is_small = stock.unused, (stock.n_open + stock.n_unused) * 24 <= BROADCAST_BYTES
         opens = stock.open_windows()
-        placed.append(keep(_rests(pool.where(opens)).hint("rebalance")))
+        placed.append(_rests(ledger.where(opens)))
         left = F.when(opens, window - F.col("left")).otherwise(F.col("left"))
-        pool = pool.withColumns({"left": left, "is_seed": opens | F.col("is_seed")})
+        opened = {"left": left, "is_seed": opens | F.col("is_seed")}
+        pool, ledger = pool.withColumns(opened), ledger.withColumns(opened)
         n_best = SURPLUS * stock.documents_per_room()
         hits = search(pool.where("is_seed"), pool.where("NOT is_seed"), words, n_best, keep, query_terms)
 
-        taken = keep(_bid(hits, pool, window))
+        taken = keep(_bid(hits, ledger, window, is_small))
         for _ in range(BIDDING_ROUNDS - 1):
-            taken = taken.union(keep(_bid(hits, _after(pool, taken, is_small), window)))
+            taken = taken.union(keep(_bid(hits, _after(ledger, taken, is_small), window, is_small)))
         placed.append(taken)
         pool = renew(_after(pool, taken, is_small))
-        stock = _Stock(pool, window)
+        ledger = keep(pool.drop("ids").hint("rebalance"))
+        stock = _Stock(ledger, window)
         log.info("%d unused documents have %d tokens for %d open windows", stock.n_unused, stock.unused, stock.n_open)
         if stock.unused >= (1 - LEAST_PROGRESS) * unused_before:
             if query_terms is None:
                 break
             query_terms = None
 
-    still_open = pool.where("is_seed").selectExpr("key AS seed", "is_seed AS is_open")
+    still_open = ledger.where("is_seed").selectExpr("key AS seed", "is_seed AS is_open")
     pieces = keep(reduce(DataFrame.union, placed).join(still_open.hint("shuffle_hash"), "seed", "left"))
     full = pieces.where("is_open IS NULL").withColumn("sequence_id", F.col("seed") * KINDS + SEEDED)
-    return full.select(PLACE), pieces.where("is_open").drop("is_open").unionByName(_rests(pool.where("NOT is_seed")))
+    return full.select(PLACE), pieces.where("is_open").drop("is_open").unionByName(_rests(ledger.where("NOT is_seed")))
 
 
 def _rests(unused: DataFrame) -> DataFrame:
@@ -152,10 +162,11 @@ def _rests(unused: DataFrame) -> DataFrame:
     return unused.selectExpr("key", "doc_tokens - left AS start", "left AS length", "key AS seed", "0L AS offset")
 
 
-def _bid(hits: DataFrame, pool: DataFrame, window: int) -> DataFrame:
+def _bid(hits: DataFrame, pool: DataFrame, window: int, is_small: bool = False) -> DataFrame:
     """The pieces that seeds take in one round. What a seed wins but has no room for is free again in the next."""
     rooms = pool.where("is_seed").selectExpr("key AS seed", "left AS room")
-    unused = pool.where("NOT is_seed").select("key", "doc_tokens", "left")
+    rooms = rooms.hint("broadcast" if is_small else "shuffle_hash")
+    unused = pool.where("NOT is_seed").select("key", "doc_tokens", "left").hint("shuffle_hash")
     ahead = F.sum("left").over(Window.partitionBy("seed").orderBy("place")) - F.col("left")
     won = best_per(hits.join(rooms, "seed"), ["key"], "score", "-place", "xxhash64(seed, key)").join(unused, "key")
     fitting = won.withColumn("ahead", ahead).where("ahead < room")

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, offsets_of, spread
+from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, offsets_of
 from yieldgap.llm.bm25 import Words
 from yieldgap.llm.frames import share, whole_text
 
 CHUNK_BYTES = 4 << 20
 CACHED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
+HASH_FACTORS = np.random.default_rng(0).integers(1 << 32, size=64, dtype=np.uint32)
 PROBE = " Two  words,\tdon't\r\n\nstop... at 3.14;\x0bé\x0c(x.y)!? or:z ß, a1-b## "
 # The letters of Latin-1. Normalizers treat each of them alike wherever it stands in a word.
 PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -49,7 +50,7 @@ class Encoder:
         self.end_id = end_id
         self.n_ids = max(*self.tokenizer.get_vocab().values(), end_id) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
-        self.words, self.ids, self.offsets = pa.array([], pa.binary()), np.zeros(0, self.dtype), np.zeros(1, np.int64)
+        self.words, self.ids, self.directory = pa.array([b""]), pa.array([b""]), np.zeros(1, np.uint64)
         self.closes_word = self._ids_that(lambda token: token.endswith(WORD_END))
         self.bare = Tokenizer(self.tokenizer.model)
         self.bare.pre_tokenizer = WhitespaceSplit()
@@ -86,10 +87,10 @@ class Encoder:
         return "".join(part for part, _ in cutter.pre_tokenize_str(text)) if cutter else text
 
     def _always_parts(self, before: int, after: int) -> bool:
-        """Whether the pre-tokenizer cuts between any two characters of these classes."""
+        """Whether the pre-tokenizer cuts between any two characters of these classes. Words keep their blanks."""
         cutter = self.tokenizer.pre_tokenizer
         if SPACE in (before, after):
-            return before != after
+            return after != SPACE
         if OTHER in (before, after) or cutter is None:
             return False
         pairs = map("".join, product(MEMBERS[before], MEMBERS[after]))
@@ -114,28 +115,33 @@ class Encoder:
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, firsts = _split_words(texts, self.cuts)
         entries = self._entries(words.dictionary)
-        starts, lengths = self.offsets[entries], self.offsets[entries + 1] - self.offsets[entries]
-        used = words.indices.to_numpy()
-        lengths = lengths[used]
-        return self.ids[spread(starts[used], lengths)], offsets_of(lengths)[firsts]
+        data, offsets = flat_bytes(self.ids.take(entries).take(words.indices))
+        return data.view(self.dtype), offsets[firsts] // self.dtype.itemsize
 
     def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where distinct words are in the cache. A full cache keeps its first half, which has the frequent ones."""
+        """Where words are in the cache. A full cache keeps its first half, which has the frequent ones.
+
+        The sorted ``directory`` holds each entry's number under its word's hash. A word that finds another one there
+        is encoded anew, so equal hashes cost only time.
+        """
         if len(self.words) > CACHED_WORDS:
             kept = CACHED_WORDS // 2
-            self.words, self.offsets = self.words[:kept], self.offsets[: kept + 1]
-            self.ids = self.ids[: self.offsets[-1]]
-        places = pc.index_in(self.words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        missing = np.flatnonzero(entries < 0)
+            self.words, self.ids = self.words[:kept], self.ids[:kept]
+            self.directory = self.directory[self.directory.astype(np.uint32) < kept]
+        hashes, entries = _hashes(words) << 32, np.empty(len(words), np.uint32)
+        order = np.argsort(hashes)
+        entries[order] = self.directory.take(np.searchsorted(self.directory, hashes[order]), mode="clip")
+        missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
         is_plain = pc.match_substring_regex(words.take(missing).view(pa.string()), f"^[{PLAIN_LETTERS}]+$")
         is_plain = is_plain.to_numpy(zero_copy_only=False) & self.has_shortcut
+        known, ids = [self.words], [self.ids]
         for kind, encode in ((missing[is_plain], self._encode_plain), (missing[~is_plain], self._encode_whole)):
-            new, entries[kind] = words.take(kind), len(self.words) + np.arange(len(kind))
-            ids, offsets = encode(new)
-            self.offsets = np.concatenate([self.offsets, len(self.ids) + offsets[1:]])
-            self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, ids])
+            entries[kind] = sum(map(len, known)) + np.arange(len(kind))
+            known.append(words.take(kind))
+            ids.append(binary_array(*encode(known[-1])))
+        added = np.sort(hashes[missing] | entries[missing])
+        self.directory = np.insert(self.directory, np.searchsorted(self.directory, added), added)
+        self.words, self.ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return entries
 
 
@@ -164,5 +170,15 @@ def _split_words(texts: pa.Array, cuts: bytes) -> tuple[pa.DictionaryArray, np.n
     opens[1:-1] = np.frombuffer((classes[:-1] * len(CLASSES) + classes[1:]).tobytes().translate(cuts), bool)
     opens[offsets] = True
     starts = np.flatnonzero(opens)
-    chosen = np.flatnonzero(classes.take(starts[:-1]) != SPACE)
-    return binary_array(data, starts).take(chosen).dictionary_encode(), np.searchsorted(starts[chosen], offsets)
+    words = binary_array(data, starts).dictionary_encode()
+    trimmed = pc.ascii_rtrim_whitespace(words.dictionary.view(pa.string())).view(pa.binary())
+    return pa.DictionaryArray.from_arrays(words.indices, trimmed), np.searchsorted(starts, offsets)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of 32 bits for each word, which is zero for the empty one."""
+    data, offsets = flat_bytes(words)
+    places = np.arange(len(data), dtype=np.uint32) - offsets[:-1].astype(np.uint32).repeat(np.diff(offsets))
+    sums = np.zeros(len(data) + 1, np.uint32)
+    np.cumsum(HASH_FACTORS.take(places & len(HASH_FACTORS) - 1) * data, dtype=np.uint32, out=sums[1:])
+    return np.diff(sums[offsets]).astype(np.uint64)
