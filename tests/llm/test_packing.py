@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
 from yieldgap.llm import index_scan, neighbours, packing, queries, tokenizing
+from yieldgap.llm.bm25 import BUCKET_BITS, Collection, TermCounts
 from yieldgap.llm.bundles import bundle, unbundle
 from yieldgap.llm.neighbours import search
 from yieldgap.llm.tokenizing import Encoder, tokenize
@@ -75,6 +76,45 @@ def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
         assert np.frombuffer(encoder.encode(pa.array([text.encode()]))[0].as_py(), "<u2").tolist() == ids_of(text)
 
 
+def ids_by(encoder, text):
+    return np.frombuffer(encoder.encode(pa.array([text.encode()]))[0].as_py(), "<u2").tolist()
+
+
+def test_short_words_that_were_seen_before_are_not_searched_again(monkeypatch):
+    encoder, text, n_searched = Encoder(WORDS, 2), "the cat, the dog and 7 wörds", []
+    ids_by(encoder, text)
+    entries = encoder._entries
+    monkeypatch.setattr(encoder, "_entries", lambda words: n_searched.append(len(words)) or entries(words))
+    assert ids_by(encoder, text) == ids_of(text) and sum(n_searched) == 0
+
+
+def test_words_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "SLOT_BITS", 1)
+    encoder, word = Encoder(WORDS, 2), "internationalizations"
+    texts = [*(word[:n] + end for n in range(6, 20) for end in ("", " ", "\0")), "\0", "\0\0", " ", "", prose(1, 40)]
+    for text in [*texts, *reversed(texts)]:
+        assert ids_by(encoder, text) == ids_of(text)
+
+
+def test_a_vocabulary_without_capitals_encodes_a_word_once_in_any_case():
+    encoder = Encoder(WORDS, 2)
+    ids_by(encoder, "zebra")
+    n_words = len(encoder.words)
+    assert ids_by(encoder, "Zebra ZEBRA") == ids_of("Zebra ZEBRA") and len(encoder.words) == n_words
+    assert ids_by(encoder, "<|endoftext|> <|ENDOFTEXT|>") == ids_of("<|endoftext|> <|ENDOFTEXT|>")
+
+
+@pytest.mark.parametrize("n_terms", [1, 5, 32])
+def test_the_rarest_terms_are_those_of_a_plain_sort(n_terms):
+    encoder, texts = TOKENIZERS[WORDS][1], ["", *(prose(n, 3 * n) for n in range(1, 30)), "", "a", "a"]
+    counted = TermCounts(encoder.encode(pa.array(texts, pa.binary())), encoder.word_edges())
+    levels = np.zeros(1 << BUCKET_BITS, np.uint8)
+    levels[counted.buckets] = np.random.default_rng(0).choice([0, 1, 2, 9, 255], len(counted.buckets))
+    present = sorted(np.flatnonzero(levels[counted.buckets]), key=lambda at: levels[counted.buckets[at]])
+    expected = [[at for at in present if counted.docs[at] == doc][:n_terms] for doc in range(len(texts))]
+    assert Collection(len(texts), 1, levels).rarest(counted, n_terms).tolist() == sum(expected, [])
+
+
 def plain_bm25(texts):
     """The score of every text for all words of every text, as a function of the two."""
     docs = [Counter(text.split()) for text in texts]
@@ -140,6 +180,45 @@ def test_many_blocks_segments_and_ranges_of_a_scan_change_no_hit(spark, monkeypa
         assert sorted(searched(spark, texts, 5, shard_postings=shard_postings)) == sorted(from_shards)
 
 
+def test_a_scan_reads_only_its_own_terms_and_two_bytes_for_each_posting(spark, monkeypatch):
+    n_bytes, scan = [], neighbours.scan
+
+    def measuring(queries, index, *options):
+        n_bytes.append(index.groupBy().sum("n_bytes").first()[0])
+        return scan(queries, index, *options)
+
+    monkeypatch.setattr(neighbours, "scan", measuring)
+    words, encoder = list(map("".join, product("bdklmnst", "aeiou", "bdklmnst"))), TOKENIZERS[WORDS][1]
+    texts = documents(spark, [" ".join(words[:30])] * 200 + [" ".join(words[30:60])] * 50).coalesce(1)
+    tokens = materialize(tokenize(texts, encoder).withColumnRenamed("doc_id", "key"))
+    assert search(tokens.where("key IN (0, 200)"), tokens, encoder.word_edges(), 250, materialize).count() == 250
+    assert n_bytes == [200 * 30 * 2 + (250 + 30) * 16]
+
+
+@pytest.mark.parametrize("rarity", [0.5, 9000.0])
+@pytest.mark.parametrize("shares", list(product([0.2, 1], [0, 99])), ids=str)
+def test_every_way_to_add_up_a_block_gives_exact_scores(monkeypatch, shares, rarity):
+    for name, value in zip(("DENSE_SHARE", "CROWDED_SHARE", "CELLS"), (*shares, 700)):
+        monkeypatch.setattr(index_scan, name, value)
+    draw, chances = np.random.default_rng(0), np.linspace(0.05, 0.6, 40)
+    has, asks = draw.random((40, 200)) < chances[:, None], draw.random((20, 40)) < draw.permutation(chances)
+    (terms, docs), weights = np.nonzero(has), np.zeros(has.shape, np.int64)
+    lists = has.sum(1), docs, draw.integers(1, 9, len(docs))
+    block = index_scan.Block(np.arange(200), draw.random(200) + 1, np.arange(40), np.full(40, rarity), *lists)
+    weights[terms, docs] = block.lists(np.arange(40))[1]
+    asking = index_scan._Range(*np.nonzero(asks), 5)
+    asking.go_through(block)
+    expected = np.sort(asks @ weights)[:, :-6:-1] / index_scan.SCALE
+    assert asking.leaders.hits()["score"].to_pylist() == expected.ravel().tolist()
+
+
+def test_counts_beyond_one_and_two_bytes_score_alike_in_shards_and_scans(spark):
+    texts = ["cat", "cat " * 256, "cat " * 65_536, "dog"]
+    scanned = sorted(searched(spark, texts, 4, shard_postings=0))
+    assert [hit.score for hit in scanned] == pytest.approx([plain_bm25(texts)(0, key) for key in range(3)], rel=0.001)
+    assert scanned == sorted(searched(spark, texts, 4))
+
+
 def test_a_word_that_every_one_of_very_many_documents_has_still_matches(spark):
     encoder = TOKENIZERS[WORDS][1]
     texts = spark.range(100_000).selectExpr("id AS doc_id", "'same' AS text")
@@ -212,6 +291,14 @@ def test_bidding_reads_one_small_file_however_many_hold_the_tokens(spark, monkey
     assert n_files[0] == 1
 
 
+def test_a_pool_too_large_to_broadcast_fills_the_same_windows(spark, monkeypatch):
+    draw, encoder = random.Random(0), TOKENIZERS[WORDS][1]
+    texts = documents(spark, [" ".join(draw.sample(TOPICS[n % 3].split(), 4)) for n in range(90)]).coalesce(2)
+    with_broadcasts = sorted(packing.pack_documents(texts, encoder, window=24).collect())
+    monkeypatch.setattr(packing, "BROADCAST_BYTES", 0)
+    assert sorted(packing.pack_documents(texts, encoder, window=24).collect()) == with_broadcasts
+
+
 def test_odd_rows_and_a_large_group_of_copies_over_many_shards(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (2, ""), (3, prose(1, 2000))]
     rows += [(n, prose(2, 9)) for n in range(4, 600)]

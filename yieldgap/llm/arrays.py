@@ -60,6 +60,21 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]``, read-only. Arrow does this several times faster than NumPy, above all for narrow places."""
+    return pc.array_take(values, places).to_numpy()
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from zero up, in the smallest unsigned type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The stable ascending order of numbers from zero up. For small ones it takes linear time."""
+    return np.argsort(narrowed(numbers), kind="stable")
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open spans cover, in order. Spans that touch are merged."""
     starts, ends = np.sort(starts), np.sort(ends)

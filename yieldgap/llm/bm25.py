@@ -2,14 +2,16 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import chunks_by_size, flat_bytes, run_starts
+from yieldgap.llm.arrays import chunks_by_size, flat_bytes, offsets_of, pick, run_starts
 from yieldgap.llm.bundles import BUNDLES, bundle, unbundle
+from yieldgap.llm.hits import SCALE
 
 K1, B = 1.2, 0.75
 CHUNK_BYTES = 1 << 19
@@ -19,7 +21,8 @@ BUCKET_BITS, RANGE_BITS = 24, 6
 STEPS = 7
 FREQUENCIES = np.append(0, np.exp2(np.arange(255) / STEPS).round())
 TALLY_BYTES, TASKS_PER_SUM = 8 << 20, 1000
-TALLY = np.dtype([("bucket", "<u4"), ("count", "<f4")])
+# A tally names its bucket by the gap to the one before it in its range, as small numbers shrink in a shuffle.
+TALLY = np.dtype([("gap", "<u4"), ("count", "<i8")])
 TALLIES = f"{BUNDLES}, n_docs long, n_words long"
 
 
@@ -35,32 +38,47 @@ class Words:
         """A 32-bit hash of the ids of every word, and the number of words in each document. Its end id is none."""
         data, offsets = flat_bytes(documents)
         ids, offsets = data.view(self.dtype), offsets // self.dtype.itemsize
-        edges = np.append(self.opens.take(ids), True)
-        edges[1:] |= self.closes.take(ids)
+        edges = np.zeros(len(ids) + 1, bool)
+        for flags, marked in ((self.opens, edges[:-1]), (self.closes, edges[1:])):
+            if flags.any():
+                marked |= pick(flags.view(np.uint8), ids).view(bool)
         edges[offsets] = edges[offsets[1:] - 1] = True
-        starts = np.flatnonzero(edges)
         # Each id is mixed with the one before it in its word, so that the sum over a word depends on their order.
         mixed = ids + np.uint32(1)
-        mixed[1:] += mixed[:-1] * np.uint32(0x9E3779B1) * ~edges[1:-1]
+        spare = mixed * np.uint32(0x9E3779B1)
+        spare *= ~edges[1:]
+        mixed[1:] += spare[:-1]
         for multiplier in (0x85EBCA6B, 0xC2B2AE35):
             mixed *= np.uint32(multiplier)
-            mixed ^= mixed >> 15
-        sums = np.cumsum(mixed, dtype=np.uint32)[starts[1:] - 1]
-        firsts = np.searchsorted(starts, offsets)
-        return np.delete(np.diff(sums, prepend=np.uint32(0)), firsts[1:] - 1), np.diff(firsts) - 1
+            mixed ^= np.right_shift(mixed, 15, out=spare)
+        mixed[offsets[1:] - 1] = edges[offsets] = 0
+        lasts = np.flatnonzero(edges[1:])
+        sums = pick(np.cumsum(mixed, out=spare), lasts)
+        return np.diff(sums, prepend=np.uint32(0)), np.diff(np.searchsorted(lasts, offsets))
 
 
 class TermCounts:
-    """The distinct terms of some documents, as ``docs``, ``terms`` and ``counts`` sorted by document."""
+    """The distinct ``terms`` of some documents, ascending in each. ``sizes`` tells how many each document has."""
 
     def __init__(self, documents: pa.Array, words: Words):
         terms, self.lengths = words.terms(documents)
-        pairs = np.sort(np.repeat(np.arange(len(documents)) << 32, self.lengths) | terms)
-        firsts = np.flatnonzero(run_starts(pairs))
-        self.counts, pairs = np.diff(firsts, append=len(pairs)), pairs[firsts]
-        self.docs, self.terms = pairs >> 32, pairs.astype(np.uint32)
+        offsets = offsets_of(self.lengths)
+        for start, stop in pairwise(offsets.tolist()):
+            terms[start:stop].sort()
+        opens = np.append(run_starts(terms), True)
+        opens[offsets] = True
+        self.bounds = np.flatnonzero(opens)
+        self.terms, self.sizes = pick(terms, self.bounds[:-1]), np.diff(np.searchsorted(self.bounds, offsets))
         self.buckets = self.terms >> (32 - BUCKET_BITS)
 
+    @property
+    def docs(self) -> np.ndarray:
+        return np.arange(len(self.sizes)).repeat(self.sizes)
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self.bounds)
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -86,34 +104,49 @@ class Collection:
         levels = np.zeros(1 << BUCKET_BITS, np.uint8)
         for row in range(len(total)):
             found = unbundle(total.slice(row, 1), TALLY)
-            levels[found["bucket"]] = (1 + STEPS * np.log2(found["count"])).round().clip(max=255)
+            first = total["range"][row].as_py() << (BUCKET_BITS - RANGE_BITS)
+            levels[first + found["gap"].cumsum()] = (1 + STEPS * np.log2(found["count"])).round().clip(max=255)
         return cls(*(sum(total[name].to_pylist()) for name in ("n_docs", "n_words")), levels)
 
     def frequencies(self, terms: np.ndarray) -> np.ndarray:
         """About how many documents have each of these terms."""
-        return FREQUENCIES[self.levels[terms >> (32 - BUCKET_BITS)]]
+        return pick(FREQUENCIES, pick(self.levels, terms >> (32 - BUCKET_BITS)))
+
+    def rarities(self, terms: np.ndarray) -> np.ndarray:
+        """What each of these terms brings to :func:`weights`."""
+        return np.log((self.n_docs + 1) / (self.frequencies(terms).clip(max=self.n_docs) + 0.5))
 
-    def weights(self, counted: TermCounts, chosen: np.ndarray) -> np.ndarray:
-        """What the chosen terms of some documents add to their scores when they are asked for."""
-        frequencies, counts = FREQUENCIES[self.levels[counted.buckets[chosen]]], counted.counts[chosen]
-        rarity = np.log((self.n_docs + 1) / (frequencies.clip(max=self.n_docs) + 0.5))
-        damping = K1 * (1 - B + B * counted.lengths[counted.docs[chosen]] * self.n_docs / max(self.n_words, 1))
-        return rarity * counts * (K1 + 1) / (counts + damping)
+    def dampings(self, lengths: np.ndarray) -> np.ndarray:
+        """What documents of so many words bring to :func:`weights`."""
+        return K1 * (1 - B + B * lengths * self.n_docs / max(self.n_words, 1))
 
     def rarest(self, counted: TermCounts, n_terms: int | None) -> np.ndarray:
         """Of each document's terms that the collection has, all or the rarest, which can add most to a score."""
-        levels = self.levels[counted.buckets]
-        present = np.flatnonzero(levels)
+        levels = pick(self.levels, counted.buckets)
         if n_terms is None:
-            return present
-        in_order = np.sort((counted.docs[present] << 8 | levels[present]) << 32 | present).astype(np.uint32)
-        docs = counted.docs[in_order]
-        return in_order[np.arange(len(docs)) - np.searchsorted(docs, np.arange(len(counted.lengths)))[docs] < n_terms]
+            return np.flatnonzero(levels)
+        # Only the terms up to the level at which a document has enough of them are worth sorting.
+        docs, n_docs, n_levels = counted.docs, len(counted.sizes), int(levels.max(initial=0)) + 1
+        counts = np.bincount(docs * n_levels + levels, minlength=n_docs * n_levels).reshape(n_docs, n_levels)
+        enough = (counts[:, 1:-1].cumsum(1) < n_terms).sum(1, np.uint8) + 1
+        present = np.flatnonzero((levels > 0) & (levels <= enough.repeat(counted.sizes)))
+        in_order = np.sort((docs[present] << 8 | levels[present]) << 32 | present).astype(np.uint32)
+        docs = docs[in_order]
+        return in_order[np.arange(len(docs)) - np.searchsorted(docs, np.arange(n_docs))[docs] < n_terms]
+
+
+def weights(rarities: np.ndarray, counts: np.ndarray, dampings: np.ndarray) -> np.ndarray:
+    """What postings add to the scores of their documents when they are asked for."""
+    exact = rarities * counts * (K1 + 1) / (counts + dampings)
+    # Even a word that all documents have must not be rounded away, or it would match none of them.
+    return (SCALE * exact).astype(np.int32).clip(min=1)
 
 
 def _tallies(n_docs: int, n_words: int, buckets: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """A bundle of counts for each range, after an empty one with the totals of the documents that they stand for."""
-    bundles = bundle(np.rec.fromarrays([buckets, counts], TALLY), buckets.astype(np.int64) >> BUCKET_BITS - RANGE_BITS)
+    ranges, places = np.divmod(buckets, 1 << (BUCKET_BITS - RANGE_BITS))
+    gaps = np.where(run_starts(ranges), places, np.diff(places, prepend=0))
+    bundles = bundle(np.rec.fromarrays([gaps, counts], TALLY), ranges.astype(np.int64))
     rows = pa.concat_batches([pa.record_batch({"range": [0], "records": [b""]}), bundles])
     is_first = np.arange(len(rows)) == 0
     return rows.append_column("n_docs", is_first * n_docs).append_column("n_words", is_first * n_words)
@@ -123,7 +156,8 @@ def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> It
     number, size = key[0].as_py(), 1 << (BUCKET_BITS - RANGE_BITS)
     sums, n_docs, n_words = np.zeros(size), 0, 0
     for batch in batches:
-        found = unbundle(pa.table(batch), TALLY)
-        sums += np.bincount(found["bucket"] % size, found["count"], size)
+        found, offsets = unbundle(pa.table(batch), TALLY), flat_bytes(batch["records"])[1] // TALLY.itemsize
+        walked = offsets_of(found["gap"])
+        sums += np.bincount(walked[1:] - walked[offsets[:-1]].repeat(np.diff(offsets)), found["count"], size)
         n_docs, n_words = n_docs + batch["n_docs"].sum().as_py(), n_words + batch["n_words"].sum().as_py()
     yield _tallies(n_docs, n_words, number * size + np.flatnonzero(sums), sums[sums > 0])

@@ -9,14 +9,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from yieldgap.llm.arrays import binary_array, flat_bytes, run_starts, spread
+from yieldgap.llm.arrays import binary_array, flat_bytes, pick, run_starts, spread, stable_order
 
 BUNDLES = "range long, records binary"
 
 
 def bundle(records: np.ndarray, ranges: np.ndarray) -> pa.RecordBatch:
     """A row of :data:`BUNDLES` for each range that has records. They keep their order."""
-    order, width = np.argsort(ranges, kind="stable"), records.itemsize
+    order, width = stable_order(ranges), records.itemsize
     offsets = np.append(np.flatnonzero(run_starts(ranges[order])), len(order))
     planes = records.take(order).view(np.uint8).reshape(-1, width).T
     data = np.empty(planes.size, np.uint8)
@@ -32,7 +32,7 @@ def unbundle(bundles: pa.Table, dtype: np.dtype) -> np.ndarray:
     (data, offsets), width = flat_bytes(bundles["records"].combine_chunks()), dtype.itemsize
     records = np.empty(len(data) // width, dtype)
     for plane, places in zip(records.view(np.uint8).reshape(-1, width).T, _places(offsets // width, width)):
-        plane[:] = data.take(places)
+        plane[:] = pick(data, places)
     return records
 
 

@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+from yieldgap.llm.arrays import stable_order
+
 # Weights are whole multiples of one over this, so that a score does not depend on the order of its sum.
 SCALE = 1 << 16
 TIE_BITS = 24
@@ -44,7 +46,7 @@ class Leaders:
     def _trim(self) -> np.ndarray:
         owners, _, merits = held = np.concatenate(self.held, axis=1)
         order = np.argsort(merits)
-        order = order[np.argsort(owners[order].astype(np.min_scalar_type(len(self.seeds))), kind="stable")]
+        order = order[stable_order(owners[order])]
         counts = np.bincount(owners, minlength=len(self.seeds))
         is_full = counts >= self.n_best
         self.floors[is_full] = merits[order[np.cumsum(counts)[is_full] - self.n_best]]

@@ -14,51 +14,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import binary_array, offsets_of, run_starts, spread
+from yieldgap.llm.arrays import binary_array, narrowed, offsets_of, pick, run_starts, spread
+from yieldgap.llm.bm25 import Collection, weights
 from yieldgap.llm.hits import HITS, SCALE, Leaders, ranked
 from yieldgap.sources.scratch import Materialize
 
 BLOCK_BYTES, SEGMENT_BYTES = 4 << 20, 256 << 20
 # The query terms and the hits of a range of seeds are about so many together.
 RANGE_ENTRIES = 1 << 19
+# Every range reads the whole index, which only so many query terms repay.
+QUERIES_PER_CORE = 1 << 16
 # So many scores are summed at a time.
 CELLS = 1 << 19
 # A term that more than this share of a block's documents have is faster to add as a whole row.
 DENSE_SHARE = 1 / 32
-BLOCK_TYPES = {"keys": "<i8", "terms": "<u4", "sizes": "<i4", "docs": "<i4", "weights": "<i4"}
-BLOCKS = ", ".join(f"{name} binary" for name in BLOCK_TYPES)
+# Once more than this share of the scores is touched, it is faster to look at all of them than to pick these.
+CROWDED_SHARE = 1 / 16
+BLOCK_TYPES = {"keys": "<i8", "dampings": "<f8", "terms": "<u4", "rarities": "<f8", "sizes": "<i4"}
+# Postings are most of a block, so each block stores them in the fewest bytes that hold its own.
+BLOCK_FIELDS = [*BLOCK_TYPES, "docs", "counts"]
+BLOCKS = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
 
 
 class Block(NamedTuple):
-    """Ascending ``terms`` with the ``sizes`` of their lists in ``docs`` and ``weights``. ``docs`` index ``keys``."""
+    """Ascending ``terms`` with their ``rarities`` and the ``sizes`` of their lists in ``docs`` and ``counts``.
+
+    ``docs`` index ``keys`` and ``dampings``.
+    """
 
     keys: np.ndarray
+    dampings: np.ndarray
     terms: np.ndarray
+    rarities: np.ndarray
     sizes: np.ndarray
     docs: np.ndarray
-    weights: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, terms: np.ndarray, docs: np.ndarray, weights: np.ndarray) -> "Block":
-        """Invert postings that come in any order."""
+    def of(cls, keys: np.ndarray, lengths: np.ndarray, postings: list[np.ndarray], collection: Collection) -> "Block":
+        """Invert the terms, docs and counts of postings that come in any order."""
+        terms, docs, counts = postings
         pairs = np.sort(terms.astype(np.uint64) << 32 | np.arange(len(terms), dtype=np.uint64))
-        order, firsts = pairs.astype(np.uint32), np.flatnonzero(run_starts(pairs >> 32))
-        return cls(keys, pairs[firsts] >> 32, np.diff(firsts, append=len(order)), docs.take(order), weights.take(order))
+        order, terms = pairs.astype(np.uint32), (pairs >> 32).astype(np.uint32)
+        firsts = np.flatnonzero(run_starts(terms))
+        lists = np.diff(firsts, append=len(order)), pick(narrowed(docs), order), pick(narrowed(counts), order)
+        return cls(keys, collection.dampings(lengths), terms[firsts], collection.rarities(terms[firsts]), *lists)
 
     @classmethod
     def all_in(cls, batch: pa.RecordBatch) -> Iterator["Block"]:
         for row in range(len(batch)):
-            yield cls(*(np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in BLOCK_TYPES.items()))
+            *typed, docs, counts = (batch[name][row].as_buffer() for name in BLOCK_FIELDS)
+            *others, sizes = map(np.frombuffer, typed, BLOCK_TYPES.values())
+            yield cls(*others, sizes, *(np.frombuffer(one, f"<u{len(one) // sizes.sum()}") for one in (docs, counts)))
 
     def as_row(self) -> pa.RecordBatch:
-        typed = map(np.ascontiguousarray, self, BLOCK_TYPES.values())
-        return pa.record_batch([binary_array(items, np.array([0, len(items)])) for items in typed], list(BLOCK_TYPES))
+        typed = [*map(np.ascontiguousarray, self, BLOCK_TYPES.values()), self.docs, self.counts]
+        return pa.record_batch([binary_array(items, np.array([0, len(items)])) for items in typed], BLOCK_FIELDS)
+
+    def lists(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The docs and weights of the terms at these places, one list after the other."""
+        sizes = self.sizes[places]
+        postings = spread(offsets_of(self.sizes)[places], sizes)
+        docs, counts = pick(self.docs, postings), pick(self.counts, postings)
+        return docs, weights(self.rarities[places].repeat(sizes), counts, pick(self.dampings, docs))
 
 
 def store_blocks(blocks: DataFrame, keep: Materialize) -> DataFrame:
-    """Materialize rows of :data:`BLOCKS` as an index that :func:`scan` can cut into segments."""
-    size = sum(F.octet_length(name) for name in BLOCK_TYPES)
-    return keep(blocks.withColumns({"number": F.monotonically_increasing_id(), "n_bytes": size}))
+    """Materialize rows of :data:`BLOCKS` as an index that :func:`scan` can cut into segments. It skips null blocks."""
+    size = sum(F.octet_length(name) for name in BLOCK_FIELDS)
+    numbered = blocks.withColumns({"number": F.monotonically_increasing_id(), "n_bytes": size})
+    return keep(numbered.withColumn("number", F.when(F.isnotnull("n_bytes"), F.col("number"))))
 
 
 def scan(queries: DataFrame, index: DataFrame, n_best: int, renew: Materialize) -> DataFrame:
@@ -80,7 +105,8 @@ def scan(queries: DataFrame, index: DataFrame, n_best: int, renew: Materialize)
         seeds, keys, scores = (hits[name].to_numpy() for name in ("seed", "key", "score"))
         return ranked(seeds, keys, scores * SCALE, n_best)
 
-    n_ranges = max((n_queries + n_seeds * n_best) // RANGE_ENTRIES, min(spark.sparkContext.defaultParallelism, n_seeds))
+    n_cores = min(spark.sparkContext.defaultParallelism, n_seeds, n_queries // QUERIES_PER_CORE + 1)
+    n_ranges = max((n_queries + n_seeds * n_best) // RANGE_ENTRIES, n_cores)
     of_seed = F.pmod(F.hash("seed"), n_ranges)
     ranges = queries.withColumn("range", of_seed).repartitionById(n_ranges, "range").groupBy("range")
     ranges = ranges.agg(F.collect_list("seed").alias("seeds"), F.collect_list("term").alias("asked"))
@@ -97,10 +123,11 @@ def scan(queries: DataFrame, index: DataFrame, n_best: int, renew: Materialize)
 
 def _segments(index: DataFrame) -> list[DataFrame]:
     """All blocks, in consecutive runs of about :data:`SEGMENT_BYTES` that make one partition each."""
-    numbers, sizes = (column.to_numpy() for column in index.select("number", "n_bytes").toArrow().sort_by("number"))
+    listed = index.select("number", "n_bytes").dropna().toArrow().sort_by("number")
+    numbers, sizes = (column.to_numpy() for column in listed)
     opens = run_starts(offsets_of(sizes)[:-1] // SEGMENT_BYTES)
     bounds = zip(numbers[opens].tolist(), numbers[np.roll(opens, -1)].tolist())
-    return [index.where(F.col("number").between(*ends)).select(*BLOCK_TYPES).coalesce(1) for ends in bounds]
+    return [index.where(F.col("number").between(*ends)).select(*BLOCK_FIELDS).coalesce(1) for ends in bounds]
 
 
 class _Range:
@@ -115,32 +142,41 @@ class _Range:
     def go_through(self, block: Block) -> None:
         """Sum the scores of a block's documents, for a few seeds at a time, and offer those that are high enough."""
         n_docs, n_seeds = len(block.keys), len(self.bounds) - 1
-        kind = np.int32 if self.most_terms * int(block.weights.max()) < 1 << 31 else np.int64
         places = np.searchsorted(block.terms, self.terms).clip(max=len(block.terms) - 1)
-        firsts, sizes = offsets_of(block.sizes)[places], block.sizes[places] * (block.terms[places] == self.terms)
-
+        sizes = block.sizes[places] * (block.terms[places] == self.terms)
         is_dense = sizes > DENSE_SHARE * n_docs
-        dense, postings = np.zeros((is_dense.sum(), n_docs), kind), spread(firsts[is_dense], sizes[is_dense])
-        dense[np.arange(len(dense)).repeat(sizes[is_dense]), block.docs[postings]] = block.weights[postings]
+        dense_docs, dense_gains = block.lists(places[is_dense])
+        docs, gains = block.lists(places[~is_dense & (sizes > 0)])
+        highest = self.most_terms * int(max(gains.max(initial=0), dense_gains.max(initial=0)))
+        kind = np.int32 if highest + 1 < 1 << 31 else np.int64
+
+        dense, gains = np.zeros((is_dense.sum(), n_docs), kind), gains.astype(kind)
+        dense.reshape(-1)[np.arange(0, dense.size, n_docs).repeat(sizes[is_dense]) + dense_docs] = dense_gains
         rows = (np.cumsum(is_dense) - 1)[self.asked[is_dense[self.asked]]]
         row_bounds = offsets_of(is_dense[self.asked])[self.bounds]
-        firsts, sizes = firsts[self.asked], (sizes * ~is_dense)[self.asked]
+        sizes[is_dense] = 0
+        firsts, sizes, dense = offsets_of(sizes)[self.asked], sizes[self.asked], list(dense)
 
         step = max(CELLS // n_docs, 1)
         sums = np.zeros(min(step, n_seeds) * n_docs, kind)
-        by_seed = sums.reshape(-1, n_docs)
         for start in range(0, n_seeds, step):
             stop = min(start + step, n_seeds)
-            some, least = slice(self.bounds[start], self.bounds[stop]), self.leaders.least_scores(slice(start, stop))
-            postings, owners = spread(firsts[some], sizes[some]), (self.owners[some] - start).repeat(sizes[some])
-            cells = owners * n_docs + block.docs.take(postings)
-            np.add.at(sums, cells, block.weights.take(postings).astype(kind, copy=False))
-            high = [cells[sums.take(cells) >= least.take(owners)]]
+            some, by_seed = slice(self.bounds[start], self.bounds[stop]), sums.reshape(-1, n_docs)[: stop - start]
+            postings = spread(firsts[some], sizes[some])
+            cells = ((self.owners[some] - start) * n_docs).repeat(sizes[some]) + pick(docs, postings)
+            np.add.at(sums, cells, pick(gains, postings))
             with_rows = np.flatnonzero(np.diff(row_bounds[start : stop + 1]))
             for at in with_rows.tolist():
-                by_seed[at] += dense[rows[row_bounds[start + at] : row_bounds[start + at + 1]]].sum(0, kind)
-                high.append(np.flatnonzero(by_seed[at] >= int(least[at])) + at * n_docs)
-            high = np.sort(np.concatenate(high))
-            high = high[run_starts(high)]
+                scores = by_seed[at]
+                for row in rows[row_bounds[start + at] : row_bounds[start + at + 1]].tolist():
+                    scores += dense[row]
+
+            least = self.leaders.least_scores(slice(start, stop)).clip(max=highest + 1).astype(kind)
+            if len(cells) + len(with_rows) * n_docs > CROWDED_SHARE * by_seed.size:
+                cells, high = slice(None), np.flatnonzero(by_seed >= least[:, None])
+            else:
+                cells = np.append(cells, with_rows[:, None] * n_docs + np.arange(n_docs))
+                high = np.sort(cells[sums.take(cells) >= least.take(cells // n_docs)])
+                high = high[run_starts(high)]
             self.leaders.offer(start + high // n_docs, block.keys[high % n_docs], sums[high])
-            sums[cells] = by_seed[with_rows] = 0
+            sums[cells] = 0

@@ -15,22 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import chunks_by_size, offsets_of, run_starts, spread
-from yieldgap.llm.bm25 import CHUNK_BYTES, Collection, TermCounts, Words
+from yieldgap.llm.arrays import chunks_by_size, offsets_of, pick, run_starts, spread, stable_order
+from yieldgap.llm.bm25 import BUCKET_BITS, CHUNK_BYTES, Collection, TermCounts, Words, weights
 from yieldgap.llm.bundles import BUNDLES, bundle, unbundle
 from yieldgap.llm.frames import share
-from yieldgap.llm.hits import HITS, SCALE, ranked, scrambled
-from yieldgap.llm.index_scan import BLOCK_BYTES, BLOCKS, Block, scan, store_blocks
+from yieldgap.llm.hits import HITS, Leaders, scrambled
+from yieldgap.llm.index_scan import BLOCK_BYTES, BLOCK_FIELDS, BLOCKS, Block, scan, store_blocks
 from yieldgap.sources.scratch import Materialize, succession, workspace
 
 QUERY_TERMS = 32
 SHARD_POSTINGS = 64
-# A prime number of bits, about 4 MB, in which each shard that a query asks for sets one.
-FILTER_BITS = 33_554_393
+# Each bucket of terms has two bits in a filter of 4 MB: a seed goes to its shards, and a seed scans for it.
+SHARDED, SCANNED = 1, 2
+FILTER_BITS, BITS_PER_RANGE = 2 << BUCKET_BITS, 1 << 20
 QUERIES_PER_RANGE = 1 << 14
 POSTED_BYTES = 16 << 20
+QUERY = np.dtype([("shard", "<i8"), ("seed", "<i8")])
 POSTING = np.dtype([("shard", "<i8"), ("key", "<i8"), ("weight", "<i4")])
 MATCH = np.dtype([("seed", "<i8"), ("key", "<i8"), ("weight", "<i4")])
+# A row of the index is either a block to scan or a bundle of postings for the shards.
+INDEX = pa.schema(dict.fromkeys(BLOCK_FIELDS, pa.binary()) | {"range": pa.int64(), "records": pa.binary()})
 
 
 def search(
@@ -61,43 +65,46 @@ def search(
             yield pa.record_batch({"shard": terms, "seed": chunk["key"].to_numpy()[docs], "scans": scans})
 
     queries = keep(seeds.select("key", "ids").mapInArrow(ask, "shard long, seed long, scans boolean"))
-    asked = share(spark, _asked_shards(queries))
+    asked = share(spark, _asked_buckets(queries))
     sharded, scanning = queries.where("NOT scans"), queries.where("scans").selectExpr("seed", "shard AS term")
     n_ranges = sharded.count() // QUERIES_PER_RANGE + 1
 
     def postings_of(chunk: pa.RecordBatch, first_doc: int) -> tuple[np.ndarray, ...]:
         counted = TermCounts(chunk["ids"], words)
-        bits = counted.terms % FILTER_BITS
-        chosen = np.flatnonzero(asked.value[bits >> 3] >> (bits & 7) & 1)
-        # Even a word that all documents have must not be rounded away, or it would match none of them.
-        weights = (SCALE * collection.value.weights(counted, chosen)).astype(np.int32).clip(min=1)
-        return counted.terms[chosen], (counted.docs[chosen] + first_doc).astype(np.int32), weights
+        ways = pick(asked.value, counted.buckets >> 2) >> (counted.buckets.astype(np.uint8) & 3) * 2
+        rare, scanned = (np.flatnonzero(ways & way > 0) for way in (SHARDED, SCANNED))
+        fields, dampings = (counted.terms, counted.docs, counted.counts), collection.value.dampings(counted.lengths)
+        terms, docs, counts = (pick(field, rare) for field in fields)
+        gains = weights(collection.value.rarities(terms), counts, dampings[docs])
+        posted = np.rec.fromarrays([terms, chunk["key"].to_numpy()[docs], gains], POSTING)
+        terms, docs, counts = (pick(field, scanned) for field in fields)
+        return posted, counted.lengths, terms, docs + first_doc, counts
+
+    def post(held: list[np.ndarray]) -> pa.RecordBatch:
+        postings = np.concatenate(held)
+        return _index_rows(bundle(postings, postings["shard"] * n_ranges >> 32))
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for chunk in chunks_by_size(batches, "ids", BLOCK_BYTES):
             parts = list(chunks_by_size([chunk], "ids", CHUNK_BYTES))
-            postings = map(postings_of, parts, offsets_of([len(part) for part in parts]))
-            block = Block.of(chunk["key"].to_numpy(), *map(np.concatenate, zip(*postings)))
-            if len(block.terms):
-                yield block.as_row()
-
-    def rare_postings(block: Block) -> np.ndarray:
-        sizes = block.sizes * (collection.value.frequencies(block.terms) <= shard_postings)
-        rare = spread(offsets_of(block.sizes)[:-1], sizes)
-        fields = block.terms.repeat(sizes), block.keys[block.docs[rare]], block.weights[rare]
-        return np.rec.fromarrays(fields, POSTING)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_by_size(batches, "docs", POSTED_BYTES):
-            postings = np.concatenate([rare_postings(block) for block in Block.all_in(chunk)])
-            yield bundle(postings, postings["shard"] % n_ranges)
+            found = map(postings_of, parts, offsets_of([len(part) for part in parts]))
+            posted, lengths, *scanned = map(np.concatenate, zip(*found))
+            if len(scanned[0]):
+                yield _index_rows(Block.of(chunk["key"].to_numpy(), lengths, scanned, collection.value).as_row())
+            held.append(posted)
+            if sum(some.nbytes for some in held) > POSTED_BYTES:
+                yield post(held)
+                held = []
+        if held:
+            yield post(held)
 
     def rank(matches: pa.Table) -> pa.Table:
         return _best(unbundle(matches, MATCH), n_best)
 
     with workspace(spark, "zstd") as hold, succession(spark) as renew:
-        index = store_blocks(documents.select("key", "ids").mapInArrow(invert, BLOCKS), hold)
-        matches = _matches(sharded, index.mapInArrow(post, BUNDLES), n_ranges, hold)
+        index = store_blocks(documents.select("key", "ids").mapInArrow(invert, f"{BLOCKS}, {BUNDLES}"), hold)
+        matches = _matches(sharded, index.select("range", "records").where("range IS NOT NULL"), n_ranges, hold)
         hits = keep(matches.groupBy("range").applyInArrow(rank, HITS).union(scan(scanning, index, n_best, renew)))
     for broadcast in (collection, asked):
         broadcast.destroy()
@@ -110,8 +117,14 @@ def _matches(queries: DataFrame, postings: DataFrame, n_ranges: int, keep: Mater
     Where very many seeds ask for the same shards, they are dealt into parts that each get a copy of the range.
     """
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *fields, ranges = (column.to_numpy() for column in batch.columns)
+            yield bundle(np.rec.fromarrays(fields, QUERY), ranges)
+
     def match(asking: pa.Table, posted: pa.Table) -> pa.Table:
-        shards, seeds = (column.to_numpy() for column in asking.select(["shard", "seed"]).sort_by("seed"))
+        asked = unbundle(asking, QUERY)
+        shards, seeds = asked["shard"], asked["seed"]
         index = unbundle(posted, POSTING)
         index = index.take(np.argsort(index["shard"]))
         firsts, stops = (np.searchsorted(index["shard"], shards, side) for side in ("left", "right"))
@@ -119,25 +132,50 @@ def _matches(queries: DataFrame, postings: DataFrame, n_ranges: int, keep: Mater
         matches["seed"] = seeds.repeat(stops - firsts)
         return pa.table(bundle(matches, (scrambled(seeds) % n_ranges).repeat(stops - firsts)))
 
-    ranged = queries.withColumn("range", F.col("shard") % n_ranges)
+    ranged = queries.select("shard", "seed", F.shiftright(F.col("shard") * n_ranges, 32).alias("range"))
     sizes = keep(ranged.groupBy("range").agg(F.ceil(F.count("*") / (2 * QUERIES_PER_RANGE)).alias("n_parts")))
-    asking = ranged.join(sizes, "range").selectExpr("range", "pmod(xxhash64(seed), n_parts) AS part", "shard", "seed")
+    sent = ranged.mapInArrow(send, BUNDLES).join(sizes, "range")
+    asking = sent.selectExpr("range", "pmod(xxhash64(records), n_parts) AS part", "records")
     posted = postings.join(sizes, "range").selectExpr("range", "explode(sequence(0L, n_parts - 1)) AS part", "records")
     return asking.groupBy("range", "part").cogroup(posted.groupBy("range", "part")).applyInArrow(match, BUNDLES)
 
 
 def _best(matches: np.ndarray, n_best: int) -> pa.Table:
     """Sum all matches of some seeds by document, and keep the best of each seed."""
-    matches = matches.take(np.lexsort((matches["key"], matches["seed"])))
-    firsts = np.flatnonzero(run_starts(matches["seed"]) | run_starts(matches["key"]))
-    scores = np.add.reduceat(matches["weight"], firsts, dtype=np.int64)
-    return ranked(matches["seed"][firsts], matches["key"][firsts], scores, n_best)
-
-
-def _asked_shards(queries: DataFrame) -> np.ndarray:
-    bit = f"(shard % {FILTER_BITS})"
-    found = queries.groupBy(F.expr(f"{bit} DIV 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64)))"))
-    places, bits = (column.to_numpy() for column in found.toArrow())
-    bitmap = np.zeros(FILTER_BITS // 64 + 1, "<i8")
-    bitmap[places] = bits
-    return bitmap.view(np.uint8)
+    seeds, owners = np.unique(matches["seed"], return_inverse=True)
+    order = np.argsort(matches["key"])
+    order = order[stable_order(owners[order])]
+    owners, keys = owners[order], matches["key"][order]
+    firsts = np.flatnonzero(run_starts(owners) | run_starts(keys))
+    leaders = Leaders(seeds, n_best)
+    leaders.offer(owners[firsts], keys[firsts], np.add.reduceat(matches["weight"][order], firsts, dtype=np.int64))
+    return leaders.hits()
+
+
+def _index_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Blocks or bundles, with nulls in the columns of the other kind."""
+    columns = [rows[one.name] if one.name in rows.column_names else pa.nulls(len(rows), one.type) for one in INDEX]
+    return pa.record_batch(columns, INDEX)
+
+
+def _asked_buckets(queries: DataFrame) -> np.ndarray:
+    """The filter of all queries. Tasks set its bits in ranges."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.sort(batch["bit"].to_numpy())
+            bits = bits[run_starts(bits)]
+            yield bundle((bits % BITS_PER_RANGE).astype("<u4"), bits // BITS_PER_RANGE)
+
+    def unite(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(BITS_PER_RANGE, bool)
+        for batch in batches:
+            bits[unbundle(pa.table(batch), np.dtype("<u4"))] = True
+        yield pa.record_batch({"range": [key[0].as_py()], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    bits = queries.selectExpr(f"shiftright(shard, {32 - BUCKET_BITS}) * 2 + int(scans) AS bit")
+    united = bits.mapInArrow(send, BUNDLES).groupBy("range").applyInArrow(unite, "range long, bits binary")
+    bitmap = np.zeros((FILTER_BITS // BITS_PER_RANGE, BITS_PER_RANGE // 8), np.uint8)
+    for number, packed in united.collect():
+        bitmap[number] = np.frombuffer(packed, np.uint8)
+    return bitmap.ravel()

@@ -26,7 +26,7 @@ from yieldgap.llm.frames import BROADCAST_BYTES, broadcast_if_small
 from yieldgap.llm.neighbours import QUERY_TERMS, search
 from yieldgap.llm.packed_blocks import prompt_shuffle_cleanup
 from yieldgap.llm.tokenizing import Encoder, tokenize
-from yieldgap.operators.skew import OrderedChunks, best_per
+from yieldgap.operators.skew import OrderedChunks
 from yieldgap.parallel import few_files_at_a_time
 from yieldgap.sources.scratch import Materialize, materialize, succession, workspace
 
@@ -38,6 +38,8 @@ DEMAND = 0.6
 SURPLUS, BIDDING_ROUNDS = 8, 3
 # The waves end when only this share of the tokens is unused, or when one with all words places less than that share.
 UNUSED_SHARE, LEAST_PROGRESS = 0.05, 0.25
+# The ids of a small pool are written anew once it has only this share of the documents that are stored.
+LIVE_SHARE = 1 / 3
 # Token ids seldom repeat in runs, so only a codec that also codes by frequency makes them smaller.
 CODEC = "zstd"
 PLACE = ["key", "start", "length", "sequence_id", "offset"]
@@ -96,6 +98,8 @@ class _Stock:
         self.classes = sorted((row[1:] for row in totals if not row.is_seed), reverse=True)
         self.n_unused, self.unused = (sum(row[at] for row in self.classes) for at in (1, 2))
         self.n_open, self.room = (sum(row[at] for row in totals if row.is_seed) for at in (2, 3))
+        self.n_docs = self.n_open + self.n_unused
+        self.is_small = self.n_docs * 24 <= BROADCAST_BYTES
 
     def open_windows(self) -> Column:
         """Tell which documents become seeds, longest first until their rooms meet the demand, and count them so."""
@@ -122,14 +126,20 @@ def _fill_windows(
 
     The *pool* has the unused documents, with the tokens that are ``left`` of each, and the seeds of open windows,
     with the room that is ``left`` in each. ``renew`` holds only the latest pool. All but the search read its
-    ``ledger``, which lacks the ids and so takes far fewer tasks.
+    ``ledger``, which lacks the ids and so takes far fewer tasks. A ledger that can be broadcast picks its documents
+    from an older pool, which costs less than writing them again.
     """
     pool = tokens.withColumns({"left": F.col("doc_tokens") % window, "is_seed": F.lit(False)}).where("left > 0")
     ledger = keep(pool.drop("ids").hint("rebalance"))
     placed, stock = [_rests(ledger).limit(0)], _Stock(ledger, window)
-    negligible = max(UNUSED_SHARE * stock.unused, window)
+    negligible, stored, n_stored = max(UNUSED_SHARE * stock.unused, window), pool, stock.n_docs
     while stock.unused > negligible:
-        unused_before, is_small = stock.unused, (stock.n_open + stock.n_unused) * 24 <= BROADCAST_BYTES
+        unused_before, is_small = stock.unused, stock.is_small
+        if len(placed) > 1:
+            pool = stored.select("key", "ids").join(ledger.hint("broadcast" if is_small else "shuffle_hash"), "key")
+            if not is_small or stock.n_docs < LIVE_SHARE * n_stored:
+                pool = renew(pool)
+                stored, n_stored = pool, stock.n_docs
         opens = stock.open_windows()
         placed.append(_rests(ledger.where(opens)))
         left = F.when(opens, window - F.col("left")).otherwise(F.col("left"))
@@ -138,12 +148,11 @@ def _fill_windows(
         n_best = SURPLUS * stock.documents_per_room()
         hits = search(pool.where("is_seed"), pool.where("NOT is_seed"), words, n_best, keep, query_terms)
 
-        taken = keep(_bid(hits, ledger, window, is_small))
+        taken = keep(_bid(hits, ledger, window, is_small, True))
         for _ in range(BIDDING_ROUNDS - 1):
             taken = taken.union(keep(_bid(hits, _after(ledger, taken, is_small), window, is_small)))
         placed.append(taken)
-        pool = renew(_after(pool, taken, is_small))
-        ledger = keep(pool.drop("ids").hint("rebalance"))
+        ledger = keep(_after(ledger, taken, is_small).hint("rebalance"))
         stock = _Stock(ledger, window)
         log.info("%d unused documents have %d tokens for %d open windows", stock.n_unused, stock.unused, stock.n_open)
         if stock.unused >= (1 - LEAST_PROGRESS) * unused_before:
@@ -152,7 +161,8 @@ def _fill_windows(
             query_terms = None
 
     still_open = ledger.where("is_seed").selectExpr("key AS seed", "is_seed AS is_open")
-    pieces = keep(reduce(DataFrame.union, placed).join(still_open.hint("shuffle_hash"), "seed", "left"))
+    still_open = still_open.hint("broadcast" if stock.is_small else "shuffle_hash")
+    pieces = keep(reduce(DataFrame.union, placed).join(still_open, "seed", "left"))
     full = pieces.where("is_open IS NULL").withColumn("sequence_id", F.col("seed") * KINDS + SEEDED)
     return full.select(PLACE), pieces.where("is_open").drop("is_open").unionByName(_rests(ledger.where("NOT is_seed")))
 
@@ -162,18 +172,32 @@ def _rests(unused: DataFrame) -> DataFrame:
     return unused.selectExpr("key", "doc_tokens - left AS start", "left AS length", "key AS seed", "0L AS offset")
 
 
-def _bid(hits: DataFrame, pool: DataFrame, window: int, is_small: bool = False) -> DataFrame:
-    """The pieces that seeds take in one round. What a seed wins but has no room for is free again in the next."""
-    rooms = pool.where("is_seed").selectExpr("key AS seed", "left AS room")
-    rooms = rooms.hint("broadcast" if is_small else "shuffle_hash")
-    unused = pool.where("NOT is_seed").select("key", "doc_tokens", "left").hint("shuffle_hash")
+def _bid(hits: DataFrame, pool: DataFrame, window: int, is_small: bool = False, is_first: bool = False) -> DataFrame:
+    """The pieces that seeds take in one round. What a seed wins but has no room for is free again in the next.
+
+    After the first round, most hits are those of full windows or used documents. The joins drop them before the sort.
+    """
+    how = "broadcast" if is_small else "shuffle_hash"
+    rooms = pool.where("is_seed").selectExpr("key AS seed", "left AS room").hint(how)
+    unused = pool.where("NOT is_seed").select("key", "doc_tokens", "left").hint(how)
     ahead = F.sum("left").over(Window.partitionBy("seed").orderBy("place")) - F.col("left")
-    won = best_per(hits.join(rooms, "seed"), ["key"], "score", "-place", "xxhash64(seed, key)").join(unused, "key")
+    if is_first:
+        won = _highest(hits).join(unused, "key").join(rooms, "seed")
+    elif is_small:
+        won = _highest(hits.join(rooms, "seed").join(unused, "key"))
+    else:
+        won = _highest(hits.join(rooms, "seed")).join(unused, "key")
     fitting = won.withColumn("ahead", ahead).where("ahead < room")
     length, offset = "least(left, room - ahead) AS length", f"{window} - room + ahead AS offset"
     return fitting.selectExpr("key", "doc_tokens - left AS start", length, "seed", offset)
 
 
+def _highest(bids: DataFrame) -> DataFrame:
+    """The best bid for each document. Spark applies the limit in each task too, so a popular one crowds no task."""
+    by_merit = Window.partitionBy("key").orderBy(F.desc("score"), "place", F.xxhash64("seed", "key").desc())
+    return bids.withColumn("rank", F.row_number().over(by_merit)).where("rank = 1").drop("rank")
+
+
 def _after(pool: DataFrame, taken: DataFrame, is_small: bool) -> DataFrame:
     """The pool once these pieces have left their documents and entered their windows."""
     moved = taken.selectExpr("explode(array(key, seed)) AS key", "length")

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, offsets_of
+from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, offsets_of, pick, spread
 from yieldgap.llm.bm25 import Words
 from yieldgap.llm.frames import share, whole_text
 
 CHUNK_BYTES = 4 << 20
 CACHED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
+# Words of up to so many bytes have a slot in a table of 32 MB. They are looked up in steps that fit a core's cache.
+SHORT_BYTES, SLOT_BITS, WORDS_PER_STEP = 16, 20, 1 << 13
+SLOT = np.dtype([("front", "<u8"), ("back", "<u8"), ("start", "<i8"), ("n_ids", "<i8")])
+SHORT_MASKS = (np.tri(SHORT_BYTES + 1, SHORT_BYTES, -1, np.uint8) * 255).view("<u8")
 HASH_FACTORS = np.random.default_rng(0).integers(1 << 32, size=64, dtype=np.uint32)
 PROBE = " Two  words,\tdon't\r\n\nstop... at 3.14;\x0bé\x0c(x.y)!? or:z ß, a1-b## "
 # The letters of Latin-1. Normalizers treat each of them alike wherever it stands in a word.
@@ -51,6 +55,7 @@ class Encoder:
         self.n_ids = max(*self.tokenizer.get_vocab().values(), end_id) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self.words, self.ids, self.directory = pa.array([b""]), pa.array([b""]), np.zeros(1, np.uint64)
+        self.slots = None
         self.closes_word = self._ids_that(lambda token: token.endswith(WORD_END))
         self.bare = Tokenizer(self.tokenizer.model)
         self.bare.pre_tokenizer = WhitespaceSplit()
@@ -59,10 +64,14 @@ class Encoder:
         self.cuts = bytes(self._always_parts(*pair) for pair in product(CLASSES, CLASSES)).ljust(256)
         plain = pa.array(PLAIN_PROBE, pa.binary())
         self.has_shortcut = all(map(np.array_equal, self._encode_plain(plain), self._encode_whole(plain)))
+        self.ignores_case = all(self.spelling[ord(one)] == self.spelling[ord(one.lower())] for one in ascii_letters)
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([PROBE + " ".join(added)], pa.binary())
         self.by_words = np.array_equal(self._encode_by_words(probe)[0], self._encode_whole(probe)[0])
 
+    def __getstate__(self) -> dict:
+        return vars(self) | {"slots": None}
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as a binary value of ``dtype`` numbers."""
         ids, offsets = self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
@@ -113,28 +122,54 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), self.dtype), offsets_of(list(map(len, ids)))
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, firsts = _split_words(texts, self.cuts)
-        entries = self._entries(words.dictionary)
-        data, offsets = flat_bytes(self.ids.take(entries).take(words.indices))
-        return data.view(self.dtype), offsets[firsts] // self.dtype.itemsize
+        """Most words find the place of their cached ids in their slot. The others search the cache, and take a slot."""
+        self._make_room()
+        data, bounds, firsts = _split_words(texts, self.cuts)
+        short, lengths = _ShortWords(data), np.diff(bounds)
+        starts, n_ids, is_missing = np.empty_like(lengths), np.empty_like(lengths), lengths > SHORT_BYTES
+        steps = [slice(at, at + WORDS_PER_STEP) for at in range(0, len(lengths) + 1, WORDS_PER_STEP)]
+        for step in steps:
+            slots, fronts, backs = short.keys(bounds[:-1][step], lengths[step])
+            found = self.slots.take(slots, mode="wrap")
+            starts[step], n_ids[step] = found["start"], found["n_ids"]
+            is_missing[step] |= (found["front"] != fronts) | (found["back"] != backs)
+
+        missing = np.flatnonzero(is_missing)
+        words = binary_array(data, bounds).take(missing).dictionary_encode()
+        entries = self._entries(pc.ascii_rtrim_whitespace(words.dictionary.view(pa.string())).view(pa.binary()))
+        (ids, offsets), entries = flat_bytes(self.ids), entries.take(words.indices.to_numpy())
+        starts[missing] = offsets[entries] // self.dtype.itemsize
+        n_ids[missing] = offsets[entries + 1] // self.dtype.itemsize - starts[missing]
+        new = missing[lengths[missing] <= SHORT_BYTES]
+        slots, *keys = short.keys(bounds[new], lengths[new])
+        self.slots.put(slots, np.rec.fromarrays([*keys, starts[new], n_ids[new]], SLOT))
+        ids = np.concatenate([pick(ids.view(self.dtype), spread(starts[step], n_ids[step])) for step in steps])
+        return ids, offsets_of(n_ids)[firsts]
+
+    def _make_room(self) -> None:
+        """A full cache keeps its first half, which has the frequent words."""
+        if len(self.words) > CACHED_WORDS:
+            kept = CACHED_WORDS // 2
+            self.words, self.ids, self.slots = self.words[:kept], self.ids[:kept], None
+            self.directory = self.directory[self.directory.astype(np.uint32) < kept]
+        if self.slots is None:
+            self.slots = np.zeros(1 << SLOT_BITS, SLOT)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where words are in the cache. A full cache keeps its first half, which has the frequent ones.
+        """Where words are in the cache, once the new ones are added.
 
         The sorted ``directory`` holds each entry's number under its word's hash. A word that finds another one there
         is encoded anew, so equal hashes cost only time.
         """
-        if len(self.words) > CACHED_WORDS:
-            kept = CACHED_WORDS // 2
-            self.words, self.ids = self.words[:kept], self.ids[:kept]
-            self.directory = self.directory[self.directory.astype(np.uint32) < kept]
+        is_plain = pc.match_substring_regex(words.view(pa.string()), f"^[{PLAIN_LETTERS}]+$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self.has_shortcut
+        if self.ignores_case:
+            words = pc.if_else(is_plain, pc.ascii_lower(words.view(pa.string())).view(pa.binary()), words)
         hashes, entries = _hashes(words) << 32, np.empty(len(words), np.uint32)
         order = np.argsort(hashes)
         entries[order] = self.directory.take(np.searchsorted(self.directory, hashes[order]), mode="clip")
         missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
-        is_plain = pc.match_substring_regex(words.take(missing).view(pa.string()), f"^[{PLAIN_LETTERS}]+$")
-        is_plain = is_plain.to_numpy(zero_copy_only=False) & self.has_shortcut
-        known, ids = [self.words], [self.ids]
+        known, ids, is_plain = [self.words], [self.ids], is_plain[missing]
         for kind, encode in ((missing[is_plain], self._encode_plain), (missing[~is_plain], self._encode_whole)):
             entries[kind] = sum(map(len, known)) + np.arange(len(kind))
             known.append(words.take(kind))
@@ -159,8 +194,23 @@ def tokenize(documents: DataFrame, encoder: Encoder) -> DataFrame:
     return texts.mapInArrow(encode, texts.schema)
 
 
-def _split_words(texts: pa.Array, cuts: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, and each text's first word. ``cuts`` tells which pairs of byte classes part words."""
+class _ShortWords:
+    """Reads words of up to :data:`SHORT_BYTES` as two numbers. Blanks are zero bytes, so trailing ones do not count."""
+
+    def __init__(self, data: np.ndarray):
+        padded = np.pad(data ^ ord(" "), (0, SHORT_BYTES))
+        self.from_each_byte = np.ndarray(len(data), f"V{SHORT_BYTES}", padded, strides=1)
+
+    def keys(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slot of each word, and its front and back half."""
+        halves = self.from_each_byte[starts].view("<u8").reshape(-1, 2)
+        fronts, backs = (halves & SHORT_MASKS.take(lengths, axis=0, mode="clip")).T
+        mixed = (fronts ^ (fronts >> 29) + backs * np.uint64(0xBF58476D1CE4E5B9)) * np.uint64(0x94D049BB133111EB)
+        return (mixed >> (64 - SLOT_BITS)).view(np.int64), fronts, backs
+
+
+def _split_words(texts: pa.Array, cuts: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, the bounds of their words, and each text's first word. ``cuts`` tells which classes part words."""
     data, offsets = flat_bytes(texts)
     classes = np.frombuffer(bytearray(memoryview(data)).translate(BYTE_CLASSES), np.uint8)
     leads = np.flatnonzero(data[:-1] == LETTER_LEAD)
@@ -170,9 +220,7 @@ def _split_words(texts: pa.Array, cuts: bytes) -> tuple[pa.DictionaryArray, np.n
     opens[1:-1] = np.frombuffer((classes[:-1] * len(CLASSES) + classes[1:]).tobytes().translate(cuts), bool)
     opens[offsets] = True
     starts = np.flatnonzero(opens)
-    words = binary_array(data, starts).dictionary_encode()
-    trimmed = pc.ascii_rtrim_whitespace(words.dictionary.view(pa.string())).view(pa.binary())
-    return pa.DictionaryArray.from_arrays(words.indices, trimmed), np.searchsorted(starts, offsets)
+    return data, starts, np.searchsorted(starts, offsets)
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
