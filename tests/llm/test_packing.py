@@ -3,7 +3,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, table
 from yieldgap.llm import index_scan, neighbours, packing, queries, tokenizing
+from yieldgap.llm.arrays import pick
 from yieldgap.llm.bm25 import BUCKET_BITS, Collection, TermCounts
 from yieldgap.llm.bundles import bundle, unbundle
 from yieldgap.llm.neighbours import search
@@ -96,6 +97,29 @@ def test_words_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(monkeyp
         assert ids_by(encoder, text) == ids_of(text)
 
 
+def test_words_with_any_number_of_ids_keep_them_while_the_cache_grows():
+    encoder, text = Encoder(WORDS, 2), " ".join(("qzxj" * 8)[:n] for n in range(1, 33))
+    assert {len(ids_of(word)) - 1 for word in text.split()[:15]} >= {1, 6, 7}
+    for seed in range(4):
+        assert ids_by(encoder, f"{prose(seed, 300)} {text}") == ids_of(f"{prose(seed, 300)} {text}")
+
+
+@settings(deadline=None)
+@given(st.lists(st.text(tokenizing.PLAIN_LETTERS, min_size=1) | st.sampled_from(["in", "to", "get", "her", "s"])))
+def test_plain_words_that_are_encoded_in_one_line_never_merge(words):
+    encoder = TOKENIZERS[WORDS][1]
+    ids, offsets = encoder._encode_plain(pa.array(words, pa.binary()))
+    assert encoder.has_shortcut
+    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [ids_of(word)[:-1] for word in words]
+
+
+@pytest.mark.parametrize("kind", [np.uint8, np.uint32, np.int64])
+def test_picking_refuses_a_place_beyond_the_end(kind):
+    assert pick(np.arange(5, 8), np.array([2, 0], kind)).tolist() == [7, 5]
+    with pytest.raises(IndexError):
+        pick(np.arange(5, 8), np.array([0, 3], kind))
+
+
 def test_a_vocabulary_without_capitals_encodes_a_word_once_in_any_case():
     encoder = Encoder(WORDS, 2)
     ids_by(encoder, "zebra")
@@ -291,6 +315,55 @@ def test_bidding_reads_one_small_file_however_many_hold_the_tokens(spark, monkey
     assert n_files[0] == 1
 
 
+def first_wave(texts, monkeypatch):
+    """The seeds and the other documents that packing hands to its first search."""
+
+    def stop(seeds, others, *options):
+        raise InterruptedError([seeds, others])
+
+    monkeypatch.setattr(packing, "search", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        packing.pack_documents(texts, TOKENIZERS[WORDS][1])
+    return stopped.value.args[0]
+
+
+def test_seeds_and_other_documents_are_read_without_most_of_each_others_ids(spark, monkeypatch):
+    text = "array_join(transform(sequence(0, id % 40), n -> sha2(concat(id, ' ', n), 256)), ' ') AS text"
+    keys, n_read = [], 0
+    for side in first_wave(spark.range(0, 6000, 1, 1).selectExpr("id AS doc_id", text), monkeypatch):
+        keys += [row.key for row in side.collect()]
+        scan = side._jdf.queryExecution().executedPlan().collectLeaves().head()
+        n_read += scan.metrics().apply("numOutputRows").value()
+    assert sorted(keys) == list(range(6000)) and n_read < 1.5 * 6000
+
+
+def test_a_small_pool_in_many_files_is_searched_by_one_task_for_each_core(spark, monkeypatch):
+    n_cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.files.maxPartitionBytes"
+    texts = spark.range(0, 30 * n_cores, 1, 3 * n_cores).selectExpr("id AS doc_id", "repeat('cat dog ', 200) AS text")
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")
+    try:
+        assert [side.rdd.getNumPartitions() for side in first_wave(texts, monkeypatch)] == [n_cores, n_cores]
+    finally:
+        spark.conf.set(setting, usual)
+
+
+@pytest.mark.parametrize("lengths", [range(2, 30), range(24, 70)], ids=["mostly short", "all beyond a window"])
+def test_every_wave_searches_all_of_the_pool(spark, monkeypatch, lengths):
+    is_whole, split = [], packing._Stock.split
+
+    def comparing(stock, pool):
+        seeds, others = split(stock, pool)
+        is_whole.append(sorted(seeds.union(others).collect()) == sorted(pool.collect()))
+        return seeds, others
+
+    monkeypatch.setattr(packing._Stock, "split", comparing)
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(TOPICS[n % 3].split(), k=draw.choice(lengths))) for n in range(40)]
+    packing.pack_documents(documents(spark, texts).coalesce(1), TOKENIZERS[WORDS][1], window=24)
+    assert len(is_whole) > 1 and all(is_whole)
+
+
 def test_a_pool_too_large_to_broadcast_fills_the_same_windows(spark, monkeypatch):
     draw, encoder = random.Random(0), TOKENIZERS[WORDS][1]
     texts = documents(spark, [" ".join(draw.sample(TOPICS[n % 3].split(), 4)) for n in range(90)]).coalesce(2)

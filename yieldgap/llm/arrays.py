@@ -61,8 +61,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """``values[places]``, read-only. Arrow does this several times faster than NumPy, above all for narrow places."""
-    return pc.array_take(values, places).to_numpy()
+    """``values[places]``, for reading only. Arrow is faster for narrow places, but only if NumPy checks them."""
+    if places.dtype.kind == "u" and places.max(initial=0) < len(values):
+        return pc.array_take(values, places, boundscheck=False).to_numpy()
+    return values.take(places)
 
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:

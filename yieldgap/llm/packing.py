@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldgap.llm.arrays import binary_array, flat_bytes
+from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes
 from yieldgap.llm.bm25 import Words
 from yieldgap.llm.frames import BROADCAST_BYTES, broadcast_if_small
 from yieldgap.llm.neighbours import QUERY_TERMS, search
 from yieldgap.llm.packed_blocks import prompt_shuffle_cleanup
 from yieldgap.llm.tokenizing import Encoder, tokenize
 from yieldgap.operators.skew import OrderedChunks
-from yieldgap.parallel import few_files_at_a_time
+from yieldgap.parallel import BYTES_PER_BATCH, few_files_at_a_time
 from yieldgap.sources.scratch import Materialize, materialize, succession, workspace
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,10 @@ UNUSED_SHARE, LEAST_PROGRESS = 0.05, 0.25
 LIVE_SHARE = 1 / 3
 # Token ids seldom repeat in runs, so only a codec that also codes by frequency makes them smaller.
 CODEC = "zstd"
+# Ids are stored by length of document, in small row groups, so that a scan can skip the lengths it has no use for.
+LAYOUT = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+# Starting a task costs as much as searching a few MB of ids, so it covers up to so many bytes of the pool's ids.
+TASK_BYTES = 64 << 20
 PLACE = ["key", "start", "length", "sequence_id", "offset"]
 # The low bits of a sequence's id tell whether a seed opened it, one long document fills it, or it holds loose ends.
 SEEDED, WHOLE, LOOSE, KINDS = 0, 1, 2, 4
@@ -63,14 +67,15 @@ def pack_documents(
         few_files_at_a_time(spark),
         prompt_shuffle_cleanup(spark),
         workspace(spark, CODEC) as keep,
-        succession(spark, CODEC) as renew,
+        succession(spark, CODEC, **LAYOUT) as renew,
     ):
-        tokens = materialize(tokenize(documents, encoder).withColumns(marks), compression=CODEC)
+        tokens = _longest_first(tokenize(documents, encoder).withColumns(marks), window)
+        tokens = materialize(tokens, compression=CODEC, **LAYOUT)
         seeded, loose = _fill_windows(tokens.drop("doc_id"), encoder.word_edges(), window, query_terms, keep, renew)
         places = materialize(seeded.union(_end_to_end(loose, window)).union(keep(_whole_windows(tokens, window))))
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks_by_size(batches, "ids", BYTES_PER_BATCH):
             data, offsets = flat_bytes(batch["ids"])
             yield batch.set_column(3, "ids", binary_array(data.view(dtype).astype("<u4"), offsets // dtype.itemsize))
 
@@ -93,12 +98,12 @@ class _Stock:
     """The totals of a pool, by document length. Lengths from a window on count as one, which bounds their number."""
 
     def __init__(self, pool: DataFrame, window: int):
-        self.window, self.size = window, F.least("doc_tokens", F.lit(window))
-        totals = pool.groupBy("is_seed", self.size).agg(F.count("*"), F.sum("left")).collect()
-        self.classes = sorted((row[1:] for row in totals if not row.is_seed), reverse=True)
+        self.window, self.size, self.cut = window, _size(window), window
+        totals = pool.groupBy("is_seed", self.size).agg(F.count("*"), F.sum("left"), F.sum("doc_tokens")).collect()
+        self.classes = sorted((row[1:4] for row in totals if not row.is_seed), reverse=True)
         self.n_unused, self.unused = (sum(row[at] for row in self.classes) for at in (1, 2))
         self.n_open, self.room = (sum(row[at] for row in totals if row.is_seed) for at in (2, 3))
-        self.n_docs = self.n_open + self.n_unused
+        self.n_docs, self.n_ids = self.n_open + self.n_unused, sum(row[4] for row in totals)
         self.is_small = self.n_docs * 24 <= BROADCAST_BYTES
 
     def open_windows(self) -> Column:
@@ -111,10 +116,16 @@ class _Stock:
             self.n_open, self.room = self.n_open + share * count, self.room + share * room
             if share < 1:
                 drawn = F.pmod(F.xxhash64("key", F.lit(count)), 1 << 32) < share * (1 << 32)
-                chosen = (self.size > size) | (self.size == size) & drawn
+                chosen, self.cut = (self.size > size) | (self.size == size) & drawn, size
                 break
         return chosen & ~F.col("is_seed")
 
+    def split(self, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The seeds and the unused documents. No seed is shorter than the ``cut``, and no other document is longer."""
+        n_tokens = F.col("doc_tokens")
+        short = pool.where(n_tokens <= self.cut) if self.cut < self.window else pool
+        return pool.where(n_tokens >= self.cut).where("is_seed"), short.where("NOT is_seed")
+
     def documents_per_room(self) -> int:
         return math.ceil(self.room / self.n_open * self.n_unused / self.unused)
 
@@ -133,12 +144,15 @@ def _fill_windows(
     ledger = keep(pool.drop("ids").hint("rebalance"))
     placed, stock = [_rests(ledger).limit(0)], _Stock(ledger, window)
     negligible, stored, n_stored = max(UNUSED_SHARE * stock.unused, window), pool, stock.n_docs
+    n_cores = tokens.sparkSession.sparkContext.defaultParallelism
     while stock.unused > negligible:
         unused_before, is_small = stock.unused, stock.is_small
+        n_tasks = n_cores * (stock.n_ids * words.dtype.itemsize // (n_cores * TASK_BYTES) + 1)
         if len(placed) > 1:
-            pool = stored.select("key", "ids").join(ledger.hint("broadcast" if is_small else "shuffle_hash"), "key")
+            live = ledger.drop("doc_tokens").hint("broadcast" if is_small else "shuffle_hash")
+            pool = stored.select("key", "doc_tokens", "ids").join(live, "key")
             if not is_small or stock.n_docs < LIVE_SHARE * n_stored:
-                pool = renew(pool)
+                pool = renew(_longest_first(pool.coalesce(n_tasks) if is_small else pool, window))
                 stored, n_stored = pool, stock.n_docs
         opens = stock.open_windows()
         placed.append(_rests(ledger.where(opens)))
@@ -146,7 +160,8 @@ def _fill_windows(
         opened = {"left": left, "is_seed": opens | F.col("is_seed")}
         pool, ledger = pool.withColumns(opened), ledger.withColumns(opened)
         n_best = SURPLUS * stock.documents_per_room()
-        hits = search(pool.where("is_seed"), pool.where("NOT is_seed"), words, n_best, keep, query_terms)
+        seeds, unused = (side.coalesce(n_tasks) for side in stock.split(pool))
+        hits = search(seeds, unused, words, n_best, keep, query_terms)
 
         taken = keep(_bid(hits, ledger, window, is_small, True))
         for _ in range(BIDDING_ROUNDS - 1):
@@ -167,6 +182,15 @@ def _fill_windows(
     return full.select(PLACE), pieces.where("is_open").drop("is_open").unionByName(_rests(ledger.where("NOT is_seed")))
 
 
+def _size(window: int) -> Column:
+    return F.least("doc_tokens", F.lit(window))
+
+
+def _longest_first(documents: DataFrame, window: int) -> DataFrame:
+    """Each partition in the order in which its documents become seeds."""
+    return documents.sortWithinPartitions(_size(window).desc(), "key")
+
+
 def _rests(unused: DataFrame) -> DataFrame:
     """What is left of each document, as the first piece of a window of its own."""
     return unused.selectExpr("key", "doc_tokens - left AS start", "left AS length", "key AS seed", "0L AS offset")

@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from itertools import batched, chain, product
@@ -10,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.models import BPE
 
-from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, offsets_of, pick, spread
+from yieldgap.llm.arrays import binary_array, chunks_by_size, flat_bytes, offsets_of
 from yieldgap.llm.bm25 import Words
 from yieldgap.llm.frames import share, whole_text
 
@@ -21,7 +22,10 @@ CACHED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
 # Words of up to so many bytes have a slot in a table of 32 MB. They are looked up in steps that fit a core's cache.
 SHORT_BYTES, SLOT_BITS, WORDS_PER_STEP = 16, 20, 1 << 13
-SLOT = np.dtype([("front", "<u8"), ("back", "<u8"), ("start", "<i8"), ("n_ids", "<i8")])
+SLOT = np.dtype([("front", "<u8"), ("back", "<u8"), ("view", "V16")])
+# Arrow's view of a binary value holds up to so many bytes itself, after their number. It points to any more.
+INLINE_BYTES = 12
+VIEW = np.dtype([("size", "<i4"), ("prefix", "<u4"), ("buffer", "<i4"), ("offset", "<i4")])
 SHORT_MASKS = (np.tri(SHORT_BYTES + 1, SHORT_BYTES, -1, np.uint8) * 255).view("<u8")
 HASH_FACTORS = np.random.default_rng(0).integers(1 << 32, size=64, dtype=np.uint32)
 PROBE = " Two  words,\tdon't\r\n\nstop... at 3.14;\x0bé\x0c(x.y)!? or:z ß, a1-b## "
@@ -38,6 +42,8 @@ CLASS_OF = {ord(member): kind for kind, members in MEMBERS.items() for member in
 BYTE_CLASSES = bytes(CLASS_OF.get(byte, OTHER) for byte in range(256))
 # How vocabularies mark the token that ends a word, or one that follows a blank or a line break.
 WORD_END, WORD_STARTS = "</w>", ("Ġ", "Ċ", "▁")
+# Characters for private use, from this one on, stand for letters that end a word.
+FIRST_FINAL = 0xE000
 
 
 class Encoder:
@@ -57,10 +63,10 @@ class Encoder:
         self.words, self.ids, self.directory = pa.array([b""]), pa.array([b""]), np.zeros(1, np.uint64)
         self.slots = None
         self.closes_word = self._ids_that(lambda token: token.endswith(WORD_END))
-        self.bare = Tokenizer(self.tokenizer.model)
-        self.bare.pre_tokenizer = WhitespaceSplit()
-        spelt = (self._as_the_model_sees(one) if one in PLAIN_LETTERS else " " for one in map(chr, range(256)))
-        self.spelling = np.array([one.encode() for one in spelt])
+        spelt = [self._as_the_model_sees(one) if one in PLAIN_LETTERS else "" for one in map(chr, range(256))]
+        finals = {letter: chr(code) for code, letter in enumerate(sorted(set("".join(spelt))), FIRST_FINAL)}
+        spelt += [one and one[:-1] + finals[one[-1]] for one in spelt]
+        self.spelling, self.bare = np.array([one.encode() for one in spelt]), _with_finals(self.tokenizer, finals)
         self.cuts = bytes(self._always_parts(*pair) for pair in product(CLASSES, CLASSES)).ljust(256)
         plain = pa.array(PLAIN_PROBE, pa.binary())
         self.has_shortcut = all(map(np.array_equal, self._encode_plain(plain), self._encode_whole(plain)))
@@ -106,14 +112,16 @@ class Encoder:
         return all(len(cutter.pre_tokenize_str(pair)) == 2 for pair in pairs)
 
     def _respelt(self, line: bytes) -> str:
-        letters = np.frombuffer(line.decode().encode("latin-1"), np.uint8)
-        return self.spelling.take(letters).tobytes().translate(None, b"\0").decode()
+        """The words without their blanks. The second half of ``spelling`` has the form of each one's last letter."""
+        letters = np.frombuffer(line.decode().encode("latin-1") + b" ", np.uint8)
+        forms = self.spelling.take(letters[:-1] + 256 * (letters[1:] == ord(" ")))
+        return forms.tobytes().translate(None, b"\0").decode()
 
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words of plain letters need only be respelt, and the bare model then takes many of them at once."""
         calls = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-        lines = [self._respelt(b" ".join(some)) for some in calls]
-        ids = np.fromiter(chain.from_iterable(line.ids for line in self.bare.encode_batch_fast(lines)), self.dtype)
+        lines = (self.bare.encode_batch_fast([self._respelt(b" ".join(some))])[0].ids for some in calls)
+        ids = np.fromiter(chain.from_iterable(lines), self.dtype)
         return ids, np.append(0, np.flatnonzero(self.closes_word[ids]) + 1)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,29 +130,28 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), self.dtype), offsets_of(list(map(len, ids)))
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Most words find the place of their cached ids in their slot. The others search the cache, and take a slot."""
+        """Most words find their ids in their slot. The others search the cache, and take a slot."""
         self._make_room()
         data, bounds, firsts = _split_words(texts, self.cuts)
         short, lengths = _ShortWords(data), np.diff(bounds)
-        starts, n_ids, is_missing = np.empty_like(lengths), np.empty_like(lengths), lengths > SHORT_BYTES
-        steps = [slice(at, at + WORDS_PER_STEP) for at in range(0, len(lengths) + 1, WORDS_PER_STEP)]
-        for step in steps:
+        views, is_missing = np.empty(len(lengths), SLOT["view"]), lengths > SHORT_BYTES
+        for at in range(0, len(lengths), WORDS_PER_STEP):
+            step = slice(at, at + WORDS_PER_STEP)
             slots, fronts, backs = short.keys(bounds[:-1][step], lengths[step])
             found = self.slots.take(slots, mode="wrap")
-            starts[step], n_ids[step] = found["start"], found["n_ids"]
+            views[step] = found["view"]
             is_missing[step] |= (found["front"] != fronts) | (found["back"] != backs)
 
         missing = np.flatnonzero(is_missing)
         words = binary_array(data, bounds).take(missing).dictionary_encode()
         entries = self._entries(pc.ascii_rtrim_whitespace(words.dictionary.view(pa.string())).view(pa.binary()))
-        (ids, offsets), entries = flat_bytes(self.ids), entries.take(words.indices.to_numpy())
-        starts[missing] = offsets[entries] // self.dtype.itemsize
-        n_ids[missing] = offsets[entries + 1] // self.dtype.itemsize - starts[missing]
+        views.put(missing, _views(self.ids, entries).take(words.indices.to_numpy()))
         new = missing[lengths[missing] <= SHORT_BYTES]
         slots, *keys = short.keys(bounds[new], lengths[new])
-        self.slots.put(slots, np.rec.fromarrays([*keys, starts[new], n_ids[new]], SLOT))
-        ids = np.concatenate([pick(ids.view(self.dtype), spread(starts[step], n_ids[step])) for step in steps])
-        return ids, offsets_of(n_ids)[firsts]
+        self.slots.put(slots, np.rec.fromarrays([*keys, views.take(new)], SLOT))
+        buffers = [None, pa.py_buffer(views.view(np.uint8)), self.ids.buffers()[2]]
+        ids, offsets = flat_bytes(pa.Array.from_buffers(pa.binary_view(), len(views), buffers))
+        return ids.view(self.dtype), offsets[firsts] // self.dtype.itemsize
 
     def _make_room(self) -> None:
         """A full cache keeps its first half, which has the frequent words."""
@@ -209,6 +216,23 @@ class _ShortWords:
         return (mixed >> (64 - SLOT_BITS)).view(np.int64), fronts, backs
 
 
+def _with_finals(tokenizer: Tokenizer, finals: dict[str, str]) -> Tokenizer:
+    """The bare model for words of these letters, in which a final form of the last one replaces :data:`WORD_END`.
+
+    No merge goes on after a final letter, so words can follow each other without the cost of cutting them apart.
+    """
+    numbers, respelt = tokenizer.get_vocab(with_added_tokens=False), {}
+    for token in numbers:
+        if (letters := token.removesuffix(WORD_END)) and finals.keys() >= set(letters):
+            respelt[token] = token if token == letters else letters[:-1] + finals[letters[-1]]
+    merges = [
+        (respelt[left], respelt[right])
+        for left, right in json.loads(tokenizer.to_str())["model"].get("merges", [])
+        if respelt.keys() >= {left, right, left + right}
+    ]
+    return Tokenizer(BPE({form: numbers[token] for token, form in respelt.items()}, merges))
+
+
 def _split_words(texts: pa.Array, cuts: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All bytes, the bounds of their words, and each text's first word. ``cuts`` tells which classes part words."""
     data, offsets = flat_bytes(texts)
@@ -217,12 +241,21 @@ def _split_words(texts: pa.Array, cuts: bytes) -> tuple[np.ndarray, np.ndarray,
     leads = leads[np.isin(data[leads + 1], LETTER_TAILS)]
     classes[leads] = classes[leads + 1] = LETTER
     opens = np.ones(len(data) + 1, bool)
-    opens[1:-1] = np.frombuffer((classes[:-1] * len(CLASSES) + classes[1:]).tobytes().translate(cuts), bool)
+    opens[1:-1] = np.frombuffer(bytearray(memoryview(classes[:-1] * len(CLASSES) + classes[1:])).translate(cuts), bool)
     opens[offsets] = True
     starts = np.flatnonzero(opens)
     return data, starts, np.searchsorted(starts, offsets)
 
 
+def _views(values: pa.Array, places: np.ndarray) -> np.ndarray:
+    """A :data:`VIEW` of the binary values at these places. It stays true when more values are appended."""
+    views = np.frombuffer(values.take(places).cast(pa.binary_view()).buffers()[1], VIEW, len(places)).copy()
+    pointing = views["size"] > INLINE_BYTES
+    views["buffer"][pointing] = 0
+    views["offset"][pointing] = np.frombuffer(values.buffers()[1], "<i4")[values.offset + places[pointing]]
+    return views.view(SLOT["view"])
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     """A hash of 32 bits for each word, which is zero for the empty one."""
     data, offsets = flat_bytes(words)

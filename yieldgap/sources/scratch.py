@@ -30,34 +30,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.unique_name(shared_folder(spark), purpose)
 
 
-def materialize(rows: DataFrame, parent: str | None = None, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and read that from then on.
+def materialize(
+    rows: DataFrame, parent: str | None = None, compression: str | None = None, **options: int | bool
+) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, written with these ``options``, and read that from then on.
 
     Besides cutting the lineage, this lets later steps prune columns and plan joins on the true size.
     """
     spark = rows.sparkSession
     location = files.unique_name(parent or shared_folder(spark), "table")
-    rows.write.parquet(location, compression=compression)
+    rows.write.options(**options).parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def workspace(spark: SparkSession, compression: str | None = None) -> Iterator[Materialize]:
+def workspace(spark: SparkSession, compression: str | None = None, **options: int | bool) -> Iterator[Materialize]:
     """Lend a job a :func:`materialize` whose tables are removed when the job ends."""
     folder, remove = files.make_own_folder(shared_folder(spark), "work")
     try:
-        yield lambda rows: materialize(rows, folder, compression)
+        yield lambda rows: materialize(rows, folder, compression, **options)
     finally:
         remove()
 
 
 @contextmanager
-def succession(spark: SparkSession, compression: str | None = None) -> Iterator[Materialize]:
+def succession(spark: SparkSession, compression: str | None = None, **options: int | bool) -> Iterator[Materialize]:
     """Lend a loop a :func:`materialize` that removes each of its tables as soon as the next one is complete."""
 
     def renew(rows: DataFrame) -> DataFrame:
         with ExitStack() as newer:
-            table = newer.enter_context(workspace(spark, compression))(rows)
+            table = newer.enter_context(workspace(spark, compression, **options))(rows)
             latest.close()
             latest.enter_context(newer.pop_all())
         return table
